@@ -14,10 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from threadlake.functions.markup import join_text, split_markup, tag_attributes, tag_name
 
 _STEP = re.compile(r"([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?")
-# Elements that never hold others: HTML's void elements, scripts and styles.
-_CHILDLESS = frozenset(
-    "area base br col embed hr img input link meta param script source style track wbr".split()
-)
+# HTML's void elements, which have no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag, in a browser, leaves a block that was opened inside them open.
 _INLINE = frozenset("a b code em font i p s small span strong sub sup u".split())
 
@@ -107,7 +105,7 @@ class _TagCache(dict):
                 for step, classes, attribute, value in self._steps[name] + self._steps[""]
                 if classes <= tokens and attributes.get(attribute) == value
             ]
-        can_hold = bool(name) and name not in _CHILDLESS and not markup.endswith("/>")
+        can_hold = bool(name) and name not in _VOID and not markup.endswith("/>")
         self[markup] = described = (name, is_end, can_hold, matched)
         return described
 

@@ -23,7 +23,7 @@ _DECLARATION = r"(?:[!?]|/(?!\Z))[^>]*+>?"
 _MARKUP = re.compile(
     rf"(<(?:{_SCRIPT}|{_STYLE}|/?[a-z]{_REST_OF_TAG}|{_COMMENT}|{_DECLARATION}))", _FLAGS
 )
-_TAG_NAME = re.compile(r"</?([a-z][^\s/>]*+)", _FLAGS)
+_TAG_NAME = re.compile(r"</?(?!(?:script|style)[\s/>])([a-z][^\s/>]*+)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&#\w+;?|&([a-z0-9]++[;=]?)", _FLAGS)
 
@@ -39,7 +39,7 @@ def join_text(pieces: list[str]) -> str:
 
 
 def tag_name(markup: str) -> str | None:
-    """Return the lower-case name of a whole start or end tag, or None for other markup."""
+    """Return a tag's lower-case name; None for a comment, script, style or cut-off tag."""
     found = _TAG_NAME.match(markup)
     return found[1].lower() if found and markup.endswith(">") else None
 

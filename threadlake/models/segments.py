@@ -27,8 +27,8 @@ def measure_authors(answers: DataFrame) -> DataFrame:
 def assign_segments(authors: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``segment`` to staged author measures, clustering their standardized logarithms."""
     moments = (f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in MEASURES)
-    count, *scales = authors.selectExpr("count(*)", *moments).first()
-    if not count:
+    scales = authors.selectExpr(*moments).first()
+    if not any(spread for _, spread in scales):
         return authors.withColumn("segment", F.lit(0))
     point = ", ".join(
         f"(log1p({name}) - {mean}D) / {spread or 1}D" for name, (mean, spread) in zip(MEASURES, scales)

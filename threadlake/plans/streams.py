@@ -117,14 +117,14 @@ def _run(
     return f"{output}/records"
 
 
-KEYWORD_ALERTS_SQL = """
+STREAM_KEYWORD_ALERTS_SQL = """
     SELECT keyword, answer_id, record_id, stored_at, question_id
     FROM answer_records JOIN search_keywords ON contains(title, keyword) OR contains(body, keyword)
     WHERE keyword <> '' AND answer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY keyword, answer_id ORDER BY stored_at, record_id) = 1
 """
 
-COMMENT_BURSTS_SQL = """
+STREAM_COMMENT_BURSTS_SQL = """
     WITH times AS (
         SELECT answer_id, published_at, count(DISTINCT comment_id) AS events,
                published_at - lag(published_at) OVER by_time > INTERVAL 30 MINUTES AS after_gap
