@@ -186,6 +186,10 @@ def _files(site):
     bodies = [None, b"", b"a\xffb", "\N{REPLACEMENT CHARACTER}中".encode() + b"\xe4\xb8", b"\xc0\xaf\n"]
     for body in (*bodies, b"\xed\xa0\x80x", b"\xef\xbb\xbf \xf4\x90\x80\x80", "中文$1".encode("gbk")):
         site.add("raw_responses", kind="k", subject_id="1", url="u", fetched_at=at(), body=body)
+    comments = page([comment(1), {}, comment(2)]).encode()
+    for kind in ("root_comment", "child_comment"):
+        for body in (comments, comments.replace(b"<p>", b"<p>\xe4\xb8"), comments[:-9]):
+            site.add("raw_responses", kind=kind, subject_id="1", url="u", fetched_at=at(), body=body)
     for markup in MARKUP:
         site.add("pages", url=markup, html=markup)
     header = "zhuanlna,question_id,answer_id,user_name,answerRaw"

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import cache
 from itertools import groupby, pairwise
 from urllib.parse import quote, urlsplit
 
@@ -43,6 +44,21 @@ def _shortfall(declared, found):
     return None if declared is None else max(declared - found, 0)
 
 
+@cache
+def _answer_pages(t):
+    texts = {}
+    for capture in t.captures("answer"):
+        body = reading.tree(capture["payload"]).find("div", "RichContent-inner").text
+        if body is not None:
+            texts[capture["subject_id"]] = dict(body=body, source_capture_id=capture["capture_id"])
+    return texts
+
+
+def _full_text(t, card):
+    ids = (card["question_id"], card["answer_id"])
+    return _answer_pages(t).get(None if None in ids else "/".join(ids), {"source_capture_id": None})
+
+
 def harvest_feed_answers(t):
     answers = (item for walk in t.walks("feed").values() for item in items(walk))
     return _requested(t, "feed", answers, "{}_API")
@@ -94,6 +110,34 @@ def harvest_comments_from_topic_exports(t):
             yield dict(comment, topic_id=topic, collection=f"comments_of_topic_{topic}")
 
 
+def harvest_comments_of_top_answers(t):
+    def merit(answer):
+        return -answer["agree_count"], answer["published_at"] or datetime.max, answer["answer_id"]
+
+    counted = (row for row in t.current("answer").values() if row["agree_count"] is not None)
+    walks = _newest_walks(t.walks("root_comment"))
+    for question, answers in grouped(counted, "question_id").items():
+        place = dict(question_id=question, collection=f"comments_of_question_{question}")
+        for answer in [] if question is None else sorted(answers, key=merit)[:10]:
+            yield from (item | place for item in _root_items(walks.get(answer["answer_id"], [])))
+
+
+def harvest_comments_from_raw_responses(t):
+    names = {"root_comment": "Comments_", "child_comment": "Replies_"}
+    for item in items(row for row in decode_raw_responses(t) if row["kind"] in names):
+        collection = names[item["kind"]] + item["subject_id"]
+        yield dict(item, capture_id=item["response_id"], collection=collection)
+
+
+def harvest_expanded_search_results(t):
+    for card in harvest_search_results(t):
+        is_cut = "阅读全文" in card["body"]
+        if is_cut and (full := _full_text(t, card))["source_capture_id"]:
+            yield dict(card | full, body=full["body"].replace("\N{ZWSP}", " "), is_cut=False)
+        else:
+            yield dict(card, source_capture_id=None, is_cut=is_cut)
+
+
 def run_harvests_with_restart(t):
     records = [*harvest_feed_answers(t), *harvest_root_comments(t), *stream_card_ingest(t)]
     written = Counter(record["run_id"] for record in records)
@@ -109,14 +153,7 @@ def enrich_action_counts(t):
 
 
 def backfill_full_text(t):
-    texts = {}
-    for capture in t.captures("answer"):
-        body = reading.tree(capture["payload"]).find("div", "RichContent-inner").text
-        if body is not None:
-            texts[capture["subject_id"]] = dict(body=body, source_capture_id=capture["capture_id"])
-    for card in t["card_records"]:
-        ids = (card["question_id"], card["answer_id"])
-        yield card | texts.get(None if None in ids else "/".join(ids), {"source_capture_id": None})
+    return [card | _full_text(t, card) for card in t["card_records"]]
 
 
 def upsert_answers(t):
@@ -275,6 +312,20 @@ def follow_cursor(t):
     return [visited for walk in t.walks(*JSON_KINDS).values() for visited in walk]
 
 
+def page_budget_losses(t):
+    for (run, _, answer), walk in t.walks("root_comment").items():
+        declared = walk[0]["totals"] if walk else None
+        if lost := [row for row in walk[len(_budgeted(walk, declared)) :] if row["data"]]:
+            yield dict(
+                run_id=run,
+                answer_id=answer,
+                declared=declared,
+                first_lost_page=lost[0]["page_no"],
+                lost_pages=len(lost),
+                lost_items=len(list(all_items(lost))),
+            )
+
+
 def feed_order(t):
     for walk in t.walks(*JSON_KINDS).values():
         served = set()

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.awkward import COLLECTIONS, TEXTS
 from tests.compare import assert_same_frames, plan_of
-from threadlake.sources import collections, csv_exports, files, scratch, tables, versions
+from threadlake.sources import (
+    collections,
+    csv_exports,
+    export_files,
+    files,
+    responses,
+    scratch,
+    tables,
+    versions,
+)
 
 UTF8_MARK = b"\xef\xbb\xbf"
 
@@ -129,3 +138,21 @@ def test_only_a_table_with_few_row_groups_is_shuffled_for_parsing(spark, tmp_pat
         rows.write.parquet(tables.table_path(f"{tmp_path}/{shuffled}", "pages"))
         read = tables.read_for_parsing(spark, f"{tmp_path}/{shuffled}", "pages")
         assert ("Exchange" in plan_of(read)) == shuffled
+
+
+def test_a_folder_of_earlier_exports_loads_as_the_export_table(spark, tmp_path):
+    content = 'zhuanlna,answer_id,answerRaw\r\nFalse,12.0,"two\r\nlines"\r\n'
+    (tmp_path / "K++ 50%.csv").write_bytes(UTF8_MARK + content.encode())
+    (tmp_path / "notes.txt").write_text(content)
+    loaded = export_files.load_export_folder(spark, str(tmp_path), "search")
+    assert loaded.dtypes == spark.createDataFrame([], tables.SCHEMAS["export_files"]).dtypes
+    [record] = export_files.typed_records(export_files.split_records(loaded)).collect()
+    assert (record.subject_id, record.is_article) == ("K++ 50%", False)
+    assert (record.answer_id, record.body) == ("12", "two\r\nlines")
+
+
+def test_saved_response_files_load_by_their_manifest(spark, tmp_path):
+    (tmp_path / "page 1").write_bytes(b"a\xffb")
+    manifest = spark.createDataFrame([(1, "page 1"), (2, "lost")], "response_id LONG, file STRING")
+    loaded = responses.load_response_folder(manifest, str(tmp_path))
+    assert sorted(responses.decode_responses(loaded).collect()) == [(1, "ab", 1), (2, None, None)]

@@ -4,6 +4,7 @@ Spark's casts are lenient: ``"12"`` becomes 12 and ``12`` becomes "12". A field
 is a sign that the site changed its format, so these return null instead.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -14,11 +15,19 @@ class JsonType:
     spark_type: str
     condition: str
 
-    def read(self, variant: str, path: str) -> str:
-        """Return SQL for the value at ``path``: null if absent, null or of another type."""
-        value = f"try_variant_get({variant}, '$.{path}')"
-        typed = f"try_variant_get({variant}, '$.{path}', '{self.spark_type}')"
-        return f"CASE WHEN {self.condition.format(value=value)} THEN {typed} END"
+    def read(self, value: str) -> str:
+        """Return SQL for a VARIANT expression as this type: null if it is null or of another."""
+        return f"IF({self.condition.format(value=value)}, CAST({value} AS {self.spark_type}), NULL)"
+
+
+def struct_of(paths: Iterable[str]) -> str:
+    """Return the nested struct type that has a VARIANT at each of the dotted paths."""
+    below = {}
+    for path in paths:
+        key, _, rest = path.partition(".")
+        below.setdefault(key, []).append(rest)
+    fields = (f"{key}: {struct_of(rest) if all(rest) else 'VARIANT'}" for key, rest in below.items())
+    return f"STRUCT<{', '.join(fields)}>"
 
 
 _IS_WHOLE = "schema_of_variant({value}) = 'BIGINT'"

@@ -86,7 +86,7 @@ def page_cards(
 
 
 class _TagCache(dict):
-    """Maps markup to (name, is end tag, can hold elements, matched steps). Most tags repeat."""
+    """Maps markup to (name, is end tag, can hold elements, matched steps, attributes)."""
 
     def __init__(self, steps: set[str]):
         self._steps = defaultdict(list)
@@ -96,7 +96,8 @@ class _TagCache(dict):
             self._steps[name.lower()].append(wanted)
 
     def __missing__(self, markup: str) -> tuple:
-        name, is_end, matched = tag_name(markup), markup.startswith("</"), []
+        name, is_end = tag_name(markup), markup.startswith("</")
+        matched, attributes = [], {}
         if name and not is_end:
             attributes = tag_attributes(markup)
             tokens = set(attributes.get("class", "").split())
@@ -106,7 +107,7 @@ class _TagCache(dict):
                 if classes <= tokens and attributes.get(attribute) == value
             ]
         can_hold = bool(name) and name not in _VOID and not markup.endswith("/>")
-        self[markup] = described = (name, is_end, can_hold, matched)
+        self[markup] = described = (name, is_end, can_hold, matched, attributes)
         return described
 
 
@@ -115,12 +116,13 @@ class _Page:
 
     def __init__(self, source: str, tags: _TagCache, forgiving: bool):
         self.pieces = pieces = split_markup(source)
+        self.tags = tags
         self.forgiving = forgiving
         self.starts = starts = defaultdict(list)
         self.ends = ends = {}
         stack, depth = [], defaultdict(int)
         for at in range(1, len(pieces), 2):
-            name, is_end, can_hold, matched = tags[pieces[at]]
+            name, is_end, can_hold, matched, _ = tags[pieces[at]]
             if is_end:
                 # An end tag closes everything opened since its start tag; a stray one is ignored.
                 while depth[name]:
@@ -152,7 +154,7 @@ class _Page:
             value = None
             if span := self._find(field.selector, start, end):
                 if field.attribute:
-                    value = tag_attributes(self.pieces[span[0]]).get(field.attribute.lower())
+                    value = self.tags[self.pieces[span[0]]][-1].get(field.attribute.lower())
                 else:
                     value = self._text(*span) if field.name in wanted else ""
             card[field.name] = value

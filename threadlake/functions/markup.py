@@ -13,15 +13,16 @@ from pyspark.sql.types import ArrayType, StringType
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 # A ">" inside a quoted value does not end a tag; the end of the input does.
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+(?:>|\Z)"""
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _SCRIPT, _STYLE = (
     rf"{name}(?=[\s/>]){_REST_OF_TAG}.*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)"
     for name in ("script", "style")
 )
 _DECLARATION = r"(?:[!?]|/(?!\Z))[^>]*+>?"
+# Plain end tags come first only because they are half of all markup and the quickest to match.
 _MARKUP = re.compile(
-    rf"(<(?:{_SCRIPT}|{_STYLE}|/?[a-z]{_REST_OF_TAG}|{_COMMENT}|{_DECLARATION}))", _FLAGS
+    rf"(<(?:/[a-z]++>|{_SCRIPT}|{_STYLE}|/?[a-z]{_REST_OF_TAG}|{_COMMENT}|{_DECLARATION}))", _FLAGS
 )
 _TAG_NAME = re.compile(r"</?(?!(?:script|style)[\s/>])([a-z][^\s/>]*+)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
@@ -71,6 +72,14 @@ def _hrefs(source: str) -> list[str]:
     return [anchor["href"] for anchor in anchors if "href" in anchor]
 
 
+def _body_text(source: str) -> str | None:
+    if not source.lstrip().startswith("<"):
+        return None
+    pieces = split_markup(source)
+    after_body = (at + 1 for at in range(1, len(pieces), 2) if tag_name(pieces[at]) == "body")
+    return join_text(pieces[next(after_body, 0) :: 2])
+
+
 @F.arrow_udf(StringType())
 def html_text(sources: pa.Array) -> pa.Array:
     """Return the character data of HTML, without tags, comments, scripts and styles.
@@ -81,6 +90,12 @@ def html_text(sources: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+@F.arrow_udf(StringType())
+def html_body_text(sources: pa.Array) -> pa.Array:
+    """Return the text of a document from its ``<body>`` on; null if it does not begin with a tag."""
+    return pa.array([source and _body_text(source) for source in sources.to_pylist()], pa.string())
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def html_links(sources: pa.Array) -> pa.Array:
     """Return the ``href`` of every anchor in HTML, in document order."""

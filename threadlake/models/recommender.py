@@ -16,6 +16,8 @@ from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import stage
 
 _PAIR = ["author_id", "question_id"]
+# Keeps a question that was seen once or twice from vouching fully for its few neighbours.
+_PRIOR_PAIRS = 10
 
 
 def split_history(records: DataFrame, min_questions: int = 3) -> DataFrame:
@@ -61,12 +63,15 @@ def learn_neighbours(history: DataFrame, reach: int = 5, neighbours: int = 50) -
         .groupBy("question_id", "neighbour")
         .count()
     )
+    # Most pairs that were seen once are chance. Absolute discounting (Ney et al., 1994) takes off
+    # every count what the ratio of pairs seen once to pairs seen twice says is not to be expected
+    # again, so the sparser the data, the closer the ranking stays to plain popularity.
+    once, twice = together.selectExpr("count_if(count = 1)", "count_if(count = 2)").first()
+    discount = once / max(once + 2 * twice, 1)
     totals = together.groupBy("question_id").agg(F.sum("count").alias("total"))
     nearest = first_per_group(together, ["question_id"], [F.desc("count"), "neighbour"], neighbours)
-    # The added 10 keeps a question that was seen once from vouching fully for its one neighbour.
-    return nearest.join(totals, "question_id").selectExpr(
-        "question_id", "neighbour", "count / (total + 10) AS likeness"
-    )
+    likeness = f"(count - {discount}D) / (total + {_PRIOR_PAIRS}) AS likeness"
+    return nearest.join(totals, "question_id").selectExpr("question_id", "neighbour", likeness)
 
 
 def recommend(

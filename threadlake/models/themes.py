@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.sources.scratch import cached
+
 # The model is a table of themes by terms, so a fixed vocabulary keeps it small for any corpus.
 _VOCABULARY = 4_000
 # There is no list of stop words; a term in more than this share of the texts is treated as one.
@@ -28,8 +30,8 @@ def fit_themes(texts: DataFrame, count: int, seed: int = 0) -> PipelineModel | N
     ).fit(texts)
     if not vectorizer.vocabulary:
         return None
-    # Online training reads a quarter of the texts per step: five passes in all.
-    allocation = LDA(
+    # Online training takes 20 steps, each over its own random quarter of the texts.
+    learner = LDA(
         k=count,
         seed=seed,
         maxIter=20,
@@ -37,8 +39,9 @@ def fit_themes(texts: DataFrame, count: int, seed: int = 0) -> PipelineModel | N
         learningOffset=1.0,
         docConcentration=[0.5],
         optimizeDocConcentration=False,
-    ).fit(vectorizer.transform(texts))
-    return PipelineModel([vectorizer, allocation])
+    )
+    with cached(vectorizer.transform(texts).select("features")) as vectors:
+        return PipelineModel([vectorizer, learner.fit(vectors)])
 
 
 def typical_terms(model: PipelineModel) -> DataFrame:

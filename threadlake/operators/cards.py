@@ -195,27 +195,40 @@ def question_seeds(cards: DataFrame) -> DataFrame:
 
 
 def backfill_text(cards: DataFrame, captures: DataFrame) -> DataFrame:
-    """Replace each body by the text of the answer's latest own page, if one was captured.
+    """Replace each stored card's body by the text of the answer's own page, if it was captured.
 
-    ``source_capture_id`` names that page. Login and error pages hold no text and do not count.
+    ``source_capture_id`` names the page: the latest one with a text, so not a login or error page.
     """
-    text = F.get(page_cards("payload", "kind", {"answer": _ANSWER_PAGE}), 0)["body"]
-    pages = captures.where("kind = 'answer'").select(
-        F.col("subject_id").alias("_page"), *FETCH_ORDER, text.alias("_text")
-    )
-    best = latest(pages, ["_page"], ["_text IS NOT NULL", *FETCH_ORDER]).selectExpr(
-        "_page", "_text", "IF(_text IS NULL, NULL, capture_id) AS source_capture_id"
-    )
     keyed = cards.drop("source_capture_id").withColumn("_page", answer_page_subject())
-    filled = lookup(keyed, best, ["_page"], "left", salt_by=["record_id"])
+    filled = lookup(keyed, _full_texts(captures), ["_page"], "left", salt_by=["record_id"])
     return filled.withColumn("body", F.coalesce("_text", "body")).drop("_page", "_text")
 
 
+def expand_truncated(cards: DataFrame, captures: DataFrame) -> DataFrame:
+    """Do for freshly harvested cards what "read more" does; ``is_cut`` marks those left short."""
+    is_cut = F.col("body").contains(READ_MORE)
+    keyed = cards.withColumn("_page", F.when(is_cut, answer_page_subject()))
+    filled = lookup(keyed, _full_texts(captures), ["_page"], "left", salt_by=["capture_id", "pos"])
+    body = F.coalesce(clean_text("_text"), "body")
+    expanded = filled.withColumns({"body": body, "is_cut": is_cut & F.isnull("_text")})
+    return expanded.drop("_page", "_text")
+
+
 def answer_page_subject() -> Column:
     """Return the ``subject_id`` under which an answer's own page is captured."""
     return F.expr("question_id || '/' || answer_id")
 
 
+def _full_texts(captures: DataFrame) -> DataFrame:
+    text = F.get(page_cards("payload", "kind", {"answer": _ANSWER_PAGE}), 0)["body"]
+    pages = captures.where("kind = 'answer'").select(
+        F.col("subject_id").alias("_page"), *FETCH_ORDER, text.alias("_text")
+    )
+    return latest(pages, ["_page"], ["_text IS NOT NULL", *FETCH_ORDER]).selectExpr(
+        "_page", "_text", "IF(_text IS NULL, NULL, capture_id) AS source_capture_id"
+    )
+
+
 def _without_labels(cards: DataFrame) -> DataFrame:
     return cards.withColumns({n: times.strip_labels(n) for n in ("published_text", "edited_text")})
 

@@ -62,9 +62,23 @@ def page_budget(total: str) -> Column:
     return F.expr(f"{total} DIV {ITEMS_PER_BUDGET_PAGE} + 1")
 
 
-def numbered_pages(pages: DataFrame, reached: DataFrame) -> DataFrame:
-    """Return the pages that were reached, once each, with their items and ``page_no``."""
-    return once_per_capture(pages).join(reached.select("capture_id", "page_no"), "capture_id")
+def budget_losses(reached: DataFrame) -> DataFrame:
+    """Return the lists that have items beyond their page budget, and how many."""
+    return (
+        reached.where(f"(page_no - 1L) * {ITEMS_PER_BUDGET_PAGE} > list_total AND item_count > 0")
+        .groupBy(*LIST, F.col("list_total").alias("declared"))
+        .agg(
+            F.min("page_no").alias("first_lost_page"),
+            F.count("*").alias("lost_pages"),
+            F.sum("item_count").alias("lost_items"),
+        )
+    )
+
+
+def numbered_pages(pages: DataFrame, reached: DataFrame, *columns: str) -> DataFrame:
+    """Return each reached page once, with its items, ``page_no`` and ``columns`` of the walk."""
+    numbers = reached.select("capture_id", "page_no", *columns)
+    return once_per_capture(pages).join(numbers, "capture_id")
 
 
 def walk_summaries(reached: DataFrame) -> DataFrame:

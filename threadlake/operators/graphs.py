@@ -20,6 +20,8 @@ from threadlake.sources.scratch import Workspace, stage
 
 _STARS = pa.schema({"node": pa.string(), "leader": pa.string()})
 _HOPS = pa.schema({"node": pa.string(), "hops": pa.int32()})
+# The PageRank steps between two writes share one shuffle of the edges.
+_STEPS_PER_WRITE = 4
 
 
 def number_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -123,35 +125,51 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return ``(node, score, incoming)`` for ``edges(source, target, weight)``, one per pair.
 
-    Scores flow along edges in proportion to weight; nodes without outgoing edges spread theirs
-    over all nodes. ``incoming`` is the weight that points at the node.
+    Scores flow along edges in proportion to weight, and whatever does not flow is handed out
+    evenly. ``incoming`` is the weight that points at the node.
+
+    A final score is the sum of what has reached the node from each iteration's even handout. How
+    a handout spreads does not depend on its size, so the joins need not stop for a global sum
+    after every iteration: the sizes are worked out afterwards, from one total per step.
     """
     with Workspace(edges.sparkSession) as space:
         edges = space.stage(edges)
         ends = edges.selectExpr(
             "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)"
         )
-        totals = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
-        nodes, count = space.stage_measured(ends.groupBy("node").agg(*totals), F.count("*"))
-        sources = nodes.selectExpr("node AS source", "outgoing")
-        shares = space.stage(
-            lookup(edges, sources, ["source"], salt_by=["target"]).selectExpr(
-                "source AS node", "target", f"{damping}D * weight / outgoing AS share"
-            )
+        weights = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
+        nodes = space.stage(ends.groupBy("node").agg(*weights))
+        shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], salt_by=["target"])
+        shares = shares.selectExpr("node", "target", f"{damping}D * weight / outgoing AS share")
+        spread = _spread_handout(nodes, space.stage(shares), iterations, space)
+
+        left_after = dict(spread.groupBy("steps").sum("mass").collect())
+        handouts = []
+        for _ in range(iterations + 1):
+            flowing = sum(size * left_after.get(age, 0) for age, size in enumerate(handouts, 1))
+            handouts.insert(0, (1 - flowing) / left_after.get(0, 1))
+        score = F.sum(F.col("mass") * F.get(F.lit(handouts), "steps")).alias("score")
+        return stage(spread.groupBy("node").agg(score).join(nodes.drop("outgoing"), "node"))
+
+
+def _spread_handout(nodes: DataFrame, shares: DataFrame, steps: int, space: Workspace) -> DataFrame:
+    """Give every node a ``mass`` of 1, and return where it is after 0 to ``steps`` steps."""
+    wave = nodes.selectExpr("node", "1D AS mass", "0 AS steps")
+    stored, pending = [wave], []
+    # A wave is both written and joined again. Stating the filter that the join would add makes
+    # the two plans equal, so that Spark computes the wave once.
+    shares = shares.where("target IS NOT NULL")
+    for step in range(1, steps + 1):
+        wave = (
+            lookup(shares, wave, ["node"], salt_by=["target"])
+            .groupBy(F.expr("target AS node"))
+            .agg(F.expr("sum(share * mass) AS mass"), F.expr(f"{step} AS steps"))
         )
-        # A score is what flows in along edges plus a part that is the same for every node.
-        inflow = nodes.selectExpr("node", "0D AS inflow")
-        even_part = 1 / max(count, 1)
-        for _ in range(iterations):
-            flows = (
-                lookup(shares, inflow, ["node"], "left", salt_by=["target"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.expr(f"sum(share * (coalesce(inflow, 0) + {even_part}D)) AS inflow"))
-            )
-            inflow, flowed = space.stage_measured(flows, F.sum("inflow"))
-            even_part = (1 - (flowed or 0)) / max(count, 1)
-        score = f"coalesce(inflow, 0) + {even_part}D AS score"
-        return stage(nodes.join(inflow, "node", "left").selectExpr("node", score, "incoming"))
+        pending.append(wave)
+        if step % _STEPS_PER_WRITE == 0 or step == steps:
+            stored.append(space.stage(reduce(DataFrame.union, pending)))
+            wave, pending = stored[-1].where(f"steps = {step}"), []
+    return reduce(DataFrame.union, stored)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """From requested captures to records, plus everything that had to be set aside on the way.
 
-``requests`` name the wanted captures by ``run_id``, and optionally ``subject_id``, and give their
-``collection``, null for the default. Each payload is read and parsed once and never shuffled. The
-parsed pages are staged in the caller's workspace, which must outlive the returned frames.
+``requests`` give a ``collection``, null for the default, and name the wanted captures by their
+other columns, such as ``run_id``. Each payload is parsed once, where it is read. The parsed pages
+are staged in the caller's workspace, which must outlive the returned frames.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,24 +46,26 @@ def harvest_feeds(
     gbk: bool = False,
 ) -> Harvest:
     """Walk each requested feed from its first page and collect the complete answers."""
-    parsed = space.stage(_parse_requested(captures, requests, pages.feed_pages))
-    walked = cursors.numbered_pages(parsed, cursors.follow_cursor(parsed, templates))
-    answers = pages.feed_answers(walked, time_zone, gbk)
-    return Harvest(_in_collection(answers, "subject_id || '_API'"), page_rejects(parsed))
+    parsed = space.stage(pages.feed_pages(_worth_parsing(captures, requests)))
+    reached = _requested(cursors.follow_cursor(parsed, templates), requests)
+    numbered = cursors.numbered_pages(parsed, reached, "collection")
+    answers = _in_collection(pages.feed_answers(numbered, time_zone, gbk), "subject_id || '_API'")
+    return Harvest(answers, _requested(page_rejects(parsed), requests, "semi"))
 
 
 def harvest_listings(captures: DataFrame, requests: DataFrame, space: Workspace) -> Harvest:
     """Collect the complete cards of the requested question, search or topic pages."""
-    parsed = _parse_requested(captures, requests, cards.listing_pages)
-    return split_listings(space.stage(pages.once_per_capture(parsed)))
+    parsed = pages.once_per_capture(cards.listing_pages(_worth_parsing(captures, requests)))
+    return split_listings(space.stage(parsed), requests)
 
 
-def split_listings(listings: DataFrame) -> Harvest:
-    """Split parsed listing pages into card records and rejected cards."""
+def split_listings(listings: DataFrame, requests: DataFrame) -> Harvest:
+    """Split the requested ones of parsed listing pages into card records and rejected cards."""
     rejects = cards.rejected_cards(listings).selectExpr(
         *_ORIGIN, "pos", "missing_fields AS reasons", "card_html AS content"
     )
-    return Harvest(_in_collection(cards.complete_cards(listings), "subject_id"), rejects)
+    records = cards.complete_cards(_requested(listings, requests))
+    return Harvest(_in_collection(records, "subject_id"), _requested(rejects, requests, "semi"))
 
 
 def harvest_comments(
@@ -81,17 +82,31 @@ def harvest_comments(
     root comment declares.
     """
     wanted = captures if replies else captures.where("kind = 'root_comment'")
-    parsed = space.stage(_parse_requested(wanted, requests, pages.comment_pages))
+    parsed = space.stage(pages.comment_pages(_worth_parsing(wanted, requests)))
     root_pages = parsed.where("kind = 'root_comment'")
     kept = cursors.within_budget(cursors.follow_cursor(root_pages, templates))
-    roots = pages.page_comments(cursors.numbered_pages(root_pages, kept), time_zone).selectExpr(
+    numbered = cursors.numbered_pages(root_pages, _requested(kept, requests), "collection")
+    roots = pages.page_comments(numbered, time_zone).selectExpr(
         "*", "subject_id AS answer_id", "comment_id AS root_id", "false AS is_reply"
     )
     comments = _in_collection(roots, "'Comments_' || subject_id")
     if replies:
         comments = space.stage(comments)
-        reply_pages = parsed.where("kind = 'child_comment'").drop("collection")
+        reply_pages = parsed.where("kind = 'child_comment'")
         comments = comments.unionByName(_replies_under(comments, reply_pages, templates, time_zone))
+    return Harvest(comments, _requested(page_rejects(parsed), requests, "semi"))
+
+
+def harvest_responses(
+    responses: DataFrame, space: Workspace, time_zone: str = SITE_TIME_ZONE
+) -> Harvest:
+    """Collect the comments in decoded responses, which belong to no run and so to no walk."""
+    captures = responses.selectExpr(
+        "* EXCEPT (response_id)", "response_id AS capture_id", "CAST(NULL AS BIGINT) AS run_id"
+    )
+    parsed = space.stage(pages.once_per_capture(pages.comment_pages(captures)))
+    name = "IF(kind = 'root_comment', 'Comments_', 'Replies_') || subject_id AS collection"
+    comments = pages.page_comments(parsed, time_zone).selectExpr("*", name)
     return Harvest(comments, page_rejects(parsed))
 
 
@@ -122,19 +137,19 @@ def _replies_under(
     )
     walked = cursors.follow_cursor(reply_pages, templates)
     owned = lookup(walked, owners, ["run_id", "subject_id"], salt_by=["capture_id"])
-    kept = cursors.within_budget(owned, "total").select("capture_id", "page_no", *inherited)
-    numbered = pages.once_per_capture(reply_pages).join(kept, "capture_id")
+    kept = cursors.within_budget(owned, "total")
+    numbered = cursors.numbered_pages(reply_pages, kept, *inherited)
     return pages.page_comments(numbered, time_zone).withColumn("is_reply", F.lit(True))
 
 
-def _parse_requested(
-    captures: DataFrame, requests: DataFrame, parse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Select before parsing if that takes no shuffle; otherwise after, when rows are smaller."""
+def _requested(rows: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     keys = [name for name in requests.columns if name != "collection"]
-    if fits_broadcast(requests):
-        return parse(captures.join(F.broadcast(requests), keys))
-    return lookup(parse(captures), requests, keys, salt_by=["capture_id"])
+    return lookup(rows, requests, keys, how, salt_by=["capture_id"])
+
+
+def _worth_parsing(captures: DataFrame, requests: DataFrame) -> DataFrame:
+    """Skip the captures nobody asked for, unless finding them would mean shuffling payloads."""
+    return _requested(captures, requests, "semi") if fits_broadcast(requests) else captures
 
 
 def _in_collection(records: DataFrame, default: str) -> DataFrame:

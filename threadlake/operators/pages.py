@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.json_values import COUNT, EPOCH, FLAG, ID, TEXT, JsonType
-from threadlake.functions.markup import html_text
+from threadlake.functions.json_values import COUNT, EPOCH, FLAG, ID, TEXT, JsonType, struct_of
+from threadlake.functions.markup import html_body_text, html_text
 from threadlake.functions.text import gbk_filter
 from threadlake.functions.times import local_time
 from threadlake.settings import SITE_TIME_ZONE
@@ -68,12 +68,12 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     """
     # Lets the last of two equal keys count; by default the whole page would be lost.
     captures.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    payload = F.expr(f"IF(kind IN {JSON_KINDS}, payload, NULL)")
-    wrapped = payload.rlike(r"(?U)\A\s*+<")
-    body = F.regexp_replace("payload", r"(?is)\A.*?(?=<body[\s>])", "")
-    paging = "IF(_page.data IS NULL, NULL, _page.paging)"
+    payload = f"IF(kind IN {JSON_KINDS}, payload, NULL)"
+    # Only what may be HTML travels to Python.
+    unwrapped = html_body_text(F.expr(f"IF(startswith(payload, '{{'), NULL, {payload})"))
+    paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
     return (
-        captures.withColumn("_json", F.coalesce(html_text(F.when(wrapped, body)), payload))
+        captures.withColumn("_json", F.coalesce(unwrapped, F.expr(payload)))
         # A one-row explode keeps later filters from being rewritten into further parses.
         .selectExpr("*", f"explode(array({_PARSE})) AS _envelope")
         .selectExpr(
@@ -86,9 +86,9 @@ def parse_pages(captures: DataFrame) -> DataFrame:
             "_page.data IS NOT NULL AS usable",
             "_page.data AS items",
             "array_size(_page.data) AS item_count",
-            f"IF(_page.data IS NULL, NULL, {FLAG.read(paging, 'is_end')} <=> true) AS is_end",
-            f"{TEXT.read(paging, 'next')} AS next_url",
-            f"{COUNT.read(paging, 'totals')} AS totals",
+            f"IF(_page.data IS NULL, NULL, {FLAG.read(paging('is_end'))} <=> true) AS is_end",
+            f"{TEXT.read(paging('next'))} AS next_url",
+            f"{COUNT.read(paging('totals'))} AS totals",
         )
     )
 
@@ -168,12 +168,13 @@ def page_comments(pages: DataFrame, time_zone: str = SITE_TIME_ZONE) -> DataFram
 
 def _typed_items(fields: ItemFields, keep: Mapping[str, str]) -> str:
     """Return SQL that checks all ``fields`` of each item and keeps some, as {new name: field}."""
-    typed = (f"{kind.read('raw', path)} AS {name}" for name, (path, kind) in fields.items())
+    shaped = f"try_cast(items AS ARRAY<{struct_of(path for path, _ in fields.values())}>)"
+    typed = (f"{kind.read('raw.' + path)} AS {name}" for name, (path, kind) in fields.items())
     broken = " OR ".join(f"item.{name} IS NULL" for name in fields)
     faults = (f"IF(item.{name} IS NULL, '{name}', NULL)" for name in sorted(fields))
     return f"""
         transform(
-            transform(items, raw -> struct({", ".join(typed)})),
+            transform({shaped}, raw -> struct({", ".join(typed)})),
             (item, index) -> struct(
                 {", ".join(f"item.{field} AS {name}" for name, field in keep.items())},
                 IF({broken}, array_compact(array({", ".join(faults)})), array()) AS bad_fields,

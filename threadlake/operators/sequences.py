@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadlake.operators.skew import split_oversized
+from threadlake.settings import shuffle_partitions
 from threadlake.sources.scratch import stage
 
 _SLICE = "_slice"
@@ -63,8 +64,7 @@ def in_order(
         return result
 
     # Slice borders come from sampling, so they are stored before two plans rely on them.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = oversized.repartitionByRange(slices, *keys, *order)
+    ranges = oversized.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = stage(ranges.withColumn(_SLICE, F.spark_partition_id()))
     position = f"struct({', '.join(order)})"
     summaries = sliced.groupBy(*keys, _SLICE).agg(

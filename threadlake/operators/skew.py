@@ -38,16 +38,18 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
-    A table that passes the size check is broadcast. Otherwise the rows of each hot key, and those
-    with a null key, are dealt out over tasks by the hash of ``salt_by``, and only the hot keys'
-    table rows are copied to meet them. The salt is deterministic, so retried tasks agree.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    If either side passes the size check for a broadcast, no key can be a problem. Otherwise the
+    rows of each hot key, and those with a null key, are dealt out over tasks by the hash of
+    ``salt_by``, and only the hot keys' table rows are copied to meet them. The salt is
+    deterministic, so retried tasks agree. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if fits_broadcast(rows):
+        return rows.join(table, on, how)
     salts = f"CAST(least(ceil(count / {group_rows(rows.sparkSession)}), {_MAX_SALTS}) AS INT)"
     hot = F.broadcast(
         _oversized_keys(rows, on)

@@ -78,6 +78,13 @@ def follow_cursor(spark: SparkSession, folder: str) -> DataFrame:
     return reached.select(*cursors.LIST, "page_no", "capture_id", "url", "item_count", "is_end")
 
 
+def page_budget_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the captured comments that harvests skip because the site understated their total."""
+    parsed = stage(pages.parse_pages(read_captures(spark, folder, "root_comment")).drop("items"))
+    losses = cursors.budget_losses(cursors.follow_cursor(parsed, _templates(spark, folder)))
+    return losses.drop("kind").withColumnRenamed("subject_id", "answer_id")
+
+
 def feed_order(spark: SparkSession, folder: str) -> DataFrame:
     """Recover each answer's and comment's rank in the order in which the site served it."""
     parsed = stage(pages.checked_pages(read_captures(spark, folder)))

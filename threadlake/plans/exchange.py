@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.functions.text import decode_utf8
 from threadlake.operators import threads
 from threadlake.operators.cards import filter_period
 from threadlake.operators.merges import ANSWER_COLUMNS
@@ -13,22 +12,15 @@ from threadlake.plans.current import (
     current_answers,
     current_comments,
 )
-from threadlake.sources import csv_exports, export_files, versions
+from threadlake.sources import csv_exports, export_files, responses, versions
 from threadlake.sources.scratch import Workspace, output_folder
 from threadlake.sources.tables import read_for_parsing, read_table
 
 
 def decode_raw_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store saved response bytes as text, dropping and counting the bytes that are not UTF-8."""
-    decoded = (
-        read_for_parsing(spark, folder, "raw_responses")
-        .dropDuplicates(["response_id"])
-        .withColumn("payload", decode_utf8("body"))
-        .selectExpr(
-            "* EXCEPT (body)",
-            "CAST(octet_length(body) - octet_length(payload) AS BIGINT) AS dropped_bytes",
-        )
-    )
+    saved = read_table(spark, folder, "raw_responses").dropDuplicates(["response_id"])
+    decoded = responses.decode_responses(saved)
     return versions.publish_and_read(decoded, output_folder(spark, output, "decoded"))
 
 

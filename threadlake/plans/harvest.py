@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from threadlake.concurrency import run_together
 from threadlake.operators import harvests
-from threadlake.operators.cards import question_seeds
+from threadlake.operators.answers import top_answers
+from threadlake.operators.cards import expand_truncated, question_seeds
 from threadlake.operators.harvests import Harvest
 from threadlake.operators.pages import COMMENT_KINDS
 from threadlake.operators.records import BOOKKEEPING
 from threadlake.operators.skew import lookup
 from threadlake.operators.urls import with_first_url
+from threadlake.plans.current import current_answers
 from threadlake.settings import SITE_TIME_ZONE
-from threadlake.sources import export_files, versions
+from threadlake.sources import export_files, responses, versions
 from threadlake.sources import harvest_outputs as stores
 from threadlake.sources.scratch import Workspace, output_folder
 from threadlake.sources.tables import check_schemas, read_captures, read_for_parsing, read_table
@@ -62,6 +64,22 @@ def harvest_search_results(
     return _harvest_all(spark, folder, "search", output, output_format)
 
 
+def harvest_expanded_search_results(
+    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
+) -> DataFrame:
+    """Export search results with their full text wherever the search page cut it short.
+
+    The text comes from the answer's own page, ``source_capture_id``. ``is_cut`` marks the results
+    for which no such page was captured.
+    """
+    store = stores.EXPANDED_CARDS.in_format(output_format)
+    requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), "search")
+    with Workspace(spark) as space:
+        cards, rejects = _harvest(folder, "search", requests, space)
+        expanded = expand_truncated(cards, read_captures(spark, folder, "answer"))
+        return _store(Harvest(expanded, rejects), store, output_folder(spark, output, "search"))
+
+
 def harvest_topic_items(
     spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
 ) -> DataFrame:
@@ -88,7 +106,7 @@ def harvest_comments_with_replies(
     time_zone: str = SITE_TIME_ZONE,
 ) -> DataFrame:
     """Store each requested answer's top-level comments and their replies in one collection."""
-    store = stores.THREADED_COMMENTS.in_format(output_format)
+    store = stores.THREADS.in_format(output_format)
     requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), "root_comment")
     captures = read_captures(spark, folder, *COMMENT_KINDS)
     templates = read_table(spark, folder, "url_templates")
@@ -123,20 +141,46 @@ def harvest_comments_from_topic_exports(
 
     Each answer's newest list is used. Answers without one are listed in ``<output>/to_fetch``.
     """
-    store = stores.TOPIC_COMMENTS.in_format(output_format)
-    output = output_folder(spark, output, "topic-comments")
     exported = _exported_cards(spark, folder, "topic").where("answer_id IS NOT NULL")
-    templates = read_table(spark, folder, "url_templates")
+    answers = exported.selectExpr(
+        "answer_id", "subject_id AS topic_id", "'comments_of_topic_' || subject_id AS collection"
+    )
+    store = stores.TOPIC_COMMENTS.in_format(output_format)
+    return _gather_comments(folder, answers.distinct(), store, output)
+
+
+def harvest_comments_of_top_answers(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "table",
+    places: int = 10,
+) -> DataFrame:
+    """Gather the top-level comments of each question's most upvoted answers, question by question.
+
+    Each answer's newest list is used. Answers without one are listed in ``<output>/to_fetch``.
+    """
+    stored = current_answers(spark, folder, "question_id", "agree_count", "published_at")
+    answers = top_answers(stored, places).selectExpr(
+        "answer_id", "question_id", "'comments_of_question_' || question_id AS collection"
+    )
+    store = stores.QUESTION_COMMENTS.in_format(output_format)
+    return _gather_comments(folder, answers, store, output)
+
+
+def harvest_comments_from_raw_responses(
+    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "table"
+) -> DataFrame:
+    """Store the comments in responses that were saved as bytes and never harvested.
+
+    ``capture_id`` is the response's id. ``dropped_bytes`` counts the invalid bytes on its page,
+    so that comments which may have lost characters can be told from the others.
+    """
+    store = stores.RESPONSE_COMMENTS.in_format(output_format)
+    decoded = responses.decode_responses(read_for_parsing(spark, folder, "raw_responses"))
     with Workspace(spark) as space:
-        topics = space.stage(exported.selectExpr("subject_id AS topic_id", "answer_id").distinct())
-        answers = topics.selectExpr("answer_id AS subject_id").distinct()
-        requests = _request_newest(folder, "root_comment", answers, space, output)
-        captures = read_captures(spark, folder, "root_comment")
-        comments, rejects = harvests.harvest_comments(captures, requests, templates, space)
-        by_topic = lookup(comments, topics, ["answer_id"], salt_by=["capture_id"]).withColumn(
-            "collection", F.expr("'comments_of_topic_' || topic_id")
-        )
-        return _store(Harvest(by_topic, rejects), store, output)
+        harvest = harvests.harvest_responses(decoded, space)
+        return _store(harvest, store, output_folder(spark, output, "response-comments"))
 
 
 def run_harvests(
@@ -251,6 +295,23 @@ def _exported_cards(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return export_files.typed_records(export_files.split_records(exports))
 
 
+def _gather_comments(
+    folder: str, answers: DataFrame, store: stores.RecordStore, output: str | None
+) -> DataFrame:
+    """Store each answer's comments in every ``collection`` that ``answers`` lists it under."""
+    spark = answers.sparkSession
+    output = output_folder(spark, output, "gathered-comments")
+    captures = read_captures(spark, folder, "root_comment")
+    templates = read_table(spark, folder, "url_templates")
+    with Workspace(spark) as space:
+        answers = space.stage(answers)
+        subjects = answers.selectExpr("answer_id AS subject_id").distinct()
+        requests = _request_newest(folder, "root_comment", subjects, space, output)
+        comments, rejects = harvests.harvest_comments(captures, requests, templates, space)
+        placed = lookup(comments.drop("collection"), answers, ["answer_id"], salt_by=["capture_id"])
+        return _store(Harvest(placed, rejects), store, output)
+
+
 def _request_newest(
     folder: str, kind: str, subjects: DataFrame, space: Workspace, output: str
 ) -> DataFrame:

@@ -1,11 +1,18 @@
 """Defaults and Spark settings that the jobs share."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SITE_TIME_ZONE = "Asia/Shanghai"
 
 GROUP_ROWS = "spark.threadlake.groupRows"
 _DEFAULT_GROUP_ROWS = 100_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -17,3 +24,25 @@ def group_rows(spark: SparkSession) -> int:
     if limit < 1:
         raise ValueError(f"{GROUP_ROWS} must be at least 1, got {limit}")
     return limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session shuffles into."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for a short block, for the few that Spark offers no option for."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

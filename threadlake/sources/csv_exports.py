@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadlake.settings import temporarily
 from threadlake.sources import files
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _EXPORT = "export"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # File systems allow 255 bytes per name, and a character takes up to four.
 _LONGEST_NAME = 60
 
@@ -66,20 +68,22 @@ def overwrite_csv_per_collection(records: DataFrame, path: str, prefix: str = ""
     _writer_per_collection(records, prefix).mode("overwrite").csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read exports, or folders of them, failing if a header does not match the schema."""
-    return spark.read.csv(
-        paths,
-        schema,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        recursiveFileLookup=True,
-        # By default "" is read as null too. A marker that no cell holds keeps the two apart.
-        nullValue=uuid.uuid4().hex,
-    )
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export, or a folder of them, failing if a header does not match the schema."""
+    # By default Spark starts a task per folder to list it, which takes longer than the reading.
+    with temporarily(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.csv(
+            path,
+            schema,
+            header=True,
+            enforceSchema=False,
+            multiLine=True,
+            escape='"',
+            lineSep="\n",
+            recursiveFileLookup=True,
+            # By default "" is read as null too. A marker that no cell holds keeps the two apart.
+            nullValue=uuid.uuid4().hex,
+        )
 
 
 def blank_to_null(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ Spark's CSV reader takes files or single lines, and cannot report how wide a rec
 and fields are therefore cut out by regular expressions, still inside the JVM.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.links import canonical_id
+from threadlake.functions.times import local_time
 from threadlake.sources.csv_exports import BYTE_ORDER_MARK
 
 # Each column, and the header name that the search and topic exports give it.
@@ -30,6 +31,21 @@ _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _FILE = ("file_id", "record_no", "kind", "subject_id")
 
 
+def load_export_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Load a folder of search or topic exports in the shape of the ``export_files`` table.
+
+    Such a file is named after its keyword or topic, which becomes its ``subject_id``.
+    """
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.lit(kind).alias("kind"),
+        F.expr("left(file_name, length(file_name) - length('.csv')) AS subject_id"),
+        local_time(F.unix_seconds("_metadata.file_modification_time")).alias("written_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def split_records(exports: DataFrame) -> DataFrame:
     """Return one row per record after the header, with its ``fields`` and the file's ``header``.
 

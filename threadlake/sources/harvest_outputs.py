@@ -14,10 +14,13 @@ FORMATS = ("table", "csv")
 # The type of every record column that is not text.
 _TYPES = {
     "capture_id": "BIGINT",
+    "source_capture_id": "BIGINT",
+    "dropped_bytes": "BIGINT",
     "pos": "INT",
     "run_id": "BIGINT",
     "page_no": "INT",
     "is_article": "BOOLEAN",
+    "is_cut": "BOOLEAN",
     "is_reply": "BOOLEAN",
     "published_at": "TIMESTAMP_NTZ",
     "edited_at": "TIMESTAMP_NTZ",
@@ -68,7 +71,8 @@ class RecordStore:
         return collections.read_collections(spark, path, schema)
 
 
-_PLACE = ("capture_id", "pos", "run_id", "collection")
+_PLACE = ("capture_id", "pos", "collection")
+_IN_RUN = ("capture_id", "pos", "run_id", "collection")
 _ANSWER = (
     "question_id", "answer_id", "title", "author_id", "author_name", "body",
     "published_at", "edited_at", "agree_count", "comment_count", "thanks_count",
@@ -77,24 +81,24 @@ _CARD = (
     "question_id", "answer_id", "author_url", "author_name", "published_text", "edited_text",
     "action_text", "body", "agree_count", "comment_count",
 )
+_TITLED_CARD = ("is_article", "title", "answer_url", *_CARD)
 _COMMENT = (
     "comment_id", "parent_id", "author_name", "published_at", "body_raw",
     "like_count", "dislike_count", "child_comment_count",
 )
 
-FEED_ANSWERS = RecordStore((*_PLACE, "page_no", *_ANSWER))
-QUESTION_CARDS = RecordStore((*_PLACE, *_CARD))
-SEARCH_CARDS = RecordStore((*_PLACE, "keyword", "is_article", "answer_url", *_CARD))
-TOPIC_CARDS = RecordStore((*_PLACE, "topic_id", "is_article", "title", "answer_url", *_CARD))
-ROOT_COMMENTS = RecordStore((*_PLACE, "page_no", "answer_id", *_COMMENT))
-THREADED_COMMENTS = RecordStore(
-    (*_PLACE, "page_no", "answer_id", "root_id", "is_reply", *_COMMENT)
-)
-SEARCHED_ANSWERS = RecordStore(("capture_id", "pos", "collection", "page_no", *_ANSWER))
-TOPIC_COMMENTS = RecordStore(
-    ("topic_id", "capture_id", "pos", "collection", "answer_id", *_COMMENT)
-)
-STREAMED_ANSWERS = RecordStore(("capture_id", "pos", "collection", *_ANSWER))
-STREAMED_CARDS = RecordStore(
-    (*_PLACE, "kind", "subject_id", "is_article", "title", "answer_url", *_CARD)
-)
+FEED_ANSWERS = RecordStore((*_IN_RUN, "page_no", *_ANSWER))
+SEARCHED_ANSWERS = RecordStore((*_PLACE, "page_no", *_ANSWER))
+STREAMED_ANSWERS = RecordStore((*_PLACE, *_ANSWER))
+
+QUESTION_CARDS = RecordStore((*_IN_RUN, *_CARD))
+SEARCH_CARDS = RecordStore((*_IN_RUN, "keyword", "is_article", "answer_url", *_CARD))
+EXPANDED_CARDS = RecordStore((*SEARCH_CARDS.columns, "source_capture_id", "is_cut"))
+TOPIC_CARDS = RecordStore((*_IN_RUN, "topic_id", *_TITLED_CARD))
+STREAMED_CARDS = RecordStore((*_IN_RUN, "kind", "subject_id", *_TITLED_CARD))
+
+ROOT_COMMENTS = RecordStore((*_IN_RUN, "page_no", "answer_id", *_COMMENT))
+THREADS = RecordStore((*_IN_RUN, "page_no", "answer_id", "root_id", "is_reply", *_COMMENT))
+TOPIC_COMMENTS = RecordStore(("topic_id", *_PLACE, "answer_id", *_COMMENT))
+QUESTION_COMMENTS = RecordStore(("question_id", *_PLACE, "answer_id", *_COMMENT))
+RESPONSE_COMMENTS = RecordStore((*_PLACE, "kind", "subject_id", *_COMMENT, "dropped_bytes"))

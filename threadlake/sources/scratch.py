@@ -6,7 +6,8 @@ columns, and gives the optimizer its true size.
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -61,13 +62,22 @@ class Workspace:
         return staged, observation.get["value"]
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
-    return _lasting_workspace(rows.sparkSession).stage(rows)
+_lasting: dict[str, Workspace] = {}
 
 
-@cache
-def _lasting_workspace(spark: SparkSession) -> Workspace:
-    workspace = Workspace(spark)
-    workspace.folder.remove_at_exit()
-    return workspace
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them until the application ends."""
+    folder = shared_folder(rows.sparkSession)
+    if folder not in _lasting:
+        _lasting[folder] = space = Workspace(rows.sparkSession)
+        space.folder.remove_at_exit()
+    return _lasting[folder].stage(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block. Lineage stays, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -72,7 +72,7 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if files.has_row_groups(spark, table_path(folder, name), cores):
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, F.col("_metadata.row_index"))
 
 
 def read_captures(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:

@@ -13,7 +13,8 @@ from threadlake.operators.merges import ANSWER_COLUMNS
 from threadlake.operators.skew import lookup
 from threadlake.sources import versions
 from threadlake.sources.harvest_outputs import STREAMED_ANSWERS, STREAMED_CARDS, RecordStore
-from threadlake.streaming.sinks import computed_once, publish_batch, upsert_into
+from threadlake.sources.scratch import cached
+from threadlake.streaming.sinks import publish_batch, upsert_into
 
 _REPLY = ("comment_id", "parent_id", "author_name", "body_raw")
 
@@ -22,7 +23,7 @@ def ingest_feeds(captures: DataFrame, output: str) -> DataStreamWriter:
     """Append every complete answer of every usable feed page. Copies are kept; there is no state."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as parsed:
+        with cached(batch) as parsed:
             answers = pages.feed_answers(parsed).selectExpr("*", "subject_id || '_API' AS collection")
             harvest = harvests.Harvest(answers, harvests.page_rejects(parsed))
             _publish_harvest(harvest, STREAMED_ANSWERS, output, batch_id)
@@ -35,11 +36,11 @@ def ingest_cards(captures: DataFrame, output: str, runs: DataFrame) -> DataStrea
     requests = runs.select("run_id", "kind", "collection")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as parsed:
+        with cached(batch) as parsed:
             # Reads the whole batch, so that its state is committed even if no run asks for it.
             parsed.count()
-            requested = lookup(parsed, requests, ["run_id", "kind"], salt_by=["capture_id"])
-            _publish_harvest(harvests.split_listings(requested), STREAMED_CARDS, output, batch_id)
+            harvest = harvests.split_listings(parsed, requests)
+            _publish_harvest(harvest, STREAMED_CARDS, output, batch_id)
 
     return pages.once_per_capture(cards.listing_pages(captures)).writeStream.foreachBatch(store)
 

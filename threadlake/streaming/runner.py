@@ -1,8 +1,7 @@
 """Running a streaming job over a folder of arriving files, or over a replayed archive."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from threadlake.operators.skew import estimated_bytes
+from threadlake.settings import SHUFFLE_PARTITIONS, shuffle_partitions, temporarily
 from threadlake.sources import files
 from threadlake.sources.scratch import Workspace
 
@@ -20,9 +20,10 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ARCHIVE_BYTES_PER_PARTITION = 8 * 2**20
+_ARCHIVE_BYTES_PER_PARTITION = 2 * 2**20
 _BYTES_PER_CORE_AND_BATCH = 256 * 2**20
 _DELIVERIES = 3
 
@@ -34,6 +35,7 @@ def run_available(
     schema: StructType | str,
     output: str,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Process the Parquet files in ``inbox`` that ``<output>/_checkpoint`` has not seen, and stop.
 
@@ -46,10 +48,10 @@ def run_available(
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_CORE_AND_BATCH)
-    writer = job(reader.parquet(inbox), output).option("checkpointLocation", f"{output}/_checkpoint")
+    writer = job(reader.parquet(inbox), output).trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with _settings(spark, unset):
-        query = writer.trigger(availableNow=True).start()
+    with temporarily(spark, unset | {SHUFFLE_PARTITIONS: partitions or shuffle_partitions(spark)}):
+        query = writer.start(checkpointLocation=f"{output}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
@@ -67,7 +69,7 @@ def replay(archive: DataFrame, job: StreamJob, output: str) -> None:
         raise FileExistsError(f"{output} already belongs to a stream; replay into a new folder")
     # A stream keeps its number of state partitions for good, and each costs files in every batch.
     needed = max(2, math.ceil(estimated_bytes(archive) / _ARCHIVE_BYTES_PER_PARTITION))
-    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
+    partitions = min(needed, shuffle_partitions(spark))
     with Workspace(spark) as space:
         waiting, inbox = space.new_path(), space.new_path()
         delivery = F.expr(f"pmod(xxhash64({archive.columns[0]}), {_DELIVERIES})")
@@ -79,21 +81,4 @@ def replay(archive: DataFrame, job: StreamJob, output: str) -> None:
         for arrivals in filter(None, (names[:-1], names[-1:])):
             for name in arrivals:
                 files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            with _settings(spark, {_PARTITIONS: str(partitions)}):
-                run_available(spark, job, inbox, archive.schema, output, per_batch)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block. A query copies them when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+            run_available(spark, job, inbox, archive.schema, output, per_batch, partitions)
