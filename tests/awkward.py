@@ -20,37 +20,128 @@ from tests.builders import (
 )
 
 TEXTS = [
-    None, "", " ", " 两边 ", 'a"b""c', "back\\slash\\", "a,b", "line\nbreak", "cr\r\nlf", "lone\rcr",
-    "NULL", "#hash", "é中ñ😀€\N{ZWSP}", "K++ 50% x*y", "Qorv", "qorv 洗点内", "\N{BYTE ORDER MARK}x",
-    "开头…阅读全文", "\N{LINE SEPARATOR}\t",
+    None,
+    "",
+    " ",
+    " 两边 ",
+    'a"b""c',
+    "back\\slash\\",
+    "a,b",
+    "line\nbreak",
+    "cr\r\nlf",
+    "lone\rcr",
+    "NULL",
+    "#hash",
+    "é中ñ😀€\N{ZWSP}",
+    "K++ 50% x*y",
+    "Qorv",
+    "qorv 洗点内",
+    "\N{BYTE ORDER MARK}x",
+    "开头…阅读全文",
+    "\N{LINE SEPARATOR}\t",
+]
+COLLECTIONS = [
+    "123",
+    "a/b",
+    "../up",
+    "50%",
+    "x*y",
+    " 三月 ",
+    "Name",
+    "name",
+    "name.csv",
+    "",
+    "长" * 200,
 ]
-COLLECTIONS = ["123", "a/b", "../up", "50%", "x*y", " 三月 ", "Name", "name", "name.csv", "", "长" * 200]
 MARKUP = [
-    None, "", "<p></p>", "a &amp;lt; b &lt;i&gt;", "&amp &copy2 &nosuch; &#x1F331; &#128; &#0;",
-    "&am<b>p;", "1 < 2 > 0 <3", '<div title="x > y">in</div>', "<P><B>open", "a<!-- <p>x</p> -->b",
-    "<script>var a='</p>';</script>c<STYLE>p{}</STYLE>", "<!DOCTYPE html><?x y?>t", "cut <a href='",
-    " \n<br>\N{ZWSP} ", "<scripture>kept</scripture>",
+    None,
+    "",
+    "<p></p>",
+    "a &amp;lt; b &lt;i&gt;",
+    "&amp &copy2 &nosuch; &#x1F331; &#128; &#0;",
+    "&am<b>p;",
+    "1 < 2 > 0 <3",
+    '<div title="x > y">in</div>',
+    "<P><B>open",
+    "a<!-- <p>x</p> -->b",
+    "<script>var a='</p>';</script>c<STYLE>p{}</STYLE>",
+    "<!DOCTYPE html><?x y?>t",
+    "cut <a href='",
+    " \n<br>\N{ZWSP} ",
+    "<scripture>kept</scripture>",
 ]
 ACTIONS = [
-    None, "", "赞同 429 12 条评论", "赞同 1.7 万 1,024 条评论", "已赞同 35 添加评论", "赞同   5 条评论",
-    "赞同429 分享", "赞同 1.13 万", "赞同 12 分享 1.2万条评论", "429条评论", "赞同\n7.9 3  条评论",
-    "赞同 99999999999999999999 0.00009 万 条评论", "赞同 9223372036854775807", "赞同😀5", "赞同 0",
+    None,
+    "",
+    "赞同 429 12 条评论",
+    "赞同 1.7 万 1,024 条评论",
+    "已赞同 35 添加评论",
+    "赞同   5 条评论",
+    "赞同429 分享",
+    "赞同 1.13 万",
+    "赞同 12 分享 1.2万条评论",
+    "429条评论",
+    "赞同\n7.9 3  条评论",
+    "赞同 99999999999999999999 0.00009 万 条评论",
+    "赞同 9223372036854775807",
+    "赞同😀5",
+    "赞同 0",
 ]
 SHOWN_TIMES = [
-    None, "", "2023-02-11 09:30", "编辑于 2023-02-11", "2023-02-30 10:00", "2023-02-11 24:00",
-    "2023-03-12 02:30:59・IP 属地 北 ", "2023-02-04 09:30・IP 属地南", "昨天 02:30・IP 属地北", "23:59",
-    "24:00", "5 分钟前", "999 分钟前・IP 属地", "1000 分钟前", "刚刚", "刚刚\n", " 刚刚",
+    None,
+    "",
+    "2023-02-11 09:30",
+    "编辑于 2023-02-11",
+    "2023-02-30 10:00",
+    "2023-02-11 24:00",
+    "2023-03-12 02:30:59・IP 属地 北 ",
+    "2023-02-04 09:30・IP 属地南",
+    "昨天 02:30・IP 属地北",
+    "23:59",
+    "24:00",
+    "5 分钟前",
+    "999 分钟前・IP 属地",
+    "1000 分钟前",
+    "刚刚",
+    "刚刚\n",
+    " 刚刚",
 ]
 LINKS = [
-    "/question/1/answer/2/", "//qa.test/question/1/answer/2?from=a/b&amp;n=1#x/y", "abc", "",
-    "//zhuanlan.test/p/9", "https://qa.test/answer/2", "/question/3//", "/Question/4",
-    "/question/5/answer/x", "/x?next=/question/6&n=1", "/a//b/c d",
+    "/question/1/answer/2/",
+    "//qa.test/question/1/answer/2?from=a/b&amp;n=1#x/y",
+    "abc",
+    "",
+    "//zhuanlan.test/p/9",
+    "https://qa.test/answer/2",
+    "/question/3//",
+    "/Question/4",
+    "/question/5/answer/x",
+    "/x?next=/question/6&n=1",
+    "/a//b/c d",
 ]
 UNUSABLE = [
-    None, "", " ", "null", "[]", '[{"data": []}]', '{"data": [{"id": ', '{"data": []} trailing',
-    '{"data": []},{"data": []}', '{"data": []}]', '{"data": {}}', '{"data": ""}', '{"data": 5}',
-    "{'data': []}", "{}", '{"data": null}', '{"Data": []}', BLOCKED, as_shown_in_browser(BLOCKED),
-    BLOCKED, "<html><body><h1>502</h1></body></html>", BLOCKED,
+    None,
+    "",
+    " ",
+    "null",
+    "[]",
+    '[{"data": []}]',
+    '{"data": [{"id": ',
+    '{"data": []} trailing',
+    '{"data": []},{"data": []}',
+    '{"data": []}]',
+    '{"data": {}}',
+    '{"data": ""}',
+    '{"data": 5}',
+    "{'data': []}",
+    "{}",
+    '{"data": null}',
+    '{"Data": []}',
+    BLOCKED,
+    as_shown_in_browser(BLOCKED),
+    BLOCKED,
+    "<html><body><h1>502</h1></body></html>",
+    BLOCKED,
 ]
 
 
@@ -69,10 +160,24 @@ def awkward_site() -> Site:
 
 def _feeds(site):
     broken = [
-        None, 5, "text", [answer(1)], {}, {"target": "x"}, answer(None), answer(1.5), answer(True),
-        answer(20, author=None), answer(21, voteup_count="3"), answer(22, voteup_count=2**63),
-        answer(23, created_time=-1), answer(24, updated_time=2**32 + 1), answer(25, content=7),
-        answer(26, thanks_count=1.5), answer(27, question={"Title": "x"}), page([answer(28)]),
+        None,
+        5,
+        "text",
+        [answer(1)],
+        {},
+        {"target": "x"},
+        answer(None),
+        answer(1.5),
+        answer(True),
+        answer(20, author=None),
+        answer(21, voteup_count="3"),
+        answer(22, voteup_count=2**63),
+        answer(23, created_time=-1),
+        answer(24, updated_time=2**32 + 1),
+        answer(25, content=7),
+        answer(26, thanks_count=1.5),
+        answer(27, question={"Title": "x"}),
+        page([answer(28)]),
     ]
     unusual = [
         answer(10**19 + 1, voteup_count=2**63 - 1, created_time=0, updated_time=2**32),
@@ -80,10 +185,14 @@ def _feeds(site):
         answer(29, **{"a.b": 1, "a": {"b": 2, "": {"deep": [{"x": 1}]}}, "`": None}),
         *(answer(30, content=markup) for markup in MARKUP),
         answer(31, content="".join(f'<A HREF="{link}">x</A><a>y</a>' for link in LINKS)),
-        answer(32, content="<!-- <a href='/question/8'> --><script><a href='/question/9'></script>"),
+        answer(
+            32, content="<!-- <a href='/question/8'> --><script><a href='/question/9'></script>"
+        ),
     ]
     site.paged(site.run("feed", "1"), "feed", "1", [[answer(1), answer("2")], [], broken, unusual])
-    site.paged(site.run("feed", "1", "a/b"), "feed", "1", [[answer(2), answer(2)], None, [answer(3)]])
+    site.paged(
+        site.run("feed", "1", "a/b"), "feed", "1", [[answer(2), answer(2)], None, [answer(3)]]
+    )
     for day in range(8):
         run = site.run("feed", "1", started_at=at(days=day))
         answers = [answer(key, voteup_count=day % 5) for key in range(day % 3, 5, day % 2 + 1)]
@@ -93,7 +202,9 @@ def _feeds(site):
 
     long = site.run("feed", "2")
     site.paged(long, "feed", "2", [[answer(n % 30), answer(0)] for n in range(37)], finished=False)
-    site.capture(long, "feed", "2", page([], next=page_url("feed", "2", 5)), page_url("feed", "2", 37))
+    site.capture(
+        long, "feed", "2", page([], next=page_url("feed", "2", 5)), page_url("feed", "2", 37)
+    )
     site.capture(long, "feed", "2", BLOCKED, page_url("feed", "2", 3))
     refetched = page([answer(99, content="a &amp; <b>b")], next=page_url("feed", "2", 2))
     site.capture(long, "feed", "2", " " + as_shown_in_browser(refetched), page_url("feed", "2", 1))
@@ -101,7 +212,9 @@ def _feeds(site):
     ended = site.run("feed", "3")
     site.paged(ended, "feed", "3", [[answer(n)] for n in range(9)], is_end=True)
     site.paged(ended, "feed", "4", [[answer(4)], [answer(5)]], is_end="true", next=5)
-    raw = page([answer(6)], is_end=True).replace("正文", "raw\n\ttext").replace('"id"', '"id": {}, "id"')
+    raw = page([answer(6)], is_end=True).replace("正文", "raw\n\ttext").replace(
+        '"id"', '"id": {}, "id"'
+    )
     site.capture(ended, "feed", "5", f"\n {raw} \n", page_url("feed", "5"))
     for number, payload in enumerate(UNUSABLE):
         subject, fetched_at = str(6 + number % 3), at(seconds=number // 2 * 1.6)
@@ -155,7 +268,8 @@ def _listings(site):
         '<li class="List-item TopicFeedItem">advert</li><div class="List-items"></div>',
     ]
     header = (
-        '<h1 class="QuestionHeader-title"> 题 &amp; 目</h1><meta itemprop="followerCount" content="07">'
+        '<h1 class="QuestionHeader-title"> 题 &amp; 目</h1>'
+        '<meta itemprop="followerCount" content="07">'
         '<meta itemprop="visitsCount" content="1234567890123456789">'
     )
     whole = listing(header, *cards, heading="2,480<!-- --> 个回答")
@@ -176,26 +290,59 @@ def _listings(site):
 
 
 def _requests(site):
-    subjects = [None, "", "123.0", " 007. ", "nan", "12.7", "1e+16", "１２", "12\n", "1.0/ 2", "1/2/3"]
+    subjects = [
+        None,
+        "",
+        "123.0",
+        " 007. ",
+        "nan",
+        "12.7",
+        "1e+16",
+        "１２",
+        "12\n",
+        "1.0/ 2",
+        "1/2/3",
+    ]
     for kind in ("feed", "answer", "search", "Feed", "column"):
         for subject in (*subjects, "K++ a/b*~%洗"):
             site.run(kind, subject)
 
 
 def _files(site):
-    bodies = [None, b"", b"a\xffb", "\N{REPLACEMENT CHARACTER}中".encode() + b"\xe4\xb8", b"\xc0\xaf\n"]
-    for body in (*bodies, b"\xed\xa0\x80x", b"\xef\xbb\xbf \xf4\x90\x80\x80", "中文$1".encode("gbk")):
+    bodies = [
+        None,
+        b"",
+        b"a\xffb",
+        "\N{REPLACEMENT CHARACTER}中".encode() + b"\xe4\xb8",
+        b"\xc0\xaf\n",
+    ]
+    for body in (
+        *bodies,
+        b"\xed\xa0\x80x",
+        b"\xef\xbb\xbf \xf4\x90\x80\x80",
+        "中文$1".encode("gbk"),
+    ):
         site.add("raw_responses", kind="k", subject_id="1", url="u", fetched_at=at(), body=body)
     comments = page([comment(1), {}, comment(2)]).encode()
     for kind in ("root_comment", "child_comment"):
         for body in (comments, comments.replace(b"<p>", b"<p>\xe4\xb8"), comments[:-9]):
-            site.add("raw_responses", kind=kind, subject_id="1", url="u", fetched_at=at(), body=body)
+            site.add(
+                "raw_responses", kind=kind, subject_id="1", url="u", fetched_at=at(), body=body
+            )
     for markup in MARKUP:
         site.add("pages", url=markup, html=markup)
     header = "zhuanlna,question_id,answer_id,user_name,answerRaw"
     records = [
-        'False,1.0,1.00, a ,"two\r\nlines, ""quoted"" \\"', "", "FALSE, 2 ,2.,,", header, "too,few",
-        "TRUE,3,nan,\\,x", "maybe,4,1e+16,\"\",\"\"\"\"", f"false,{'9' * 30},404,😀,", ",,,,", "a,b,c,d,e,f",
+        'False,1.0,1.00, a ,"two\r\nlines, ""quoted"" \\"',
+        "",
+        "FALSE, 2 ,2.,,",
+        header,
+        "too,few",
+        "TRUE,3,nan,\\,x",
+        "maybe,4,1e+16,\"\",\"\"\"\"",
+        f"false,{'9' * 30},404,😀,",
+        ",,,,",
+        "a,b,c,d,e,f",
     ]
     unix, windows = (end.join([header, *records]) for end in ("\n", "\r\n"))
     for number, content in enumerate((None, "", header, unix, f"\N{BYTE ORDER MARK}{windows}\r\n")):
@@ -206,7 +353,21 @@ def _files(site):
 
 def _searches(site):
     periods = [("a_week", True), ("a_month", None), ("a_year", False), (None, False)]
-    for keyword in (None, "", " ", "洗点", "洗点内", "Qorv", "qorv", "K++", "50%", "x*y", "😀", "\\", "无"):
+    for keyword in (
+        None,
+        "",
+        " ",
+        "洗点",
+        "洗点内",
+        "Qorv",
+        "qorv",
+        "K++",
+        "50%",
+        "x*y",
+        "😀",
+        "\\",
+        "无",
+    ):
         for interval, answers_only in periods:
             search = dict(keyword=keyword, time_interval=interval, answers_only=answers_only)
             site.add("search_keywords", **search, as_of=datetime(2023, 2, 11, 9, 30))
@@ -219,7 +380,9 @@ def _some_id(dice, count):
 
 
 def _some_time(dice):
-    return at(days=dice.choice([-40, -7, -1, 0, 0, 0, 1, 7]), minutes=dice.choice([0, 0, 30, 60.01]))
+    return at(
+        days=dice.choice([-40, -7, -1, 0, 0, 0, 1, 7]), minutes=dice.choice([0, 0, 30, 60.01])
+    )
 
 
 def _cards(site, dice):

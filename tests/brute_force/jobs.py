@@ -158,7 +158,9 @@ def backfill_full_text(t):
 
 def upsert_answers(t):
     stored = t.current("answer")
-    table = {key: dict(row, seen_at=row["stored_at"], outcome="kept") for key, row in stored.items()}
+    table = {
+        key: dict(row, seen_at=row["stored_at"], outcome="kept") for key, row in stored.items()
+    }
     for item in items(t.captures("feed")):
         key = item["answer_id"]
         if key not in table or item["fetched_at"] >= table[key]["seen_at"]:
@@ -205,7 +207,9 @@ def quarantine_json_items(t):
 
 
 def quarantine_cards(t):
-    return [card for card in reading.all_cards(t.captures(*LISTING_KINDS)) if card["missing_fields"]]
+    return [
+        card for card in reading.all_cards(t.captures(*LISTING_KINDS)) if card["missing_fields"]
+    ]
 
 
 def question_totals(t):
@@ -384,7 +388,9 @@ def block_episodes(t):
         for status, stretch in groupby(enumerate(fetches), lambda entry: entry[1]["status"]):
             (start, first), *rest = stretch
             if status == "blocked":
-                resumed = next((row["fetched_at"] for row in fetches[start:] if row["usable"]), None)
+                resumed = next(
+                    (row["fetched_at"] for row in fetches[start:] if row["usable"]), None
+                )
                 yield dict(
                     first_capture_id=first["capture_id"],
                     run_id=run,
@@ -470,7 +476,7 @@ def commenter_influence(t):
     comments, edges = t.current("comment"), []
     for comment in comments.values():
         parent = comment["parent_id"] != "0" and comments.get(comment["parent_id"])
-        if parent and parent["answer_id"] is not None and parent["answer_id"] == comment["answer_id"]:
+        if parent and parent["answer_id"] in {comment["answer_id"]} - {None}:
             names = (comment["author_name"], parent["author_name"])
             if len(set(names) - {None, "匿名用户"}) == 2:
                 edges.append(names)
@@ -502,7 +508,9 @@ def _hops(starts, links):
 
 
 def snowball_questions(t):
-    found = [row for row in t["card_records"] if (row["kind"], row["is_article"]) == ("search", False)]
+    found = [
+        row for row in t["card_records"] if (row["kind"], row["is_article"]) == ("search", False)
+    ]
     crawled = grouped(t.captures("feed"), "subject_id")
     starts = {row["question_id"] for row in found} - {None}
     for question, hops in _hops(starts, _question_links(t)).items():
@@ -527,7 +535,9 @@ def stream_feed_ingest(t):
 
 def stream_comment_ingest(t):
     columns = ["kind", "subject_id", *reading.read_item("root_comment", None)]
-    return last_of_each(items(t.captures("root_comment", "child_comment")), columns, FETCHED).values()
+    return last_of_each(
+        items(t.captures("root_comment", "child_comment")), columns, FETCHED
+    ).values()
 
 
 def stream_card_ingest(t):

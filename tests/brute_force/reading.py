@@ -233,7 +233,9 @@ def cards(captures):
 def action_counts(text):
     def value(pattern):
         found = re.search(pattern, text or "", re.ASCII)
-        return found and as_count(int(Fraction(found[1].replace(",", "")) * 10_000 ** len(found[2])))
+        return found and as_count(
+            int(Fraction(found[1].replace(",", "")) * 10_000 ** len(found[2]))
+        )
 
     number = r"(\d[\d,]*(?:\.\d+)?) ?(万?)"
     return dict(agree_count=value(rf"赞同\D{number}"), comment_count=value(f"{number} ?条评论"))

@@ -68,14 +68,16 @@ def page(items, **paging):
 
 
 def as_shown_in_browser(payload):
-    return f"<html><head><title>t</title></head><body><pre>{html.escape(payload)}</pre></body></html>"
+    shown = html.escape(payload)
+    return f"<html><head><title>t</title></head><body><pre>{shown}</pre></body></html>"
 
 
 def card(answer_id="7", href=None, body="正文", actions="赞同 5 2 条评论", without=()):
     href = f"//qa.test/question/1/answer/{answer_id}" if href is None else href
     parts = {
         "link": f'<a target="_blank" data-za-detail-view-element_name="Title" href="{href}">题</a>',
-        "author": '<div class="AuthorInfo"><meta content="甲"><meta itemprop="url" content="/u"></div>',
+        "author": '<div class="AuthorInfo"><meta content="甲">'
+        '<meta itemprop="url" content="/u"></div>',
         "body": f'<div class="RichContent-inner">{body}</div>',
         "time": '<div class="ContentItem-time"><span data-tooltip="发布于 2023-01-11 10:48">'
         "编辑于 2023-02-01 08:00</span></div>",
@@ -122,7 +124,9 @@ class Site:
                 link = page_url(kind, subject, number + 1)
                 is_end = finished and number == len(pages) - 1
                 payload = page(items, **{"next": link, "is_end": is_end, **paging})
-                self.capture(run, kind, subject, payload, page_url(kind, subject, number), fetched_at)
+                self.capture(
+                    run, kind, subject, payload, page_url(kind, subject, number), fetched_at
+                )
 
     def record(self, of, **values):
         required = {"stored_at": START, "collection": "c", "kind": "search", "subject_id": "k"}

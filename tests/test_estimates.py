@@ -21,7 +21,9 @@ def crowded_tables(tmp_path_factory):
         comment = dict(comment_id=str(number), author_name=name, published_at=at(days=number % 40))
         site.record("comment", **comment, collection=f"comments_of_topic_{number % 3}")
         if number % 2:
-            site.record("answer", answer_id=str(number), published_at=at(), agree_count=number**2 % 99_991)
+            site.record(
+                "answer", answer_id=str(number), published_at=at(), agree_count=number**2 % 99_991
+            )
     return site.write(tmp_path_factory.mktemp("crowded"))
 
 
@@ -60,7 +62,9 @@ def test_a_later_batch_merges_into_the_stored_summaries(spark, tmp_path):
 def test_audience_overlap(spark, folder):
     audiences = {}
     for row in Tables(folder)["comment_records"]:
-        if row["collection"].startswith("comments_of_topic_") and row["author_name"] not in (None, "匿名用户"):
+        if row["collection"].startswith(
+            "comments_of_topic_"
+        ) and row["author_name"] not in (None, "匿名用户"):
             audiences.setdefault(row["collection"], set()).add(row["author_name"])
     estimates = comment_reports.approx_audience_overlap(spark, folder).collect()
     assert sorted(row[:2] for row in estimates) == list(combinations(sorted(audiences), 2))
@@ -90,7 +94,9 @@ def test_vote_quantiles(spark, folder):
     assert sorted(row[:2] for row in estimates) == sorted((m, len(v)) for m, v in votes.items())
     for month, count, *values in estimates:
         for quantile, value in zip((0.5, 0.9, 0.99), values):
-            low, high = math.floor((quantile - 0.005) * count), math.ceil((quantile + 0.005) * count)
+            low, high = math.floor((quantile - 0.005) * count), math.ceil(
+                (quantile + 0.005) * count
+            )
             assert value in sorted(votes[month])[max(low - 1, 0) : high + 1]
 
 

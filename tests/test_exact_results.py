@@ -16,9 +16,17 @@ SCENARIOS = {
 }
 # Jobs whose result is not fixed. Other modules test them against their promises.
 TESTED_ELSEWHERE = {
-    "run_harvests", "repair_broken_listings", "review_sample", "approx_vote_quantiles",
-    "approx_distinct_commenters", "approx_audience_overlap", "approx_heavy_commenters",
-    "predict_answer_upvotes", "classify_card_topics", "segment_authors", "recommend_questions",
+    "run_harvests",
+    "repair_broken_listings",
+    "review_sample",
+    "approx_vote_quantiles",
+    "approx_distinct_commenters",
+    "approx_audience_overlap",
+    "approx_heavy_commenters",
+    "predict_answer_upvotes",
+    "classify_card_topics",
+    "segment_authors",
+    "recommend_questions",
     "discover_answer_themes",
 }
 

@@ -48,13 +48,22 @@ def test_action_bar_counts(spark):
 
 
 def test_declared_total(spark):
-    cases = {"2,480 个回答": 2480, "7": 7, "12个回答": None, " 7": None, "7\n": None, "9" * 19: None}
+    cases = {
+        "2,480 个回答": 2480,
+        "7": 7,
+        "12个回答": None,
+        " 7": None,
+        "7\n": None,
+        "9" * 19: None,
+    }
     check(spark, counts.leading_number, cases)
 
 
 def test_canonical_ids_stay_exact(spark):
     cases = {" 123.0 ": "123", "007.": "007", "9007199254740993": "9007199254740993"}
-    check(spark, links.canonical_id, cases | dict.fromkeys(["12.7", "nan", "1e+16", "", "1\n", None]))
+    check(
+        spark, links.canonical_id, cases | dict.fromkeys(["12.7", "nan", "1e+16", "", "1\n", None])
+    )
 
 
 def test_epochs_follow_the_given_zone_not_the_session(spark):
@@ -98,7 +107,9 @@ def test_gbk_filter_agrees_with_the_codec_on_every_character(spark):
 
 
 def test_terms_are_character_pairs_and_latin_words(spark):
-    check(spark, text.character_pairs, {"洗点内，深Qorv 2": ["洗点", "点内", "qorv", "2"], None: []})
+    check(
+        spark, text.character_pairs, {"洗点内，深Qorv 2": ["洗点", "点内", "qorv", "2"], None: []}
+    )
 
 
 @columns_of_values

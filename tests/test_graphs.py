@@ -4,7 +4,6 @@ import random
 
 import pytest
 
-from tests.compare import session_for_huge_tables
 from threadlake.operators import graphs
 
 
@@ -36,7 +35,9 @@ def test_hops_take_shortcuts_and_follow_direction(spark):
 
 @pytest.mark.parametrize("length", [2, 16, 17])
 def test_a_chain_is_numbered_up_to_where_it_loops(spark, length):
-    links = spark.range(length).selectExpr("id AS node", f"greatest((id + 1) % {length}, 1) AS successor")
+    links = spark.range(length).selectExpr(
+        "id AS node", f"greatest((id + 1) % {length}, 1) AS successor"
+    )
     steps = graphs.number_chains(spark.range(1).toDF("node"), links).collect()
     assert sorted(map(tuple, steps)) == [(node, 0, node) for node in range(length)]
 

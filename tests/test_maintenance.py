@@ -32,7 +32,10 @@ def test_a_second_pass_changes_nothing(spark, awkward_tables):
     passes = [
         ("card_records", cards.with_action_counts),
         ("card_records", lambda rows: cards.backfill_text(rows, read("captures"))),
-        ("card_records", lambda rows: records.set_fields(rows, read("field_updates"), ["review_tag"])),
+        (
+            "card_records",
+            lambda rows: records.set_fields(rows, read("field_updates"), ["review_tag"]),
+        ),
         ("answer_records", records.collapse_copies),
     ]
     for table, step in passes:
@@ -52,7 +55,9 @@ def test_a_removal_mark_stays_until_the_comment_returns(spark, site, tmp_path):
     def sync(name, *pages):
         site.rows["captures"].clear()
         site.paged(1, "root_comment", "1", pages)
-        table = maintenance.sync_root_comments(spark, site.write(tmp_path / name), f"{tmp_path}/out")
+        table = maintenance.sync_root_comments(
+            spark, site.write(tmp_path / name), f"{tmp_path}/out"
+        )
         return [row.outcome for row in table.collect()]
 
     site.record("comment", answer_id="1", comment_id="5", parent_id="0")
@@ -69,8 +74,12 @@ def test_the_compacted_archive_gives_the_same_walks(spark, awkward_tables, tmp_p
     assert compacted.select(*original.columns).exceptAll(original).isEmpty()
 
     compacted.write.parquet(table_path(tmp_path, "captures"))
-    read_table(spark, awkward_tables, "url_templates").write.parquet(table_path(tmp_path, "url_templates"))
-    assert_same_frames(crawl.follow_cursor(spark, tmp_path), crawl.follow_cursor(spark, awkward_tables))
+    read_table(spark, awkward_tables, "url_templates").write.parquet(
+        table_path(tmp_path, "url_templates")
+    )
+    assert_same_frames(
+        crawl.follow_cursor(spark, tmp_path), crawl.follow_cursor(spark, awkward_tables)
+    )
 
 
 @pytest.mark.parametrize(

@@ -47,8 +47,12 @@ def test_upvote_predictions_beat_the_training_mean(spark, larger_tables, tmp_pat
 
 
 def test_topic_predictions_beat_the_commonest_topic(spark, larger_tables, tmp_path):
-    cards = [c for c in Tables(larger_tables)["card_records"] if c["kind"] == "topic" and c["answer_url"]]
-    labels = {url: row["subject_id"] for url, row in last_of_each(cards, ["answer_url"], STORED).items()}
+    cards = [
+        c for c in Tables(larger_tables)["card_records"] if c["kind"] == "topic" and c["answer_url"]
+    ]
+    labels = {
+        url: row["subject_id"] for url, row in last_of_each(cards, ["answer_url"], STORED).items()
+    }
     scored = learning.classify_card_topics(spark, larger_tables, str(tmp_path)).collect()
     assert sorted(row.answer_url for row in scored) == sorted(filter(is_test, labels))
     accuracy = np.mean([labels[row.answer_url] == row.predicted_topic for row in scored])
@@ -83,7 +87,9 @@ def split_history(folder):
     records = [r for r in Tables(folder)["answer_records"] if r["author_id"] not in (None, "0")]
     pairs = last_of_each(records, ["author_id", "question_id"], ["record_id"]).values()
     known, held_out = {}, {}
-    for author, rows in grouped((p for p in pairs if p["question_id"] is not None), "author_id").items():
+    for author, rows in grouped(
+        (p for p in pairs if p["question_id"] is not None), "author_id"
+    ).items():
         known[author] = [row["question_id"] for row in sorted(rows, key=lambda r: r["record_id"])]
         if len(rows) >= 3:
             held_out[author] = known[author].pop()
@@ -103,7 +109,9 @@ def check_suggestions(suggestions, known, held_out, popularity):
 
 def test_suggestions_beat_the_most_popular_questions(spark, larger_tables, tmp_path):
     known, held_out, popularity = history = split_history(larger_tables)
-    hits = check_suggestions(learning.recommend_questions(spark, larger_tables, str(tmp_path)), *history)
+    hits = check_suggestions(
+        learning.recommend_questions(spark, larger_tables, str(tmp_path)), *history
+    )
     popular = sorted(popularity, key=lambda question: (-popularity[question], question))
     baseline = sum(q in [p for p in popular if p not in known[a]][:10] for a, q in held_out.items())
     assert hits > 1.5 * baseline
@@ -128,7 +136,9 @@ def test_held_out_labels_do_not_influence_predictions(spark, site, tmp_path):
         groups = dict(question_id=str(dice.randrange(40)), author_id=f"u{number % 20}")
         site.record("answer", answer_id=str(number), **groups, body=body, agree_count=len(body))
         site.record("card", kind="topic", subject_id=body[:1], answer_url=str(number), body=body)
-    last = [site.record("answer", author_id=f"u{author}", question_id="new") for author in range(20)]
+    last = [
+        site.record("answer", author_id=f"u{author}", question_id="new") for author in range(20)
+    ]
     before = site.write(tmp_path / "before")
     for answer, card in zip(site.rows["answer_records"], site.rows["card_records"]):
         if is_test(answer["answer_id"]):
@@ -149,7 +159,9 @@ def test_planted_themes_are_found(spark, site, tmp_path):
     dice = random.Random(2)
     for number in range(900):
         words = (f"theme{number % 3}word{dice.randrange(60)}" for _ in range(12))
-        site.record("answer", answer_id=str(number), question_id=str(number % 3), body=" ".join(words))
+        site.record(
+            "answer", answer_id=str(number), question_id=str(number % 3), body=" ".join(words)
+        )
     site.record("answer", answer_id="no text")
     found = rows_of(learning.discover_answer_themes(spark, site.write(tmp_path), count=3))
     assert len(found) == 901
@@ -174,7 +186,9 @@ def test_models_cope_with_next_to_no_data(spark, site, tmp_path, keys):
     assert learning.predict_answer_upvotes(spark, folder).collect() == [("10", 0, 0)]
     topic = "t" if len(keys) > 1 else None
     assert learning.classify_card_topics(spark, folder).collect() == [("10", "t", topic)]
-    assert [row.segment for row in learning.segment_authors(spark, folder).collect()] == [0] * len(keys)
+    assert [
+        row.segment for row in learning.segment_authors(spark, folder).collect()
+    ] == [0] * len(keys)
     assert learning.discover_answer_themes(spark, folder).count() == len(keys)
 
 

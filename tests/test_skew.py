@@ -23,7 +23,9 @@ def skewed(spark):
 def test_lookup_equals_a_plain_join(any_spark, how):
     rows = skewed(any_spark)
     table = any_spark.range(60).selectExpr("nullif(id % 50, 7) AS key", "id AS label")
-    assert_same_frames(lookup(rows, table, ["key"], how, salt_by=["id"]), rows.join(table, "key", how))
+    assert_same_frames(
+        lookup(rows, table, ["key"], how, salt_by=["id"]), rows.join(table, "key", how)
+    )
 
 
 def test_lookup_deals_hot_and_null_keys_out_over_all_tasks(spark):
@@ -92,7 +94,9 @@ def test_many_keywords_are_matched_like_few(spark, shortest):
         spark.createDataFrame([(word,) for word in words], "keyword STRING"),
         ["title", "body"],
     )
-    expected = [(n, w) for n, title, body in texts for w in words if w in (title or "") or w in body]
+    expected = [
+        (n, w) for n, title, body in texts for w in words if w in (title or "") or w in body
+    ]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 

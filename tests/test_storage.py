@@ -99,7 +99,8 @@ def test_a_version_that_fails_midway_is_never_seen(spark, tmp_path):
     with pytest.raises(InterruptedError), versions.draft(spark, table) as folder:
         spark.range(100).write.parquet(folder)
         raise InterruptedError
-    assert versions.read_latest(spark, table).count() == versions.read_all(spark, table).count() == 3
+    assert versions.read_latest(spark, table).count() == 3
+    assert versions.read_all(spark, table).count() == 3
     assert versions.publish_and_read(spark.range(5), table).count() == 5
     assert versions.published(spark, table) == [0, 1]
     with pytest.raises(FileExistsError):
@@ -108,7 +109,9 @@ def test_a_version_that_fails_midway_is_never_seen(spark, tmp_path):
 
 def test_merged_reads_take_each_key_from_its_newest_version(spark, tmp_path):
     for number, rows in ((9, [(1, "a"), (1, "b"), (2, "c")]), (10, [(1, "d"), (3, "e"), (3, "f")])):
-        versions.publish(spark.createDataFrame(rows, "key INT, value STRING"), str(tmp_path), number)
+        versions.publish(
+            spark.createDataFrame(rows, "key INT, value STRING"), str(tmp_path), number
+        )
     merged = versions.read_merged(spark, str(tmp_path), ["key"])
     assert sorted(row.value for row in merged.collect()) == ["c", "d", "e", "f"]
 

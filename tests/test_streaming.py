@@ -40,7 +40,9 @@ def test_a_replay_runs_several_batches_and_restores_the_session(spark, awkward_t
     before = {key: value for key, value in spark.conf.getAll.items() if "variant" not in key}
     streams.stream_page_health(spark, awkward_tables, str(tmp_path))
     assert versions.published(spark, f"{tmp_path}/records") == [0, 1, 2]
-    assert {key: value for key, value in spark.conf.getAll.items() if "variant" not in key} == before
+    assert {
+        key: value for key, value in spark.conf.getAll.items() if "variant" not in key
+    } == before
     assert not spark.streams.active
     with pytest.raises(FileExistsError):
         streams.stream_page_health(spark, awkward_tables, str(tmp_path))
@@ -52,4 +54,6 @@ def test_alerts_work_with_more_keywords_than_are_tested_in_place(spark, site, tm
         site.record("answer", answer_id=str(number % 7), title="词1", body=f"有词{number * 3}。")
     folder = site.write(tmp_path)
     alerts = streams.stream_keyword_alerts(spark, folder)
-    assert_same_rows(rows_of(alerts), expected_rows("stream_keyword_alerts", folder), alerts.columns)
+    assert_same_rows(
+        rows_of(alerts), expected_rows("stream_keyword_alerts", folder), alerts.columns
+    )

@@ -26,7 +26,9 @@ def struct_of(paths: Iterable[str]) -> str:
     for path in paths:
         key, _, rest = path.partition(".")
         below.setdefault(key, []).append(rest)
-    fields = (f"{key}: {struct_of(rest) if all(rest) else 'VARIANT'}" for key, rest in below.items())
+    fields = (
+        f"{key}: {struct_of(rest) if all(rest) else 'VARIANT'}" for key, rest in below.items()
+    )
     return f"STRUCT<{', '.join(fields)}>"
 
 

@@ -92,7 +92,7 @@ def html_text(sources: pa.Array) -> pa.Array:
 
 @F.arrow_udf(StringType())
 def html_body_text(sources: pa.Array) -> pa.Array:
-    """Return the text of a document from its ``<body>`` on; null if it does not begin with a tag."""
+    """Return a document's text from its ``<body>`` on; null if it does not begin with a tag."""
     return pa.array([source and _body_text(source) for source in sources.to_pylist()], pa.string())
 
 

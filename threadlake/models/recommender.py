@@ -37,14 +37,15 @@ def split_history(records: DataFrame, min_questions: int = 3) -> DataFrame:
 
 def in_answering_order(training: DataFrame) -> DataFrame:
     """Number each author's questions from 0 as ``step``."""
-    return in_order(training, ["author_id"], ["record_id"], step=sum_before("1")).select(*_PAIR, "step")
+    numbered = in_order(training, ["author_id"], ["record_id"], step=sum_before("1"))
+    return numbered.select(*_PAIR, "step")
 
 
 def rank_by_popularity(history: DataFrame) -> DataFrame:
-    """Return each question's ``rank`` from 0 by its number of authors, and its ``share`` of them."""
-    counts = history.groupBy("question_id").count().selectExpr("*", "-count AS fewer", "0 AS everyone")
+    """Return each question's ``rank`` from 0 by its number of authors, and its ``share``."""
+    counts = history.groupBy("question_id").count()
     ranked = in_order(
-        counts,
+        counts.selectExpr("*", "-count AS fewer", "0 AS everyone"),
         ["everyone"],
         ["fewer", "question_id"],
         rank=sum_before("1"),
@@ -83,7 +84,8 @@ def recommend(
     ranks = history.selectExpr(
         "author_id", f"explode(sequence(IF(step = 0, 0, step + {places}), step + {places})) AS rank"
     )
-    offers = lookup(ranks, popularity, ["rank"], salt_by=["author_id"]).selectExpr(*_PAIR, "share AS score")
+    popular = lookup(ranks, popularity, ["rank"], salt_by=["author_id"])
+    offers = popular.selectExpr(*_PAIR, "share AS score")
     if neighbours is not None:
         related = (
             lookup(history, neighbours, ["question_id"], salt_by=["author_id"])
@@ -93,7 +95,8 @@ def recommend(
         )
         scored = lookup(related, popularity, ["question_id"], salt_by=["author_id"])
         offers = offers.unionByName(scored.selectExpr(*_PAIR, "likeness + share AS score"))
-    candidates = offers.groupBy(*_PAIR).agg(F.max("score").alias("score")).join(history, _PAIR, "anti")
+    scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    candidates = scores.join(history, _PAIR, "anti")
     best = first_per_group(candidates, ["author_id"], [F.desc("score"), "question_id"], places)
     return best.select("author_id", "place", "question_id")
 

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.answers import KNOWN_AUTHOR
+from threadlake.operators.records import current
 
 MEASURES = ("answers", "mean_upvotes", "mean_comments", "mean_length")
 
 
-def measure_authors(answers: DataFrame) -> DataFrame:
-    """Return each known author's measures. Null and negative values count as 0."""
+def measure_authors(records: DataFrame) -> DataFrame:
+    """Measure each known author's current answers. Null and negative values count as 0."""
+    measured = records.withColumn("body_length", F.length("body"))
     return (
-        answers.where(KNOWN_AUTHOR)
+        current(measured, "answer_id", "author_id", "agree_count", "comment_count", "body_length")
+        .where(KNOWN_AUTHOR)
         .groupBy("author_id")
         .agg(
             F.count("*").alias("answers"),
@@ -31,7 +34,8 @@ def assign_segments(authors: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     if not any(spread for _, spread in scales):
         return authors.withColumn("segment", F.lit(0))
     point = ", ".join(
-        f"(log1p({name}) - {mean}D) / {spread or 1}D" for name, (mean, spread) in zip(MEASURES, scales)
+        f"(log1p({name}) - {mean}D) / {spread or 1}D"
+        for name, (mean, spread) in zip(MEASURES, scales)
     )
     points = authors.withColumn("features", array_to_vector(F.expr(f"array({point})")))
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")

@@ -73,7 +73,9 @@ class UpvoteModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        tables = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in self.effects.items())
+        tables = (
+            partial(rows.write.parquet, f"{path}/{name}") for name, rows in self.effects.items()
+        )
         run_together(spark, partial(self.regression.save, f"{path}/regression"), *tables)
 
     @classmethod

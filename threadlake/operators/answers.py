@@ -39,7 +39,9 @@ def answer_links(captures: DataFrame) -> DataFrame:
 
 def edit_history(records: DataFrame) -> DataFrame:
     """Return each run of snapshots with the same body as a version with a period of validity."""
-    snapshots = records.dropna(subset=["answer_id", "body"]).select("answer_id", "body", *BOOKKEEPING)
+    snapshots = records.dropna(subset=["answer_id", "body"]).select(
+        "answer_id", "body", *BOOKKEEPING
+    )
     compared = in_order(
         snapshots, ["answer_id"], BOOKKEEPING, before=previous("body"), remaining=sum_after("1")
     )
@@ -153,8 +155,15 @@ def summarize_questions(records: DataFrame) -> DataFrame:
     )
     medians = exact_median(answers, ["question_id"], "agree_count", "median_upvotes")
     return totals.join(medians, "question_id", "left").select(
-        "question_id", "title", "answers", "authors", "upvotes", "median_upvotes", "top_share",
-        "first_published", "last_published",
+        "question_id",
+        "title",
+        "answers",
+        "authors",
+        "upvotes",
+        "median_upvotes",
+        "top_share",
+        "first_published",
+        "last_published",
     )
 
 
@@ -187,8 +196,15 @@ def profile_authors(records: DataFrame) -> DataFrame:
         .join(h_index, "author_id", "left")
         .fillna(0, ["name_count", "upvotes", "thanks", "h_index"])
         .select(
-            "author_id", "author_name", "name_count", "answers", "questions", "upvotes", "thanks",
-            "h_index", "last_published",
+            "author_id",
+            "author_name",
+            "name_count",
+            "answers",
+            "questions",
+            "upvotes",
+            "thanks",
+            "h_index",
+            "last_published",
         )
     )
 
@@ -211,7 +227,9 @@ def sample_answers(answers: DataFrame, size: int = 10, seed: int = 0) -> DataFra
     return (
         first_per_group(answers, ["question_id"], [lot], size)
         .join(populations, "question_id")
-        .selectExpr(*answers.columns, "population", f"population / least(population, {size}) AS weight")
+        .selectExpr(
+            *answers.columns, "population", f"population / least(population, {size}) AS weight"
+        )
     )
 
 
@@ -234,7 +252,9 @@ def region_breakdown(cards: DataFrame) -> DataFrame:
     # Anonymous authors all share a profile link without a name.
     located = (
         cards.where("NOT endswith(author_url, '/people/')")
-        .select(*subject, "author_url", *BOOKKEEPING, times.shown_region("edited_text").alias("region"))
+        .select(
+            *subject, "author_url", *BOOKKEEPING, times.shown_region("edited_text").alias("region")
+        )
         .where("region IS NOT NULL")
     )
     regions = (

@@ -234,12 +234,13 @@ def _without_labels(cards: DataFrame) -> DataFrame:
 
 
 def _as_records(cards: DataFrame) -> DataFrame:
-    on_question, on_topic = F.expr("kind = 'question'"), F.expr("kind = 'topic'")
+    own_question = F.expr("IF(kind = 'question', subject_id, NULL)")
+    on_topic = F.expr("kind = 'topic'")
     linked = card_link_ids("answer_url")
     cleaned = cards.withColumns(
         {
             "is_article": linked["is_article"],
-            "question_id": F.when(on_question, F.col("subject_id")).otherwise(linked["question_id"]),
+            "question_id": F.coalesce(own_question, linked["question_id"]),
             "answer_id": F.coalesce("answer_id", linked["answer_id"]),
             "action_text": clean_text("action_text"),
             "body": F.when(on_topic, clean_text("body", True)).otherwise(clean_text("body")),

@@ -23,7 +23,9 @@ def comments_for_answers(comments: DataFrame, answers: DataFrame) -> DataFrame:
 
 def response_times(answers: DataFrame, comments: DataFrame) -> DataFrame:
     """Measure how soon after its publication each answer draws its comments."""
-    answers = answers.selectExpr("answer_id", "published_at AS answered_at", "author_name AS author")
+    answers = answers.selectExpr(
+        "answer_id", "published_at AS answered_at", "author_name AS author"
+    )
     delays = stage(
         lookup(comments, answers, ["answer_id"], salt_by=["comment_id"])
         .where("published_at >= answered_at")
@@ -39,7 +41,8 @@ def response_times(answers: DataFrame, comments: DataFrame) -> DataFrame:
         F.expr(f"count_if(delay < {_SECONDS_PER_DAY}) AS first_day"),
         F.count_if("by_author").alias("by_author"),
     )
-    return totals.join(exact_median(delays, ["answer_id"], "delay", "median_delay"), "answer_id").select(
+    medians = exact_median(delays, ["answer_id"], "delay", "median_delay")
+    return totals.join(medians, "answer_id").select(
         "answer_id", "comments", "first_delay", "median_delay", "first_day", "by_author"
     )
 

@@ -65,7 +65,9 @@ def key_census(pages: DataFrame) -> DataFrame:
     )
     example = F.any_value("item").alias("item")
     shapes = (
-        items.groupBy("capture_id", "kind", "fetched_at", F.schema_of_variant("item").alias("shape"))
+        items.groupBy(
+            "capture_id", "kind", "fetched_at", F.schema_of_variant("item").alias("shape")
+        )
         # Counting distinct positions makes a page that was delivered twice count once.
         .agg(F.size(F.collect_set("pos")).alias("item_count"), example)
         .withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
@@ -108,7 +110,9 @@ def best_captures(captures: DataFrame) -> DataFrame:
 def feed_changes(pages: DataFrame, reached: DataFrame) -> DataFrame:
     """Return the answers that appeared or vanished between a question's finished crawls."""
     finished = cursors.walk_summaries(reached).where("finished")
-    crawls = _with_neighbours(finished.select("subject_id", "run_id", "started"), ["started", "run_id"])
+    crawls = _with_neighbours(
+        finished.select("subject_id", "run_id", "started"), ["started", "run_id"]
+    )
     listed = cursors.numbered_pages(pages, reached).select(
         "subject_id", "run_id", "capture_id", F.col("items.answer_id").alias("answer_ids")
     )

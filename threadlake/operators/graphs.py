@@ -139,7 +139,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
         weights = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
         nodes = space.stage(ends.groupBy("node").agg(*weights))
-        shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], salt_by=["target"])
+        shares = lookup(
+            edges.withColumnRenamed("source", "node"), nodes, ["node"], salt_by=["target"]
+        )
         shares = shares.selectExpr("node", "target", f"{damping}D * weight / outgoing AS share")
         spread = _spread_handout(nodes, space.stage(shares), iterations, space)
 

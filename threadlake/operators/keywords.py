@@ -51,7 +51,9 @@ def match_keywords(
 
 def run_searches(cards: DataFrame, searches: DataFrame) -> DataFrame:
     """Return the cards that each saved search finds within its last week or month."""
-    dated = with_card_times(cards).select("record_id", "is_article", "answer_id", "edited_at", "body")
+    dated = with_card_times(cards).select(
+        "record_id", "is_article", "answer_id", "edited_at", "body"
+    )
     found = match_keywords(dated, watched_keywords(searches), ["body"])
     days = "CASE time_interval WHEN 'a_week' THEN 7 WHEN 'a_month' THEN 30 END"
     return (

@@ -63,7 +63,8 @@ def stored_roots(records: DataFrame) -> DataFrame:
 
 def newest_finished(reached: DataFrame) -> DataFrame:
     """Keep, per subject, the pages of the highest run whose walk got to the end of the list."""
-    newest = reached.where("is_end").groupBy("kind", "subject_id").agg(F.max("run_id").alias("run_id"))
+    last_pages = reached.where("is_end")
+    newest = last_pages.groupBy("kind", "subject_id").agg(F.max("run_id").alias("run_id"))
     return lookup(reached, newest, cursors.LIST, "semi", salt_by=["capture_id"])
 
 
@@ -96,7 +97,8 @@ def merge_roots(table: DataFrame, fresh_pages: DataFrame) -> DataFrame:
 
 def reroute_answers(records: DataFrame) -> DataFrame:
     """Move each answer in a default-named ``..._API`` collection to that of its own question."""
-    own = "IF(endswith(collection, '_API') AND question_id <> '', question_id || '_API', collection)"
+    derivable = "endswith(collection, '_API') AND question_id <> ''"
+    own = f"IF({derivable}, question_id || '_API', collection)"
     return records.withColumns(
         {
             "old_collection": F.col("collection"),

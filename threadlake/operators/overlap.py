@@ -18,16 +18,23 @@ _THETA_LG_K = 14
 def shared_results(results: DataFrame) -> DataFrame:
     """Compare keywords by their ``(keyword, answer_url)`` results; one row per overlapping pair."""
     # A URL's keyword set is at most the square root of twice the report's size.
-    found_by = results.groupBy("answer_url").agg(F.sort_array(F.collect_set("keyword")).alias("set"))
-    sets = stage(found_by.groupBy("set").agg(F.min("answer_url").alias("family"), F.count("*").alias("urls")))
+    sets = stage(
+        results.groupBy("answer_url")
+        .agg(F.sort_array(F.collect_set("keyword")).alias("set"))
+        .groupBy("set")
+        .agg(F.min("answer_url").alias("family"), F.count("*").alias("urls"))
+    )
     members = sets.selectExpr("family", "size(set) AS members", "urls", "explode(set) AS name")
     sizes = members.groupBy("name").agg(F.sum("urls").alias("results"))
     sized = lookup(members.where("members > 1"), sizes, ["name"], salt_by=["family"])
     return (
         _pair_up(sized)
         .selectExpr(
-            "a.name AS keyword_a", "b.name AS keyword_b",
-            "a.results AS results_a", "b.results AS results_b", "a.urls",
+            "a.name AS keyword_a",
+            "b.name AS keyword_b",
+            "a.results AS results_a",
+            "b.results AS results_b",
+            "a.urls",
         )
         .groupBy("keyword_a", "keyword_b", "results_a", "results_b")
         .agg(F.sum("urls").alias("shared"))

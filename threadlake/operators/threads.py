@@ -117,7 +117,10 @@ def nest_threads(comments: DataFrame, answers: DataFrame) -> DataFrame:
     """
     thread = ["answer_id", "root_id"]
     replies = comments.where("parent_id <> '0' AND answer_id IS NOT NULL").selectExpr(
-        "answer_id", "parent_id AS root_id", "published_at IS NULL AS undated", "published_at",
+        "answer_id",
+        "parent_id AS root_id",
+        "published_at IS NULL AS undated",
+        "published_at",
         *_REPLY,
     )
     ordinary, oversized = split_oversized(replies, thread)
@@ -135,8 +138,15 @@ def nest_threads(comments: DataFrame, answers: DataFrame) -> DataFrame:
         lookup(roots, answers, ["answer_id"], "left", salt_by=["root_id"])
         .join(nested, thread, "left")
         .selectExpr(
-            "root_id", "question_id", "title", "answer_id", "author_name", "body_raw", "like_count",
-            "coalesce(replies, array()) AS replies", "part",
+            "root_id",
+            "question_id",
+            "title",
+            "answer_id",
+            "author_name",
+            "body_raw",
+            "like_count",
+            "coalesce(replies, array()) AS replies",
+            "part",
         )
     )
 

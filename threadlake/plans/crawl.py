@@ -20,7 +20,7 @@ from threadlake.sources.tables import read_captures, read_table
 
 
 def request_urls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the first-page URL of every requested run, or the problem that keeps it from having one."""
+    """List the first-page URL of every requested run, or the reason why it has none."""
     runs = read_table(spark, folder, "crawl_runs")
     wanted = urls.request_urls(runs, _templates(spark, folder))
     return versions.publish_and_read(wanted, output_folder(spark, output, "requests"))
@@ -33,7 +33,7 @@ def refetch_worklist(spark: SparkSession, folder: str, output: str | None = None
 
 
 def reply_fetch_worklist(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the top-level comments whose replies are still to be fetched, with URL and page count."""
+    """List the top-level comments whose replies are still to fetch, with URL and page count."""
     comments = current_comments(spark, folder, "answer_id", "parent_id", "child_comment_count")
     fetched = pages.parse_pages(read_captures(spark, folder, "child_comment")).where("usable")
     waiting = (
@@ -42,7 +42,8 @@ def reply_fetch_worklist(spark: SparkSession, folder: str, output: str | None =
         .drop("parent_id")
         .withColumn("page_budget", cursors.page_budget("child_comment_count"))
     )
-    wanted = urls.with_first_url(waiting, _templates(spark, folder), "child_comment", id="comment_id")
+    templates = _templates(spark, folder)
+    wanted = urls.with_first_url(waiting, templates, "child_comment", id="comment_id")
     return versions.publish_and_read(wanted, output_folder(spark, output, "reply-requests"))
 
 

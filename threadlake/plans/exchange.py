@@ -74,8 +74,17 @@ def export_monthly_csv(
     """
     found = read_table(spark, folder, "card_records").where("kind = 'search'")
     cards = filter_period(found, period).select(
-        "collection", "is_article", "answer_url", "question_id", "answer_id", "author_url",
-        "author_name", "published_text", "edited_text", "action_text", "body",
+        "collection",
+        "is_article",
+        "answer_url",
+        "question_id",
+        "answer_id",
+        "author_url",
+        "author_name",
+        "published_text",
+        "edited_text",
+        "action_text",
+        "body",
     )
     path = csv_exports.period_path(output_folder(spark, output, "exports"), period)
     distinct = csv_exports.blank_to_null(cards).distinct()

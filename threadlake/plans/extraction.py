@@ -1,7 +1,6 @@
 """Reading values out of captured pages and stored text, and setting aside what is broken."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadlake.functions.layouts import Field, Layout
 from threadlake.functions.markup import html_text
@@ -54,8 +53,14 @@ def question_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Read the declared answer count, title, followers and views of each captured question page."""
     headers = cards.with_question_header(read_captures(spark, folder, "question"))
     return headers.selectExpr(
-        "capture_id", "run_id", "subject_id AS question_id", "fetched_at",
-        "declared", "title", "followers", "views",
+        "capture_id",
+        "run_id",
+        "subject_id AS question_id",
+        "fetched_at",
+        "declared",
+        "title",
+        "followers",
+        "views",
     ).distinct()
 
 
@@ -74,9 +79,22 @@ def repair_broken_listings(spark: SparkSession, folder: str) -> DataFrame:
     wrong, and ``missing_fields`` lists what could not be recovered.
     """
     return cards.repaired_cards(read_captures(spark, folder)).select(
-        *_PLACE, "repaired", "missing_fields", "is_article", "title", "answer_url", "question_id",
-        "answer_id", "author_url", "author_name", "published_text", "edited_text", "action_text",
-        "body", "agree_count", "comment_count",
+        *_PLACE,
+        "repaired",
+        "missing_fields",
+        "is_article",
+        "title",
+        "answer_url",
+        "question_id",
+        "answer_id",
+        "author_url",
+        "author_name",
+        "published_text",
+        "edited_text",
+        "action_text",
+        "body",
+        "agree_count",
+        "comment_count",
     )
 
 
@@ -124,7 +142,8 @@ def classify_answer_links(spark: SparkSession, folder: str) -> DataFrame:
 
 PARSE_CARD_TIMES_SQL = r"""
     WITH bare AS (
-        SELECT record_id, regexp_replace(published_text, '(发布|编辑)于 ', '', 'g') AS published_text,
+        SELECT record_id,
+               regexp_replace(published_text, '(发布|编辑)于 ', '', 'g') AS published_text,
                regexp_replace(edited_text, '(发布|编辑)于 ', '', 'g') AS edited_text
         FROM card_records
     )

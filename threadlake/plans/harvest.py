@@ -265,9 +265,12 @@ def _harvest(folder: str, kind: str, requests: DataFrame, space: Workspace, **op
     captures = read_captures(spark, folder, kind)
     if kind in ("feed", "root_comment"):
         walk = harvests.harvest_feeds if kind == "feed" else harvests.harvest_comments
-        return walk(captures, requests, read_table(spark, folder, "url_templates"), space, **options)
+        templates = read_table(spark, folder, "url_templates")
+        return walk(captures, requests, templates, space, **options)
     cards, rejects = harvests.harvest_listings(captures, requests, space)
-    return Harvest(cards.selectExpr("*", "subject_id AS keyword", "subject_id AS topic_id"), rejects)
+    # Each kind's store picks the name under which it keeps the subject.
+    named = cards.selectExpr("*", "subject_id AS keyword", "subject_id AS topic_id")
+    return Harvest(named, rejects)
 
 
 def _harvest_all(
@@ -321,5 +324,6 @@ def _request_newest(
     lists = space.stage(harvests.newest_lists(subjects, captures))
     missing = lists.where("run_id IS NULL").drop("run_id")
     templates = read_table(spark, folder, "url_templates")
-    versions.publish(with_first_url(missing, templates, kind, id="subject_id"), f"{output}/to_fetch")
+    to_fetch = with_first_url(missing, templates, kind, id="subject_id")
+    versions.publish(to_fetch, f"{output}/to_fetch")
     return lists.where("run_id IS NOT NULL").selectExpr("*", "CAST(NULL AS STRING) AS collection")

@@ -24,7 +24,15 @@ def predict_answer_upvotes(
 
     The report gives the test error beside that of always predicting the training mean.
     """
-    columns = ("question_id", "author_id", "title", "body", "published_at", "edited_at", "stored_at")
+    columns = (
+        "question_id",
+        "author_id",
+        "title",
+        "body",
+        "published_at",
+        "edited_at",
+        "stored_at",
+    )
     answers = current_answers(spark, folder, *columns, "agree_count").where("agree_count >= 0")
     training, test = _hold_out(stage(describe_answers(answers)), "answer_id")
     baseline = training.agg(F.avg("actual")).first()[0]
@@ -72,9 +80,8 @@ def segment_authors(
     spark: SparkSession, folder: str, output: str | None = None, count: int = 5
 ) -> DataFrame:
     """Cluster authors into segments by their output and response, and store the centres."""
-    records = read_table(spark, folder, "answer_records").withColumn("body_length", F.length("body"))
-    answers = current(records, "answer_id", "author_id", "agree_count", "comment_count", "body_length")
-    segmented = segments.assign_segments(stage(segments.measure_authors(answers)), count)
+    authors = segments.measure_authors(read_table(spark, folder, "answer_records"))
+    segmented = segments.assign_segments(stage(authors), count)
     versions.publish(segments.segment_centres(segmented), output_folder(spark, output, "segments"))
     return segmented
 

@@ -120,8 +120,18 @@ def union_collections(spark: SparkSession, folder: str) -> DataFrame:
         feed=read_table(spark, folder, "answer_records"),
     )
     return combined.select(
-        "source", "record_id", "stored_at", "collection", "kind", "subject_id", "is_article",
-        "answer_url", "author_url", "published_text", "edited_text", "action_text",
+        "source",
+        "record_id",
+        "stored_at",
+        "collection",
+        "kind",
+        "subject_id",
+        "is_article",
+        "answer_url",
+        "author_url",
+        "published_text",
+        "edited_text",
+        "action_text",
         *merges.ANSWER_COLUMNS,
     )
 

@@ -42,8 +42,19 @@ def stream_card_ingest(
     job = partial(ingest.ingest_cards, runs=tables.read_table(spark, folder, "crawl_runs"))
     records = _run(spark, folder, job, output, replay, kinds=LISTING_KINDS)
     return STREAMED_CARDS.read(spark, records).select(
-        "capture_id", "pos", "kind", "collection", "is_article", "title", "question_id",
-        "answer_id", "author_name", "edited_text", "body", "agree_count", "comment_count",
+        "capture_id",
+        "pos",
+        "kind",
+        "collection",
+        "is_article",
+        "title",
+        "question_id",
+        "answer_id",
+        "author_name",
+        "edited_text",
+        "body",
+        "agree_count",
+        "comment_count",
     )
 
 
@@ -109,7 +120,8 @@ def _run(
     """Run a job over a table, of which it needs only ``kinds``; return the path of its records."""
     output = output_folder(spark, output, "stream")
     if not replay:
-        runner.run_available(spark, job, tables.table_path(folder, table), tables.SCHEMAS[table], output)
+        inbox = tables.table_path(folder, table)
+        runner.run_available(spark, job, inbox, tables.SCHEMAS[table], output)
     elif kinds:
         runner.replay(tables.read_captures(spark, folder, *kinds), job, output)
     else:

@@ -56,7 +56,9 @@ class RecordStore:
         ids, while harvesting a page again gives new ones.
         """
         row_id = f"format_string('%019d-%06d-{uuid.uuid4().hex[:12]}', capture_id, pos)"
-        rows = records.selectExpr(*self.columns, f"{row_id} AS record_id", "fetched_at AS stored_at")
+        rows = records.selectExpr(
+            *self.columns, f"{row_id} AS record_id", "fetched_at AS stored_at"
+        )
         if self.output_format == "csv":
             csv_exports.append_csv_per_collection(rows, path)
         else:
@@ -74,17 +76,40 @@ class RecordStore:
 _PLACE = ("capture_id", "pos", "collection")
 _IN_RUN = ("capture_id", "pos", "run_id", "collection")
 _ANSWER = (
-    "question_id", "answer_id", "title", "author_id", "author_name", "body",
-    "published_at", "edited_at", "agree_count", "comment_count", "thanks_count",
+    "question_id",
+    "answer_id",
+    "title",
+    "author_id",
+    "author_name",
+    "body",
+    "published_at",
+    "edited_at",
+    "agree_count",
+    "comment_count",
+    "thanks_count",
 )
 _CARD = (
-    "question_id", "answer_id", "author_url", "author_name", "published_text", "edited_text",
-    "action_text", "body", "agree_count", "comment_count",
+    "question_id",
+    "answer_id",
+    "author_url",
+    "author_name",
+    "published_text",
+    "edited_text",
+    "action_text",
+    "body",
+    "agree_count",
+    "comment_count",
 )
 _TITLED_CARD = ("is_article", "title", "answer_url", *_CARD)
 _COMMENT = (
-    "comment_id", "parent_id", "author_name", "published_at", "body_raw",
-    "like_count", "dislike_count", "child_comment_count",
+    "comment_id",
+    "parent_id",
+    "author_name",
+    "published_at",
+    "body_raw",
+    "like_count",
+    "dislike_count",
+    "child_comment_count",
 )
 
 FEED_ANSWERS = RecordStore((*_IN_RUN, "page_no", *_ANSWER))

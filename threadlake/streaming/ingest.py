@@ -20,11 +20,12 @@ _REPLY = ("comment_id", "parent_id", "author_name", "body_raw")
 
 
 def ingest_feeds(captures: DataFrame, output: str) -> DataStreamWriter:
-    """Append every complete answer of every usable feed page. Copies are kept; there is no state."""
+    """Append every complete answer of every usable feed page. This needs no state."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
-            answers = pages.feed_answers(parsed).selectExpr("*", "subject_id || '_API' AS collection")
+            routed = parsed.selectExpr("*", "subject_id || '_API' AS collection")
+            answers = pages.feed_answers(routed)
             harvest = harvests.Harvest(answers, harvests.page_rejects(parsed))
             _publish_harvest(harvest, STREAMED_ANSWERS, output, batch_id)
 
@@ -117,7 +118,7 @@ def _newly_attached(logged: DataFrame, batch_id: int) -> DataFrame:
     replies = nearby.where("answer_id IS NULL").drop("answer_id")
     return (
         lookup(replies, roots, ["run_id", "root_id", "day"], salt_by=["reply.capture_id"])
-        .where("exists(times, seen -> fetched_at >= seen AND fetched_at <= seen + INTERVAL 24 HOURS)")
+        .where("exists(times, seen -> fetched_at >= seen AND fetched_at <= seen + INTERVAL 1 DAY)")
         .groupBy("reply", "answer_id", "root_id")
         .agg(F.expr(f"bool_or(old AND version < {batch_id}) AS attached_before"))
         .where("NOT attached_before")

@@ -23,7 +23,16 @@ def track_runs(captures: DataFrame, output: str) -> DataStreamWriter:
         .withColumn("answer_ids", F.expr("filter(items, item -> item.item_json IS NULL).answer_id"))
         .withColumn("answer_id", F.expr("explode_outer(array_append(answer_ids, NULL))"))
         .withColumn("page", F.expr("IF(answer_id IS NULL, capture_id, NULL)"))
-        .select("run_id", "page", "answer_id", "kind", "usable", "is_end", "declared", *pages.FETCH_ORDER)
+        .select(
+            "run_id",
+            "page",
+            "answer_id",
+            "kind",
+            "usable",
+            "is_end",
+            "declared",
+            *pages.FETCH_ORDER,
+        )
         .dropDuplicates(["run_id", "page", "answer_id"])
     )
     progress = (
@@ -98,14 +107,18 @@ def detect_bursts(records: DataFrame, output: str) -> DataStreamWriter:
         publish_batch(changed, table, batch_id)
         logged = versions.read_all(changed.sparkSession, table, changed.schema)
         touched = logged.where(f"version = {batch_id}").select("answer_id")
-        slots = latest(logged.join(touched, "answer_id", "semi"), ["answer_id", "slot"], ["version"])
+        slots = latest(
+            logged.join(touched, "answer_id", "semi"), ["answer_id", "slot"], ["version"]
+        )
         publish_batch(_bursts(slots), f"{output}/records", batch_id)
 
     slots = (
         records.select(*event)
         .dropna()
         .distinct()
-        .groupBy("answer_id", F.window("published_at", f"{BURST_GAP_MINUTES} minutes").alias("slot"))
+        .groupBy(
+            "answer_id", F.window("published_at", f"{BURST_GAP_MINUTES} minutes").alias("slot")
+        )
         .agg(
             F.min("published_at").alias("started_at"),
             F.max("published_at").alias("ended_at"),
