@@ -83,6 +83,11 @@ def test_overwriting_replaces_an_export_but_nothing_else(spark, records, tmp_pat
     path = csv_exports.overwrite_csv(person, str(tmp_path), "demo.csv")
     assert_same_frames(csv_exports.read_csv(spark, path, person.schema), person)
 
+    with pytest.raises(Exception, match="on purpose"):
+        failing = person.withColumn("job", F.raise_error("on purpose").cast("string"))
+        csv_exports.overwrite_csv(failing, str(tmp_path), "demo")
+    assert_same_frames(csv_exports.read_csv(spark, path, person.schema), person)
+
     (tmp_path / "mine.csv").write_text("keep")
     with pytest.raises(FileExistsError):
         csv_exports.overwrite_csv(person, str(tmp_path), "mine")

@@ -116,9 +116,10 @@ def site_order(pages: DataFrame, reached: DataFrame) -> DataFrame:
 def unfinished_lists(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Return, for each list whose walk does not reach its end, where to resume and why."""
     walks = walk_summaries(follow_cursor(pages, templates))
-    resume = F.when(F.col("pages_done").isNull(), first_url(templates)).otherwise(F.col("next_url"))
+    start = first_url(templates)
+    resume = F.when(F.isnull("pages_done"), start).otherwise(F.col("next_url"))
     stopped = (
-        pages.where(first_url(templates).isNotNull())
+        pages.where(start.isNotNull())
         .select(*LIST)
         .distinct()
         .join(walks, list(LIST), "left")

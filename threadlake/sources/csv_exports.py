@@ -2,9 +2,10 @@
 
 An export is a folder ``<name>.csv`` whose part files each carry the mark and the header. Quotes
 are doubled, backslashes are plain text and nothing is trimmed. Null is written as an empty cell
-and the empty string as ``""``, so every value survives a round trip.
+and the empty string as ``""``, so every value is read back as it was written.
 """
 
+import posixpath
 import uuid
 from urllib.parse import quote
 
@@ -37,8 +38,7 @@ def period_path(folder: str, period: str) -> str:
 def overwrite_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Create an export or replace the earlier one of that name. Return its path."""
     path = export_path(folder, name)
-    _require_export_or_nothing(rows.sparkSession, path)
-    _writer(rows).mode("overwrite").csv(path)
+    _replace(rows.sparkSession, _writer(rows), path)
     return path
 
 
@@ -64,8 +64,7 @@ def append_csv_per_collection(records: DataFrame, path: str) -> None:
 
 def overwrite_csv_per_collection(records: DataFrame, path: str, prefix: str = "") -> None:
     """Replace the exports in ``path`` by one ``export=<prefix><collection>.csv`` per collection."""
-    _require_export_or_nothing(records.sparkSession, path)
-    _writer_per_collection(records, prefix).mode("overwrite").csv(path)
+    _replace(records.sparkSession, _writer_per_collection(records, prefix), path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -121,8 +120,20 @@ def _folder_name(name: Column) -> Column:
     return F.concat(F.when(unfit, F.sha2(name, 256)).otherwise(name), F.lit(".csv"))
 
 
-def _require_export_or_nothing(spark: SparkSession, path: str) -> None:
-    """Keep a mistyped path from replacing anything but an earlier export."""
+def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write beside ``path`` and then swap, keeping the earlier export under ``_replaced``.
+
+    Spark's overwrite mode deletes first, so a failed job or a mistyped path would lose data.
+    """
     for name in files.children(spark, path):
         if not (name.startswith(("part-", f"{_EXPORT}=")) and name.endswith(".csv")):
             raise FileExistsError(f"{path} holds {name!r}, so it is not an export to replace")
+    folder, export = posixpath.split(path.rstrip("/"))
+    draft, retired = (
+        posixpath.join(folder, shelf, f"{uuid.uuid4().hex}-{export}")
+        for shelf in ("_drafts", "_replaced")
+    )
+    writer.csv(draft)
+    if files.exists(spark, path):
+        files.move(spark, path, retired)
+    files.move(spark, draft, path)
