@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames, session_for_huge_tables
 from threadlake.operators import keywords, overlap, sequences
-from threadlake.operators.skew import fits_broadcast, lookup, split_oversized
+from threadlake.operators.skew import lookup, split_oversized
+from threadlake.sources.sizes import fits_broadcast
 
 
 def skewed(spark):

@@ -1,11 +1,13 @@
 """Collections, CSV exports, versions and scratch space. All values are made up for the tests."""
 
 import csv
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,12 +142,18 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(named) == "hdfs:///shared"
 
 
-def test_only_a_table_with_few_row_groups_is_shuffled_for_parsing(spark, tmp_path):
-    for parts, shuffled in ((1, True), (spark.sparkContext.defaultParallelism, False)):
-        rows = spark.range(100, numPartitions=parts).toDF("page_id")
-        rows.write.parquet(tables.table_path(f"{tmp_path}/{shuffled}", "pages"))
-        read = tables.read_for_parsing(spark, f"{tmp_path}/{shuffled}", "pages")
-        assert ("Exchange" in plan_of(read)) == shuffled
+@pytest.mark.parametrize(
+    ("count", "row_groups", "shuffled"), [(3000, 1, True), (3000, 10, False), (10, 1, False)]
+)
+def test_only_a_sizeable_table_with_few_row_groups_is_shuffled_for_parsing(
+    spark, site, tmp_path, count, row_groups, shuffled
+):
+    for number in range(count):
+        site.add("pages", html=random.Random(number).randbytes(500).hex())
+    path = tables.table_path(tmp_path, "pages")
+    pq.write_table(site.table("pages"), path, row_group_size=count // row_groups)
+    read = tables.read_for_parsing(spark, str(tmp_path), "pages")
+    assert ("Exchange" in plan_of(read), read.count()) == (shuffled, count)
 
 
 def test_a_folder_of_earlier_exports_loads_as_the_export_table(spark, tmp_path):

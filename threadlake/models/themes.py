@@ -14,11 +14,14 @@ _VOCABULARY = 4_000
 # There is no list of stop words; a term in more than this share of the texts is treated as one.
 _MAX_TEXT_SHARE = 0.1
 _TYPICAL_TERMS = 10
+_STEPS = 20
+_MIN_TEXTS_PER_STEP = 1_500
 
 
 def fit_themes(texts: DataFrame, count: int, seed: int = 0) -> PipelineModel | None:
     """Learn ``count`` themes from ``terms``; None if no term tells the texts apart."""
-    if texts.isEmpty():
+    total = texts.count()
+    if not total:
         return None
     vectorizer = CountVectorizer(
         inputCol="terms",
@@ -30,12 +33,12 @@ def fit_themes(texts: DataFrame, count: int, seed: int = 0) -> PipelineModel | N
     ).fit(texts)
     if not vectorizer.vocabulary:
         return None
-    # Online training takes 20 steps, each over its own random quarter of the texts.
+    # Together the steps read as many texts as there are; a small corpus is read several times.
     learner = LDA(
         k=count,
         seed=seed,
-        maxIter=20,
-        subsamplingRate=0.25,
+        maxIter=_STEPS,
+        subsamplingRate=min(max(1 / _STEPS, _MIN_TEXTS_PER_STEP / total), 1.0),
         learningOffset=1.0,
         docConcentration=[0.5],
         optimizeDocConcentration=False,

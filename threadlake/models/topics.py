@@ -27,7 +27,8 @@ def fit_classifier(training: DataFrame) -> PipelineModel | None:
     features = min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(smoothing=0.5),
+        # The complement variant does not favour the topics that have the most text.
+        NaiveBayes(modelType="complement", smoothing=0.5),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from threadlake.operators import cards, cursors, pages
 from threadlake.operators.records import latest
-from threadlake.operators.skew import fits_broadcast, lookup
+from threadlake.operators.skew import lookup
 from threadlake.settings import SITE_TIME_ZONE
 from threadlake.sources.scratch import Workspace
+from threadlake.sources.sizes import fits_broadcast
 
 _ORIGIN = ("capture_id", "run_id", "kind", "subject_id", "url")
 

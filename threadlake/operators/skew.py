@@ -11,23 +11,13 @@ from pyspark.sql import functions as F
 
 from threadlake.settings import group_rows
 from threadlake.sources.scratch import stage
+from threadlake.sources.sizes import fits_broadcast
 
 # Bounds the broadcast of hot keys. A key that misses the list has under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's size of a frame, which for a stored table is that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -77,8 +67,9 @@ def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     oversized = _oversized_keys(rows, keys).select(*keys)
     if oversized.isEmpty():
         return rows, None
-    # At most one key per 100,000 rows; once stored, Spark broadcasts them by their true size.
     oversized = stage(oversized)
+    if oversized.count() <= _MAX_HOT_KEYS:
+        oversized = F.broadcast(oversized)
     return rows.join(oversized, list(keys), "anti"), rows.join(oversized, list(keys), "semi")
 
 

@@ -9,14 +9,13 @@ from threadlake.operators.answers import answer_links
 from threadlake.operators.cards import question_seeds
 from threadlake.operators.skew import lookup
 from threadlake.plans.current import CURRENT_ANSWERS_SQL, current_answers
-from threadlake.sources.tables import read_captures, read_table
+from threadlake.sources.tables import read_captures, read_for_parsing, read_table
 
 
 def search_stored_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Run all saved searches, each over its last week or month, against the stored cards."""
-    return keywords.run_searches(
-        read_table(spark, folder, "card_records"), read_table(spark, folder, "search_keywords")
-    )
+    cards = read_for_parsing(spark, folder, "card_records")
+    return keywords.run_searches(cards, read_table(spark, folder, "search_keywords"))
 
 
 def keyword_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:

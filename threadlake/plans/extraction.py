@@ -100,7 +100,7 @@ def repair_broken_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_plain_text(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the HTML bodies of all stored comments into plain text."""
-    comments = read_table(spark, folder, "comment_records")
+    comments = read_for_parsing(spark, folder, "comment_records")
     return comments.select("record_id", "comment_id", html_text("body_raw").alias("body"))
 
 
@@ -115,7 +115,7 @@ def gbk_filter_answers(spark: SparkSession, folder: str) -> DataFrame:
     texts = ("title", "author_name", "body")
     length = " + ".join(f"coalesce(length({name}), 0L)" for name in texts)
     return (
-        read_table(spark, folder, "answer_records")
+        read_for_parsing(spark, folder, "answer_records")
         .selectExpr("*", f"{length} AS before")
         .withColumns({name: gbk_filter(name) for name in texts})
         .selectExpr("record_id", *texts, f"before - ({length}) AS removed")

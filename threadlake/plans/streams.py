@@ -125,7 +125,7 @@ def _run(
     elif kinds:
         runner.replay(tables.read_captures(spark, folder, *kinds), job, output)
     else:
-        runner.replay(tables.read_table(spark, folder, table), job, output)
+        runner.replay(tables.read_for_parsing(spark, folder, table), job, output)
     return f"{output}/records"
 
 

@@ -3,6 +3,8 @@
 PySpark has no public file API, so this module is the one place that talks to Hadoop's.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -37,17 +39,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def has_row_groups(spark: SparkSession, table: str, wanted: int) -> bool:
-    """Tell whether a Parquet table has ``wanted`` row groups, opening no more files than that."""
-    system, location = _locate(spark, table)
-    entries = system.listFiles(location, True)
-    found = 0
-    while found < wanted and entries.hasNext():
-        path = entries.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-            found += max(1, reader.readFooter(system.getConf(), path).getBlocks().size())
-    return found >= wanted
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """Count the row groups of one of a DataFrame's Parquet ``inputFiles``."""
+    system, location = _locate(spark, unquote(uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
 class OwnFolder:

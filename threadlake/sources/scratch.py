@@ -76,8 +76,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors during a block. Lineage stays, so lost parts are recomputed."""
+    """Compute all rows and keep them on the executors for a block; lost parts are recomputed."""
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()

@@ -38,8 +38,6 @@ def ingest_cards(captures: DataFrame, output: str, runs: DataFrame) -> DataStrea
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
-            # Reads the whole batch, so that its state is committed even if no run asks for it.
-            parsed.count()
             harvest = harvests.split_listings(parsed, requests)
             _publish_harvest(harvest, STREAMED_CARDS, output, batch_id)
 

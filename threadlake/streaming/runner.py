@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from threadlake.operators.skew import estimated_bytes
 from threadlake.settings import SHUFFLE_PARTITIONS, shuffle_partitions, temporarily
 from threadlake.sources import files
 from threadlake.sources.scratch import Workspace
+from threadlake.sources.sizes import estimated_bytes
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
