@@ -23,7 +23,8 @@ _COMMON_GBK = r"\x{4E00}-\x{9FA5}\x00-\x7F\x{3000}-\x{3003}\x{FF01}-\x{FF5E}"
 
 def clean_text(text: Column | str, drop_newlines: bool = False) -> Column:
     """Turn each zero-width space, which the site puts beside icons, into a plain space."""
-    return F.translate(text, "\N{ZWSP}\n" if drop_newlines else "\N{ZWSP}", " ")
+    spaced = F.replace(text, F.lit("\N{ZWSP}"), F.lit(" "))
+    return F.replace(spaced, F.lit("\n")) if drop_newlines else spaced
 
 
 def decode_utf8(raw: Column | str) -> Column:

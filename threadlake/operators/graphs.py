@@ -207,7 +207,10 @@ def _per_block(
             solved = solve(block)
             yield pa.record_batch([list(solved), list(solved.values())], schema=schema)
 
-    return rows.mapInArrow(solve_blocks, from_arrow_schema(schema))
+    # Sorted rows form the same blocks when a task is retried. Otherwise the next stage could read
+    # parts of two different solutions, which together need not be one.
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    return ordered.mapInArrow(solve_blocks, from_arrow_schema(schema))
 
 
 def _merge_block(links: list[tuple[str, str]]) -> dict[str, str]:

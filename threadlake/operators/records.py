@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # What the store adds to a record. Sorting by these two puts a record's snapshots in time order.
 BOOKKEEPING = ("stored_at", "record_id")
+# Where a harvest found a record. Finding it again elsewhere does not make it a different one.
+_LINEAGE = ("capture_id", "pos", "run_id", "page_no")
 
 Filter = Column | str | Mapping[str, object] | None
 
@@ -50,8 +52,8 @@ def select_records(records: DataFrame, where: Filter = None) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, keep_id: bool = False) -> DataFrame:
-    """Drop the store's bookkeeping and then all copies. With ``keep_id`` every copy stays."""
-    return records if keep_id else records.drop(*BOOKKEEPING).distinct()
+    """Drop bookkeeping and lineage, and then all copies. With ``keep_id`` every copy stays."""
+    return records if keep_id else records.drop(*BOOKKEEPING, *_LINEAGE).distinct()
 
 
 def collapse_copies(records: DataFrame) -> DataFrame:

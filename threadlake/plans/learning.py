@@ -127,8 +127,8 @@ def discover_answer_themes(
     """
     answers = current_answers(spark, folder, "question_id", "body")
     # Texts take far more work per byte than Spark assumes when it merges small partitions.
-    answers = stage(answers.repartition(shuffle_partitions(spark)))
-    texts = answers.withColumn("terms", character_pairs("body"))
+    answers = answers.repartition(shuffle_partitions(spark))
+    texts = stage(answers.withColumn("terms", character_pairs("body")).drop("body"))
     model = themes.fit_themes(texts, count)
     if model is None:
         return texts.selectExpr(

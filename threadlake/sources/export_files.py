@@ -74,7 +74,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         f"nullif(get(fields, CAST(array_position(header, '{header}') AS INT) - 1), '') AS {name}"
         for name, header in HEADER_NAMES.items()
     )
-    flag = "CASE lower(is_article) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    flag = r"try_cast(regexp_extract(is_article, r'(?i)\A(true|false)\z') AS BOOLEAN)"
     ids = {name: canonical_id(name) for name in ("question_id", "answer_id")}
     return (
         records.where("size(fields) = size(header) AND fields <> header")
