@@ -21,10 +21,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny queries spend their time compiling, so share and shorten that work.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
-        )
+        # The tests open many sessions; let them share generated code and Python workers.
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         # A zone whose clocks jump within the data's span exposes any hidden time conversion.

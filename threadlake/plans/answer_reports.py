@@ -10,52 +10,85 @@ from threadlake.sources.tables import read_table
 
 
 def answer_edit_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store each answer's text versions, with the period in which each was the current one."""
+    """Store each answer's text versions, with the period in which each was the current one.
+
+    A new version starts whenever a snapshot's body differs from the one before, even if it returns
+    to an older text. The last version's ``valid_to`` is null.
+    """
     history = answers.edit_history(read_table(spark, folder, "answer_records"))
     return versions.publish_and_read(history, output_folder(spark, output, "edit-history"))
 
 
 def vote_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how fast each answer gains upvotes between the days on which it was collected."""
+    """Measure how fast each answer gains upvotes between the days on which it was collected.
+
+    A day is represented by its last snapshot. Gains may be negative, and days in between are not
+    filled in.
+    """
     return answers.vote_growth(read_table(spark, folder, "answer_records"))
 
 
 def card_feed_reconciliation(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
-    """Check the upvotes shown on cards against the exact feed count stored nearest in time."""
+    """Check the upvotes shown on cards against the exact feed count stored nearest in time.
+
+    The ``verdict`` is ``equal``, ``rounded`` if the card merely shows fewer digits, ``differs``,
+    or ``unmatched`` if no feed record lies within ``max_days``.
+    """
     cards = read_table(spark, folder, "card_records")
     return answers.reconcile_votes(cards, read_table(spark, folder, "answer_records"), max_days)
 
 
 def question_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarize each question: answers, authors, upvotes and the best answer's share of them."""
+    """Summarize each question: answers, authors, upvotes and the best answer's share of them.
+
+    Each answer counts once, as last stored. Anonymous authors are not counted; the median is
+    exact.
+    """
     return answers.summarize_questions(read_table(spark, folder, "answer_records"))
 
 
 def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile each author across all questions: current name, output, upvotes and h-index."""
+    """Profile each author across all questions: current name, output, upvotes and h-index.
+
+    The h-index is the largest h such that h of the author's answers have at least h upvotes. Names
+    come from all snapshots, so ``name_count`` shows renamings.
+    """
     return answers.profile_authors(read_table(spark, folder, "answer_records"))
 
 
 def top_answers_per_question(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
-    """Pick each question's most upvoted answers, the usual choice for collecting comments."""
+    """Pick each question's most upvoted answers, the usual choice for collecting comments.
+
+    Each answer counts as last stored. Ties go to the earlier answer, then to the smaller id.
+    """
     shown = ("answer_id", "author_name", "agree_count", "comment_count", "published_at")
     best = answers.top_answers(current_answers(spark, folder, "question_id", *shown), places)
     return best.select("question_id", "place", *shown)
 
 
 def review_sample(spark: SparkSession, folder: str, size: int = 10, seed: int = 0) -> DataFrame:
-    """Draw a repeatable, weighted random sample of each question's answers for reading by hand."""
+    """Draw a repeatable, weighted random sample of each question's answers for reading by hand.
+
+    Every answer of a question has the same chance. A question's weights add up to its
+    ``population``.
+    """
     population = current_answers(spark, folder, "question_id", "body", "agree_count")
     return answers.sample_answers(population, size, seed)
 
 
 def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the median and upper percentiles of upvotes for the answers of each month."""
+    """Estimate the median and upper percentiles of upvotes for the answers of each month.
+
+    The month is that of publication, and each estimate is a count that occurs in it.
+    """
     return answers.vote_quantiles(current_answers(spark, folder, "published_at", "agree_count"))
 
 
 def region_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Show from which regions the authors under each question, keyword or topic write."""
+    """Show from which regions the authors under each question, keyword or topic write.
+
+    The region is the one shown beside a card's time. A named author counts once per subject.
+    """
     return answers.region_breakdown(read_table(spark, folder, "card_records"))
 
 

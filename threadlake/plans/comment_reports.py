@@ -16,31 +16,50 @@ from threadlake.sources.tables import read_table
 
 
 def comments_for_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Select the stored comments that belong to any stored answer."""
+    """Select the stored comments that belong to any stored answer.
+
+    Snapshots and copies all stay, and an answer that was stored many times does not multiply them.
+    """
     stored = read_table(spark, folder, "comment_records").drop("stored_at")
     return comments.comments_for_answers(stored, read_table(spark, folder, "answer_records"))
 
 
 def comment_threads(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell top-level comments from replies, and link each reply to the comment it answers."""
+    """Tell top-level comments from replies, and link each reply to the comment it answers.
+
+    There is a row per comment, as last stored. Its ``role`` is ``root``, ``reply``, or ``orphan``
+    if its parent is not among the comments of the same answer.
+    """
     columns = ("answer_id", "parent_id", "author_name", "published_at")
     return threads.link_replies(stage(current_comments(spark, folder, *columns)))
 
 
 def reply_depths(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace every reply up to its top-level comment, however deep, and size the threads."""
+    """Trace every reply up to its top-level comment, however deep, and size the threads.
+
+    There is a row per comment. Those whose parents break off or run in a circle are marked
+    ``broken`` or ``cycle`` and belong to no thread.
+    """
     return threads.trace_roots(stage(current_comments(spark, folder, "answer_id", "parent_id")))
 
 
 def commenter_influence(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
-    """Rank commenters by PageRank in the network of who replies to whom."""
+    """Rank commenters by PageRank in the network of who replies to whom.
+
+    Each reply is a vote for the author replied to. Anonymous users and replies to oneself are left
+    out. The scores add up to 1.
+    """
     linked = current_comments(spark, folder, "answer_id", "parent_id", "author_name")
     ranks = graphs.page_rank(threads.reply_edges(linked), iterations)
     return ranks.toDF("author_name", "score", "replies_received")
 
 
 def comment_response_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how quickly each answer draws comments, and how often its author joins in."""
+    """Measure how quickly each answer draws comments, and how often its author joins in.
+
+    Delays are whole seconds from the answer's publication, and the median is exact. Comments that
+    are undated or older than their answer are left out.
+    """
     return comments.response_times(
         current_answers(spark, folder, "author_name", "published_at"),
         current_comments(spark, folder, "answer_id", "author_name", "published_at"),
@@ -48,7 +67,10 @@ def comment_response_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_activity_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Show when people comment, by weekday (1 is Monday), hour and role, with all subtotals."""
+    """Show when people comment, by weekday (1 is Monday), hour and role, with all subtotals.
+
+    A null in one of the three means all of its values. Commenters are counted exactly.
+    """
     columns = ("parent_id", "author_name", "published_at", "like_count")
     return comments.activity_cube(current_comments(spark, folder, *columns))
 
@@ -70,7 +92,11 @@ def approx_distinct_commenters(
 def approx_audience_overlap(
     spark: SparkSession, folder: str, prefix: str = "comments_of_topic_"
 ) -> DataFrame:
-    """Estimate how many commenters each pair of topics has in common."""
+    """Estimate how many commenters each pair of topics has in common.
+
+    The topics are the collections whose name starts with ``prefix``. The error is about 1% of the
+    number of names in either.
+    """
     named = F.col("collection").startswith(prefix) & (F.col("author_name") != threads.ANONYMOUS)
     return overlap.shared_audiences(read_table(spark, folder, "comment_records").where(named))
 

@@ -20,20 +20,32 @@ from threadlake.sources.tables import read_captures, read_table
 
 
 def request_urls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the first-page URL of every requested run, or the reason why it has none."""
+    """List the first-page URL of every requested run, or the reason why it has none.
+
+    Ids are cleaned of what spreadsheets add (``123.0``) and keywords are percent-encoded.
+    ``problem`` is ``no_template`` or ``bad_subject``.
+    """
     runs = read_table(spark, folder, "crawl_runs")
     wanted = urls.request_urls(runs, _templates(spark, folder))
     return versions.publish_and_read(wanted, output_folder(spark, output, "requests"))
 
 
 def refetch_worklist(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List where to resume each paged list that stopped before its end, and why it stopped."""
+    """List where to resume each paged list that stopped before its end, and why it stopped.
+
+    ``reason`` is ``no_next`` if the last page names no further one, ``loop`` if it names an
+    earlier one, ``missing`` if that page was never fetched, and else the status of the latest
+    attempt at it.
+    """
     stopped = cursors.unfinished_lists(_paging(spark, folder), _templates(spark, folder))
     return versions.publish_and_read(stopped, output_folder(spark, output, "refetches"))
 
 
 def reply_fetch_worklist(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the top-level comments whose replies are still to fetch, with URL and page count."""
+    """List the top-level comments whose replies are still to fetch, with URL and page count.
+
+    A comment is done once any run has captured a usable page of its replies, even an empty one.
+    """
     comments = current_comments(spark, folder, "answer_id", "parent_id", "child_comment_count")
     fetched = pages.parse_pages(read_captures(spark, folder, "child_comment")).where("usable")
     waiting = (
@@ -50,7 +62,10 @@ def reply_fetch_worklist(spark: SparkSession, folder: str, output: str | None =
 def truncated_card_worklist(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """List the answers whose stored body is cut short, with the page that has the full text."""
+    """List the answers whose stored body is cut short, with the page that has the full text.
+
+    ``attempts`` counts the captures of that page so far, so that the fetcher can give up on it.
+    """
     ids = ["question_id", "answer_id"]
     cut = (
         cards.truncated_cards(read_table(spark, folder, "card_records"))
@@ -74,26 +89,41 @@ def truncated_card_worklist(
 
 
 def follow_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the pages that truly belong to each captured list, by following its next links."""
+    """Number the pages that truly belong to each captured list, by following its next links.
+
+    There is a row per page reached from the list's first URL. Other runs never fill a gap.
+    """
     reached = cursors.follow_cursor(_paging(spark, folder), _templates(spark, folder))
     return reached.select(*cursors.LIST, "page_no", "capture_id", "url", "item_count", "is_end")
 
 
 def page_budget_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the captured comments that harvests skip because the site understated their total."""
+    """Find the captured comments that harvests skip because the site understated their total.
+
+    There is a row per list that loses any: the total it ``declared``, the first page with items
+    beyond the budget, and how many such pages and items there are.
+    """
     parsed = stage(pages.parse_pages(read_captures(spark, folder, "root_comment")).drop("items"))
     losses = cursors.budget_losses(cursors.follow_cursor(parsed, _templates(spark, folder)))
     return losses.drop("kind").withColumnRenamed("subject_id", "answer_id")
 
 
 def feed_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Recover each answer's and comment's rank in the order in which the site served it."""
+    """Recover each answer's and comment's rank in the order in which the site served it.
+
+    ``site_rank`` numbers the complete items of each list from 1. An item that was served twice has
+    two ranks, and the later is marked ``is_repeat``.
+    """
     parsed = stage(pages.checked_pages(read_captures(spark, folder)))
     return cursors.site_order(parsed, cursors.follow_cursor(parsed, _templates(spark, folder)))
 
 
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the answers that each feed run collected with the number its question declares."""
+    """Compare the answers that each feed run collected with the number its question declares.
+
+    The ``shortfall`` counts distinct answers on the pages that the walk reaches. It is null if
+    none of the run's question pages shows a total.
+    """
     parsed = stage(pages.feed_pages(read_captures(spark, folder), ["answer_id"]))
     reached = cursors.follow_cursor(parsed, _templates(spark, folder))
     return audits.feed_coverage(
@@ -104,12 +134,19 @@ def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how much of each question's declared answer list its scrolled pages have reached."""
+    """Show how much of each question's declared answer list its scrolled pages have reached.
+
+    All captures of a question count together, whatever their run, against the latest total shown.
+    """
     return audits.listing_coverage(read_captures(spark, folder, "question"))
 
 
 def comment_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each answer's stored comments and replies with the numbers the site declared."""
+    """Compare each answer's stored comments and replies with the numbers the site declared.
+
+    ``shortfall`` is measured against the answer's comment count, and ``reply_shortfall`` against
+    the reply counts of its top-level comments. Comments under an unknown answer get a row too.
+    """
     return audits.comment_coverage(
         current_answers(spark, folder, "comment_count"),
         current_comments(spark, folder, "answer_id", "parent_id", "child_comment_count"),
@@ -117,7 +154,10 @@ def comment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_violations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the answers and comments with missing ids, impossible times or broken links."""
+    """Store the answers and comments with missing ids, impossible times or broken links.
+
+    There is a row per record and ``rule`` that it breaks. Every snapshot is checked.
+    """
     violations = audits.integrity_violations(
         read_table(spark, folder, "answer_records"), read_table(spark, folder, "comment_records")
     )
@@ -125,7 +165,11 @@ def integrity_violations(spark: SparkSession, folder: str, output: str | None =
 
 
 def compact_captures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Shrink the archive to the best attempt at each page, partitioned by kind and day."""
+    """Shrink the archive to the best attempt at each page, partitioned by kind and day.
+
+    Per run and URL this keeps the latest usable JSON page or non-empty HTML page, so lists walk
+    the same on the result as on the original. Payloads are stored unchanged.
+    """
     output = output_folder(spark, output, "compacted")
     kept, layout = crawls.best_captures(read_captures(spark, folder)), ("kind", "fetch_date")
     with versions.draft(spark, output) as draft:
@@ -137,24 +181,39 @@ def compact_captures(spark: SparkSession, folder: str, output: str | None = None
 
 
 def block_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each stretch in which a run got only verification pages, and how long it lasted."""
+    """Find each stretch in which a run got only verification pages, and how long it lasted.
+
+    Any page that is not blocked ends a stretch, but only a usable one counts as ``resumed_at``.
+    """
     return crawls.block_episodes(pages.parse_pages(read_captures(spark, folder, *pages.JSON_KINDS)))
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Take a census of the keys and types in the site's JSON items, to notice format changes."""
+    """Take a census of the keys and types in the site's JSON items, to notice format changes.
+
+    There is a row per kind, dotted key path and JSON type, with the number of items that have it
+    and when it was first and last seen. Arrays are not entered.
+    """
     return crawls.key_census(pages.parse_pages(read_captures(spark, folder, *pages.JSON_KINDS)))
 
 
 def feed_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the answers that appeared or vanished between a question's finished crawls."""
+    """Find the answers that appeared or vanished between a question's finished crawls.
+
+    Each crawl is compared with the one before it. Unfinished crawls are skipped, and a broken item
+    still counts if its id is readable, so that neither passes for a deletion.
+    """
     parsed = stage(pages.feed_pages(read_captures(spark, folder), ["answer_id"]))
     reached = stage(cursors.follow_cursor(parsed, _templates(spark, folder)))
     return crawls.feed_changes(parsed, reached)
 
 
 def topic_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow how items enter, move within and leave each topic's hot list."""
+    """Follow how items enter, move within and leave each topic's hot list.
+
+    Each capture with a complete card is compared with the one before it. An item is known by its
+    link without the query, and its place counts all cards, adverts included.
+    """
     return crawls.rank_changes(read_captures(spark, folder, "topic"))
 
 

@@ -13,13 +13,21 @@ from threadlake.sources.tables import read_captures, read_for_parsing, read_tabl
 
 
 def search_stored_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all saved searches, each over its last week or month, against the stored cards."""
+    """Run all saved searches, each over its last week or month, against the stored cards.
+
+    A card matches if its body contains the keyword literally and it was last edited in the 7 or 30
+    days up to the search's ``as_of``. Cards that show only a relative time never match.
+    """
     cards = read_for_parsing(spark, folder, "card_records")
     return keywords.run_searches(cards, read_table(spark, folder, "search_keywords"))
 
 
 def keyword_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Track how many of each month's answers mention each watched keyword."""
+    """Track how many of each month's answers mention each watched keyword.
+
+    There is a row per keyword and month of publication, even without a mention. ``share`` is out
+    of all answers of that month.
+    """
     answers = (
         current_answers(spark, folder, "published_at", "agree_count", "body")
         .where("published_at IS NOT NULL")
@@ -30,7 +38,11 @@ def keyword_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which search keywords find the same results, so that redundant ones can be dropped."""
+    """Show which search keywords find the same results, so that redundant ones can be dropped.
+
+    There is a row per pair of keywords with a result in common; ``jaccard`` is the part of their
+    results that both found.
+    """
     cards = read_table(spark, folder, "card_records")
     results = cards.where("kind = 'search' AND answer_url IS NOT NULL")
     return overlap.shared_results(results.selectExpr("subject_id AS keyword", "answer_url"))
@@ -51,7 +63,11 @@ def snowball_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linked_question_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group questions that links in their answers connect; a cluster is named by its first id."""
+    """Group questions that links in their answers connect; a cluster is named by its first id.
+
+    Links count in both directions and over any distance. A crawled question without links is a
+    cluster of its own.
+    """
     stars = graphs.connected_components(_question_links(spark, folder))
     followers = stars.groupBy("leader").count()
     members = (

@@ -18,7 +18,10 @@ from threadlake.sources.tables import read_for_parsing, read_table
 
 
 def decode_raw_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store saved response bytes as text, dropping and counting the bytes that are not UTF-8."""
+    """Store saved response bytes as text, dropping and counting the bytes that are not UTF-8.
+
+    There is a row per response, however often it was delivered. No other character set is tried.
+    """
     saved = read_table(spark, folder, "raw_responses").dropDuplicates(["response_id"])
     decoded = responses.decode_responses(saved)
     return versions.publish_and_read(decoded, output_folder(spark, output, "decoded"))
@@ -37,7 +40,10 @@ def read_csv_exports(spark: SparkSession, folder: str, output: str | None = None
 def overwrite_answers_csv(
     spark: SparkSession, folder: str, output: str | None = None, name: str = "answers"
 ) -> DataFrame:
-    """Export all answer snapshots as CSV, then replace that export with the current answers."""
+    """Export all answer snapshots as CSV, then replace that export with the current answers.
+
+    The result is the export read back: a row per answer, with empty text as null.
+    """
     output = output_folder(spark, output, "exports")
     csv_exports.overwrite_csv(read_table(spark, folder, "answer_records"), output, name)
     answers = csv_exports.blank_to_null(current_answers(spark, folder, *ANSWER_COLUMNS))
@@ -93,7 +99,10 @@ def export_monthly_csv(
 
 
 def nested_thread_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export each top-level comment as a JSON line with its question and its direct replies."""
+    """Export each top-level comment as a JSON line with its question and its direct replies.
+
+    Replies are in the order of publication, undated ones last. Replies to replies are left out.
+    """
     output = output_folder(spark, output, "nested-threads")
     answers = current_answers(spark, folder, "question_id", "title")
     columns = ("answer_id", "parent_id", "author_name", "published_at", "body_raw", "like_count")

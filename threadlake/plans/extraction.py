@@ -26,7 +26,11 @@ _PLACE = ("capture_id", "pos", "kind", "subject_id")
 
 
 def triage_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every captured JSON page as ok, empty, blocked or malformed, and show its paging."""
+    """Label every captured JSON page as ok, empty, blocked or malformed, and show its paging.
+
+    A blocked page is the site asking for verification; a malformed one is anything else without a
+    list of items. Broken items do not change a page's label.
+    """
     parsed = pages.parse_pages(read_captures(spark, folder, *pages.JSON_KINDS))
     return parsed.select(
         "capture_id", "run_id", "kind", "subject_id", "status", "item_count", "is_end", "next_url"
@@ -34,7 +38,10 @@ def triage_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_json_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store every answer and comment that lacks a field, with its JSON and the fields at fault."""
+    """Store every answer and comment that lacks a field, with its JSON and the fields at fault.
+
+    A field is at fault if it is absent, null or of the wrong type, such as a count in quotes.
+    """
     rejected = pages.rejected_items(pages.checked_pages(read_captures(spark, folder)))
     rejected = rejected.select(*_PLACE, "item_id", "bad_fields", "item_json").distinct()
     output = output_folder(spark, output, "rejected-items")
@@ -42,7 +49,10 @@ def quarantine_json_items(spark: SparkSession, folder: str, output: str | None =
 
 
 def quarantine_cards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store every listing card that lacks a field, such as an advert, with its HTML."""
+    """Store every listing card that lacks a field, such as an advert, with its HTML.
+
+    An empty field is not missing, and topic cards may go without their times.
+    """
     rejected = cards.rejected_cards(cards.listing_pages(read_captures(spark, folder), fields=()))
     rejected = rejected.select(*_PLACE, "missing_fields", "card_html").distinct()
     output = output_folder(spark, output, "rejected-cards")
@@ -50,7 +60,10 @@ def quarantine_cards(spark: SparkSession, folder: str, output: str | None = None
 
 
 def question_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the declared answer count, title, followers and views of each captured question page."""
+    """Read the declared answer count, title, followers and views of each captured question page.
+
+    Every capture gets a row. What its page does not show as a plain number or title is null.
+    """
     headers = cards.with_question_header(read_captures(spark, folder, "question"))
     return headers.selectExpr(
         "capture_id",
@@ -67,7 +80,10 @@ def question_totals(spark: SparkSession, folder: str) -> DataFrame:
 def extract_custom_layout(
     spark: SparkSession, folder: str, layout: Layout = SIGNATURES_AND_PICTURES, kind: str = "answer"
 ) -> DataFrame:
-    """Extract the caller's own fields from the cards of one kind of page."""
+    """Extract the caller's own fields from the cards of one kind of page.
+
+    There is a row per card, complete or not. An absent element or attribute gives null.
+    """
     found = cards.split_cards(cards.custom_pages(read_captures(spark, folder, kind), layout))
     return found.select("capture_id", "pos", *(field.name for field in layout.fields)).distinct()
 
@@ -99,7 +115,11 @@ def repair_broken_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_plain_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the HTML bodies of all stored comments into plain text."""
+    """Turn the HTML bodies of all stored comments into plain text.
+
+    Tags, comments, scripts and styles go, entities are decoded once, and nothing is added or
+    trimmed.
+    """
     comments = read_for_parsing(spark, folder, "comment_records")
     return comments.select("record_id", "comment_id", html_text("body_raw").alias("body"))
 
@@ -111,7 +131,11 @@ def page_plain_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gbk_filter_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete what GBK cannot encode from stored answers, and count the characters ``removed``."""
+    """Delete what GBK cannot encode from stored answers, and count the characters ``removed``.
+
+    This is for tools that only read GBK. Emoji and many accented letters go; nothing replaces
+    them.
+    """
     texts = ("title", "author_name", "body")
     length = " + ".join(f"coalesce(length({name}), 0L)" for name in texts)
     return (
@@ -123,20 +147,30 @@ def gbk_filter_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_card_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the publish and edit times that stored cards display into timestamps."""
+    """Turn the publish and edit times that stored cards display into timestamps.
+
+    A date without a time of day means midnight. Relative and impossible times give null.
+    """
     return cards.with_card_times(read_table(spark, folder, "card_records")).select(
         "record_id", "published_text", "edited_text", "published_at", "edited_at"
     )
 
 
 def resolve_relative_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Date the cards that show "yesterday" or "5 minutes ago", which a month filter would miss."""
+    """Date the cards that show "yesterday" or "5 minutes ago", which a month filter would miss.
+
+    They are counted from the minute in which the card was stored. Other cards give no row.
+    """
     resolved = cards.relative_times(read_table(spark, folder, "card_records"))
     return resolved.select("record_id", "shown", "form", "edited_at")
 
 
 def classify_answer_links(spark: SparkSession, folder: str) -> DataFrame:
-    """List the links in captured answers, telling articles, answers, questions and others apart."""
+    """List the links in captured answers, telling articles, answers, questions and others apart.
+
+    There is a row per answer and distinct ``href``, over all usable feed pages. The path decides
+    what a link is, whatever its host.
+    """
     return answer_links(read_captures(spark, folder))
 
 

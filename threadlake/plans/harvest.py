@@ -1,7 +1,8 @@
 """Harvests: turn requested captures into stored answers, cards and comments.
 
-Each job appends to ``<output>/records`` and ``<output>/quarantine`` and returns all records read
-back from there. ``output_format`` is ``table`` (Parquet) or ``csv`` (one export per collection).
+``output_format`` is ``table``, for Parquet in ``<output>/records``, or ``csv``, for one export per
+collection in ``<output>/exports``. Each job appends there, puts its rejects in
+``<output>/quarantine``, and returns all records as read back from the output.
 """
 
 from functools import partial, reduce
@@ -45,6 +46,9 @@ def harvest_feed_answers(
 ) -> DataFrame:
     """Store the answers of each requested question's feed, with plain text, times and counts.
 
+    Each feed is walked along its next links from the first URL, so stray and superseded pages add
+    nothing. There is a row per complete item, at ``capture_id`` and ``pos``; an answer that was
+    served twice stays twice. It goes to the run's collection, by default ``<question_id>_API``.
     With ``gbk``, texts lose the characters that the GBK character set cannot encode.
     """
     return _harvest_all(spark, folder, "feed", output, output_format, time_zone=time_zone, gbk=gbk)
@@ -53,14 +57,22 @@ def harvest_feed_answers(
 def harvest_question_listings(
     spark: SparkSession, folder: str, output: str | None = None, output_format: str = "table"
 ) -> DataFrame:
-    """Store the answers on each requested question's scrolled page, with their counts."""
+    """Store the answers on each requested question's scrolled page, with their counts.
+
+    There is a row per complete card, at ``capture_id`` and ``pos``. It goes to the run's
+    collection, by default the question's id. Times stay as the page displays them.
+    """
     return _harvest_all(spark, folder, "question", output, output_format)
 
 
 def harvest_search_results(
     spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
 ) -> DataFrame:
-    """Export the answers and articles that each keyword search found, with ids and counts."""
+    """Export the answers and articles that each keyword search found, with ids and counts.
+
+    There is a row per complete card, in the run's collection or else one named by the keyword. The
+    ids come from the card's link; articles have none. Bodies that the page cut short stay so.
+    """
     return _harvest_all(spark, folder, "search", output, output_format)
 
 
@@ -83,7 +95,11 @@ def harvest_expanded_search_results(
 def harvest_topic_items(
     spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
 ) -> DataFrame:
-    """Export the titled answers and articles on each topic's hot list, with ids and counts."""
+    """Export the titled answers and articles on each topic's hot list, with ids and counts.
+
+    There is a row per complete card, in the run's collection or else one named by the topic.
+    Unlike other cards, these may lack their times, and their bodies lose their line breaks.
+    """
     return _harvest_all(spark, folder, "topic", output, output_format)
 
 
@@ -94,7 +110,11 @@ def harvest_root_comments(
     output_format: str = "table",
     time_zone: str = SITE_TIME_ZONE,
 ) -> DataFrame:
-    """Store each requested answer's top-level comments, up to the page budget."""
+    """Store each requested answer's top-level comments, up to the page budget.
+
+    The budget is one page plus one for every 20 comments that page 1 declares. Bodies keep their
+    markup. Rows go to the run's collection, by default ``Comments_<answer_id>``.
+    """
     return _harvest_all(spark, folder, "root_comment", output, output_format, time_zone=time_zone)
 
 
@@ -105,7 +125,11 @@ def harvest_comments_with_replies(
     output_format: str = "table",
     time_zone: str = SITE_TIME_ZONE,
 ) -> DataFrame:
-    """Store each requested answer's top-level comments and their replies in one collection."""
+    """Store each requested answer's top-level comments and their replies in one collection.
+
+    Replies come from the same run's reply list of each root that declares any, up to the page
+    budget for that number. ``root_id`` names the thread; ``parent_id`` may name another reply.
+    """
     store = stores.THREADS.in_format(output_format)
     requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), "root_comment")
     captures = read_captures(spark, folder, *COMMENT_KINDS)
@@ -194,8 +218,9 @@ def run_harvests(
 
     It is safe to stop this at any moment and start it again. Per kind, the new runs are first
     recorded as a version of ``<output>/<kind>/runs``. Their rows then appear, all at once, as the
-    same version of ``records``, which marks them as finished. A run without captures is not
-    recorded, so a later start picks it up.
+    same version of the records, which marks them as finished. A run without captures is not
+    recorded, so a later start picks it up. A finished run is never looked at again; use
+    ``started_before`` to hold back runs that are still being fetched.
     """
     kind_stores = {kind: store.in_format(output_format) for kind, store in STORES.items()}
     check_schemas(spark, folder, "crawl_runs", "url_templates", "captures")
@@ -226,7 +251,11 @@ def run_harvests_with_restart(
     output_format: str = "table",
     stop_at: str = "2023-03-16",
 ) -> DataFrame:
-    """Harvest the runs started before ``stop_at``, stop, and start again over all runs."""
+    """Harvest the runs started before ``stop_at``, stop, and start again over all runs.
+
+    The outcome equals that of one pass of ``run_harvests``: a row per run, whose status is
+    ``done``, ``no_captures``, or ``skipped`` for a kind that has no harvest.
+    """
     output = output_folder(spark, output, "harvests")
     run_harvests(spark, folder, output, output_format, started_before=stop_at)
     return run_harvests(spark, folder, output, output_format)
@@ -237,7 +266,7 @@ def _catch_up(
 ) -> DataFrame:
     """Finish all runs of one kind; return rows whose sum per finished run is its record count."""
     spark = runs.sparkSession
-    ledger, records, quarantine = (f"{output}/{name}" for name in ("runs", "records", "quarantine"))
+    ledger, records, quarantine = f"{output}/runs", store.path_in(output), f"{output}/quarantine"
     captured = read_table(spark, folder, "captures").where(F.col("kind") == kind).select("run_id")
     new = harvests.requests_of(runs, kind).join(captured.distinct(), "run_id", "semi")
     started = versions.published(spark, ledger)
@@ -248,7 +277,7 @@ def _catch_up(
 
     unfinished = set(versions.published(spark, ledger)) - set(versions.published(spark, records))
     for number in sorted(unfinished):
-        requests = spark.read.schema(new.schema).parquet(versions.version_path(ledger, number))
+        requests = versions.read_version(spark, ledger, number, new.schema)
         with Workspace(spark) as space:
             harvest = _harvest(folder, kind, requests, space)
             if number not in versions.published(spark, quarantine):
@@ -287,10 +316,10 @@ def _store(harvest: Harvest, store: stores.RecordStore, output: str) -> DataFram
     spark = harvest.records.sparkSession
     run_together(
         spark,
-        lambda: store.append(harvest.records, f"{output}/records"),
+        lambda: store.append(harvest.records, store.path_in(output)),
         lambda: harvest.rejects.write.mode("append").parquet(f"{output}/quarantine"),
     )
-    return store.read(spark, f"{output}/records").drop(*BOOKKEEPING)
+    return store.read(spark, store.path_in(output)).drop(*BOOKKEEPING)
 
 
 def _exported_cards(spark: SparkSession, folder: str, kind: str) -> DataFrame:

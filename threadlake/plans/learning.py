@@ -79,7 +79,11 @@ def classify_card_topics(spark: SparkSession, folder: str, output: str | None =
 def segment_authors(
     spark: SparkSession, folder: str, output: str | None = None, count: int = 5
 ) -> DataFrame:
-    """Cluster authors into segments by their output and response, and store the centres."""
+    """Cluster authors into segments by their output and response, and store the centres.
+
+    The measures are the number of answers and their mean upvotes, comments and length. Anonymous
+    answers are left out, and the numbering of the segments carries no meaning.
+    """
     authors = segments.measure_authors(read_table(spark, folder, "answer_records"))
     segmented = segments.assign_segments(stage(authors), count)
     versions.publish(segments.segment_centres(segmented), output_folder(spark, output, "segments"))

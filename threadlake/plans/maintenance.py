@@ -16,7 +16,10 @@ from threadlake.sources.tables import read_captures, read_table
 
 
 def enrich_action_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Read the upvotes and comment count from each stored card's action bar, and store them."""
+    """Read the upvotes and comment count from each stored card's action bar, and store them.
+
+    ``1.7 万`` counts as 17,000. A count that the bar does not show is null, not 0.
+    """
     enriched = cards.with_action_counts(read_table(spark, folder, "card_records"))
     return _write_back(enriched, output_folder(spark, output, "cards")).select(
         "record_id", "collection", "answer_id", "action_text", "agree_count", "comment_count"
@@ -24,7 +27,10 @@ def enrich_action_counts(spark: SparkSession, folder: str, output: str | None =
 
 
 def backfill_full_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace the bodies of stored cards with the full text from each answer's own page."""
+    """Replace the bodies of stored cards with the full text from each answer's own page.
+
+    ``source_capture_id`` names the page that was used. Cards without one keep their body.
+    """
     stored = read_table(spark, folder, "card_records")
     filled = cards.backfill_text(stored, read_captures(spark, folder, "answer"))
     return _write_back(filled, output_folder(spark, output, "cards")).select(
@@ -38,7 +44,11 @@ def apply_field_updates(
     output: str | None = None,
     fields: Sequence[str] = ("title", "author_name", "body", "review_tag"),
 ) -> DataFrame:
-    """Set or add fields of stored cards from the log of updates, without inserting records."""
+    """Set or add fields of stored cards from the log of updates, without inserting records.
+
+    Only ``fields`` can be set. The latest update with a value wins, so the order of the log does
+    not matter; ``fields_set`` counts the fields of the card that had one.
+    """
     stored = read_table(spark, folder, "card_records")
     updated = records.set_fields(stored, read_table(spark, folder, "field_updates"), fields)
     return _write_back(updated, output_folder(spark, output, "cards")).select(
@@ -49,7 +59,10 @@ def apply_field_updates(
 def reroute_answer_collections(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Move feed answers that were stored under another question's name to their own."""
+    """Move feed answers that were stored under another question's name to their own.
+
+    Only default names, which end in ``_API``, are corrected. Names that a user chose stay.
+    """
     rerouted = merges.reroute_answers(read_table(spark, folder, "answer_records"))
     return _write_back(rerouted, output_folder(spark, output, "answers")).select(
         "record_id", "question_id", "answer_id", "old_collection", "collection", "moved"
@@ -57,7 +70,11 @@ def reroute_answer_collections(
 
 
 def dedup_answer_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Remove the exact copies that reruns left among stored answers, keeping real snapshots."""
+    """Remove the exact copies that reruns left among stored answers, keeping real snapshots.
+
+    Copies agree in everything but ``record_id`` and ``stored_at``. The earliest of them stays, and
+    ``copies`` says how many it stands for.
+    """
     collapsed = records.collapse_copies(read_table(spark, folder, "answer_records"))
     return _write_back(collapsed, output_folder(spark, output, "answers"))
 
@@ -114,7 +131,11 @@ def read_collection_distinct(
 
 
 def union_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """Combine card and feed records, whose fields differ, into one table."""
+    """Combine card and feed records, whose fields differ, into one table.
+
+    Nothing is parsed or de-duplicated. ``source`` tells the two apart, and a field that one side
+    lacks is null.
+    """
     combined = records.union_records(
         card=read_table(spark, folder, "card_records"),
         feed=read_table(spark, folder, "answer_records"),

@@ -22,7 +22,10 @@ from threadlake.streaming import ingest, monitors, runner
 def stream_feed_ingest(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Append feed answers as each captured page arrives."""
+    """Append feed answers as each captured page arrives.
+
+    Every usable page counts, whether or not a walk would reach it, and nothing is de-duplicated.
+    """
     records = _run(spark, folder, ingest.ingest_feeds, output, replay, kinds=("feed",))
     return STREAMED_ANSWERS.read(spark, records).drop(*BOOKKEEPING)
 
@@ -30,7 +33,10 @@ def stream_feed_ingest(
 def stream_comment_ingest(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Append each comment and reply once, dropping the copies that refetches bring."""
+    """Append each comment and reply once, dropping the copies that refetches bring.
+
+    A comment that comes again with any field changed, such as its likes, is appended again.
+    """
     records = _run(spark, folder, ingest.ingest_comments, output, replay, kinds=COMMENT_KINDS)
     return spark.read.parquet(records)
 
@@ -38,7 +44,11 @@ def stream_comment_ingest(
 def stream_card_ingest(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Extract the cards of all three listing layouts and route them to their collections."""
+    """Extract the cards of all three listing layouts and route them to their collections.
+
+    The rows equal those of the three listing harvests together. A page that is delivered again
+    adds nothing, and pages of unknown runs are skipped.
+    """
     job = partial(ingest.ingest_cards, runs=tables.read_table(spark, folder, "crawl_runs"))
     records = _run(spark, folder, job, output, replay, kinds=LISTING_KINDS)
     return STREAMED_CARDS.read(spark, records).select(
@@ -61,7 +71,10 @@ def stream_card_ingest(
 def stream_answer_upsert(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Keep a table of current answers up to date as feed pages arrive, in any order."""
+    """Keep a table of current answers up to date as feed pages arrive, in any order.
+
+    A late page may move ``first_seen`` or ``peak_agree``, but never replaces newer fields.
+    """
     records = _run(spark, folder, ingest.upsert_answers, output, replay, kinds=("feed",))
     return versions.read_merged(spark, records, ["answer_id"])
 
@@ -69,7 +82,11 @@ def stream_answer_upsert(
 def stream_reply_join(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Attach replies to their answer through their root comment, whichever page arrives first."""
+    """Attach replies to their answer through their root comment, whichever page arrives first.
+
+    The root must have been fetched in the same run, at most 24 hours before the reply. Replies
+    without such a root wait indefinitely.
+    """
     records = _run(spark, folder, ingest.attach_replies, output, replay, kinds=COMMENT_KINDS)
     return versions.read_all(spark, records).drop(versions.VERSION)
 
@@ -77,7 +94,10 @@ def stream_reply_join(
 def stream_run_progress(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Show each feed run's progress: pages fetched and answers seen against the declared total."""
+    """Show each feed run's progress: pages fetched and answers seen against the declared total.
+
+    ``progress`` is the distinct complete answers over the latest declared total, and may exceed 1.
+    """
     records = _run(spark, folder, monitors.track_runs, output, replay, kinds=("feed", "question"))
     return versions.read_merged(spark, records, ["run_id"])
 
@@ -85,7 +105,10 @@ def stream_run_progress(
 def stream_page_health(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Watch the share of blocked and malformed pages, and flag when the site pushes back."""
+    """Watch the share of blocked and malformed pages, and flag when the site pushes back.
+
+    There is a row per JSON kind and hour, starting every half hour of fetch time.
+    """
     records = _run(spark, folder, monitors.watch_page_health, output, replay, kinds=JSON_KINDS)
     return versions.read_merged(spark, records, ["kind", "window_start"])
 
@@ -93,7 +116,11 @@ def stream_page_health(
 def stream_keyword_alerts(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Raise one alert for each watched keyword and stored answer that mentions it."""
+    """Raise one alert for each watched keyword and stored answer that mentions it.
+
+    The alert names the earliest such record, even if that arrives late. Later edits withdraw
+    nothing.
+    """
     keywords = watched_keywords(tables.read_table(spark, folder, "search_keywords"))
     job = partial(monitors.raise_keyword_alerts, keywords=keywords)
     records = _run(spark, folder, job, output, replay, table="answer_records")
@@ -103,7 +130,11 @@ def stream_keyword_alerts(
 def stream_comment_bursts(
     spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
 ) -> DataFrame:
-    """Detect bursts of discussion under each answer as comments are stored."""
+    """Detect bursts of discussion under each answer as comments are stored.
+
+    A burst is two or more distinct comments, each published at most 30 minutes after the one
+    before.
+    """
     records = _run(spark, folder, monitors.detect_bursts, output, replay, table="comment_records")
     return versions.read_merged(spark, records, ["answer_id"])
 

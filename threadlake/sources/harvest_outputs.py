@@ -49,6 +49,10 @@ class RecordStore:
         """Return the same store in another format."""
         return replace(self, output_format=output_format)
 
+    def path_in(self, output: str) -> str:
+        """Return where the records lie in a job's output. The two formats never share a folder."""
+        return f"{output}/exports" if self.output_format == "csv" else f"{output}/records"
+
     def append(self, records: DataFrame, path: str) -> None:
         """Append records, adding a ``record_id`` and, as ``stored_at``, their page's fetch time.
 

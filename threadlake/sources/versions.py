@@ -56,6 +56,11 @@ def latest_path(spark: SparkSession, table: str) -> str:
     return version_path(table, numbers[-1])
 
 
+def read_version(spark: SparkSession, table: str, number: int, schema: StructType) -> DataFrame:
+    """Read one version alone."""
+    return spark.read.schema(schema).parquet(version_path(table, number))
+
+
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """Read the newest version alone."""
     return spark.read.parquet(latest_path(spark, table))

@@ -79,14 +79,15 @@ def attach_replies(captures: DataFrame, output: str) -> DataStreamWriter:
 
     A stream-stream join would pair every reply with every refetch of its root, and put a huge
     thread in one state partition. Both sides are logged in ``<output>/sightings`` instead, and
-    each batch looks only at the days that it touches.
+    each batch looks only at the days and threads that it touches.
     """
     log = f"{output}/sightings"
 
     def attach(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch.sortWithinPartitions("day"), log, batch_id)
         logged = versions.read_all(batch.sparkSession, log, batch.schema)
-        publish_batch(_newly_attached(logged, batch_id), f"{output}/records", batch_id)
+        arrived = versions.read_version(batch.sparkSession, log, batch_id, batch.schema)
+        publish_batch(_newly_attached(logged, arrived, batch_id), f"{output}/records", batch_id)
 
     comments = pages.complete_items(pages.comment_pages(captures, [*_REPLY, "child_comment_count"]))
     sightings = comments.where("kind = 'child_comment' OR child_comment_count > 0").selectExpr(
@@ -100,11 +101,12 @@ def attach_replies(captures: DataFrame, output: str) -> DataStreamWriter:
     return sightings.writeStream.foreachBatch(attach)
 
 
-def _newly_attached(logged: DataFrame, batch_id: int) -> DataFrame:
+def _newly_attached(logged: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
     """Return the matches of replies and answers that this batch is the first to make possible."""
-    arrived = logged.where(f"version = {batch_id}")
     days = arrived.selectExpr("explode(sequence(day - 1, day + 1)) AS day").distinct().collect()
     nearby = logged.where(F.col("day").isin([row.day for row in days]))
+    threads = arrived.select("run_id", "root_id").distinct()
+    nearby = lookup(nearby, threads, threads.columns, "semi", salt_by=["fetched_at", "reply"])
     # Some sighting lies in the 24 hours before a reply exactly if the first one of the reply's day
     # or the last one of the day before does, so a root's other sightings need not be joined.
     roots = (
