@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from threadlake.__main__ import all_jobs, main, parse_options
@@ -10,6 +13,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_written_job_list_is_complete():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(all_jobs())
+
+
 def test_options_get_the_types_of_the_parameters():
     options = parse_options(all_jobs()["harvest_feed_answers"], ["output=2023", "gbk=true"])
     assert options == {"output": "2023", "gbk": True}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.concurrency import run_together
+from threadlake.operators.records import BOOKKEEPING, current
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import stage
 
@@ -35,16 +36,18 @@ _OWN_FEATURES = (
 )
 
 
-def describe_answers(answers: DataFrame) -> DataFrame:
-    """Reduce answers to their groups, their ``own`` features and the ``actual`` log upvotes."""
+def describe_answers(records: DataFrame) -> DataFrame:
+    """Return the groups, ``own`` features and ``actual`` log upvotes of answers with a count."""
     features = ", ".join(f"coalesce(CAST({feature} AS DOUBLE), 0)" for feature in _OWN_FEATURES)
-    return answers.selectExpr(
+    described = records.selectExpr(
+        *BOOKKEEPING,
         "answer_id",
         "question_id",
         "nullif(author_id, '0') AS author_id",
         f"array({features}) AS own",
-        "log1p(agree_count) AS actual",
+        "IF(agree_count >= 0, log1p(agree_count), NULL) AS actual",
     )
+    return current(described, "answer_id", *GROUPS, "own", "actual").where("actual IS NOT NULL")
 
 
 @dataclass(frozen=True)

@@ -38,31 +38,36 @@ def answer_links(captures: DataFrame) -> DataFrame:
 
 
 def edit_history(records: DataFrame) -> DataFrame:
-    """Return each run of snapshots with the same body as a version with a period of validity."""
-    snapshots = records.dropna(subset=["answer_id", "body"]).select(
-        "answer_id", "body", *BOOKKEEPING
+    """Return each run of snapshots with the same body as a version with a period of validity.
+
+    Snapshots are sorted and compared by digest; only the start of a version gets its text back.
+    """
+    snapshots = records.dropna(subset=["answer_id", "body"])
+    digests = snapshots.selectExpr(
+        "answer_id", *BOOKKEEPING, "unhex(sha2(body, 256)) AS digest", "length(body) AS size"
     )
     compared = in_order(
-        snapshots, ["answer_id"], BOOKKEEPING, before=previous("body"), remaining=sum_after("1")
-    )
-    changes = compared.where("NOT body <=> before").selectExpr(
-        "* EXCEPT (before)", "CAST(length(body) - length(before) AS BIGINT) AS length_change"
+        stage(digests),
+        ["answer_id"],
+        BOOKKEEPING,
+        before=previous("struct(digest, size)"),
+        remaining=sum_after("1"),
     )
-    return in_order(
-        stage(changes),
+    starts = in_order(
+        compared.where("NOT digest <=> before.digest"),
         ["answer_id"],
         BOOKKEEPING,
         earlier=sum_before("1"),
-        valid_to=following("stored_at"),
-        next_remaining=following("remaining"),
-    ).selectExpr(
+        next_start=following("struct(stored_at, remaining)"),
+    )
+    return starts.join(snapshots.select("record_id", "body"), "record_id").selectExpr(
         "answer_id",
         "CAST(earlier + 1 AS INT) AS version_no",
         "body",
         "stored_at AS valid_from",
-        "valid_to",
-        "remaining - coalesce(next_remaining, -1) AS snapshots",
-        "length_change",
+        "next_start.stored_at AS valid_to",
+        "remaining - coalesce(next_start.remaining, -1) AS snapshots",
+        "CAST(size - before.size AS BIGINT) AS length_change",
     )
 
 

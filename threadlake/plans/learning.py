@@ -24,17 +24,8 @@ def predict_answer_upvotes(
 
     The report gives the test error beside that of always predicting the training mean.
     """
-    columns = (
-        "question_id",
-        "author_id",
-        "title",
-        "body",
-        "published_at",
-        "edited_at",
-        "stored_at",
-    )
-    answers = current_answers(spark, folder, *columns, "agree_count").where("agree_count >= 0")
-    training, test = _hold_out(stage(describe_answers(answers)), "answer_id")
+    answers = describe_answers(read_table(spark, folder, "answer_records"))
+    training, test = _hold_out(stage(answers), "answer_id")
     baseline = training.agg(F.avg("actual")).first()[0]
     with versions.draft(spark, output_folder(spark, output, "upvote-model")) as draft:
         if baseline is None:

@@ -14,7 +14,7 @@ from threadlake.operators.skew import lookup
 from threadlake.sources import versions
 from threadlake.sources.harvest_outputs import STREAMED_ANSWERS, STREAMED_CARDS, RecordStore
 from threadlake.sources.scratch import cached
-from threadlake.streaming.sinks import publish_batch, upsert_into
+from threadlake.streaming.sinks import outside_stream, publish_batch, upsert_into
 
 _REPLY = ("comment_id", "parent_id", "author_name", "body_raw")
 
@@ -37,7 +37,7 @@ def ingest_cards(captures: DataFrame, output: str, runs: DataFrame) -> DataStrea
     requests = runs.select("run_id", "kind", "collection")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with outside_stream(batch, runs.sparkSession) as parsed:
             harvest = harvests.split_listings(parsed, requests)
             _publish_harvest(harvest, STREAMED_CARDS, output, batch_id)
 

@@ -105,8 +105,8 @@ def detect_bursts(records: DataFrame, output: str) -> DataStreamWriter:
 
     def restring(changed: DataFrame, batch_id: int) -> None:
         publish_batch(changed, table, batch_id)
-        logged = versions.read_all(changed.sparkSession, table, changed.schema)
-        newest = versions.read_version(changed.sparkSession, table, batch_id, changed.schema)
+        logged = versions.read_all(records.sparkSession, table, changed.schema)
+        newest = versions.read_version(records.sparkSession, table, batch_id, changed.schema)
         touched = logged.join(newest.select("answer_id").distinct(), "answer_id", "semi")
         slots = latest(touched, ["answer_id", "slot"], [versions.VERSION])
         publish_batch(_bursts(slots), f"{output}/records", batch_id)

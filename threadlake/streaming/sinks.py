@@ -1,11 +1,13 @@
 """Exactly-once output: a batch becomes the table version of the same number, or is skipped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadlake.sources import files, versions
+from threadlake.sources.scratch import Workspace
 
 
 def _write_parquet(rows: DataFrame, path: str) -> None:
@@ -34,3 +36,16 @@ def upsert_into(aggregated: DataFrame, table: str) -> DataStreamWriter:
     """
     writer = aggregated.writeStream.outputMode("update")
     return writer.foreachBatch(lambda changed, batch_id: publish_batch(changed, table, batch_id))
+
+
+@contextmanager
+def outside_stream(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Store a batch for a block, and read it through ``spark`` rather than the stream's session.
+
+    A stateful stream runs without adaptive execution, which is what splits a hot collection over
+    several writers.
+    """
+    with Workspace(spark) as space:
+        path = space.new_path()
+        batch.write.parquet(path)
+        yield spark.read.schema(batch.schema).parquet(path)
