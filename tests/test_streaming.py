@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.expected import JOBS, expected_rows
 from threadlake.plans import streams
 from threadlake.sources import versions
+from threadlake.streaming.copies import drop_copies
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 TABLES = {"stream_keyword_alerts": "answer_records", "stream_comment_bursts": "comment_records"}
@@ -57,3 +58,15 @@ def test_alerts_work_with_more_keywords_than_are_tested_in_place(spark, site, tm
     assert_same_rows(
         rows_of(alerts), expected_rows("stream_keyword_alerts", folder), alerts.columns
     )
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("nullif(id % 3, 0) AS key")
+    rows.write.parquet(f"{tmp_path}/in")
+    unique = drop_copies(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), ["key"])
+    writer = unique.writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").orderBy("key").collect() == [(None,), (1,), (2,)]
+    [state] = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10

@@ -65,7 +65,7 @@ def split_listings(listings: DataFrame, requests: DataFrame) -> Harvest:
     rejects = cards.rejected_cards(listings).selectExpr(
         *_ORIGIN, "pos", "missing_fields AS reasons", "card_html AS content"
     )
-    records = cards.complete_cards(_requested(listings, requests))
+    records = _requested(cards.complete_cards(listings), requests)
     return Harvest(_in_collection(records, "subject_id"), _requested(rejects, requests, "semi"))
 
 

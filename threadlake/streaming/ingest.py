@@ -14,6 +14,7 @@ from threadlake.operators.skew import lookup
 from threadlake.sources import versions
 from threadlake.sources.harvest_outputs import STREAMED_ANSWERS, STREAMED_CARDS, RecordStore
 from threadlake.sources.scratch import cached
+from threadlake.streaming.copies import drop_copies
 from threadlake.streaming.sinks import outside_stream, publish_batch, upsert_into
 
 _REPLY = ("comment_id", "parent_id", "author_name", "body_raw")
@@ -41,7 +42,8 @@ def ingest_cards(captures: DataFrame, output: str, runs: DataFrame) -> DataStrea
             harvest = harvests.split_listings(parsed, requests)
             _publish_harvest(harvest, STREAMED_CARDS, output, batch_id)
 
-    return pages.once_per_capture(cards.listing_pages(captures)).writeStream.foreachBatch(store)
+    listings = drop_copies(cards.listing_pages(captures), ["capture_id"])
+    return listings.writeStream.foreachBatch(store)
 
 
 def ingest_comments(captures: DataFrame, output: str) -> DataStreamWriter:
@@ -50,7 +52,7 @@ def ingest_comments(captures: DataFrame, output: str) -> DataStreamWriter:
     return (
         comments.select("kind", "subject_id", *pages.COMMENT_FIELDS)
         .withColumn("digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
-        .dropDuplicates(["digest"])
+        .transform(drop_copies, ["digest"])
         .drop("digest")
         .writeStream.format("parquet")
         .option("path", f"{output}/records")
@@ -84,7 +86,7 @@ def attach_replies(captures: DataFrame, output: str) -> DataStreamWriter:
     log = f"{output}/sightings"
 
     def attach(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.sortWithinPartitions("day"), log, batch_id)
+        publish_batch(batch.distinct().sortWithinPartitions("day"), log, batch_id)
         logged = versions.read_all(batch.sparkSession, log, batch.schema)
         arrived = versions.read_version(batch.sparkSession, log, batch_id, batch.schema)
         publish_batch(_newly_attached(logged, arrived, batch_id), f"{output}/records", batch_id)

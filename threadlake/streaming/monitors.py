@@ -8,6 +8,7 @@ from threadlake.operators import cards, pages
 from threadlake.operators.keywords import match_keywords
 from threadlake.operators.records import BOOKKEEPING, latest
 from threadlake.sources import versions
+from threadlake.streaming.copies import drop_copies
 from threadlake.streaming.sinks import publish_batch, upsert_into
 
 BURST_GAP_MINUTES = 30
@@ -33,7 +34,7 @@ def track_runs(captures: DataFrame, output: str) -> DataStreamWriter:
             "declared",
             *pages.FETCH_ORDER,
         )
-        .dropDuplicates(["run_id", "page", "answer_id"])
+        .transform(drop_copies, ["run_id", "page", "answer_id"])
     )
     progress = (
         facts.groupBy("run_id")
@@ -58,7 +59,7 @@ def watch_page_health(captures: DataFrame, output: str) -> DataStreamWriter:
     """
     parsed = pages.parse_pages(captures.where(F.col("kind").isin(*pages.JSON_KINDS)))
     health = (
-        pages.once_per_capture(parsed.select("kind", "status", *pages.FETCH_ORDER))
+        drop_copies(parsed.select("kind", "status", *pages.FETCH_ORDER), ["capture_id"])
         .groupBy("kind", F.window("fetched_at", "1 hour", "30 minutes"))
         .agg(
             F.count("*").alias("pages_fetched"),
@@ -114,7 +115,7 @@ def detect_bursts(records: DataFrame, output: str) -> DataStreamWriter:
     slots = (
         records.select(*event)
         .dropna()
-        .distinct()
+        .transform(drop_copies, event)
         .groupBy(
             "answer_id", F.window("published_at", f"{BURST_GAP_MINUTES} minutes").alias("slot")
         )
