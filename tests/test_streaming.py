@@ -1,11 +1,13 @@
 """Streams give the same result whatever the batch borders, and when a batch is run again."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_site
+from tests.builders import answer
 from tests.compare import assert_same_rows, rows_of
 from tests.expected import JOBS, expected_rows
 from threadlake.plans import streams
@@ -70,3 +72,17 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/out").orderBy("key").collect() == [(None,), (1,), (2,)]
     [state] = query.lastProgress["stateOperators"]
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
+def test_a_replayed_output_carries_on_live_even_with_very_old_files(spark, site, tmp_path):
+    site.paged(1, "feed", "1", [[answer(number)] for number in range(10)])
+    history, output = site.write(tmp_path / "history"), f"{tmp_path}/out"
+    assert streams.stream_answer_upsert(spark, history, output).count() == 10
+
+    site.rows["captures"].clear()
+    site.paged(2, "feed", "1", [[answer(9), answer(10)]])
+    late = tmp_path / "live/captures.parquet/late.parquet"
+    late.parent.mkdir(parents=True)
+    pq.write_table(site.table("captures"), late)
+    os.utime(late, (0, late.stat().st_mtime - 90 * 86_400))
+    assert streams.stream_answer_upsert(spark, f"{tmp_path}/live", output, False).count() == 11

@@ -39,15 +39,15 @@ def run_available(
 ) -> None:
     """Process the Parquet files in ``inbox`` that ``<output>/_checkpoint`` has not seen, and stop.
 
-    A backlog is worked off in batches of bounded size, which also bounds how many rows of a hot
-    key one task gets at a time.
+    A backlog is worked off in batches of ``files_per_batch``, or else of a size that suits the
+    cluster. ``partitions`` is the number of state partitions, which only the first start can set.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark silently skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_CORE_AND_BATCH)
+        reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
     writer = job(reader.parquet(inbox), output).trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     with temporarily(spark, unset | {SHUFFLE_PARTITIONS: partitions or shuffle_partitions(spark)}):
@@ -67,8 +67,9 @@ def replay(archive: DataFrame, job: StreamJob, output: str) -> None:
     spark = archive.sparkSession
     if files.exists(spark, f"{output}/_checkpoint"):
         raise FileExistsError(f"{output} already belongs to a stream; replay into a new folder")
+    size = estimated_bytes(archive)
     # A stream keeps its number of state partitions for good, and each costs files in every batch.
-    needed = max(2, math.ceil(estimated_bytes(archive) / _ARCHIVE_BYTES_PER_PARTITION))
+    needed = max(2, math.ceil(size / _ARCHIVE_BYTES_PER_PARTITION))
     partitions = min(needed, shuffle_partitions(spark))
     with Workspace(spark) as space:
         waiting, inbox = space.new_path(), space.new_path()
@@ -77,8 +78,14 @@ def replay(archive: DataFrame, job: StreamJob, output: str) -> None:
         if not files.children(spark, waiting):
             archive.write.parquet(f"{waiting}/empty")
         names = files.children(spark, waiting)
-        per_batch = max(len(files.children(spark, f"{waiting}/{name}")) for name in names)
+        per_batch = None
+        if size < _DELIVERIES * _batch_bytes(spark):
+            per_batch = max(len(files.children(spark, f"{waiting}/{name}")) for name in names)
         for arrivals in filter(None, (names[:-1], names[-1:])):
             for name in arrivals:
                 files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             run_available(spark, job, inbox, archive.schema, output, per_batch, partitions)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
