@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from threadlake.sources.scratch import cached
 
+# Inferring themes takes far more work per byte than Spark assumes when it sizes partitions.
+BYTES_WORTH_A_TASK = 100_000
+
 # The model is a table of themes by terms, so a fixed vocabulary keeps it small for any corpus.
 _VOCABULARY = 4_000
 # There is no list of stop words; a term in more than this share of the texts is treated as one.
@@ -50,14 +53,13 @@ def fit_themes(texts: DataFrame, count: int, seed: int = 0) -> PipelineModel | N
 def typical_terms(model: PipelineModel) -> DataFrame:
     """Return one row per ``theme`` with its most typical terms and their weights."""
     vectorizer, allocation = model.stages
-    themes = allocation.describeTopics(_TYPICAL_TERMS)
-    vocabulary = vectorizer.vocabulary
-    described = [
-        (theme, [vocabulary[index] for index in indexes], weights)
-        for theme, indexes, weights in themes.collect()
-    ]
-    schema = "theme INT, theme_terms ARRAY<STRING>, term_weights ARRAY<DOUBLE>"
-    return themes.sparkSession.createDataFrame(described, schema)
+    # Terms hold no spaces, and one literal is much cheaper to build than thousands.
+    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
+    return allocation.describeTopics(_TYPICAL_TERMS).select(
+        F.col("topic").alias("theme"),
+        F.transform("termIndices", lambda index: F.get(vocabulary, index)).alias("theme_terms"),
+        F.col("termWeights").alias("term_weights"),
+    )
 
 
 def assign_themes(texts: DataFrame, model: PipelineModel) -> DataFrame:

@@ -11,9 +11,9 @@ from threadlake.models.upvotes import UpvoteModel, describe_answers
 from threadlake.operators.records import current
 from threadlake.operators.skew import lookup
 from threadlake.plans.current import current_answers
-from threadlake.settings import shuffle_partitions
 from threadlake.sources import versions
 from threadlake.sources.scratch import output_folder, stage
+from threadlake.sources.sizes import spread
 from threadlake.sources.tables import read_table
 
 
@@ -121,9 +121,8 @@ def discover_answer_themes(
     lists every theme's terms and weights.
     """
     answers = current_answers(spark, folder, "question_id", "body")
-    # Texts take far more work per byte than Spark assumes when it merges small partitions.
-    answers = answers.repartition(shuffle_partitions(spark))
     texts = stage(answers.withColumn("terms", character_pairs("body")).drop("body"))
+    texts = spread(texts, themes.BYTES_WORTH_A_TASK)
     model = themes.fit_themes(texts, count)
     if model is None:
         return texts.selectExpr(

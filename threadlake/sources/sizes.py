@@ -1,6 +1,11 @@
-"""The optimizer's view of how large a frame is, which PySpark does not expose publicly."""
+"""Decisions that depend on how large a frame is. PySpark has no public API for that size."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadlake.sources import files
+
+_USUAL_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -12,3 +17,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread(table: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Make sure that costly work on a Parquet table is shared among the cores.
+
+    A row group is always read by a single task. Only a modest table with too few of them is
+    shuffled to make up for that; any other is worked on where it is read.
+    """
+    spark, size = table.sparkSession, estimated_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+    if tasks < 2 or size > tasks * _USUAL_ROW_GROUP_BYTES:
+        return table
+    parts = table.inputFiles()
+    if len(parts) >= tasks or sum(files.row_groups(spark, part) for part in parts) >= tasks:
+        return table
+    return table.repartition(tasks, F.col("_metadata.row_index"))

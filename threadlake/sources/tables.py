@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.sources import files
-from threadlake.sources.sizes import estimated_bytes
+from threadlake.sources.sizes import spread
 
-_BYTES_WORTH_A_TASK = 750_000
-_USUAL_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_PARSING_TASK = 750_000
 
 SCHEMAS = {
     # One fetched page per row. Rows with the same capture_id are copies.
@@ -67,20 +65,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to parse, making sure that the cores share the work.
-
-    A row group is always read by a single task. Only a modest table with too few of them is
-    shuffled to make up for that; any other is parsed where it is read.
-    """
-    rows = read_table(spark, folder, name)
-    size = estimated_bytes(rows)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size > tasks * _USUAL_ROW_GROUP_BYTES:
-        return rows
-    parts = rows.inputFiles()
-    if len(parts) >= tasks or sum(files.row_groups(spark, part) for part in parts) >= tasks:
-        return rows
-    return rows.repartition(tasks, F.col("_metadata.row_index"))
+    """Read a table whose rows are costly to parse, making sure that the cores share the work."""
+    return spread(read_table(spark, folder, name), _BYTES_WORTH_A_PARSING_TASK)
 
 
 def read_captures(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
