@@ -60,3 +60,10 @@ def test_a_caller_supplies_their_own_layout(spark, site, tmp_path):
     layout = Layout("li", [Field("price", "b.price")])
     found = extraction.extract_custom_layout(spark, site.write(tmp_path), layout, "shop")
     assert found.orderBy("pos").collect() == [(1, 0, "9"), (1, 1, None)]
+
+
+def test_a_custom_field_may_share_its_name_with_a_capture_column(spark, site, tmp_path):
+    site.capture(1, "shop", "1", '<li><a href="/item">buy</a></li>')
+    layout = Layout("li", [Field("url", "a", "href")])
+    found = extraction.extract_custom_layout(spark, site.write(tmp_path), layout, "shop")
+    assert found.collect() == [(1, 0, "/item")]

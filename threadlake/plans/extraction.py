@@ -84,7 +84,8 @@ def extract_custom_layout(
 
     There is a row per card, complete or not. An absent element or attribute gives null.
     """
-    found = cards.split_cards(cards.custom_pages(read_captures(spark, folder, kind), layout))
+    captures = read_captures(spark, folder, kind).select("capture_id", "payload")
+    found = cards.split_cards(cards.custom_pages(captures, layout))
     return found.select("capture_id", "pos", *(field.name for field in layout.fields)).distinct()
 
 
