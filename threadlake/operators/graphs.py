@@ -12,13 +12,12 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from threadlake.operators.skew import lookup
 from threadlake.settings import group_rows
 from threadlake.sources.scratch import Workspace, stage
 
-_STARS = pa.schema({"node": pa.string(), "leader": pa.string()})
 _HOPS = pa.schema({"node": pa.string(), "hops": pa.int32()})
 # The PageRank steps between two writes share one shuffle of the edges.
 _STEPS_PER_WRITE = 4
@@ -80,21 +79,26 @@ def climb_to_top(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return ``(node, leader)`` for undirected ``edges(source, target)`` between text ids.
+    """Return ``(node, leader)`` for undirected ``edges(source, target)``.
 
     The leader is the smallest node of the component, and has no row of its own. This alternates
-    the large-star and small-star steps of Kiveris et al. (2014). In between, each task merges the
-    edges it holds, which saves most iterations.
+    the large-star and small-star steps of Kiveris et al. (2014). In between, each task merges a
+    bounded block of edges, which saves most iterations.
     """
     links = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS leader"
     )
+    schema, block = to_arrow_schema(links.schema), group_rows(edges.sparkSession)
     with Workspace(edges.sparkSession) as space:
         while True:
-            links = space.stage(_per_block(links.distinct(), _merge_block, _STARS).distinct())
+            links, count = space.stage_measured(links, F.count("*"))
+            if count <= block:
+                return stage(_per_block(links.coalesce(1), _merge_block, schema))
+            blocks = links.repartition(-(-count // block), "node")
+            links = space.stage(_per_block(blocks, _merge_block, schema).distinct())
             if _are_stars(links):
                 return stage(links)
-            links = _small_star(space.stage(_large_star(links)))
+            links = _small_star(space.stage(_large_star(links))).distinct()
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlake.settings import group_rows
 from threadlake.sources.scratch import stage
-from threadlake.sources.sizes import fits_broadcast
+from threadlake.sources.sizes import fits_broadcast, is_stored
 
 # Bounds the broadcast of hot keys. A key that misses the list has under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
@@ -25,6 +25,7 @@ def lookup(
     how: str = "inner",
     *,
     salt_by: Sequence[str],
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
@@ -32,6 +33,9 @@ def lookup(
     rows of each hot key, and those with a null key, are dealt out over tasks by the hash of
     ``salt_by``, and only the hot keys' table rows are copied to meet them. The salt is
     deterministic, so retried tasks agree. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+
+    ``rows`` are computed once. Hot keys are taken from ``key_counts``, which has one row per key
+    with its rough ``count``. Without it ``rows`` are counted, and first stored unless they are.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
@@ -40,9 +44,13 @@ def lookup(
         return rows.join(F.broadcast(table), on, how)
     if fits_broadcast(rows):
         return rows.join(table, on, how)
-    salts = f"CAST(least(ceil(count / {group_rows(rows.sparkSession)}), {_MAX_SALTS}) AS INT)"
+    if key_counts is None:
+        rows = rows if is_stored(rows) else stage(rows)
+        key_counts = rows.groupBy(*on).count()
+    limit = group_rows(rows.sparkSession)
+    salts = f"CAST(least(ceil(count / {limit}), {_MAX_SALTS}) AS INT)"
     hot = F.broadcast(
-        _oversized_keys(rows, on)
+        key_counts.where(f"count > {limit}")
         .orderBy(F.desc("count"), *on)
         .limit(_MAX_HOT_KEYS)
         .select(*on, F.expr(salts).alias("_salts"))

@@ -67,11 +67,20 @@ _lasting: dict[str, Workspace] = {}
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the application ends."""
-    folder = shared_folder(rows.sparkSession)
+    return _lasting_workspace(rows.sparkSession).stage(rows)
+
+
+def lasting_path(spark: SparkSession) -> str:
+    """Return an unused path in the shared folder that is removed when the application ends."""
+    return _lasting_workspace(spark).new_path()
+
+
+def _lasting_workspace(spark: SparkSession) -> Workspace:
+    folder = shared_folder(spark)
     if folder not in _lasting:
-        _lasting[folder] = space = Workspace(rows.sparkSession)
+        _lasting[folder] = space = Workspace(spark)
         space.folder.remove_at_exit()
-    return _lasting[folder].stage(rows)
+    return _lasting[folder]
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadlake.sources import files
 
 _USUAL_ROW_GROUP_BYTES = 128 * 2**20
+_SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation", "InMemoryRelation", "LocalRelation"}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,6 +20,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Tell whether a frame only selects from stored tables, so that reading it twice is cheap."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    for step in steps:
+        if step.nodeName() not in _SCAN_STEPS:
+            return False
+        below = step.children()
+        steps.extend(below.apply(index) for index in range(below.size()))
+    return True
+
+
 def spread(table: DataFrame, bytes_per_task: int) -> DataFrame:
     """Make sure that costly work on a Parquet table is shared among the cores.
 

@@ -43,6 +43,10 @@ SCHEMAS = {
     "export_files": """
         file_id BIGINT, file_name STRING, kind STRING, subject_id STRING,
         written_at TIMESTAMP_NTZ, content STRING""",
+    # Listings with broken markup, which belong to no run.
+    "damaged_listings": """
+        capture_id BIGINT, kind STRING, subject_id STRING, url STRING, fetched_at TIMESTAMP_NTZ,
+        payload STRING""",
     # The first-page address of each kind of capture; one row per kind.
     "url_templates": "kind STRING, url_template STRING",
     # Saved searches.
