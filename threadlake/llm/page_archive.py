@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.llm.warc_format import labelled_digest
-from threadlake.llm.warc_source import register_warc
+from threadlake.llm.warc_source import read_warc, register_warc
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import Workspace
 
@@ -66,13 +66,10 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     def digest(payloads: pa.Array) -> pa.Array:
         return pa.array([labelled_digest(payload.as_buffer()) for payload in payloads], pa.string())
 
-    register_warc(spark)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    records = spark.read.format("warc").option("bytesPerPartition", partition_bytes).load(path)
     stored = F.col("record_type") == "response"
     declared = F.regexp_extract("http_headers", r"(?im)^Content-Length: *(\d+)", 1).try_cast("long")
     labelled = F.when(stored, digest("payload")).otherwise(F.col("payload_digest"))
-    return records.where("record_type IN ('response', 'revisit')").select(
+    return read_warc(spark, path, "record_type IN ('response', 'revisit')").select(
         _page_id("record_id").alias("page_id"),
         F.col("target_uri").alias("url"),
         "record_type",

@@ -55,37 +55,39 @@ def read_records(
     gzip members that state their size; in any other gzip stream they must be inflated to find the
     next record, but are not kept. A damaged or cut-off record raises an error.
     """
-    for headers, stream in _headers(file):
-        length = int(headers["content-length"])
+    for headers, read_block in _headers(file):
         if wanted(headers):
-            block = stream.read(length) if with_blocks else None
+            length = int(headers["content-length"])
+            block = read_block(length) if with_blocks else None
             if with_blocks and len(block) < length:
                 raise EOFError("the archive ends inside a record")
             yield Record(headers, block)
 
 
-def _headers(file: BinaryIO) -> Iterator[tuple[dict[str, str], BinaryIO]]:
-    """Yield each record's header fields with a stream that stands at the start of its block."""
+def _headers(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[int], bytes]]]:
+    """Yield each record's header fields, with a function that reads its block."""
     start, size = 0, file.seek(0, io.SEEK_END)
     while start < size:
         file.seek(start)
         lead = file.read(_MEMBER_HEADER_BYTES)
         if lead[:4] != _SIZED_MEMBER[:4] or lead[10:16] != _SIZED_MEMBER[10:]:
             file.seek(start)
-            yield from _consecutive(gzip.GzipFile(fileobj=file) if lead[:2] == b"\x1f\x8b" else file)
+            compressed = lead[:2] == _SIZED_MEMBER[:2]
+            yield from _consecutive(gzip.GzipFile(fileobj=file, mode="rb") if compressed else file)
             return
-        length, _ = struct.unpack("<II", lead[len(_SIZED_MEMBER) :])
+        length = int.from_bytes(lead[16:20], "little")
         if not _MEMBER_HEADER_BYTES < length <= size - start:
             raise EOFError("the archive ends inside a record")
         member = io.BufferedReader(_Inflater(file), _INFLATED_AT_ONCE)
-        yield _read_header(member), member
+        # Reading a member to its end verifies its checksum.
+        yield _read_header(member), lambda block_bytes: member.read()[:block_bytes]
         start += length
 
 
-def _consecutive(stream: BinaryIO) -> Iterator[tuple[dict[str, str], BinaryIO]]:
+def _consecutive(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[int], bytes]]]:
     while headers := _read_header(stream):
         end = stream.tell() + int(headers["content-length"])
-        yield headers, stream
+        yield headers, stream.read
         stream.seek(end)
         if stream.readline(2) not in (b"\r\n", b"\n"):
             raise EOFError("a record is not as long as it says")
@@ -113,18 +115,21 @@ def _read_header(stream: BinaryIO) -> dict[str, str]:
 
 
 class _Inflater(io.RawIOBase):
-    """Inflates a deflate stream only as far as it is read."""
+    """Inflates the body of a gzip member only as far as it is read."""
 
     def __init__(self, source: BinaryIO):
-        self._source, self._state = source, zlib.decompressobj(-zlib.MAX_WBITS)
+        self._source, self._state = source, zlib.decompressobj(zlib.MAX_WBITS | 16)
+        self._state.decompress(_SIZED_MEMBER.ljust(_MEMBER_HEADER_BYTES))
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        inflated, deflated = b"", True
-        while deflated and not inflated and not self._state.eof:
+        inflated = b""
+        while not inflated and not self._state.eof:
             deflated = self._state.unconsumed_tail or self._source.read(len(buffer))
+            if not deflated:
+                raise EOFError("the archive ends inside a record")
             inflated = self._state.decompress(deflated, len(buffer))
         buffer[: len(inflated)] = inflated
         return len(inflated)

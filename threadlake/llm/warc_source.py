@@ -1,6 +1,6 @@
 """The ``warc`` data source: web archives as a table with one row per record.
 
-After ``register_warc(spark)``, use ``spark.read.format("warc").load(path)`` and
+Read with ``read_warc``, and after ``register_warc(spark)`` write with
 ``rows.write.format("warc").mode("append").save(path)``. Tasks open files through PyArrow, so the
 path may be local, on HDFS or in an object store.
 
@@ -12,12 +12,14 @@ import io
 import operator
 import os
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,11 +64,30 @@ _FILE_BYTES = 128 * 2**20
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make the ``warc`` format known to a session, and let Spark push filters to Python sources."""
+    """Make the ``warc`` format known to a session, and let Spark push filters to Python sources.
+
+    The session also becomes the thread's active one, which is where Spark looks such sources up.
+    """
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """Read the records of a file or folder that meet ``where``, which is pushed to the reader.
+
+    A damaged archive fails the read and is named; an empty file or folder has no records.
+    """
+    register_warc(spark)
+    size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    records = spark.read.format("warc").option("bytesPerPartition", size).options(**options)
+    # Spark keeps one Python reader per load, so filters pushed for one use of the frame would also
+    # apply to its other uses. No filter is pushed past an observation.
+    return records.load(path).where(where).observe(f"warc-{uuid.uuid4().hex}", F.count("*"))
+
+
 class WarcDataSource(datasource.DataSource):
     """Reads a WARC file or a folder of them, and appends files to a folder."""
 
@@ -148,7 +169,7 @@ class WarcReader(datasource.DataSourceReader):
                         head, _, row["payload"] = block.partition(b"\r\n\r\n")
                         row["http_headers"] = head.decode("latin-1")
                     yield row
-            except (ValueError, EOFError) as error:
+            except (ValueError, EOFError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
 
@@ -211,7 +232,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
             block = row["http_headers"].encode("latin-1", "replace") + b"\r\n\r\n" + block
         fields = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
         usual = {name.lower() for name in (*fields, "Content-Length")}
-        fields |= {name: value for name, value in row.get("headers") or () if name.lower() not in usual}
+        fields.update(field for field in row.get("headers") or () if field[0].lower() not in usual)
         record = warc_format.record_bytes(fields, block)
         return warc_format.gzip_member(record) if self.compressed else record
 
