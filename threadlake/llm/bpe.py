@@ -97,7 +97,9 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     )
     joined = exploded.join(F.broadcast(encoded.sparkSession.createDataFrame(tokens)), "id", "left")
     pieces = joined.selectExpr(
-        "IF(position > 0, NULL, others) AS others", "decoded", "coalesce(position, 0) AS position"
+        "IF(position > 0, NULL, others) AS others",
+        "IF(position IS NULL, X'', decoded) AS decoded",
+        "coalesce(position, 0) AS position",
     )
     whole = pieces.mapInArrow(_concatenate, pieces.drop("position").schema.toNullable())
     return whole.select(*(f"others.{name}" for name in others), "decoded")
