@@ -3,7 +3,7 @@
 Vectors are rotated so that the dimensions that differ most come first. After the leading ones, the
 rest of a product is at most the product of the two suffix norms, and a pair is given up as soon as
 that cannot lift it to the threshold. No link is lost. Work grows with the square of a label's
-distinct vectors, but is spread over bounded tiles, and only counts and a spanning forest leave them.
+distinct vectors, but is spread over bounded tiles, which emit only counts and a spanning forest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,7 +30,7 @@ _ROUNDING = 1e-9
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.98, tile_rows: int = 4096
 ) -> DataFrame:
-    """Link ``embeddings(vec_id, embedding, label)`` with equal labels and a cosine of ``threshold``.
+    """Link ``embeddings(vec_id, embedding, label)`` of one label from a cosine of ``threshold``.
 
     Returns ``(vec_id, n_links, component_id, kept)``: the number of vectors linked directly, the
     smallest id that links lead to, and whether that is the vector's own. ``tile_rows`` bounds the
@@ -73,8 +73,9 @@ def near_duplicate_vectors(
             .join(leaders, "node", "left")
             .where("count > 1 OR n_links > 0")
         )
-        ids = vectors.select("vec_id", "fingerprint")
-        judged = lookup(ids, outcomes, ["fingerprint"], "left", salt_by=["vec_id"], key_counts=outcomes)
+        judged = lookup(
+            vectors, outcomes, ["fingerprint"], "left", salt_by=["vec_id"], key_counts=outcomes
+        )
         return stage(
             judged.selectExpr(
                 "vec_id",
@@ -86,7 +87,7 @@ def near_duplicate_vectors(
 
 
 def _principal_axes(distinct: DataFrame, groups: DataFrame) -> np.ndarray:
-    """Return, as columns, the axes of all directions of the commonest length by falling variance."""
+    """Return, as columns, the axes of the vectors of the commonest length, widest first."""
     lengths = groups.where(F.col("dims") <= MAX_ROTATED_DIMS).groupBy("dims").sum("count")
     commonest = lengths.orderBy(F.desc("sum(count)"), "dims").first()
     if commonest is None:
@@ -94,7 +95,7 @@ def _principal_axes(distinct: DataFrame, groups: DataFrame) -> np.ndarray:
     dims = commonest["dims"]
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With a 1 after each direction, one product holds the second moments, the sum and the count.
+        # With a 1 after each direction, one product holds second moments, sum and count.
         moments = np.zeros((dims + 1, dims + 1))
         for batch in filter(len, batches):
             rows = np.insert(directions_of(as_matrix(batch["embedding"])), dims, 1, axis=1)
@@ -119,7 +120,8 @@ def _compare_tiles(
         np.add.at(n_links, one, copies[other])
         np.add.at(n_links, other, copies[one])
         leaders = _united(leaders, one, other)
-    return pa.table({"node": nodes, "n_links": n_links, "leader": nodes[leaders]}).filter(n_links > 0)
+    outcome = pa.table({"node": nodes, "n_links": n_links, "leader": nodes[leaders]})
+    return outcome.filter(n_links > 0)
 
 
 def _links(
@@ -129,8 +131,8 @@ def _links(
     dims, norms, turned = vectors.shape[1], norms_of(vectors), directions_of(vectors)
     if dims == len(rotation):
         turned = turned @ rotation
-    cuts = [cut for step in range(32) if (cut := _LEADING_DIMS << step) < dims]
-    steps = [(turned[:, start:end], norms_of(turned[:, end:])) for start, end in pairwise([0, *cuts])]
+    cuts = [0, *(cut for step in range(32) if (cut := _LEADING_DIMS << step) < dims)]
+    steps = [(turned[:, start:end], norms_of(turned[:, end:])) for start, end in pairwise(cuts)]
     askers, answerers = np.flatnonzero(low), np.flatnonzero(high)
     for start in range(0, len(askers), _ROWS_AT_ONCE):
         left = askers[start : start + _ROWS_AT_ONCE]
@@ -141,7 +143,8 @@ def _links(
             products += part[left] @ part[right].T
             alive &= products + np.outer(rest[left], rest[right]) >= threshold - _ROUNDING
             open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
-            left, right, kept = left[open_rows], right[open_columns], np.ix_(open_rows, open_columns)
+            left, right = left[open_rows], right[open_columns]
+            kept = np.ix_(open_rows, open_columns)
             products, alive = products[kept], alive[kept]
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         one, other = np.nonzero(alive & (cosines >= threshold))

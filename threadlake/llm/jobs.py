@@ -36,10 +36,11 @@ def embedding_neighbours(spark: SparkSession, folder: str, every: int = 50) -> D
 
 
 def pii_report(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's identifiers as ``kind:start:end``, and count and digest the plain ones."""
+    """List each document's identifiers as ``kind:start:end``; count and digest plain ones."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
 
     found = pii.find_pii(read_corpus_table(spark, folder, "documents"))
     return found.selectExpr("doc_id", "pii", "filter(pii, s -> NOT s.disguised) AS plain").select(

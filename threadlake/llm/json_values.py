@@ -1,7 +1,6 @@
 """Strict parsing, canonical writing and schema checks for the JSON arguments of tool calls."""
 
 import json
-import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
@@ -47,7 +46,9 @@ def parse_strictly(text: str) -> object:
 
 def canonical(value: object) -> str:
     """Write JSON with keys in code-point order, no spaces, and only the escapes that it needs."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return json.dumps(
+        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
+    )
 
 
 def check_schema(schema: Mapping | bool) -> None:
@@ -82,7 +83,8 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        for key in sorted(schema.get("required", ()) - value.keys()):
+            yield f"{path}.{key}: required"
         for key in sorted(value):
             rule = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], rule, f"{path}.{key}")
@@ -101,4 +103,4 @@ def _object(pairs: list[tuple[str, object]]) -> dict:
 
 def _number(text: str) -> int | float:
     number = float(text)
-    return int(number) if math.isfinite(number) and number.is_integer() and abs(number) < 2**53 else number
+    return int(number) if number.is_integer() and abs(number) < 2**53 else number

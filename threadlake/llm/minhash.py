@@ -231,7 +231,7 @@ class _LinkSearch:
         return meet_tiles(members.withColumn("tile", tile), partners)
 
     def _candidates(self, meetings: DataFrame, partners: int) -> tuple[DataFrame, int]:
-        """Pick up to ``partners`` possible links per document; also return the most that one got."""
+        """Pick up to ``partners`` possible links per document, and say the most that one got."""
         percent = self.percent
 
         def screen(batches):

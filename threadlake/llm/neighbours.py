@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine, from stable projections in a kd-tree (Sun et al., 2014).
+"""Approximate nearest neighbours from stable projections in a kd-tree (Sun et al., 2014).
 
 Directions are projected onto a few Gaussian axes. A pair's squared distance there, divided by its
 true one, follows a chi-square law. A query therefore verifies points from the nearest projection
@@ -23,6 +23,7 @@ from threadlake.llm.batches import cut_lists
 from threadlake.llm.kdtree import KdTree
 from threadlake.llm.tiles import tile_count
 from threadlake.llm.vectors import as_matrix, checked_vectors, directions_of, norms_of
+from threadlake.operators.records import first_per_group
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import Workspace, stage
 
@@ -46,14 +47,15 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Search ``embeddings(vec_id, embedding)`` for each of ``queries(vec_id, embedding)``.
 
-    Returns ``(query_id, rank, vec_id, score)``: the ``k`` largest cosines found, or all if there are
-    fewer, exact and with ties going to the smaller id. A query never finds its own id. Each true
-    neighbour is found with a chance of at least ``confidence``. Every row is indexed; only the top
-    of the tree is fitted to a sample, of at most ``sample_rows``. A task takes about ``cell_rows``
-    points and as many queries, and fuller cells are split into shards.
+    Returns ``(query_id, rank, vec_id, score)``: the ``k`` largest cosines found, or all if there
+    are fewer, exact and with ties going to the smaller id. A query never finds its own id. Each
+    true neighbour is found with a chance of at least ``confidence``. All rows are searched; only
+    the top of the tree is fitted to a sample, of at most ``sample_rows``. A task takes about
+    ``cell_rows`` points and as many queries, and fuller cells are split into shards.
 
     Rows without an id or a direction take no part, and a repeated id counts once (see
-    ``vectors.checked_vectors``). Only vectors of one length are compared. Other columns are ignored.
+    ``vectors.checked_vectors``). Only vectors of the same length are compared. Other columns are
+    ignored.
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("expected k >= 1 and 0 < confidence < 1")
@@ -64,7 +66,8 @@ def nearest_neighbours(
     with Workspace(embeddings.sparkSession) as space:
         points, count = space.stage_measured(search.project(candidates), F.count("*"))
         sample = points.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("point").toArrow()
-        top = KdTree(search.points_of(sample["point"]), depth=(max(count - 1, 0) // cell_rows).bit_length())
+        depth = (max(count - 1, 0) // cell_rows).bit_length()
+        top = KdTree(search.points_of(sample["point"]), depth)
 
         @F.arrow_udf("bigint")
         def home(points: pa.Array) -> pa.Array:
@@ -83,9 +86,11 @@ def nearest_neighbours(
         index = lookup(points, shards, _CELL, salt_by=["vec_id"], key_counts=cells)
         index = index.withColumn("shard", own_shard)
 
-        asked = space.stage(search.project(checked_vectors(queries)).withColumn("cell", home("point")))
-        at_home = lookup(asked, shards, _CELL, salt_by=["vec_id"]).withColumn("shard", own_shard)
-        first = space.stage(_visit(search, index, at_home.withColumn("floor", F.lit(-math.inf)), space))
+        asked = search.project(checked_vectors(queries))
+        asked = space.stage(asked.withColumn("cell", home("point")))
+        at_home = lookup(asked, shards, _CELL, salt_by=["vec_id"])
+        at_home = at_home.withColumns({"shard": own_shard, "floor": F.lit(-math.inf)})
+        first = space.stage(_visit(search, index, at_home, space))
 
         kth_best = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best)
@@ -100,10 +105,9 @@ def nearest_neighbours(
             .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
             .where((F.col("cell") != F.col("home")) | (F.col("shard") != own_shard))
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         found = first.union(_visit(search, index, further, space))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return stage(ranked.where(F.col("rank") <= k))
+        best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return stage(best.selectExpr("query_id", "place AS rank", "vec_id", "score"))
 
 
 def chi_square_quantile(chance: float, degrees: int) -> float:
@@ -164,10 +168,10 @@ class _Search:
         norms = norms_of(vectors)
         tree = KdTree(self.points_of(shard["point"]), (len(shard) // _LEAF_POINTS).bit_length())
         query_ids, asked = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
-        details = asked, norms_of(asked), self.points_of(queries["point"]), queries["floor"].to_numpy()
+        details = asked, self.points_of(queries["point"]), queries["floor"].to_numpy()
 
-        def best_for(query_id: int, vector: np.ndarray, norm: float, point: np.ndarray, floor: float):
-            best, scores = np.empty(0, np.int64), np.empty(0)
+        def best_for(query_id: int, vector: np.ndarray, point: np.ndarray, floor: float) -> tuple:
+            best, scores, norm = np.empty(0, np.int64), np.empty(0), norms_of(vector[None])
             for members, distances, frontier in _in_batches(tree.nearest_first(point)):
                 members = members[(distances <= self.radius(floor)) & (ids[members] != query_id)]
                 cosines = (vectors[members] * vector).sum(axis=1) / (norms[members] * norm)

@@ -26,9 +26,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
-)
+_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+_SPANS = pa.list_(pa.struct(_FIELDS))
 
 
 class Span(NamedTuple):

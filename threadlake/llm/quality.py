@@ -196,7 +196,8 @@ def _scorer(model: QualityModel):
         scores = np.zeros(len(texts))
         for start, end in chunk_ranges(texts):
             words = split_words(texts[start:end])
-            lengths, weights = np.diff(words.bounds), model.weights[_features(words, _traits(words))]
+            lengths = np.diff(words.bounds)
+            weights = model.weights[_features(words, _traits(words))]
             sums = np.bincount(owners_of(words.bounds), weights.sum(axis=0), len(lengths))
             margins = model.labels.prior_odds + sums / (lengths + _SMOOTHING_WORDS)
             scores[start:end] = _logistic(margins) * (lengths > 0)
@@ -269,7 +270,7 @@ def _examples(sample: DataFrame, labellers: Sequence[Labeller], labels: LabelMod
 
 
 def _fit_weights(examples: DataFrame, count: int, bias: float) -> np.ndarray:
-    """Fit a logistic regression to soft labels: gradient descent on each shard, then the average."""
+    """Fit a logistic regression to soft labels by gradient descent on shards, and average."""
 
     def descend(shard: pa.Table) -> pa.Table:
         shard, weights = shard.sort_by("ticket"), np.zeros(FEATURES)

@@ -1,9 +1,9 @@
 """Formatting conversations in which an assistant calls tools.
 
-Logs hold turns, calls and results apart and in any order. ``link_tool_calls`` joins each call to its
-result, checks its arguments and orders it after the calls that it depends on. ``format_chats`` then
-writes every conversation as canonical JSON. Nothing is dropped: what is wrong with a call is named
-in ``problems``, and the caller decides which conversations to train on.
+Logs hold turns, calls and results apart and in any order. ``link_tool_calls`` joins each call to
+its result, checks its arguments and orders it after the calls that it depends on. ``format_chats``
+then writes every conversation as canonical JSON. Nothing is dropped: what is wrong with a call is
+named in ``problems``, and the caller decides which conversations to train on.
 """
 
 import json
@@ -36,7 +36,9 @@ _PROBLEMS = {
 }
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+def link_tool_calls(
+    calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]
+) -> DataFrame:
     """Link ``calls(conv_id, turn, call_id, tool, arguments, depends_on)`` to their results.
 
     ``results(conv_id, call_id, content)`` are matched by hash join, and ``schemas`` has each tool's
@@ -61,7 +63,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
 
     with Workspace(calls.sparkSession) as space:
         calls = space.stage(_one_per_id(calls, "call", "turn", "tool", "arguments", "depends_on"))
-        answered = calls.join(_one_per_id(results, "result", "content").hint("shuffle_hash"), _CALL, "full")
+        results = _one_per_id(results, "result", "content")
+        answered = calls.join(results.hint("shuffle_hash"), _CALL, "full")
         named = (F.when(F.expr(test), name) for name, test in _PROBLEMS.items())
         return stage(
             answered.join(_dependency_order(calls, space), _CALL, "left")
@@ -84,13 +87,13 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -
     """Write ``turns(conv_id, turn, role, text)`` and their ``link_tool_calls`` as canonical JSON.
 
     Returns ``(conv_id, part, n_messages, n_calls, problems, chat)``, where ``chat`` is
-    ``{"messages":[...]}``. Each turn is followed by its calls, by step and then id, and each call by
-    its result. Results without a call come last. So that no row is unbounded, a conversation is
+    ``{"messages":[...]}``. Each turn is followed by its calls, by step and then id, and each call
+    by its result. Results without a call come last. So that no row is unbounded, a conversation is
     continued in a further ``part`` after every ``part_bytes`` of messages; messages stay whole.
 
     Repeated turns count once, and different ones with the same number are all kept, in a fixed
-    order. A null turn comes first, a null role or text is written as null, and a null ``conv_id`` is
-    a conversation. Other columns are ignored.
+    order. A null turn comes first, a null role or text is written as null, and a null ``conv_id``
+    is a conversation. Other columns are ignored.
     """
 
     @F.arrow_udf("string")
@@ -101,11 +104,11 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -
         return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false')) AS message"
 
     said = turns.selectExpr("conv_id", "turn", message("'role', role, 'content', text")).distinct()
-    linked = linked.withColumns(
-        {"orphan": F.array_contains("problems", "no_call"), "step": F.expr("coalesce(step, 2147483647)")}
-    )
+    linked = linked.fillna(2**31 - 1, ["step"])
+    linked = linked.withColumn("orphan", F.array_contains("problems", "no_call"))
     place = "conv_id", "orphan", "turn", "step", "call_id"
-    request = "'tool_calls', array(named_struct('id', call_id, 'name', tool, 'arguments', arguments))"
+    call = "named_struct('id', call_id, 'name', tool, 'arguments', arguments)"
+    request = f"'tool_calls', array({call})"
     called = linked.where("NOT orphan").selectExpr(
         *place, "problems", "false AS answers", message(f"'role', 'assistant', {request}")
     )
@@ -125,7 +128,8 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -
     with Workspace(turns.sparkSession) as space:
         before = sum_before("octet_length(message)")
         placed = in_order(space.stage(messages), ["conversation"], ["place"], before=before)
-        listed = F.array_join(F.sort_array(F.collect_list(F.struct("before", "message")))["message"], ",")
+        ordered = F.sort_array(F.collect_list(F.struct("before", "message")))
+        listed = F.array_join(ordered["message"], ",")
         parts = placed.groupBy("conversation", F.expr(f"before DIV {part_bytes} AS part")).agg(
             F.count("*").alias("n_messages"),
             F.count_if("is_call").alias("n_calls"),
@@ -151,11 +155,12 @@ def topological_steps(edges: list[tuple[str, str]]) -> dict[str, int]:
 
 
 def _one_per_id(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    """Reduce the rows of each id to their least and greatest content, ``name`` and ``other_name``."""
+    """Give each id its least and greatest content, as ``<name>`` and ``other_<name>``."""
     content = F.struct(*columns)
     stand_in = F.concat(F.lit(f"unnamed-{name}-"), F.md5(F.to_json(content)))
-    keys = F.struct("conv_id").alias("conversation"), F.coalesce("call_id", stand_in).alias("call_id")
-    return rows.groupBy(*keys).agg(F.min(content).alias(name), F.max(content).alias(f"other_{name}"))
+    return rows.groupBy(
+        F.struct("conv_id").alias("conversation"), F.coalesce("call_id", stand_in).alias("call_id")
+    ).agg(F.min(content).alias(name), F.max(content).alias(f"other_{name}"))
 
 
 def _check_arguments(text: str | None, schema: Mapping | None) -> tuple[str, bool, bool, list[str]]:
@@ -175,12 +180,11 @@ def _canonical_message(text: str) -> str:
 
 def _dependency_order(calls: DataFrame, space: Workspace) -> DataFrame:
     """Return ``step`` and ``unmet`` for each call that depends on others."""
-    wishes = calls.selectExpr(*_CALL, "call.turn", "explode(array_distinct(call.depends_on)) AS needs")
+    needs = "explode(array_distinct(call.depends_on)) AS needs"
+    wishes = space.stage(calls.selectExpr(*_CALL, "struct(call.turn) AS asked", needs))
     offers = calls.selectExpr("conversation", "call_id AS needs", "struct(call.turn) AS made")
-    edges = space.stage(
-        lookup(space.stage(wishes), offers, ["conversation", "needs"], "left", salt_by=["call_id"])
-        .selectExpr(*_CALL, "needs", "made", "struct(turn) AS asked")
-    )
+    edges = lookup(wishes, offers, ["conversation", "needs"], "left", salt_by=["call_id"])
+    edges = space.stage(edges)
     unmet = edges.where("made IS NULL OR made > asked").selectExpr(*_CALL, "true AS unmet")
     ordinary, oversized = split_oversized(edges.where("made = asked"), ["conversation", "asked"])
     steps = _steps_within_tasks(ordinary)
@@ -202,13 +206,13 @@ def _steps_within_tasks(edges: DataFrame) -> DataFrame:
 
 
 def _steps_by_joins(edges: DataFrame, space: Workspace) -> DataFrame:
-    """Kahn's algorithm for turns too large for a task: each round frees the calls that are ready."""
-    rounds, count, before = [], None, 0
+    """Kahn's algorithm for turns too large for a task: each pass frees the calls now ready."""
+    passes, count, before = [], None, 0
     while count != before:
         before = count
         edges, count = space.stage_measured(edges.select(*_CALL, "needs"), F.count("*"))
-        rounds.append(edges.select(*_CALL, F.lit(len(rounds) + 1).alias("step")))
+        passes.append(edges.select(*_CALL, F.lit(len(passes) + 1).alias("step")))
         waiting = edges.selectExpr("conversation", "call_id AS needs").distinct()
         edges = lookup(edges, waiting, ["conversation", "needs"], "semi", salt_by=["call_id"])
-    step = F.expr(f"IF(max(step) = {len(rounds)}, -1, max(step)) AS step")
-    return reduce(DataFrame.union, rounds).groupBy(*_CALL).agg(step)
+    step = F.expr(f"IF(max(step) = {len(passes)}, -1, max(step)) AS step")
+    return reduce(DataFrame.union, passes).groupBy(*_CALL).agg(step)
