@@ -25,6 +25,7 @@ from threadlake.llm.batches import bounds_of, cut_lists, map_chunks, owners_of
 from threadlake.llm.tables import text_or_empty
 from threadlake.llm.tiles import meet_tiles, tile_count
 from threadlake.operators.graphs import connected_components
+from threadlake.operators.pruning import prune
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import Workspace, stage
 
@@ -71,7 +72,7 @@ def near_duplicates(
         copies = lookup(copies, copied, ["fingerprint"], salt_by=["source"]).drop("fingerprint")
 
         members = space.stage(_shared_buckets(sets, space))
-        involved = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
+        involved = prune(texts, members, "doc_id").join(members, "doc_id", "semi")
         profiles = space.stage(_profile(involved.distinct(), shingle_words))
         links = _LinkSearch(space, profiles, percent, shingle_words, tile_rows).links(members)
 
