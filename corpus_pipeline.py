@@ -8,34 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.llm import jobs, minhash, mixing, pii, quality
-from threadlake.llm.tables import read_corpus_table
+from threadlake.llm.tables import prepare_session, read_corpus_table
 from threadlake.llm.vocabulary import load_ranks
 from threadlake.sources.scratch import Workspace, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from weak labels on them, rejects."""
+    prepare_session(spark)
     return quality.keep_good(docs, quality.fit_quality_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents whose five-word shingles are at least 80% alike."""
+    prepare_session(spark)
     return minhash.drop_near_duplicates(docs, percent=80, shingle_words=5)
 
 
 def redact_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers, plain or disguised, by tags."""
+    prepare_session(spark)
     return pii.redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that the sources get their shares of 1.5 epochs."""
+    prepare_session(spark)
     plan = mixing.plan_mix(docs, jobs.rotating_weights(docs), budget=1.5, max_copies=2)
     return mixing.take_mix(docs, plan)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and decode it again so that its digest can be held against the text."""
+    prepare_session(spark)
     return jobs.encode_and_decode(docs, load_ranks())
 
 
