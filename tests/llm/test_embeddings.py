@@ -22,7 +22,8 @@ def clustered_rows():
     """Loose and tight clusters, a third of exact copies, shorter vectors, and useless ones."""
     random = np.random.default_rng(0)
     centres = random.normal(size=(12, DIMS))[random.integers(12, size=300)]
-    vectors = (centres + random.normal(size=(300, DIMS)) * random.uniform(0, 0.3, (300, 1))).tolist()
+    noise = random.normal(size=(300, DIMS)) * random.uniform(0, 0.3, (300, 1))
+    vectors = (centres + noise).tolist()
     vectors += [vectors[0]] * 150 + [[1.0, 2.0], [2.0, 4.1], [-1.0, 0.0]] + WITHOUT_DIRECTION * 2
     labels = random.choice([0, 0, 0, 1, None], len(vectors))
     return list(zip(random.permutation(len(vectors)).tolist(), vectors, labels))
@@ -104,7 +105,8 @@ def test_tiles_find_exactly_the_links_of_all_pairs(spark):
     rows = clustered_rows()
     extra = [rows[5], (None, rows[5][1], 0)]
     given = frame(spark, rows + extra, SCHEMA, "n_links", "tile", "count")
-    assert sorted(near_duplicate_vectors(given, tile_rows=40).collect()) == groups_by_all_pairs(rows)
+    result = near_duplicate_vectors(given, tile_rows=40)
+    assert sorted(result.collect()) == groups_by_all_pairs(rows)
 
 
 def test_extreme_magnitudes_do_not_overflow(spark):

@@ -82,7 +82,7 @@ def test_a_deep_tree_meets_the_targets_however_rows_are_partitioned(spark):
 
 def test_a_source_without_a_weight_is_not_taken(spark):
     given = frame(spark, [(1, "a", "x y"), (2, "b", "x y"), (3, "c", "x y")], SCHEMA)
-    weights = frame(spark, [("a", 1.0), ("b", 0.0), ("absent", 5.0)], "source STRING, weight DOUBLE")
+    weights = frame(spark, [("a", 1.0), ("b", 0.0), ("gone", 5.0)], "source STRING, weight DOUBLE")
     assert dict(plan_mix(given, weights).select("source", "copies").collect()) == {
         "a": 2,
         "b": 0,

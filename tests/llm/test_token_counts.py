@@ -51,7 +51,8 @@ def test_odd_edits_are_skipped_and_the_result_takes_further_ones(spark, ranks, e
     rows = [(1, "hello big world"), (2, None), (3, "as it was"), (None, "no id"), (2, None)]
     good = [(1, 0, 5, "goodbye"), (1, 5, 9, None), (2, 0, 0, "now there's text")]
     odd = [(1, 0, 5, "goodbye"), (1, 3, 7, "x"), (1, 12, 10, "x"), (1, 14, 99, "x")]
-    odd += [(1, None, 3, "x"), (1, -1, 0, "x"), (1, 11, None, "x"), (9, 0, 0, "x"), (None, 0, 1, "")]
+    odd += [(1, None, 3, "x"), (1, -1, 0, "x"), (1, 11, None, "x")]
+    odd += [(9, 0, 0, "x"), (None, 0, 1, "")]
     index = index_documents(documents(spark, rows), ranks)
     once = apply_edits(index, frame(spark, good + odd, EDITS, "text", "given"), ranks)
     assert sorted(once.select("text", "applied_edits", "skipped_edits").collect()) == [

@@ -19,8 +19,8 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 # Records made up for the tests, written as another tool might.
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://a.test/1\r\nNote: two\r\n lines\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 27\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://a.test/1\r\n"
+    b"Note: two\r\n lines\r\nContent-Type: application/http\r\nContent-Length: 27\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: request\r\nWARC-Target-URI: http://b.test/\r\n"
     b"Content-Length: 0\r\n\r\n\r\n\r\n",
@@ -112,7 +112,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     write_pages(frame(session, rows, PAGES, "payload", "content", "count"), str(tmp_path))
     pages = rows_of(read_pages(session, str(tmp_path)))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    assert Counter(tuple(map(page.get, columns)) for page in pages) == Counter(expected_records(rows))
+    described = Counter(tuple(map(page.get, columns)) for page in pages)
+    assert described == Counter(expected_records(rows))
     assert {page["html"] for page in pages} == {html for _, _, html in rows}
     inflated = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
     assert inflated.count(b"<p>hot</p>") == 2
