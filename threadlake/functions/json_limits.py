@@ -1,0 +1,42 @@
+"""Bringing valid JSON within the limits of Spark's parser, so that one item cannot cost a page."""
+
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+_MAX_DEPTH, _MAX_DIGITS = 200, 400
+_TOKEN = re.compile(
+    r'"(?:[^"\\]++|\\.)*+"?|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)|.', re.DOTALL
+)
+
+
+def _within_limits(text: str) -> str | None:
+    # Every _MAX_DEPTH levels, a container is checked on its own and then left empty.
+    open_parts, depth = [[]], 0
+    try:
+        for token in _TOKEN.finditer(text):
+            piece = token[0]
+            if piece in "[{" and (depth := depth + 1) % _MAX_DEPTH == 0:
+                open_parts.append([])
+            too_long = token[1] and len(piece) > _MAX_DIGITS
+            open_parts[-1].append(json.dumps(float(piece)) if too_long else piece)
+            if piece in "]}" and (depth := depth - 1) > 0 and (depth + 1) % _MAX_DEPTH == 0:
+                container = json.loads("".join(open_parts.pop()), strict=False)
+                open_parts[-1].append(json.dumps(type(container)()))
+        (whole,) = open_parts
+        return json.dumps(json.loads("".join(whole), strict=False))
+    except ValueError:
+        return None
+
+
+@F.arrow_udf(StringType())
+def within_json_limits(texts: pa.Array) -> pa.Array:
+    """Rewrite JSON without what Spark refuses; null if it is not valid JSON at all.
+
+    Of repeated keys the last stays, a number of hundreds of digits becomes a floating-point one,
+    and a container nested hundreds deep is emptied.
+    """
+    return pa.array([text and _within_limits(text) for text in texts.to_pylist()], pa.string())

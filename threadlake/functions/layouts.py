@@ -11,13 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from threadlake.functions.markup import join_text, split_markup, tag_attributes, tag_name
+from threadlake.functions.markup import (
+    is_self_closing,
+    join_text,
+    split_markup,
+    tag_attributes,
+    tag_name,
+)
 
 _STEP = re.compile(r"([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?")
 # HTML's void elements, which have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose end tag, in a browser, leaves a block that was opened inside them open.
-_INLINE = frozenset("a b code em font i p s small span strong sub sup u".split())
 
 
 @dataclass(frozen=True)
@@ -51,19 +55,21 @@ class Layout:
         steps = {step for field in self.fields for step in field.selector.split()}
         return steps | {self.card} if self.card else steps
 
+    def classes(self) -> set[str]:
+        """Return every class name that the layout looks for."""
+        return {name for step in self.steps() for name in _STEP.match(step)[2].split(".")[1:]}
+
 
 def page_cards(
     source: Column | str,
     layout_name: Column | str,
     layouts: Mapping[str, Layout],
     fields: Sequence[str] | None = None,
-    forgiving: bool = False,
 ) -> Column:
     """Return each page's cards in document order, read with the layout that its row names.
 
     A card is a struct of ``fields`` (by default those of all layouts), the sorted names of its
-    ``missing_fields``, and its ``card_html`` if any is missing. With ``forgiving``, a card runs
-    up to the next card and a misnested inline end tag closes no block.
+    ``missing_fields``, and its ``card_html`` if any is missing.
     """
     if fields is None:
         fields = list(dict.fromkeys(f.name for layout in layouts.values() for f in layout.fields))
@@ -75,9 +81,7 @@ def page_cards(
     def extract_cards(sources: pa.Array, names: pa.Array) -> pa.Array:
         tags = _TagCache(steps)
         pages = [
-            _Page(text or "", tags, forgiving).cards(layouts[name], fields)
-            if name in layouts
-            else []
+            _Page(text or "", tags).cards(layouts[name], fields) if name in layouts else []
             for text, name in zip(sources.to_pylist(), names.to_pylist())
         ]
         return pa.array(pages, card_list)
@@ -106,7 +110,7 @@ class _TagCache(dict):
                 for step, classes, attribute, value in self._steps[name] + self._steps[""]
                 if classes <= tokens and attributes.get(attribute) == value
             ]
-        can_hold = bool(name) and name not in _VOID and not markup.endswith("/>")
+        can_hold = bool(name) and name not in _VOID and not is_self_closing(markup)
         self[markup] = described = (name, is_end, can_hold, matched, attributes)
         return described
 
@@ -114,10 +118,9 @@ class _TagCache(dict):
 class _Page:
     """One page's pieces, and where each element that matches a step starts and ends."""
 
-    def __init__(self, source: str, tags: _TagCache, forgiving: bool):
+    def __init__(self, source: str, tags: _TagCache):
         self.pieces = pieces = split_markup(source)
         self.tags = tags
-        self.forgiving = forgiving
         self.starts = starts = defaultdict(list)
         self.ends = ends = {}
         stack, depth = [], defaultdict(int)
@@ -126,8 +129,6 @@ class _Page:
             if is_end:
                 # An end tag closes everything opened since its start tag; a stray one is ignored.
                 while depth[name]:
-                    if forgiving and name in _INLINE and stack[-1][0] not in _INLINE:
-                        break
                     closed, start = stack.pop()
                     depth[closed] -= 1
                     ends[start] = at
@@ -145,8 +146,7 @@ class _Page:
     def cards(self, layout: Layout, wanted: Sequence[str]) -> list[dict]:
         starts = self.starts[layout.card] if layout.card else [-1]
         last = len(self.pieces)
-        ends = [*starts[1:], last] if self.forgiving else [self.ends.get(s, last) for s in starts]
-        return [self._card(start, end, layout, wanted) for start, end in zip(starts, ends)]
+        return [self._card(at, self.ends.get(at, last), layout, wanted) for at in starts]
 
     def _card(self, start: int, end: int, layout: Layout, wanted: Sequence[str]) -> dict:
         card, missing = {}, []

@@ -27,6 +27,8 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"</?(?!(?:script|style)[\s/>])([a-z][^\s/>]*+)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&#\w+;?|&([a-z0-9]++[;=]?)", _FLAGS)
+# Eight significant digits are already beyond Unicode, so the rest of a reference can go unread.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 def split_markup(source: str) -> list[str]:
@@ -54,19 +56,34 @@ def tag_attributes(tag: str) -> dict[str, str]:
     return attributes
 
 
+def is_self_closing(tag: str) -> bool:
+    """Tell whether a tag ends in a slash of its own, rather than that of an unquoted value."""
+    if not tag.endswith("/>"):
+        return False
+    return all(found.end() < len(tag) - 1 for found in _ATTRIBUTE.finditer(tag))
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
 def _decode_text(text: str) -> str:
     # Brackets are most of the entities in escaped markup, and plain replacement is much faster.
-    return html.unescape(text.replace("&lt;", "<").replace("&gt;", ">"))
+    return _unescape(text.replace("&lt;", "<").replace("&gt;", ">"))
 
 
 def _decode_attribute(value: str) -> str:
     """Decode only whole entity names, so that ``?a=1&copy=2`` stays a query string."""
     return _ENTITY.sub(
-        lambda found: found[0] if found[1] and found[1] not in html5 else html.unescape(found[0]),
+        lambda found: found[0] if found[1] and found[1] not in html5 else _unescape(found[0]),
         value,
     )
 
 
+def _text(source: str | None) -> str | None:
+    return source and join_text(split_markup(source)[::2])
+
+
 def _hrefs(source: str) -> list[str]:
     anchors = (tag_attributes(tag) for tag in _MARKUP.findall(source) if tag_name(tag) == "a")
     return [anchor["href"] for anchor in anchors if "href" in anchor]
@@ -86,8 +103,14 @@ def html_text(sources: pa.Array) -> pa.Array:
 
     Entities are decoded once. Nothing is put in place of a tag and nothing is trimmed.
     """
-    texts = [source and join_text(split_markup(source)[::2]) for source in sources.to_pylist()]
-    return pa.array(texts, pa.string())
+    return pa.array(list(map(_text, sources.to_pylist())), pa.string())
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def html_texts(lists: pa.Array) -> pa.Array:
+    """Return the ``html_text`` of each element of an array."""
+    texts = [sources and list(map(_text, sources)) for sources in lists.to_pylist()]
+    return pa.array(texts, pa.list_(pa.string()))
 
 
 @F.arrow_udf(StringType())

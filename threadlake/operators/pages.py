@@ -1,12 +1,14 @@
 """Captured JSON pages: their status and paging, and the answers and comments on them."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.functions.json_limits import within_json_limits
 from threadlake.functions.json_values import COUNT, EPOCH, FLAG, ID, TEXT, JsonType, struct_of
-from threadlake.functions.markup import html_body_text, html_text
+from threadlake.functions.markup import html_body_text, html_texts
 from threadlake.functions.text import gbk_filter
 from threadlake.functions.times import local_time
 from threadlake.settings import SITE_TIME_ZONE
@@ -43,13 +45,16 @@ COMMENT_FIELDS: ItemFields = {
 }
 
 # from_json ignores whatever follows the first value. Inside this envelope, a page is only valid
-# if it is exactly one object and the parser gets past it to "closed".
-_PARSE = """
+# if it is exactly one object and the parser gets past it to the seal, a key no payload can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_PARSE = f"""
     from_json(
-        concat('{"pages":[', _json, '],"closed":true}'),
-        'pages ARRAY<STRUCT<data: ARRAY<VARIANT>, paging: VARIANT>>, closed BOOLEAN, bad STRING',
+        concat('{{"{_SEAL}":[', %s, ',{{"{_SEAL}":true}}]}}'),
+        '{_SEAL} ARRAY<STRUCT<data: ARRAY<VARIANT>, paging: VARIANT, {_SEAL}: BOOLEAN>>,
+         bad STRING',
         map('allowUnquotedControlChars', 'true', 'allowSingleQuotes', 'false',
             'columnNameOfCorruptRecord', 'bad'))"""
+_PAGE = f"IF(get(_envelope.{_SEAL}, 1).{_SEAL}, get(_envelope.{_SEAL}, 0), NULL)"
 _STATUS = """
     CASE WHEN array_size(_page.data) > 0 THEN 'ok'
          WHEN array_size(_page.data) = 0 THEN 'empty'
@@ -66,22 +71,22 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     ``item_count``, ``is_end``, ``next_url`` and ``totals``. Captures of other kinds are not read
     and are never usable.
     """
-    # Lets the last of two equal keys count; by default the whole page would be lost.
-    captures.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     payload = f"IF(kind IN {JSON_KINDS}, payload, NULL)"
     # Only what may be HTML travels to Python.
     unwrapped = html_body_text(F.expr(f"IF(startswith(payload, '{{'), NULL, {payload})"))
     paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
+    # A page that Spark's parser refuses gets a second chance, unless it is plainly cut off.
+    refused = F.expr(r"IF(_first.bad IS NOT NULL AND _json RLIKE r'\}\s*\z', _json, NULL)")
+    second = f"IF(_tamed IS NULL, _first, {_PARSE % '_tamed'})"
     return (
         captures.withColumn("_json", F.coalesce(unwrapped, F.expr(payload)))
         # A one-row explode keeps later filters from being rewritten into further parses.
-        .selectExpr("*", f"explode(array({_PARSE})) AS _envelope")
+        .selectExpr("*", f"explode(array({_PARSE % '_json'})) AS _first")
+        .withColumn("_tamed", within_json_limits(refused))
+        .selectExpr("*", f"explode(array({second})) AS _envelope")
+        .selectExpr("*", f"{_PAGE} AS _page")
         .selectExpr(
-            "*",
-            "IF(_envelope.closed AND size(_envelope.pages) = 1, _envelope.pages[0], NULL) AS _page",
-        )
-        .selectExpr(
-            "* EXCEPT (payload, _json, _envelope, _page)",
+            "* EXCEPT (payload, _json, _first, _tamed, _envelope, _page)",
             f"{_STATUS} AS status",
             "_page.data IS NOT NULL AS usable",
             "_page.data AS items",
@@ -112,6 +117,14 @@ def feed_pages(captures: DataFrame, keep: Sequence[str] = tuple(ANSWER_FIELDS))
     return type_items(parse_pages(captures.where("kind = 'feed'")), ANSWER_FIELDS, keep)
 
 
+def plain_feed_pages(captures: DataFrame) -> DataFrame:
+    """Parse the feed captures like ``feed_pages``, with bodies reduced to text on the spot."""
+    parsed = feed_pages(captures).selectExpr("* EXCEPT (items)", "explode(array(items)) AS items")
+    plain = F.zip_with("items", "_texts", lambda item, text: item.withField("body", text))
+    with_texts = parsed.withColumn("_texts", html_texts("items.body"))
+    return with_texts.withColumn("items", plain).drop("_texts")
+
+
 def comment_pages(captures: DataFrame, keep: Sequence[str] = tuple(COMMENT_FIELDS)) -> DataFrame:
     """Parse the comment and reply captures into pages of typed comments."""
     pages = parse_pages(captures.where(F.col("kind").isin(*COMMENT_KINDS)))
@@ -144,14 +157,13 @@ def rejected_items(pages: DataFrame) -> DataFrame:
 
 
 def feed_answers(pages: DataFrame, time_zone: str = SITE_TIME_ZONE, gbk: bool = False) -> DataFrame:
-    """Return the complete answers of feed pages, with plain-text bodies and local times.
+    """Return the complete answers of ``plain_feed_pages``, with local times.
 
     With ``gbk``, titles, names and bodies lose the characters that GBK cannot encode.
     """
     answers = complete_items(pages).withColumns(
         {
             "question_id": F.col("subject_id"),
-            "body": html_text("body"),
             "published_at": local_time("published_at", time_zone),
             "edited_at": local_time("edited_at", time_zone),
         }
