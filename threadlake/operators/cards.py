@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions import counts, times
 from threadlake.functions.layouts import Field, Layout, page_cards
 from threadlake.functions.links import card_link_ids
+from threadlake.functions.mending import mend_listing
 from threadlake.functions.text import clean_text
 from threadlake.operators.pages import FETCH_ORDER
 from threadlake.operators.records import latest
@@ -62,9 +64,6 @@ _QUESTION_HEADER = Layout(
 )
 _ANSWER_PAGE = Layout(None, (replace(_BODY, required=False),))
 
-# A tag whose ">" is missing, so that it runs straight into the next tag.
-_HALF_WRITTEN_TAG = r"""(</?[A-Za-z](?:[^<>"']++|"[^"]*+"|'[^']*+')*+)(?=</?[A-Za-z])"""
-
 
 def listing_pages(captures: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Replace the ``payload`` of question, search and topic captures by their ``cards``."""
@@ -98,17 +97,22 @@ def complete_cards(pages: DataFrame) -> DataFrame:
 
 
 def repaired_cards(captures: DataFrame) -> DataFrame:
-    """Return every card of the listings as a forgiving reader sees it.
+    """Return every card of the listings after ``mending.mend_listing``.
 
-    Half-written tags are closed, misnested inline tags close no block, and a card reaches up to
-    the next one whatever end tags it has or lacks. ``repaired`` marks the cards that a strict
-    reading misses or reads differently; ``missing_fields`` names what is lost all the same.
+    ``repaired`` marks the cards that a strict reading of the page as it came misses or reads
+    differently; ``missing_fields`` names what is lost all the same.
     """
-    mended = F.regexp_replace("payload", _HALF_WRITTEN_TAG, "$1>")
+    parts = set().union(*(layout.classes() for layout in LISTING_LAYOUTS.values()))
+
+    @F.arrow_udf("string")
+    def mended(sources: pa.Array) -> pa.Array:
+        pages = (mend_listing(source or "", "List-item", parts) for source in sources.to_pylist())
+        return pa.array(pages, pa.string())
+
     pages = captures.where(F.col("kind").isin(*LISTING_KINDS)).withColumns(
         {
             "_strict": page_cards("payload", "kind", LISTING_LAYOUTS),
-            "cards": page_cards(mended, "kind", LISTING_LAYOUTS, forgiving=True),
+            "cards": page_cards(mended("payload"), "kind", LISTING_LAYOUTS),
         }
     )
 

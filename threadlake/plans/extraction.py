@@ -1,5 +1,7 @@
 """Reading values out of captured pages and stored text, and setting aside what is broken."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.functions.layouts import Field, Layout
@@ -7,9 +9,10 @@ from threadlake.functions.markup import html_text
 from threadlake.functions.text import gbk_filter
 from threadlake.operators import cards, pages
 from threadlake.operators.answers import answer_links
-from threadlake.sources import versions
+from threadlake.operators.records import union_records
+from threadlake.sources import files, versions
 from threadlake.sources.scratch import output_folder
-from threadlake.sources.tables import read_captures, read_for_parsing, read_table
+from threadlake.sources.tables import read_captures, read_for_parsing, read_table, table_path
 
 SIGNATURES_AND_PICTURES = Layout(
     ".List-item",
@@ -89,13 +92,20 @@ def extract_custom_layout(
     return found.select("capture_id", "pos", *(field.name for field in layout.fields)).distinct()
 
 
-def repair_broken_listings(spark: SparkSession, folder: str) -> DataFrame:
+def repair_broken_listings(
+    spark: SparkSession, folder: str, tables: Sequence[str] = ("captures", "damaged_listings")
+) -> DataFrame:
     """Recover the cards of listings with misnested, stray or half-written tags.
 
-    All cards of all listings are returned. ``repaired`` marks those that a strict reading gets
-    wrong, and ``missing_fields`` lists what could not be recovered.
+    All cards of all listings are returned, from those of ``tables`` that the folder has, each with
+    its ``source_table``. ``repaired`` marks the cards that a strict reading gets wrong, and
+    ``missing_fields`` lists what could not be recovered.
     """
-    return cards.repaired_cards(read_captures(spark, folder)).select(
+    present = [name for name in tables if files.exists(spark, table_path(folder, name))]
+    listings = {name: read_for_parsing(spark, folder, name) for name in present or tables}
+    recovered = union_records(**{name: cards.repaired_cards(listings[name]) for name in listings})
+    return recovered.withColumnRenamed("source", "source_table").select(
+        "source_table",
         *_PLACE,
         "repaired",
         "missing_fields",
