@@ -9,6 +9,7 @@ import pytest
 
 from tests.brute_force.tables import STORED, Tables, grouped, last_of_each
 from tests.compare import assert_same_frames, rows_of
+from threadlake.models.themes import fit_themes
 from threadlake.plans import learning
 from threadlake.sources import versions
 
@@ -155,10 +156,37 @@ def test_held_out_labels_do_not_influence_predictions(spark, site, tmp_path):
         assert_same_frames(job(spark, after), job(spark, before).drop(label))
 
 
-def test_planted_themes_are_found(spark, site, tmp_path):
+@pytest.mark.parametrize("seed", range(3))
+def test_authors_without_tastes_get_the_most_popular_questions(spark, site, tmp_path, seed):
+    dice, weights = random.Random(seed), [1 / rank for rank in range(1, 201)]
+    for author in range(1500):
+        for question in dice.choices(range(200), weights, k=5):
+            site.record("answer", author_id=f"u{author}", question_id=str(question))
+    learning.recommend_questions(spark, site.write(tmp_path), f"{tmp_path}/out")
+    report = report_of(spark, tmp_path / "out")
+    assert report.hit_rate == report.baseline_hit_rate > 0.3 and not report.uses_model
+
+
+def test_topics_are_told_apart_however_many_there_are(spark, site, tmp_path):
+    for topic in range(3000):
+        for ending in "02":
+            place = dict(kind="topic", subject_id=str(topic), answer_url=f"{topic}/{ending}")
+            site.record("card", **place, body=f"word{topic}")
+    scored = learning.classify_card_topics(spark, site.write(tmp_path))
+    assert scored.where("predicted_topic = topic_id").count() == 3000
+
+
+def test_every_text_of_a_large_corpus_reaches_the_theme_fit(spark):
+    texts = spark.range(35_000).selectExpr("array(int(id), int(35000 + id % 3)) AS features")
+    model = fit_themes(texts, count=3)
+    assert model.masses.sum(axis=1)[:35_000] == pytest.approx(model.weights[:35_000], rel=1e-3)
+
+
+@pytest.mark.parametrize("vocabulary", [15, 60])
+def test_planted_themes_are_found(spark, site, tmp_path, vocabulary):
     dice = random.Random(2)
     for number in range(900):
-        words = (f"theme{number % 3}word{dice.randrange(60)}" for _ in range(12))
+        words = (f"theme{number % 3}word{dice.randrange(vocabulary)}" for _ in range(12))
         site.record(
             "answer", answer_id=str(number), question_id=str(number % 3), body=" ".join(words)
         )

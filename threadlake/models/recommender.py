@@ -1,109 +1,110 @@
 """Suggesting the questions that an author is likely to answer next.
 
-This is a nearest-neighbour model over sequences. Two questions are alike if authors answered them
-within a few steps of each other, so learning is linear in the history, even for an author who
-answered everything. A candidate scores its likeness to the author's own questions plus its share
-of all answers, and the ranking by that score is exact over all questions.
+The model is implicit-feedback ALS (Hu et al., 2008) over all training pairs. It is used only if it
+clearly beats plain popularity on a validation split of those pairs; where authors have no tastes to
+learn, the suggestions are exactly the most popular questions.
 """
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.answers import KNOWN_AUTHOR
 from threadlake.operators.records import first_per_group
-from threadlake.operators.sequences import in_order, sum_after, sum_before
+from threadlake.operators.sequences import in_order, sum_before
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import stage
 
-_PAIR = ["author_id", "question_id"]
-# Keeps a question that was seen once or twice from vouching fully for its few neighbours.
-_PRIOR_PAIRS = 10
-
-
-def split_history(records: DataFrame, min_questions: int = 3) -> DataFrame:
-    """Return who answered what, marking as ``held_out`` the last pair of each active author."""
-    pairs = (
-        records.where(f"{KNOWN_AUTHOR} AND question_id IS NOT NULL")
-        .groupBy(*_PAIR)
-        .agg(F.max("record_id").alias("record_id"))
-    )
-    authors = pairs.groupBy("author_id").agg(
-        F.expr(f"IF(count(*) >= {min_questions}, max(record_id), NULL) AS last_record")
-    )
-    return lookup(pairs, authors, ["author_id"], salt_by=["record_id"]).selectExpr(
-        *_PAIR, "record_id", "record_id <=> last_record AS held_out"
-    )
-
-
-def in_answering_order(training: DataFrame) -> DataFrame:
-    """Number each author's questions from 0 as ``step``."""
-    numbered = in_order(training, ["author_id"], ["record_id"], step=sum_before("1"))
-    return numbered.select(*_PAIR, "step")
-
-
-def rank_by_popularity(history: DataFrame) -> DataFrame:
-    """Return each question's ``rank`` from 0 by its number of authors, and its ``share``."""
-    counts = history.groupBy("question_id").count()
-    ranked = in_order(
-        counts.selectExpr("*", "-count AS fewer", "0 AS everyone"),
-        ["everyone"],
-        ["fewer", "question_id"],
-        rank=sum_before("1"),
-        ahead=sum_before("count"),
-        behind=sum_after("count"),
-    )
-    return ranked.selectExpr("question_id", "rank", "count / (ahead + count + behind) AS share")
-
-
-def learn_neighbours(history: DataFrame, reach: int = 5, neighbours: int = 50) -> DataFrame:
-    """Return each question's nearest ``neighbour`` questions and their ``likeness``."""
-    ahead = history.selectExpr(*_PAIR, f"explode(sequence(step + 1, step + {reach})) AS step")
-    together = stage(
-        ahead.join(history.withColumnRenamed("question_id", "other"), ["author_id", "step"])
-        .selectExpr("stack(2, question_id, other, other, question_id) AS (question_id, neighbour)")
-        .groupBy("question_id", "neighbour")
-        .count()
-    )
-    # Most pairs that were seen once are chance. Absolute discounting (Ney et al., 1994) takes off
-    # every count what the ratio of pairs seen once to pairs seen twice says is not to be expected
-    # again, so the sparser the data, the closer the ranking stays to plain popularity.
-    once, twice = together.selectExpr("count_if(count = 1)", "count_if(count = 2)").first()
-    discount = once / max(once + 2 * twice, 1)
-    totals = together.groupBy("question_id").agg(F.sum("count").alias("total"))
-    nearest = first_per_group(together, ["question_id"], [F.desc("count"), "neighbour"], neighbours)
-    likeness = f"(count - {discount}D) / (total + {_PRIOR_PAIRS}) AS likeness"
-    return nearest.join(totals, "question_id").selectExpr("question_id", "neighbour", likeness)
-
-
-def recommend(
-    history: DataFrame, popularity: DataFrame, neighbours: DataFrame | None, places: int = 10
-) -> DataFrame:
-    """Rank new questions for the authors in ``history``; by popularity alone without neighbours."""
-    # An author with n questions finds the best unrelated ones among the n + places most popular.
-    # Each of their n rows fetches one of those, so a prolific author needs no huge array.
-    ranks = history.selectExpr(
-        "author_id", f"explode(sequence(IF(step = 0, 0, step + {places}), step + {places})) AS rank"
-    )
-    popular = lookup(ranks, popularity, ["rank"], salt_by=["author_id"])
-    offers = popular.selectExpr(*_PAIR, "share AS score")
-    if neighbours is not None:
-        related = (
-            lookup(history, neighbours, ["question_id"], salt_by=["author_id"])
-            .groupBy("author_id", F.col("neighbour").alias("question_id"))
-            # Decimals add up the same in any order, so ties always fall the same way.
-            .agg(F.expr("sum(CAST(likeness AS DECIMAL(18, 15))) AS likeness"))
+PAIR = ["author_id", "question_id"]
+# How many standard deviations ahead of popularity the model must be (a sign test on the authors).
+_CLEAR_LEAD = 3
+_TIER_GROWTH = 64
+_PAIRS_PER_BLOCK = 2_000_000
+
+
+def answered_pairs(records: DataFrame) -> DataFrame:
+    """Return who answered what, with the highest ``record_id`` of each pair."""
+    known = records.where(f"{KNOWN_AUTHOR} AND question_id IS NOT NULL")
+    return known.groupBy(*PAIR).agg(F.max("record_id").alias("record_id"))
+
+
+class History:
+    """Pairs split into ``training`` and ``held_out``, the last pair of each active author.
+
+    ``questions`` ranks the training questions from 0 by their number of authors, and ``authors``
+    numbers the authors. The model knows both by those numbers.
+    """
+
+    def __init__(self, pairs: DataFrame, min_questions: int):
+        last = f"IF(count(*) >= {min_questions}, max(record_id), NULL) AS last_record"
+        authors = pairs.groupBy("author_id").agg(F.count("*").alias("count"), F.expr(last))
+        self.authors = _numbered(stage(authors), ["author_id"], "user")
+        split = lookup(
+            pairs, self.authors, ["author_id"], salt_by=["record_id"], key_counts=self.authors
+        )
+        split = stage(in_order(split, ["author_id"], ["record_id"], step=sum_before("1")))
+        self.held_out = split.where("record_id = last_record").select(*PAIR)
+        self.training = split.where("NOT record_id <=> last_record").drop("count")
+        counts = self.training.groupBy("question_id").count().selectExpr("*", "-count AS fewer")
+        self.questions = _numbered(counts, ["fewer", "question_id"], "item").drop("fewer")
+
+    def fit(self) -> ALSModel:
+        """Learn a factor for every author and question from all training pairs."""
+        numbers = self.questions.select("question_id", "item")
+        pairs = lookup(
+            self.training, numbers, ["question_id"], salt_by=["user"], key_counts=self.questions
         )
-        scored = lookup(related, popularity, ["question_id"], salt_by=["author_id"])
-        offers = offers.unionByName(scored.selectExpr(*_PAIR, "likeness + share AS score"))
-    scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    candidates = scores.join(history, _PAIR, "anti")
-    best = first_per_group(candidates, ["author_id"], [F.desc("score"), "question_id"], places)
-    return best.select("author_id", "place", "question_id")
-
-
-def hit_rates(held_out: DataFrame, **rankings: DataFrame) -> DataFrame:
-    """Return the number of authors and, per named ranking, the share whose question it has."""
-    for name, ranking in rankings.items():
-        held_out = held_out.join(ranking.withColumnRenamed("place", name), _PAIR, "left")
-    rates = (f"try_divide(count({name}), count(*)) AS {name}" for name in rankings)
-    return held_out.selectExpr("count(*) AS authors", *rates)
+        blocks = 1 + self.training.count() // _PAIRS_PER_BLOCK
+        learner = ALS(rank=16, maxIter=5, regParam=1.0, alpha=5.0, implicitPrefs=True, seed=0)
+        return learner.setNumBlocks(blocks).fit(pairs.selectExpr("user", "item", "1F AS rating"))
+
+    def suggest(self, model: ALSModel | None, places: int) -> DataFrame:
+        """Rank new questions for authors with a held-out pair; by popularity without a model."""
+        own = self.training.where("last_record IS NOT NULL")
+        if model is None:
+            # An author with n questions finds the best new ones among the n + places most popular.
+            # Each of their n rows fetches one of those, so a prolific author needs no huge array.
+            ranks = f"sequence(IF(step = 0, 0, step + {places}), step + {places})"
+            offers = own.selectExpr("author_id", f"explode({ranks}) AS item")
+            offers = offers.selectExpr("author_id", "int(item) AS item", "-item AS rating")
+        else:
+            offers = stage(self._best_rated(model, places))
+        named = lookup(offers, self.questions, ["item"], salt_by=["author_id"])
+        order = [F.desc("rating"), "item"]
+        best = first_per_group(named.join(own, PAIR, "anti"), ["author_id"], order, places)
+        return best.select("author_id", "place", "question_id")
+
+    def hits(self, **rankings: DataFrame) -> DataFrame:
+        """Say for each held-out pair, per named ranking, whether the ranking has it."""
+        pairs = self.held_out
+        for name, ranking in rankings.items():
+            pairs = pairs.join(ranking.select(*PAIR, F.lit(True).alias(name)), PAIR, "left")
+        return pairs.fillna(False)
+
+    def _best_rated(self, model: ALSModel, places: int) -> DataFrame:
+        """Fetch enough questions per author that ``places`` are left without their own."""
+        waiting, tiers, most = self.authors.where("last_record IS NOT NULL"), [], _TIER_GROWTH
+        while not tiers or not waiting.isEmpty():
+            tier = waiting.where(F.col("count") <= most)
+            tiers.append(model.recommendForUserSubset(tier, places + most))
+            waiting, most = waiting.where(F.col("count") > most), most * _TIER_GROWTH
+        rated = reduce(DataFrame.union, tiers).join(self.authors, "user")
+        return rated.select("author_id", F.inline("recommendations"))
+
+
+def model_clearly_wins(training: DataFrame, places: int) -> bool:
+    """Hold out each author's last training pair, and compare the model with popularity on those."""
+    trial = History(training.select(*PAIR, "record_id"), min_questions=2)
+    if trial.held_out.count() <= _CLEAR_LEAD**2:
+        return False
+    hits = trial.hits(model=trial.suggest(trial.fit(), places), popular=trial.suggest(None, places))
+    wins, losses = hits.selectExpr("count_if(model > popular)", "count_if(model < popular)").first()
+    return wins - losses > _CLEAR_LEAD * (wins + losses) ** 0.5
+
+
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    together = rows.selectExpr("*", "0 AS everyone")
+    ranked = in_order(together, ["everyone"], order, place=sum_before("1"))
+    return stage(ranked.selectExpr(*rows.columns, f"int(place) AS {name}"))

@@ -1,74 +1,165 @@
-"""Finding the themes of texts with latent Dirichlet allocation."""
+"""Finding the themes of texts with latent Dirichlet allocation, fitted by batch EM.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Every pass reads every text. Terms are hashed, so the model has a fixed size for any corpus and no
+term is left out; common terms count for less instead.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.sources.scratch import cached
+from threadlake.operators.records import first_per_group
 
 # Inferring themes takes far more work per byte than Spark assumes when it sizes partitions.
 BYTES_WORTH_A_TASK = 100_000
 
-# The model is a table of themes by terms, so a fixed vocabulary keeps it small for any corpus.
-_VOCABULARY = 4_000
-# There is no list of stop words; a term in more than this share of the texts is treated as one.
-_MAX_TEXT_SHARE = 0.1
+# The model is a table of features by themes and goes to every task; this keeps it under 256 MB.
+FEATURES, MAX_THEMES = 2**18, 256
 _TYPICAL_TERMS = 10
-_STEPS = 20
-_MIN_TEXTS_PER_STEP = 1_500
+_PASSES, _STEPS_PER_TEXT = 12, 5
+_MIX_PRIOR, _TERM_PRIOR = 0.1, 0.01
+_SEED_CANDIDATES_PER_THEME = 30
+_TERMS_AT_ONCE = 2**15
 
 
-def fit_themes(texts: DataFrame, count: int, seed: int = 0) -> PipelineModel | None:
-    """Learn ``count`` themes from ``terms``; None if no term tells the texts apart."""
-    total = texts.count()
-    if not total:
-        return None
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=_VOCABULARY,
-        minDF=0,
-        maxDF=_MAX_TEXT_SHARE,
-        binary=True,
-    ).fit(texts)
-    if not vectorizer.vocabulary:
+class ThemeModel(NamedTuple):
+    """For each hashed feature that occurs: its weight, and how much of it each theme explains."""
+
+    features: np.ndarray
+    weights: np.ndarray
+    masses: np.ndarray
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Return ``(feature, weight, masses)``, with one mass per theme."""
+        masses = pa.FixedSizeListArray.from_arrays(self.masses.ravel(), self.masses.shape[1])
+        columns = self.features, self.weights, masses.cast(pa.list_(pa.float32()))
+        return spark.createDataFrame(pa.table(list(columns), ["feature", "weight", "masses"]))
+
+
+def hashed_terms(terms: Column) -> Column:
+    """Return the distinct features of an array of terms."""
+    return F.array_distinct(F.transform(terms, _feature))
+
+
+def fit_themes(texts: DataFrame, count: int) -> ThemeModel | None:
+    """Learn ``count`` themes from ``features``, which should be cached; None if there are none."""
+    if not 1 <= count <= MAX_THEMES:
+        raise ValueError(f"the number of themes must be from 1 to {MAX_THEMES}")
+    texts = texts.where("size(features) > 0").select("features")
+    found = texts.select(F.explode("features").alias("feature")).groupBy("feature").count()
+    features, holders = (column.to_numpy() for column in found.toArrow().sort_by("feature"))
+    if not len(features):
         return None
-    # Together the steps read as many texts as there are; a small corpus is read several times.
-    learner = LDA(
-        k=count,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(max(1 / _STEPS, _MIN_TEXTS_PER_STEP / total), 1.0),
-        learningOffset=1.0,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-    )
-    with cached(vectorizer.transform(texts).select("features")) as vectors:
-        return PipelineModel([vectorizer, learner.fit(vectors)])
-
-
-def typical_terms(model: PipelineModel) -> DataFrame:
-    """Return one row per ``theme`` with its most typical terms and their weights."""
-    vectorizer, allocation = model.stages
-    # Terms hold no spaces, and one literal is much cheaper to build than thousands.
-    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    return allocation.describeTopics(_TYPICAL_TERMS).select(
-        F.col("topic").alias("theme"),
-        F.transform("termIndices", lambda index: F.get(vocabulary, index)).alias("theme_terms"),
-        F.col("termWeights").alias("term_weights"),
-    )
+    weights = np.log1p(texts.count() / holders).astype(np.float32)
+    masses = np.outer(weights * holders, np.ones(count)).astype(np.float32)
+    for theme, seed in enumerate(_seed_texts(texts, count)):
+        masses[np.searchsorted(features, seed), theme] *= 2
+    model = ThemeModel(features, weights, masses)
+    for _ in range(_PASSES):
+        model = model._replace(masses=_explained_masses(texts, model))
+    return model
 
 
-def assign_themes(texts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each text's ``mix`` of themes and its main ``theme``; null if it has no known term."""
-    weights = vector_to_array("topicDistribution")
+def typical_terms(model: DataFrame, terms: DataFrame) -> DataFrame:
+    """Return each ``theme``'s heaviest features, named by the commonest ``term`` hashed to each."""
+    masses = model.select("feature", F.posexplode("masses").alias("theme", "mass"))
+    totals = masses.groupBy("theme").agg(F.sum("mass").alias("total"))
+    heaviest = first_per_group(masses, ["theme"], [F.desc("mass"), "feature"], _TYPICAL_TERMS)
     return (
-        model.transform(texts)
-        .withColumn("mix", F.when(F.array_max(weights) > 0, weights))
-        .selectExpr(
-            *texts.columns, "CAST(array_position(mix, array_max(mix)) - 1 AS INT) AS theme", "mix"
-        )
+        terms.withColumn("feature", _feature(F.col("term")))
+        .join(F.broadcast(heaviest.join(totals, "theme")), "feature")
+        .groupBy("theme", "place", F.try_divide("mass", "total").alias("weight"), "term")
+        .count()
+        .groupBy("theme", "place", "weight")
+        .agg(F.expr("max_by(term, struct(count, term)) AS term"))
+        .groupBy("theme")
+        .agg(F.expr("sort_array(collect_list(struct(place, term, weight))) AS listed"))
+        .selectExpr("theme", "listed.term AS theme_terms", "listed.weight AS term_weights")
     )
+
+
+def assign_themes(texts: DataFrame, model: ThemeModel) -> DataFrame:
+    """Add each text's ``mix`` of themes and its main ``theme``; null if it has no known term."""
+    shared = texts.sparkSession.sparkContext.broadcast(_for_tasks(model))
+
+    @F.arrow_udf("array<double>")
+    def mix(features: pa.Array) -> pa.Array:
+        mixes = [None] * len(features)
+        for rows, shares, _, _ in _infer(features, *shared.value):
+            for row, share in zip(rows, shares.astype(np.float64)):
+                mixes[row] = share / share.sum()
+        return pa.array(mixes, pa.list_(pa.float64()))
+
+    main = F.expr("CAST(array_position(mix, array_max(mix)) - 1 AS INT)")
+    return texts.withColumn("mix", mix("features")).withColumn("theme", main)
+
+
+def _feature(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(FEATURES))
+
+
+def _seed_texts(texts: DataFrame, count: int) -> list[list[int]]:
+    """Start each theme from a text that has little in common with those that started the others."""
+    drawn = texts.orderBy(F.xxhash64("features")).take(2 * _SEED_CANDIDATES_PER_THEME * count)
+    longer = sorted((set(row.features) for row in drawn), key=len)[len(drawn) // 2 :]
+    seeds = [longer[0]]
+    while len(seeds) < count:
+        seeds.append(min(longer, key=lambda own: max(len(own & seed) / len(own) for seed in seeds)))
+    return list(map(list, seeds))
+
+
+def _for_tasks(model: ThemeModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return each feature's row in the model (-1 if none), the weights, and chances by theme."""
+    slots = np.full(FEATURES, -1, np.int32)
+    slots[model.features] = np.arange(len(model.features))
+    smoothed = model.masses + _TERM_PRIOR
+    return slots, model.weights, (smoothed / smoothed.sum(0, np.float64)).astype(np.float32)
+
+
+def _infer(
+    texts: pa.Array, slots: np.ndarray, weights: np.ndarray, chances: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield, a chunk at a time: texts, their mixes, their terms, and each term's mass by theme."""
+    all_terms, all_owners = slots[texts.flatten()], texts.value_parent_indices().to_numpy()
+    all_terms, all_owners = all_terms[all_terms >= 0], all_owners[all_terms >= 0]
+    cuts = np.unique(np.searchsorted(all_owners, all_owners[::_TERMS_AT_ONCE]))
+    for start, end in pairwise([*cuts, len(all_terms)]):
+        terms, owners = all_terms[start:end], all_owners[start:end]
+        rows, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
+        likelihoods, mixes = chances[terms], np.ones((len(rows), 1), np.float32)
+        for _ in range(_STEPS_PER_TEXT):
+            masses = likelihoods * mixes.repeat(sizes, axis=0)
+            masses *= (weights[terms] / np.einsum("ij->i", masses))[:, None]
+            mixes = np.add.reduceat(masses, firsts) + _MIX_PRIOR
+        yield rows, mixes, terms, masses
+
+
+def _explained_masses(texts: DataFrame, model: ThemeModel) -> np.ndarray:
+    """Make one pass: each task adds up its own texts, and those sums are merged theme by theme."""
+    shared, shape = texts.sparkSession.sparkContext.broadcast(_for_tasks(model)), model.masses.shape
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape[::-1], np.float32)
+        for batch in batches:
+            for _, _, terms, masses in _infer(batch["features"], *shared.value):
+                for total, own in zip(totals, masses.T):
+                    total += np.bincount(terms, own, len(total))
+        yield pa.record_batch({"theme": range(len(totals)), "masses": list(map(bytes, totals))})
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for theme, masses in zip(*batch.to_pydict().values()):
+                totals[theme] = totals.get(theme, 0) + np.frombuffer(masses, np.float32)
+        for theme, masses in totals.items():
+            yield pa.record_batch({"theme": [theme], "masses": [bytes(masses)]})
+
+    schema = "theme BIGINT, masses BINARY"
+    sums = texts.mapInArrow(add_up, schema).repartition("theme").mapInArrow(merge, schema).collect()
+    shared.destroy()
+    return np.column_stack([np.frombuffer(masses, np.float32) for _, masses in sorted(sums)])

@@ -1,34 +1,75 @@
-"""Assigning texts to topics with naive Bayes over character pairs, which need no word breaks."""
+"""Assigning texts to topics with naive Bayes over character pairs, which need no word breaks.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+This is the complement variant (Rennie et al., 2003), which does not favour the topics that have the
+most text. The model is a table with a row per term and topic that occur together, and texts are
+scored by a join, so neither the number of terms nor that of topics is limited.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.text import character_pairs
+from threadlake.operators.skew import lookup
+from threadlake.sources.scratch import stage
+
+_SMOOTHING = 0.5
+
+
+class TopicModel(NamedTuple):
+    """``weights(term, topic_id, lift)`` and ``topics(topic_id, examples, per_term)``.
+
+    A text's score for a topic is ``per_term`` for each of its terms, plus the lifts of those terms.
+    """
+
+    weights: DataFrame
+    topics: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> "TopicModel":
+        """Learn from ``terms`` and ``topic_id``."""
+        held = training.select("topic_id", F.explode("terms").alias("term"))
+        counts = stage(held.groupBy("term", "topic_id").agg(F.count("*").alias("inside")))
+        terms = stage(counts.groupBy("term").agg(F.sum("inside").alias("count")))
+        everything = terms.selectExpr(f"double(sum(count + {_SMOOTHING}))").first()[0] or 0.0
+        weights = lookup(counts, terms, ["term"], salt_by=["topic_id"], key_counts=terms)
+        lift = f"ln(count + {_SMOOTHING}) - ln(count - inside + {_SMOOTHING}) AS lift"
+        per_term = F.log(everything - F.sum(F.size("terms"))).alias("per_term")
+        topics = training.groupBy("topic_id").agg(F.count("*").alias("examples"), per_term)
+        return cls(weights.selectExpr("term", "topic_id", lift), topics)
+
+    def save(self, path: str) -> None:
+        """Write both tables to a new folder."""
+        for name, table in self._asdict().items():
+            table.write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TopicModel":
+        """Read what ``save`` wrote."""
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
+
+    def commonest(self) -> DataFrame:
+        """Return the topic with the most examples, or no row if there were none."""
+        return self.topics.orderBy(F.desc("examples"), "topic_id").limit(1).select("topic_id")
 
-_MAX_FEATURES = 2**16
-# The model has a weight per topic and feature and goes to every task; this keeps it at 128 MB.
-_MAX_WEIGHTS = 2**24
+    def predict(self, texts: DataFrame, key: str) -> DataFrame:
+        """Add ``predicted_topic``: the best of the topics that share a term, else the commonest."""
+        held = texts.select(key, F.size("terms").alias("size"), F.explode("terms").alias("term"))
+        lifts = (
+            lookup(held, self.weights, ["term"], salt_by=[key])
+            .groupBy(key, "size", "topic_id")
+            # Decimals add up the same in any order, so ties always fall the same way.
+            .agg(F.expr("sum(CAST(lift AS DECIMAL(8, 6))) AS lift"))
+        )
+        choice = "min_by(topic_id, struct(-lift - size * per_term, topic_id)) AS predicted_topic"
+        scored = lookup(lifts, self.topics, ["topic_id"], salt_by=[key])
+        predicted = texts.join(scored.groupBy(key).agg(F.expr(choice)), key, "left")
+        fallback = self.commonest().scalar()
+        return predicted.withColumn("predicted_topic", F.coalesce("predicted_topic", fallback))
 
 
 def with_terms(cards: DataFrame) -> DataFrame:
-    """Add the ``terms`` of each card's title and body. A null text counts as empty."""
-    return cards.withColumn("terms", character_pairs(F.concat_ws(" ", "title", "body")))
-
-
-def fit_classifier(training: DataFrame) -> PipelineModel | None:
-    """Learn ``predicted_topic`` from ``terms`` and ``topic_id``; None without training rows."""
-    indexer = StringIndexer(inputCol="topic_id", outputCol="label").fit(training)
-    labels = list(indexer.labels)
-    if not labels:
-        return None
-    features = min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
-        # The complement variant does not favour the topics that have the most text.
-        NaiveBayes(modelType="complement", smoothing=0.5),
-        IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+    """Add the distinct ``terms`` of each card's title and body. A null text counts as empty."""
+    terms = character_pairs(F.concat_ws(" ", "title", "body"))
+    return cards.withColumn("terms", F.array_distinct(terms))

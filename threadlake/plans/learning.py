@@ -1,6 +1,5 @@
 """Jobs that learn a model. Each publishes model and report as the next version of ``output``."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +8,9 @@ from threadlake.functions.text import character_pairs
 from threadlake.models import recommender, segments, themes, topics
 from threadlake.models.upvotes import UpvoteModel, describe_answers
 from threadlake.operators.records import current
-from threadlake.operators.skew import lookup
 from threadlake.plans.current import current_answers
 from threadlake.sources import versions
-from threadlake.sources.scratch import output_folder, stage
+from threadlake.sources.scratch import cached, output_folder, stage
 from threadlake.sources.sizes import spread
 from threadlake.sources.tables import read_table
 
@@ -49,17 +47,14 @@ def classify_card_topics(spark: SparkSession, folder: str, output: str | None =
     """
     cards = read_table(spark, folder, "card_records").where("kind = 'topic'")
     examples = current(cards, "answer_url", "subject_id", "title", "body")
-    examples = topics.with_terms(stage(examples.withColumnRenamed("subject_id", "topic_id")))
-    training, test = _hold_out(examples, "answer_url")
-    commonest = training.groupBy("topic_id").count().orderBy(F.desc("count"), "topic_id").limit(1)
+    examples = topics.with_terms(examples).selectExpr("answer_url", "subject_id topic_id", "terms")
+    training, test = _hold_out(stage(examples), "answer_url")
     with versions.draft(spark, output_folder(spark, output, "topic-model")) as draft:
-        if model := topics.fit_classifier(training):
-            model.save(f"{draft}/model")
-            scored = PipelineModel.load(f"{draft}/model").transform(test)
-        else:
-            scored = test.withColumn("predicted_topic", F.lit(None).cast("string"))
+        topics.TopicModel.fit(training).save(f"{draft}/model")
+        model = topics.TopicModel.load(spark, f"{draft}/model")
+        scored = model.predict(test, "answer_url")
         scored = stage(scored.select("answer_url", "topic_id", "predicted_topic"))
-        scored.withColumn("commonest", commonest.select("topic_id").scalar()).selectExpr(
+        scored.withColumn("commonest", model.commonest().scalar()).selectExpr(
             "count(*) AS test_examples",
             "avg(IF(topic_id = predicted_topic, 1, 0)) AS accuracy",
             "avg(IF(topic_id = commonest, 1, 0)) AS baseline_accuracy",
@@ -87,25 +82,24 @@ def recommend_questions(
     """Suggest the questions that each active author is likely to answer, to steer later crawls.
 
     Each such author's last question is held out. The report says how often it is among the
-    suggestions, beside the same rate for the most popular questions.
+    suggestions, beside the same rate for the most popular questions, and whether a model was used.
     """
-    pairs = stage(recommender.split_history(read_table(spark, folder, "answer_records")))
-    held_out = pairs.where("held_out").select("author_id", "question_id")
-    history = stage(recommender.in_answering_order(pairs.where("NOT held_out")))
-    popularity, neighbours = run_together(
-        spark,
-        lambda: stage(recommender.rank_by_popularity(history)),
-        lambda: stage(recommender.learn_neighbours(history)),
+    pairs = stage(recommender.answered_pairs(read_table(spark, folder, "answer_records")))
+    history = recommender.History(pairs, min_questions=3)
+    model = history.fit() if recommender.model_clearly_wins(history.training, places) else None
+    suggested = stage(history.suggest(model, places))
+    report = history.hits(model=suggested, popular=history.suggest(None, places)).selectExpr(
+        "count(*) AS authors",
+        "avg(int(model)) AS hit_rate",
+        "avg(int(popular)) AS baseline_hit_rate",
+        f"{model is not None} AS uses_model",
     )
-    active = lookup(history, held_out.select("author_id"), ["author_id"], salt_by=["step"])
-    suggested = stage(recommender.recommend(active, popularity, neighbours, places))
-    popular = recommender.recommend(active, popularity, None, places)
-    report = recommender.hit_rates(held_out, hit_rate=suggested, baseline_hit_rate=popular)
     with versions.draft(spark, output_folder(spark, output, "recommender")) as draft:
         run_together(
             spark,
-            lambda: neighbours.write.parquet(f"{draft}/model/neighbours"),
-            lambda: popularity.write.parquet(f"{draft}/model/popularity"),
+            lambda: model and model.save(f"{draft}/model/factors"),
+            lambda: history.authors.write.parquet(f"{draft}/model/authors"),
+            lambda: history.questions.write.parquet(f"{draft}/model/questions"),
             lambda: report.write.json(f"{draft}/report"),
         )
     return suggested
@@ -117,13 +111,14 @@ def discover_answer_themes(
     """Discover ``count`` themes in the current answers, without any labels.
 
     Each answer gets its ``mix``, a share per theme that adds up to 1, its main ``theme`` and that
-    theme's most typical terms. All three are null for an answer with nothing to go by. The report
+    theme's most typical terms. All three are null for an answer without any term. The report
     lists every theme's terms and weights.
     """
     answers = current_answers(spark, folder, "question_id", "body")
-    texts = stage(answers.withColumn("terms", character_pairs("body")).drop("body"))
+    texts = stage(answers.withColumn("features", themes.hashed_terms(character_pairs("body"))))
     texts = spread(texts, themes.BYTES_WORTH_A_TASK)
-    model = themes.fit_themes(texts, count)
+    with cached(texts.select("features")) as features:
+        model = themes.fit_themes(features, count)
     if model is None:
         return texts.selectExpr(
             "answer_id",
@@ -132,9 +127,10 @@ def discover_answer_themes(
             "CAST(NULL AS ARRAY<STRING>) AS theme_terms",
             "CAST(NULL AS ARRAY<DOUBLE>) AS mix",
         )
-    described = themes.typical_terms(model)
     with versions.draft(spark, output_folder(spark, output, "theme-model")) as draft:
-        model.save(f"{draft}/model")
+        model.as_table(spark).write.parquet(f"{draft}/model")
+        terms = texts.select(F.explode(character_pairs("body")).alias("term"))
+        described = stage(themes.typical_terms(spark.read.parquet(f"{draft}/model"), terms))
         described.write.json(f"{draft}/report")
     assigned = themes.assign_themes(texts, model).join(F.broadcast(described), "theme", "left")
     return assigned.select("answer_id", "question_id", "theme", "theme_terms", "mix")
