@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_site
-from tests.builders import answer
+from tests.builders import answer, at, comment
 from tests.compare import assert_same_rows, rows_of
 from tests.expected import JOBS, expected_rows
 from threadlake.plans import streams
-from threadlake.sources import versions
+from threadlake.settings import shuffle_partitions
+from threadlake.sources.change_log import ChangeLog
 from threadlake.streaming.copies import drop_copies
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -29,7 +30,7 @@ def test_copies_across_batches_and_a_repeated_batch(spark, awkward_tables, tmp_p
 
     def deliver(number, arrivals):
         pq.write_table(site.table(table, arrivals), inbox / f"{number}.parquet")
-        return JOBS[name](spark, str(tmp_path), str(output), replay=False)
+        return JOBS[name](spark, str(tmp_path), str(output))
 
     deliver(0, rows[::2])
     # As if the job had died after writing the first batch but before recording that it had.
@@ -39,16 +40,35 @@ def test_copies_across_batches_and_a_repeated_batch(spark, awkward_tables, tmp_p
     assert_same_rows(rows_of(result), expected_rows(name, awkward_tables), result.columns)
 
 
-def test_a_replay_runs_several_batches_and_restores_the_session(spark, awkward_tables, tmp_path):
-    before = {key: value for key, value in spark.conf.getAll.items() if "variant" not in key}
+def test_a_stream_takes_its_state_partitions_from_the_session(spark, awkward_tables, tmp_path):
+    before = spark.conf.getAll
     streams.stream_page_health(spark, awkward_tables, str(tmp_path))
-    assert versions.published(spark, f"{tmp_path}/records") == [0, 1, 2]
-    assert {
-        key: value for key, value in spark.conf.getAll.items() if "variant" not in key
-    } == before
-    assert not spark.streams.active
-    with pytest.raises(FileExistsError):
-        streams.stream_page_health(spark, awkward_tables, str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == shuffle_partitions(spark)
+    assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_the_files_that_a_batch_reads_stay_few_over_thirty_batches(
+    spark, site, tmp_path, monkeypatch
+):
+    def counting(log, *arguments, read=ChangeLog.read_folders):
+        logged = read(log, *arguments)
+        opened.append(len(logged.inputFiles()))
+        return logged
+
+    opened, inbox = [], tmp_path / "inbox"
+    inbox.mkdir()
+    for batch in range(30):
+        run, time = batch // 2, at(hours=6 * batch)
+        site.paged(run, "root_comment", "1", [[comment(batch + 1, replies=1)]], fetched_at=time)
+        site.paged(run, "child_comment", str(batch), [[comment(100 + batch)]], fetched_at=time)
+        pq.write_table(site.table("captures", site.rows["captures"][-2:]), inbox / f"{batch}")
+        os.utime(inbox / f"{batch}", (batch, batch))
+    monkeypatch.setattr(ChangeLog, "read_folders", counting)
+    folder, intake = site.write(tmp_path), {"inbox": str(inbox), "files_per_batch": 1}
+    result = streams.stream_reply_join(spark, folder, intake=intake)
+    assert_same_rows(rows_of(result), expected_rows("stream_reply_join", folder), result.columns)
+    assert result.count() == 15
+    assert len(opened) == 30 and max(opened[10:]) <= max(opened[:10]) <= 6
 
 
 def test_alerts_work_with_more_keywords_than_are_tested_in_place(spark, site, tmp_path):
@@ -74,7 +94,7 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
 
 
-def test_a_replayed_output_carries_on_live_even_with_very_old_files(spark, site, tmp_path):
+def test_a_stream_carries_on_even_with_very_old_files(spark, site, tmp_path):
     site.paged(1, "feed", "1", [[answer(number)] for number in range(10)])
     history, output = site.write(tmp_path / "history"), f"{tmp_path}/out"
     assert streams.stream_answer_upsert(spark, history, output).count() == 10
@@ -85,4 +105,4 @@ def test_a_replayed_output_carries_on_live_even_with_very_old_files(spark, site,
     late.parent.mkdir(parents=True)
     pq.write_table(site.table("captures"), late)
     os.utime(late, (0, late.stat().st_mtime - 90 * 86_400))
-    assert streams.stream_answer_upsert(spark, f"{tmp_path}/live", output, False).count() == 11
+    assert streams.stream_answer_upsert(spark, f"{tmp_path}/live", output).count() == 11

@@ -1,18 +1,16 @@
 """Streaming jobs, run until their input is used up. Each returns its output table.
 
-With ``replay``, the default, the input table is delivered in several batches with a restart in
-between. Without it the table's folder is followed as it is: call the job again with the same
-``output`` whenever new files have arrived, and it carries on from its checkpoint.
+A job follows its input table as a folder of arriving files: call it again with the same ``output``
+whenever there are new ones, and it carries on from its checkpoint. ``intake`` may name another
+``inbox``, and set ``files_per_batch`` and state ``partitions`` (see ``runner.run_available``).
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.operators.cards import LISTING_KINDS
 from threadlake.operators.keywords import watched_keywords
-from threadlake.operators.pages import COMMENT_KINDS, JSON_KINDS
-from threadlake.operators.records import BOOKKEEPING
 from threadlake.sources import tables, versions
 from threadlake.sources.harvest_outputs import STREAMED_ANSWERS, STREAMED_CARDS
 from threadlake.sources.scratch import output_folder
@@ -20,29 +18,29 @@ from threadlake.streaming import ingest, monitors, runner
 
 
 def stream_feed_ingest(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Append feed answers as each captured page arrives.
 
     Every usable page counts, whether or not a walk would reach it, and nothing is de-duplicated.
     """
-    records = _run(spark, folder, ingest.ingest_feeds, output, replay, kinds=("feed",))
-    return STREAMED_ANSWERS.read(spark, records).drop(*BOOKKEEPING)
+    output = _run(spark, folder, ingest.ingest_feeds, output, intake)
+    return STREAMED_ANSWERS.result(spark, output)
 
 
 def stream_comment_ingest(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Append each comment and reply once, dropping the copies that refetches bring.
 
     A comment that comes again with any field changed, such as its likes, is appended again.
     """
-    records = _run(spark, folder, ingest.ingest_comments, output, replay, kinds=COMMENT_KINDS)
-    return spark.read.parquet(records)
+    output = _run(spark, folder, ingest.ingest_comments, output, intake)
+    return spark.read.parquet(f"{output}/records")
 
 
 def stream_card_ingest(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Extract the cards of all three listing layouts and route them to their collections.
 
@@ -50,8 +48,8 @@ def stream_card_ingest(
     adds nothing, and pages of unknown runs are skipped.
     """
     job = partial(ingest.ingest_cards, runs=tables.read_table(spark, folder, "crawl_runs"))
-    records = _run(spark, folder, job, output, replay, kinds=LISTING_KINDS)
-    return STREAMED_CARDS.read(spark, records).select(
+    output = _run(spark, folder, job, output, intake)
+    return STREAMED_CARDS.result(spark, output).select(
         "capture_id",
         "pos",
         "kind",
@@ -69,52 +67,64 @@ def stream_card_ingest(
 
 
 def stream_answer_upsert(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Keep a table of current answers up to date as feed pages arrive, in any order.
 
     A late page may move ``first_seen`` or ``peak_agree``, but never replaces newer fields.
     """
-    records = _run(spark, folder, ingest.upsert_answers, output, replay, kinds=("feed",))
-    return versions.read_merged(spark, records, ["answer_id"])
+    output = _run(spark, folder, ingest.upsert_answers, output, intake)
+    answers = ingest.answer_table(output).read(spark)
+    return answers.selectExpr(
+        "newest.row.*", "first_seen", "newest.fetched_at AS last_seen", "peak_agree"
+    )
 
 
 def stream_reply_join(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Attach replies to their answer through their root comment, whichever page arrives first.
 
     The root must have been fetched in the same run, at most 24 hours before the reply. Replies
     without such a root wait indefinitely.
     """
-    records = _run(spark, folder, ingest.attach_replies, output, replay, kinds=COMMENT_KINDS)
-    return versions.read_all(spark, records).drop(versions.VERSION)
+    output = _run(spark, folder, ingest.attach_replies, output, intake)
+    return versions.read_all(spark, f"{output}/records").drop(versions.VERSION)
 
 
 def stream_run_progress(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Show each feed run's progress: pages fetched and answers seen against the declared total.
 
     ``progress`` is the distinct complete answers over the latest declared total, and may exceed 1.
     """
-    records = _run(spark, folder, monitors.track_runs, output, replay, kinds=("feed", "question"))
-    return versions.read_merged(spark, records, ["run_id"])
+    output = _run(spark, folder, monitors.track_runs, output, intake)
+    runs = monitors.run_table(output).read(spark).where("pages_fetched > 0")
+    return runs.selectExpr(
+        "* EXCEPT (header)", "header.declared", "try_divide(answers, header.declared) AS progress"
+    )
 
 
 def stream_page_health(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Watch the share of blocked and malformed pages, and flag when the site pushes back.
 
-    There is a row per JSON kind and hour, starting every half hour of fetch time.
+    There is a row per JSON kind and hour, starting every half hour of fetch time. ``alert`` is
+    raised when at least two pages, and a fifth of all, were blocked.
     """
-    records = _run(spark, folder, monitors.watch_page_health, output, replay, kinds=JSON_KINDS)
-    return versions.read_merged(spark, records, ["kind", "window_start"])
+    output = _run(spark, folder, monitors.watch_page_health, output, intake)
+    counts = monitors.health_table(output).read(spark)
+    return counts.selectExpr(
+        "*",
+        "(blocked + malformed) / pages_fetched AS failure_rate",
+        "blocked >= 2 AND blocked * 5 >= pages_fetched AS alert",
+    )
 
 
 def stream_keyword_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Raise one alert for each watched keyword and stored answer that mentions it.
 
@@ -123,20 +133,21 @@ def stream_keyword_alerts(
     """
     keywords = watched_keywords(tables.read_table(spark, folder, "search_keywords"))
     job = partial(monitors.raise_keyword_alerts, keywords=keywords)
-    records = _run(spark, folder, job, output, replay, table="answer_records")
-    return versions.read_merged(spark, records, ["keyword", "answer_id"])
+    output = _run(spark, folder, job, output, intake, table="answer_records")
+    alerts = monitors.alert_table(output).read(spark).select("*", "first.*")
+    return alerts.select("keyword", "answer_id", "record_id", "stored_at", "question_id")
 
 
 def stream_comment_bursts(
-    spark: SparkSession, folder: str, output: str | None = None, replay: bool = True
+    spark: SparkSession, folder: str, output: str | None = None, intake: Mapping | None = None
 ) -> DataFrame:
     """Detect bursts of discussion under each answer as comments are stored.
 
     A burst is two or more distinct comments, each published at most 30 minutes after the one
     before.
     """
-    records = _run(spark, folder, monitors.detect_bursts, output, replay, table="comment_records")
-    return versions.read_merged(spark, records, ["answer_id"])
+    output = _run(spark, folder, monitors.detect_bursts, output, intake, table="comment_records")
+    return monitors.burst_table(output).read(spark).where("comments >= 2")
 
 
 def _run(
@@ -144,20 +155,15 @@ def _run(
     folder: str,
     job: runner.StreamJob,
     output: str | None,
-    replay: bool,
+    intake: Mapping | None,
     table: str = "captures",
-    kinds: tuple[str, ...] = (),
 ) -> str:
-    """Run a job over a table, of which it needs only ``kinds``; return the path of its records."""
+    """Run a job over what is new in a table, and return its output folder."""
     output = output_folder(spark, output, "stream")
-    if not replay:
-        inbox = tables.table_path(folder, table)
-        runner.run_available(spark, job, inbox, tables.SCHEMAS[table], output)
-    elif kinds:
-        runner.replay(tables.read_captures(spark, folder, *kinds), job, output)
-    else:
-        runner.replay(tables.read_for_parsing(spark, folder, table), job, output)
-    return f"{output}/records"
+    # As a pattern, the path may match a single file as well as a folder.
+    options = {"inbox": tables.table_path(folder, f"{{{table}}}"), **(intake or {})}
+    runner.run_available(spark, job, schema=tables.SCHEMAS[table], output=output, **options)
+    return output
 
 
 STREAM_KEYWORD_ALERTS_SQL = """

@@ -4,16 +4,15 @@ A version is written to a hidden draft folder and then renamed to ``<table>/vers
 job that stops midway leaves the earlier versions as they were. Like Spark's streaming checkpoints,
 this needs a file system with atomic renames, and one writer per table at a time.
 
-A version may hold the whole table (``read_latest``), new rows (``read_all``) or changed rows
-(``read_merged``).
+A version may hold the whole table (``read_latest``), new rows (``read_all``) or changed rows (see
+``change_log``).
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadlake.sources import files
@@ -56,7 +55,7 @@ def latest_path(spark: SparkSession, table: str) -> str:
     return version_path(table, numbers[-1])
 
 
-def read_version(spark: SparkSession, table: str, number: int, schema: StructType) -> DataFrame:
+def read_version(spark: SparkSession, table: str, number: int, schema: str) -> DataFrame:
     """Read one version alone."""
     return spark.read.schema(schema).parquet(version_path(table, number))
 
@@ -75,10 +74,3 @@ def publish_and_read(rows: DataFrame, table: str) -> DataFrame:
 def read_all(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     """Read the rows of every version, with their ``version`` number."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(table)
-
-
-def read_merged(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Read, for each key, the rows of the newest version that has the key."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
-    ranked = read_all(spark, table).withColumn("_age", F.rank().over(newest_first))
-    return ranked.where("_age = 1").drop("_age", VERSION)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each maps a streaming DataFrame to a writer that is ready to start.
 
 Pages and records can arrive months late and must still count, so no job sets a watermark. State
-is kept small instead: keys and digests rather than payloads, in RocksDB rather than on the heap.
+holds only keys, digests and counts, in RocksDB. Texts go to a ``ChangeLog`` instead.
 """

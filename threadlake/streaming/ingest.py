@@ -1,8 +1,11 @@
 """Storing answers, cards and comments as their pages arrive.
 
-Every job writes ``<output>/records``; those that reject input also write ``<output>/quarantine``.
+Answers and cards go where a harvest puts them, with rejects in ``<output>/quarantine``. The other
+jobs write ``<output>/records``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,11 +14,11 @@ from threadlake.concurrency import run_together
 from threadlake.operators import cards, harvests, pages
 from threadlake.operators.merges import ANSWER_COLUMNS
 from threadlake.operators.skew import lookup
-from threadlake.sources import versions
+from threadlake.sources.change_log import ChangeLog
 from threadlake.sources.harvest_outputs import STREAMED_ANSWERS, STREAMED_CARDS, RecordStore
-from threadlake.sources.scratch import cached
+from threadlake.sources.scratch import cached, staging_scope
 from threadlake.streaming.copies import drop_copies
-from threadlake.streaming.sinks import outside_stream, publish_batch, upsert_into
+from threadlake.streaming.sinks import log_batch, merge_into, outside_stream, publish_batch
 
 _REPLY = ("comment_id", "parent_id", "author_name", "body_raw")
 
@@ -30,7 +33,7 @@ def ingest_feeds(captures: DataFrame, output: str) -> DataStreamWriter:
             harvest = harvests.Harvest(answers, harvests.page_rejects(parsed))
             _publish_harvest(harvest, STREAMED_ANSWERS, output, batch_id)
 
-    return pages.feed_pages(captures).writeStream.foreachBatch(store)
+    return pages.plain_feed_pages(captures).writeStream.foreachBatch(store)
 
 
 def ingest_cards(captures: DataFrame, output: str, runs: DataFrame) -> DataStreamWriter:
@@ -60,20 +63,22 @@ def ingest_comments(captures: DataFrame, output: str) -> DataStreamWriter:
 
 
 def upsert_answers(captures: DataFrame, output: str) -> DataStreamWriter:
-    """Keep each answer's latest sighting, when it was first and last seen, and its peak upvotes."""
-    newest = F.max_by(F.struct(*ANSWER_COLUMNS), F.struct(*pages.FETCH_ORDER, "pos"))
-    answers = (
-        pages.feed_answers(pages.feed_pages(captures))
-        .groupBy("answer_id")
-        .agg(
-            newest.alias("newest"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.max("agree_count").alias("peak_agree"),
-        )
-        .select("newest.*", "first_seen", "last_seen", "peak_agree")
+    """Merge every sighting of an answer into ``answer_table``. This needs no state."""
+    sightings = pages.feed_answers(pages.plain_feed_pages(captures)).select(
+        "answer_id",
+        F.struct(*pages.FETCH_ORDER, "pos", F.struct(*ANSWER_COLUMNS).alias("row")).alias("newest"),
+        F.col("fetched_at").alias("first_seen"),
+        F.col("agree_count").alias("peak_agree"),
+    )
+    return merge_into(sightings, answer_table(output))
+
+
+def answer_table(output: str) -> ChangeLog:
+    """Each answer's ``newest`` sighting, when it was first seen, and its peak upvotes."""
+    merged = F.max("newest"), F.min("first_seen"), F.max("peak_agree")
+    return ChangeLog(
+        f"{output}/records", lambda rows: rows.groupBy("answer_id").agg(*merged).toDF(*rows.columns)
     )
-    return upsert_into(answers, f"{output}/records")
 
 
 def attach_replies(captures: DataFrame, output: str) -> DataStreamWriter:
@@ -81,15 +86,19 @@ def attach_replies(captures: DataFrame, output: str) -> DataStreamWriter:
 
     A stream-stream join would pair every reply with every refetch of its root, and put a huge
     thread in one state partition. Both sides are logged in ``<output>/sightings`` instead, and
-    each batch looks only at the days and threads that it touches.
+    each batch opens only the folders of the days that it touches.
     """
-    log = f"{output}/sightings"
+    log = ChangeLog(f"{output}/sightings", DataFrame.distinct, folder_by="day")
 
     def attach(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.distinct().sortWithinPartitions("day"), log, batch_id)
-        logged = versions.read_all(batch.sparkSession, log, batch.schema)
-        arrived = versions.read_version(batch.sparkSession, log, batch_id, batch.schema)
-        publish_batch(_newly_attached(logged, arrived, batch_id), f"{output}/records", batch_id)
+        with staging_scope(batch.sparkSession) as space:
+            arrived = space.stage(batch)
+            # One row per calendar day, however many rows arrive.
+            touched = arrived.selectExpr("explode(sequence(day - 1, day + 1)) AS day").distinct()
+            days = [row.day for row in touched.collect()]
+            logged = log.read_folders(batch.sparkSession, batch.schema, batch_id, days)
+            publish_batch(_newly_attached(logged, arrived), f"{output}/records", batch_id)
+            log_batch(log, arrived, batch_id)
 
     comments = pages.complete_items(pages.comment_pages(captures, [*_REPLY, "child_comment_count"]))
     sightings = comments.where("kind = 'child_comment' OR child_comment_count > 0").selectExpr(
@@ -103,17 +112,17 @@ def attach_replies(captures: DataFrame, output: str) -> DataStreamWriter:
     return sightings.writeStream.foreachBatch(attach)
 
 
-def _newly_attached(logged: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+def _newly_attached(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     """Return the matches of replies and answers that this batch is the first to make possible."""
-    days = arrived.selectExpr("explode(sequence(day - 1, day + 1)) AS day").distinct().collect()
-    nearby = logged.where(F.col("day").isin([row.day for row in days]))
     threads = arrived.select("run_id", "root_id").distinct()
-    nearby = lookup(nearby, threads, threads.columns, "semi", salt_by=["fetched_at", "reply"])
+    earlier = lookup(logged, threads, threads.columns, "semi", salt_by=["fetched_at", "reply"])
+    fresh = arrived.withColumn("old", F.lit(False))
+    nearby = earlier.withColumn("old", F.lit(True)).unionByName(fresh)
     # Some sighting lies in the 24 hours before a reply exactly if the first one of the reply's day
     # or the last one of the day before does, so a root's other sightings need not be joined.
     roots = (
         nearby.where("answer_id IS NOT NULL")
-        .groupBy("run_id", "root_id", "answer_id", "day", F.expr(f"version < {batch_id} AS old"))
+        .groupBy("run_id", "root_id", "answer_id", "day", F.col("old").alias("old_root"))
         .agg(F.expr("array(min(fetched_at), max(fetched_at)) AS times"))
         .withColumn("day", F.expr("explode(array(day, day + 1))"))
     )
@@ -122,7 +131,7 @@ def _newly_attached(logged: DataFrame, arrived: DataFrame, batch_id: int) -> Dat
         lookup(replies, roots, ["run_id", "root_id", "day"], salt_by=["reply.capture_id"])
         .where("exists(times, seen -> fetched_at >= seen AND fetched_at <= seen + INTERVAL 1 DAY)")
         .groupBy("reply", "answer_id", "root_id")
-        .agg(F.expr(f"bool_or(old AND version < {batch_id}) AS attached_before"))
+        .agg(F.expr("bool_or(old AND old_root) AS attached_before"))
         .where("NOT attached_before")
         .select("reply.*", "answer_id", "root_id")
         .select("capture_id", "pos", "answer_id", "root_id", *_REPLY)
@@ -132,8 +141,9 @@ def _newly_attached(logged: DataFrame, arrived: DataFrame, batch_id: int) -> Dat
 def _publish_harvest(
     harvest: harvests.Harvest, store: RecordStore, output: str, batch_id: int
 ) -> None:
+    append = partial(store.append, number=batch_id)
     run_together(
         harvest.records.sparkSession,
-        lambda: publish_batch(harvest.records, f"{output}/records", batch_id, store.append),
+        lambda: publish_batch(harvest.records, store.path_in(output), batch_id, append),
         lambda: publish_batch(harvest.rejects, f"{output}/quarantine", batch_id),
     )

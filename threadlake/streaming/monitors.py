@@ -1,15 +1,18 @@
-"""Live views of the crawl and of the discussion. Each keeps ``<output>/records`` up to date."""
+"""Live views of the crawl and of the discussion.
 
-from pyspark.sql import DataFrame, Window
+Each job turns what is new in a batch into changes, and merges them into its table.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadlake.operators import cards, pages
 from threadlake.operators.keywords import match_keywords
-from threadlake.operators.records import BOOKKEEPING, latest
-from threadlake.sources import versions
+from threadlake.operators.records import BOOKKEEPING
+from threadlake.sources.change_log import ChangeLog
 from threadlake.streaming.copies import drop_copies
-from threadlake.streaming.sinks import publish_batch, upsert_into
+from threadlake.streaming.sinks import log_batch, merge_into
 
 BURST_GAP_MINUTES = 30
 
@@ -36,110 +39,103 @@ def track_runs(captures: DataFrame, output: str) -> DataStreamWriter:
         )
         .transform(drop_copies, ["run_id", "page", "answer_id"])
     )
-    progress = (
-        facts.groupBy("run_id")
-        .agg(
-            F.expr("count(IF(kind = 'feed', page, NULL)) AS pages_fetched"),
-            F.expr("count(IF(usable, page, NULL)) AS pages_usable"),
-            F.expr("count(answer_id) AS answers"),
-            F.expr("bool_or(is_end <=> true) AS end_seen"),
-            F.expr("max(IF(kind = 'feed', fetched_at, NULL)) AS last_fetched"),
-            cards.latest_declared(),
-        )
-        .where("pages_fetched > 0")
-        .withColumn("progress", F.try_divide("answers", "declared"))
+    order = ", ".join(pages.FETCH_ORDER)
+    changes = facts.selectExpr(
+        "run_id",
+        "bigint(kind = 'feed' AND page IS NOT NULL) AS pages_fetched",
+        "bigint(usable AND page IS NOT NULL) AS pages_usable",
+        "bigint(answer_id IS NOT NULL) AS answers",
+        "is_end <=> true AS end_seen",
+        "IF(kind = 'feed', fetched_at, NULL) AS last_fetched",
+        f"IF(declared IS NULL, NULL, struct({order}, declared)) AS header",
     )
-    return upsert_into(progress, f"{output}/records")
+    return merge_into(changes, run_table(output))
 
 
-def watch_page_health(captures: DataFrame, output: str) -> DataStreamWriter:
-    """Count blocked and malformed JSON pages per kind in one-hour windows, every half hour.
+def run_table(output: str) -> ChangeLog:
+    """Each run's counts, and the latest ``header`` that declares a total."""
+    sums = map(F.sum, ("pages_fetched", "pages_usable", "answers"))
+    return _table(output, ["run_id"], *sums, *map(F.max, ("end_seen", "last_fetched", "header")))
+
 
-    ``alert`` is raised when at least two pages, and a fifth of all, were blocked.
-    """
+def watch_page_health(captures: DataFrame, output: str) -> DataStreamWriter:
+    """Count blocked and malformed JSON pages per kind in one-hour windows, every half hour."""
     parsed = pages.parse_pages(captures.where(F.col("kind").isin(*pages.JSON_KINDS)))
-    health = (
-        drop_copies(parsed.select("kind", "status", *pages.FETCH_ORDER), ["capture_id"])
-        .groupBy("kind", F.window("fetched_at", "1 hour", "30 minutes"))
-        .agg(
-            F.count("*").alias("pages_fetched"),
-            F.expr("count_if(status = 'blocked') AS blocked"),
-            F.expr("count_if(status = 'malformed') AS malformed"),
-        )
-        .selectExpr(
-            "kind",
-            "window.start AS window_start",
-            "pages_fetched",
-            "blocked",
-            "malformed",
-            "(blocked + malformed) / pages_fetched AS failure_rate",
-            "blocked >= 2 AND blocked * 5 >= pages_fetched AS alert",
-        )
+    fresh = drop_copies(parsed.select("kind", "status", *pages.FETCH_ORDER), ["capture_id"])
+    changes = fresh.selectExpr(
+        "kind",
+        "window(fetched_at, '1 hour', '30 minutes').start AS window_start",
+        "1L AS pages_fetched",
+        "bigint(status = 'blocked') AS blocked",
+        "bigint(status = 'malformed') AS malformed",
     )
-    return upsert_into(health, f"{output}/records")
+    return merge_into(changes, health_table(output))
+
+
+def health_table(output: str) -> ChangeLog:
+    """The counts of pages per kind and window."""
+    counts = map(F.sum, ("pages_fetched", "blocked", "malformed"))
+    return _table(output, ["kind", "window_start"], *counts)
 
 
 def raise_keyword_alerts(records: DataFrame, output: str, keywords: DataFrame) -> DataStreamWriter:
-    """Keep, per keyword and answer, the earliest record whose title or body mentions it."""
+    """Note each record whose title or body mentions a keyword. This needs no state."""
     texts = ["title", "body"]
-    answers = records.where("answer_id IS NOT NULL").select(
-        "answer_id", "question_id", *BOOKKEEPING, *texts
-    )
-    alerts = (
-        match_keywords(answers, keywords, texts)
-        .groupBy("keyword", "answer_id")
-        .agg(F.min(F.struct(*BOOKKEEPING, "question_id")).alias("first"))
-        .select("keyword", "answer_id", "first.record_id", "first.stored_at", "first.question_id")
-    )
-    return upsert_into(alerts, f"{output}/records")
 
+    def note(batch: DataFrame, batch_id: int) -> None:
+        first = F.struct(*BOOKKEEPING, "question_id").alias("first")
+        mentions = match_keywords(batch, keywords, texts).select("keyword", "answer_id", first)
+        log_batch(alert_table(output), mentions, batch_id)
 
-def detect_bursts(records: DataFrame, output: str) -> DataStreamWriter:
-    """Keep each answer's bursts: runs of comments at most 30 minutes apart.
+    answers = records.where("answer_id IS NOT NULL")
+    answers = answers.select("answer_id", "question_id", *BOOKKEEPING, *texts)
+    return answers.writeStream.foreachBatch(note)
 
-    Comments are counted in half-hour slots, within which none are further apart than that. Bursts
-    are then strung together from slots, so even the busiest answer is at most 48 rows a day. A late
-    comment can join two bursts, so a batch republishes all bursts of the answers it touches.
-    """
+
+def alert_table(output: str) -> ChangeLog:
+    """Per keyword and answer, the ``first`` record that mentions it."""
+    return _table(output, ["keyword", "answer_id"], F.min("first"))
+
+
+def detect_bursts(records: DataFrame, output: str) -> DataStreamWriter:
+    """Merge each new comment, as a burst of one, into ``burst_table``."""
     event = ["answer_id", "comment_id", "published_at"]
-    table = f"{output}/slots"
-
-    def restring(changed: DataFrame, batch_id: int) -> None:
-        publish_batch(changed, table, batch_id)
-        logged = versions.read_all(records.sparkSession, table, changed.schema)
-        newest = versions.read_version(records.sparkSession, table, batch_id, changed.schema)
-        touched = logged.join(newest.select("answer_id").distinct(), "answer_id", "semi")
-        slots = latest(touched, ["answer_id", "slot"], [versions.VERSION])
-        publish_batch(_bursts(slots), f"{output}/records", batch_id)
-
-    slots = (
-        records.select(*event)
-        .dropna()
-        .transform(drop_copies, event)
-        .groupBy(
-            "answer_id", F.window("published_at", f"{BURST_GAP_MINUTES} minutes").alias("slot")
-        )
-        .agg(
-            F.min("published_at").alias("started_at"),
-            F.max("published_at").alias("ended_at"),
-            F.count("*").alias("comments"),
-        )
+    changes = drop_copies(records.select(*event).dropna(), event).selectExpr(
+        "answer_id", "published_at AS started_at", "published_at AS ended_at", "1L AS comments"
     )
-    return slots.writeStream.outputMode("update").foreachBatch(restring)
+    return merge_into(changes, burst_table(output))
+
 
+def burst_table(output: str) -> ChangeLog:
+    """Each answer's runs of comments at most 30 minutes apart. A late comment may join two."""
+    return ChangeLog(f"{output}/records", _join_bursts)
 
-def _bursts(slots: DataFrame) -> DataFrame:
+
+def _table(output: str, keys: list[str], *merged: Column) -> ChangeLog:
+    """A table whose columns are its keys and then one for each aggregate that merges it."""
+    return ChangeLog(
+        f"{output}/records", lambda rows: rows.groupBy(*keys).agg(*merged).toDF(*rows.columns)
+    )
+
+
+def _join_bursts(bursts: DataFrame) -> DataFrame:
+    joined = (
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("comments").alias("comments"),
+    )
+    # Bursts that start in the same half hour belong together. Every task joins those first, so
+    # even the busiest answer brings at most 48 rows a day to the window.
+    slot = F.window("started_at", f"{BURST_GAP_MINUTES} minutes")
     by_time = Window.partitionBy("answer_id").orderBy("started_at")
-    reach = F.lag("ended_at").over(by_time) + F.expr(f"INTERVAL {BURST_GAP_MINUTES} MINUTES")
+    ended = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    reach = ended + F.expr(f"INTERVAL {BURST_GAP_MINUTES} MINUTES")
     return (
-        slots.withColumn("after_gap", F.col("started_at") > reach)
+        bursts.groupBy("answer_id", slot)
+        .agg(*joined)
+        .withColumn("after_gap", F.col("started_at") > reach)
         .withColumn("burst", F.count_if("after_gap").over(by_time))
         .groupBy("answer_id", "burst")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("comments").alias("comments"),
-        )
-        .where("comments >= 2")
+        .agg(*joined)
         .drop("burst")
     )

@@ -1,17 +1,12 @@
-"""Running a streaming job over a folder of arriving files, or over a replayed archive."""
+"""Running a streaming job over a folder of arriving files."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from threadlake.settings import SHUFFLE_PARTITIONS, shuffle_partitions, temporarily
-from threadlake.sources import files
-from threadlake.sources.scratch import Workspace
-from threadlake.sources.sizes import estimated_bytes
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -23,9 +18,7 @@ _STATE_DEFAULTS = {
     # Counting the state's rows for progress reports would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_ARCHIVE_BYTES_PER_PARTITION = 2 * 2**20
 _BYTES_PER_CORE_AND_BATCH = 256 * 2**20
-_DELIVERIES = 3
 
 
 def run_available(
@@ -40,14 +33,16 @@ def run_available(
     """Process the Parquet files in ``inbox`` that ``<output>/_checkpoint`` has not seen, and stop.
 
     A backlog is worked off in batches of ``files_per_batch``, or else of a size that suits the
-    cluster. ``partitions`` is the number of state partitions, which only the first start can set.
+    cluster. ``partitions`` is the number of state partitions, by default the session's number of
+    shuffle partitions. Only the first start can set it, so size it for the data still to come.
     """
     # By default Spark silently skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_CORE_AND_BATCH)
     writer = job(reader.parquet(inbox), output).trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     with temporarily(spark, unset | {SHUFFLE_PARTITIONS: partitions or shuffle_partitions(spark)}):
@@ -56,36 +51,3 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def replay(archive: DataFrame, job: StreamJob, output: str) -> None:
-    """Feed an archived table through a job in three deliveries, with a restart before the last.
-
-    Rows are dealt out by a hash of their id, so each delivery holds rows that are early and rows
-    that are late. This builds an output from history and rehearses recovery at the same time.
-    """
-    spark = archive.sparkSession
-    if files.exists(spark, f"{output}/_checkpoint"):
-        raise FileExistsError(f"{output} already belongs to a stream; replay into a new folder")
-    size = estimated_bytes(archive)
-    # A stream keeps its number of state partitions for good, and each costs files in every batch.
-    needed = max(2, math.ceil(size / _ARCHIVE_BYTES_PER_PARTITION))
-    partitions = min(needed, shuffle_partitions(spark))
-    with Workspace(spark) as space:
-        waiting, inbox = space.new_path(), space.new_path()
-        delivery = F.expr(f"pmod(xxhash64({archive.columns[0]}), {_DELIVERIES})")
-        archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        if not files.children(spark, waiting):
-            archive.write.parquet(f"{waiting}/empty")
-        names = files.children(spark, waiting)
-        per_batch = None
-        if size < _DELIVERIES * _batch_bytes(spark):
-            per_batch = max(len(files.children(spark, f"{waiting}/{name}")) for name in names)
-        for arrivals in filter(None, (names[:-1], names[-1:])):
-            for name in arrivals:
-                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            run_available(spark, job, inbox, archive.schema, output, per_batch, partitions)
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadlake.sources import files, versions
+from threadlake.sources.change_log import ChangeLog
 from threadlake.sources.scratch import Workspace
 
 
@@ -29,13 +30,15 @@ def publish_batch(
         write(rows, draft)
 
 
-def upsert_into(aggregated: DataFrame, table: str) -> DataStreamWriter:
-    """Publish the rows that each batch changes. ``versions.read_merged`` gives the whole table.
+def log_batch(log: ChangeLog, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's changes to a log, and merge the segments that this completes."""
+    publish_batch(rows, log.path, batch_id, log.write)
+    log.compact(rows.sparkSession, rows.schema, batch_id + 1)
 
-    A batch costs as much as it changes, however large the table has grown.
-    """
-    writer = aggregated.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, batch_id: publish_batch(changed, table, batch_id))
+
+def merge_into(changes: DataFrame, log: ChangeLog) -> DataStreamWriter:
+    """Merge each batch into a table. A batch costs what it changes, not what the table holds."""
+    return changes.writeStream.foreachBatch(lambda rows, batch_id: log_batch(log, rows, batch_id))
 
 
 @contextmanager
