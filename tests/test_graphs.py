@@ -33,6 +33,14 @@ def test_hops_take_shortcuts_and_follow_direction(spark):
     assert hops == expected | {"isolated": 0}
 
 
+def test_hops_are_the_same_when_the_edges_do_not_fit_one_task(any_spark):
+    wide = [("start", f"a{n}") for n in range(20)] + [(f"a{n}", f"b{n // 2}") for n in range(20)]
+    tail = [("b0", "a3"), ("b0", "c"), ("c", "d"), ("d", "start")]
+    starts = any_spark.createDataFrame([("start",)], "node STRING")
+    hops = dict(graphs.fewest_hops(starts, edge_table(any_spark, wide + tail)).collect())
+    assert len(hops) == 33 and all(hops[node] == "sabcd".index(node[0]) for node in hops)
+
+
 @pytest.mark.parametrize("length", [2, 16, 17])
 def test_a_chain_is_numbered_up_to_where_it_loops(spark, length):
     links = spark.range(length).selectExpr(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import COLLECTIONS, TEXTS
 from tests.compare import assert_same_frames, plan_of
+from threadlake.concurrency import run_together
 from threadlake.sources import (
     collections,
     csv_exports,
@@ -23,6 +24,7 @@ from threadlake.sources import (
     tables,
     versions,
 )
+from threadlake.sources.change_log import ChangeLog
 
 UTF8_MARK = b"\xef\xbb\xbf"
 
@@ -114,13 +116,24 @@ def test_a_version_that_fails_midway_is_never_seen(spark, tmp_path):
         versions.publish(spark.range(1), table, 1)
 
 
-def test_merged_reads_take_each_key_from_its_newest_version(spark, tmp_path):
-    for number, rows in ((9, [(1, "a"), (1, "b"), (2, "c")]), (10, [(1, "d"), (3, "e"), (3, "f")])):
-        versions.publish(
-            spark.createDataFrame(rows, "key INT, value STRING"), str(tmp_path), number
-        )
-    merged = versions.read_merged(spark, str(tmp_path), ["key"])
-    assert sorted(row.value for row in merged.collect()) == ["c", "d", "e", "f"]
+def test_a_change_log_gives_the_same_table_however_far_it_is_compacted(spark, tmp_path):
+    log = ChangeLog(str(tmp_path), lambda rows: rows.groupBy("key").sum("id").toDF("key", "id"))
+    for batch in range(5):
+        rows = spark.range(batch, batch + 1).selectExpr("id % 2 AS key", "id")
+        with versions.draft(spark, log.path, batch) as draft:
+            log.write(rows, draft)
+    before = log.read(spark)
+    log.compact(spark, rows.schema, batches=4)
+    after = log.read(spark)
+    assert dict(before.collect()) == dict(after.collect()) == {0: 6, 1: 4}
+    assert len({path.rpartition("/")[0] for path in after.inputFiles()}) == 2
+
+
+def test_a_staging_scope_takes_what_operators_stage_also_in_threads(spark):
+    with scratch.staging_scope(spark):
+        [staged] = run_together(spark, lambda: scratch.stage(spark.range(2)))
+        assert staged.count() == 2
+    assert not files.exists(spark, staged.inputFiles()[0])
 
 
 def test_a_workspace_removes_only_what_it_made(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +11,11 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *steps: Callable) -> list:
     """Run the steps side by side and return their results, or raise the first one's error.
 
-    The threads inherit the caller's job group, so cancelling it stops them all.
+    The threads inherit the caller's staging scope and job group, so cancelling it stops them all.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

@@ -1,10 +1,10 @@
 """The capture archive over time: blocks, format changes, compaction and changing lists."""
 
-import json
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -12,21 +12,24 @@ from threadlake.functions.links import without_query
 from threadlake.operators import cursors
 from threadlake.operators.cards import listing_pages
 from threadlake.operators.pages import FETCH_ORDER, JSON_KINDS, once_per_capture, parse_pages
-from threadlake.operators.records import latest
+from threadlake.operators.pruning import prune
 from threadlake.operators.sequences import following, in_order, previous
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import stage
 
 _KEY_PATHS = pa.list_(pa.struct({"key_path": pa.string(), "json_type": pa.string()}))
+# A step in a type such as OBJECT<a: ARRAY<STRING>, `b c`: BIGINT>: key, type and "<", or else ">".
+_SHAPE_STEP = re.compile(r"(?:(?:`((?:[^`]|``)*+)`|(\w++)): )?([A-Z]++)(<)?|>")
+# The JSON type of each of Spark's that is not a number.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
+# Captures with neighbouring ids share a file of the compacted archive.
+_IDS_PER_SLICE = 4096
 
 
 def block_episodes(pages: DataFrame) -> DataFrame:
@@ -63,13 +66,12 @@ def key_census(pages: DataFrame) -> DataFrame:
     items = pages.selectExpr(
         "capture_id", "kind", "fetched_at", "posexplode_outer(items) AS (pos, item)"
     )
-    example = F.any_value("item").alias("item")
     shapes = (
         items.groupBy(
             "capture_id", "kind", "fetched_at", F.schema_of_variant("item").alias("shape")
         )
         # Counting distinct positions makes a page that was delivered twice count once.
-        .agg(F.size(F.collect_set("pos")).alias("item_count"), example)
+        .agg(F.size(F.collect_set("pos")).alias("item_count"))
         .withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
     )
     totals = (
@@ -79,30 +81,51 @@ def key_census(pages: DataFrame) -> DataFrame:
     )
     return (
         shapes.groupBy("kind", "shape")
-        .agg(*totals, example)
-        .select("*", F.inline(_key_paths(F.to_json("item"))))
+        .agg(*totals)
+        .select("*", F.inline(_key_paths("shape")))
         .groupBy("kind", "key_path", "json_type")
         .agg(*totals)
     )
 
 
-def best_captures(captures: DataFrame) -> DataFrame:
-    """Keep each page's latest good capture per run, or its latest of all if none is good."""
+def choose_captures(captures: DataFrame) -> DataFrame:
+    """Name each page's latest good capture per run, or its latest of all if none is good.
+
+    Payloads are judged where they are read, and only keys are shuffled.
+    """
     page = [*cursors.LIST, "url"]
-    is_good = f"IF(kind IN {JSON_KINDS}, usable, coalesce(content, '') <> '') AS is_good"
-    judged = parse_pages(captures.selectExpr("*", "payload AS content")).selectExpr(
-        *page, *FETCH_ORDER, "content AS payload", is_good
+    parsed = parse_pages(captures.selectExpr("*", "coalesce(payload, '') <> '' AS has_content"))
+    is_good = f"IF(kind IN {JSON_KINDS}, usable, has_content) AS is_good"
+    return (
+        parsed.selectExpr(*page, f"struct({is_good}, {', '.join(FETCH_ORDER)}) AS attempt")
+        .distinct()
+        .groupBy(*page)
+        .agg(F.max("attempt").alias("best"), F.count("*").alias("attempts"))
+        .select("kind", "best.*", "attempts")
     )
-    attempts = captures.groupBy(*page).agg(F.count_distinct("capture_id").alias("attempts"))
+
+
+def chosen_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Return one row of each capture that ``choose_captures`` named, grouped by kind and day.
+
+    A payload moves once: the shuffle that groups it also puts it right behind its verdict.
+    """
+    verdicts = chosen.selectExpr("kind", *FETCH_ORDER, "struct(is_good, attempts) AS verdict")
+    layout = ["kind", "fetch_date", "slice"]
+    verdict_first = Window.partitionBy(*layout, "capture_id").orderBy(F.isnull("verdict"))
     return (
-        latest(judged, page, ["is_good", *FETCH_ORDER])
-        .join(attempts, page)
+        prune(captures, chosen, "capture_id")
+        .unionByName(verdicts, allowMissingColumns=True)
+        .selectExpr("*", "date(fetched_at) AS fetch_date", f"capture_id DIV {_IDS_PER_SLICE} slice")
+        .repartition(*layout)
+        .withColumn("verdict", F.lag("verdict").over(verdict_first))
+        .where("verdict IS NOT NULL")
         .selectExpr(
             *captures.columns,
-            "CAST(fetched_at AS DATE) AS fetch_date",
-            "is_good",
+            "fetch_date",
+            "verdict.is_good",
             "CAST(octet_length(payload) AS BIGINT) AS payload_bytes",
-            "attempts",
+            "verdict.attempts",
         )
     )
 
@@ -188,14 +211,21 @@ def _side_by_side(items: DataFrame, snapshot: str) -> DataFrame:
 
 
 @F.arrow_udf(from_arrow_type(_KEY_PATHS))
-def _key_paths(examples: pa.Array) -> pa.Array:
-    """List the dotted paths and types of each JSON object's keys, at any depth."""
+def _key_paths(shapes: pa.Array) -> pa.Array:
+    """List the dotted paths and types of the keys in each VARIANT type, outside arrays."""
     listed = []
-    for example in examples.to_pylist():
-        paths, pending = set(), [("", json.loads(example or "null"))]
-        for prefix, node in pending:
-            for key, value in node.items() if isinstance(node, dict) else ():
-                paths.add((prefix + key, _JSON_TYPES[type(value)]))
-                pending.append((f"{prefix}{key}.", value))
+    for shape in shapes.to_pylist():
+        # The path so far at each open level; None within an array.
+        paths, prefixes = set(), []
+        for quoted, bare, kind, opens in _SHAPE_STEP.findall(shape or ""):
+            inner = None if prefixes else ""
+            if not kind:
+                prefixes.pop()
+            elif prefixes and prefixes[-1] is not None:
+                path = prefixes[-1] + (bare or quoted.replace("``", "`"))
+                paths.add((path, _JSON_TYPES.get(kind, "number")))
+                inner = f"{path}."
+            if opens:
+                prefixes.append(inner if kind == "OBJECT" else None)
         listed.append(sorted(paths))
     return pa.array(listed, _KEY_PATHS)

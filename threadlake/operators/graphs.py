@@ -104,26 +104,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Return ``(node, hops)`` for all that ``edges(source, target)`` reach from ``starts(node)``.
 
-    Each iteration extends the paths that improved in the one before, as far as they go within a
-    task's block of edges. It never takes more iterations than a breadth-first search has levels.
+    This is a breadth-first search that joins only the frontier to the edges and stores only the
+    nodes that are new. Once a count shows that the edges not yet used fit one block, one task
+    finishes the search, so a long thin tail does not cost an iteration per hop.
     """
+    block = group_rows(edges.sparkSession)
     with Workspace(edges.sparkSession) as space:
-        edges = space.stage(edges.selectExpr("source AS node", "target").distinct())
-        best = space.stage(starts.distinct().selectExpr("node", "0 AS hops", "true AS improved"))
-        improved = True
-        while improved:
-            frontier = best.where("improved").drop("improved")
-            seeded = lookup(edges, frontier, ["node"], "left", salt_by=["target"])
-            offers = _per_block(seeded.select("node", "target", "hops"), _search_block, _HOPS)
-            merged = (
-                best.selectExpr("node", "hops", "hops AS known")
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
-                .selectExpr("node", "hops", "NOT hops <=> known AS improved")
-            )
-            best, improved = space.stage_measured(merged, F.count_if("improved"))
-        return stage(best.drop("improved"))
+        edges = edges.selectExpr("source AS node", "target").distinct()
+        edges, unused = space.stage_measured(edges, F.count("*"))
+        frontier = space.stage(starts.distinct().selectExpr("node", "0 AS hops"))
+        expanded = frontier.limit(0)
+        if unused > block:
+            degrees = space.stage(edges.groupBy("node").count())
+        while unused > block:
+            leaving = lookup(edges, frontier, ["node"], salt_by=["target"], key_counts=degrees)
+            targets = leaving.groupBy(F.expr("target AS node"), F.expr("hops + 1 AS hops")).count()
+            targets, used = space.stage_measured(targets, F.sum("count"))
+            expanded = expanded.union(frontier)
+            if not used:
+                return stage(expanded)
+            frontier = space.stage(targets.drop("count").join(expanded, "node", "anti"))
+            unused -= used
+        rest = space.stage(edges.join(expanded, "node", "anti").join(frontier, "node", "left"))
+        beyond = _per_block(rest.coalesce(1), _search_block, _HOPS)
+        reached = expanded.union(frontier).union(beyond)
+        return stage(reached.groupBy("node").agg(F.min("hops").alias("hops")))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -165,9 +170,10 @@ def _spread_handout(nodes: DataFrame, shares: DataFrame, steps: int, space: Work
     # A wave is both written and joined again. Stating the filter that the join would add makes
     # the two plans equal, so that Spark computes the wave once.
     shares = shares.where("target IS NOT NULL")
+    degrees = space.stage(shares.groupBy("node").count())
     for step in range(1, steps + 1):
         wave = (
-            lookup(shares, wave, ["node"], salt_by=["target"])
+            lookup(shares, wave, ["node"], salt_by=["target"], key_counts=degrees)
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(share * mass) AS mass"), F.expr(f"{step} AS steps"))
         )

@@ -51,14 +51,17 @@ def match_keywords(
 
 def run_searches(cards: DataFrame, searches: DataFrame) -> DataFrame:
     """Return the cards that each saved search finds within its last week or month."""
-    dated = with_card_times(cards).select(
-        "record_id", "is_article", "answer_id", "edited_at", "body"
-    )
-    found = match_keywords(dated, watched_keywords(searches), ["body"])
     days = "CASE time_interval WHEN 'a_week' THEN 7 WHEN 'a_month' THEN 30 END"
+    searches = searches.selectExpr("*", f"as_of - make_dt_interval({days}) AS since")
+    # Only the bodies within the searches' overall span are looked at. Times travel as text.
+    earliest, latest = searches.selectExpr("string(min(since))", "string(max(as_of))").first()
+    span = (F.lit(time).cast("timestamp_ntz") for time in (earliest, latest))
+    dated = with_card_times(cards).where(F.col("edited_at").between(*span))
+    texts = dated.select("record_id", "is_article", "answer_id", "edited_at", "body")
+    found = match_keywords(texts, watched_keywords(searches), ["body"])
     return (
         lookup(found, searches, ["keyword"], salt_by=["record_id"])
-        .where(f"edited_at <= as_of AND edited_at > as_of - make_dt_interval({days})")
+        .where("edited_at <= as_of AND edited_at > since")
         .where("NOT (answers_only AND is_article) <=> true")
         .select("search_id", "record_id", "keyword", "answer_id", "edited_at")
     )

@@ -1,7 +1,6 @@
 """Overlap reports, whose result rows are pairs of keywords or of collections.
 
-The data is first reduced to one entry per keyword set or per collection. Only those entries are
-paired, so the work grows with the report and not with the number of records behind it.
+Names meet through an equi-join on what they share, and are paired in bounded tiles.
 """
 
 from pyspark.sql import DataFrame
@@ -11,51 +10,62 @@ from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import stage
 
 _NAMES_PER_TILE = 128
-# 2^14 retained hashes per sketch: exact up to that many names, then within about 1%.
-_THETA_LG_K = 14
+# A collection retains about this many hashes: exact up to that many names, then within about 1%.
+_RETAINED_HASHES = 2**14
 
 
 def shared_results(results: DataFrame) -> DataFrame:
     """Compare keywords by their ``(keyword, answer_url)`` results; one row per overlapping pair."""
-    # A URL's keyword set is at most the square root of twice the report's size.
-    sets = stage(
-        results.groupBy("answer_url")
-        .agg(F.sort_array(F.collect_set("keyword")).alias("set"))
-        .groupBy("set")
-        .agg(F.min("answer_url").alias("family"), F.count("*").alias("urls"))
-    )
-    members = sets.selectExpr("family", "size(set) AS members", "urls", "explode(set) AS name")
-    sizes = members.groupBy("name").agg(F.sum("urls").alias("results"))
-    sized = lookup(members.where("members > 1"), sizes, ["name"], salt_by=["family"])
+    found = stage(results.selectExpr("answer_url AS family", "keyword AS name").distinct())
+    sizes = stage(found.groupBy("name").count())
+    sized = lookup(found, sizes, ["name"], salt_by=["family"], key_counts=sizes)
     return (
-        _pair_up(sized)
+        _pairs_within_families(sized.withColumnRenamed("count", "results"), found)
         .selectExpr(
             "a.name AS keyword_a",
             "b.name AS keyword_b",
             "a.results AS results_a",
             "b.results AS results_b",
-            "a.urls",
         )
         .groupBy("keyword_a", "keyword_b", "results_a", "results_b")
-        .agg(F.sum("urls").alias("shared"))
+        .agg(F.count("*").alias("shared"))
         .selectExpr("*", "shared / (results_a + results_b - shared) AS jaccard")
     )
 
 
 def shared_audiences(comments: DataFrame) -> DataFrame:
-    """Estimate, for each pair of collections, the names in either and in both."""
-    # Names are hashed first because the sketch would skip an empty one.
-    sketch = F.theta_sketch_agg(F.xxhash64("author_name"), _THETA_LG_K).alias("sketch")
-    sketches = stage(comments.groupBy(F.col("collection").alias("name")).agg(sketch))
-    members = sketches.selectExpr("*", "0 AS family", f"{sketches.count()} AS members")
-    either = f"theta_sketch_estimate(theta_union(a.sketch, b.sketch, {_THETA_LG_K}))"
-    both = "theta_sketch_estimate(theta_intersection(a.sketch, b.sketch))"
-    return _pair_up(members).selectExpr(
-        "a.name AS collection_a",
-        "b.name AS collection_b",
-        f"{either} AS in_either",
-        f"least({both}, {either}) AS in_both",
+    """Estimate, for each pair of collections, the names in either and in both.
+
+    A collection retains the names whose hash, as a fraction, is below its ``rate``. Two collections
+    then share a known fraction of their common names, and a pair that shares none costs no work.
+    """
+    draw = "shiftrightunsigned(xxhash64(author_name), 11) / pow(2, 53) AS family"
+    hashed = comments.selectExpr("collection AS name", draw)
+    rate = F.least(F.lit(1.0), _RETAINED_HASHES / F.approx_count_distinct("family")).alias("rate")
+    rates = stage(hashed.groupBy("name").agg(rate, F.count("*").alias("count")))
+    sampled = lookup(hashed, rates, ["name"], salt_by=["family"], key_counts=rates)
+    retained = stage(sampled.where("family < rate").drop("count").distinct())
+    shared = (
+        _pairs_within_families(retained, retained)
+        .groupBy(F.expr("a.name AS collection_a"), F.expr("b.name AS collection_b"))
+        .agg(F.expr("sum(1 / least(a.rate, b.rate)) AS shared"))
     )
+    sizes = retained.groupBy("name").agg(F.expr("bigint(round(sum(1 / rate))) AS size"))
+    return (
+        _pair_up(sizes.selectExpr("*", "0 AS family", f"{rates.count()} AS members"))
+        .selectExpr("*", "a.name AS collection_a", "b.name AS collection_b")
+        .join(shared, ["collection_a", "collection_b"], "left")
+        .withColumn("in_both", F.expr("least(bigint(round(coalesce(shared, 0))), a.size, b.size)"))
+        .withColumn("in_either", F.expr("a.size + b.size - in_both"))
+        .select("collection_a", "collection_b", "in_either", "in_both")
+    )
+
+
+def _pairs_within_families(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pair entries by ``family``, counting families on a ``stored`` table of the same rows."""
+    families = stage(stored.groupBy("family").count().where("count > 1"))
+    members = lookup(entries, families, ["family"], salt_by=["name"], key_counts=families)
+    return _pair_up(members.withColumnRenamed("count", "members"))
 
 
 def _pair_up(members: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.operators import answers
 from threadlake.plans.current import CURRENT_ANSWERS_SQL, current_answers
 from threadlake.sources import versions
-from threadlake.sources.scratch import output_folder
+from threadlake.sources.scratch import output_folder, staging_scope
 from threadlake.sources.tables import read_table
 
 
@@ -15,8 +15,9 @@ def answer_edit_history(spark: SparkSession, folder: str, output: str | None = N
     A new version starts whenever a snapshot's body differs from the one before, even if it returns
     to an older text. The last version's ``valid_to`` is null.
     """
-    history = answers.edit_history(read_table(spark, folder, "answer_records"))
-    return versions.publish_and_read(history, output_folder(spark, output, "edit-history"))
+    with staging_scope(spark):
+        history = answers.edit_history(read_table(spark, folder, "answer_records"))
+        return versions.publish_and_read(history, output_folder(spark, output, "edit-history"))
 
 
 def vote_growth(spark: SparkSession, folder: str) -> DataFrame:

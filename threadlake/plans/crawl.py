@@ -15,7 +15,7 @@ from threadlake.plans.current import (
     current_comments,
 )
 from threadlake.sources import versions
-from threadlake.sources.scratch import output_folder, stage
+from threadlake.sources.scratch import Workspace, output_folder, stage, staging_scope
 from threadlake.sources.tables import read_captures, read_table
 
 
@@ -37,8 +37,9 @@ def refetch_worklist(spark: SparkSession, folder: str, output: str | None = None
     earlier one, ``missing`` if that page was never fetched, and else the status of the latest
     attempt at it.
     """
-    stopped = cursors.unfinished_lists(_paging(spark, folder), _templates(spark, folder))
-    return versions.publish_and_read(stopped, output_folder(spark, output, "refetches"))
+    with staging_scope(spark):
+        stopped = cursors.unfinished_lists(_paging(spark, folder), _templates(spark, folder))
+        return versions.publish_and_read(stopped, output_folder(spark, output, "refetches"))
 
 
 def reply_fetch_worklist(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -171,9 +172,11 @@ def compact_captures(spark: SparkSession, folder: str, output: str | None = None
     the same on the result as on the original. Payloads are stored unchanged.
     """
     output = output_folder(spark, output, "compacted")
-    kept, layout = crawls.best_captures(read_captures(spark, folder)), ("kind", "fetch_date")
-    with versions.draft(spark, output) as draft:
-        kept.hint("rebalance", *layout).write.partitionBy(*layout).parquet(draft)
+    captures = read_captures(spark, folder)
+    with Workspace(spark) as space, versions.draft(spark, output) as draft:
+        chosen = space.stage(crawls.choose_captures(captures))
+        kept = crawls.chosen_captures(read_table(spark, folder, "captures"), chosen)
+        kept.write.partitionBy("kind", "fetch_date").parquet(draft)
     archive = spark.read.schema(kept.schema).parquet(versions.latest_path(spark, output))
     return archive.select(
         "capture_id", *cursors.LIST, "url", "fetch_date", "is_good", "payload_bytes", "attempts"

@@ -24,8 +24,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # The names come from the JVM in one piece; asking for them one by one would take far longer.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listed.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -63,11 +64,23 @@ class Workspace:
 
 
 _lasting: dict[str, Workspace] = {}
+_scope: ContextVar[Workspace | None] = ContextVar("staging_scope", default=None)
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
-    return _lasting_workspace(rows.sparkSession).stage(rows)
+    """Compute ``rows`` once; keep them until the ``staging_scope`` or the application ends."""
+    return (_scope.get() or _lasting_workspace(rows.sparkSession)).stage(rows)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[Workspace]:
+    """Open a workspace that also takes what operators ``stage``. Write the result inside it."""
+    with Workspace(spark) as space:
+        outer = _scope.set(space)
+        try:
+            yield space
+        finally:
+            _scope.reset(outer)
 
 
 def lasting_path(spark: SparkSession) -> str:
