@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+
 from tests.builders import at, card, listing
 from tests.compare import session_for_huge_tables
 from threadlake.functions.layouts import Field, Layout
+from threadlake.operators import threads
 from threadlake.plans import exchange, extraction
 from threadlake.sources import versions
 
@@ -22,9 +25,10 @@ def test_a_period_is_replaced_and_other_periods_stay(spark, site, tmp_path):
     assert export("third", "2023-02-") == ["export=2023-01-a.csv", "export=2023-02-c.csv"]
 
 
-def test_a_thread_is_one_json_line_unless_it_is_oversized(spark, site, tmp_path):
-    def replies_per_line(session, output):
-        exchange.nested_thread_export(session, site.write(tmp_path / "input"), str(output))
+def test_a_thread_is_one_json_line_unless_parts_are_asked_for(spark, site, tmp_path, monkeypatch):
+    def replies_per_line(session, output, **options):
+        folder = site.write(tmp_path / "input")
+        exchange.nested_thread_export(session, folder, str(output), **options)
         lines = [line for part in output.rglob("*.json") for line in part.read_bytes().splitlines()]
         return sorted(len(json.loads(line)["replies"]) for line in lines)
 
@@ -33,7 +37,18 @@ def test_a_thread_is_one_json_line_unless_it_is_oversized(spark, site, tmp_path)
         reply = dict(comment_id=f"r{number}", parent_id="root", published_at=at(hours=number))
         site.record("comment", answer_id="1", **reply)
     assert replies_per_line(spark, tmp_path / "whole") == [12]
-    assert replies_per_line(session_for_huge_tables(spark), tmp_path / "split") == [2, 5, 5]
+    assert replies_per_line(session_for_huge_tables(spark), tmp_path / "split") == [12]
+    monkeypatch.setattr(threads, "MAX_THREAD_BYTES", 150)
+    with pytest.raises(ValueError, match="thread root .* replies_per_part"):
+        replies_per_line(spark, tmp_path / "too large")
+    assert replies_per_line(spark, tmp_path / "parts", replies_per_part=5) == [2, 5, 5]
+
+
+def test_long_export_names_keep_period_and_collection(spark, site, tmp_path):
+    for ending in "ab":
+        site.record("card", collection="🙂" * 100 + ending, edited_text="2023-02-05")
+    assert exchange.export_monthly_csv(spark, site.write(tmp_path), f"{tmp_path}/out").count() == 2
+    assert len(list(tmp_path.glob(f"out/period-*/export=2023-02-{'🙂' * 40}*"))) == 2
 
 
 def test_records_of_the_wrong_width_are_quarantined(spark, site, tmp_path):

@@ -16,11 +16,12 @@ from threadlake.functions.times import seconds_between
 from threadlake.operators.graphs import climb_to_top
 from threadlake.operators.sequences import in_order, sum_before
 from threadlake.operators.skew import lookup, split_oversized
-from threadlake.settings import group_rows
 
 IS_ROOT = "parent_id <=> '0'"
 # The name that the site shows for all anonymous users.
 ANONYMOUS = "匿名用户"
+# A task holds a row several times over while it sorts and writes it.
+MAX_THREAD_BYTES = 256 * 2**20
 
 _PARENT_KEY = f"IF({IS_ROOT} OR parent_id = comment_id, NULL, parent_id) AS _parent"
 _REPLY = ("comment_id", "author_name", "body_raw", "like_count")
@@ -109,11 +110,13 @@ def trace_roots(comments: DataFrame) -> DataFrame:
     )
 
 
-def nest_threads(comments: DataFrame, answers: DataFrame) -> DataFrame:
+def nest_threads(
+    comments: DataFrame, answers: DataFrame, replies_per_part: int | None = None
+) -> DataFrame:
     """Return each root with its question and its direct ``replies`` in time order.
 
-    ``comments`` should be staged. A thread is one row, and its ``part`` is null, unless it has more
-    replies than a task may hold; it then continues over rows with the parts 0, 1, 2 and so on.
+    ``comments`` should be staged. A thread is one row, or with ``replies_per_part`` one row per
+    ``part`` from 0. A row that would exceed ``MAX_THREAD_BYTES`` raises ``ValueError`` beforehand.
     """
     thread = ["answer_id", "root_id"]
     replies = comments.where("parent_id <> '0' AND answer_id IS NOT NULL").selectExpr(
@@ -122,17 +125,20 @@ def nest_threads(comments: DataFrame, answers: DataFrame) -> DataFrame:
         "published_at IS NULL AS undated",
         "published_at",
         *_REPLY,
+        "0L AS part",
     )
-    ordinary, oversized = split_oversized(replies, thread)
-    parted = ordinary.selectExpr("*", "CAST(NULL AS BIGINT) AS part")
-    if oversized is not None:
-        numbered = in_order(oversized, thread, _REPLY_ORDER, part=sum_before("1"))
-        part = F.expr(f"part DIV {group_rows(comments.sparkSession)}")
-        parted = parted.unionByName(numbered.withColumn("part", part))
+    if replies_per_part:
+        numbered = in_order(replies, thread, _REPLY_ORDER, place=sum_before("1"))
+        replies = numbered.withColumn("part", F.expr(f"place DIV {replies_per_part}"))
+    parts = replies.groupBy(*thread, "part")
+    size = F.sum(F.octet_length(F.to_json(F.struct(*_REPLY)))).alias("size")
+    if too_large := parts.agg(size).where(F.col("size") > MAX_THREAD_BYTES).first():
+        raise ValueError(
+            f"thread {too_large.root_id} has {too_large.size} bytes of replies, more than one row"
+            " may hold; set replies_per_part to continue it over several rows"
+        )
     entry = F.struct(*_REPLY_ORDER, F.struct(*_REPLY).alias("reply"))
-    nested = parted.groupBy(*thread, "part").agg(
-        F.sort_array(F.collect_list(entry))["reply"].alias("replies")
-    )
+    nested = parts.agg(F.sort_array(F.collect_list(entry))["reply"].alias("replies"))
     roots = comments.where(IS_ROOT).withColumnRenamed("comment_id", "root_id")
     return (
         lookup(roots, answers, ["answer_id"], "left", salt_by=["root_id"])
@@ -146,19 +152,11 @@ def nest_threads(comments: DataFrame, answers: DataFrame) -> DataFrame:
             "body_raw",
             "like_count",
             "coalesce(replies, array()) AS replies",
-            "part",
+            *(["coalesce(part, 0) AS part"] if replies_per_part else []),
         )
     )
 
 
-def join_thread_parts(threads: DataFrame) -> DataFrame:
-    """Return one row per thread, putting those that ``nest_threads`` cut in parts together."""
-    head = [name for name in threads.columns if name not in ("replies", "part")]
-    replies = F.expr("flatten(sort_array(collect_list(struct(part, replies))).replies) AS replies")
-    joined = threads.where("part IS NOT NULL").groupBy(*head).agg(replies)
-    return threads.where("part IS NULL").drop("part").unionByName(joined)
-
-
 def _place_comments(parents: dict[str, str | None]) -> list[tuple]:
     """Walk down from each comment without a parent; what is never reached hangs on a cycle."""
     children, queue = defaultdict(list), []

@@ -1,7 +1,6 @@
 """Getting data in and out: raw responses, CSV exports and nested JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadlake.operators import threads
 from threadlake.operators.cards import filter_period
@@ -13,9 +12,23 @@ from threadlake.plans.current import (
     current_comments,
 )
 from threadlake.sources import csv_exports, export_files, responses, versions
-from threadlake.sources.scratch import Workspace, output_folder
+from threadlake.sources.scratch import output_folder, staging_scope
 from threadlake.sources.tables import read_for_parsing, read_table
 
+MONTHLY_COLUMNS = (
+    "collection",
+    "is_article",
+    "answer_url",
+    "question_id",
+    "answer_id",
+    "author_url",
+    "author_name",
+    "published_text",
+    "edited_text",
+    "action_text",
+    "body",
+)
+
 
 def decode_raw_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store saved response bytes as text, dropping and counting the bytes that are not UTF-8.
@@ -40,14 +53,12 @@ def read_csv_exports(spark: SparkSession, folder: str, output: str | None = None
 def overwrite_answers_csv(
     spark: SparkSession, folder: str, output: str | None = None, name: str = "answers"
 ) -> DataFrame:
-    """Export all answer snapshots as CSV, then replace that export with the current answers.
+    """Export the current answers as CSV, replacing any earlier export of that name.
 
     The result is the export read back: a row per answer, with empty text as null.
     """
-    output = output_folder(spark, output, "exports")
-    csv_exports.overwrite_csv(read_table(spark, folder, "answer_records"), output, name)
     answers = csv_exports.blank_to_null(current_answers(spark, folder, *ANSWER_COLUMNS))
-    path = csv_exports.overwrite_csv(answers, output, name)
+    path = csv_exports.overwrite_csv(answers, output_folder(spark, output, "exports"), name)
     return csv_exports.read_csv(spark, path, answers.schema)
 
 
@@ -56,19 +67,17 @@ def append_comments_csv(
     folder: str,
     output: str | None = None,
     name: str = "comments",
-    split_at: str = "2023-02-15",
+    batch: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the comments stored before and since ``split_at`` to a CSV export, as two batches.
+    """Append the stored comments, or the given ``batch`` of them, to a CSV export.
 
-    The second batch comes with its columns reversed; the export keeps the order it began with.
+    The export is created on first use and keeps the column order that it began with. The result is
+    the whole export read back, with empty text as null.
     """
-    output = output_folder(spark, output, "exports")
-    records = csv_exports.blank_to_null(read_table(spark, folder, "comment_records"))
-    is_early = F.col("stored_at") < F.lit(split_at).cast("timestamp_ntz")
-    early, late = (records.where(part).drop("stored_at") for part in (is_early, ~is_early))
-    csv_exports.append_csv(early, output, name)
-    path = csv_exports.append_csv(late.select(*reversed(late.columns)), output, name)
-    return csv_exports.read_csv(spark, path, early.schema)
+    records = read_table(spark, folder, "comment_records") if batch is None else batch
+    comments = csv_exports.blank_to_null(records.drop("stored_at"))
+    path = csv_exports.append_csv(comments, output_folder(spark, output, "exports"), name)
+    return csv_exports.read_csv(spark, path, comments[csv_exports.header_of(spark, path)].schema)
 
 
 def export_monthly_csv(
@@ -79,39 +88,26 @@ def export_monthly_csv(
     Earlier exports of the same period are replaced; those of other periods stay.
     """
     found = read_table(spark, folder, "card_records").where("kind = 'search'")
-    cards = filter_period(found, period).select(
-        "collection",
-        "is_article",
-        "answer_url",
-        "question_id",
-        "answer_id",
-        "author_url",
-        "author_name",
-        "published_text",
-        "edited_text",
-        "action_text",
-        "body",
-    )
-    path = csv_exports.period_path(output_folder(spark, output, "exports"), period)
-    distinct = csv_exports.blank_to_null(cards).distinct()
-    csv_exports.overwrite_csv_per_collection(distinct, path, prefix=period)
-    return csv_exports.read_csv(spark, path, cards.schema)
+    cards = filter_period(found, period).select(*MONTHLY_COLUMNS)
+    return csv_exports.export_period(cards, output_folder(spark, output, "exports"), period)
 
 
-def nested_thread_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export each top-level comment as a JSON line with its question and its direct replies.
+def nested_thread_export(
+    spark: SparkSession, folder: str, output: str | None = None, replies_per_part: int | None = None
+) -> DataFrame:
+    """Export each top-level comment as one JSON line with its question and its direct replies.
 
-    Replies are in the order of publication, undated ones last. Replies to replies are left out.
+    Replies are in the order of publication, undated ones last. Replies to replies are left out. A
+    thread too large for one line fails the job; ``replies_per_part`` continues it on further ones.
     """
     output = output_folder(spark, output, "nested-threads")
     answers = current_answers(spark, folder, "question_id", "title")
     columns = ("answer_id", "parent_id", "author_name", "published_at", "body_raw", "like_count")
     comments = current_comments(spark, folder, *columns)
-    with Workspace(spark) as space, versions.draft(spark, output) as draft:
-        nested = threads.nest_threads(space.stage(comments), answers)
+    with staging_scope(spark) as space, versions.draft(spark, output) as draft:
+        nested = threads.nest_threads(space.stage(comments), answers, replies_per_part)
         nested.write.json(draft)
-    exported = spark.read.json(versions.latest_path(spark, output), nested.schema, mode="FAILFAST")
-    return threads.join_thread_parts(exported)
+    return spark.read.json(versions.latest_path(spark, output), nested.schema, mode="FAILFAST")
 
 
 OVERWRITE_ANSWERS_CSV_SQL = f"""

@@ -7,6 +7,7 @@ and the empty string as ``""``, so every value is read back as it was written.
 
 import posixpath
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -20,7 +21,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _EXPORT = "export"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # File systems allow 255 bytes per name, and a character takes up to four.
-_LONGEST_NAME = 60
+_LONGEST_NAME, _LONGEST_STEM = 60, 52
 
 
 def export_path(folder: str, name: str) -> str:
@@ -42,14 +43,19 @@ def overwrite_csv(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """Return the columns of an export in their stored order; none if it does not exist yet."""
+    parts = files.children(spark, path)
+    return spark.read.csv(f"{path}/{parts[0]}", header=True, escape='"').columns if parts else []
+
+
 def append_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Add rows to an export, creating it on first use. Return its path.
 
     Columns are matched to the stored header by name. A different set of columns is an error.
     """
     spark, path = rows.sparkSession, export_path(folder, name)
-    if parts := files.children(spark, path):
-        header = spark.read.csv(f"{path}/{parts[0]}", header=True, escape='"').columns
+    if header := header_of(spark, path):
         if sorted(header) != sorted(rows.columns):
             raise ValueError(f"{path} has the columns {header}, not {rows.columns}")
         rows = rows.select(*header)
@@ -57,14 +63,23 @@ def append_csv(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def append_csv_per_collection(records: DataFrame, path: str) -> None:
-    """Add each record to ``<path>/export=<collection>.csv``, all in one pass."""
-    _writer_per_collection(records, prefix="").mode("append").csv(path)
+def append_csv_per_collection(
+    records: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Add each record to ``<path>/export=<collection>.csv``, applying ``finish`` last."""
+    _writer(finish(_by_export(records, prefix=""))).partitionBy(_EXPORT).mode("append").csv(path)
 
 
 def overwrite_csv_per_collection(records: DataFrame, path: str, prefix: str = "") -> None:
     """Replace the exports in ``path`` by one ``export=<prefix><collection>.csv`` per collection."""
-    _replace(records.sparkSession, _writer_per_collection(records, prefix), path)
+    _replace(records.sparkSession, _writer(_by_export(records, prefix)).partitionBy(_EXPORT), path)
+
+
+def export_period(records: DataFrame, folder: str, period: str) -> DataFrame:
+    """Replace a period's exports by each collection's distinct records, and read them back."""
+    path = period_path(folder, period)
+    overwrite_csv_per_collection(blank_to_null(records).distinct(), path, prefix=period)
+    return read_csv(records.sparkSession, path, records.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -109,15 +124,20 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def _writer_per_collection(records: DataFrame, prefix: str) -> DataFrameWriter:
+def _by_export(records: DataFrame, prefix: str) -> DataFrame:
     named = records.withColumn(_EXPORT, _folder_name(F.concat(F.lit(prefix), "collection")))
-    return _writer(named.hint("rebalance", _EXPORT)).partitionBy(_EXPORT)
+    return named.hint("rebalance", _EXPORT)
 
 
 def _folder_name(name: Column) -> Column:
-    """Name an export. Spark escapes ``/``, ``%`` and the like; the rest is handled by a hash."""
+    """Name an export. Spark escapes ``/``, ``%`` and the like.
+
+    A name that is too long or holds a NUL keeps its readable start, and a hash keeps it distinct.
+    """
     unfit = (F.length(name) > _LONGEST_NAME) | name.contains("\0")
-    return F.concat(F.when(unfit, F.sha2(name, 256)).otherwise(name), F.lit(".csv"))
+    stem = F.translate(F.left(name, F.lit(_LONGEST_STEM)), "\0", "_")
+    shortened = F.concat(stem, F.lit("-"), F.left(F.sha2(name, 256), F.lit(32)))
+    return F.concat(F.when(unfit, shortened).otherwise(name), F.lit(".csv"))
 
 
 def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
