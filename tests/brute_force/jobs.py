@@ -84,11 +84,15 @@ def harvest_root_comments(t):
 
 
 def harvest_comments_with_replies(t):
-    roots, walks = ordered(harvest_root_comments(t), "capture_id", "pos"), t.walks("child_comment")
+    return _with_replies(t, harvest_root_comments(t))
+
+
+def _with_replies(t, roots):
+    roots, walks = ordered(roots, "capture_id", "pos"), t.walks("child_comment")
     for (run, root_id), sightings in grouped(roots, "run_id", "comment_id").items():
         yield from (dict(root, root_id=root_id, is_reply=False) for root in sightings)
         total = sightings[0]["child_comment_count"]
-        inherited = {name: sightings[0][name] for name in ("answer_id", "collection")}
+        inherited = {name: sightings[0].get(name) for name in ("answer_id", "collection")}
         if total > 0:
             for reply in items(_budgeted(walks.get((run, "child_comment", root_id), []), total)):
                 yield dict(reply, **inherited, root_id=root_id, is_reply=True)
@@ -110,6 +114,45 @@ def harvest_comments_from_topic_exports(t):
             yield dict(comment, topic_id=topic, collection=f"comments_of_topic_{topic}")
 
 
+def _newest_threads(t, answers):
+    walks = _newest_walks(t.walks("root_comment"))
+    roots = (root for answer in set(answers) for root in _root_items(walks.get(answer, [])))
+    return grouped(_with_replies(t, roots), "answer_id")
+
+
+def harvest_topic_discussions(t):
+    listed = grouped(harvest_topic_items(t), "topic_id", "answer_id")
+    threads = _newest_threads(t, (answer for _, answer in listed))
+    for topic, answer in listed:
+        place = dict(topic_id=topic, collection=f"comments_of_topic_{topic}")
+        yield from (comment | place for comment in threads[answer])
+
+
+def harvest_keyword_study(t):
+    results, walks = grouped(harvest_search_results(t), "question_id"), t.walks("feed")
+    newest = _newest_walks(walks)
+    served = [answer for question in results for answer in items(newest.get(question, []))]
+    threads = _newest_threads(t, (answer["answer_id"] for answer in served))
+    for (question, answer), sightings in grouped(served, "question_id", "answer_id").items():
+        replies = sum(comment["is_reply"] for comment in threads[answer])
+        yield dict(
+            sightings[0],
+            keywords=sorted({card["keyword"] for card in results[question]}),
+            in_search=any(card["answer_id"] == answer for card in results[question]),
+            comment_collection=f"comments_of_question_{question}",
+            root_comments=len(threads[answer]) - replies,
+            replies=replies,
+        )
+
+
+def search_to_monthly_export(t):
+    names = """collection is_article answer_url question_id answer_id author_url author_name
+        published_text edited_text action_text body agree_count comment_count""".split()
+    month = (card for card in harvest_search_results(t) if "2023-02-" in card["edited_text"])
+    distinct = {tuple(None if card[name] == "" else card[name] for name in names) for card in month}
+    return (dict(zip(names, values)) for values in distinct)
+
+
 def harvest_comments_of_top_answers(t):
     def merit(answer):
         return -answer["agree_count"], answer["published_at"] or datetime.max, answer["answer_id"]

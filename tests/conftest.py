@@ -12,6 +12,12 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to test on")
 
 
+def _data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -40,12 +46,12 @@ def any_spark(request, spark):
 
 @pytest.fixture(scope="session")
 def sample_tables(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    return os.path.join(_data_folder(), request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(_data_folder(), "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
 """What each job with an exact result should return."""
 
 import sys
+import tomllib
+from pathlib import Path
 
 from tests.brute_force import jobs as brute_force
 from tests.brute_force.tables import Tables
@@ -8,6 +10,12 @@ from tests.compare import run_sql
 from threadlake.__main__ import all_jobs
 
 JOBS = all_jobs()
+_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
+
+def expected_columns(name):
+    """Return the name and type of each column that a job promises."""
+    return [tuple(column.split()) for column in " ".join(_COLUMNS[name].split()).split(", ")]
 
 
 def expected_rows(name, folder):

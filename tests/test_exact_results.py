@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, session_for_huge_tables
-from tests.expected import JOBS, expected_rows
+from tests.expected import JOBS, expected_columns, expected_rows
 
 # The tables of each scenario. In "split", the jobs take the paths meant for huge, skewed input.
 SCENARIOS = {
@@ -38,7 +38,7 @@ def results(request, spark):
     def run(name, scenario, folder):
         session = session_for_huge_tables(spark) if scenario == "split" else spark.newSession()
         result = JOBS[name](session, folder)
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["scenario"])
@@ -58,6 +58,13 @@ def results(request, spark):
 def test_job_returns_the_expected_rows(request, results, name, scenario):
     expected = expected_rows(name, request.getfixturevalue(SCENARIOS[scenario]))
     columns, actual = results[name, scenario].result()
-    assert_same_rows(actual, expected, columns)
+    assert columns == expected_columns(name)
+    assert_same_rows(actual, expected, list(dict(columns)))
     if scenario == "awkward":
         assert expected, "the awkward tables should give every job something to do"
+
+
+@pytest.mark.parametrize("name", sorted(TESTED_ELSEWHERE))
+@pytest.mark.parametrize("scenario", ["awkward"])
+def test_job_without_an_exact_result_has_its_columns(results, name, scenario):
+    assert results[name, scenario].result()[0] == expected_columns(name)

@@ -18,10 +18,12 @@ from threadlake.plans import (
     learning,
     maintenance,
     streams,
+    studies,
 )
 
 _AREAS = (
     harvest,
+    studies,
     maintenance,
     exchange,
     extraction,

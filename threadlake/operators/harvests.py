@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators import cards, cursors, pages
+from threadlake.operators.pruning import prune
 from threadlake.operators.records import latest
 from threadlake.operators.skew import lookup
 from threadlake.settings import SITE_TIME_ZONE
 from threadlake.sources.scratch import Workspace
-from threadlake.sources.sizes import fits_broadcast
 
 _ORIGIN = ("capture_id", "run_id", "kind", "subject_id", "url")
 
@@ -47,7 +47,7 @@ def harvest_feeds(
     gbk: bool = False,
 ) -> Harvest:
     """Walk each requested feed from its first page and collect the complete answers."""
-    parsed = space.stage(pages.feed_pages(_worth_parsing(captures, requests)))
+    parsed = space.stage(pages.plain_feed_pages(_worth_parsing(captures, requests)))
     reached = _requested(cursors.follow_cursor(parsed, templates), requests)
     numbered = cursors.numbered_pages(parsed, reached, "collection")
     answers = _in_collection(pages.feed_answers(numbered, time_zone, gbk), "subject_id || '_API'")
@@ -95,6 +95,7 @@ def harvest_comments(
         comments = space.stage(comments)
         reply_pages = parsed.where("kind = 'child_comment'")
         comments = comments.unionByName(_replies_under(comments, reply_pages, templates, time_zone))
+        requests = requests.select("run_id")
     return Harvest(comments, _requested(page_rejects(parsed), requests, "semi"))
 
 
@@ -107,7 +108,8 @@ def harvest_responses(
     )
     parsed = space.stage(pages.once_per_capture(pages.comment_pages(captures)))
     name = "IF(kind = 'root_comment', 'Comments_', 'Replies_') || subject_id AS collection"
-    comments = pages.page_comments(parsed, time_zone).selectExpr("*", name)
+    answer = "IF(kind = 'root_comment', subject_id, NULL) AS answer_id"
+    comments = pages.page_comments(parsed, time_zone).selectExpr("*", name, answer)
     return Harvest(comments, page_rejects(parsed))
 
 
@@ -149,8 +151,8 @@ def _requested(rows: DataFrame, requests: DataFrame, how: str = "inner") -> Data
 
 
 def _worth_parsing(captures: DataFrame, requests: DataFrame) -> DataFrame:
-    """Skip the captures nobody asked for, unless finding them would mean shuffling payloads."""
-    return _requested(captures, requests, "semi") if fits_broadcast(requests) else captures
+    """Skip the captures of runs that nobody asked for, without shuffling any payload."""
+    return prune(captures, requests, "run_id")
 
 
 def _in_collection(records: DataFrame, default: str) -> DataFrame:

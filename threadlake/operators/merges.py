@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators import cursors
+from threadlake.operators.cards import READ_MORE
 from threadlake.operators.pages import ANSWER_FIELDS, complete_items
-from threadlake.operators.records import BOOKKEEPING, latest
+from threadlake.operators.records import BOOKKEEPING, latest, union_records
 from threadlake.operators.skew import lookup
 from threadlake.operators.threads import IS_ROOT
 
@@ -106,3 +107,29 @@ def reroute_answers(records: DataFrame) -> DataFrame:
             "moved": F.expr(f"collection <> {own}"),
         }
     )
+
+
+def consolidate_posts(cards: DataFrame, answers: DataFrame) -> DataFrame:
+    """Merge card and feed records into one row per answer or article, in a single aggregation."""
+    both = union_records(card=cards, feed=answers).selectExpr(
+        "* EXCEPT (is_article)",
+        "is_article IS TRUE AS is_article",
+        "IF(is_article IS TRUE, answer_url, answer_id) AS post_id",
+        "struct(stored_at, source = 'feed', record_id) AS recency",
+        f"source = 'card' AND contains(body, '{READ_MORE}') AS is_cut",
+    )
+    known = (
+        f"max_by({name}, IF({name} IS NULL, NULL, recency)) AS {name}"
+        for name in ("question_id", "title", "author_id", "author_url", "author_name")
+    )
+    text = """
+        max_by(struct(body, source AS body_source, record_id AS body_record_id, is_cut),
+               IF(body IS NULL, NULL, struct(NOT is_cut, recency))) AS text"""
+    places = (
+        f"sort_array(collect_set(IF(kind = '{kind}', subject_id, NULL))) AS {name}"
+        for kind, name in (("search", "keywords"), ("topic", "topics"))
+    )
+    posts = both.where("post_id IS NOT NULL").groupBy("is_article", "post_id")
+    return posts.agg(*map(F.expr, (*known, text, *places))).selectExpr(
+        "* EXCEPT (text, keywords, topics)", "text.*", "keywords", "topics"
+    )

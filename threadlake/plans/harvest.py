@@ -1,7 +1,7 @@
 """Harvests: turn requested captures into stored answers, cards and comments.
 
-``output_format`` is ``table``, for Parquet in ``<output>/records``, or ``csv``, for one export per
-collection in ``<output>/exports``. Each job appends there, puts its rejects in
+``output_format`` is ``table``, for one of the record tables in ``output``, or ``csv``, for one
+export per collection in ``<output>/exports``. Each job appends there, puts its rejects in
 ``<output>/quarantine``, and returns all records as read back from the output.
 """
 
@@ -16,14 +16,13 @@ from threadlake.operators.answers import top_answers
 from threadlake.operators.cards import expand_truncated, question_seeds
 from threadlake.operators.harvests import Harvest
 from threadlake.operators.pages import COMMENT_KINDS
-from threadlake.operators.records import BOOKKEEPING
-from threadlake.operators.skew import lookup
-from threadlake.operators.urls import with_first_url
+from threadlake.plans import seeded
 from threadlake.plans.current import current_answers
 from threadlake.settings import SITE_TIME_ZONE
-from threadlake.sources import export_files, responses, versions
 from threadlake.sources import harvest_outputs as stores
-from threadlake.sources.scratch import Workspace, output_folder
+from threadlake.sources import responses, versions
+from threadlake.sources.run_ledger import RunLedger
+from threadlake.sources.scratch import Workspace, output_folder, staging_scope
 from threadlake.sources.tables import check_schemas, read_captures, read_for_parsing, read_table
 
 # The kinds of run that have a harvest, and how each one's records are stored.
@@ -86,7 +85,7 @@ def harvest_expanded_search_results(
     """
     store = stores.EXPANDED_CARDS.in_format(output_format)
     requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), "search")
-    with Workspace(spark) as space:
+    with staging_scope(spark) as space:
         cards, rejects = _harvest(folder, "search", requests, space)
         expanded = expand_truncated(cards, read_captures(spark, folder, "answer"))
         return _store(Harvest(expanded, rejects), store, output_folder(spark, output, "search"))
@@ -134,7 +133,7 @@ def harvest_comments_with_replies(
     requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), "root_comment")
     captures = read_captures(spark, folder, *COMMENT_KINDS)
     templates = read_table(spark, folder, "url_templates")
-    with Workspace(spark) as space:
+    with staging_scope(spark) as space:
         harvest = harvests.harvest_comments(
             captures, requests, templates, space, time_zone, replies=True
         )
@@ -142,35 +141,47 @@ def harvest_comments_with_replies(
 
 
 def harvest_answers_from_search_exports(
-    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "csv",
+    time_zone: str = SITE_TIME_ZONE,
+    gbk: bool = False,
+    exports: str | None = None,
 ) -> DataFrame:
     """Collect all answers to the questions that earlier search exports found.
 
-    Each question's newest feed is used. Questions without one are listed in ``<output>/to_fetch``.
+    The exports are those in the folder ``exports``, or else in the table ``export_files``. Each
+    question's newest feed is used. Questions without one are listed in ``<output>/to_fetch``.
     """
     store = stores.SEARCHED_ANSWERS.in_format(output_format)
     output = output_folder(spark, output, "searched-answers")
-    questions = question_seeds(_exported_cards(spark, folder, "search")).toDF("subject_id")
-    templates = read_table(spark, folder, "url_templates")
-    with Workspace(spark) as space:
-        requests = _request_newest(folder, "feed", questions, space, output)
-        captures = read_captures(spark, folder, "feed")
-        return _store(harvests.harvest_feeds(captures, requests, templates, space), store, output)
+    questions = question_seeds(seeded.exported_cards(spark, folder, "search", exports, output))
+    answers = seeded.gather_answers(folder, questions, store, output, time_zone=time_zone, gbk=gbk)
+    return answers.select(*store.columns)
 
 
 def harvest_comments_from_topic_exports(
-    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "csv",
+    time_zone: str = SITE_TIME_ZONE,
+    replies: bool = False,
+    exports: str | None = None,
 ) -> DataFrame:
     """Gather the top-level comments of all answers in earlier topic exports, topic by topic.
 
-    Each answer's newest list is used. Answers without one are listed in ``<output>/to_fetch``.
+    The exports are those in the folder ``exports``, or else in the table ``export_files``. Each
+    answer's newest list is used, with that run's ``replies`` if asked for. Answers without a list
+    are listed in ``<output>/to_fetch``.
     """
-    exported = _exported_cards(spark, folder, "topic").where("answer_id IS NOT NULL")
-    answers = exported.selectExpr(
-        "answer_id", "subject_id AS topic_id", "'comments_of_topic_' || subject_id AS collection"
-    )
-    store = stores.TOPIC_COMMENTS.in_format(output_format)
-    return _gather_comments(folder, answers.distinct(), store, output)
+    store = (stores.TOPIC_THREADS if replies else stores.TOPIC_COMMENTS).in_format(output_format)
+    output = output_folder(spark, output, "gathered-comments")
+    exported = seeded.exported_cards(spark, folder, "topic", exports, output)
+    answers = seeded.answers_by_topic(exported, "subject_id")
+    options = {"time_zone": time_zone, "replies": replies}
+    return seeded.gather_comments(folder, answers, store, output, **options).select(*store.columns)
 
 
 def harvest_comments_of_top_answers(
@@ -179,17 +190,22 @@ def harvest_comments_of_top_answers(
     output: str | None = None,
     output_format: str = "table",
     places: int = 10,
+    time_zone: str = SITE_TIME_ZONE,
+    replies: bool = False,
 ) -> DataFrame:
     """Gather the top-level comments of each question's most upvoted answers, question by question.
 
-    Each answer's newest list is used. Answers without one are listed in ``<output>/to_fetch``.
+    Each answer's newest list is used, with that run's ``replies`` if asked for. Answers without a
+    list are listed in ``<output>/to_fetch``.
     """
     stored = current_answers(spark, folder, "question_id", "agree_count", "published_at")
     answers = top_answers(stored, places).selectExpr(
         "answer_id", "question_id", "'comments_of_question_' || question_id AS collection"
     )
-    store = stores.QUESTION_COMMENTS.in_format(output_format)
-    return _gather_comments(folder, answers, store, output)
+    store = stores.QUESTION_THREADS if replies else stores.QUESTION_COMMENTS
+    store, output = store.in_format(output_format), output_folder(spark, output, "top-comments")
+    options = {"time_zone": time_zone, "replies": replies}
+    return seeded.gather_comments(folder, answers, store, output, **options).select(*store.columns)
 
 
 def harvest_comments_from_raw_responses(
@@ -202,7 +218,7 @@ def harvest_comments_from_raw_responses(
     """
     store = stores.RESPONSE_COMMENTS.in_format(output_format)
     decoded = responses.decode_responses(read_for_parsing(spark, folder, "raw_responses"))
-    with Workspace(spark) as space:
+    with staging_scope(spark) as space:
         harvest = harvests.harvest_responses(decoded, space)
         return _store(harvest, store, output_folder(spark, output, "response-comments"))
 
@@ -219,8 +235,8 @@ def run_harvests(
     It is safe to stop this at any moment and start it again. Per kind, the new runs are first
     recorded as a version of ``<output>/<kind>/runs``. Their rows then appear, all at once, as the
     same version of the records, which marks them as finished. A run without captures is not
-    recorded, so a later start picks it up. A finished run is never looked at again; use
-    ``started_before`` to hold back runs that are still being fetched.
+    recorded, so a later start picks it up. A run that has gained captures is harvested anew, and
+    ``RunLedger.current_records`` reads the records without those that this superseded.
     """
     kind_stores = {kind: store.in_format(output_format) for kind, store in STORES.items()}
     check_schemas(spark, folder, "crawl_runs", "url_templates", "captures")
@@ -229,11 +245,13 @@ def run_harvests(
     if started_before is not None:
         runs = runs.where(F.col("started_at") < F.lit(started_before).cast("timestamp_ntz"))
     catch_up = (
-        partial(_catch_up, folder, runs, kind, store, f"{output}/{kind}")
+        partial(_catch_up, folder, runs, kind, RunLedger(spark, store, f"{output}/{kind}"))
         for kind, store in kind_stores.items()
     )
-    finished = reduce(DataFrame.unionByName, run_together(spark, *catch_up))
-    written = finished.groupBy("run_id").agg(F.sum("rows").alias("rows"))
+    ledgers = run_together(spark, *catch_up)
+    counted = [ledger.finished_runs().selectExpr("run_id", "0 AS rows") for ledger in ledgers]
+    counted += [ledger.current_records().selectExpr("run_id", "1 AS rows") for ledger in ledgers]
+    written = reduce(DataFrame.union, counted).groupBy("run_id").agg(F.sum("rows").alias("rows"))
     status = (
         F.when(~F.col("kind").isin(*STORES), "skipped")
         .when(F.col("rows").isNull(), "no_captures")
@@ -261,32 +279,19 @@ def run_harvests_with_restart(
     return run_harvests(spark, folder, output, output_format)
 
 
-def _catch_up(
-    folder: str, runs: DataFrame, kind: str, store: stores.RecordStore, output: str
-) -> DataFrame:
-    """Finish all runs of one kind; return rows whose sum per finished run is its record count."""
-    spark = runs.sparkSession
-    ledger, records, quarantine = f"{output}/runs", store.path_in(output), f"{output}/quarantine"
-    captured = read_table(spark, folder, "captures").where(F.col("kind") == kind).select("run_id")
-    new = harvests.requests_of(runs, kind).join(captured.distinct(), "run_id", "semi")
-    started = versions.published(spark, ledger)
-    if started:
-        new = new.join(versions.read_all(spark, ledger), "run_id", "anti")
-    if not (started and new.isEmpty()):
-        versions.publish(new, ledger)
-
-    unfinished = set(versions.published(spark, ledger)) - set(versions.published(spark, records))
-    for number in sorted(unfinished):
-        requests = versions.read_version(spark, ledger, number, new.schema)
-        with Workspace(spark) as space:
+def _catch_up(folder: str, runs: DataFrame, kind: str, ledger: RunLedger) -> RunLedger:
+    """Finish all runs of one kind."""
+    spark, quarantine = runs.sparkSession, f"{ledger.output}/quarantine"
+    captures = read_table(spark, folder, "captures").where(F.col("kind") == kind)
+    ledger.enter(harvests.requests_of(runs, kind), captures)
+    for number, requests in ledger.unfinished().items():
+        with staging_scope(spark) as space:
             harvest = _harvest(folder, kind, requests, space)
             if number not in versions.published(spark, quarantine):
                 versions.publish(harvest.rejects, quarantine, number)
-            with versions.draft(spark, records, number) as draft:
-                store.append(harvest.records, draft)
-
-    recorded = versions.read_all(spark, ledger).selectExpr("run_id", "0 AS rows")
-    return recorded.unionByName(store.read(spark, records).selectExpr("run_id", "1 AS rows"))
+            with versions.draft(spark, ledger.store.path_in(ledger.output), number) as draft:
+                ledger.store.append(harvest.records, draft, number)
+    return ledger
 
 
 def _harvest(folder: str, kind: str, requests: DataFrame, space: Workspace, **options) -> Harvest:
@@ -307,52 +312,10 @@ def _harvest_all(
 ) -> DataFrame:
     store = STORES[kind].in_format(output_format)
     requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), kind)
-    with Workspace(spark) as space:
+    with staging_scope(spark) as space:
         harvest = _harvest(folder, kind, requests, space, **options)
         return _store(harvest, store, output_folder(spark, output, kind))
 
 
 def _store(harvest: Harvest, store: stores.RecordStore, output: str) -> DataFrame:
-    spark = harvest.records.sparkSession
-    run_together(
-        spark,
-        lambda: store.append(harvest.records, store.path_in(output)),
-        lambda: harvest.rejects.write.mode("append").parquet(f"{output}/quarantine"),
-    )
-    return store.read(spark, store.path_in(output)).drop(*BOOKKEEPING)
-
-
-def _exported_cards(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    exports = read_for_parsing(spark, folder, "export_files").where(F.col("kind") == kind)
-    return export_files.typed_records(export_files.split_records(exports))
-
-
-def _gather_comments(
-    folder: str, answers: DataFrame, store: stores.RecordStore, output: str | None
-) -> DataFrame:
-    """Store each answer's comments in every ``collection`` that ``answers`` lists it under."""
-    spark = answers.sparkSession
-    output = output_folder(spark, output, "gathered-comments")
-    captures = read_captures(spark, folder, "root_comment")
-    templates = read_table(spark, folder, "url_templates")
-    with Workspace(spark) as space:
-        answers = space.stage(answers)
-        subjects = answers.selectExpr("answer_id AS subject_id").distinct()
-        requests = _request_newest(folder, "root_comment", subjects, space, output)
-        comments, rejects = harvests.harvest_comments(captures, requests, templates, space)
-        placed = lookup(comments.drop("collection"), answers, ["answer_id"], salt_by=["capture_id"])
-        return _store(Harvest(placed, rejects), store, output)
-
-
-def _request_newest(
-    folder: str, kind: str, subjects: DataFrame, space: Workspace, output: str
-) -> DataFrame:
-    """Request each subject's newest list, and tell the fetcher about subjects that have none."""
-    spark = subjects.sparkSession
-    captures = read_table(spark, folder, "captures").where(F.col("kind") == kind)
-    lists = space.stage(harvests.newest_lists(subjects, captures))
-    missing = lists.where("run_id IS NULL").drop("run_id")
-    templates = read_table(spark, folder, "url_templates")
-    to_fetch = with_first_url(missing, templates, kind, id="subject_id")
-    versions.publish(to_fetch, f"{output}/to_fetch")
-    return lists.where("run_id IS NOT NULL").selectExpr("*", "CAST(NULL AS STRING) AS collection")
+    return seeded.store_harvest(harvest, store, output).select(*store.columns)

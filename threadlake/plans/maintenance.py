@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators import cards, cursors, merges, pages, records
 from threadlake.sources import collections, versions
-from threadlake.sources.scratch import Workspace, output_folder
+from threadlake.sources.scratch import output_folder, staging_scope
 from threadlake.sources.tables import read_captures, read_table
 
 
@@ -87,7 +87,7 @@ def upsert_answers(spark: SparkSession, folder: str, output: str | None = None)
     output = output_folder(spark, output, "current-answers")
     if not versions.published(spark, output):
         versions.publish(merges.stored_answers(read_table(spark, folder, "answer_records")), output)
-    captured = pages.feed_answers(pages.feed_pages(read_captures(spark, folder)))
+    captured = pages.feed_answers(pages.plain_feed_pages(read_captures(spark, folder)))
     versions.publish(merges.merge_answers(versions.read_latest(spark, output), captured), output)
     return versions.read_latest(spark, output).select(*merges.ANSWER_COLUMNS, "seen_at", "outcome")
 
@@ -102,7 +102,7 @@ def sync_root_comments(spark: SparkSession, folder: str, output: str | None = No
         versions.publish(merges.stored_roots(read_table(spark, folder, "comment_records")), output)
     captures = read_captures(spark, folder, "root_comment")
     templates = read_table(spark, folder, "url_templates")
-    with Workspace(spark) as space:
+    with staging_scope(spark) as space:
         parsed = space.stage(pages.comment_pages(captures, ["comment_id", *merges.ROOT_VALUES]))
         reached = space.stage(cursors.follow_cursor(parsed, templates))
         fresh = space.stage(cursors.numbered_pages(parsed, merges.newest_finished(reached)))
@@ -157,6 +157,19 @@ def union_collections(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def consolidate_posts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge what all harvests know into one record per answer or article.
+
+    An article is known by its link and an answer by its id. Each field has its newest value, a feed
+    winning over a card of the same moment. The body is the newest that was not cut short, if there
+    is one. ``keywords`` and ``topics`` list the searches and hot lists that showed the post.
+    """
+    posts = merges.consolidate_posts(
+        read_table(spark, folder, "card_records"), read_table(spark, folder, "answer_records")
+    )
+    return versions.publish_and_read(posts, output_folder(spark, output, "posts"))
+
+
 def _write_back(rows: DataFrame, output: str) -> DataFrame:
     spark = rows.sparkSession
     with versions.draft(spark, output) as draft:
@@ -211,3 +224,31 @@ UNION_COLLECTIONS_SQL = """
     FROM (SELECT 'card' AS source, * FROM card_records
           UNION ALL BY NAME SELECT 'feed' AS source, * FROM answer_records)
 """
+
+CONSOLIDATE_POSTS_SQL = """
+    WITH records AS (
+        SELECT * EXCLUDE (is_article), 'card' AS source, is_article IS TRUE AS article,
+               IF(is_article, answer_url, answer_id) AS post_id, contains(body, '阅读全文') AS cut
+        FROM card_records
+        UNION ALL BY NAME
+        SELECT *, 'feed' AS source, false AS article, answer_id AS post_id, false AS cut
+        FROM answer_records
+    ), aged AS (
+        SELECT *, row_number() OVER (ORDER BY stored_at DESC, source DESC, record_id DESC) AS age
+        FROM records WHERE post_id IS NOT NULL
+    ), texts AS (
+        SELECT article, post_id, body, source AS body_source, record_id AS body_record_id,
+               cut AS is_cut
+        FROM aged WHERE body IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY article, post_id ORDER BY cut, age) = 1
+    ), posts AS (
+        SELECT article, post_id,
+               any_value(COLUMNS('^(question_id|title|author_.*)$') ORDER BY age),
+               list_sort(list_distinct(list(IF(kind = 'search', subject_id, NULL)))) AS keywords,
+               list_sort(list_distinct(list(IF(kind = 'topic', subject_id, NULL)))) AS topics
+        FROM aged GROUP BY article, post_id
+    )
+    SELECT article AS is_article, post_id, question_id, title, author_id, author_url, author_name,
+           body, body_source, body_record_id, is_cut, keywords, topics
+    FROM posts LEFT JOIN texts USING (article, post_id)
+"""

@@ -7,7 +7,7 @@ each file. Reading one collection opens one folder and skips the row groups of i
 
 import hashlib
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,16 @@ _SHARD = "shard"
 _MAX_SHARD_DIGITS = 3
 
 
-def append_collections(records: DataFrame, path: str) -> None:
-    """Add each record to the collection that its ``collection`` column names."""
+def append_collections(
+    records: DataFrame,
+    path: str,
+    order: Sequence[str] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add each record to the collection that its ``collection`` column names.
+
+    Within a file a collection is sorted by ``order``. ``finish`` is applied in the writing tasks.
+    """
     # Larger clusters write more shards. Readers try every length, so all can share one table.
     cores = records.sparkSession.sparkContext.defaultParallelism
     digits = min(max(math.ceil(math.log(cores, 16)), 1), _MAX_SHARD_DIGITS)
@@ -26,7 +34,8 @@ def append_collections(records: DataFrame, path: str) -> None:
         records.withColumn(_SHARD, F.expr(f"left(sha2(collection, 256), {digits})"))
         # Unlike repartition, rebalance cuts the shard of a huge collection into several tasks.
         .hint("rebalance", _SHARD)
-        .sortWithinPartitions(_SHARD, "collection")
+        .sortWithinPartitions(_SHARD, "collection", *order)
+        .transform(finish)
         .write.mode("append")
         .partitionBy(_SHARD)
         .parquet(path)

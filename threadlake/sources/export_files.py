@@ -11,7 +11,7 @@ from threadlake.functions.links import canonical_id
 from threadlake.functions.times import local_time
 from threadlake.sources.csv_exports import BYTE_ORDER_MARK
 
-# Each column, and the header name that the search and topic exports give it.
+# Each column, and its name in older exports. This library's own exports use the column's name.
 HEADER_NAMES = {
     "is_article": "zhuanlna",
     "title": "title",
@@ -30,13 +30,20 @@ _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _FILE = ("file_id", "record_no", "kind", "subject_id")
 
+# A header of either naming that has what it takes to follow a card to its question or answer.
+KNOWN_LAYOUT = f"""
+    arrays_overlap(header, array('is_article', '{HEADER_NAMES["is_article"]}'))
+    AND array_contains(header, 'question_id') AND array_contains(header, 'answer_id')"""
+
 
 def load_export_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Load a folder of search or topic exports in the shape of the ``export_files`` table.
 
-    Such a file is named after its keyword or topic, which becomes its ``subject_id``.
+    An older file is named after its keyword or topic, which becomes its ``subject_id``. The records
+    of this library's own exports name their kind and subject themselves.
     """
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.lit(kind).alias("kind"),
@@ -70,15 +77,16 @@ def split_records(exports: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Return the records that fit their header, with columns by name and canonical ids."""
+    origin = (f"coalesce({_field(name)}, {name}) AS {name}" for name in ("kind", "subject_id"))
     columns = (
-        f"nullif(get(fields, CAST(array_position(header, '{header}') AS INT) - 1), '') AS {name}"
-        for name, header in HEADER_NAMES.items()
+        f"nullif(coalesce({_field(older)}, {_field(name)}), '') AS {name}"
+        for name, older in HEADER_NAMES.items()
     )
     flag = r"try_cast(regexp_extract(is_article, r'(?i)\A(true|false)\z') AS BOOLEAN)"
     ids = {name: canonical_id(name) for name in ("question_id", "answer_id")}
     return (
         records.where("size(fields) = size(header) AND fields <> header")
-        .selectExpr(*_FILE, *columns)
+        .selectExpr("file_id", "record_no", *origin, *columns)
         .withColumns({"is_article": F.expr(flag), **ids})
     )
 
@@ -90,6 +98,18 @@ def misfit_records(records: DataFrame) -> DataFrame:
     )
 
 
+def unread_records(records: DataFrame) -> DataFrame:
+    """Return the records that cannot seed a harvest, with the ``reason``."""
+    reason = f"""
+        CASE WHEN NOT ({KNOWN_LAYOUT}) THEN 'unknown_layout'
+             WHEN size(fields) <> size(header) THEN 'wrong_width' END AS reason"""
+    return records.selectExpr(*_FILE, reason, "header", "record").where("reason IS NOT NULL")
+
+
+def _field(name: str) -> str:
+    return f"get(fields, CAST(array_position(header, '{name}') AS INT) - 1)"
+
+
 def _fields(record: str) -> str:
     return f"""
         transform(

@@ -1,18 +1,28 @@
-"""How harvested records are stored: their columns, their row ids, and table or CSV format."""
+"""How harvested records are stored: their columns, their row ids, and table or CSV format.
 
-import uuid
-from collections.abc import Sequence
+Stored records have all columns of one of the record tables. As a table they lie where that input
+table would, so a harvest's output folder is a valid input folder for the jobs on stored records.
+"""
+
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlake.sources import collections, csv_exports
+from threadlake.sources import collections, csv_exports, files, tables
 
 FORMATS = ("table", "csv")
 
+# A row id packs the number of the append, the task that wrote the row, and its place in that task.
+_APPEND_BITS, _TASK_BITS, _ROW_BITS = 23, 16, 24
+APPEND_NUMBER = f"shiftright(record_id, {_TASK_BITS + _ROW_BITS})"
+
 # The type of every record column that is not text.
 _TYPES = {
+    "record_id": "BIGINT",
     "capture_id": "BIGINT",
     "source_capture_id": "BIGINT",
     "dropped_bytes": "BIGINT",
@@ -36,8 +46,9 @@ _TYPES = {
 
 @dataclass(frozen=True)
 class RecordStore:
-    """The columns of one kind of record, and the format in which its collections are kept."""
+    """A record table, the columns that a harvest into it reports, and the format it is kept in."""
 
+    table: str
     columns: Sequence[str]
     output_format: str = "table"
 
@@ -51,30 +62,54 @@ class RecordStore:
 
     def path_in(self, output: str) -> str:
         """Return where the records lie in a job's output. The two formats never share a folder."""
-        return f"{output}/exports" if self.output_format == "csv" else f"{output}/records"
+        is_csv = self.output_format == "csv"
+        return f"{output}/exports" if is_csv else tables.table_path(output, self.table)
 
-    def append(self, records: DataFrame, path: str) -> None:
+    def append(self, records: DataFrame, path: str, number: int | None = None) -> int:
         """Append records, adding a ``record_id`` and, as ``stored_at``, their page's fetch time.
 
-        The id is built from the record's place and this call, so a retried task writes the same
-        ids, while harvesting a page again gives new ones.
+        Ids are unique and grow with the ``number`` of the append, which is returned. It is by
+        default the next one at ``path``.
         """
-        row_id = f"format_string('%019d-%06d-{uuid.uuid4().hex[:12]}', capture_id, pos)"
-        rows = records.selectExpr(
-            *self.columns, f"{row_id} AS record_id", "fetched_at AS stored_at"
-        )
+        if number is None:
+            number = len(files.children(records.sparkSession, f"{path}/_appends"))
+            files.OwnFolder(records.sparkSession, f"{path}/_appends/{number}")
+        stamped = records.withColumn("stored_at", F.col("fetched_at"))
+        rows = stamped.select(*(name for name in self._names() if name != "record_id"))
+        with_ids = partial(_with_row_ids, number=number)
         if self.output_format == "csv":
-            csv_exports.append_csv_per_collection(rows, path)
+            csv_exports.append_csv_per_collection(rows, path, with_ids)
         else:
-            collections.append_collections(rows, path)
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read all records back with their declared types."""
-        names = (*self.columns, "record_id", "stored_at")
-        schema = StructType.fromDDL(", ".join(f"{n} {_TYPES.get(n, 'STRING')}" for n in names))
-        if self.output_format == "csv":
-            return csv_exports.read_csv(spark, path, schema)
-        return collections.read_collections(spark, path, schema)
+            collections.append_collections(rows, path, ("capture_id", "pos"), with_ids)
+        return number
+
+    def read(self, spark: SparkSession, path: str, names: Iterable[str] | None = None) -> DataFrame:
+        """Read the named collections, or all, with their declared types."""
+        types = (f"{name} {_TYPES.get(name, 'STRING')}" for name in self._names())
+        schema = StructType.fromDDL(", ".join(types))
+        if self.output_format == "table":
+            return collections.read_collections(spark, path, schema, names)
+        records = csv_exports.read_csv(spark, path, schema)
+        return records if names is None else records.where(F.col("collection").isin(list(names)))
+
+    def result(self, spark: SparkSession, output: str) -> DataFrame:
+        """Read the reported columns of all records in a job's output."""
+        return self.read(spark, self.path_in(output)).select(*self.columns)
+
+    def _names(self) -> list[str]:
+        row_id, *declared = tables.column_names(self.table)
+        return list(dict.fromkeys([*self.columns, *declared, row_id]))
+
+
+def _with_row_ids(rows: DataFrame, number: int) -> DataFrame:
+    """Number rows in the tasks that write them, where a retry replaces all of a task's rows."""
+    # Spark's own id has the task above bit 33 and the row below it.
+    task, row = "shiftright(record_id, 33)", f"record_id % {2**33}"
+    fits = f"{number < 2**_APPEND_BITS} AND {task} < {2**_TASK_BITS} AND {row} < {2**_ROW_BITS}"
+    packed = f"shiftleft({number << _TASK_BITS}L + {task}, {_ROW_BITS}) + {row}"
+    checked = F.expr(f"IF({fits}, {packed}, raise_error('too many rows or appends for row ids'))")
+    placed = rows.withColumn("record_id", F.monotonically_increasing_id())
+    return placed.withColumn("record_id", checked)
 
 
 _PLACE = ("capture_id", "pos", "collection")
@@ -115,19 +150,25 @@ _COMMENT = (
     "dislike_count",
     "child_comment_count",
 )
-
-FEED_ANSWERS = RecordStore((*_IN_RUN, "page_no", *_ANSWER))
-SEARCHED_ANSWERS = RecordStore((*_PLACE, "page_no", *_ANSWER))
-STREAMED_ANSWERS = RecordStore((*_PLACE, *_ANSWER))
-
-QUESTION_CARDS = RecordStore((*_IN_RUN, *_CARD))
-SEARCH_CARDS = RecordStore((*_IN_RUN, "keyword", "is_article", "answer_url", *_CARD))
-EXPANDED_CARDS = RecordStore((*SEARCH_CARDS.columns, "source_capture_id", "is_cut"))
-TOPIC_CARDS = RecordStore((*_IN_RUN, "topic_id", *_TITLED_CARD))
-STREAMED_CARDS = RecordStore((*_IN_RUN, "kind", "subject_id", *_TITLED_CARD))
-
-ROOT_COMMENTS = RecordStore((*_IN_RUN, "page_no", "answer_id", *_COMMENT))
-THREADS = RecordStore((*_IN_RUN, "page_no", "answer_id", "root_id", "is_reply", *_COMMENT))
-TOPIC_COMMENTS = RecordStore(("topic_id", *_PLACE, "answer_id", *_COMMENT))
-QUESTION_COMMENTS = RecordStore(("question_id", *_PLACE, "answer_id", *_COMMENT))
-RESPONSE_COMMENTS = RecordStore((*_PLACE, "kind", "subject_id", *_COMMENT, "dropped_bytes"))
+_THREAD = ("root_id", "is_reply", *_COMMENT)
+
+_answers = partial(RecordStore, "answer_records")
+FEED_ANSWERS = _answers((*_IN_RUN, "page_no", *_ANSWER))
+SEARCHED_ANSWERS = _answers((*_PLACE, "page_no", *_ANSWER))
+STREAMED_ANSWERS = _answers((*_PLACE, *_ANSWER))
+
+_cards = partial(RecordStore, "card_records")
+QUESTION_CARDS = _cards((*_IN_RUN, *_CARD))
+SEARCH_CARDS = _cards((*_IN_RUN, "keyword", "is_article", "answer_url", *_CARD))
+EXPANDED_CARDS = _cards((*SEARCH_CARDS.columns, "source_capture_id", "is_cut"))
+TOPIC_CARDS = _cards((*_IN_RUN, "topic_id", *_TITLED_CARD))
+STREAMED_CARDS = _cards((*_IN_RUN, "kind", "subject_id", *_TITLED_CARD))
+
+_comments = partial(RecordStore, "comment_records")
+ROOT_COMMENTS = _comments((*_IN_RUN, "page_no", "answer_id", *_COMMENT))
+THREADS = _comments((*_IN_RUN, "page_no", "answer_id", *_THREAD))
+TOPIC_COMMENTS = _comments(("topic_id", *_PLACE, "answer_id", *_COMMENT))
+TOPIC_THREADS = _comments(("topic_id", "answer_id", *_PLACE, *_THREAD))
+QUESTION_COMMENTS = _comments(("question_id", *_PLACE, "answer_id", *_COMMENT))
+QUESTION_THREADS = _comments(("question_id", "answer_id", *_PLACE, *_THREAD))
+RESPONSE_COMMENTS = _comments((*_PLACE, "kind", "subject_id", *_COMMENT, "dropped_bytes"))

@@ -1,0 +1,66 @@
+"""The lasting record of which runs of one kind have been harvested, and from which captures.
+
+Version n of the ledger lists the runs whose rows are version n of the records. A run that gains
+captures is listed again, and its newer rows then supersede all its older ones.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadlake.operators.skew import lookup
+from threadlake.sources import versions
+from threadlake.sources.harvest_outputs import APPEND_NUMBER, RecordStore
+
+
+@dataclass(frozen=True)
+class RunLedger:
+    """The ledger in ``<output>/runs`` for the records that ``store`` keeps in ``output``."""
+
+    spark: SparkSession
+    store: RecordStore
+    output: str
+
+    def enter(self, requests: DataFrame, captures: DataFrame) -> None:
+        """List the requested runs that have more or later captures than when last listed."""
+        captured = captures.groupBy("run_id").agg(
+            F.count_distinct("capture_id").alias("captures"),
+            F.max("capture_id").alias("last_capture_id"),
+        )
+        due = requests.join(captured, "run_id")
+        if versions.published(self.spark, self._runs):
+            listed = versions.read_all(self.spark, self._runs).selectExpr("struct(*) AS old")
+            covered = """old.run_id = run_id AND old.captures >= captures
+                AND old.last_capture_id >= last_capture_id"""
+            due = due.join(listed, F.expr(covered), "anti")
+            if due.isEmpty():
+                return
+        versions.publish(due, self._runs)
+
+    def unfinished(self) -> dict[int, DataFrame]:
+        """Return, in order, the requests of each version whose records are not yet published."""
+        finished = set(versions.published(self.spark, self.store.path_in(self.output)))
+        schema = "run_id BIGINT, collection STRING"
+        return {
+            number: versions.read_version(self.spark, self._runs, number, schema)
+            for number in versions.published(self.spark, self._runs)
+            if number not in finished
+        }
+
+    def finished_runs(self) -> DataFrame:
+        """Return each finished run with the ``version`` that holds its current rows."""
+        last = max(versions.published(self.spark, self.store.path_in(self.output)))
+        listed = versions.read_all(self.spark, self._runs).where(f"version <= {last}")
+        return listed.groupBy("run_id").agg(F.expr("bigint(max(version)) AS version"))
+
+    def current_records(self) -> DataFrame:
+        """Read the records of all finished runs, without those that were superseded."""
+        records = self.store.read(self.spark, self.store.path_in(self.output))
+        numbered, key = records.withColumn("version", F.expr(APPEND_NUMBER)), ["run_id", "version"]
+        current = lookup(numbered, self.finished_runs(), key, "semi", salt_by=["record_id"])
+        return current.select(*records.columns)
+
+    @property
+    def _runs(self) -> str:
+        return f"{self.output}/runs"

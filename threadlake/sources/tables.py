@@ -58,14 +58,20 @@ SCHEMAS = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Return a table's declared columns."""
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+
+
 def table_path(folder: str, name: str) -> str:
     """Return where an input table lies; it may be one file or a folder of them."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read an input table with its declared schema, whatever folders it is partitioned into."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return table.selectExpr(*column_names(name))
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
