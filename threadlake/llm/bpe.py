@@ -32,6 +32,8 @@ from threadlake.settings import temporarily
 from threadlake.sources.scratch import Workspace, stage
 
 _LONGEST_FREQUENT_WORD = 32
+# A row costs far more than a lookup, so decoding explodes several ids to a row and joins each.
+_IDS_PER_ROW = 16
 # Once a step's result is stored, nothing can need the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -89,17 +91,23 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     Every row gives one row. Null or empty ``ids`` give no bytes, and a null or unknown id makes
     ``decoded`` null. Other columns are kept, except one that is itself named ``decoded``.
     """
-    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "decoded": list(ranks)})
+    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    tokens = F.broadcast(stage(encoded.sparkSession.createDataFrame(tokens).coalesce(1)))
     others = [f"`{name}`" for name in encoded.drop("ids", "decoded").columns]
-    exploded = encoded.select(
-        F.struct(*others or [F.lit(0)]).alias("others"),
-        F.posexplode_outer("ids").alias("position", "id"),
+    lanes = range(_IDS_PER_ROW)
+    rows = (
+        encoded.select(F.struct(*others or [F.lit(0)]).alias("others"), "ids")
+        .selectExpr("*", "coalesce(array_size(ids), 0) AS size")
+        .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {_IDS_PER_ROW})) AS start")
+        .selectExpr("* EXCEPT (ids)", *(f"get(ids, start + {lane}) AS id{lane}" for lane in lanes))
     )
-    joined = exploded.join(F.broadcast(encoded.sparkSession.createDataFrame(tokens)), "id", "left")
-    pieces = joined.selectExpr(
-        "IF(position > 0, NULL, others) AS others",
-        "IF(position IS NULL, X'', decoded) AS decoded",
-        "coalesce(position, 0) AS position",
+    for lane in lanes:
+        rows = rows.join(tokens.toDF(f"id{lane}", f"bytes{lane}"), f"id{lane}", "left")
+    parts = ", ".join(f"IF(start + {lane} < size, bytes{lane}, X'')" for lane in lanes)
+    pieces = rows.selectExpr(
+        "IF(start = 0, others, NULL) AS others",
+        f"concat({parts}) AS decoded",
+        f"start DIV {_IDS_PER_ROW} AS position",
     )
     whole = pieces.mapInArrow(_concatenate, pieces.drop("position").schema.toNullable())
     return whole.select(*(f"others.{name}" for name in others), "decoded")
