@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +37,14 @@ _AREAS = (
 )
 
 
-def all_jobs() -> dict[str, Callable]:
-    """Return every public job of ``threadlake.plans`` by name."""
+def all_jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable]:
+    """Return by name every public function of ``(spark, folder)`` that the modules define."""
     return {
         name: job
-        for area in _AREAS
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "folder"]
     }
 
 
@@ -60,9 +62,9 @@ def parse_options(job: Callable, pairs: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
     """Run one job, then show the first rows of its result or save all of them."""
-    jobs = all_jobs()
+    jobs = all_jobs(areas)
     parser = argparse.ArgumentParser(prog="threadlake", description=main.__doc__)
     parser.add_argument("job", nargs="?", help="the job to run; see --list")
     parser.add_argument("folder", nargs="?", help="the folder that holds the input tables")
