@@ -46,7 +46,8 @@ def encode_documents(documents: DataFrame, ranks: Ranks, frequent_words: int = 2
     work around and never changes a result. There are no special tokens.
 
     Every input row gives one row, also if it is repeated or its id is null or shared. A null or
-    empty text has no ids, a text of any length is encoded whole, and other columns are ignored.
+    empty text has no ids, a text of any length is encoded whole, and other columns are ignored. An
+    empty table gives no rows.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", text_or_empty()).withColumn("text_hash", F.xxhash64("text"))
@@ -89,7 +90,8 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     That join leaves rows where and as they are, so putting them together needs no shuffle.
 
     Every row gives one row. Null or empty ``ids`` give no bytes, and a null or unknown id makes
-    ``decoded`` null. Other columns are kept, except one that is itself named ``decoded``.
+    ``decoded`` null. Other columns are kept, except one that is itself named ``decoded``. An empty
+    table gives no rows.
     """
     tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
     tokens = F.broadcast(stage(encoded.sparkSession.createDataFrame(tokens).coalesce(1)))

@@ -38,7 +38,7 @@ def near_duplicate_vectors(
 
     There is one row per non-null id (see ``vectors.checked_vectors``). A vector without a direction
     or without a label links with nothing, and vectors of different lengths never link. Equal
-    vectors link with each other. Other columns are ignored.
+    vectors link with each other. Other columns are ignored. An empty table gives no rows.
     """
     spark = embeddings.sparkSession
     with Workspace(spark) as space:

@@ -51,7 +51,7 @@ def near_duplicates(
     Every row gives one row. A text that is null or has no words links with nothing, and texts of
     any length are compared whole. Rows that share an id are one document, with the links of all
     their texts. A row without an id links with nothing, has a null component and is kept. Other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     if not 30 <= percent <= 100:
         raise ValueError(f"percent must be from 30 to 100, got {percent}")

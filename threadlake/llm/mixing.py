@@ -38,7 +38,8 @@ def plan_mix(
     Returns ``(doc_id, source, text_hash, repeats, size, source_size, target, copies)``. Rows alike
     in id, source and text are planned as one: ``copies`` is what all ``repeats`` of them share.
     Null is a source and an id like any other. A source without a positive weight is not taken, nor
-    is a text that is null or has no words. Texts are measured whole; other columns are ignored.
+    is a text that is null or has no words. Texts are measured whole; other columns are ignored. An
+    empty table gives no rows.
     """
     if budget < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("expected budget >= 0, max_copies >= 1 and fan_in >= 2")
@@ -66,7 +67,10 @@ def plan_mix(
 
 
 def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Return each row of ``documents``, with all its columns, as often as ``plan_mix`` decided."""
+    """Return each row of ``documents``, with all its columns, as often as ``plan_mix`` decided.
+
+    Rows alike in id, source and text are copies, so any one of them stands for all.
+    """
     rows = documents.select(F.struct(*_identity()).alias("unit"), F.struct("*").alias("row"))
     wanted = plan.where("copies > 0").select(
         F.struct("doc_id", "source", "text_hash").alias("unit"), "copies"

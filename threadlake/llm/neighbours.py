@@ -55,7 +55,7 @@ def nearest_neighbours(
 
     Rows without an id or a direction take no part, and a repeated id counts once (see
     ``vectors.checked_vectors``). Only vectors of the same length are compared. Other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("expected k >= 1 and 0 < confidence < 1")

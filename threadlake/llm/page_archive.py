@@ -22,7 +22,8 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     the ``response`` and the others are a ``revisit`` of it. Rows that tie for that id are all
     responses, and a null id is the smallest. Null html is the empty payload, a null URL is written
-    as ``about:blank``, and pages of any size are written whole. Other columns are ignored.
+    as ``about:blank``, and pages of any size are written whole. Other columns are ignored. An empty
+    table makes the folder and no file.
     """
     register_warc(pages.sparkSession)
     rows = pages.selectExpr(

@@ -44,7 +44,7 @@ def find_pii(documents: DataFrame) -> DataFrame:
 
     Spans may overlap. Each row is handled alone, so repeated rows and null ids need no rule. A null
     or empty text has no spans, and a text of any length is searched whole. Other columns are kept,
-    except one that is itself named ``pii``.
+    except one that is itself named ``pii``. An empty table gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -61,7 +61,7 @@ def redact_pii(documents: DataFrame) -> DataFrame:
     """Replace each identifier in column ``text`` by a tag such as ``<EMAIL>``.
 
     Overlapping spans become one tag, that of the first. Every row and column is kept, and a text
-    that is null or holds no identifier stays as it is.
+    that is null or holds no identifier stays as it is. An empty table gives no rows.
     """
 
     @F.arrow_udf("string")

@@ -180,7 +180,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``, the scorer's chance that column ``text`` is good.
 
     Each row is scored alone and on its whole text. A text that is null or has no words scores 0.
-    Other columns are kept, except one that is itself named ``quality``.
+    Other columns are kept, except one that is itself named ``quality``. An empty table gives no
+    rows.
     """
     return documents.withColumn("quality", _scorer(model)(text_or_empty()))
 

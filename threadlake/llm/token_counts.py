@@ -30,7 +30,7 @@ def index_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
 
     The result can be stored and given to ``apply_edits``. Every row gives one row, also if it is
     repeated or its id is null. A null text becomes the empty text, with no tokens. Texts of any
-    length are counted whole, and other columns are ignored.
+    length are counted whole, and other columns are ignored. An empty table gives no rows.
     """
     counts = _WordCounts(documents.sparkSession.sparkContext.broadcast(ranks))
 
@@ -56,7 +56,8 @@ def apply_edits(index: DataFrame, edits: DataFrame, ranks: Ranks) -> DataFrame:
     An edit is skipped, and counted as such, if its range is null, reversed or outside the text, or
     if it overlaps an earlier one. Of edits with one start, repeats included, only that with the
     smallest end and replacement is tried. Edits apply to every row with their ``doc_id``; those
-    with a null or unknown one are ignored, as are other columns.
+    with a null or unknown one are ignored, as are other columns. Without any edits the index stays
+    as it is.
     """
     counts = _WordCounts(index.sparkSession.sparkContext.broadcast(ranks))
     change = F.struct("end", text_or_empty("replacement"))

@@ -50,7 +50,8 @@ def link_tool_calls(
 
     Repeated rows count once. If different rows share an id, the least is used and the conflict is
     named. A row without a call id gets one from its content and so stays unmatched. Null is a
-    conversation and a turn, the first, like any other. Other columns are ignored.
+    conversation and a turn, the first, like any other. Other columns are ignored. Empty tables give
+    no rows.
     """
     for schema in schemas.values():
         check_schema(schema)
@@ -93,7 +94,8 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -
 
     Repeated turns count once, and different ones with the same number are all kept, in a fixed
     order. A null turn comes first, a null role or text is written as null, and a null ``conv_id``
-    is a conversation. Other columns are ignored.
+    is a conversation. Other columns are ignored. Texts of any length are written whole, and empty
+    tables give no rows.
     """
 
     @F.arrow_udf("string")
