@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, de-duplicate, redact, mix and encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
-of the input tables. All but the last return the columns of ``documents``.
+of the input tables. All but the last return the columns that they were given, extra ones included.
+Every stage works on whole texts, accepts a null in any column and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +15,48 @@ from threadlake.sources.scratch import Workspace, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from weak labels on them, rejects."""
+    """Drop the documents that a classifier, learnt from weak labels on them, rejects.
+
+    A text that is null or has no words is rejected. Repeated rows all get the same verdict.
+    """
     prepare_session(spark)
     return quality.keep_good(docs, quality.fit_quality_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are at least 80% alike."""
+    """Keep one of each group of documents whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, and only one row of it. A row without an id or words joins no group.
+    """
     prepare_session(spark)
     return minhash.drop_near_duplicates(docs, percent=80, shingle_words=5)
 
 
 def redact_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers, plain or disguised, by tags."""
+    """Replace personal identifiers, plain or disguised, by tags.
+
+    Every row stays, with ``n_chars`` counted anew. A null or empty text is left as it is.
+    """
     prepare_session(spark)
     return pii.redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources get their shares of 1.5 epochs."""
+    """Take each document up to twice, so that the sources get their shares of 1.5 epochs.
+
+    A document taken twice is two equal rows. Null is a source; a text without words is not taken.
+    """
     prepare_session(spark)
     plan = mixing.plan_mix(docs, jobs.rotating_weights(docs), budget=1.5, max_copies=2)
     return mixing.take_mix(docs, plan)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and decode it again so that its digest can be held against the text."""
+    """Encode every row, and decode it again so that its digest can be held against the text.
+
+    Returns ``(doc_id, n_tokens, ids_sha256, decoded_sha256, packed_ids)`` once per row, repeated or
+    not. A null text is the empty text.
+    """
     prepare_session(spark)
     return jobs.encode_and_decode(docs, load_ranks())
 
