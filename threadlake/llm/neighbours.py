@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadlake.llm.batches import cut_lists
 from threadlake.llm.kdtree import KdTree
+from threadlake.llm.tables import lowest_tickets
 from threadlake.llm.tiles import tile_count
 from threadlake.llm.vectors import as_matrix, checked_vectors, directions_of, norms_of
 from threadlake.operators.records import first_per_group
@@ -65,7 +66,8 @@ def nearest_neighbours(
     candidates = checked_vectors(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1)
     with Workspace(embeddings.sparkSession) as space:
         points, count = space.stage_measured(search.project(candidates), F.count("*"))
-        sample = points.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("point").toArrow()
+        tickets = points.select(F.xxhash64("vec_id").alias("ticket"), "point")
+        sample = lowest_tickets(tickets, count, sample_rows).toArrow()
         depth = (max(count - 1, 0) // cell_rows).bit_length()
         top = KdTree(search.points_of(sample["point"]), depth)
 

@@ -24,7 +24,7 @@ from threadlake.llm.batches import (
     scramble,
     split_words,
 )
-from threadlake.llm.tables import text_or_empty
+from threadlake.llm.tables import lowest_tickets, text_or_empty
 from threadlake.sources.scratch import Workspace
 
 FEATURES = 2**16
@@ -166,8 +166,9 @@ def fit_quality_model(
         voted = space.stage(map_chunks(texts, vote, "ticket BIGINT, votes ARRAY<TINYINT>"))
         patterns = voted.groupBy("votes").count().toArrow()
         votes = pc.list_flatten(patterns["votes"]).to_numpy().reshape(-1, len(labellers))
-        labels = fit_label_model(votes, patterns["count"].to_numpy())
-        drawn = voted.select("ticket").distinct().orderBy("ticket").limit(sample_rows)
+        counts = patterns["count"].to_numpy()
+        labels = fit_label_model(votes, counts)
+        drawn = lowest_tickets(voted.select("ticket"), int(counts.sum()), sample_rows)
         last_ticket, size = drawn.agg(F.max("ticket"), F.count("*")).first()
     if not size:
         return QualityModel(np.zeros(FEATURES), labels)

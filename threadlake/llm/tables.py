@@ -35,3 +35,13 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null is the empty text and invalid bytes are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
+
+
+def lowest_tickets(rows: DataFrame, total: int, wanted: int) -> DataFrame:
+    """Draw at most ``wanted`` of about ``total`` rows by ``ticket``, a uniform 64-bit hash.
+
+    Tickets too high to stand a chance are dropped where they are read, so that few meet in the end.
+    """
+    highest = min(2**64 * (2 * wanted + 100) // max(total, 1), 2**64 - 1) - 2**63
+    likely = rows.where(F.col("ticket") <= highest).dropDuplicates(["ticket"])
+    return likely.orderBy("ticket").limit(wanted)
