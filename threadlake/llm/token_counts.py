@@ -10,8 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.llm.batches import map_chunks
@@ -32,13 +31,13 @@ def index_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
     repeated or its id is null. A null text becomes the empty text, with no tokens. Texts of any
     length are counted whole, and other columns are ignored. An empty table gives no rows.
     """
-    counts = _WordCounts(documents.sparkSession.sparkContext.broadcast(ranks))
+    count = _word_counter(documents.sparkSession, ranks)
 
     def index(chunk: pa.RecordBatch) -> list:
         words = split_pre_tokens(chunk["text"])
         chars = pc.utf8_length(words.distinct.view(pa.string())).to_numpy()
         spellings = words.distinct.to_numpy(zero_copy_only=False)
-        tokens = np.fromiter(map(counts.__getitem__, spellings), np.int32)
+        tokens = np.fromiter(map(count, spellings), np.int32)
         sizes = np.column_stack([chars, tokens]).take(words.slots, axis=0)
         trees = [TokenTree.over(_leaves(own)) for own in np.split(sizes, words.bounds[1:-1])]
         return [*chunk.columns, [tree.n_tokens for tree in trees], list(map(bytes, trees))]
@@ -59,7 +58,7 @@ def apply_edits(index: DataFrame, edits: DataFrame, ranks: Ranks) -> DataFrame:
     with a null or unknown one are ignored, as are other columns. Without any edits the index stays
     as it is.
     """
-    counts = _WordCounts(index.sparkSession.sparkContext.broadcast(ranks))
+    count = _word_counter(index.sparkSession, ranks)
     change = F.struct("end", text_or_empty("replacement"))
     per_document = (
         edits.dropna(subset=["doc_id"])
@@ -78,7 +77,7 @@ def apply_edits(index: DataFrame, edits: DataFrame, ranks: Ranks) -> DataFrame:
         before, reencoded = tree.n_tokens, 0
         valid = _valid_edits(row["edits"] or [], len(text))
         for edit in reversed(valid):
-            text, chars = edit_text(text, tree, counts.__getitem__, **edit)
+            text, chars = edit_text(text, tree, count, **edit)
             reencoded += chars
         report = before, len(valid), (row["given"] or 0) - len(valid), reencoded
         return row["doc_id"], text, tree.n_tokens, bytes(tree), *report
@@ -190,14 +189,17 @@ def _valid_edits(edits: list[dict], length: int) -> list[dict]:
     return valid
 
 
-class _WordCounts(dict):
-    """The number of tokens of any pre-token, remembered for a bounded number of them."""
+def _word_counter(spark: SparkSession, ranks: Ranks) -> Callable[[bytes], int]:
+    """Return a function that counts the tokens of a pre-token, remembering a bounded number."""
+    # A worker keeps its copy of a broadcast from task to task, and with it what it has remembered.
+    shared = spark.sparkContext.broadcast((ranks, {}))
 
-    def __init__(self, vocabulary: Broadcast):
-        self.vocabulary = vocabulary
+    def count(word: bytes) -> int:
+        vocabulary, remembered = shared.value
+        if not (tokens := remembered.get(word)):
+            tokens = len(encode_word(word, vocabulary))
+            if len(remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+                remembered[word] = tokens
+        return tokens
 
-    def __missing__(self, word: bytes) -> int:
-        count = len(encode_word(word, self.vocabulary.value))
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = count
-        return count
+    return count
