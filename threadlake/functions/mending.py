@@ -35,9 +35,9 @@ def mend_listing(source: str, card_class: str, part_classes: Set[str]) -> str:
 
 def _crossing_end_tags(pieces: list[str]) -> Iterator[int]:
     """Yield the inline end tags that belong to no element within the innermost ``div``."""
-    open_inline = [set()]
+    open_inline, names = [set()], {tag: tag_name(tag) for tag in set(pieces[1::2])}
     for at in range(1, len(pieces), 2):
-        name, is_end = tag_name(pieces[at]), pieces[at].startswith("</")
+        name, is_end = names[pieces[at]], pieces[at].startswith("</")
         if name == "div" and is_end:
             open_inline = open_inline[:-1] or [set()]
         elif name == "div" and not is_self_closing(pieces[at]):
@@ -48,16 +48,21 @@ def _crossing_end_tags(pieces: list[str]) -> Iterator[int]:
             yield at
 
 
+def _read_div(tag: str) -> tuple[int, set[str]]:
+    """Return by how much a tag changes the depth, and its classes."""
+    step = -1 if tag.startswith("</") else 0 if is_self_closing(tag) else 1
+    return step, set(tag_attributes(tag).get("class", "").split())
+
+
 class _Listing:
     """A page's ``div`` tags, cut into stretches that reach from one card to the next."""
 
     def __init__(self, pieces: list[str], card_class: str, part_classes: Set[str]):
-        self.pieces, self.steps, self.classes = pieces, {}, {}
-        for at in range(1, len(pieces), 2):
-            if tag_name(tag := pieces[at]) == "div":
-                self.steps[at] = -1 if tag.startswith("</") else 0 if is_self_closing(tag) else 1
-                self.classes[at] = set(tag_attributes(tag).get("class", "").split())
-        tags = list(self.steps)
+        divs = {tag: _read_div(tag) for tag in set(pieces[1::2]) if tag_name(tag) == "div"}
+        tags = [at for at in range(1, len(pieces), 2) if pieces[at] in divs]
+        self.pieces = pieces
+        self.steps = {at: divs[pieces[at]][0] for at in tags}
+        self.classes = {at: divs[pieces[at]][1] for at in tags}
         cuts = [place for place, at in enumerate(tags) if card_class in self.classes[at]]
         self.before, *self.stretches = (tags[a:b] for a, b in pairwise([0, *cuts, len(tags)]))
         # The page's sound cards show which classes belong inside a card, and at most how deep.
