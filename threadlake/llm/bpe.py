@@ -34,6 +34,7 @@ from threadlake.sources.scratch import Workspace, stage
 _LONGEST_FREQUENT_WORD = 32
 # A row costs far more than a lookup, so decoding explodes several ids to a row and joins each.
 _IDS_PER_ROW = 16
+_HELD_BACK_BYTES = 128 * 2**20
 # Once a step's result is stored, nothing can need the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -111,7 +112,8 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
         f"concat({parts}) AS decoded",
         f"start DIV {_IDS_PER_ROW} AS position",
     )
-    whole = pieces.mapInArrow(_concatenate, pieces.drop("position").schema.toNullable())
+    schema = pieces.drop("position").schema.toNullable()
+    whole = pieces.mapInArrow(lambda batches: _held_back(_concatenate(batches)), schema)
     return whole.select(*(f"others.{name}" for name in others), "decoded")
 
 
@@ -226,3 +228,18 @@ def _whole_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         pending.append(batch)
     if pending:
         yield pa.Table.from_batches(pending)
+
+
+def _held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put off writing, within a bound, so that the worker keeps reading.
+
+    Spark takes no output while it still has input that the worker accepts. A worker faster than its
+    input would block on writing with both socket buffers full, which can stall the connection.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _HELD_BACK_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
