@@ -25,28 +25,30 @@ _PAIRS_PER_BLOCK = 2_000_000
 
 
 def answered_pairs(records: DataFrame) -> DataFrame:
-    """Return who answered what, with the highest ``record_id`` of each pair."""
+    """Return who answered what, with the author's number ``user`` and ``count`` of questions.
+
+    ``step`` numbers an author's pairs from 0 by their highest ``record_id``.
+    """
     known = records.where(f"{KNOWN_AUTHOR} AND question_id IS NOT NULL")
-    return known.groupBy(*PAIR).agg(F.max("record_id").alias("record_id"))
+    pairs = stage(known.groupBy(*PAIR).agg(F.max("record_id").alias("record_id")))
+    authors = _numbered(pairs.groupBy("author_id").count(), ["author_id"], "user")
+    ordered = in_order(pairs, ["author_id"], ["record_id"], step=sum_before("1"))
+    return stage(lookup(ordered, authors, ["author_id"], salt_by=["step"], key_counts=authors))
 
 
 class History:
-    """Pairs split into ``training`` and ``held_out``, the last pair of each active author.
+    """Pairs split into ``training`` and ``held_out``, the last pair of each ``active`` author.
 
-    ``questions`` ranks the training questions from 0 by their number of authors, and ``authors``
-    numbers the authors. The model knows both by those numbers.
+    ``questions`` ranks the training questions from 0 by their number of authors, as ``item``. The
+    model knows questions and authors by their numbers.
     """
 
     def __init__(self, pairs: DataFrame, min_questions: int):
-        last = f"IF(count(*) >= {min_questions}, max(record_id), NULL) AS last_record"
-        authors = pairs.groupBy("author_id").agg(F.count("*").alias("count"), F.expr(last))
-        self.authors = _numbered(stage(authors), ["author_id"], "user")
-        split = lookup(
-            pairs, self.authors, ["author_id"], salt_by=["record_id"], key_counts=self.authors
-        )
-        split = stage(in_order(split, ["author_id"], ["record_id"], step=sum_before("1")))
-        self.held_out = split.where("record_id = last_record").select(*PAIR)
-        self.training = split.where("NOT record_id <=> last_record").drop("count")
+        pairs = pairs.withColumn("active", F.col("count") >= min_questions)
+        is_last = F.expr("active AND step = count - 1")
+        self.held_out = pairs.where(is_last).select(*PAIR)
+        self.training = pairs.where(~is_last).withColumn("count", F.expr("count - int(active)"))
+        self.authors = self.training.where("step = 0").drop("question_id", "record_id", "step")
         counts = self.training.groupBy("question_id").count().selectExpr("*", "-count AS fewer")
         self.questions = _numbered(counts, ["fewer", "question_id"], "item").drop("fewer")
 
@@ -62,7 +64,7 @@ class History:
 
     def suggest(self, model: ALSModel | None, places: int) -> DataFrame:
         """Rank new questions for authors with a held-out pair; by popularity without a model."""
-        own = self.training.where("last_record IS NOT NULL")
+        own = self.training.where("active")
         if model is None:
             # An author with n questions finds the best new ones among the n + places most popular.
             # Each of their n rows fetches one of those, so a prolific author needs no huge array.
@@ -85,7 +87,7 @@ class History:
 
     def _best_rated(self, model: ALSModel, places: int) -> DataFrame:
         """Fetch enough questions per author that ``places`` are left without their own."""
-        waiting, tiers, most = self.authors.where("last_record IS NOT NULL"), [], _TIER_GROWTH
+        waiting, tiers, most = self.authors.where("active"), [], _TIER_GROWTH
         while not tiers or not waiting.isEmpty():
             tier = waiting.where(F.col("count") <= most)
             tiers.append(model.recommendForUserSubset(tier, places + most))
@@ -96,7 +98,7 @@ class History:
 
 def model_clearly_wins(training: DataFrame, places: int) -> bool:
     """Hold out each author's last training pair, and compare the model with popularity on those."""
-    trial = History(training.select(*PAIR, "record_id"), min_questions=2)
+    trial = History(training, min_questions=2)
     if trial.held_out.count() <= _CLEAR_LEAD**2:
         return False
     hits = trial.hits(model=trial.suggest(trial.fit(), places), popular=trial.suggest(None, places))
