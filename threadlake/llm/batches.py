@@ -24,7 +24,9 @@ def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
     That bounds a task's working memory however many long texts one Arrow batch has.
     """
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // chunk_bytes
-    return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)])
+    yield from pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)])
+    # Workers outlive their tasks, and Arrow would keep its working memory in each of them.
+    pa.default_memory_pool().release_unused()
 
 
 def map_chunks(

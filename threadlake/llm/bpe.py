@@ -243,3 +243,5 @@ def _held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from held
             held, size = [], 0
     yield from held
+    held.clear()
+    pa.default_memory_pool().release_unused()
