@@ -88,6 +88,18 @@ def test_the_tree_yields_every_point_from_near_to_far():
     assert sorted(seen) == list(range(1000)) and len(shells[0][0]) <= 16
 
 
+@pytest.mark.parametrize("radius", [0.0, 0.305, 1000.0])
+def test_the_tree_finds_exactly_the_boxes_within_a_radius(radius):
+    points = np.random.default_rng(0).normal(size=(400, 3)).round(1)
+    tree, depths = KdTree(points[:200], depth=6), np.arange(400) % 8
+    rows, boxes = tree.boxes_within(points, radius, depths)
+    levels_above = np.maximum(6 - depths, 0)
+    assert (boxes[:400] == tree.leaves_of(points) >> levels_above).all()
+    for row, point in enumerate(points):
+        leaves = np.flatnonzero(tree.gaps(point) <= radius)
+        assert sorted(boxes[rows == row]) == sorted(set(leaves >> levels_above[row]))
+
+
 def test_neighbours_are_found_across_cells_and_shards(spark):
     rows = clustered_rows()
     extra = [rows[5], (None, rows[5][1], 0)]
@@ -109,6 +121,18 @@ def test_tiles_find_exactly_the_links_of_all_pairs(spark):
     assert sorted(result.collect()) == groups_by_all_pairs(rows)
 
 
+def test_links_across_the_borders_of_cells_are_counted_once(spark):
+    random = np.random.default_rng(1)
+    on_a_sphere, on_a_circle = random.normal(size=(700, 3)), random.normal(size=(90, 2))
+    crowd = 1 + random.normal(size=(200, 3)) / 1000
+    vectors = [*on_a_sphere.tolist(), *on_a_circle.tolist(), *crowd.tolist()]
+    labels = random.choice(3, len(vectors), p=[0.85, 0.13, 0.02]).tolist()
+    rows = list(zip(range(len(vectors)), vectors, labels))
+    given = frame(session_for_huge_tables(spark), rows, SCHEMA, "cell", "cells", "depth", "stop")
+    result = near_duplicate_vectors(given, tile_rows=25, sample_rows=64)
+    assert sorted(result.collect()) == groups_by_all_pairs(rows)
+
+
 def test_extreme_magnitudes_do_not_overflow(spark):
     rows = [(1, [1e300, 2e300], 0), (2, [1e-300, 2e-300], 0), (3, [1e300, -1e300], 0)]
     result = near_duplicate_vectors(frame(session_for_huge_tables(spark), rows, SCHEMA))

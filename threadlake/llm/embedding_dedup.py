@@ -2,8 +2,11 @@
 
 Vectors are rotated so that the dimensions that differ most come first. After the leading ones, the
 rest of a product is at most the product of the two suffix norms, and a pair is given up as soon as
-that cannot lift it to the threshold. No link is lost. Work grows with the square of a label's
-distinct vectors, but is spread over bounded tiles, which emit only counts and a spanning forest.
+that cannot lift it to the threshold.
+
+The leading dimensions also decide who meets at all. They cut a large label into cells, and a vector
+visits only those near enough to hold a link. No link is lost either way. What remains is spread
+over bounded tiles, which emit only counts and a spanning forest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,9 +14,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.llm.batches import bounds_of, cut_lists
+from threadlake.llm.kdtree import KdTree
+from threadlake.llm.tables import lowest_tickets
 from threadlake.llm.tiles import meet_tiles, tile_count
 from threadlake.llm.vectors import as_matrix, checked_vectors, directions_of, norms_of
 from threadlake.operators.graphs import connected_components
@@ -24,17 +31,21 @@ from threadlake.sources.scratch import Workspace, stage
 MAX_ROTATED_DIMS = 2048
 _LEADING_DIMS = 16
 _ROWS_AT_ONCE = 256
+_VISITS_AT_ONCE = 2**18
 _ROUNDING = 1e-9
+_GROUP = ["label", "dims"]
+_CELL = [*_GROUP, "cell"]
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.98, tile_rows: int = 4096
+    embeddings: DataFrame, threshold: float = 0.98, tile_rows: int = 4096, sample_rows: int = 65_536
 ) -> DataFrame:
     """Link ``embeddings(vec_id, embedding, label)`` of one label from a cosine of ``threshold``.
 
     Returns ``(vec_id, n_links, component_id, kept)``: the number of vectors linked directly, the
     smallest id that links lead to, and whether that is the vector's own. ``tile_rows`` bounds the
-    work of a task and never changes a result.
+    work of a task, and the borders of cells are fitted to at most ``sample_rows`` vectors. Neither
+    changes a result.
 
     There is one row per non-null id (see ``vectors.checked_vectors``). A vector without a direction
     or without a label links with nothing, and vectors of different lengths never link. Equal
@@ -51,19 +62,21 @@ def near_duplicate_vectors(
                 F.first("embedding").alias("embedding"),
             )
         )
-        groups = space.stage(distinct.groupBy("label", "dims").count())
+        groups = space.stage(distinct.groupBy(*_GROUP).count())
         rotation = spark.sparkContext.broadcast(_principal_axes(distinct, groups))
 
         def compare(meeting: tuple, rows: pa.Table) -> pa.Table:
-            low, high = (rows["tile"].to_numpy() == tile.as_py() for tile in meeting[2:])
+            low, high = (rows["tile"].to_numpy() == tile.as_py() for tile in meeting[-2:])
             return _compare_tiles(rows, low, high, rotation.value, threshold)
 
-        tiles = groups.select("label", "dims", tile_count("count", tile_rows).alias("tiles"))
-        tiled = lookup(distinct, tiles, ["label", "dims"], salt_by=["node"], key_counts=groups)
-        tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).drop("fingerprint")
+        depth = F.ceil(F.log2(tile_count("count", tile_rows))).alias("depth")
+        depths = groups.select(*_GROUP, depth)
+        members = lookup(distinct, depths, _GROUP, salt_by=["node"], key_counts=groups)
+        tree = _fit_cells(members, groups.select("count", depth), rotation, sample_rows)
+        placed = space.stage(_with_cells(members.drop("fingerprint"), rotation, tree, threshold))
         found = space.stage(
-            meet_tiles(tiled, F.col("tiles"))
-            .groupBy("label", "dims", "low", "high")
+            _meetings(placed, tile_rows, space)
+            .groupBy(*_CELL, "low", "high")
             .applyInArrow(compare, "node BIGINT, n_links BIGINT, leader BIGINT")
         )
         leaders = connected_components(found.selectExpr("node AS source", "leader AS target"))
@@ -110,6 +123,79 @@ def _principal_axes(distinct: DataFrame, groups: DataFrame) -> np.ndarray:
     return axes[:, ::-1].copy()
 
 
+def _leading_coordinates(vectors: pa.Array, rotation: np.ndarray) -> np.ndarray:
+    """Project directions onto the leading axes, which brings no two of them further apart."""
+    lengths, points = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), _LEADING_DIMS))
+    for dims in set(lengths.tolist()):
+        own, width = lengths == dims, min(dims, _LEADING_DIMS)
+        axes = rotation[:, :width] if dims == len(rotation) else np.eye(dims, width)
+        points[own, :width] = directions_of(as_matrix(vectors.filter(own))) @ axes
+    return points
+
+
+def _fit_cells(
+    members: DataFrame, groups: DataFrame, rotation: Broadcast, sample_rows: int
+) -> Broadcast:
+    """Fit one tree of cells for all ``groups(count, depth)``; each uses it down to its depth."""
+
+    @F.arrow_udf("array<double>")
+    def project(vectors: pa.Array) -> pa.Array:
+        points = _leading_coordinates(vectors, rotation.value)
+        return cut_lists(points.ravel(), _LEADING_DIMS * np.arange(len(points) + 1))
+
+    total, depth = groups.where("depth > 0").agg(F.sum("count"), F.max("depth")).first()
+    points = np.empty((0, _LEADING_DIMS))
+    if total:
+        tickets = members.where("depth > 0").select(
+            F.xxhash64("fingerprint").alias("ticket"), project("embedding").alias("point")
+        )
+        points = np.stack(lowest_tickets(tickets, total, sample_rows).toArrow()["point"].to_numpy())
+    return members.sparkSession.sparkContext.broadcast(KdTree(points, depth or 0))
+
+
+def _with_cells(
+    members: DataFrame, rotation: Broadcast, tree: Broadcast, threshold: float
+) -> DataFrame:
+    """Add ``cells``: a vector's own, then the later ones that could hold a link with it.
+
+    Of two linked vectors in different cells, exactly one therefore visits the other.
+    """
+    radius = 2 * (1 - threshold + _ROUNDING)
+    step = max(_VISITS_AT_ONCE // len(tree.value.members), 1)
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                chunk = batch[start : start + step]
+                points = _leading_coordinates(chunk["embedding"], rotation.value)
+                rows, cells = tree.value.boxes_within(points, radius, chunk["depth"].to_numpy())
+                onward = cells >= cells[rows]
+                rows, cells = rows[onward], cells[onward]
+                routes = cut_lists(cells[np.lexsort([cells, rows])], bounds_of(np.bincount(rows)))
+                yield chunk.append_column("cells", routes)
+
+    declared = members.withColumn("cells", F.lit(None).cast("array<bigint>"))
+    return members.mapInArrow(place, declared.schema.toNullable())
+
+
+def _meetings(placed: DataFrame, tile_rows: int, space: Workspace) -> DataFrame:
+    """Let a cell's residents meet each other and its visitors, in tiles. Visitors never meet."""
+    stops = placed.select("*", F.posexplode("cells").alias("stop", "cell")).drop("cells")
+    loads = stops.groupBy(*_CELL).agg(
+        F.count("*").alias("count"),
+        F.expr("count_if(stop = 0) AS residents"),
+        F.expr("count_if(stop > 0) AS visitors"),
+    )
+    loads = space.stage(loads.where("residents > 0"))
+    stops = lookup(stops, loads.drop("count"), _CELL, salt_by=["node"], key_counts=loads)
+    hosts, guests = (tile_count(rows, tile_rows) for rows in ("residents", "visitors"))
+    resides, draw = F.col("stop") == 0, F.xxhash64("node")
+    tile = F.when(resides, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
+    partners = F.when(resides, hosts + guests).otherwise(hosts)
+    met = meet_tiles(stops.withColumn("tile", tile), partners)
+    return met.select(*_CELL, "low", "high", "tile", "node", "count", "embedding")
+
+
 def _compare_tiles(
     rows: pa.Table, low: np.ndarray, high: np.ndarray, rotation: np.ndarray, threshold: float
 ) -> pa.Table:

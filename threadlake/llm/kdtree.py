@@ -30,6 +30,27 @@ class KdTree:
         """Return the squared distance from a point to each leaf's box."""
         return ((np.clip(point, self.lows, self.highs) - point) ** 2).sum(axis=1)
 
+    def boxes_within(
+        self, points: np.ndarray, radius: float, depths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each point with the boxes within a squared ``radius``, at its own depth of the tree.
+
+        Returns rows of ``points`` and numbers of boxes, starting with each point's own in turn.
+        Only the branches within reach are followed.
+        """
+        rows, boxes = np.arange(len(points)), np.zeros(len(points), np.int64)
+        offsets = np.zeros(points.shape)
+        for level, (axes, cuts) in enumerate(self._levels):
+            beyond, descends = points[rows, axes[boxes]] - cuts[boxes], depths[rows] > level
+            across = offsets.copy()
+            across[np.arange(len(rows)), axes[boxes]] = beyond
+            crosses = descends & (np.einsum("ij,ij->i", across, across) <= radius)
+            boxes = np.where(descends, 2 * boxes + (beyond >= 0), boxes)
+            rows = np.concatenate([rows, rows[crosses]])
+            boxes = np.concatenate([boxes, boxes[crosses] ^ 1])
+            offsets = np.concatenate([offsets, across[crosses]])
+        return rows, boxes
+
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Yield all points in growing shells around ``point``, opening only the leaves needed.
 
