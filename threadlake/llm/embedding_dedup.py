@@ -218,20 +218,21 @@ def _links(
     if dims == len(rotation):
         turned = turned @ rotation
     cuts = [0, *(cut for step in range(32) if (cut := _LEADING_DIMS << step) < dims)]
-    steps = [(turned[:, start:end], norms_of(turned[:, end:])) for start, end in pairwise(cuts)]
+    # With the suffix norm as a last column, one product adds a step and the bound on the rest.
+    steps = [np.c_[turned[:, at:end], norms_of(turned[:, end:])] for at, end in pairwise(cuts)]
     askers, answerers = np.flatnonzero(low), np.flatnonzero(high)
     for start in range(0, len(askers), _ROWS_AT_ONCE):
         left = askers[start : start + _ROWS_AT_ONCE]
         right = answerers[~low[answerers] | (answerers > left[0])]
         alive = ~low[right] | (right > left[:, None])
-        products = np.zeros(alive.shape)
-        for part, rest in steps:
-            products += part[left] @ part[right].T
-            alive &= products + np.outer(rest[left], rest[right]) >= threshold - _ROUNDING
+        missing = threshold - _ROUNDING
+        for step in steps:
+            alive &= step[left] @ step[right].T >= missing
             open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
             left, right = left[open_rows], right[open_columns]
             kept = np.ix_(open_rows, open_columns)
-            products, alive = products[kept], alive[kept]
+            missing, alive = np.broadcast_to(missing, alive.shape)[kept], alive[kept]
+            missing = missing - step[left, :-1] @ step[right, :-1].T
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         one, other = np.nonzero(alive & (cosines >= threshold))
         yield left[one], right[other]
