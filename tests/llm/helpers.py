@@ -1,7 +1,9 @@
 """Made-up corpora, and plain versions of what several operators compute."""
 
 import random
+import re
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -46,6 +48,18 @@ def stored_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def corpus_sql(folder, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def ascii_lower(text):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
 def texts_array(texts):
     """An Arrow array that is a slice of a longer one, as the chunks in tasks are."""
     return pa.array(["before", *texts, "after"], pa.string())[1:-1]

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlake.llm import bpe, mixing, page_archive, pii, quality
+from threadlake.llm import bpe, filter_audit, mixing, page_archive, pii, quality
+from threadlake.llm.collocations import collocations
 from threadlake.llm.embedding_dedup import near_duplicate_vectors
+from threadlake.llm.line_dedup import drop_repeated_lines
 from threadlake.llm.minhash import near_duplicates
 from threadlake.llm.neighbours import nearest_neighbours
-from threadlake.llm.tables import read_corpus_table
+from threadlake.llm.tables import read_corpus_table, text_or_empty
 from threadlake.llm.vocabulary import Ranks, load_ranks
 from threadlake.sources.scratch import lasting_path
 
@@ -80,6 +82,145 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str, cosine: float =
     return near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"), cosine)
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the long lines that five or more documents share, except from the last of those.
+
+    Reports each document's lines, how many of them go, and a digest of the text that is left.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    cleaned = drop_repeated_lines(documents, min_length=40, min_documents=5, keep="largest")
+    return cleaned.selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    )
+
+
+LINE_DEDUP_SQL = r"""
+WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS pos FROM texts),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines),
+repeated AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+judged AS (
+    SELECT *, coalesce(doc_id <> keeper, false) AS dropped
+    FROM keyed LEFT JOIN repeated USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit all 120 orders of five filters per language, with the labelled documents they remove.
+
+    A text fails A with under 100 words, B if under 80% of them are distinct, C if over 10% of it is
+    capitals, D if it holds one of ``#$%&*|``, and E if a smaller id has the same text.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    labels = read_corpus_table(spark, folder, "labels")
+    measured = documents.select("doc_id", text_or_empty()).selectExpr(
+        "*", r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0) AS words"
+    )
+    conditions = {
+        "A": F.size("words") < 100,
+        "B": F.expr("100L * size(array_distinct(words)) < 80L * size(words)"),
+        "C": F.expr("100L * regexp_count(text, '[A-Z]') > 10L * length(text)"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    failing = filter_audit.failing_ids(measured, conditions)
+    audit = filter_audit.audit_orders(
+        documents.selectExpr("doc_id", "coalesce(lang, '') AS part"),
+        {**failing, "E": filter_audit.later_copies(documents)},
+        {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+    WHERE NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, step, filter_order[step] AS letter
+    FROM orders, range(1, 6) AS t(step) WHERE length(filter_order) = 5),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^ \t-\r]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part,
+           list_filter([
+               IF(len(words) < 100, 'A', NULL),
+               IF(100 * len(list_distinct(words)) < 80 * len(words), 'B', NULL),
+               IF(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', NULL),
+               IF(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+               IF(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)],
+               lambda letter: letter IS NOT NULL) AS fails,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts),
+kinds AS (SELECT *, count(*) AS documents FROM judged GROUP BY ALL),
+fates AS (
+    SELECT *, coalesce(list_min([instr(filter_order, failed) FOR failed IN fails]), 6) AS leaves
+    FROM kinds, steps),
+counts AS (
+    SELECT part, filter_order, step, letter,
+           sum(IF(leaves > step, documents, 0)) AS kept,
+           sum(IF(leaves = step, documents, 0)) AS removed,
+           sum(IF(leaves < step AND letter IN fails, documents, 0)) AS redundant,
+           sum(IF(fails = [letter], documents, 0)) AS unique_fails,
+           sum(IF(leaves = step AND good, documents, 0)) AS good_lost,
+           sum(IF(leaves = step AND toxic, documents, 0)) AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter) AS shapley FROM counts
+"""
+
+
+def phrase_collocations(spark: SparkSession, folder: str, top: int = 2000) -> DataFrame:
+    """Rank each language's phrases of two or three words by how firmly they hold together."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return collocations(documents, max_words=3, min_count=10, absorb_percent=50, top=top)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(string_split_regex(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\n-\r]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words FROM pieces),
+starts AS (
+    SELECT lang, unnest([words[k:k + 2] FOR k IN range(1, len(words) + 1)]) AS run FROM split),
+totals AS (SELECT lang, count(*) AS n FROM starts GROUP BY lang),
+counts AS (
+    SELECT lang, run[:size] AS words, count(*) AS f FROM starts, range(1, 4) AS t(size)
+    WHERE len(run) >= size GROUP BY ALL HAVING count(*) >= 10),
+held AS (SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM counts WHERE len(words) = 3),
+cuts AS (
+    SELECT lang, words, f AS a, k, words[:k] AS head, words[k + 1:] AS rest
+    FROM counts, range(1, 3) AS t(k)
+    WHERE k < len(words) AND NOT EXISTS (
+        FROM held WHERE held.lang = counts.lang AND held.words = counts.words
+                    AND 100 * held.f >= 50 * counts.f)),
+scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, one.f AS l, other.f AS r,
+           1000000::HUGEINT * a * a // (one.f::HUGEINT * other.f) AS score
+    FROM cuts
+    JOIN counts one ON one.lang = cuts.lang AND one.words = head
+    JOIN counts other ON other.lang = cuts.lang AND other.words = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+
 def rotating_weights(documents: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of ``cycle`` in turn."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
