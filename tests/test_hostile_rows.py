@@ -2,9 +2,15 @@
 
 import json
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.builders import answer, card, listing
 from tests.compare import rows_of
+from threadlake.functions.json_slices import slice_page, stand_in
 from threadlake.plans import crawl, extraction, harvest
+from threadlake.sources import versions
 
 
 def test_a_huge_character_reference_is_one_character(spark, site, tmp_path):
@@ -31,6 +37,56 @@ def test_an_item_beyond_the_parser_limits_leaves_its_page_usable(spark, site, tm
     assert spark.conf.getAll == before
 
 
+def test_a_hostile_item_changes_no_neighbour_and_is_stored_as_it_came(spark, site, tmp_path):
+    deep = '{"z": 1,  "a":' + '{"b":' * 300 + '"kept"' + "}" * 301
+    neighbours = [deep, '{"n": 1e999, "m": ' + "9" * 50 + ', "t": "\\u00e9\t]},"}', "[ ]"]
+    hostile = [
+        '{"n": ' + "7" * 1200 + "}",
+        "[" * 5000 + "]" * 5000,
+        '{"k": 1, "k": 2}',
+        '{"' + "k" * 60_000 + '": NaN}',
+    ]
+    pages = [[*neighbours, *extra] for extra in ([], *([item] for item in hostile))]
+    for items in pages:
+        data = " ,\n".join([*items, json.dumps(answer(1))])
+        site.capture(1, "feed", "1", f'{{"paging": {{"next": "on"}}, "data": [ {data} ]}}')
+    folder = site.write(tmp_path)
+    extraction.quarantine_json_items(spark, folder, f"{tmp_path}/out")
+    stored = versions.read_latest(spark, f"{tmp_path}/out").orderBy("capture_id", "pos").collect()
+    assert [row.item_json for row in stored] == sum(pages, [])
+    assert {row.next_url for row in extraction.triage_pages(spark, folder).collect()} == {"on"}
+    census = dict(crawl.payload_schema_drift(spark, folder)["key_path", "item_count"].collect())
+    assert census["a" + ".b" * 300] == census["target.id"] == len(pages)
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text('a"\\]},\n'),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text('a"}'), inner),
+    max_leaves=12,
+)
+
+
+@given(st.lists(JSON_VALUES), st.sampled_from([None, 1]))
+@settings(max_examples=200, deadline=None)
+def test_slices_and_their_stand_ins_hold_the_items(items, indent):
+    sliced, paging = slice_page(json.dumps({"x": [1], "data": items, "paging": 2}, indent=indent))
+    assert list(map(json.loads, sliced)) == [json.loads(stand_in(item)) for item in sliced] == items
+    assert paging == "2"
+
+
+@given(st.lists(st.sampled_from([*'[]{},: 0-', '"a"', '"', "1.", "null", "\\"]), max_size=8))
+@settings(max_examples=2000, deadline=None)
+def test_the_scan_accepts_exactly_valid_json(pieces):
+    text = '{"data": [' + "".join(pieces) + "]}"
+    try:
+        items = json.loads(text)["data"]
+    except ValueError:
+        with pytest.raises(ValueError):
+            slice_page(text)
+    else:
+        assert list(map(json.loads, slice_page(text)[0])) == items
+
+
 def test_a_slash_that_ends_an_unquoted_link_closes_nothing(spark, site, tmp_path):
     link = "//qa.test/question/1/answer/7/"
     page = listing(card(href=link).replace(f'"{link}"', link))

@@ -3,10 +3,10 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.json_limits import within_json_limits
+from threadlake.functions.json_slices import item_texts, page_slices
 from threadlake.functions.json_values import COUNT, EPOCH, FLAG, ID, TEXT, JsonType, struct_of
 from threadlake.functions.markup import html_body_text, html_texts
 from threadlake.functions.text import gbk_filter
@@ -47,18 +47,27 @@ COMMENT_FIELDS: ItemFields = {
 # from_json ignores whatever follows the first value. Inside this envelope, a page is only valid
 # if it is exactly one object and the parser gets past it to the seal, a key no payload can know.
 _SEAL = f"seal_{uuid.uuid4().hex}"
-_PARSE = f"""
+_OPTIONS = "'allowUnquotedControlChars', 'true', 'allowSingleQuotes', 'false'"
+_ENVELOPE = f"""
     from_json(
-        concat('{{"{_SEAL}":[', %s, ',{{"{_SEAL}":true}}]}}'),
+        concat('{{"{_SEAL}":[', _json, ',{{"{_SEAL}":true}}]}}'),
         '{_SEAL} ARRAY<STRUCT<data: ARRAY<VARIANT>, paging: VARIANT, {_SEAL}: BOOLEAN>>,
          bad STRING',
-        map('allowUnquotedControlChars', 'true', 'allowSingleQuotes', 'false',
-            'columnNameOfCorruptRecord', 'bad'))"""
-_PAGE = f"IF(get(_envelope.{_SEAL}, 1).{_SEAL}, get(_envelope.{_SEAL}, 0), NULL)"
+        map({_OPTIONS}, 'columnNameOfCorruptRecord', 'bad'))"""
+_SINGLE_ITEMS = f"""
+    zip_with(_slices.data, _slices.stand_ins, (item, stand_in) -> coalesce(
+        from_json('{{"item":' || item || '}}', 'item VARIANT', map({_OPTIONS})).item,
+        try_parse_json(stand_in),
+        parse_json('null')))"""
+_PAGE = f"""
+    CASE WHEN _slices IS NOT NULL THEN
+             struct({_SINGLE_ITEMS} AS data, try_parse_json(_slices.paging) AS paging,
+                    true AS {_SEAL})
+         WHEN get(_envelope.{_SEAL}, 1).{_SEAL} THEN get(_envelope.{_SEAL}, 0) END"""
 _STATUS = """
     CASE WHEN array_size(_page.data) > 0 THEN 'ok'
          WHEN array_size(_page.data) = 0 THEN 'empty'
-         WHEN _page IS NOT NULL AND _envelope.bad IS NULL THEN 'blocked'
+         WHEN _slices IS NOT NULL OR _page IS NOT NULL AND _envelope.bad IS NULL THEN 'blocked'
          ELSE 'malformed' END"""
 
 
@@ -70,32 +79,11 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     as the site's verification page is, and otherwise ``malformed``. Only usable pages have
     ``item_count``, ``is_end``, ``next_url`` and ``totals``. Captures of other kinds are not read
     and are never usable.
+
+    If Spark's parser refuses a page, its items are sliced out and parsed one by one, so that an
+    item beyond the parser's limits changes nothing about its neighbours.
     """
-    payload = f"IF(kind IN {JSON_KINDS}, payload, NULL)"
-    # Only what may be HTML travels to Python.
-    unwrapped = html_body_text(F.expr(f"IF(startswith(payload, '{{'), NULL, {payload})"))
-    paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
-    # A page that Spark's parser refuses gets a second chance, unless it is plainly cut off.
-    refused = F.expr(r"IF(_first.bad IS NOT NULL AND _json RLIKE r'\}\s*\z', _json, NULL)")
-    second = f"IF(_tamed IS NULL, _first, {_PARSE % '_tamed'})"
-    return (
-        captures.withColumn("_json", F.coalesce(unwrapped, F.expr(payload)))
-        # A one-row explode keeps later filters from being rewritten into further parses.
-        .selectExpr("*", f"explode(array({_PARSE % '_json'})) AS _first")
-        .withColumn("_tamed", within_json_limits(refused))
-        .selectExpr("*", f"explode(array({second})) AS _envelope")
-        .selectExpr("*", f"{_PAGE} AS _page")
-        .selectExpr(
-            "* EXCEPT (payload, _json, _first, _tamed, _envelope, _page)",
-            f"{_STATUS} AS status",
-            "_page.data IS NOT NULL AS usable",
-            "_page.data AS items",
-            "array_size(_page.data) AS item_count",
-            f"IF(_page.data IS NULL, NULL, {FLAG.read(paging('is_end'))} <=> true) AS is_end",
-            f"{TEXT.read(paging('next'))} AS next_url",
-            f"{COUNT.read(paging('totals'))} AS totals",
-        )
-    )
+    return _parse(captures).drop("_json")
 
 
 def once_per_capture(pages: DataFrame) -> DataFrame:
@@ -103,18 +91,18 @@ def once_per_capture(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["capture_id"])
 
 
-def type_items(pages: DataFrame, fields: ItemFields, keep: Sequence[str]) -> DataFrame:
-    """Turn each page's ``items`` into structs of the typed fields named in ``keep``.
+def typed_pages(captures: DataFrame, fields: ItemFields, keep: Sequence[str]) -> DataFrame:
+    """Parse captures, and turn their ``items`` into structs of the typed fields named in ``keep``.
 
     Every item also gets ``bad_fields``, the sorted names of all ``fields`` that are absent, null
-    or mistyped, and its ``item_json`` if there are any.
+    or mistyped. If there are any, ``item_json`` is the item exactly as the page has it.
     """
-    return pages.withColumn("items", F.expr(_typed_items(fields, {name: name for name in keep})))
+    return _with_typed_items(captures, _typed_items(fields, {name: name for name in keep}))
 
 
 def feed_pages(captures: DataFrame, keep: Sequence[str] = tuple(ANSWER_FIELDS)) -> DataFrame:
     """Parse the feed captures into pages of typed answers."""
-    return type_items(parse_pages(captures.where("kind = 'feed'")), ANSWER_FIELDS, keep)
+    return typed_pages(captures.where("kind = 'feed'"), ANSWER_FIELDS, keep)
 
 
 def plain_feed_pages(captures: DataFrame) -> DataFrame:
@@ -127,16 +115,15 @@ def plain_feed_pages(captures: DataFrame) -> DataFrame:
 
 def comment_pages(captures: DataFrame, keep: Sequence[str] = tuple(COMMENT_FIELDS)) -> DataFrame:
     """Parse the comment and reply captures into pages of typed comments."""
-    pages = parse_pages(captures.where(F.col("kind").isin(*COMMENT_KINDS)))
-    return type_items(pages, COMMENT_FIELDS, keep)
+    return typed_pages(captures.where(F.col("kind").isin(*COMMENT_KINDS)), COMMENT_FIELDS, keep)
 
 
 def checked_pages(captures: DataFrame) -> DataFrame:
     """Parse captures of all JSON kinds, keeping of each item only its ``item_id`` and faults."""
     answers = _typed_items(ANSWER_FIELDS, {"item_id": "answer_id"})
     comments = _typed_items(COMMENT_FIELDS, {"item_id": "comment_id"})
-    pages = parse_pages(captures.where(F.col("kind").isin(*JSON_KINDS)))
-    return pages.withColumn("items", F.expr(f"IF(kind = 'feed', {answers}, {comments})"))
+    wanted = captures.where(F.col("kind").isin(*JSON_KINDS))
+    return _with_typed_items(wanted, f"IF(kind = 'feed', {answers}, {comments})")
 
 
 def all_items(pages: DataFrame) -> DataFrame:
@@ -178,6 +165,50 @@ def page_comments(pages: DataFrame, time_zone: str = SITE_TIME_ZONE) -> DataFram
     return complete_items(pages).withColumn("published_at", local_time("published_at", time_zone))
 
 
+def _parse(captures: DataFrame) -> DataFrame:
+    payload = f"IF(kind IN {JSON_KINDS}, payload, NULL)"
+    # Only what may be HTML travels to Python.
+    unwrapped = html_body_text(F.expr(f"IF(startswith(payload, '{{'), NULL, {payload})"))
+    paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
+    # So does a page that Spark's parser refuses, unless it is plainly cut off.
+    refused = F.expr(r"IF(_envelope.bad IS NOT NULL AND _json RLIKE r'\}\s*\z', _json, NULL)")
+    return (
+        captures.withColumn("_json", F.coalesce(unwrapped, F.expr(payload)))
+        # A one-row explode keeps later filters from being rewritten into further parses.
+        .selectExpr("*", f"explode(array({_ENVELOPE})) AS _envelope")
+        .withColumn("_slices", page_slices(refused))
+        .selectExpr("*", f"explode(array({_PAGE})) AS _page")
+        .selectExpr(
+            "* EXCEPT (payload, _envelope, _slices, _page)",
+            f"{_STATUS} AS status",
+            "_page.data IS NOT NULL AS usable",
+            "_page.data AS items",
+            "array_size(_page.data) AS item_count",
+            f"IF(_page.data IS NULL, NULL, {FLAG.read(paging('is_end'))} <=> true) AS is_end",
+            f"{TEXT.read(paging('next'))} AS next_url",
+            f"{COUNT.read(paging('totals'))} AS totals",
+        )
+    )
+
+
+def _with_typed_items(captures: DataFrame, typed_items: str) -> DataFrame:
+    """Type the items, and give the broken ones the text that they came with."""
+
+    def as_written(item: Column, index: Column) -> Column:
+        text = F.coalesce(F.get("_written", index), item["item_json"])
+        return item.withField("item_json", F.when(item["item_json"].isNotNull(), text))
+
+    faulty = F.expr("IF(exists(items, item -> item.item_json IS NOT NULL), _json, NULL)")
+    restored = F.when(F.isnotnull("_written"), F.transform("items", as_written))
+    return (
+        _parse(captures)
+        .selectExpr("* EXCEPT (items)", f"explode(array({typed_items})) AS items")
+        .withColumn("_written", item_texts(faulty))
+        .withColumn("items", F.coalesce(restored, "items"))
+        .drop("_json", "_written")
+    )
+
+
 def _typed_items(fields: ItemFields, keep: Mapping[str, str]) -> str:
     """Return SQL that checks all ``fields`` of each item and keeps some, as {new name: field}."""
     shaped = f"try_cast(items AS ARRAY<{struct_of(path for path, _ in fields.values())}>)"

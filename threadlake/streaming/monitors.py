@@ -23,7 +23,7 @@ def track_runs(captures: DataFrame, output: str) -> DataStreamWriter:
     # A page yields one fact about itself and one per answer, so a single de-duplication counts
     # both every page and every answer of a run once.
     facts = (
-        pages.type_items(pages.parse_pages(relevant), pages.ANSWER_FIELDS, ["answer_id"])
+        pages.typed_pages(relevant, pages.ANSWER_FIELDS, ["answer_id"])
         .withColumn("answer_ids", F.expr("filter(items, item -> item.item_json IS NULL).answer_id"))
         .withColumn("answer_id", F.expr("explode_outer(array_append(answer_ids, NULL))"))
         .withColumn("page", F.expr("IF(answer_id IS NULL, capture_id, NULL)"))
