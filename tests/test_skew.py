@@ -1,11 +1,12 @@
 """The operators for hot keys give what Spark's plain ones give, and really spread the work."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_frames, session_for_huge_tables
+from tests.compare import assert_same_frames, plan_of, session_for_huge_tables
 from threadlake.operators import keywords, overlap, sequences
 from threadlake.operators.skew import lookup, split_oversized
 from threadlake.sources.sizes import fits_broadcast
@@ -101,6 +102,31 @@ def test_many_keywords_are_matched_like_few(spark, shortest):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("shard_characters", [keywords.AUTOMATON_CHARACTERS, 20_000])
+def test_ten_thousand_keywords_take_one_pass_per_automaton(spark, shard_characters, monkeypatch):
+    dice, letters = random.Random(0), "ab洗衣机😀 \n%\0"
+    words = {"".join(dice.choices(letters, k=dice.randint(1, 8))) for _ in range(18_000)}
+    texts = ["".join(dice.choices(letters, k=size)) for size in (0, 1, 30, 30, 300, 20_000)]
+    rows = [*enumerate(texts), (2, texts[2]), (None, texts[3]), (9, None)]
+    sizes = []
+
+    def measured(shard, build=keywords._automaton):
+        sizes.append(sum(map(len, shard)))
+        return build(shard)
+
+    monkeypatch.setattr(keywords, "_automaton", measured)
+    found = keywords.match_keywords(
+        spark.createDataFrame(rows, "id INT, body STRING"),
+        spark.createDataFrame([(word,) for word in words], "keyword STRING"),
+        ["body"],
+        shard_characters,
+    )
+    assert len(words) > 10_000 and max(sizes) < 1.1 * shard_characters
+    assert plan_of(found).count("search_keywords(") <= 1 and "Exchange" not in plan_of(found)
+    expected = Counter((n, word) for n, body in rows for word in words if word in (body or ""))
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_a_result_that_hundreds_of_keywords_share_counts_once_per_pair(spark):
     results = spark.range(300).selectExpr(
         "string(id) AS keyword", "explode(array('all', 'also all', 'own' || id)) AS answer_url"

@@ -1,15 +1,30 @@
-"""Literal keyword matching, without pairing every text with every keyword in a join."""
+"""Literal keyword matching, without pairing every text with every keyword in a join.
 
-from collections.abc import Sequence
+A handful of keywords are tested in the JVM. More become an Aho-Corasick automaton, which finds all
+of them in one pass over a text. A dictionary too large for one automaton is cut into shards that
+are applied in turn, so neither a broadcast nor a task holds more than one. No text is shuffled.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import ahocorasick
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from threadlake.operators.cards import with_card_times
 from threadlake.operators.skew import lookup
+from threadlake.sources.scratch import stage
+from threadlake.sources.sizes import is_stored
 
-# Up to this many keywords are tested in place; more are matched by a join.
-MAX_INLINE_KEYWORDS = 256
+# Up to this many keywords, a search for each is faster than a trip through Python.
+MAX_INLINE_KEYWORDS = 64
+# An automaton takes some 50 bytes for each character of its keywords.
+AUTOMATON_CHARACTERS = 2**20
 
 
 def watched_keywords(searches: DataFrame) -> DataFrame:
@@ -21,32 +36,47 @@ def match_keywords(
     rows: DataFrame,
     keywords: DataFrame,
     texts: Sequence[str],
-    max_inline: int = MAX_INLINE_KEYWORDS,
+    shard_characters: int = AUTOMATON_CHARACTERS,
 ) -> DataFrame:
     """Return each row, without its ``texts``, once per ``keyword`` that one of them contains.
 
-    The other columns must identify a row, and ``keywords`` must be distinct and non-empty.
+    ``keywords`` must be distinct and non-empty, and may overlap in a text or contain one another.
+    A null text contains none. There is an automaton for about every ``shard_characters`` of them.
     """
     kept = [name for name in rows.columns if name not in texts]
-    few = [row.keyword for row in keywords.take(max_inline + 1)]
-    if len(few) <= max_inline:
+    few = [row.keyword for row in keywords.take(MAX_INLINE_KEYWORDS + 1)]
+    if len(few) <= MAX_INLINE_KEYWORDS:
         test = " OR ".join(f"contains({text}, word)" for text in texts)
         return rows.withColumn("_words", F.lit(few).cast("array<string>")).selectExpr(
             *kept, f"explode(filter(_words, word -> {test})) AS keyword"
         )
 
-    # Every position of a text meets only the keywords that begin with the characters found there.
-    shortest, longest = keywords.selectExpr("min(length(keyword))", "max(length(keyword))").first()
-    snippets = ", ".join(
-        f"regexp_extract_all(coalesce({text}, ''), '(?s)(?=(.{{1,{longest}}})).', 1)"
-        for text in texts
+    shards = math.ceil(keywords.agg(F.sum(F.length("keyword"))).first()[0] / shard_characters)
+    if shards > 1:
+        rows, keywords = (table if is_stored(table) else stage(table) for table in (rows, keywords))
+    matches = []
+    for shard in range(shards):
+        words = keywords.where(f"pmod(xxhash64(keyword), {shards}) = {shard}").toArrow()["keyword"]
+        automaton = rows.sparkSession.sparkContext.broadcast(_automaton(words.to_pylist()))
+        # An inner explode would make Catalyst search each text a second time, to test for matches.
+        found = rows.select(*kept, F.explode_outer(_search(automaton, texts)).alias("keyword"))
+        matches.append(found.where("keyword IS NOT NULL"))
+        if shards > 1:
+            matches[-1] = stage(matches[-1])
+            automaton.destroy()
+    return reduce(DataFrame.union, matches)
+
+
+def count_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Count the ``posts(source, author_name, text)`` that hold each keyword, if there are any.
+
+    A post whose author is named exactly by the keyword does not count.
+    """
+    found = match_keywords(posts, keywords, ["text"]).where("NOT keyword <=> author_name")
+    return found.groupBy("keyword").agg(
+        F.expr("count_if(source = 'answer') AS in_answers"),
+        F.expr("count_if(source = 'comment') AS in_comments"),
     )
-    positions = rows.selectExpr(*kept, f"explode(concat({snippets})) AS _snippet")
-    positions = positions.selectExpr("*", f"left(_snippet, {shortest}) AS _start")
-    starts = keywords.selectExpr("keyword", f"left(keyword, {shortest}) AS _start")
-    # Both sides are freshly shuffled, so adaptive execution splits a common start over tasks.
-    found = positions.join(starts, "_start").where("startswith(_snippet, keyword)")
-    return found.select(*kept, "keyword").distinct()
 
 
 def run_searches(cards: DataFrame, searches: DataFrame) -> DataFrame:
@@ -83,3 +113,25 @@ def monthly_mentions(answers: DataFrame, keywords: DataFrame) -> DataFrame:
         .fillna(0, ["mentions", "upvotes"])
         .selectExpr("keyword", "month_start", "mentions", "upvotes", "mentions / answers AS share")
     )
+
+
+def _automaton(words: Iterable[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for word in words:
+        automaton.add_word(word)
+    automaton.make_automaton()
+    return automaton
+
+
+def _search(automaton: Broadcast, texts: Sequence[str]) -> Column:
+    """The distinct words of an automaton that occur in any of the texts."""
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def search_keywords(*columns: pa.Array) -> pa.Array:
+        words, found = automaton.value, [set() for _ in range(len(columns[0]))]
+        for column in columns if len(words) else ():
+            for seen, text in zip(found, column.fill_null("").to_pylist()):
+                seen.update(text[end + 1 - length : end + 1] for end, length in words.iter(text))
+        return pa.array(list(map(sorted, found)), pa.list_(pa.string()))
+
+    return search_keywords(*map(F.make_valid_utf8, texts))

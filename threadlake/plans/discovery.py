@@ -7,8 +7,15 @@ from threadlake.functions.times import month_start
 from threadlake.operators import graphs, keywords, overlap
 from threadlake.operators.answers import answer_links
 from threadlake.operators.cards import question_seeds
+from threadlake.operators.records import union_records
 from threadlake.operators.skew import lookup
-from threadlake.plans.current import CURRENT_ANSWERS_SQL, current_answers
+from threadlake.plans.current import (
+    CURRENT_ANSWERS_SQL,
+    CURRENT_COMMENTS_SQL,
+    current_answers,
+    current_comments,
+)
+from threadlake.sources.scratch import stage
 from threadlake.sources.tables import read_captures, read_for_parsing, read_table
 
 
@@ -48,6 +55,22 @@ def keyword_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.shared_results(results.selectExpr("subject_id AS keyword", "answer_url"))
 
 
+def author_mentions(spark: SparkSession, folder: str, min_length: int = 2) -> DataFrame:
+    """Find the authors whom others talk about, by matching all their names against all texts.
+
+    Every name of ``min_length`` characters or more that ever signed a stored answer is looked for,
+    literally, in the current answers and comments that do not bear that name themselves. There is
+    a row per name that is found, with the number of answers and of comments that hold it.
+    """
+    names = read_table(spark, folder, "answer_records").selectExpr("author_name AS keyword")
+    names = stage(keywords.watched_keywords(names.where(F.length("keyword") >= min_length)))
+    posts = union_records(
+        answer=current_answers(spark, folder, "author_name", "body"),
+        comment=current_comments(spark, folder, "author_name", "body_raw"),
+    ).selectExpr("source", "author_name", "coalesce(body, body_raw) AS text")
+    return keywords.count_mentions(posts, names).withColumnRenamed("keyword", "author_name")
+
+
 def snowball_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Widen a keyword study: follow links in answers from the questions found to further ones.
 
@@ -129,3 +152,16 @@ KEYWORD_OVERLAP_SQL = """
     FROM results a JOIN results b ON a.answer_url = b.answer_url AND a.subject_id < b.subject_id
     GROUP BY a.subject_id, b.subject_id, a.total, b.total
 """
+
+AUTHOR_MENTIONS_SQL = f"""
+    WITH names AS (
+        SELECT DISTINCT author_name FROM answer_records WHERE length(author_name) >= 2
+    ), posts AS (
+        SELECT true AS is_answer, author_name AS writer, body AS text FROM ({CURRENT_ANSWERS_SQL})
+        UNION ALL SELECT false, author_name, body_raw FROM ({CURRENT_COMMENTS_SQL})
+    )
+    SELECT author_name, count(*) FILTER (is_answer) AS in_answers,
+           count(*) FILTER (NOT is_answer) AS in_comments
+    FROM names JOIN posts ON contains(text, author_name) AND writer IS DISTINCT FROM author_name
+    GROUP BY author_name
+"""
