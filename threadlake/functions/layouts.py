@@ -40,10 +40,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The single step that finds a page's cards (None for the page itself), and their fields."""
+    """The single step that finds a page's cards (None for the page itself), and their fields.
+
+    With ``ends_at_next``, a card that holds another one ends where that starts.
+    """
 
     card: str | None
     fields: Sequence[Field]
+    ends_at_next: bool = False
 
     def __post_init__(self):
         for step in self.steps():
@@ -145,8 +149,10 @@ class _Page:
 
     def cards(self, layout: Layout, wanted: Sequence[str]) -> list[dict]:
         starts = self.starts[layout.card] if layout.card else [-1]
-        last = len(self.pieces)
-        return [self._card(at, self.ends.get(at, last), layout, wanted) for at in starts]
+        ends = [self.ends.get(at, len(self.pieces)) for at in starts]
+        if layout.ends_at_next:
+            ends = map(min, ends, [*starts[1:], len(self.pieces)])
+        return [self._card(start, end, layout, wanted) for start, end in zip(starts, ends)]
 
     def _card(self, start: int, end: int, layout: Layout, wanted: Sequence[str]) -> dict:
         card, missing = {}, []

@@ -38,7 +38,7 @@ def split_markup(source: str) -> list[str]:
 
 def join_text(pieces: list[str]) -> str:
     """Join pieces of text, decoding the entities of each exactly once."""
-    return "".join([_decode_text(piece) if "&" in piece else piece for piece in pieces])
+    return "".join([decode_text(piece) if "&" in piece else piece for piece in pieces])
 
 
 def tag_name(markup: str) -> str | None:
@@ -52,7 +52,7 @@ def tag_attributes(tag: str) -> dict[str, str]:
     attributes = {}
     for name, double, single, bare in _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end()):
         value = double or single or bare
-        attributes.setdefault(name.lower(), _decode_attribute(value) if "&" in value else value)
+        attributes.setdefault(name.lower(), decode_attribute(value) if "&" in value else value)
     return attributes
 
 
@@ -67,12 +67,13 @@ def _unescape(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
 
 
-def _decode_text(text: str) -> str:
+def decode_text(text: str) -> str:
+    """Decode the entities of a piece of text exactly once."""
     # Brackets are most of the entities in escaped markup, and plain replacement is much faster.
     return _unescape(text.replace("&lt;", "<").replace("&gt;", ">"))
 
 
-def _decode_attribute(value: str) -> str:
+def decode_attribute(value: str) -> str:
     """Decode only whole entity names, so that ``?a=1&copy=2`` stays a query string."""
     return _ENTITY.sub(
         lambda found: found[0] if found[1] and found[1] not in html5 else _unescape(found[0]),

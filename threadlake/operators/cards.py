@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions import counts, times
+from threadlake.functions.browser_tree import as_browser_builds
 from threadlake.functions.layouts import Field, Layout, page_cards
 from threadlake.functions.links import card_link_ids
 from threadlake.functions.mending import mend_listing
@@ -72,6 +73,17 @@ def listing_pages(captures: DataFrame, fields: Sequence[str] | None = None) -> D
     return listings.withColumn("cards", cards).drop("payload")
 
 
+def browser_pages(captures: DataFrame) -> DataFrame:
+    """Like ``listing_pages``, but read from the tree that a browser builds of each payload.
+
+    A card that was left open ends where the next one starts, and so borrows none of its fields.
+    """
+    layouts = {kind: replace(layout, ends_at_next=True) for kind, layout in LISTING_LAYOUTS.items()}
+    listings = captures.where(F.col("kind").isin(*LISTING_KINDS))
+    cards = page_cards(as_browser_builds("payload"), "kind", layouts)
+    return listings.withColumn("cards", cards).drop("payload")
+
+
 def custom_pages(captures: DataFrame, layout: Layout) -> DataFrame:
     """Replace ``payload`` by the ``cards`` that the caller's own layout finds."""
     cards = page_cards("payload", F.lit("custom"), {"custom": layout})

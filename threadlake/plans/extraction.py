@@ -1,6 +1,6 @@
 """Reading values out of captured pages and stored text, and setting aside what is broken."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from threadlake.operators import cards, pages
 from threadlake.operators.answers import answer_links
 from threadlake.operators.records import union_records
 from threadlake.sources import files, versions
-from threadlake.sources.scratch import output_folder
+from threadlake.sources.scratch import output_folder, stage
 from threadlake.sources.tables import read_captures, read_for_parsing, read_table, table_path
 
 SIGNATURES_AND_PICTURES = Layout(
@@ -26,6 +26,11 @@ SIGNATURES_AND_PICTURES = Layout(
 )
 
 _PLACE = ("capture_id", "pos", "kind", "subject_id")
+_LISTINGS = ("captures", "damaged_listings")
+_CARD = (
+    *("is_article", "title", "answer_url", "question_id", "answer_id", "author_url", "author_name"),
+    *("published_text", "edited_text", "action_text", "body"),
+)
 
 
 def triage_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,33 +98,40 @@ def extract_custom_layout(
 
 
 def repair_broken_listings(
-    spark: SparkSession, folder: str, tables: Sequence[str] = ("captures", "damaged_listings")
+    spark: SparkSession, folder: str, tables: Sequence[str] = _LISTINGS, output: str | None = None
+) -> DataFrame:
+    """Recover the cards of listings with broken markup, as a browser would show them.
+
+    Every listing in those of ``tables`` that the folder has is read by the HTML standard's rules
+    for misnested, stray and half-written tags. There is a row per complete card, with its
+    ``source_table``. The others are published in ``output``, with their ``missing_fields``.
+    """
+    read = {name: cards.browser_pages(rows) for name, rows in _listings(spark, folder, tables)}
+    found = union_records(**read).withColumnRenamed("source", "source_table")
+    found = stage(found.dropDuplicates(["source_table", "capture_id"]))
+    place = "source_table", *_PLACE
+    lost = cards.rejected_cards(found).select(*place, "missing_fields", "card_html")
+    versions.publish(lost, output_folder(spark, output, "incomplete-cards"))
+    return cards.complete_cards(found).select(*place, *_CARD)
+
+
+def salvage_broken_listings(
+    spark: SparkSession, folder: str, tables: Sequence[str] = _LISTINGS
 ) -> DataFrame:
-    """Recover the cards of listings with misnested, stray or half-written tags.
+    """Recover cards that even a browser loses, by restoring the tags that a listing meant to have.
 
     All cards of all listings are returned, from those of ``tables`` that the folder has, each with
     its ``source_table``. ``repaired`` marks the cards that a strict reading gets wrong, and
     ``missing_fields`` lists what could not be recovered.
     """
-    present = [name for name in tables if files.exists(spark, table_path(folder, name))]
-    listings = {name: read_for_parsing(spark, folder, name) for name in present or tables}
-    recovered = union_records(**{name: cards.repaired_cards(listings[name]) for name in listings})
+    read = {name: cards.repaired_cards(rows) for name, rows in _listings(spark, folder, tables)}
+    recovered = union_records(**read)
     return recovered.withColumnRenamed("source", "source_table").select(
         "source_table",
         *_PLACE,
         "repaired",
         "missing_fields",
-        "is_article",
-        "title",
-        "answer_url",
-        "question_id",
-        "answer_id",
-        "author_url",
-        "author_name",
-        "published_text",
-        "edited_text",
-        "action_text",
-        "body",
+        *_CARD,
         "agree_count",
         "comment_count",
     )
@@ -185,6 +197,13 @@ def classify_answer_links(spark: SparkSession, folder: str) -> DataFrame:
     return answer_links(read_captures(spark, folder))
 
 
+def _listings(
+    spark: SparkSession, folder: str, tables: Sequence[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    present = [name for name in tables if files.exists(spark, table_path(folder, name))]
+    return ((name, read_for_parsing(spark, folder, name)) for name in present or tables)
+
+
 PARSE_CARD_TIMES_SQL = r"""
     WITH bare AS (
         SELECT record_id,
