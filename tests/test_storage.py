@@ -169,13 +169,14 @@ def test_only_a_sizeable_table_with_few_row_groups_is_shuffled_for_parsing(
     assert ("Exchange" in plan_of(read), read.count()) == (shuffled, count)
 
 
-def test_a_folder_of_earlier_exports_loads_as_the_export_table(spark, tmp_path):
+def test_a_folder_of_earlier_exports_is_read_like_the_export_table(spark, tmp_path):
     content = 'zhuanlna,answer_id,answerRaw\r\nFalse,12.0,"two\r\nlines"\r\n'
     (tmp_path / "K++ 50%.csv").write_bytes(UTF8_MARK + content.encode())
     (tmp_path / "notes.txt").write_text(content)
-    loaded = export_files.load_export_folder(spark, str(tmp_path), "search")
-    assert loaded.dtypes == spark.createDataFrame([], tables.SCHEMAS["export_files"]).dtypes
-    [record] = export_files.typed_records(export_files.split_records(loaded)).collect()
+    loaded = export_files.read_export_folder(spark, str(tmp_path), "search")
+    table = spark.createDataFrame([], tables.SCHEMAS["export_files"])
+    assert loaded.columns == export_files.split_records(table).columns
+    [record] = export_files.typed_records(loaded).collect()
     assert (record.subject_id, record.is_article) == ("K++ 50%", False)
     assert (record.answer_id, record.body) == ("12", "two\r\nlines")
 

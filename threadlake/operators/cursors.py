@@ -81,6 +81,20 @@ def numbered_pages(pages: DataFrame, reached: DataFrame, *columns: str) -> DataF
     return once_per_capture(pages).join(numbers, "capture_id")
 
 
+def moved_pages(reached: DataFrame, places: DataFrame) -> DataFrame:
+    """Compare a walk with the ``places`` that an earlier one gave; return the pages that differ.
+
+    Each has its new ``page_no``, null if it is no longer reached, and whether it ``had_place``.
+    """
+    key = ["run_id", "capture_id"]
+    return (
+        reached.select(*key, "page_no")
+        .join(places.selectExpr(*key, "page_no AS earlier"), key, "full")
+        .where("NOT page_no <=> earlier")
+        .selectExpr(*key, "page_no", "earlier IS NOT NULL AS had_place")
+    )
+
+
 def walk_summaries(reached: DataFrame) -> DataFrame:
     """Return per list its ``pages_done``, when it ``started``, and how its last page ends."""
     return reached.groupBy(*LIST).agg(

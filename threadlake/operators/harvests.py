@@ -50,7 +50,7 @@ def harvest_feeds(
     parsed = space.stage(pages.plain_feed_pages(_worth_parsing(captures, requests)))
     reached = _requested(cursors.follow_cursor(parsed, templates), requests)
     numbered = cursors.numbered_pages(parsed, reached, "collection")
-    answers = _in_collection(pages.feed_answers(numbered, time_zone, gbk), "subject_id || '_API'")
+    answers = records_on(numbered, "feed", time_zone, gbk)
     return Harvest(answers, _requested(page_rejects(parsed), requests, "semi"))
 
 
@@ -62,10 +62,7 @@ def harvest_listings(captures: DataFrame, requests: DataFrame, space: Workspace)
 
 def split_listings(listings: DataFrame, requests: DataFrame) -> Harvest:
     """Split the requested ones of parsed listing pages into card records and rejected cards."""
-    rejects = cards.rejected_cards(listings).selectExpr(
-        *_ORIGIN, "pos", "missing_fields AS reasons", "card_html AS content"
-    )
-    records = _requested(cards.complete_cards(listings), requests)
+    records, rejects = _requested(cards.complete_cards(listings), requests), _card_rejects(listings)
     return Harvest(_in_collection(records, "subject_id"), _requested(rejects, requests, "semi"))
 
 
@@ -87,10 +84,7 @@ def harvest_comments(
     root_pages = parsed.where("kind = 'root_comment'")
     kept = cursors.within_budget(cursors.follow_cursor(root_pages, templates))
     numbered = cursors.numbered_pages(root_pages, _requested(kept, requests), "collection")
-    roots = pages.page_comments(numbered, time_zone).selectExpr(
-        "*", "subject_id AS answer_id", "comment_id AS root_id", "false AS is_reply"
-    )
-    comments = _in_collection(roots, "'Comments_' || subject_id")
+    comments = records_on(numbered, "root_comment", time_zone)
     if replies:
         comments = space.stage(comments)
         reply_pages = parsed.where("kind = 'child_comment'")
@@ -113,6 +107,36 @@ def harvest_responses(
     return Harvest(comments, page_rejects(parsed))
 
 
+def parse_kind(captures: DataFrame, kind: str) -> DataFrame:
+    """Parse captures that are all of one kind into the pages that ``records_on`` takes."""
+    parsers = {"feed": pages.plain_feed_pages, "root_comment": pages.comment_pages}
+    return parsers.get(kind, cards.listing_pages)(captures)
+
+
+def records_on(
+    parsed: DataFrame, kind: str, time_zone: str = SITE_TIME_ZONE, gbk: bool = False
+) -> DataFrame:
+    """Return the records on pages of one kind, each in its page's ``collection`` or the default."""
+    if kind == "feed":
+        return _in_collection(pages.feed_answers(parsed, time_zone, gbk), "subject_id || '_API'")
+    if kind == "root_comment":
+        roots = pages.page_comments(parsed, time_zone).selectExpr(
+            "*", "subject_id AS answer_id", "comment_id AS root_id", "false AS is_reply"
+        )
+        return _in_collection(roots, "'Comments_' || subject_id")
+    return with_subject_names(_in_collection(cards.complete_cards(parsed), "subject_id"))
+
+
+def rejects_on(parsed: DataFrame, kind: str) -> DataFrame:
+    """Return what has to be set aside of pages of one kind."""
+    return page_rejects(parsed) if kind in pages.JSON_KINDS else _card_rejects(parsed)
+
+
+def with_subject_names(records: DataFrame) -> DataFrame:
+    """Offer the subject of cards under each name that one of their stores keeps it by."""
+    return records.selectExpr("*", "subject_id AS keyword", "subject_id AS topic_id")
+
+
 def page_rejects(parsed: DataFrame) -> DataFrame:
     """Return the unusable JSON pages, with a null ``pos``, and the incomplete items of the rest."""
     return (
@@ -128,6 +152,12 @@ def page_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _card_rejects(listings: DataFrame) -> DataFrame:
+    return cards.rejected_cards(listings).selectExpr(
+        *_ORIGIN, "pos", "missing_fields AS reasons", "card_html AS content"
+    )
+
+
 def _replies_under(
     roots: DataFrame, reply_pages: DataFrame, templates: DataFrame, time_zone: str
 ) -> DataFrame:

@@ -14,9 +14,9 @@ from threadlake.plans.current import (
     current_answers,
     current_comments,
 )
-from threadlake.sources import versions
+from threadlake.sources import files, run_ranges, versions
 from threadlake.sources.scratch import Workspace, output_folder, stage, staging_scope
-from threadlake.sources.tables import read_captures, read_table
+from threadlake.sources.tables import read_captures, read_table, table_path
 
 
 def request_urls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -183,6 +183,36 @@ def compact_captures(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
+def archive_captures(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    runs_per_folder: int = run_ranges.RUNS_PER_FOLDER,
+) -> DataFrame:
+    """File new captures by kind and range of runs, so that harvests open only what they need.
+
+    They are added to the ``captures`` table of ``output``, each once however often it is delivered.
+    There is a row per folder of the archive, with its runs, captures and bytes of payload.
+    """
+    output = output_folder(spark, output, "archive")
+    archive, fresh = table_path(output, "captures"), read_table(spark, folder, "captures")
+    if kinds := [name.removeprefix("kind=") for name in files.children(spark, archive)]:
+        fresh = fresh.join(read_captures(spark, output, *kinds, runs=fresh), "capture_id", "anti")
+    run_ranges.append_by_run(
+        pages.once_per_capture(fresh), archive, "kind", runs_per_folder=runs_per_folder
+    )
+    first_run = F.col("run_id").bitwiseAND(-runs_per_folder).alias("first_run")
+    return (
+        read_table(spark, output, "captures")
+        .groupBy("kind", first_run)
+        .agg(
+            F.count_distinct("run_id").alias("runs"),
+            F.count("*").alias("captures"),
+            F.expr("coalesce(sum(octet_length(payload)), 0) AS payload_bytes"),
+        )
+    )
+
+
 def block_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Find each stretch in which a run got only verification pages, and how long it lasted.
 
@@ -279,3 +309,10 @@ INTEGRITY_VIOLATIONS_SQL = """
     FROM checked UNPIVOT (broken FOR rule IN (COLUMNS(* EXCLUDE (source, record_id, collection))))
     WHERE broken
 """
+
+ARCHIVE_CAPTURES_SQL = f"""
+    SELECT kind, run_id & -{run_ranges.RUNS_PER_FOLDER} AS first_run,
+           count(DISTINCT run_id) AS runs, count(*) AS captures,
+           coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
+    FROM (SELECT DISTINCT * FROM captures) GROUP BY ALL
+"""

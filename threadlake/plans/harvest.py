@@ -2,9 +2,11 @@
 
 ``output_format`` is ``table``, for one of the record tables in ``output``, or ``csv``, for one
 export per collection in ``<output>/exports``. Each job appends there, puts its rejects in
-``<output>/quarantine``, and returns all records as read back from the output.
+``<output>/quarantine``, and returns all records as read back from the output. ``run_ids`` limits a
+job to some runs; in an archive laid out by ``archive_captures``, it then opens only their files.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,13 @@ from threadlake.operators.answers import top_answers
 from threadlake.operators.cards import expand_truncated, question_seeds
 from threadlake.operators.harvests import Harvest
 from threadlake.operators.pages import COMMENT_KINDS
-from threadlake.plans import seeded
+from threadlake.operators.records import union_records
+from threadlake.plans import resuming, seeded
 from threadlake.plans.current import current_answers
 from threadlake.settings import SITE_TIME_ZONE
 from threadlake.sources import harvest_outputs as stores
-from threadlake.sources import responses, versions
-from threadlake.sources.run_ledger import RunLedger
+from threadlake.sources import responses
+from threadlake.sources.page_ledger import PageLedger
 from threadlake.sources.scratch import Workspace, output_folder, staging_scope
 from threadlake.sources.tables import check_schemas, read_captures, read_for_parsing, read_table
 
@@ -42,6 +45,7 @@ def harvest_feed_answers(
     output_format: str = "table",
     time_zone: str = SITE_TIME_ZONE,
     gbk: bool = False,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Store the answers of each requested question's feed, with plain text, times and counts.
 
@@ -50,29 +54,38 @@ def harvest_feed_answers(
     served twice stays twice. It goes to the run's collection, by default ``<question_id>_API``.
     With ``gbk``, texts lose the characters that the GBK character set cannot encode.
     """
-    return _harvest_all(spark, folder, "feed", output, output_format, time_zone=time_zone, gbk=gbk)
+    options = {"time_zone": time_zone, "gbk": gbk}
+    return _harvest_all(spark, folder, "feed", output, output_format, run_ids, **options)
 
 
 def harvest_question_listings(
-    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "table"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "table",
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Store the answers on each requested question's scrolled page, with their counts.
 
     There is a row per complete card, at ``capture_id`` and ``pos``. It goes to the run's
     collection, by default the question's id. Times stay as the page displays them.
     """
-    return _harvest_all(spark, folder, "question", output, output_format)
+    return _harvest_all(spark, folder, "question", output, output_format, run_ids)
 
 
 def harvest_search_results(
-    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "csv",
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Export the answers and articles that each keyword search found, with ids and counts.
 
     There is a row per complete card, in the run's collection or else one named by the keyword. The
     ids come from the card's link; articles have none. Bodies that the page cut short stay so.
     """
-    return _harvest_all(spark, folder, "search", output, output_format)
+    return _harvest_all(spark, folder, "search", output, output_format, run_ids)
 
 
 def harvest_expanded_search_results(
@@ -92,14 +105,18 @@ def harvest_expanded_search_results(
 
 
 def harvest_topic_items(
-    spark: SparkSession, folder: str, output: str | None = None, output_format: str = "csv"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "csv",
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Export the titled answers and articles on each topic's hot list, with ids and counts.
 
     There is a row per complete card, in the run's collection or else one named by the topic.
     Unlike other cards, these may lack their times, and their bodies lose their line breaks.
     """
-    return _harvest_all(spark, folder, "topic", output, output_format)
+    return _harvest_all(spark, folder, "topic", output, output_format, run_ids)
 
 
 def harvest_root_comments(
@@ -108,13 +125,15 @@ def harvest_root_comments(
     output: str | None = None,
     output_format: str = "table",
     time_zone: str = SITE_TIME_ZONE,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Store each requested answer's top-level comments, up to the page budget.
 
     The budget is one page plus one for every 20 comments that page 1 declares. Bodies keep their
     markup. Rows go to the run's collection, by default ``Comments_<answer_id>``.
     """
-    return _harvest_all(spark, folder, "root_comment", output, output_format, time_zone=time_zone)
+    options = {"time_zone": time_zone}
+    return _harvest_all(spark, folder, "root_comment", output, output_format, run_ids, **options)
 
 
 def harvest_comments_with_replies(
@@ -123,6 +142,7 @@ def harvest_comments_with_replies(
     output: str | None = None,
     output_format: str = "table",
     time_zone: str = SITE_TIME_ZONE,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Store each requested answer's top-level comments and their replies in one collection.
 
@@ -130,8 +150,8 @@ def harvest_comments_with_replies(
     budget for that number. ``root_id`` names the thread; ``parent_id`` may name another reply.
     """
     store = stores.THREADS.in_format(output_format)
-    requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), "root_comment")
-    captures = read_captures(spark, folder, *COMMENT_KINDS)
+    requests = harvests.requests_of(_runs(spark, folder, run_ids), "root_comment")
+    captures = read_captures(spark, folder, *COMMENT_KINDS, runs=requests)
     templates = read_table(spark, folder, "url_templates")
     with staging_scope(spark) as space:
         harvest = harvests.harvest_comments(
@@ -229,28 +249,21 @@ def run_harvests(
     output: str | None = None,
     output_format: str = "table",
     started_before: str | None = None,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Harvest every run that is not finished yet, and report each run's status and rows.
+    """Harvest every capture that is not in the output yet, and report each run's status and rows.
 
-    It is safe to stop this at any moment and start it again. Per kind, the new runs are first
-    recorded as a version of ``<output>/<kind>/runs``. Their rows then appear, all at once, as the
-    same version of the records, which marks them as finished. A run without captures is not
-    recorded, so a later start picks it up. A run that has gained captures is harvested anew, and
-    ``RunLedger.current_records`` reads the records without those that this superseded.
+    It is safe to stop this at any moment, and to start it again when more captures have arrived.
+    Each kind's records, in ``<output>/<kind>``, are then those of one pass over all captures so
+    far. No capture is parsed twice, so the input may hold only the new ones.
     """
-    kind_stores = {kind: store.in_format(output_format) for kind, store in STORES.items()}
     check_schemas(spark, folder, "crawl_runs", "url_templates", "captures")
-    output = output_folder(spark, output, "harvests")
-    runs = read_table(spark, folder, "crawl_runs")
+    runs = _runs(spark, folder, run_ids)
     if started_before is not None:
         runs = runs.where(F.col("started_at") < F.lit(started_before).cast("timestamp_ntz"))
-    catch_up = (
-        partial(_catch_up, folder, runs, kind, RunLedger(spark, store, f"{output}/{kind}"))
-        for kind, store in kind_stores.items()
-    )
-    ledgers = run_together(spark, *catch_up)
-    counted = [ledger.finished_runs().selectExpr("run_id", "0 AS rows") for ledger in ledgers]
-    counted += [ledger.current_records().selectExpr("run_id", "1 AS rows") for ledger in ledgers]
+    ledgers = _take_in(folder, runs, output_folder(spark, output, "harvests"), output_format)
+    counted = [ledger.pages().selectExpr("run_id", "0 AS rows") for ledger in ledgers.values()]
+    counted += [_stored(ledger).selectExpr("run_id", "1 AS rows") for ledger in ledgers.values()]
     written = reduce(DataFrame.union, counted).groupBy("run_id").agg(F.sum("rows").alias("rows"))
     status = (
         F.when(~F.col("kind").isin(*STORES), "skipped")
@@ -279,39 +292,82 @@ def run_harvests_with_restart(
     return run_harvests(spark, folder, output, output_format)
 
 
-def _catch_up(folder: str, runs: DataFrame, kind: str, ledger: RunLedger) -> RunLedger:
-    """Finish all runs of one kind."""
-    spark, quarantine = runs.sparkSession, f"{ledger.output}/quarantine"
-    captures = read_table(spark, folder, "captures").where(F.col("kind") == kind)
-    ledger.enter(harvests.requests_of(runs, kind), captures)
-    for number, requests in ledger.unfinished().items():
-        with staging_scope(spark) as space:
-            harvest = _harvest(folder, kind, requests, space)
-            if number not in versions.published(spark, quarantine):
-                versions.publish(harvest.rejects, quarantine, number)
-            with versions.draft(spark, ledger.store.path_in(ledger.output), number) as draft:
-                ledger.store.append(harvest.records, draft, number)
-    return ledger
+def resume_harvests_after_late_pages(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    output_format: str = "table",
+    deliveries: Sequence[str | DataFrame] | None = None,
+) -> DataFrame:
+    """Take deliveries of captures into the output in turn, and show what it holds after each.
+
+    A delivery is a frame of captures or a folder with that table, by default the input folder. A
+    page that closes a gap brings in the pages behind it, a newer capture of a URL replaces the
+    older one's items, and items that fall out of a list or its page budget disappear. Listings only
+    add rows. There is a row per ``delivery``, from 1, and record that any later job then reads.
+    """
+    check_schemas(spark, folder, "crawl_runs", "url_templates")
+    output, runs = output_folder(spark, output, "harvests"), read_table(spark, folder, "crawl_runs")
+    snapshots = []
+    for number, delivery in enumerate(deliveries or [folder], 1):
+        captures = read_captures(spark, delivery) if isinstance(delivery, str) else delivery
+        ledgers = _take_in(folder, runs, output, output_format, captures)
+        stored = {kind: _stored(ledger) for kind, ledger in ledgers.items()}
+        snapshots.append(union_records(**stored).withColumn("delivery", F.lit(number)))
+    return reduce(DataFrame.union, snapshots).selectExpr(
+        *("delivery", "capture_id", "pos", "run_id", "source AS kind", "collection", "page_no"),
+        *("question_id", "answer_id", "comment_id", "author_name", "body", "body_raw"),
+        *("agree_count", "like_count"),
+    )
+
+
+def _take_in(
+    folder: str, runs: DataFrame, output: str, output_format: str, captures: DataFrame | None = None
+) -> dict[str, PageLedger]:
+    """Take the given captures, or else the folder's, into the store of each kind."""
+    spark = runs.sparkSession
+    templates = read_table(spark, folder, "url_templates")
+
+    def take(kind: str, store: stores.RecordStore) -> PageLedger:
+        requests = harvests.requests_of(runs, kind)
+        own = read_captures(spark, folder, kind, runs=requests) if captures is None else captures
+        return resuming.take_delivery(own, requests, templates, kind, store, f"{output}/{kind}")
+
+    steps = [partial(take, kind, store.in_format(output_format)) for kind, store in STORES.items()]
+    return dict(zip(STORES, run_together(spark, *steps)))
+
+
+def _stored(ledger: PageLedger) -> DataFrame:
+    return ledger.store.result(ledger.spark, ledger.output)
+
+
+def _runs(spark: SparkSession, folder: str, run_ids: Sequence[int] | None) -> DataFrame:
+    runs = read_table(spark, folder, "crawl_runs")
+    return runs if run_ids is None else runs.where(F.col("run_id").isin(list(run_ids)))
 
 
 def _harvest(folder: str, kind: str, requests: DataFrame, space: Workspace, **options) -> Harvest:
     spark = requests.sparkSession
-    captures = read_captures(spark, folder, kind)
+    captures = read_captures(spark, folder, kind, runs=requests)
     if kind in ("feed", "root_comment"):
         walk = harvests.harvest_feeds if kind == "feed" else harvests.harvest_comments
         templates = read_table(spark, folder, "url_templates")
         return walk(captures, requests, templates, space, **options)
     cards, rejects = harvests.harvest_listings(captures, requests, space)
-    # Each kind's store picks the name under which it keeps the subject.
-    named = cards.selectExpr("*", "subject_id AS keyword", "subject_id AS topic_id")
-    return Harvest(named, rejects)
+    return Harvest(harvests.with_subject_names(cards), rejects)
 
 
 def _harvest_all(
-    spark: SparkSession, folder: str, kind: str, output: str | None, output_format: str, **options
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    output: str | None,
+    output_format: str,
+    run_ids: Sequence[int] | None,
+    **options,
 ) -> DataFrame:
     store = STORES[kind].in_format(output_format)
-    requests = harvests.requests_of(read_table(spark, folder, "crawl_runs"), kind)
+    requests = harvests.requests_of(_runs(spark, folder, run_ids), kind)
     with staging_scope(spark) as space:
         harvest = _harvest(folder, kind, requests, space, **options)
         return _store(harvest, store, output_folder(spark, output, kind))

@@ -10,7 +10,7 @@ from threadlake.operators.pages import COMMENT_KINDS
 from threadlake.operators.skew import lookup
 from threadlake.operators.urls import with_first_url
 from threadlake.sources import export_files, versions
-from threadlake.sources.harvest_outputs import APPEND_NUMBER, RecordStore
+from threadlake.sources.harvest_outputs import RecordStore
 from threadlake.sources.scratch import stage, staging_scope
 from threadlake.sources.tables import read_captures, read_for_parsing, read_table
 
@@ -18,13 +18,13 @@ from threadlake.sources.tables import read_captures, read_for_parsing, read_tabl
 def store_harvest(harvest: Harvest, store: RecordStore, output: str) -> DataFrame:
     """Append records and rejects to ``output``; read all records back, marking which ``is_new``."""
     spark = harvest.records.sparkSession
-    number, _ = run_together(
+    ids, _ = run_together(
         spark,
         lambda: store.append(harvest.records, store.path_in(output)),
         lambda: harvest.rejects.write.mode("append").parquet(f"{output}/quarantine"),
     )
     stored = store.read(spark, store.path_in(output))
-    return stored.withColumn("is_new", F.expr(f"{APPEND_NUMBER} = {number}"))
+    return stored.withColumn("is_new", F.col("record_id").between(ids.start, ids.stop - 1))
 
 
 def exported_cards(
@@ -36,9 +36,9 @@ def exported_cards(
     """
     if exports is None:
         found = read_for_parsing(spark, folder, "export_files").where(F.col("kind") == kind)
+        records = export_files.split_records(found)
     else:
-        found = export_files.load_export_folder(spark, exports, kind)
-    records = export_files.split_records(found)
+        records = export_files.read_export_folder(spark, exports, kind)
     versions.publish(export_files.unread_records(records), f"{output}/unread_exports")
     cards = export_files.typed_records(records.where(export_files.KNOWN_LAYOUT))
     return cards.where(F.col("kind") == kind)
@@ -49,11 +49,11 @@ def gather_answers(
 ) -> DataFrame:
     """Store all answers in the newest feed of each distinct ``question_id``."""
     spark = questions.sparkSession
-    captures = read_captures(spark, folder, "feed")
     templates = read_table(spark, folder, "url_templates")
     with staging_scope(spark) as space:
         subjects = questions.selectExpr("question_id AS subject_id")
         requests = _request_newest(folder, "feed", subjects, output)
+        captures = read_captures(spark, folder, "feed", runs=requests)
         harvest = harvests.harvest_feeds(captures, requests, templates, space, **options)
         return store_harvest(harvest, store, output)
 
@@ -63,12 +63,12 @@ def gather_comments(
 ) -> DataFrame:
     """Store each answer's newest comments in every ``collection`` that it is listed under."""
     spark = answers.sparkSession
-    captures = read_captures(spark, folder, *COMMENT_KINDS)
     templates = read_table(spark, folder, "url_templates")
     with staging_scope(spark) as space:
         answers = space.stage(answers.distinct())
         subjects = answers.selectExpr("answer_id AS subject_id").distinct()
         requests = _request_newest(folder, "root_comment", subjects, output)
+        captures = read_captures(spark, folder, *COMMENT_KINDS, runs=requests)
         found = harvests.harvest_comments(captures, requests, templates, space, **options)
         comments = found.records.drop("collection")
         placed = lookup(comments, answers, ["answer_id"], salt_by=["capture_id"])

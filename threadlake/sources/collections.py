@@ -7,25 +7,22 @@ each file. Reading one collection opens one folder and skips the row groups of i
 
 import hashlib
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from threadlake.sources.live_rows import read_live
+
 _SHARD = "shard"
 _MAX_SHARD_DIGITS = 3
 
 
-def append_collections(
-    records: DataFrame,
-    path: str,
-    order: Sequence[str] = (),
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
+def append_collections(records: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Add each record to the collection that its ``collection`` column names.
 
-    Within a file a collection is sorted by ``order``. ``finish`` is applied in the writing tasks.
+    Within a file a collection is sorted by ``order``.
     """
     # Larger clusters write more shards. Readers try every length, so all can share one table.
     cores = records.sparkSession.sparkContext.defaultParallelism
@@ -35,7 +32,6 @@ def append_collections(
         # Unlike repartition, rebalance cuts the shard of a huge collection into several tasks.
         .hint("rebalance", _SHARD)
         .sortWithinPartitions(_SHARD, "collection", *order)
-        .transform(finish)
         .write.mode("append")
         .partitionBy(_SHARD)
         .parquet(path)
@@ -45,9 +41,9 @@ def append_collections(
 def read_collections(
     spark: SparkSession, path: str, schema: StructType, names: Iterable[str] | None = None
 ) -> DataFrame:
-    """Read the named collections, or all of them, with a declared schema."""
+    """Read the named collections, or all, with a declared schema and no superseded rows."""
     stored = StructType([*schema.fields, StructField(_SHARD, StringType())])
-    records = spark.read.schema(stored).parquet(path)
+    records = read_live(spark, path, stored)
     if names is not None:
         names = list(names)
         shards = [

@@ -7,7 +7,6 @@ and the empty string as ``""``, so every value is read back as it was written.
 
 import posixpath
 import uuid
-from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from threadlake.settings import temporarily
 from threadlake.sources import files
+from threadlake.sources.live_rows import without_superseded
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _EXPORT = "export"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # File systems allow 255 bytes per name, and a character takes up to four.
 _LONGEST_NAME, _LONGEST_STEM = 60, 52
 
@@ -63,11 +63,9 @@ def append_csv(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def append_csv_per_collection(
-    records: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
-    """Add each record to ``<path>/export=<collection>.csv``, applying ``finish`` last."""
-    _writer(finish(_by_export(records, prefix=""))).partitionBy(_EXPORT).mode("append").csv(path)
+def append_csv_per_collection(records: DataFrame, path: str) -> None:
+    """Add each record to ``<path>/export=<collection>.csv``."""
+    _writer(_by_export(records, prefix="")).partitionBy(_EXPORT).mode("append").csv(path)
 
 
 def overwrite_csv_per_collection(records: DataFrame, path: str, prefix: str = "") -> None:
@@ -83,10 +81,13 @@ def export_period(records: DataFrame, folder: str, period: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export, or a folder of them, failing if a header does not match the schema."""
+    """Read an export, or a folder of them, failing if a header does not match the schema.
+
+    Records that a later harvest into the same folder has superseded are left out.
+    """
     # By default Spark starts a task per folder to list it, which takes longer than the reading.
-    with temporarily(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-        return spark.read.csv(
+    with temporarily(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        rows = spark.read.csv(
             path,
             schema,
             header=True,
@@ -98,6 +99,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             # By default "" is read as null too. A marker that no cell holds keeps the two apart.
             nullValue=uuid.uuid4().hex,
         )
+    return without_superseded(rows, path)
 
 
 def blank_to_null(rows: DataFrame) -> DataFrame:

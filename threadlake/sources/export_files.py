@@ -1,6 +1,6 @@
-"""CSV files from earlier harvests, held whole in the ``content`` column of a table.
+"""CSV files from earlier harvests: in a folder, or held whole in the ``export_files`` table.
 
-Spark's CSV reader takes files or single lines, and cannot report how wide a record is. Records
+Spark's CSV reader cannot report how wide a record is, nor follow each file's own header. Records
 and fields are therefore cut out by regular expressions, still inside the JVM.
 """
 
@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.links import canonical_id
-from threadlake.functions.times import local_time
+from threadlake.operators.skew import lookup
+from threadlake.sources import files
 from threadlake.sources.csv_exports import BYTE_ORDER_MARK
+from threadlake.sources.csv_records import RECORD, fields_of, file_stem, read_records
+
+# An optional table ``(file_stem, subject_id)`` in a folder of exports.
+SUBJECTS = "subjects.parquet"
 
 # Each column, and its name in older exports. This library's own exports use the column's name.
 HEADER_NAMES = {
@@ -26,8 +31,6 @@ HEADER_NAMES = {
     "body": "answerRaw",
 }
 
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _FILE = ("file_id", "record_no", "kind", "subject_id")
 
 # A header of either naming that has what it takes to follow a card to its question or answer.
@@ -36,20 +39,25 @@ KNOWN_LAYOUT = f"""
     AND array_contains(header, 'question_id') AND array_contains(header, 'answer_id')"""
 
 
-def load_export_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Load a folder of search or topic exports in the shape of the ``export_files`` table.
+def read_export_folder(spark: SparkSession, folder: str, kind: str, **options) -> DataFrame:
+    """Read search or topic exports of any size, as ``split_records`` would return them.
 
-    An older file is named after its keyword or topic, which becomes its ``subject_id``. The records
-    of this library's own exports name their kind and subject themselves.
+    An older file is named after its keyword or topic, which becomes its ``subject_id``. Where no
+    file can have that name, the folder's ``SUBJECTS`` table says what a name stands for. The
+    records of this library's own exports name their kind and subject themselves.
     """
-    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+    records = read_records(spark, folder, **options).withColumn("file_stem", file_stem("path"))
+    subject = F.col("file_stem")
+    if files.exists(spark, f"{folder}/{SUBJECTS}"):
+        names = spark.read.schema("file_stem STRING, subject_id STRING")
+        names = names.parquet(f"{folder}/{SUBJECTS}")
+        records = lookup(records, names, ["file_stem"], "left", salt_by=["record_no"])
+        subject = F.coalesce("subject_id", subject)
+    return records.select(
+        F.xxhash64("path").alias("file_id"),
         F.lit(kind).alias("kind"),
-        F.expr("left(file_name, length(file_name) - length('.csv')) AS subject_id"),
-        local_time(F.unix_seconds("_metadata.file_modification_time")).alias("written_at"),
-        F.col("value").alias("content"),
+        subject.alias("subject_id"),
+        *("header", "record_no", "record", "fields"),
     )
 
 
@@ -64,14 +72,14 @@ def split_records(exports: DataFrame) -> DataFrame:
             "file_id",
             "kind",
             "subject_id",
-            F.regexp_extract(text, _RECORD, 0).alias("first"),
-            F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"),
+            F.regexp_extract(text, RECORD, 0).alias("first"),
+            F.regexp_extract_all(text, F.lit(RECORD), 0).alias("records"),
         )
-        .selectExpr("*", f"{_fields('first')} AS header")
+        .selectExpr("*", f"{fields_of('first')} AS header")
         .selectExpr("* EXCEPT (first, records)", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
         # A one-row explode keeps later filters from splitting each record again.
-        .selectExpr("*", f"explode(array({_fields('record')})) AS fields")
+        .selectExpr("*", f"explode(array({fields_of('record')})) AS fields")
     )
 
 
@@ -106,15 +114,15 @@ def unread_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(*_FILE, reason, "header", "record").where("reason IS NOT NULL")
 
 
-def _field(name: str) -> str:
-    return f"get(fields, CAST(array_position(header, '{name}') AS INT) - 1)"
+def seeds_of(cards: DataFrame) -> DataFrame:
+    """Count what ``typed_records`` lead to: a search's questions, and a topic's answers."""
+    seed = "IF(kind = 'topic', answer_id, IF(NOT is_article, question_id, NULL))"
+    return (
+        cards.groupBy("kind", "subject_id", F.expr(seed).alias("seed_id"))
+        .agg(F.count("*").alias("records"), F.min("record_no").cast("long").alias("first_record"))
+        .where("seed_id IS NOT NULL")
+    )
 
 
-def _fields(record: str) -> str:
-    return f"""
-        transform(
-            regexp_extract_all(',' || {record}, r'{_FIELD}', 1),
-            field -> IF(
-                startswith(field, '"'),
-                replace(substr(field, 2, length(field) - 2), '""', '"'),
-                field))"""
+def _field(name: str) -> str:
+    return f"get(fields, CAST(array_position(header, '{name}') AS INT) - 1)"

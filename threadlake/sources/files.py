@@ -31,6 +31,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
+def uri_prefix(spark: SparkSession, folder: str) -> str:
+    """Return a pattern for the part of a file's URI that leads to a folder above it."""
+    system, location = _locate(spark, folder)
+    return rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{system.makeQualified(location).depth()}}}/"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing to touch an existing target."""
     system, origin = _locate(spark, source)

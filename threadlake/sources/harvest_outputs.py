@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlake.sources import collections, csv_exports, files, tables
+from threadlake.sources import collections, csv_exports, files, row_ids, tables
+from threadlake.sources.scratch import staging_scope
 
 FORMATS = ("table", "csv")
 
-# A row id packs the number of the append, the task that wrote the row, and its place in that task.
-_APPEND_BITS, _TASK_BITS, _ROW_BITS = 23, 16, 24
-APPEND_NUMBER = f"shiftright(record_id, {_TASK_BITS + _ROW_BITS})"
-
 # The type of every record column that is not text.
 _TYPES = {
     "record_id": "BIGINT",
@@ -44,6 +41,11 @@ _TYPES = {
 }
 
 
+def column_type(name: str) -> str:
+    """Return the type that a column has in every record table."""
+    return _TYPES.get(name, "STRING")
+
+
 @dataclass(frozen=True)
 class RecordStore:
     """A record table, the columns that a harvest into it reports, and the format it is kept in."""
@@ -65,28 +67,36 @@ class RecordStore:
         is_csv = self.output_format == "csv"
         return f"{output}/exports" if is_csv else tables.table_path(output, self.table)
 
-    def append(self, records: DataFrame, path: str, number: int | None = None) -> int:
+    def append(self, records: DataFrame, path: str, table: str | None = None) -> range:
         """Append records, adding a ``record_id`` and, as ``stored_at``, their page's fetch time.
 
-        Ids are unique and grow with the ``number`` of the append, which is returned. It is by
-        default the next one at ``path``.
+        Returns their ids, which follow all earlier ones. If ``path`` is the draft of a version,
+        ``table`` is the folder that it will become part of.
         """
-        if number is None:
-            number = len(files.children(records.sparkSession, f"{path}/_appends"))
-            files.OwnFolder(records.sparkSession, f"{path}/_appends/{number}")
+        spark, table = records.sparkSession, table or path
+
+        def first_free() -> int:
+            if not files.children(spark, table):
+                return 0
+            highest = self.read(spark, table).agg(F.max("record_id")).first()[0]
+            return 0 if highest is None else highest + 1
+
         stamped = records.withColumn("stored_at", F.col("fetched_at"))
-        rows = stamped.select(*(name for name in self._names() if name != "record_id"))
-        with_ids = partial(_with_row_ids, number=number)
-        if self.output_format == "csv":
-            csv_exports.append_csv_per_collection(rows, path, with_ids)
-        else:
-            collections.append_collections(rows, path, ("capture_id", "pos"), with_ids)
-        return number
+        claim = partial(row_ids.claim_ids, spark, table, first_free=first_free)
+        with staging_scope(spark) as space:
+            rows, ids = row_ids.number_rows(space.stage(stamped.select(*self._names()[:-1])), claim)
+            if self.output_format == "csv":
+                csv_exports.append_csv_per_collection(rows, path)
+            else:
+                collections.append_collections(rows, path, ["record_id"])
+        return ids
 
     def read(self, spark: SparkSession, path: str, names: Iterable[str] | None = None) -> DataFrame:
-        """Read the named collections, or all, with their declared types."""
-        types = (f"{name} {_TYPES.get(name, 'STRING')}" for name in self._names())
+        """Read some collections, or all, with their declared types. A new store has none."""
+        types = (f"{name} {column_type(name)}" for name in self._names())
         schema = StructType.fromDDL(", ".join(types))
+        if not files.exists(spark, path):
+            return spark.read.schema(schema).parquet()
         if self.output_format == "table":
             return collections.read_collections(spark, path, schema, names)
         records = csv_exports.read_csv(spark, path, schema)
@@ -101,17 +111,6 @@ class RecordStore:
         return list(dict.fromkeys([*self.columns, *declared, row_id]))
 
 
-def _with_row_ids(rows: DataFrame, number: int) -> DataFrame:
-    """Number rows in the tasks that write them, where a retry replaces all of a task's rows."""
-    # Spark's own id has the task above bit 33 and the row below it.
-    task, row = "shiftright(record_id, 33)", f"record_id % {2**33}"
-    fits = f"{number < 2**_APPEND_BITS} AND {task} < {2**_TASK_BITS} AND {row} < {2**_ROW_BITS}"
-    packed = f"shiftleft({number << _TASK_BITS}L + {task}, {_ROW_BITS}) + {row}"
-    checked = F.expr(f"IF({fits}, {packed}, raise_error('too many rows or appends for row ids'))")
-    placed = rows.withColumn("record_id", F.monotonically_increasing_id())
-    return placed.withColumn("record_id", checked)
-
-
 _PLACE = ("capture_id", "pos", "collection")
 _IN_RUN = ("capture_id", "pos", "run_id", "collection")
 _ANSWER = (
@@ -172,3 +171,9 @@ TOPIC_THREADS = _comments(("topic_id", "answer_id", *_PLACE, *_THREAD))
 QUESTION_COMMENTS = _comments(("question_id", *_PLACE, "answer_id", *_COMMENT))
 QUESTION_THREADS = _comments(("question_id", "answer_id", *_PLACE, *_THREAD))
 RESPONSE_COMMENTS = _comments((*_PLACE, "kind", "subject_id", *_COMMENT, "dropped_bytes"))
+
+IMPORTED = {
+    "card": _cards(("legacy_id", "collection", *_TITLED_CARD)),
+    "feed": _answers(("legacy_id", "collection", *_ANSWER)),
+    "comment": _comments(("legacy_id", "collection", "answer_id", *_COMMENT)),
+}

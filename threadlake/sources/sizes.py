@@ -31,7 +31,7 @@ def is_stored(rows: DataFrame) -> bool:
     return True
 
 
-def spread(table: DataFrame, bytes_per_task: int) -> DataFrame:
+def spread(table: DataFrame, bytes_per_task: int, by: str = "_metadata.row_index") -> DataFrame:
     """Make sure that costly work on a Parquet table is shared among the cores.
 
     A row group is always read by a single task. Only a modest table with too few of them is
@@ -44,4 +44,4 @@ def spread(table: DataFrame, bytes_per_task: int) -> DataFrame:
     parts = table.inputFiles()
     if len(parts) >= tasks or sum(files.row_groups(spark, part) for part in parts) >= tasks:
         return table
-    return table.repartition(tasks, F.col("_metadata.row_index"))
+    return table.repartition(tasks, F.col(by))

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from threadlake.sources import run_ranges
+from threadlake.sources.live_rows import read_live
 from threadlake.sources.sizes import spread
 
 _BYTES_WORTH_A_PARSING_TASK = 750_000
 
+RECORD_TABLES = ("card_records", "answer_records", "comment_records")
 SCHEMAS = {
     # One fetched page per row. Rows with the same capture_id are copies.
     "captures": """
@@ -69,18 +73,37 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, whatever folders it is partitioned into."""
+    """Read an input table with its declared schema, whatever folders it is partitioned into.
+
+    A record table is read as it stands: with its updates, and without superseded rows.
+    """
+    if name in RECORD_TABLES:
+        return read_live(spark, table_path(folder, name), StructType.fromDDL(SCHEMAS[name]))
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
     return table.selectExpr(*column_names(name))
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to parse, making sure that the cores share the work."""
-    return spread(read_table(spark, folder, name), _BYTES_WORTH_A_PARSING_TASK)
+    by = {"by": "record_id"} if name in RECORD_TABLES else {}
+    return spread(read_table(spark, folder, name), _BYTES_WORTH_A_PARSING_TASK, **by)
 
 
-def read_captures(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
-    """Read the captured pages of the given kinds, or of all kinds, for parsing."""
+def read_captures(
+    spark: SparkSession, folder: str, *kinds: str, runs: DataFrame | None = None
+) -> DataFrame:
+    """Read the captured pages of the given kinds, or of all kinds, for parsing.
+
+    If the table is laid out by kind and ``run_ranges``, only the folders that can hold a ``run_id``
+    of ``runs`` are listed and opened. Captures of other runs may still be among the result.
+    """
+    path = table_path(folder, "captures")
+    parents = [] if runs is None else [f"{path}/kind={kind}" for kind in kinds]
+    if ranges := run_ranges.range_folders(spark, parents):
+        chosen, in_span = run_ranges.holding(ranges, runs)
+        stored = spark.read.schema(SCHEMAS["captures"]).option("basePath", path).parquet(*chosen)
+        captures = spread(stored, _BYTES_WORTH_A_PARSING_TASK).where(in_span)
+        return captures.selectExpr(*column_names("captures"))
     captures = read_for_parsing(spark, folder, "captures")
     return captures.where(F.col("kind").isin(*kinds)) if kinds else captures
 

@@ -9,7 +9,7 @@ A version may hold the whole table (``read_latest``), new rows (``read_all``) or
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,12 @@ def publish(rows: DataFrame, table: str, number: int | None = None) -> None:
         rows.write.parquet(folder)
 
 
+def publish_once(rows: DataFrame, table: str, number: int) -> None:
+    """Write ``rows`` as version ``number``, unless an earlier attempt already did."""
+    if not files.exists(rows.sparkSession, version_path(table, number)):
+        publish(rows, table, number)
+
+
 def latest_path(spark: SparkSession, table: str) -> str:
     """Return the folder of the newest version."""
     numbers = published(spark, table)
@@ -55,9 +61,12 @@ def latest_path(spark: SparkSession, table: str) -> str:
     return version_path(table, numbers[-1])
 
 
-def read_version(spark: SparkSession, table: str, number: int, schema: str) -> DataFrame:
-    """Read one version alone."""
-    return spark.read.schema(schema).parquet(version_path(table, number))
+def read_versions(
+    spark: SparkSession, table: str, numbers: Iterable[int], schema: StructType | str
+) -> DataFrame:
+    """Read some versions, possibly none, with the columns that their files hold."""
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*(version_path(table, number) for number in numbers))
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:

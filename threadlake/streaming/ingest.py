@@ -141,7 +141,7 @@ def _newly_attached(logged: DataFrame, arrived: DataFrame) -> DataFrame:
 def _publish_harvest(
     harvest: harvests.Harvest, store: RecordStore, output: str, batch_id: int
 ) -> None:
-    append = partial(store.append, number=batch_id)
+    append = partial(store.append, table=store.path_in(output))
     run_together(
         harvest.records.sparkSession,
         lambda: publish_batch(harvest.records, store.path_in(output), batch_id, append),
