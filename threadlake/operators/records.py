@@ -76,14 +76,27 @@ def union_records(**sources: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
+def winning_updates(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Keep the latest non-null update of each record's ``fields``."""
+    counting = updates.where(F.col("field_name").isin(*fields) & F.col("new_value").isNotNull())
+    return latest(counting, ["record_id", "field_name"], ["issued_at", "update_id"])
+
+
+def pending_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """Drop the updates whose field has already had the same or a later one ``applied``."""
+    covered = """
+        old.record_id = record_id AND old.field_name = field_name
+        AND (old.issued_at, old.update_id) >= (issued_at, update_id)"""
+    return updates.join(applied.selectExpr("struct(*) AS old"), F.expr(covered), "anti")
+
+
 def set_fields(records: DataFrame, updates: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Apply the latest non-null update of each of ``fields``, adding fields that are new.
 
     Updates of unknown records insert nothing. ``fields_set`` counts the fields that were updated.
     """
-    counting = updates.where(F.col("field_name").isin(*fields) & F.col("new_value").isNotNull())
     changes = (
-        latest(counting, ["record_id", "field_name"], ["issued_at", "update_id"])
+        winning_updates(updates, fields)
         .groupBy("record_id")
         .agg(F.expr("map_from_entries(collect_list(struct(field_name, new_value))) AS _changes"))
     )

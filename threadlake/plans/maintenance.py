@@ -8,11 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadlake.operators import cards, cursors, merges, pages, records
-from threadlake.sources import collections, versions
+from threadlake.sources import collections, files, versions
+from threadlake.sources.harvest_outputs import column_type
+from threadlake.sources.keyed_table import KeyedTable
 from threadlake.sources.scratch import output_folder, staging_scope
-from threadlake.sources.tables import read_captures, read_table
+from threadlake.sources.tables import read_captures, read_table, table_path
 
 
 def enrich_action_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -56,6 +59,30 @@ def apply_field_updates(
     )
 
 
+def patch_card_store(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    fields: Sequence[str] = ("title", "author_name", "body", "review_tag"),
+) -> DataFrame:
+    """Apply new updates to the cards stored in the output, rewriting only the files they are in.
+
+    ``output`` may be that of any card harvest; if it has no cards, they are copied from the input.
+    An update that was applied before, or is older than one that was, rewrites nothing. Every later
+    job on ``output`` sees the changes. There is a row per card that has been updated so far.
+    """
+    table = KeyedTable(spark, table_path(output_folder(spark, output, "cards"), "card_records"))
+    if not files.children(spark, table.path):
+        _write_back(read_table(spark, folder, "card_records"), table.path)
+    updates = records.winning_updates(read_table(spark, folder, "field_updates"), fields)
+    with staging_scope(spark) as space:
+        due = space.stage(records.pending_updates(updates, table.fulfilled(updates.schema)))
+        table.revise(due, lambda rows: records.set_fields(rows, due, fields).drop("fields_set"))
+    types = ", ".join(f"{n} {column_type(n)}" for n in ("record_id", "collection", *fields))
+    stored = collections.read_collections(spark, table.path, StructType.fromDDL(types))
+    return stored.join(table.fulfilled(updates.schema), "record_id", "semi")
+
+
 def reroute_answer_collections(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -194,6 +221,10 @@ APPLY_FIELD_UPDATES_SQL = """
     FROM card_records LEFT JOIN changed USING (record_id)
 """
 
+PATCH_CARD_STORE_SQL = f"""
+    SELECT * EXCLUDE (fields_set) FROM ({APPLY_FIELD_UPDATES_SQL}) WHERE fields_set > 0
+"""
+
 REROUTE_ANSWER_COLLECTIONS_SQL = """
     WITH routed AS (
         SELECT *, if(ends_with(collection, '_API') AND question_id <> '',
