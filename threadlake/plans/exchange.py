@@ -1,17 +1,25 @@
-"""Getting data in and out: raw responses, CSV exports and nested JSON."""
+"""Getting data in and out: raw responses, older collections, CSV exports and nested JSON."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadlake.concurrency import run_together
 from threadlake.operators import threads
 from threadlake.operators.cards import filter_period
 from threadlake.operators.merges import ANSWER_COLUMNS
+from threadlake.operators.records import union_records
+from threadlake.operators.urls import with_first_url
+from threadlake.plans import seeded
 from threadlake.plans.current import (
     CURRENT_ANSWERS_SQL,
     CURRENT_COMMENTS_SQL,
     current_answers,
     current_comments,
 )
-from threadlake.sources import csv_exports, export_files, responses, versions
+from threadlake.sources import csv_exports, export_files, files, legacy, responses, versions
+from threadlake.sources.harvest_outputs import IMPORTED
 from threadlake.sources.scratch import output_folder, staging_scope
 from threadlake.sources.tables import read_for_parsing, read_table
 
@@ -28,6 +36,8 @@ MONTHLY_COLUMNS = (
     "action_text",
     "body",
 )
+# The kind of crawl that the seeds of each kind of export start.
+_SEEDED_KINDS = {"search": "feed", "topic": "root_comment"}
 
 
 def decode_raw_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -50,6 +60,64 @@ def read_csv_exports(spark: SparkSession, folder: str, output: str | None = None
     return export_files.typed_records(records)
 
 
+def seed_crawls_from_large_exports(
+    spark: SparkSession, folder: str, output: str | None = None, exports: str | None = None
+) -> DataFrame:
+    """Turn search and topic exports of any size into the next crawl's questions and answers.
+
+    The files lie in ``search`` and ``topic`` below ``exports``, by default ``<folder>/exports``.
+    There is a row per keyword or topic and seed: a question that a search found an answer to, or an
+    answer on a topic's list. It has the number of ``records`` that give it, the ``first_record`` of
+    them, and the ``url`` to fetch. The list becomes the next version of ``<output>/seeds``, and
+    records that cannot be read go to ``<output>/<kind>/unread_exports``.
+    """
+    output, exports = output_folder(spark, output, "seeds"), exports or f"{folder}/exports"
+    kinds = [kind for kind in _SEEDED_KINDS if files.exists(spark, f"{exports}/{kind}")]
+    if not kinds:
+        raise FileNotFoundError(f"{exports} has none of the folders {list(_SEEDED_KINDS)}")
+    templates = read_table(spark, folder, "url_templates")
+
+    def seeds(kind: str) -> DataFrame:
+        cards = seeded.exported_cards(spark, folder, kind, f"{exports}/{kind}", f"{output}/{kind}")
+        found = export_files.seeds_of(cards)
+        return with_first_url(found, templates, _SEEDED_KINDS[kind], id="seed_id")
+
+    with staging_scope(spark):
+        lists = run_together(spark, *(partial(seeds, kind) for kind in kinds))
+        return versions.publish_and_read(reduce(DataFrame.union, lists), f"{output}/seeds")
+
+
+def import_legacy_collections(
+    spark: SparkSession, folder: str, output: str | None = None, dump: str | None = None
+) -> DataFrame:
+    """Move dumped documents and CSV files with the older field names into typed collections.
+
+    The JSON and CSV files lie below ``dump``, by default ``<folder>/dump``, and may mix cards,
+    feed answers and comments. Each is appended, copies included, to its record table in ``output``
+    and keeps its ``legacy_id``. What is unreadable, of unknown shape or mistyped goes to
+    ``<output>/quarantine``. Returns all imported records, with their shape as ``source``.
+    """
+    output = output_folder(spark, output, "imported")
+    with staging_scope(spark) as space:
+        found = legacy.read_documents(spark, dump or f"{folder}/dump")
+        documents = space.stage(legacy.typed_documents(found))
+        good, rejects = documents.where("size(reasons) = 0"), documents.where("size(reasons) > 0")
+        rejects = rejects.select("path", "legacy_id", "reasons", "content").write.mode("append")
+        appends = (
+            partial(store.append, good.where(F.col("source") == source), store.path_in(output))
+            for source, store in IMPORTED.items()
+        )
+        run_together(spark, partial(rejects.parquet, f"{output}/quarantine"), *appends)
+    stored = {source: store.result(spark, output) for source, store in IMPORTED.items()}
+    return union_records(**stored).select(
+        *("source", "legacy_id", "collection", "is_article", "title", "answer_url", "question_id"),
+        *("answer_id", "comment_id", "parent_id", "author_id", "author_url", "author_name"),
+        *("published_text", "edited_text", "action_text", "body", "body_raw", "published_at"),
+        *("edited_at", "agree_count", "comment_count", "thanks_count", "like_count"),
+        *("dislike_count", "child_comment_count"),
+    )
+
+
 def overwrite_answers_csv(
     spark: SparkSession, folder: str, output: str | None = None, name: str = "answers"
 ) -> DataFrame:
