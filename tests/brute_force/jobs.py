@@ -191,6 +191,20 @@ def run_harvests_with_restart(t):
         yield dict(run, status=status if known else "skipped", rows_written=written[run["run_id"]])
 
 
+def resume_harvests_after_late_pages(t):
+    cards = "question_id answer_id author_name body agree_count"
+    for harvest, own_columns in (
+        (harvest_feed_answers, f"page_no {cards}"),
+        (harvest_question_listings, cards),
+        (harvest_search_results, cards),
+        (harvest_topic_items, cards),
+        (harvest_root_comments, "page_no answer_id comment_id author_name body_raw like_count"),
+    ):
+        absent = dict.fromkeys(f"{cards} page_no comment_id body_raw like_count".split())
+        names = f"capture_id pos run_id kind collection {own_columns}".split()
+        yield from (absent | {n: row[n] for n in names} | {"delivery": 1} for row in harvest(t))
+
+
 def enrich_action_counts(t):
     return [card | reading.action_counts(card["action_text"]) for card in t["card_records"]]
 

@@ -18,6 +18,7 @@ SCENARIOS = {
 TESTED_ELSEWHERE = {
     "run_harvests",
     "repair_broken_listings",
+    "salvage_broken_listings",
     "review_sample",
     "approx_vote_quantiles",
     "approx_distinct_commenters",
@@ -29,6 +30,8 @@ TESTED_ELSEWHERE = {
     "recommend_questions",
     "discover_answer_themes",
 }
+# Jobs whose input is files rather than tables.
+READ_FILES = {"seed_crawls_from_large_exports", "import_legacy_collections"}
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +56,7 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_ELSEWHERE])
+@pytest.mark.parametrize("name", [n for n in JOBS if n not in TESTED_ELSEWHERE | READ_FILES])
 @pytest.mark.parametrize("scenario", SCENARIOS)
 def test_job_returns_the_expected_rows(request, results, name, scenario):
     expected = expected_rows(name, request.getfixturevalue(SCENARIOS[scenario]))
