@@ -1,9 +1,12 @@
+import logging
 import random
 import re
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +15,7 @@ from tests.compare import rows_of
 from tests.llm.helpers import ODD_TEXTS, components, documents, stored_rows, texts_array, words
 from threadlake.llm import jobs, shingles
 from threadlake.llm.minhash import drop_near_duplicates, near_duplicates
+from threadlake.sources.scratch import Workspace
 
 
 def plain_shingles(text):
@@ -86,6 +90,61 @@ def test_crowded_buckets_lose_no_link(spark):
     assert sorted(result.collect()) == by_all_pairs(enumerate(texts), 85)
 
 
+def mutated(text, seed):
+    """Up to five edits: words replaced by new or common ones, deleted, or cut off at the end."""
+    changed, chance = list(text), random.Random(seed)
+    for _ in range(seed % 6):
+        place = chance.randrange(len(changed))
+        choices = [[f"edit{chance.random()}"], ["the"], []]
+        changed[place : place + 1] = chance.choice(choices)
+    return changed[: len(changed) - chance.choice([0] * 20 + [5, 20])]
+
+
+@pytest.mark.parametrize("percent", [70, 85])
+def test_families_without_a_centre_lose_no_link(spark, percent):
+    texts = [mutated(words(1, 70), seed) for seed in range(500) if seed % 6]
+    texts += [edited(words(2, 150), seed, 2) for seed in range(300)]
+    texts += [[f"own{seed}", f"own{seed}", *words(3, 14 + seed % 9)] for seed in range(60)]
+    rows = list(enumerate(map(" ".join, texts)))
+    result = near_duplicates(documents(spark, rows), percent, tile_rows=40)
+    assert sorted(result.collect()) == by_all_pairs(rows, percent)
+
+
+def test_work_grows_in_line_with_a_family_that_has_near_misses(spark, caplog, monkeypatch):
+    original, staged_rows, work = words(1, 150), [], []
+
+    def stage_and_count(space, rows, stage=Workspace.stage):
+        staged = stage(space, rows)
+        parts = (urlsplit(uri).path for uri in staged.inputFiles())
+        staged_rows.extend(pq.read_metadata(part).num_rows for part in parts)
+        return staged
+
+    monkeypatch.setattr(Workspace, "stage", stage_and_count)
+    caplog.set_level(logging.INFO, "threadlake.llm.families")
+    for size in (1500, 12_000):
+        rows = [(seed, " ".join(edited(original, seed, seed % 5))) for seed in range(size)]
+        result = near_duplicates(documents(spark, rows), 85).where("component_id = 0")
+        centre = plain_shingles(rows[0][1])
+        close = {n for n, text in rows if shingles.are_close(plain_shingles(text), centre, 85)}
+        assert close == {row.doc_id for row in result.collect()} and len(close) < 0.7 * size
+        screened = sum(sum(record.args) for record in caplog.records)
+        work.append((sum(staged_rows) / size, screened / size))
+        staged_rows.clear()
+        caplog.clear()
+    (small_rows, _), (large_rows, large_pairs) = work
+    assert large_rows <= 1.1 * small_rows and large_pairs <= 1
+
+
+@pytest.mark.parametrize("tile_rows", [1, 512])
+def test_rows_that_share_an_id_have_the_links_of_all_their_texts(spark, tile_rows):
+    one, other = words(1, 100), words(2, 100)
+    rows = [(7, one), (7, other), (7, []), (8, one[1:]), (8, one[1:]), (3, other[1:]), (None, one)]
+    given = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in [*rows, (9, [])]])
+    result = near_duplicates(given, tile_rows=tile_rows).select("doc_id", "component_id", "kept")
+    expected = {(7, 3, False): 3, (8, 3, False): 2, (3, 3, True): 1, (9, 9, True): 1}
+    assert Counter(map(tuple, result.collect())) == {**expected, (None, None, True): 1}
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = " ".join(words(1, 100)), " ".join(words(2, 100))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, other), (9, "a second text")]

@@ -1,19 +1,11 @@
 """Near-duplicate documents by circulant MinHash, banding and exact Jaccard verification.
 
-Groups are connected components, so a bucket never needs all its pairs, only enough true links:
-
 1. Documents with equal shingle sets are collapsed before banding.
-2. Each document is tried against two likely partners from its buckets. This takes linear work and
-   joins up nearly every group of near copies, however large.
-3. Where a bucket still holds several components, its members are compared across components, in
-   bounded tiles, until no pair is left that could link. So no bucket is capped or skipped.
-
-Pairs are screened by an exact bound on small bitmaps. Texts move only for those that pass.
+2. Documents that share a bucket, directly or through others, form a *family*. Near copies meet in
+   many bands, but each belongs to one family, so its text moves once and is looked at once.
+3. ``families`` finds the links within each family exactly, and confirms them on the full sets.
 """
 
-from dataclasses import dataclass
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,16 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlake.llm import shingles
-from threadlake.llm.batches import bounds_of, cut_lists, map_chunks, owners_of
+from threadlake.llm.batches import cut_lists, map_chunks
+from threadlake.llm.families import FamilySearch
 from threadlake.llm.tables import text_or_empty
-from threadlake.llm.tiles import meet_tiles, tile_count
 from threadlake.operators.graphs import connected_components
 from threadlake.operators.pruning import prune
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import Workspace, stage
 
-_FIRST_TILE_ROWS, _FIRST_PARTNERS, _PARTNER_GROWTH = 64, 2, 16
-_WORDS_AT_ONCE = 2**20
+# In a tile, a text takes the room of one row for every so many shingles.
+_SHINGLES_PER_ROW = 512
 
 
 def near_duplicates(
@@ -38,7 +30,7 @@ def near_duplicates(
     percent: int = 80,
     shingle_words: int = 5,
     miss_rate: float = 1e-8,
-    tile_rows: int = 1024,
+    tile_rows: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """Group ``documents(doc_id, text)``; return ``(doc_id, n_shingles, component_id, kept)``.
@@ -64,6 +56,7 @@ def near_duplicates(
             linkable.groupBy("fingerprint").agg(
                 F.min("doc_id").alias("doc_id"),
                 F.first("buckets").alias("buckets"),
+                F.first("n_shingles").alias("n_shingles"),
                 F.count("*").alias("copies"),
             )
         )
@@ -71,10 +64,13 @@ def near_duplicates(
         copies = linkable.selectExpr("fingerprint", "doc_id AS source")
         copies = lookup(copies, copied, ["fingerprint"], salt_by=["source"]).drop("fingerprint")
 
-        members = space.stage(_shared_buckets(sets, space))
-        involved = prune(texts, members, "doc_id").join(members, "doc_id", "semi")
-        profiles = space.stage(_profile(involved.distinct(), shingle_words))
-        links = _LinkSearch(space, profiles, percent, shingle_words, tile_rows).links(members)
+        members = _families(sets, space).join(sets.select("doc_id", "n_shingles"), "doc_id")
+        tiles = _tiles(texts, space.stage(members), tile_rows, space)
+        tiles, most_tiles = space.stage_measured(tiles, F.max("tiles"))
+        search = FamilySearch(space, percent, shingle_words, tile_rows)
+        links = search.in_small_families(tiles.where("tiles = 1"))
+        if most_tiles and most_tiles > 1:
+            links = links.union(search.in_large_families(tiles.where("tiles > 1")))
 
         component = F.coalesce("leader", "doc_id")
         leaders = connected_components(links.unionByName(copies)).toDF("doc_id", "leader")
@@ -93,11 +89,18 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Of the rows that share a kept id, the one with the greatest text stays. Rows without an id stay.
     """
-    dropped = near_duplicates(documents, **options).where("NOT kept").select("doc_id")
-    named = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    verdicts = near_duplicates(documents, **options).where("doc_id IS NOT NULL")
+    listed = verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    listed, rows = stage(listed), documents.select("doc_id", F.struct("*").alias("row"))
+    options = {"salt_by": ["row.text"], "key_counts": verdicts.groupBy("doc_id").count()}
+    kept = lookup(rows, listed.select("doc_id"), ["doc_id"], "anti", **options).select("row.*")
+    repeated = listed.where("kept")
+    if repeated.isEmpty():
+        return kept
+    # Only the texts of ids that occur more than once have to meet.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    kept = named.withColumn("place", place).where("place = 1").join(dropped, "doc_id", "anti")
-    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
+    ranked = prune(rows, repeated, "doc_id").withColumn("place", place)
+    return kept.union(ranked.where("place = 1").join(repeated, "doc_id", "semi").select("row.*"))
 
 
 def _sign(texts: DataFrame, width: int, bands: int, seed: int) -> DataFrame:
@@ -118,198 +121,43 @@ def _sign(texts: DataFrame, width: int, bands: int, seed: int) -> DataFrame:
     return map_chunks(texts, sign, schema)
 
 
-def _shared_buckets(sets: DataFrame, space: Workspace) -> DataFrame:
-    """Return ``(bucket, doc_id, size)`` for buckets with several members.
-
-    Near copies meet in many bands. Of the buckets with the same members, one is enough.
-    """
-    entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id")
-    company = F.struct(F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id")))
+def _families(sets: DataFrame, space: Workspace) -> DataFrame:
+    """Return ``(doc_id, family)`` for the documents that share a bucket with another."""
+    entries = sets.selectExpr("explode(buckets) AS bucket", "doc_id AS source")
+    ends = F.min("source").alias("target"), F.max("source").alias("last")
+    # Near copies meet in many bands. Of the buckets with the same members, one is enough.
     shared = space.stage(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), company.alias("company"))
-        .where("size > 1")
-        .groupBy("size", "company")
+        .agg(F.count("*").alias("count"), *ends, F.bit_xor(F.xxhash64("source")).alias("company"))
+        .where("count > 1")
+        .groupBy("count", "target", "last", "company")
         .agg(F.min("bucket").alias("bucket"))
-        .drop("company")
     )
-    sizes = shared.withColumnRenamed("size", "count")
-    return lookup(entries, shared, ["bucket"], salt_by=["doc_id"], key_counts=sizes)
-
-
-def _profile(texts: DataFrame, width: int) -> DataFrame:
-    """Add to each text what the screening of pairs needs."""
-
-    def profile(chunk: pa.RecordBatch) -> list:
-        sets = list(shingles.shingle_hashes(chunk["text"], width))
-        return [*chunk.columns, list(map(len, sets)), list(map(shingles.parity_bitmap, sets))]
-
-    schema = "doc_id BIGINT, text BINARY, n_shingles BIGINT, bitmap BINARY"
-    return map_chunks(texts, profile, schema)
-
-
-@dataclass(frozen=True)
-class _LinkSearch:
-    """Finds verified links that connect all that the true links within buckets connect."""
-
-    space: Workspace
-    profiles: DataFrame
-    percent: int
-    width: int
-    tile_rows: int
-
-    def links(self, members: DataFrame) -> DataFrame:
-        """Return ``(source, target)`` for ``members(bucket, doc_id, size)``."""
-        tile = F.pmod(F.xxhash64("bucket", "doc_id"), tile_count("size", _FIRST_TILE_ROWS))
-        alone = {"component": F.col("doc_id"), "tile": tile, "low": tile, "high": tile}
-        partners = _FIRST_PARTNERS
-        links = self._verified(self._candidates(members.withColumns(alone), partners)[0])
-        while True:
-            members = self._unsettled(members, links)
-            partners *= _PARTNER_GROWTH
-            pairs, most_partners = self._candidates(self._across_components(members), partners)
-            if most_partners:
-                links = links.union(self._verified(pairs))
-            if most_partners < partners:
-                return links
-
-    def _unsettled(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """Keep the members of buckets that hold several components."""
-        leaders = connected_components(links).toDF("doc_id", "leader")
-        labelled = members.join(leaders, "doc_id", "left").selectExpr(
-            "bucket", "doc_id", "coalesce(leader, doc_id) AS component"
-        )
-        mixed, most_outside = self._mixed(labelled)
-        if most_outside > self.tile_rows:
-            crowded = mixed.where(F.col("outside") > self.tile_rows)
-            mixed, _ = self._mixed(mixed.join(self._loners(crowded), ["bucket", "doc_id"], "anti"))
-        return mixed
-
-    def _mixed(self, labelled: DataFrame) -> tuple[DataFrame, int]:
-        """Add each bucket's ``main`` component, and its members ``inside`` and ``outside`` it."""
-        labelled = self.space.stage(labelled.select("bucket", "doc_id", "component"))
-        parts = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-        buckets = parts.agg(
-            F.expr("max(struct(count, component)).component AS main"),
-            F.expr("max(count) AS inside"),
-            F.expr("sum(count) - max(count) AS outside"),
+    stars = lookup(entries, shared, ["bucket"], salt_by=["source"], key_counts=shared)
+    leaders = connected_components(stars.select("source", "target").distinct())
+    founders = leaders.select("leader").distinct().select("leader", "leader")
+    return leaders.union(founders).toDF("doc_id", "family")
+
+
+def _tiles(texts: DataFrame, members: DataFrame, tile_rows: int, space: Workspace) -> DataFrame:
+    """Deal each family's texts into its number of ``tiles``; return one row per ``tile``."""
+    room = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW))
+    sizes = space.stage(
+        members.groupBy("family").agg(
+            F.count("*").alias("count"), F.ceil(room / tile_rows).alias("tiles")
         )
-        buckets, most = self.space.stage_measured(buckets.where("outside > 0"), F.max("outside"))
-        sizes = buckets.selectExpr("bucket", "inside + outside AS count")
-        mixed = lookup(labelled, buckets, ["bucket"], salt_by=["doc_id"], key_counts=sizes)
-        return mixed, most or 0
-
-    def _loners(self, crowded: DataFrame) -> DataFrame:
-        """Return the members that share too few shingles with all other components together.
-
-        A passage that many unrelated documents quote crowds them into one bucket. Counting shows,
-        in linear time, that they cannot link there, which spares comparing them with each other.
-        """
-        width = self.width
-
-        def explode(chunk: pa.RecordBatch) -> list:
-            sets = list(shingles.shingle_hashes(chunk["text"].cast(pa.string()), width))
-            owners = chunk.drop_columns("text").take(owners_of(bounds_of(list(map(len, sets)))))
-            return [*owners.columns, np.concatenate(sets).view(np.int64)]
-
-        texts = crowded.select("doc_id", "component").distinct().join(self.profiles, "doc_id")
-        schema = "doc_id BIGINT, component BIGINT, n_shingles BIGINT, shingle BIGINT"
-        held = self.space.stage(map_chunks(texts.drop("bitmap"), explode, schema))
-        holders = held.groupBy("shingle").agg(
-            F.count("*").alias("count"), F.expr("min(component) < max(component) AS shared")
-        )
-        shared = self.space.stage(holders.where("shared"))
-        marked = lookup(held, shared, ["shingle"], "left", salt_by=["doc_id"], key_counts=shared)
-        lonely = F.expr(f"100 * count(shared) < {self.percent} * min(n_shingles) AS lonely")
-        return crowded.join(marked.groupBy("doc_id").agg(lonely).where("lonely"), "doc_id", "semi")
-
-    def _across_components(self, members: DataFrame) -> DataFrame:
-        """Let every two tiles of a bucket meet, unless both are of its main component."""
-        outer, inner = (tile_count(rows, self.tile_rows) for rows in ("outside", "inside"))
-        is_inner, draw = F.col("component") == F.col("main"), F.xxhash64("doc_id")
-        tile = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-        partners = F.when(is_inner, outer).otherwise(outer + inner)
-        return meet_tiles(members.withColumn("tile", tile), partners)
-
-    def _candidates(self, meetings: DataFrame, partners: int) -> tuple[DataFrame, int]:
-        """Pick up to ``partners`` possible links per document, and say the most that one got."""
-        percent = self.percent
-
-        def screen(batches):
-            for batch in batches:
-                members = batch["members"].flatten()
-                columns = [column.to_numpy(zero_copy_only=False) for column in members.flatten()]
-                found = [np.empty((2, 0), np.int64)]
-                for start, end in pairwise(bounds_of(batch["members"].value_lengths().to_numpy())):
-                    found += _screen(*(own[start:end] for own in columns), percent, partners)
-                yield pa.record_batch(list(np.hstack(found)), ["source", "target"])
-
-        member = F.expr("struct(doc_id, component, tile = low, tile = high, n_shingles, bitmap)")
-        place = F.row_number().over(Window.partitionBy("source").orderBy("target"))
-        pairs = (
-            meetings.join(self.profiles.drop("text"), "doc_id")
-            .groupBy("bucket", "low", "high")
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
-            .where("size(members) > 1")
-            .select("members")
-            .mapInArrow(screen, "source BIGINT, target BIGINT")
-            .distinct()
-            .withColumn("place", place)
-            .where(F.col("place") <= partners)
+    )
+    sized = lookup(members, sizes, ["family"], salt_by=["doc_id"], key_counts=sizes)
+    places = sized.select("doc_id", "family", "tiles").distinct()
+    return (
+        prune(texts, members, "doc_id")
+        .join(places, "doc_id")
+        .groupBy("family", "tiles", F.expr("pmod(xxhash64(doc_id), tiles)"))
+        .agg(F.expr("sort_array(collect_set(struct(doc_id, text))) AS members"))
+        .selectExpr(
+            "family",
+            "tiles",
+            "monotonically_increasing_id() AS tile",
+            "CAST(members AS ARRAY<STRUCT<doc_id: BIGINT, text: BINARY>>)",
         )
-        pairs, most = self.space.stage_measured(pairs, F.max("place"))
-        return pairs.drop("place"), most or 0
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """Keep the pairs whose full sets of shingles, as words and not hashes, are close enough."""
-        percent, width = self.percent, self.width
-
-        def links(one: bytes, other: bytes) -> bool:
-            first, second = shingles.shingle_set(one, width), shingles.shingle_set(other, width)
-            shared = len(first & second)
-            return 100 * shared >= percent * (len(first) + len(second) - shared)
-
-        def verify(chunk: pa.RecordBatch) -> list:
-            texts = chunk["source_text"].to_pylist(), chunk["target_text"].to_pylist()
-            return chunk.select(["source", "target"]).filter(list(map(links, *texts))).columns
-
-        sources = self.profiles.selectExpr("doc_id AS source", "text AS source_text")
-        targets = self.profiles.selectExpr("doc_id AS target", "text AS target_text")
-        texts = lookup(pairs, targets, ["target"], salt_by=["source"]).join(sources, "source")
-        schema = "source BIGINT, target BIGINT"
-        return self.space.stage(map_chunks(texts, verify, schema, sized_by="source_text"))
-
-
-def _screen(
-    ids: np.ndarray,
-    components: np.ndarray,
-    asks: np.ndarray,
-    answers: np.ndarray,
-    sizes: np.ndarray,
-    bitmaps: np.ndarray,
-    percent: int,
-    partners: int,
-) -> list[np.ndarray]:
-    """Within one meeting, sorted by id, find each asker's first partners that the bound allows."""
-    found, scales = [], np.log2(sizes).astype(int)
-    for scale in set(scales[asks].tolist()):
-        left = np.flatnonzero(asks & (scales == scale))
-        near = (100 * sizes >= percent << scale) & (percent * sizes <= 200 << scale)
-        right = np.flatnonzero(answers & near)
-        if not len(right):
-            continue
-        words = shingles.folded_bitmaps([*bitmaps[left], *bitmaps[right]])
-        own, others = words[: len(left)], words[len(left) :]
-        targets, firsts = np.unique(ids[right], return_index=True)
-        step = max(_WORDS_AT_ONCE // others.size, 1)
-        for start in range(0, len(left), step):
-            rows = left[start : start + step, None]
-            flips = np.bitwise_count(own[start : start + step, None] ^ others).sum(2, np.int64)
-            apart = np.maximum(flips, abs(sizes[rows] - sizes[right]))
-            possible = (100 + percent) * apart <= (100 - percent) * (sizes[rows] + sizes[right])
-            possible &= components[rows] != components[right]
-            possible &= ~answers[rows] | (ids[right] < ids[rows])
-            possible = np.logical_or.reduceat(possible, firsts, axis=1)
-            sources, chosen = np.nonzero(possible & (possible.cumsum(axis=1) <= partners))
-            found.append(np.array([ids[rows[sources, 0]], targets[chosen]]))
-    return found
+    )

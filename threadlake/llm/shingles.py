@@ -1,7 +1,7 @@
 """Word shingles and their two sketches: circulant MinHash signatures and parity bitmaps."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +14,7 @@ from threadlake.llm.batches import scramble, split_words
 BAND_ROWS = 5
 _UNIVERSE = 2**20
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SHINGLES_AT_ONCE = 1024
+_SHINGLES_AT_ONCE, _WORDS_AT_ONCE = 1024, 2**20
 _FEWEST_BITS, _MOST_BITS = 2**8, 2**17
 
 
@@ -27,9 +27,15 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
 
 
+def are_close(one: set, other: set, percent: int) -> bool:
+    """Tell whether two sets share something and have a Jaccard similarity of ``percent``."""
+    shared = len(one & other)
+    return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
 def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Yield each text's ``shingle_set`` as sorted 64-bit hashes."""
-    words = split_words(pc.ascii_lower(texts))
+    words = split_words(pc.ascii_lower(texts.cast(pa.string())))
     hashes = words.hashes()
     runs = _run_hashes(hashes, width)
     for start, end in pairwise(words.bounds.tolist()):
@@ -102,6 +108,31 @@ def folded_bitmaps(bitmaps: list[bytes]) -> np.ndarray:
     return np.bitwise_xor.reduceat(layers, np.cumsum(depths) - depths)
 
 
+def sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sizes and the parity bitmaps of some sets."""
+    return np.array(list(map(len, sets))), np.array(list(map(parity_bitmap, sets)), object)
+
+
+def may_link(left: Sequence[np.ndarray], right: Sequence[np.ndarray], percent: int) -> np.ndarray:
+    """Tell from two ``sketch`` results which pairs could be ``percent`` alike; others cannot."""
+    (sizes, bitmaps), (other_sizes, other_bitmaps) = left, right
+    possible, scales = np.zeros((len(sizes), len(other_sizes)), bool), np.frexp(sizes)[1]
+    for scale in set(scales.tolist()):
+        own = np.flatnonzero(scales == scale)
+        fits = (200 * other_sizes >= percent << scale) & (percent * other_sizes <= 100 << scale)
+        near = np.flatnonzero(fits)
+        words = folded_bitmaps([*bitmaps[own], *other_bitmaps[near]])
+        words, others = words[: len(own), None], words[len(own) :]
+        step = max(_WORDS_AT_ONCE // max(others.size, 1), 1)
+        for start in range(0, len(own), step):
+            rows = own[start : start + step, None]
+            flips = np.bitwise_count(words[start : start + step] ^ others).sum(2, np.int64)
+            apart = np.maximum(flips, abs(sizes[rows] - other_sizes[near]))
+            allowed = (100 - percent) * (sizes[rows] + other_sizes[near])
+            possible[rows, near] = (100 + percent) * apart <= allowed
+    return possible
+
+
 def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for skip in range(width):
