@@ -1,10 +1,28 @@
+import math
+import random
+import string
+from collections import Counter
+from functools import cache
+
 import numpy as np
 import pytest
+import regex
+import xxhash
 
 from tests.compare import rows_of
 from tests.llm.helpers import ODD_TEXTS, documents, prose, stored_rows, words
-from threadlake.llm import jobs
+from threadlake.llm import jobs, quality
+from threadlake.llm.batches import scramble
 from threadlake.llm.quality import fit_label_model, fit_quality_model, keep_good, score_quality
+from threadlake.llm.unspaced import cut_word
+
+# Made up for the tests.
+CHINESE_PROSE = (
+    "去年秋天，我们搬到了河边的一座小城。这里的早晨很安静，街上只有卖豆浆的铺子开着门。"
+    "邻居是一位退休的老师，他每天都在院子里修剪花草，也常常给孩子们讲从前的故事。"
+    "到了周末，集市上挤满了从乡下来的农民，他们带着新鲜的蔬菜和自己酿的米酒。"
+    "起初我并不习惯这种缓慢的生活，总觉得时间被浪费了。后来才明白，有些事情是急不得的。"
+)
 
 
 def junk(seed):
@@ -18,10 +36,10 @@ def junk(seed):
 
 
 def test_accuracies_are_recovered_from_votes_alone():
-    random, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
-    truth = np.where(random.random((30_000, 1)) < 0.7, 1, -1)
-    votes = truth * np.where(random.random((30_000, 5)) < accuracies, 1, -1)
-    votes *= random.random(votes.shape) < 0.8
+    dice, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
+    truth = np.where(dice.random((30_000, 1)) < 0.7, 1, -1)
+    votes = truth * np.where(dice.random((30_000, 5)) < accuracies, 1, -1)
+    votes *= dice.random(votes.shape) < 0.8
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
     assert model.good_share == pytest.approx(0.7, abs=0.02)
     assert model.right_on_good == pytest.approx(accuracies, abs=0.02)
@@ -51,6 +69,103 @@ def test_a_corpus_without_junk_is_kept_whole(spark, count):
 
 def test_the_job_agrees_with_labels_that_it_never_sees(spark, sample_tables):
     kept = dict(jobs.quality_scores(spark, sample_tables).select("doc_id", "kept").collect())
-    labels = stored_rows(sample_tables, "labels")
+    has_text = {row["doc_id"] for row in stored_rows(sample_tables, "documents") if row["text"]}
+    labels = [row for row in stored_rows(sample_tables, "labels") if row["doc_id"] in has_text]
     assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == 1]) >= 0.99
     assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == 0]) <= 0.1
+
+
+def unspaced_junk():
+    """Deliberately senseless text without spaces."""
+    chance, signs = random.Random(0), string.ascii_letters + string.digits + string.punctuation
+    alphabets = string.ascii_lowercase, signs, [*map(chr, range(0x4E00, 0x9FA6))]
+    noise = ("".join(chance.choices(alphabet, k=8000)) for alphabet in alphabets)
+    return ["!" * 5000, "点击领取免费优惠券" * 400, "加微信，赚大钱！" * 300, "哈" * 3000, *noise]
+
+
+@pytest.mark.parametrize("is_in_corpus", [False, True])
+def test_unspaced_junk_goes_and_unspaced_prose_stays(spark, sample_tables, is_in_corpus):
+    link = "https://example.test/" + "-".join(words(1, 12))
+    good, bad = [CHINESE_PROSE, CHINESE_PROSE[:40], f"{prose(1)} See {link}"], unspaced_junk()
+    unspaced = documents(spark, enumerate(good + bad))
+    corpus = spark.read.parquet(f"{sample_tables}/documents.parquet").select("doc_id", "text")
+    model = fit_quality_model(corpus.union(unspaced) if is_in_corpus else corpus)
+    assert [row["doc_id"] for row in rows_of(keep_good(unspaced, model))] == [0, 1, 2]
+    lowest = min(row["quality"] for row in rows_of(score_quality(unspaced, model))[:3])
+    assert keep_good(unspaced, model, lowest).count() == 3
+    assert keep_good(unspaced, model, math.nextafter(lowest, 2)).count() < 3
+
+
+@cache
+def spelling_traits(word):
+    traits = [trait for trait, rule in quality._SPELLINGS.items() if regex.search(rule, word)]
+    return sum({*traits, *[quality.Trait.STOP_WORD] * (word.lower() in quality._STOP_WORDS)})
+
+
+def plain_traits(text):
+    units = [unit for run in regex.findall(r"[^ \t-\r]+", text or "") for unit in cut_word(run)]
+    phrases, described = set(), []
+    for at, word in enumerate(units):
+        phrase = tuple(units[max(at - 2, 0) : at + 1])
+        context = quality.Trait.STUTTER * (phrase[-2:] == (word, word))
+        context += quality.Trait.SEEN_NEARBY * (word in units[at // 100 * 100 : at])
+        context += quality.Trait.ENDS_SEEN_PHRASE * (phrase in phrases)
+        described.append((word, spelling_traits(word) + context))
+        phrases.add(phrase)
+    return described
+
+
+def plain_votes(described):
+    for trait, good_at, junk_at, min_words in quality.LABELLERS:
+        share = sum(traits & int(trait) != 0 for _, traits in described) / len(described)
+        way = (share - good_at) / (junk_at - good_at)
+        yield ((way <= 0) - (way >= 1)) * (len(described) >= min_words)
+
+
+def plain_label_model(patterns):
+    good = {votes: max(1 - votes.count(-1) / 2, 0) for votes in patterns}
+    for _ in range(100):
+        share, right = (sum(patterns[v] * good[v] for v in good) + 3) / (patterns.total() + 4), {}
+        for truth in (1, -1):
+            mass = {v: n * (good[v] if truth == 1 else 1 - good[v]) for v, n in patterns.items()}
+            right[truth] = [
+                (sum(mass[v] for v in mass if v[at] == truth) + 9)
+                / (sum(mass[v] for v in mass if v[at]) + 10)
+                for at in range(len(quality.LABELLERS))
+            ]
+        for votes in patterns:
+            if_good, if_junk = (
+                math.prod(p if vote == truth else 1 - p for vote, p in zip(votes, own) if vote)
+                for truth, own in right.items()
+            )
+            good[votes] = share * if_good / (share * if_good + (1 - share) * if_junk)
+    return [share, *right[1], *right[-1]]
+
+
+@cache
+def mixed(number):
+    return int(scramble(np.array([number], np.uint64))[0])
+
+
+def plain_score(described, model):
+    total, previous = 0, 0
+    for word, traits in described:
+        alone = min(traits, int(quality.Trait.NO_WORD))
+        hashes = xxhash.xxh3_64_intdigest(word), mixed(previous << 16 | alone)
+        total += sum(model.weights[own % 2**16] for own in hashes) + model.weights[2**16 + alone]
+        previous = alone + 1
+    margin = model.labels.prior_odds + total / (len(described) + 20)
+    return bool(described) / (1 + math.exp(-margin))
+
+
+def test_the_job_equals_plain_votes_estimates_and_scores(spark, sample_tables, tmp_path):
+    texts = [row["text"] for row in stored_rows(sample_tables, "documents")]
+    texts += [CHINESE_PROSE, *unspaced_junk(), None, ""]
+    corpus = documents(spark, enumerate(texts))
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    model, described = fit_quality_model(corpus), list(map(plain_traits, texts))
+    expected = plain_label_model(Counter(tuple(plain_votes(own)) for own in described if own))
+    assert np.hstack(model.labels) == pytest.approx(expected)
+    scores = jobs.quality_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    plain = [plain_score(own, model) for own in described]
+    assert [row.score for row in scores] == pytest.approx(plain, abs=1e-6)

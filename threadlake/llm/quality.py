@@ -3,6 +3,8 @@
 Overlapping heuristics vote on every document. Expectation-maximisation estimates from their
 agreement how accurate each one is, which turns votes into a posterior chance of being good. Those
 posteriors then train a linear scorer over hashed features, and that scorer decides.
+
+Where text has few spaces, its "words" are the character n-grams of ``unspaced``.
 """
 
 from collections.abc import Sequence
@@ -15,19 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.llm.batches import (
-    Words,
-    chunk_ranges,
-    cut_lists,
-    map_chunks,
-    owners_of,
-    scramble,
-    split_words,
-)
+from threadlake.llm.batches import Words, chunk_ranges, cut_lists, map_chunks, owners_of, scramble
 from threadlake.llm.tables import lowest_tickets, text_or_empty
+from threadlake.llm.unspaced import NO_WORD_MARK, split_units
 from threadlake.sources.scratch import Workspace
 
-FEATURES = 2**16
+_HASHED_FEATURES = 2**16
 # Features are shares of a document's words plus this many, so that a few words say little.
 _SMOOTHING_WORDS = 20
 _STRETCH_WORDS = 100
@@ -56,15 +51,24 @@ class Trait(IntFlag):
     STUTTER = auto()
     SEEN_NEARBY = auto()
     ENDS_SEEN_PHRASE = auto()
+    NO_WORD = auto()
+
 
+# Besides the hashed features, there is one for each combination of traits.
+FEATURES = _HASHED_FEATURES + int(Trait.NO_WORD) + 1
+# A corpus may hold too little of these sorts of junk to learn from, so their weights start low.
+_PRESUMED = {Trait.NO_WORD: -12.0, Trait.SEEN_NEARBY | Trait.ENDS_SEEN_PHRASE: -8.0}
 
 _SPELLINGS = {
     Trait.SYMBOLS: r"[#$%&*|~^=<>{}\\_•]",
     Trait.NO_LETTER: r"^\PL*$",
     Trait.PILED_MARKS: r"[\pP\pS]{3}|[!?]{2}",
     Trait.SHOUTED: r"\p{Lu}{2}",
-    Trait.ODD_SPELLING: r"""[^\pL\pM\pN.,;:!?'"’“”()-]|[!?]{2}|\pL\p{Lu}""",
-    Trait.ENDS_SENTENCE: r"""[.!?。]["')”]?$""",
+    Trait.ODD_SPELLING: r"""[^\pL\pM\pN.,;:!?'"’“”()。，、；：！？（）《》「」-]|[!?]{2}|\pL\p{Lu}""",
+    Trait.ENDS_SENTENCE: r"""[.!?。！？]["')”」]?$""",
+    # The commonest function characters of Chinese and Japanese.
+    Trait.STOP_WORD: "[的了是在和有不我也就都而与與这這のはをにがでと]",
+    Trait.NO_WORD: f"^{NO_WORD_MARK}",
 }
 
 
@@ -93,6 +97,7 @@ LABELLERS = (
     Labeller(Trait.STUTTER, good_at=0.05, junk_at=0.3),
     Labeller(Trait.SEEN_NEARBY, good_at=0.4, junk_at=0.55),
     Labeller(Trait.ENDS_SEEN_PHRASE, good_at=0.15, junk_at=0.35),
+    Labeller(Trait.NO_WORD, good_at=0.2, junk_at=0.6),
 )
 
 
@@ -157,7 +162,7 @@ def fit_quality_model(
     texts = documents.select(F.xxhash64("doc_id", "text").alias("ticket"), text_or_empty())
 
     def vote(chunk: pa.RecordBatch) -> list:
-        words = split_words(chunk["text"])
+        words = split_units(chunk["text"])
         votes = _votes(words, _traits(words), labellers)
         patterns = cut_lists(votes.ravel(), len(labellers) * np.arange(len(votes) + 1))
         return [column.filter(np.diff(words.bounds) > 0) for column in (chunk["ticket"], patterns)]
@@ -171,7 +176,7 @@ def fit_quality_model(
         drawn = lowest_tickets(voted.select("ticket"), int(counts.sum()), sample_rows)
         last_ticket, size = drawn.agg(F.max("ticket"), F.count("*")).first()
     if not size:
-        return QualityModel(np.zeros(FEATURES), labels)
+        return QualityModel(_prior_weights(), labels)
     sample = texts.where(F.col("ticket") <= last_ticket)
     examples = _examples(sample, labellers, labels).where("size(features) > 0")
     return QualityModel(_fit_weights(examples, size, labels.prior_odds), labels)
@@ -181,8 +186,9 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``, the scorer's chance that column ``text`` is good.
 
     Each row is scored alone and on its whole text. A text that is null or has no words scores 0.
-    Other columns are kept, except one that is itself named ``quality``. An empty table gives no
-    rows.
+    Text without spaces is judged by its character n-grams, and a long run of letters or signs that
+    no script would leave unspaced counts against it. Other columns are kept, except one that is
+    itself named ``quality``. An empty table gives no rows.
     """
     return documents.withColumn("quality", _scorer(model)(text_or_empty()))
 
@@ -197,7 +203,7 @@ def _scorer(model: QualityModel):
     def score(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
         for start, end in chunk_ranges(texts):
-            words = split_words(texts[start:end])
+            words = split_units(texts[start:end])
             lengths = np.diff(words.bounds)
             weights = model.weights[_features(words, _traits(words))]
             sums = np.bincount(owners_of(words.bounds), weights.sum(axis=0), len(lengths))
@@ -212,7 +218,8 @@ def _traits(words: Words) -> np.ndarray:
     """Return the ``Trait`` bits of each word in turn."""
     spellings = words.distinct.view(pa.string())
     tests = {trait: pc.match_substring_regex(spellings, rule) for trait, rule in _SPELLINGS.items()}
-    tests[Trait.STOP_WORD] = pc.is_in(pc.utf8_lower(spellings), pa.array(_STOP_WORDS))
+    listed = pc.is_in(pc.utf8_lower(spellings), pa.array(_STOP_WORDS))
+    tests[Trait.STOP_WORD] = pc.or_(tests[Trait.STOP_WORD], listed)
     traits = sum(np.int16(trait) * np.asarray(holds) for trait, holds in tests.items())[words.slots]
 
     owners = owners_of(words.bounds)
@@ -248,16 +255,23 @@ def _votes(words: Words, traits: np.ndarray, labellers: Sequence[Labeller]) -> n
 
 
 def _features(words: Words, traits: np.ndarray) -> np.ndarray:
-    """Hash three features per word: itself, its traits, and those together with its neighbour's."""
-    alone = traits.astype(np.uint64) + 1
-    paired = (_previous(alone, words.bounds) + 1) << 16 | alone
-    hashes = np.stack([words.hashes(), scramble(alone), scramble(paired)])
-    return (hashes & (FEATURES - 1)).view(np.int64)
+    """Give each word three features: itself, its traits, and those with its neighbour's."""
+    # Pieces that are no words all share one combination, whatever else can be said of them.
+    alone = np.minimum(traits, int(Trait.NO_WORD)).astype(np.uint64)
+    paired = scramble(_previous(alone + 1, words.bounds) << 16 | alone)
+    hashed = (hashes & (_HASHED_FEATURES - 1) for hashes in (words.hashes(), paired))
+    return np.stack([*hashed, _HASHED_FEATURES + alone]).view(np.int64)
+
+
+def _prior_weights() -> np.ndarray:
+    combinations = np.arange(FEATURES - _HASHED_FEATURES)
+    presumed = (weight * (~combinations & int(traits) == 0) for traits, weight in _PRESUMED.items())
+    return np.concatenate([np.zeros(_HASHED_FEATURES), sum(presumed)])
 
 
 def _examples(sample: DataFrame, labellers: Sequence[Labeller], labels: LabelModel) -> DataFrame:
     def describe(chunk: pa.RecordBatch) -> list:
-        words = split_words(chunk["text"])
+        words = split_units(chunk["text"])
         traits = _traits(words)
         cells = owners_of(words.bounds) * FEATURES + _features(words, traits)
         cells, counts = np.unique(cells, return_counts=True)
@@ -275,7 +289,7 @@ def _fit_weights(examples: DataFrame, count: int, bias: float) -> np.ndarray:
     """Fit a logistic regression to soft labels by gradient descent on shards, and average."""
 
     def descend(shard: pa.Table) -> pa.Table:
-        shard, weights = shard.sort_by("ticket"), np.zeros(FEATURES)
+        shard, weights = shard.sort_by("ticket"), _prior_weights()
         rows = list(zip(*(shard[name].to_numpy() for name in ("good", "features", "shares"))))
         for step, size in enumerate(np.linspace(_FIRST_STEP_SIZE, 0, _DESCENT_STEPS)):
             good, features, shares = rows[step % len(rows)]
