@@ -17,6 +17,7 @@ from threadlake.llm.pii import KINDS, find_pii, redact_pii, spans_in
 
 PLAIN_PIECES = ["a", "b.c", "_", "@", ".", "-", " ", "+1", "(", "25", "6", "0.1.", "4111 1111"]
 DISGUISED_PIECES = [" at ", " dot ", "[at]", "(dot)", "com", " one", " AT ", "о", "​", "１"]
+DISGUISED_PIECES += ["&commat;", "&period;", "%40", " oh"]
 
 
 def plain_spans(text):
@@ -64,6 +65,15 @@ def test_plain_spans_always_stay_and_the_first_scan_misses_nothing(text):
         ("email", "jane @ example . org"),
         ("email", "jаnе＠ехаmрlе．соm"),
         ("email", "ja​ne‍@exam­ple.com"),
+        ("email", "jane  [at]  example  [ dot ]  com"),
+        ("email", "jane  at  example  dot  com"),
+        ("email", "jane84 at example.com"),
+        ("email", "jane&#64;example.com"),
+        ("email", "&#106;ane&commat;example&#x2E;com"),
+        ("email", "jane%40example.com"),
+        ("ip", "one oh dot oh dot two dot one"),
+        ("phone", "plus one two oh two, five five five, oh one four two"),
+        ("phone", "+1 202 555 oh oh 42"),
         ("ip", "192 dot 0 dot 2 dot 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot Seven"),
@@ -87,6 +97,10 @@ def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, written):
         "Look at the dot product, or at example.com.",
         "We met at home. Come at nine, one or two of you.",
         "Version 1.2.3, 300.1.1.1, 4111 1111 1111 1112 and +1 2345.",
+        "Use version 2.0 at example.com today",
+        "MEET US AT EXAMPLE.COM",
+        "Get node.js at example.org, v2.1 at example.org or an mp3 at example.com.",
+        "Oh, 100%40 of them said oh oh oh in 1999.",
         "Это обычный текст без адресов.",
         prose(1),
     ],
@@ -95,7 +109,7 @@ def test_ordinary_text_is_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "one ", " at a", "a . ", "[", " "])
+@pytest.mark.parametrize("unit", "a|1|1.|+1 |a@|one |oh | at a|a . |[| ".split("|"))
 def test_long_repetitive_text_takes_linear_time(unit):
     started = time.process_time()
     spans_in(unit * 50_000 + " @")

@@ -1,10 +1,12 @@
 """Transducers that undo the usual disguises of an identifier and remember where text came from."""
 
+import html
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
@@ -23,26 +25,41 @@ _DIGIT_NAMES = (
 )
 # A bare "at" is an everyday word, so it needs a domain with one of these endings after it.
 _COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|me|us|uk|ca|au|de|fr|es|ch|nl|eu|ru|cn|jp"
+# A dotted name with one of these endings is a file or a site rather than a mailbox.
+_NOT_MAILBOXES = "com|org|net|js|py|php|html?|pdf|txt|csv|json|xml|zip|exe|png|jpe?g"
 
 _DIGITS = {name: str(value) for names in _DIGIT_NAMES for value, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
 _ANY_DIGIT, _ENGLISH_DIGIT = "|".join(_DIGITS), _DIGIT_NAMES[0].replace(" ", "|")
-# "un" and "dos" are everyday words too: outside English, only three names in a row count.
+# "un", "dos" and "oh" are everyday words too, so they count only among three names in a row.
 _SPELLED = (
     rf"\b(?:(?:{_ANY_DIGIT})(?:(?:, |[ -])(?:{_ANY_DIGIT})){{2,}}"
     rf"|(?:{_ENGLISH_DIGIT})(?:[ -](?:{_ENGLISH_DIGIT}))?)\b"
 )
-_MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_| -at- "
-_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|_dot_| -dot- | dot "
+_OH = r"[ -]?\boh\b(?<=[0-9][ .-]?(?:oh[ -]){0,3}oh)|\boh\b(?=(?:[ -]oh){0,3}[ .-]?[0-9])"
+_ENCODED = r"&#0{0,6}[0-9]{2,3};|&#x0{0,6}[2-7][0-9a-f];|&(?:commat|period|plus);|%40|%2e"
+_GAP = r"[ \t]{0,8}"
+_MARKED_AT, _MARKED_DOT = (
+    rf"{_GAP}[\[({{<]{_GAP}(?:{name}|[{sign}]){_GAP}[\])}}>]{_GAP}|_{name}_|{_GAP} -{name}- {_GAP}"
+    for name, sign in (("at", "@"), ("dot", "."))
+)
+_DOT = f"{_MARKED_DOT}|{_GAP} dot {_GAP}"
 _LABEL = "[a-z0-9-]{1,63}"
 _DOMAIN = rf"(?:{_LABEL}(?:\.| \. |{_DOT})){{1,6}}(?:{_COMMON_ENDINGS})\b"
-_HANDLE = r"[a-z][0-9]{1,8}|[a-z0-9][._][a-z0-9]{1,32}"
+_MAILBOX = rf"[a-z]{{3}}[0-9]{{2,8}}|[a-z][._](?!(?:{_NOT_MAILBOXES}) )[a-z][a-z0-9]{{0,31}}"
+# "at" also needs a sign that a mailbox is meant: it stands out in capitals, follows what only a
+# mailbox would be called, or comes with a disguised dot.
 _BARE_AT = (
-    rf"(?: @ ?|@ |(?-i: AT )| at (?:(?<=(?:{_HANDLE}) at )|(?=[a-z0-9.-]{{1,99}}(?:{_DOT}))))"
+    rf"(?:{_GAP} @{_GAP}|@ {_GAP}|(?-i:{_GAP} AT (?<=[a-z][0-9]{{0,8}}{_GAP} AT )){_GAP}"
+    rf"|{_GAP} at (?:(?<=(?:{_MAILBOX}){_GAP} at )|(?={_GAP}[a-z0-9.-]{{1,99}}(?:{_DOT}))){_GAP})"
     rf"(?={_DOMAIN})"
 )
 
 # In RE2 syntax. A text without a match holds no identifier, whether plain or disguised.
-SUSPECT = rf"(?i)[0-9@]|[^\x00-\x7F\xC0-\xFF]|{_SPELLED}|{_MARKED_AT}|{_DOT}| at {_DOMAIN}"
+SUSPECT = (
+    rf"(?i)[0-9@]|[^\x00-\x7F\xC0-\xFF]|{_ENCODED}|{_SPELLED}|{_MARKED_AT}|{_DOT}"
+    rf"| at {_GAP}{_DOMAIN}"
+)
 
 
 class Rewrite(NamedTuple):
@@ -111,16 +128,18 @@ _TRANSDUCERS = [
     Transducer(regex.compile(pattern, regex.IGNORECASE), output)
     for pattern, output in (
         (r"\p{Cf}+", lambda invisible: ""),
+        (_ENCODED, lambda code: unquote(html.unescape(code))),
         (_SPELLED, _digits),
         (r"\bplus ?(?=[0-9])", lambda word: "+"),
         (f"{_MARKED_AT}|{_BARE_AT}", lambda word: "@"),
         (rf"{_DOT}| \. (?<=@(?:[a-z0-9.-]{{1,99}} \. ){{1,6}})", lambda word: "."),
+        (_OH, lambda word: "0"),
     )
 ]
 
 
 def normalise(text: str) -> Normalised:
-    """Undo homoglyphs, invisible characters, spelled digits, and disguised "at" and "dot"."""
+    """Undo homoglyphs, invisible and encoded characters, spelled digits, "at" and "dot"."""
     text, alignments = text.translate(_HOMOGLYPHS), []
     for transducer in _TRANSDUCERS:
         text, rewrites = transducer.apply(text)
