@@ -1,10 +1,14 @@
+import hashlib
+import random
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
-from tests.llm.helpers import ODD_TEXTS, documents, frame, prose
-from threadlake.llm.token_counts import TokenTree, apply_edits, edit_text, index_documents
+from tests.llm.helpers import ODD_TEXTS, documents, frame, prose, stored_rows
+from threadlake.llm import jobs
+from threadlake.llm.token_counts import Edit, TokenTree, apply_edits, edit_text, index_documents
 from threadlake.llm.vocabulary import encode_word
 
 EDITS = "doc_id BIGINT, start INT, end INT, replacement STRING"
@@ -19,15 +23,61 @@ def test_the_tree_stays_exact_through_any_edits(ranks, encode, edits):
         start = int(place * len(text))
         end = min(start + length, len(text))
         expected = text[:start] + replacement + text[end:]
-        text, _ = edit_text(
-            text, tree, lambda word: len(encode_word(word, ranks)), start, end, replacement
-        )
+        edit = Edit(start, end, replacement)
+        text, _ = edit_text(text, tree, lambda word: len(encode_word(word, ranks)), [edit])
         tree = TokenTree.from_bytes(bytes(tree))
         assert text == expected
         assert tree.sums[1].tolist() == [len(text), len(encode(text))]
         assert (tree.sums[1 : len(tree.leaves)] == tree.sums[2::2] + tree.sums[3::2]).all()
 
 
+def with_edits(text, edits):
+    for start, end, replacement in sorted(edits, reverse=True):
+        text = text[:start] + replacement + text[end:]
+    return text
+
+
+@given(st.lists(st.tuples(PIECES, PIECES, PIECES), max_size=12))
+@settings(max_examples=400, deadline=None)
+def test_many_edits_at_once_equal_encoding_the_result(ranks, encode, stretches):
+    def count(word):
+        return len(encode_word(word, ranks))
+
+    text, edits, tree = "", [], TokenTree.over(np.empty((0, 2)))
+    for old, new, kept in stretches:
+        edits.append(Edit(len(text), len(text) + len(old), new))
+        text += old + kept
+    edit_text("", tree, count, [Edit(0, 0, text)])
+    edited, reencoded = edit_text(text, tree, count, edits)
+    assert edited == "".join(new + kept for _, new, kept in stretches)
+    assert tree.sums[1].tolist() == [len(edited), len(encode(edited))] and reencoded <= len(edited)
+
+
+def test_a_long_list_of_edits_takes_one_pass(spark, ranks, encode):
+    text = prose(3, 4000)
+    edits = [(start, start + start % 3, "ab ") for start in range(0, len(text) - 2, 7)]
+    edits += [(0, 0, "another insertion "), (0, 2, "and a replacement")]
+    index = index_documents(documents(spark, [(1, text)]), ranks)
+    (row,) = rows_of(apply_edits(index, frame(spark, [(1, *e) for e in edits], EDITS), ranks))
+    assert row["text"] == with_edits(text, edits) and row["applied_edits"] == len(edits) > 30_000
+    assert row["n_tokens"] == len(encode(row["text"]))
+    assert row["reencoded_chars"] <= len(row["text"])
+
+
+def test_the_job_equals_encoding_whole_texts(spark, sample_tables, encode):
+    chance, edits, expected = random.Random(0), [], []
+    for row in stored_rows(sample_tables, "documents"):
+        text = row["text"] or ""
+        cuts = sorted(chance.choices(range(len(text) + 1), k=2 * chance.randrange(4)))
+        own = {(a, b, chance.choice(["", "'ll", " é 12"])) for a, b in zip(cuts[::2], cuts[1::2])}
+        edits += [(row["doc_id"], *edit) for edit in own]
+        edited = with_edits(text, own)
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        expected.append((row["doc_id"], len(encode(text)), len(encode(edited)), len(own), digest))
+    result = jobs.token_counts_after_edits(spark, sample_tables, frame(spark, edits, EDITS))
+    assert sorted(result.drop("skipped_edits", "reencoded_chars").collect()) == sorted(expected)
+
+
 def test_every_row_is_counted_whole(spark, ranks, encode):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 2000)]), (None, "no id"), (3, "one")]
     index = rows_of(index_documents(documents(spark, rows, "tree", "n_tokens"), ranks))

@@ -1,17 +1,18 @@
 """The operators applied to whole stored tables. Each job takes a session and the tables' folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlake.llm import bpe, filter_audit, mixing, page_archive, pii, quality
+from threadlake.llm import bpe, filter_audit, mixing, page_archive, pii, quality, token_counts
 from threadlake.llm.collocations import collocations
 from threadlake.llm.embedding_dedup import near_duplicate_vectors
 from threadlake.llm.line_dedup import drop_repeated_lines
 from threadlake.llm.minhash import near_duplicates
 from threadlake.llm.neighbours import nearest_neighbours
 from threadlake.llm.tables import read_corpus_table, text_or_empty
+from threadlake.llm.tool_calls import format_chats, link_tool_calls
 from threadlake.llm.vocabulary import Ranks, load_ranks
 from threadlake.sources.scratch import lasting_path
 
@@ -37,6 +38,25 @@ def embedding_neighbours(spark: SparkSession, folder: str, every: int = 50) -> D
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % every == 0), k=5)
 
 
+def token_counts_after_edits(
+    spark: SparkSession, folder: str, edits: DataFrame | None = None, rank_file: str | None = None
+) -> DataFrame:
+    """Count every document's tokens, make its edits, and update the count from what they touch.
+
+    The edits are those given, or else the folder's table ``edits``.
+    """
+    edits = read_corpus_table(spark, folder, "edits") if edits is None else edits
+    ranks = load_ranks(rank_file)
+    index = token_counts.index_documents(read_corpus_table(spark, folder, "documents"), ranks)
+    return token_counts.apply_edits(index, edits, ranks).selectExpr(
+        "doc_id",
+        "n_tokens_before AS n_tokens",
+        "n_tokens AS n_tokens_edited",
+        *("applied_edits", "skipped_edits", "reencoded_chars"),
+        "sha2(text, 256) AS edited_sha256",
+    )
+
+
 def pii_report(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's identifiers as ``kind:start:end``; count and digest plain ones."""
 
@@ -72,6 +92,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", "quality AS score", "quality >= 0.5 AS kept")
 
 
+def chats_with_tool_calls(
+    spark: SparkSession,
+    folder: str,
+    schemas: Mapping[str, Mapping] | None = None,
+    calls: DataFrame | None = None,
+    results: DataFrame | None = None,
+    part_bytes: int | None = None,
+) -> DataFrame:
+    """Link, order and check the tool calls of all conversations, and write each as canonical JSON.
+
+    ``schemas`` has each tool's JSON Schema. The calls and results are those given, or else the
+    folder's tables ``tool_calls`` and ``tool_results``.
+    """
+    calls = read_corpus_table(spark, folder, "tool_calls") if calls is None else calls
+    results = read_corpus_table(spark, folder, "tool_results") if results is None else results
+    linked = link_tool_calls(calls, results, schemas or {})
+    return format_chats(read_corpus_table(spark, folder, "conversations"), linked, part_bytes)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str, percent: int = 85) -> DataFrame:
     """Group the documents whose five-word shingles are at least ``percent`` alike."""
     return near_duplicates(read_corpus_table(spark, folder, "documents"), percent)

@@ -4,6 +4,10 @@
 - ``embeddings(vec_id, embedding, label)``
 - ``pages(page_id, url, html)``
 - ``conversations(conv_id, turn, role, text)``
+- ``labels(doc_id, quality, toxic)``
+- ``edits(doc_id, start, end, replacement)``
+- ``tool_calls(conv_id, turn, call_id, tool, arguments, depends_on)``
+- ``tool_results(conv_id, call_id, content)``
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -5,7 +5,9 @@ node holds the characters and tokens below it. An edit finds its leaf by charact
 the text from there until the split falls in step with the old one, and updates the sums above.
 """
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,14 @@ _REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 2**19, 64
 _INDEX = "doc_id BIGINT, text STRING, n_tokens BIGINT, tree BINARY"
 
 
+class Edit(NamedTuple):
+    """The code points from ``start`` up to ``end``, and what takes their place."""
+
+    start: int
+    end: int
+    replacement: str
+
+
 def index_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """Count the tokens of ``documents(doc_id, text)``; return ``(doc_id, text, n_tokens, tree)``.
 
@@ -53,32 +63,33 @@ def apply_edits(index: DataFrame, edits: DataFrame, ranks: Ranks) -> DataFrame:
     this call, the end being exclusive. A null replacement deletes.
 
     An edit is skipped, and counted as such, if its range is null, reversed or outside the text, or
-    if it overlaps an earlier one. Of edits with one start, repeats included, only that with the
-    smallest end and replacement is tried. Edits apply to every row with their ``doc_id``; those
-    with a null or unknown one are ignored, as are other columns. Without any edits the index stays
-    as it is.
+    if it repeats or overlaps an earlier one, in the order of start, end and replacement. So all
+    different insertions at one offset are made, before any replacement that starts there. Edits
+    apply to every row with their ``doc_id``; those with a null or unknown one are ignored, as are
+    other columns. Without any edits the index stays as it is.
+
+    Repeats and rival replacements are dropped before a document's edits are gathered. However many
+    are left, its text is copied once and no leaf is encoded twice.
     """
     count = _word_counter(index.sparkSession, ranks)
     change = F.struct("end", text_or_empty("replacement"))
+    insertion = F.when(F.col("start") == F.col("end"), change)
     per_document = (
         edits.dropna(subset=["doc_id"])
-        .groupBy("doc_id", "start")
-        .agg(F.min(change).alias("change"), F.count("*").alias("given"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "start", insertion)
         .agg(
-            F.collect_list(F.struct("start", "change.end", "change.replacement")).alias("edits"),
-            F.sum("given").alias("given"),
+            F.min(F.when(F.expr("start BETWEEN 0 AND end"), change)).alias("change"),
+            F.count("*").alias("given"),
         )
-        .withColumn("edits", F.sort_array("edits"))
+        .withColumn("edit", F.expr("IF(change IS NULL, NULL, struct(start, change.*))"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("edit")).alias("edits"), F.sum("given").alias("given"))
     )
 
     def edit_row(row: dict) -> tuple:
-        text, tree = row["text"], TokenTree.from_bytes(row["tree"])
-        before, reencoded = tree.n_tokens, 0
-        valid = _valid_edits(row["edits"] or [], len(text))
-        for edit in reversed(valid):
-            text, chars = edit_text(text, tree, count, **edit)
-            reencoded += chars
+        tree = TokenTree.from_bytes(row["tree"])
+        before, valid = tree.n_tokens, _valid_edits(row["edits"] or [], len(row["text"]))
+        text, reencoded = edit_text(row["text"], tree, count, valid)
         report = before, len(valid), (row["given"] or 0) - len(valid), reencoded
         return row["doc_id"], text, tree.n_tokens, bytes(tree), *report
 
@@ -131,12 +142,21 @@ class TokenTree:
                 node, start = node + 1, middle
         return node - width, start
 
-    def replace(self, first: int, stop: int, leaves: np.ndarray) -> None:
-        """Put new leaves in place of ``first:stop``; the tree is rebuilt only if they need room."""
-        if len(leaves) > stop - first:
-            spliced = np.concatenate([self.leaves[:first], leaves, self.leaves[stop:]])
-            self.sums = self.over(spliced[spliced[:, _CHARS] > 0]).sums
+    def patch(self, patches: Sequence[tuple[int, int, np.ndarray]]) -> None:
+        """Make several ``replace`` calls, in order. If any needs room, rebuild the tree once."""
+        if all(len(leaves) <= stop - first for first, stop, leaves in patches):
+            for patch in patches:
+                self.replace(*patch)
             return
+        parts, done = [], 0
+        for first, stop, leaves in patches:
+            parts += [self.leaves[done:first], leaves]
+            done = stop
+        spliced = np.concatenate([*parts, self.leaves[done:]])
+        self.sums = self.over(spliced[spliced[:, _CHARS] > 0]).sums
+
+    def replace(self, first: int, stop: int, leaves: np.ndarray) -> None:
+        """Put new leaves, no more than there were, in place of ``first:stop``."""
         sums, low, high = self.sums, first + len(self.leaves), stop + len(self.leaves)
         sums[low:high] = 0
         sums[low : low + len(leaves)] = leaves
@@ -146,33 +166,41 @@ class TokenTree:
 
 
 def edit_text(
-    text: str,
-    tree: TokenTree,
-    count: Callable[[bytes], int],
-    start: int,
-    end: int,
-    replacement: str,
+    text: str, tree: TokenTree, count: Callable[[bytes], int], edits: Sequence[Edit]
 ) -> tuple[str, int]:
-    """Make one edit and update ``tree``; return the new text and the characters encoded again."""
-    first, boundary = tree.leaf_at(max(start - LOOKAHEAD, 0))
-    text = text[:start] + replacement + text[end:]
-    growth = len(replacement) - (end - start)
-    stop, sizes, old_leaves = first, [], tree.leaves
-    for piece in PATTERN.finditer(text, boundary):
-        if (old_offset := piece.start() - growth) >= end:
-            while boundary < old_offset:
-                boundary, stop = boundary + old_leaves.item(stop, _CHARS), stop + 1
-            if boundary == old_offset:
-                break
-        sizes.append((len(piece[0]), count(piece[0].encode())))
-    else:
-        stop = len(old_leaves)
-    # Leaves may fill up to twice their usual size before new ones are made.
-    fill = -(-len(sizes) // max(stop - first, 1))
-    per_leaf = fill if LEAF_PRE_TOKENS < fill <= 2 * LEAF_PRE_TOKENS else LEAF_PRE_TOKENS
-    leaves = _leaves(np.array(sizes, np.int32).reshape(-1, 2), per_leaf)
-    tree.replace(first, stop, leaves)
-    return text, int(leaves[:, _CHARS].sum())
+    """Make ordered edits and update ``tree``; return the new text and the characters re-encoded."""
+    kept = zip([0, *(edit.end for edit in edits)], [*edits, Edit(len(text), len(text), "")])
+    text = "".join(text[done : edit.start] + edit.replacement for done, edit in kept)
+    waiting, patches, old_leaves, growth, end = deque(edits), [], tree.leaves, 0, 0
+
+    def take_edit() -> None:
+        nonlocal growth, end
+        start, end, replacement = waiting.popleft()
+        growth += len(replacement) - (end - start)
+
+    while waiting:
+        first, boundary = tree.leaf_at(max(waiting[0].start - LOOKAHEAD, 0))
+        stop, sizes, pieces = first, [], PATTERN.finditer(text, boundary + growth)
+        take_edit()
+        for piece in pieces:
+            # An edit so close that it can change this split joins the stretch.
+            while waiting and piece.start() - growth >= max(end, waiting[0].start - LOOKAHEAD + 1):
+                take_edit()
+            if (old_offset := piece.start() - growth) >= end:
+                while boundary < old_offset:
+                    boundary, stop = boundary + old_leaves.item(stop, _CHARS), stop + 1
+                if boundary == old_offset:
+                    break
+            sizes.append((len(piece[0]), count(piece[0].encode())))
+        else:
+            stop = len(old_leaves)
+            waiting.clear()
+        # Leaves may fill up to twice their usual size before new ones are made.
+        fill = -(-len(sizes) // max(stop - first, 1))
+        per_leaf = fill if LEAF_PRE_TOKENS < fill <= 2 * LEAF_PRE_TOKENS else LEAF_PRE_TOKENS
+        patches.append((first, stop, _leaves(np.array(sizes, np.int32).reshape(-1, 2), per_leaf)))
+    tree.patch(patches)
+    return text, sum(int(leaves[:, _CHARS].sum()) for *_, leaves in patches)
 
 
 def _leaves(sizes: np.ndarray, per_leaf: int = LEAF_PRE_TOKENS) -> np.ndarray:
@@ -180,11 +208,11 @@ def _leaves(sizes: np.ndarray, per_leaf: int = LEAF_PRE_TOKENS) -> np.ndarray:
     return np.add.reduceat(sizes, np.arange(0, len(sizes), per_leaf))
 
 
-def _valid_edits(edits: list[dict], length: int) -> list[dict]:
+def _valid_edits(edits: list[dict], length: int) -> list[Edit]:
     valid, taken = [], 0
     for edit in edits:
-        if None not in edit.values() and taken <= edit["start"] <= edit["end"] <= length:
-            valid.append(edit)
+        if taken <= edit["start"] and edit["end"] <= length:
+            valid.append(Edit(**edit))
             taken = edit["end"]
     return valid
 
