@@ -132,3 +132,20 @@ def test_the_job_describes_every_page(spark, sample_tables):
     rows = [tuple(row.values()) for row in stored_rows(sample_tables, "pages")]
     result = jobs.warc_round_trip(spark, sample_tables)
     assert Counter(map(tuple, result.collect())) == Counter(expected_records(rows))
+
+
+def test_every_record_has_its_own_id_and_revisits_name_a_response(spark, tmp_path):
+    rows = [(2, "u", "same"), (1, "u", "same"), (3, "u", "other"), (None, "u", "third")] * 2
+    folder = f"file:{tmp_path}/with a space"
+    for _ in range(2):
+        write_pages(frame(spark, rows, PAGES), folder)
+    records = rows_of(read_warc(spark, folder))
+    kinds = {row["record_id"]: row["record_type"] for row in records}
+    assert len(kinds) == 16
+    assert [kinds[row["refers_to"]] for row in records if row["refers_to"]] == ["response"] * 4
+
+
+def test_a_file_with_junk_after_its_gzip_members_is_named(spark, tmp_path):
+    (tmp_path / "junk.warc.gz").write_bytes(PACKINGS["one_stream"] + b"deliberate junk")
+    with pytest.raises(Exception, match="junk.warc.gz is damaged"):
+        read_warc(spark, str(tmp_path)).collect()

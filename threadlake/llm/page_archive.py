@@ -1,5 +1,6 @@
 """Archiving web pages as WARC records, with each distinct payload stored once."""
 
+import uuid
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from threadlake.llm.warc_format import labelled_digest
 from threadlake.llm.warc_source import read_warc, register_warc
 from threadlake.operators.skew import lookup
-from threadlake.sources.scratch import Workspace
+from threadlake.sources.scratch import Workspace, stage
 
 # The profile that the standard gives revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -22,29 +23,36 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     the ``response`` and the others are a ``revisit`` of it. Rows that tie for that id are all
     responses, and a null id is the smallest. Null html is the empty payload, a null URL is written
-    as ``about:blank``, and pages of any size are written whole. Other columns are ignored. An empty
-    table makes the folder and no file.
+    as ``about:blank``, and pages of any size are written whole. Every record has an id of its own,
+    also for repeated rows and in later appends. Other columns are ignored. An empty table makes
+    the folder and no file.
     """
     register_warc(pages.sparkSession)
+    batch = uuid.uuid4().hex
     rows = pages.selectExpr(
         "page_id",
         "coalesce(url, 'about:blank') AS url",
         "binary(coalesce(html, '')) AS payload",
     ).withColumn("content", F.sha2("payload", 256))
     with Workspace(pages.sparkSession) as space:
-        repeated = space.stage(
+        repeated, most_ties = space.stage_measured(
             rows.where(F.length("payload") >= min_revisit_bytes)
+            .groupBy("content", "page_id")
+            .agg(F.count("*").alias("ties"))
             .groupBy("content")
-            .agg(F.count("*").alias("count"), F.max("page_id").alias("original"))
+            .agg(F.sum("ties").alias("count"), F.expr("max((page_id AS original, ties)) AS top"))
             .where("count > 1")
+            .select("content", "count", "top.*"),
+            F.max("ties"),
         )
         rows = lookup(rows, repeated, ["content"], "left", salt_by=["page_id"], key_counts=repeated)
+        rows = _with_serials(rows, has_ties=(most_ties or 0) > 1)
         revisits = F.expr("original IS NOT NULL AND NOT page_id <=> original")
         profile = F.create_map(F.lit("WARC-Profile"), F.lit(_REVISIT_PROFILE))
         records = rows.select(
             F.when(revisits, "revisit").otherwise("response").alias("record_type"),
-            _record_id("page_id").alias("record_id"),
-            F.when(revisits, _record_id("original")).alias("refers_to"),
+            _record_id("page_id", batch, "serial").alias("record_id"),
+            F.when(revisits, _record_id("original", batch, "content")).alias("refers_to"),
             F.when(revisits, profile).alias("headers"),
             F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
             F.col("url").alias("target_uri"),
@@ -81,8 +89,23 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _record_id(page_id: str) -> Column:
-    return F.format_string("<urn:page:%s:%s>", page_id, "content")
+def _with_serials(rows: DataFrame, has_ties: bool) -> DataFrame:
+    """Give each row a ``serial`` of its own; that of a row which revisits name is its content."""
+    is_original = F.expr("count > 1 AND page_id <=> original")
+    marked = rows.withColumn("is_named", is_original)
+    if has_ties:
+        is_tied = (is_original & (F.col("ties") > 1)).eqNullSafe(True)
+        tied = stage(rows.where(is_tied).withColumn("place", F.monotonically_increasing_id()))
+        firsts = tied.groupBy("content").agg(F.min("place").alias("first"))
+        tied = lookup(tied, firsts, ["content"], salt_by=["place"])
+        tied = tied.selectExpr(*rows.columns, "place = first AS is_named")
+        marked = marked.where(~is_tied).union(tied)
+    serial = "IF(is_named, content, string(monotonically_increasing_id()))"
+    return marked.withColumn("serial", F.expr(serial))
+
+
+def _record_id(page_id: str, batch: str, serial: str) -> Column:
+    return F.format_string(f"<urn:page:%s:{batch}:%s>", page_id, serial)
 
 
 def _page_id(record_id: str) -> Column:

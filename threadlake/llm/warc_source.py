@@ -8,16 +8,19 @@ Reading takes the options ``payloads`` (false leaves all blocks unread) and ``by
 Writing takes ``compression`` (``gzip`` or ``none``) and ``bytesPerFile``.
 """
 
+import gzip
 import io
 import operator
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -59,6 +62,7 @@ _COMPARISONS = {
     datasource.StringEndsWith: str.endswith,
     datasource.StringContains: operator.contains,
 }
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 _BATCH_ROWS, _BATCH_BYTES = 4096, 4 * 2**20
 _FILE_BYTES = 128 * 2**20
 
@@ -169,7 +173,7 @@ class WarcReader(datasource.DataSourceReader):
                         head, _, row["payload"] = block.partition(b"\r\n\r\n")
                         row["http_headers"] = head.decode("latin-1")
                     yield row
-            except (ValueError, EOFError, zlib.error) as error:
+            except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
 
@@ -239,7 +243,11 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Resolve a path as Spark spells it."""
-    uri = path.replace("s3a://", "s3://") if ":/" in path else os.path.abspath(path)
+    local = re.sub(r"\Afile:(?://(?=/))?", "", path)
+    scheme, is_remote, rest = local.partition(":/")
+    if not is_remote:
+        return LocalFileSystem(), os.path.abspath(local)
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{quote(rest, safe='/:@')}"
     system, location = FileSystem.from_uri(uri)
     return system, location.rstrip("/")
 
