@@ -9,9 +9,11 @@ import pytest
 
 from tests.brute_force.tables import STORED, Tables, grouped, last_of_each
 from tests.compare import assert_same_frames, rows_of
+from threadlake.models import retrieval, topics
 from threadlake.models.themes import fit_themes
 from threadlake.plans import learning
 from threadlake.sources import versions
+from threadlake.sources.tables import read_table
 
 MODEL_JOBS = [
     learning.predict_answer_upvotes,
@@ -223,3 +225,38 @@ def test_models_cope_with_next_to_no_data(spark, site, tmp_path, keys):
 def test_predictions_are_finite_on_awkward_rows(any_spark, awkward_tables):
     scored = learning.predict_answer_upvotes(any_spark, awkward_tables).collect()
     assert scored and all(math.isfinite(row.predicted) for row in scored)
+
+
+def test_blocks_by_norm_find_the_best_items_and_stop_early(spark, monkeypatch):
+    dice = np.random.default_rng(0)
+    users = dice.normal(size=(30, 4)).round(2)
+    items = dice.normal(size=(400, 4)).round(2) * 0.95 ** dice.permutation(400)[:, None]
+    known = {(user, int(item)) for user in range(30) for item in dice.choice(400, 5 * user)}
+    counts = Counter(user for user, _ in known)
+    blocks, offers = [], retrieval._offers
+    monkeypatch.setattr(retrieval, "_offers", lambda *given: blocks.append(1) or offers(*given))
+    found = retrieval.best_rated(
+        spark.createDataFrame(
+            [(user, own, counts[user]) for user, own in enumerate(users.tolist())],
+            "user INT, factors ARRAY<DOUBLE>, count INT",
+        ),
+        spark.createDataFrame(list(enumerate(items.tolist())), "item INT, factors ARRAY<DOUBLE>"),
+        spark.createDataFrame(list(known), "user INT, item INT"),
+        places=5,
+        block_items=40,
+    )
+    ranked = [
+        [(user, item) for item in np.argsort(-ratings).tolist() if (user, item) not in known]
+        for user, ratings in enumerate(users @ items.T)
+    ]
+    expected = [pair for pairs in ranked for pair in pairs[:5]]
+    assert sorted(found.select("user", "item").collect()) == sorted(expected)
+    assert 1 < len(blocks) <= 3
+
+
+def test_topics_are_the_same_however_the_model_is_cut_into_blocks(spark, sample_tables):
+    cards = read_table(spark, sample_tables, "card_records").where("kind = 'topic'")
+    examples = topics.with_terms(cards).selectExpr("record_id", "subject_id AS topic_id", "terms")
+    model = topics.TopicModel.fit(examples.where("record_id % 2 = 0"))
+    in_thirds = model.predict(examples, "record_id", model.weights.count() // 2)
+    assert_same_frames(in_thirds, model.predict(examples, "record_id"))

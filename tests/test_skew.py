@@ -133,3 +133,11 @@ def test_a_result_that_hundreds_of_keywords_share_counts_once_per_pair(spark):
     )
     report = overlap.shared_results(results).groupBy("results_a", "results_b", "shared", "jaccard")
     assert list(map(tuple, report.count().collect())) == [(3, 3, 2, 0.5, 300 * 299 // 2)]
+
+
+def test_a_name_in_hundreds_of_collections_counts_once_per_pair(spark):
+    comments = spark.range(200).selectExpr(
+        "string(id) AS collection", "explode(array('all', '', 'own' || id)) AS author_name"
+    )
+    report = overlap.shared_audiences(comments).groupBy("in_either", "in_both").count()
+    assert list(map(tuple, report.collect())) == [(4, 2, 200 * 199 // 2)]

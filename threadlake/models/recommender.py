@@ -5,12 +5,11 @@ clearly beats plain popularity on a validation split of those pairs; where autho
 learn, the suggestions are exactly the most popular questions.
 """
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.models.retrieval import best_rated
 from threadlake.operators.answers import KNOWN_AUTHOR
 from threadlake.operators.records import first_per_group
 from threadlake.operators.sequences import in_order, sum_before
@@ -36,31 +35,36 @@ def answered_pairs(records: DataFrame) -> DataFrame:
     return stage(lookup(ordered, authors, ["author_id"], salt_by=["step"], key_counts=authors))
 
 
+def hold_out_last(pairs: DataFrame, min_questions: int) -> tuple[DataFrame, DataFrame]:
+    """Split off the last pair of each author who has ``min_questions``, and so is ``active``."""
+    pairs = pairs.withColumn("active", F.col("count") >= min_questions)
+    is_last = F.expr("active AND step = count - 1")
+    training = pairs.where(~is_last).withColumn("count", F.expr("count - int(active)"))
+    return training, pairs.where(is_last).select(*PAIR)
+
+
 class History:
-    """Pairs split into ``training`` and ``held_out``, the last pair of each ``active`` author.
+    """Pairs split into ``training`` and ``held_out`` by ``hold_out_last``.
 
     ``questions`` ranks the training questions from 0 by their number of authors, as ``item``. The
     model knows questions and authors by their numbers.
     """
 
-    def __init__(self, pairs: DataFrame, min_questions: int):
-        pairs = pairs.withColumn("active", F.col("count") >= min_questions)
-        is_last = F.expr("active AND step = count - 1")
-        self.held_out = pairs.where(is_last).select(*PAIR)
-        self.training = pairs.where(~is_last).withColumn("count", F.expr("count - int(active)"))
+    def __init__(self, training: DataFrame, held_out: DataFrame):
+        self.training, self.held_out = training, held_out
         self.authors = self.training.where("step = 0").drop("question_id", "record_id", "step")
         counts = self.training.groupBy("question_id").count().selectExpr("*", "-count AS fewer")
         self.questions = _numbered(counts, ["fewer", "question_id"], "item").drop("fewer")
+        numbers = self.questions.select("question_id", "item")
+        self.numbered = lookup(
+            self.training, numbers, ["question_id"], salt_by=["user"], key_counts=self.questions
+        ).select("user", "item")
 
     def fit(self) -> ALSModel:
         """Learn a factor for every author and question from all training pairs."""
-        numbers = self.questions.select("question_id", "item")
-        pairs = lookup(
-            self.training, numbers, ["question_id"], salt_by=["user"], key_counts=self.questions
-        )
         blocks = 1 + self.training.count() // _PAIRS_PER_BLOCK
         learner = ALS(rank=16, maxIter=5, regParam=1.0, alpha=5.0, implicitPrefs=True, seed=0)
-        return learner.setNumBlocks(blocks).fit(pairs.selectExpr("user", "item", "1F AS rating"))
+        return learner.setNumBlocks(blocks).fit(self.numbered.selectExpr("*", "1F AS rating"))
 
     def suggest(self, model: ALSModel | None, places: int) -> DataFrame:
         """Rank new questions for authors with a held-out pair; by popularity without a model."""
@@ -72,10 +76,11 @@ class History:
             offers = own.selectExpr("author_id", f"explode({ranks}) AS item")
             offers = offers.selectExpr("author_id", "int(item) AS item", "-item AS rating")
         else:
-            offers = stage(self._best_rated(model, places))
+            offers = self._best_rated(model, places)
         named = lookup(offers, self.questions, ["item"], salt_by=["author_id"])
         order = [F.desc("rating"), "item"]
-        best = first_per_group(named.join(own, PAIR, "anti"), ["author_id"], order, places)
+        new = named if model else named.join(own, PAIR, "anti")
+        best = first_per_group(new, ["author_id"], order, places)
         return best.select("author_id", "place", "question_id")
 
     def hits(self, **rankings: DataFrame) -> DataFrame:
@@ -86,19 +91,15 @@ class History:
         return pairs.fillna(False)
 
     def _best_rated(self, model: ALSModel, places: int) -> DataFrame:
-        """Fetch enough questions per author that ``places`` are left without their own."""
-        waiting, tiers, most = self.authors.where("active"), [], _TIER_GROWTH
-        while not tiers or not waiting.isEmpty():
-            tier = waiting.where(F.col("count") <= most)
-            tiers.append(model.recommendForUserSubset(tier, places + most))
-            waiting, most = waiting.where(F.col("count") > most), most * _TIER_GROWTH
-        rated = reduce(DataFrame.union, tiers).join(self.authors, "user")
-        return rated.select("author_id", F.inline("recommendations"))
+        active = self.authors.where("active").select("user", "count", "author_id")
+        users = active.join(model.userFactors.toDF("user", "factors"), "user")
+        best = best_rated(users, model.itemFactors.toDF("item", "factors"), self.numbered, places)
+        return best.join(active, "user").select("author_id", "item", "rating")
 
 
 def model_clearly_wins(training: DataFrame, places: int) -> bool:
     """Hold out each author's last training pair, and compare the model with popularity on those."""
-    trial = History(training, min_questions=2)
+    trial = History(*hold_out_last(training, min_questions=2))
     if trial.held_out.count() <= _CLEAR_LEAD**2:
         return False
     hits = trial.hits(model=trial.suggest(trial.fit(), places), popular=trial.suggest(None, places))

@@ -2,12 +2,17 @@
 
 This is the complement variant (Rennie et al., 2003), which does not favour the topics that have the
 most text. The model is a table with a row per term and topic that occur together, and texts are
-scored by a join, so neither the number of terms nor that of topics is limited.
+scored against one bounded block of topics at a time, so the number of topics is not limited.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.text import character_pairs
@@ -53,18 +58,20 @@ class TopicModel(NamedTuple):
         """Return the topic with the most examples, or no row if there were none."""
         return self.topics.orderBy(F.desc("examples"), "topic_id").limit(1).select("topic_id")
 
-    def predict(self, texts: DataFrame, key: str) -> DataFrame:
-        """Add ``predicted_topic``: the best of the topics that share a term, else the commonest."""
-        held = texts.select(key, F.size("terms").alias("size"), F.explode("terms").alias("term"))
-        lifts = (
-            lookup(held, self.weights, ["term"], salt_by=[key])
-            .groupBy(key, "size", "topic_id")
-            # Decimals add up the same in any order, so ties always fall the same way.
-            .agg(F.expr("sum(CAST(lift AS DECIMAL(8, 6))) AS lift"))
-        )
-        choice = "min_by(topic_id, struct(-lift - size * per_term, topic_id)) AS predicted_topic"
-        scored = lookup(lifts, self.topics, ["topic_id"], salt_by=[key])
-        predicted = texts.join(scored.groupBy(key).agg(F.expr(choice)), key, "left")
+    def predict(self, texts: DataFrame, key: str, block_weights: int = 2**21) -> DataFrame:
+        """Add ``predicted_topic``: the best of the topics that share a term, else the commonest.
+
+        Topics are taken in blocks of about ``block_weights`` weights, which bounds the broadcast.
+        """
+        blocks, winners = self.weights.count() // block_weights + 1, []
+        for number in range(blocks):
+            tables = (t.where(f"pmod(hash(topic_id), {blocks}) = {number}").toArrow() for t in self)
+            block = texts.sparkSession.sparkContext.broadcast(_TopicBlock(*tables))
+            winners.append(stage(texts.select(key, _best_in(block).alias("best"))))
+            block.destroy()
+        choice = F.expr("min(best).topic_id AS predicted_topic")
+        chosen = reduce(DataFrame.union, winners).groupBy(key).agg(choice)
+        predicted = texts.join(chosen, key, "left")
         fallback = self.commonest().scalar()
         return predicted.withColumn("predicted_topic", F.coalesce("predicted_topic", fallback))
 
@@ -73,3 +80,39 @@ def with_terms(cards: DataFrame) -> DataFrame:
     """Add the distinct ``terms`` of each card's title and body. A null text counts as empty."""
     terms = character_pairs(F.concat_ws(" ", "title", "body"))
     return cards.withColumn("terms", F.array_distinct(terms))
+
+
+class _TopicBlock:
+    """The weights of some topics, as a sparse matrix with a row per term."""
+
+    def __init__(self, weights: pa.Table, topics: pa.Table):
+        weights, topics = weights.sort_by("term"), topics.sort_by("topic_id")
+        self.names, self.per_term = topics["topic_id"].to_pylist(), topics["per_term"].to_numpy()
+        self.terms, sizes = pc.value_counts(weights["term"]).flatten()
+        self.starts = np.concatenate([[0], np.cumsum(sizes)])
+        self.topics = pc.index_in(weights["topic_id"], topics["topic_id"]).to_numpy()
+        # Whole millionths add up the same in any order, so ties always fall the same way.
+        self.lifts = np.round(weights["lift"].to_numpy() * 1e6)
+
+    def best(self, rows: np.ndarray) -> tuple[float, str] | None:
+        """Return the negated score and name of the best topic for a text's rows, -1 if unknown."""
+        known = rows[rows >= 0]
+        if not len(known):
+            return None
+        sizes = self.starts[known + 1] - self.starts[known]
+        cells = np.repeat(self.starts[known + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        sharing = np.flatnonzero(np.bincount(self.topics[cells]))
+        lifts = np.bincount(self.topics[cells], self.lifts[cells])[sharing] / 1e6
+        costs = -lifts - len(rows) * self.per_term[sharing]
+        return costs.min(), self.names[sharing[costs.argmin()]]
+
+
+def _best_in(block: Broadcast) -> Column:
+    @F.arrow_udf("cost DOUBLE, topic_id STRING")
+    def best_topic(terms: pa.Array) -> pa.Array:
+        rows = pc.index_in(terms.flatten(), block.value.terms).fill_null(-1).to_numpy()
+        texts = np.split(rows, np.cumsum(terms.value_lengths())[:-1])
+        outcome = pa.struct({"cost": pa.float64(), "topic_id": pa.string()})
+        return pa.array(map(block.value.best, texts), outcome)
+
+    return best_topic("terms")

@@ -1,17 +1,18 @@
 """Overlap reports, whose result rows are pairs of keywords or of collections.
 
-Names meet through an equi-join on what they share, and are paired in bounded tiles.
+Keywords meet through an equi-join on what they share, and collections as sketches. Both are paired
+in bounded tiles.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.skew import lookup
-from threadlake.sources.scratch import stage
+from threadlake.sources.scratch import stage, stage_counted
 
-_NAMES_PER_TILE = 128
-# A collection retains about this many hashes: exact up to that many names, then within about 1%.
-_RETAINED_HASHES = 2**14
+_NAMES_PER_TILE, _SKETCHES_PER_TILE = 128, 64
+# A sketch retains about 2**14 hashes: exact up to that many names, then within about 1%.
+_SKETCH_BITS = 14
 
 
 def shared_results(results: DataFrame) -> DataFrame:
@@ -36,29 +37,29 @@ def shared_results(results: DataFrame) -> DataFrame:
 def shared_audiences(comments: DataFrame) -> DataFrame:
     """Estimate, for each pair of collections, the names in either and in both.
 
-    A collection retains the names whose hash, as a fraction, is below its ``rate``. Two collections
-    then share a known fraction of their common names, and a pair that shares none costs no work.
+    One pass reduces each collection to a theta sketch, its lowest hashes in order. Tiles of those
+    then meet and are intersected in place, so a name in many collections makes no rows at all.
     """
-    draw = "shiftrightunsigned(xxhash64(author_name), 11) / pow(2, 53) AS family"
-    hashed = comments.selectExpr("collection AS name", draw)
-    rate = F.least(F.lit(1.0), _RETAINED_HASHES / F.approx_count_distinct("family")).alias("rate")
-    rates = stage(hashed.groupBy("name").agg(rate, F.count("*").alias("count")))
-    sampled = lookup(hashed, rates, ["name"], salt_by=["family"], key_counts=rates)
-    retained = stage(sampled.where("family < rate").drop("count").distinct())
-    shared = (
-        _pairs_within_families(retained, retained)
-        .groupBy(F.expr("a.name AS collection_a"), F.expr("b.name AS collection_b"))
-        .agg(F.expr("sum(1 / least(a.rate, b.rate)) AS shared"))
-    )
-    sizes = retained.groupBy("name").agg(F.expr("bigint(round(sum(1 / rate))) AS size"))
-    return (
-        _pair_up(sizes.selectExpr("*", "0 AS family", f"{rates.count()} AS members"))
-        .selectExpr("*", "a.name AS collection_a", "b.name AS collection_b")
-        .join(shared, ["collection_a", "collection_b"], "left")
-        .withColumn("in_both", F.expr("least(bigint(round(coalesce(shared, 0))), a.size, b.size)"))
-        .withColumn("in_either", F.expr("a.size + b.size - in_both"))
-        .select("collection_a", "collection_b", "in_either", "in_both")
+    sketch = F.theta_sketch_agg(F.xxhash64("author_name"), _SKETCH_BITS).alias("sketch")
+    sketches, count = stage_counted(comments.groupBy("collection").agg(sketch))
+    tiles = count // _SKETCHES_PER_TILE + 1
+    meetings = (
+        sketches.withColumn("tile", F.expr(f"pmod(hash(collection), {tiles})"))
+        .selectExpr("struct(*) AS member", f"explode(sequence(0, {tiles - 1})) AS other")
+        .groupBy(F.sort_array(F.array("member.tile", "other")).alias("tiles"))
+        .agg(F.collect_list("member").alias("members"))
     )
+    pairs = f"""
+        flatten(transform(members, a -> transform(
+            filter(members, b -> a.collection < b.collection
+                                 AND (a.tile <> b.tile OR tiles[0] = tiles[1])),
+            b -> struct(
+                a.collection AS collection_a,
+                b.collection AS collection_b,
+                theta_sketch_estimate(theta_union(a.sketch, b.sketch, {_SKETCH_BITS})) AS in_either,
+                theta_sketch_estimate(theta_intersection(a.sketch, b.sketch)) AS in_both))))"""
+    estimates = meetings.selectExpr(f"inline_outer({pairs})").dropna()
+    return estimates.withColumn("in_both", F.least("in_both", "in_either"))
 
 
 def _pairs_within_families(entries: DataFrame, stored: DataFrame) -> DataFrame:

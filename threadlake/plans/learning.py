@@ -84,10 +84,20 @@ def recommend_questions(
     Each such author's last question is held out. The report says how often it is among the
     suggestions, beside the same rate for the most popular questions, and whether a model was used.
     """
-    pairs = stage(recommender.answered_pairs(read_table(spark, folder, "answer_records")))
-    history = recommender.History(pairs, min_questions=3)
-    model = history.fit() if recommender.model_clearly_wins(history.training, places) else None
-    suggested = stage(history.suggest(model, places))
+    pairs = recommender.answered_pairs(read_table(spark, folder, "answer_records"))
+    training, held_out = recommender.hold_out_last(pairs, min_questions=3)
+
+    def learn() -> tuple:
+        history = recommender.History(training, held_out)
+        model = None if held_out.isEmpty() else history.fit()
+        return history, model, stage(history.suggest(model, places))
+
+    # The trial is a fit of its own, so the real one need not wait for its outcome.
+    (history, model, suggested), wins = run_together(
+        spark, learn, lambda: recommender.model_clearly_wins(training, places)
+    )
+    if not wins:
+        model, suggested = None, stage(history.suggest(None, places))
     report = history.hits(model=suggested, popular=history.suggest(None, places)).selectExpr(
         "count(*) AS authors",
         "avg(int(model)) AS hit_rate",

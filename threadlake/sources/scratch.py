@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from threadlake.sources.files import OwnFolder
 
@@ -72,6 +73,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return (_scope.get() or _lasting_workspace(rows.sparkSession)).stage(rows)
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``stage``, and count the rows in the same pass."""
+    space = _scope.get() or _lasting_workspace(rows.sparkSession)
+    return space.stage_measured(rows, F.count("*"))
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[Workspace]:
     """Open a workspace that also takes what operators ``stage``. Write the result inside it."""
