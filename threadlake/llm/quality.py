@@ -97,7 +97,8 @@ LABELLERS = (
     Labeller(Trait.STUTTER, good_at=0.05, junk_at=0.3),
     Labeller(Trait.SEEN_NEARBY, good_at=0.4, junk_at=0.55),
     Labeller(Trait.ENDS_SEEN_PHRASE, good_at=0.15, junk_at=0.35),
-    Labeller(Trait.NO_WORD, good_at=0.2, junk_at=0.6),
+    # Most junk is made of words too, so this one never votes for a text.
+    Labeller(Trait.NO_WORD, good_at=-1.0, junk_at=0.6),
 )
 
 
