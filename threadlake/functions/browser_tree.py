@@ -7,7 +7,7 @@ part of the body, and framesets are ignored. Comments, scripts, styles and templ
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Container, Set
 from dataclasses import dataclass, field
 from itertools import takewhile
@@ -48,14 +48,20 @@ _CLOSES_P = _BLOCKS | _HEADINGS | _names("dd dt form hr li plaintext xmp")
 _LEAVES_FOREIGN = _HEADINGS | _names("""b big blockquote body br center code dd div dl dt em embed
     head hr i img li listing menu meta nobr ol p pre ruby s small span strike strong sub sup table
     tt u ul var""")
+# The start tags that do more than reopen formatting, or close a paragraph, and open their element.
+_OWN_RULES = _FORMATTING | _IMPLIED_END | _INLINE_VOID | _OTHER_VOID | _RAW_TEXT | _IGNORED
+_OWN_RULES |= _SPECIAL - _BLOCKS | {"image", "math", "svg"}
 
 _ATTRIBUTE = r"""
     ([^\t\n\f\ />][^\t\n\f\ />=]*+)
     (?: [\t\n\f\ ]*+ = [\t\n\f\ ]*+ (?: "([^"]*+)"? | '([^']*+)'? | ([^\t\n\f\ >]*+) ) )?+"""
 _ATTRIBUTES = re.compile(_ATTRIBUTE, re.VERBOSE)
+_SKIPPED_ATTRIBUTE = _ATTRIBUTE.replace("([", "(?:[")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\t\n\f />]*+)")
+# Group 1 is empty if the page ends inside a tag. Plain tags come first only because that is faster.
 _MARKUP = re.compile(
-    rf"""<(?: (?P<end>/?) (?P<name>[a-zA-Z][^\t\n\f\ />]*+)
-              (?P<attributes> (?:[\t\n\f\ /]*+ {_ATTRIBUTE})*+ ) (?P<close>[\t\n\f\ /]*+>?)
+    rf"""<(?: /?[a-z]++ (?:\ [a-z-]++="[^"]*+")*+ >
+            | /?[a-zA-Z][^\t\n\f\ />]*+ (?: [\t\n\f\ /]++ | {_SKIPPED_ATTRIBUTE} )*+ (>?)
             | !--(?:-?>|.*?(?:--!?>|\Z)) | (?:[!?]|/(?!\Z))[^>]*+>? )""",
     re.VERBOSE | re.DOTALL,
 )
@@ -64,7 +70,7 @@ _NUMBERED = re.compile(r"&#(?:0*([0-9]{1,7})(?![0-9])|[xX]0*([0-9a-fA-F]{1,6})(?
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_-]*", re.ASCII | re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     name: str
     attributes: str = ""
@@ -76,15 +82,14 @@ class _Tree:
     """The open elements, and the formatting ones that are reopened wherever text goes on."""
 
     def __init__(self, has_doctype: bool):
-        self.stack, self.open = [_Element("html")], Counter()
+        self.stack, self.open = [_Element("html")], defaultdict(int)
         # None marks the start of a cell or the like, which formatting from outside does not enter.
         self.formatting: list[_Element | None] = []
         self.form: _Element | None = None
         self.closes_p = _CLOSES_P | {"table"} if has_doctype else _CLOSES_P
 
     def in_foreign(self) -> bool:
-        name = self.stack[-1].name
-        return name.startswith(("svg:", "math:")) and name not in _HOLDS_HTML
+        return ":" in self.stack[-1].name and self.stack[-1].name not in _HOLDS_HTML
 
     def text(self, text: str) -> None:
         current = self.stack[-1]
@@ -97,6 +102,13 @@ class _Tree:
             self._attach(text, self.stack[-1])
 
     def start(self, name: str, attributes: str, self_closing: bool) -> None:
+        if name not in _OWN_RULES and ":" not in self.stack[-1].name:
+            if name in _BLOCKS and self.open["p"]:
+                self.end("p")
+            elif name not in _BLOCKS and self.formatting:
+                self._reopen_formatting()
+            self._push(name, attributes)
+            return
         if name in _LEAVES_FOREIGN:
             self._leave_foreign()
         if self.in_foreign() or name in ("svg", "math"):
@@ -116,10 +128,12 @@ class _Tree:
             self._start_in_body("img" if name == "image" else name, attributes)
 
     def end(self, name: str) -> None:
+        if name == self.stack[-1].name and name not in _FORMATTING and name not in ("form", "html"):
+            return self._pop()
         if name in ("br", "p"):
             self._leave_foreign()
         for element in reversed(self.stack):
-            if not element.name.startswith(("svg:", "math:")):
+            if ":" not in element.name:
                 break
             if element.name.partition(":")[2] == name:
                 return self._pop_through(element)
@@ -275,7 +289,11 @@ class _Tree:
 
     def _push(self, name: str, attributes: str) -> _Element:
         element = _Element(name, attributes)
-        self._attach(element, self.stack[-1])
+        if (parent := self.stack[-1]).name in _GRID:
+            self._attach(element, parent)
+        else:
+            parent.children.append(element)
+            element.parent = parent
         self.stack.append(element)
         self.open[name] += 1
         if name in _MARKERS:
@@ -333,15 +351,15 @@ def rebuild(source: str, tags: dict[str, tuple] | None = None) -> str:
         if not markup:
             return _written(tree.stack[0])
         position, name = markup.end(), None
-        if not markup["name"] or not markup["close"].endswith(">"):
+        if (written := markup[0]) not in tags:
+            tags[written] = None if markup[1] == "" else _read_tag(written)
+        if not (tag := tags[written]):
             continue
-        if markup[0] not in tags:
-            tags[markup[0]] = _read_tag(markup)
-        if markup["end"]:
-            tree.end(tags[markup[0]][0])
+        if written[1] == "/":
+            tree.end(tag[0])
             continue
-        tree.start(*tags[markup[0]])
-        if (name := tags[markup[0]][0]) in _RAW_TEXT and tree.stack[-1].name == name:
+        tree.start(*tag)
+        if (name := tag[0]) in _RAW_TEXT and tree.stack[-1].name == name:
             end = _end_of_raw_text(source, position, name)
             text, position = source[position:end].replace("\0", "\ufffd"), end
             if name in ("textarea", "title"):
@@ -356,14 +374,17 @@ def as_browser_builds(sources: pa.Array) -> pa.Array:
     return pa.array([page and rebuild(page, tags) for page in sources.to_pylist()], pa.string())
 
 
-def _read_tag(markup: re.Match) -> tuple[str, str, bool]:
+def _read_tag(markup: str) -> tuple[str, str, bool] | None:
     """Return a tag's name, its attributes written in order, and whether it closes itself."""
-    values = {}
-    for name, *value in _ATTRIBUTES.findall(markup["attributes"].replace("\0", "\ufffd")):
+    if not (tag := _TAG.match(markup)):
+        return None
+    values, end = {}, tag.end()
+    for attribute in _ATTRIBUTES.finditer(markup.replace("\0", "\ufffd"), end):
+        (name, *value), end = attribute.groups(""), attribute.end()
         if _PLAIN_NAME.fullmatch(name):
             values.setdefault(name.lower(), _decoded("".join(value), decode_attribute))
     written = "".join(f' {name}="{html.escape(values[name])}"' for name in sorted(values))
-    return markup["name"].lower().replace(":", "\0"), written, markup["close"].endswith("/>")
+    return tag[2].lower().replace(":", "\0"), written, markup[end:].endswith("/>")
 
 
 def _decoded(text: str, decode: Callable[[str], str]) -> str:
