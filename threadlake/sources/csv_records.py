@@ -4,7 +4,7 @@ Spark reads a file with quoted line breaks in a single task, because no task can
 byte range starts inside quotes. But that only depends on whether an odd number of quotes came
 before. So the ranges are read side by side into chunks of whole lines, and each chunk notes its
 number of quotes and how many records start in it in either case. Running sums over those notes then
-settle every chunk, and only the few records that cross from one chunk to the next are shuffled.
+settle every chunk, and only the few records that cross from one chunk to the next have to meet.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from threadlake.sources.scratch import stage
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _PLACE = ["range_start", "chunk_no"]
-_CHUNK = ["path", *_PLACE]
+_CHUNK = ["file_id", *_PLACE]
 
 
 def read_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -35,19 +35,25 @@ def read_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, folder: str, chunk_bytes: int = 2**14, max_record_bytes: int = 2**27
+    spark: SparkSession, folder: str, chunk_bytes: int = 2**16, max_record_bytes: int = 2**27
 ) -> DataFrame:
-    """Return ``(path, modified, header, record_no, record, fields)`` for a folder's CSV files.
+    """Return a row per record of the CSV files below a folder.
 
+    It has its file's ``file_id``, ``path``, ``modified`` and ``header``, and its own ``record_no``,
+    ``record`` and ``fields``. The chunks are stored, so the ranges need never be planned again.
     A byte-order mark and blank lines are skipped, and ``record_no`` counts from 1 after the header.
     A quote that is never closed makes the rest of a file one record. Above ``max_record_bytes``,
     a record is therefore returned in the pieces that it was read in, each with no ``fields``.
     """
     chunks = stage(_chunks(read_lines(spark, folder, "*.csv"), chunk_bytes))
-    states = stage(_settle(chunks.drop("text")))
-    keyed = chunks.select(*_CHUNK, "modified", "text")
-    sizes = states.select(*_CHUNK, F.lit(1).alias("count"))
-    settled = lookup(keyed, states, _CHUNK, salt_by=_PLACE, key_counts=sizes)
+    states, headers = _settle(chunks.drop("text"))
+    settled = (
+        lookup(chunks, headers, ["file_id"], "left", salt_by=_PLACE, key_counts=headers)
+        .drop("count")
+        .join(states, _CHUNK, "left")
+        .fillna({"quoted": False, "records_before": 0})
+        .withColumn("header", F.expr(fields_of("coalesce(header, first)")))
+    )
 
     pieces = (
         settled.withColumn("pieces", F.regexp_extract_all(_closed("quoted"), F.lit(RECORD), 0))
@@ -61,9 +67,9 @@ def read_records(
         )
         .where("record_no > 0")
     )
-    origin = ["path", "modified", "header", "record_no"]
+    origin = ["file_id", "path", "modified", "header", "record_no"]
     whole = pieces.where("NOT continues AND NOT goes_on").selectExpr(*origin, "col", "true")
-    if not states.where("quoted OR odd").isEmpty():
+    if not chunks.where("odd").isEmpty():
         parts = pieces.where("(quoted OR odd) AND (continues OR goes_on)")
         whole = whole.union(_stitch(stage(parts), origin, max_record_bytes))
     # A one-row explode keeps later filters from splitting each record again.
@@ -113,6 +119,7 @@ def _chunks(lines: DataFrame, chunk_bytes: int) -> DataFrame:
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     return (
         placed.mapInArrow(join_lines, schema)
+        .withColumn("file_id", F.xxhash64("path"))
         .withColumn("text", F.expr("make_valid_utf8(string(text)) || '\n'"))
         .withColumn("odd", quotes % 2 == 1)
         .withColumn("first", F.regexp_substr("text", F.lit(RECORD)))
@@ -126,22 +133,24 @@ def _closed(quoted: str) -> Column:
     return F.expr(f"""IF({quoted}, '"', '') || text || IF({quoted} <> odd, '"', '')""")
 
 
-def _settle(notes: DataFrame) -> DataFrame:
-    """Say of each chunk whether it starts ``quoted``, the ``records_before`` it and its header."""
-    flips = in_order(notes, ["path"], _PLACE, flips=sum_before("int(odd)"))
-    quoted = flips.withColumn("quoted", F.expr("flips % 2 = 1"))
+def _settle(notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Work out what later chunks must be told; a file of one chunk is in neither table.
+
+    That is whether a chunk starts ``quoted`` and the ``records_before`` it, and each file's header.
+    """
+    flips = in_order(notes, ["file_id"], _PLACE, flips=sum_before("int(odd)"))
+    quoted = flips.withColumn("quoted", F.expr("flips % 2 = 1")).drop("first")
     starts = "IF(quoted, starts_inside, starts_outside)"
-    counted = in_order(quoted, ["path"], _PLACE, records_before=sum_before(starts))
+    counted = in_order(quoted, ["file_id"], _PLACE, records_before=sum_before(starts))
+    states = counted.where("records_before > 0").select(*_CHUNK, "quoted", "records_before")
     first = F.min_by("first", F.when(F.isnotnull("first"), F.struct(*_PLACE)))
-    headers = notes.groupBy("path").agg(first.alias("first"), F.count("*").alias("count"))
-    states = counted.select(*_CHUNK, "odd", "quoted", "records_before")
-    named = headers.selectExpr("path", f"{fields_of('first')} AS header")
-    return lookup(states, named, ["path"], salt_by=_PLACE, key_counts=headers)
+    headers = notes.groupBy("file_id").agg(first.alias("header"), F.count("*").alias("count"))
+    return stage(states), stage(headers.where("count > 1"))
 
 
 def _stitch(parts: DataFrame, origin: list[str], max_bytes: int) -> DataFrame:
     """Join the parts of each record that crosses chunks, once their total size is known."""
-    key = ["path", "record_no"]
+    key = ["file_id", "record_no"]
     bare = "substr(col, 1 + int(continues), length(col) - int(continues) - int(goes_on))"
     fits = F.sum(F.octet_length("col")) <= max_bytes
     sizes = parts.groupBy(*key).agg(F.count("*").alias("count"), fits.alias("fits"))

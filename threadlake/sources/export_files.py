@@ -54,7 +54,7 @@ def read_export_folder(spark: SparkSession, folder: str, kind: str, **options) -
         records = lookup(records, names, ["file_stem"], "left", salt_by=["record_no"])
         subject = F.coalesce("subject_id", subject)
     return records.select(
-        F.xxhash64("path").alias("file_id"),
+        "file_id",
         F.lit(kind).alias("kind"),
         subject.alias("subject_id"),
         *("header", "record_no", "record", "fields"),
