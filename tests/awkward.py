@@ -428,6 +428,8 @@ def _answers(site, dice):
         )
         for _ in range(dice.choice([1, 1, 3])):
             site.record("answer", **values, stored_at=_some_time(dice))
+    for number, name in enumerate(["两边", "a,b", "line\nb", "never named"], 900):
+        site.record("answer", answer_id=str(number), author_name=name, body=f"I am {name}")
 
 
 def _comments(site, dice):

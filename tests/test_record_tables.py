@@ -160,3 +160,5 @@ def test_harvesting_one_run_opens_only_its_files(spark, site, tmp_path):
     assert_same_frames(one_run, expected.where("run_id = 5"))
     assert one_run.count() == 2
     assert harvest.harvest_feed_answers(spark, str(archive), run_ids=[404]).isEmpty()
+    with pytest.raises(FileExistsError, match="not an archive"):
+        crawl.archive_captures(spark, f"{tmp_path}/in", f"{tmp_path}/in")

@@ -8,7 +8,7 @@ from tests.awkward import awkward_site
 from tests.builders import BLOCKED, answer, at, card, comment, listing, page, page_url
 from tests.compare import assert_same_frames, assert_same_rows, rows_of, session_for_huge_tables
 from tests.expected import expected_rows
-from threadlake.plans import answer_reports, exchange, harvest, maintenance, streams
+from threadlake.plans import answer_reports, crawl, exchange, harvest, maintenance, streams
 from threadlake.sources import files, versions
 from threadlake.sources.harvest_outputs import FEED_ANSWERS
 from threadlake.sources.tables import read_table
@@ -108,6 +108,8 @@ def test_every_later_job_reads_the_rows_of_one_pass(spark, refetched, tmp_path,
         ),
     ):
         assert_same_frames(job(spark, resumed), job(spark, fresh))
+    frontier = crawl.refetch_worklist(spark, early, store=resumed)
+    assert_same_frames(frontier, crawl.refetch_worklist(spark, everything))
     watched = spark.sql("SELECT 1L AS search_id, '正文' AS keyword")
     watched.write.parquet(f"{resumed}/search_keywords.parquet")
     alerts = streams.stream_keyword_alerts(spark, resumed)
@@ -139,3 +141,9 @@ def test_a_stop_before_any_step_neither_loses_nor_repeats_rows(
         assert stored() == "1245"
     assert versions.published(spark, f"{tmp_path}/out/feed/pages") == [0, 1]
     assert spark.read.parquet(f"{tmp_path}/out/feed/pages/version=1").count() == 2
+
+
+def test_records_without_their_ledger_are_not_resumed(spark, refetched, tmp_path, only_feeds):
+    (tmp_path / "out/feed/answer_records.parquet/version=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not in its ledger"):
+        harvest.run_harvests(spark, refetched[0], f"{tmp_path}/out")

@@ -15,6 +15,7 @@ from threadlake.plans.current import (
     current_comments,
 )
 from threadlake.sources import files, run_ranges, versions
+from threadlake.sources.page_ledger import read_paging
 from threadlake.sources.scratch import Workspace, output_folder, stage, staging_scope
 from threadlake.sources.tables import read_captures, read_table, table_path
 
@@ -30,15 +31,19 @@ def request_urls(spark: SparkSession, folder: str, output: str | None = None) ->
     return versions.publish_and_read(wanted, output_folder(spark, output, "requests"))
 
 
-def refetch_worklist(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def refetch_worklist(
+    spark: SparkSession, folder: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """List where to resume each paged list that stopped before its end, and why it stopped.
 
     ``reason`` is ``no_next`` if the last page names no further one, ``loop`` if it names an
     earlier one, ``missing`` if that page was never fetched, and else the status of the latest
-    attempt at it.
+    attempt at it. With ``store``, the folder of one kind in an output of ``run_harvests``, the
+    lists are those that it holds, and no payload is read.
     """
     with staging_scope(spark):
-        stopped = cursors.unfinished_lists(_paging(spark, folder), _templates(spark, folder))
+        paging = _paging(spark, folder) if store is None else read_paging(spark, store)
+        stopped = cursors.unfinished_lists(paging, _templates(spark, folder))
         return versions.publish_and_read(stopped, output_folder(spark, output, "refetches"))
 
 
@@ -196,7 +201,10 @@ def archive_captures(
     """
     output = output_folder(spark, output, "archive")
     archive, fresh = table_path(output, "captures"), read_table(spark, folder, "captures")
-    if kinds := [name.removeprefix("kind=") for name in files.children(spark, archive)]:
+    names = files.children(spark, archive)
+    if not all(name.startswith("kind=") for name in names):
+        raise FileExistsError(f"{archive} is not an archive by kind and run")
+    if kinds := [name.removeprefix("kind=") for name in names]:
         fresh = fresh.join(read_captures(spark, output, *kinds, runs=fresh), "capture_id", "anti")
     run_ranges.append_by_run(
         pages.once_per_capture(fresh), archive, "kind", runs_per_folder=runs_per_folder

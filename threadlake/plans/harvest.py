@@ -263,7 +263,7 @@ def run_harvests(
         runs = runs.where(F.col("started_at") < F.lit(started_before).cast("timestamp_ntz"))
     ledgers = _take_in(folder, runs, output_folder(spark, output, "harvests"), output_format)
     counted = [ledger.pages().selectExpr("run_id", "0 AS rows") for ledger in ledgers.values()]
-    counted += [_stored(ledger).selectExpr("run_id", "1 AS rows") for ledger in ledgers.values()]
+    counted += [ledger.records().selectExpr("run_id", "1 AS rows") for ledger in ledgers.values()]
     written = reduce(DataFrame.union, counted).groupBy("run_id").agg(F.sum("rows").alias("rows"))
     status = (
         F.when(~F.col("kind").isin(*STORES), "skipped")
@@ -312,7 +312,7 @@ def resume_harvests_after_late_pages(
     for number, delivery in enumerate(deliveries or [folder], 1):
         captures = read_captures(spark, delivery) if isinstance(delivery, str) else delivery
         ledgers = _take_in(folder, runs, output, output_format, captures)
-        stored = {kind: _stored(ledger) for kind, ledger in ledgers.items()}
+        stored = {kind: ledgers[kind].records().select(*STORES[kind].columns) for kind in ledgers}
         snapshots.append(union_records(**stored).withColumn("delivery", F.lit(number)))
     return reduce(DataFrame.union, snapshots).selectExpr(
         *("delivery", "capture_id", "pos", "run_id", "source AS kind", "collection", "page_no"),
@@ -337,10 +337,6 @@ def _take_in(
     return dict(zip(STORES, run_together(spark, *steps)))
 
 
-def _stored(ledger: PageLedger) -> DataFrame:
-    return ledger.store.result(ledger.spark, ledger.output)
-
-
 def _runs(spark: SparkSession, folder: str, run_ids: Sequence[int] | None) -> DataFrame:
     runs = read_table(spark, folder, "crawl_runs")
     return runs if run_ids is None else runs.where(F.col("run_id").isin(list(run_ids)))

@@ -34,12 +34,11 @@ def take_delivery(
     ``captures`` may be only what has arrived since, or everything so far.
     """
     spark, captures = captures.sparkSession, captures.where(F.col("kind") == kind)
-    wanted = lookup(
-        captures.select("capture_id", "run_id"), requests, ["run_id"], salt_by=["capture_id"]
-    ).select("capture_id", "collection")
+    keys = captures.select("capture_id", "run_id")
+    wanted = lookup(keys, requests, ["run_id"], salt_by=["capture_id"]).drop("run_id")
     ledger = PageLedger(spark, store, output, _parse(captures, wanted, kind).schema)
     with staging_scope(spark) as space:
-        unseen = wanted.join(ledger.pages(), "capture_id", "anti").distinct()
+        unseen = wanted.join(ledger.pages_of(keys), "capture_id", "anti").distinct()
         unseen, count = space.stage_measured(unseen, F.count("*"))
         if count:
             ledger.enter(_parse(captures, unseen, kind))
@@ -84,8 +83,7 @@ def _place_pages(ledger: PageLedger, delivery: int, kind: str, templates: DataFr
     moves = ledger.moves(delivery)
     displaced = moves.where("had_place")
     if delivery and not displaced.isEmpty():
-        stored = ledger.store.read(ledger.spark, ledger.records_path)
-        outdated = stored.join(displaced, "capture_id", "semi")
+        outdated = ledger.records().join(displaced, "capture_id", "semi")
         live_rows.supersede(outdated, ledger.records_path, delivery)
     placed = moves.where("page_no IS NOT NULL").select("capture_id", "page_no")
     return known.join(placed, "capture_id")

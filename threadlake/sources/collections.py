@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from threadlake.sources.live_rows import read_live
 
-_SHARD = "shard"
+SHARD = "shard"
 _MAX_SHARD_DIGITS = 3
 
 
@@ -24,25 +24,32 @@ def append_collections(records: DataFrame, path: str, order: Sequence[str] = ())
 
     Within a file a collection is sorted by ``order``.
     """
+    append_shards(by_shard(records, order), path)
+
+
+def by_shard(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each record's shard, and arrange the records as they will be stored."""
     # Larger clusters write more shards. Readers try every length, so all can share one table.
     cores = records.sparkSession.sparkContext.defaultParallelism
     digits = min(max(math.ceil(math.log(cores, 16)), 1), _MAX_SHARD_DIGITS)
-    (
-        records.withColumn(_SHARD, F.expr(f"left(sha2(collection, 256), {digits})"))
+    return (
+        records.withColumn(SHARD, F.expr(f"left(sha2(collection, 256), {digits})"))
         # Unlike repartition, rebalance cuts the shard of a huge collection into several tasks.
-        .hint("rebalance", _SHARD)
-        .sortWithinPartitions(_SHARD, "collection", *order)
-        .write.mode("append")
-        .partitionBy(_SHARD)
-        .parquet(path)
+        .hint("rebalance", SHARD)
+        .sortWithinPartitions(SHARD, "collection", *order)
     )
 
 
+def append_shards(arranged: DataFrame, path: str) -> None:
+    """Write records that were arranged ``by_shard``."""
+    arranged.write.mode("append").partitionBy(SHARD).parquet(path)
+
+
 def read_collections(
     spark: SparkSession, path: str, schema: StructType, names: Iterable[str] | None = None
 ) -> DataFrame:
     """Read the named collections, or all, with a declared schema and no superseded rows."""
-    stored = StructType([*schema.fields, StructField(_SHARD, StringType())])
+    stored = StructType([*schema.fields, StructField(SHARD, StringType())])
     records = read_live(spark, path, stored)
     if names is not None:
         names = list(names)
@@ -51,5 +58,5 @@ def read_collections(
             for name in names
             for digits in range(1, _MAX_SHARD_DIGITS + 1)
         ]
-        records = records.where(F.col(_SHARD).isin(shards) & F.col("collection").isin(names))
+        records = records.where(F.col(SHARD).isin(shards) & F.col("collection").isin(names))
     return records.select(*schema.names)

@@ -7,6 +7,7 @@ and the empty string as ``""``, so every value is read back as it was written.
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,7 +19,7 @@ from threadlake.sources import files
 from threadlake.sources.live_rows import without_superseded
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_EXPORT = "export"
+EXPORT = "export"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # File systems allow 255 bytes per name, and a character takes up to four.
 _LONGEST_NAME, _LONGEST_STEM = 60, 52
@@ -65,12 +66,24 @@ def append_csv(rows: DataFrame, folder: str, name: str) -> str:
 
 def append_csv_per_collection(records: DataFrame, path: str) -> None:
     """Add each record to ``<path>/export=<collection>.csv``."""
-    _writer(_by_export(records, prefix="")).partitionBy(_EXPORT).mode("append").csv(path)
+    append_exports(by_export(records), path)
+
+
+def by_export(records: DataFrame, order: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """Add the name of each record's export, and arrange the records as they will be stored."""
+    named = records.withColumn(EXPORT, _folder_name(F.concat(F.lit(prefix), "collection")))
+    return named.hint("rebalance", EXPORT).sortWithinPartitions(EXPORT, *order)
+
+
+def append_exports(arranged: DataFrame, path: str) -> None:
+    """Write records that were arranged ``by_export``."""
+    _writer(arranged).partitionBy(EXPORT).mode("append").csv(path)
 
 
 def overwrite_csv_per_collection(records: DataFrame, path: str, prefix: str = "") -> None:
     """Replace the exports in ``path`` by one ``export=<prefix><collection>.csv`` per collection."""
-    _replace(records.sparkSession, _writer(_by_export(records, prefix)).partitionBy(_EXPORT), path)
+    writer = _writer(by_export(records, prefix=prefix))
+    _replace(records.sparkSession, writer.partitionBy(EXPORT), path)
 
 
 def export_period(records: DataFrame, folder: str, period: str) -> DataFrame:
@@ -126,11 +139,6 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def _by_export(records: DataFrame, prefix: str) -> DataFrame:
-    named = records.withColumn(_EXPORT, _folder_name(F.concat(F.lit(prefix), "collection")))
-    return named.hint("rebalance", _EXPORT)
-
-
 def _folder_name(name: Column) -> Column:
     """Name an export. Spark escapes ``/``, ``%`` and the like.
 
@@ -148,7 +156,7 @@ def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     Spark's overwrite mode deletes first, so a failed job or a mistyped path would lose data.
     """
     for name in files.children(spark, path):
-        if not (name.startswith(("part-", f"{_EXPORT}=")) and name.endswith(".csv")):
+        if not (name.startswith(("part-", f"{EXPORT}=")) and name.endswith(".csv")):
             raise FileExistsError(f"{path} holds {name!r}, so it is not an export to replace")
     folder, export = posixpath.split(path.rstrip("/"))
     draft, retired = (

@@ -15,7 +15,12 @@ from pyspark.sql.types import StructType
 from threadlake.sources import collections, csv_exports, files, row_ids, tables
 from threadlake.sources.scratch import staging_scope
 
-FORMATS = ("table", "csv")
+# How each format arranges records, the column that names their folder, and how they are written.
+_LAYOUTS = {
+    "table": (collections.by_shard, collections.SHARD, collections.append_shards),
+    "csv": (csv_exports.by_export, csv_exports.EXPORT, csv_exports.append_exports),
+}
+FORMATS = tuple(_LAYOUTS)
 
 # The type of every record column that is not text.
 _TYPES = {
@@ -81,25 +86,24 @@ class RecordStore:
             highest = self.read(spark, table).agg(F.max("record_id")).first()[0]
             return 0 if highest is None else highest + 1
 
-        stamped = records.withColumn("stored_at", F.col("fetched_at"))
+        arrange, folder, write = _LAYOUTS[self.output_format]
+        rows = records.withColumn("stored_at", F.col("fetched_at")).select(*self._names()[:-1])
+        order = [name for name in ("capture_id", "pos", "legacy_id") if name in self.columns]
         claim = partial(row_ids.claim_ids, spark, table, first_free=first_free)
         with staging_scope(spark) as space:
-            rows, ids = row_ids.number_rows(space.stage(stamped.select(*self._names()[:-1])), claim)
-            if self.output_format == "csv":
-                csv_exports.append_csv_per_collection(rows, path)
-            else:
-                collections.append_collections(rows, path, ["record_id"])
+            numbered, ids = row_ids.number_rows(space.stage(arrange(rows, order)), claim)
+            write(numbered.sortWithinPartitions(folder, "record_id"), path)
         return ids
 
+    def schema(self) -> StructType:
+        """Return the stored columns with their types."""
+        return StructType.fromDDL(", ".join(f"{n} {column_type(n)}" for n in self._names()))
+
     def read(self, spark: SparkSession, path: str, names: Iterable[str] | None = None) -> DataFrame:
-        """Read some collections, or all, with their declared types. A new store has none."""
-        types = (f"{name} {column_type(name)}" for name in self._names())
-        schema = StructType.fromDDL(", ".join(types))
-        if not files.exists(spark, path):
-            return spark.read.schema(schema).parquet()
+        """Read the named collections, or all, with their declared types."""
         if self.output_format == "table":
-            return collections.read_collections(spark, path, schema, names)
-        records = csv_exports.read_csv(spark, path, schema)
+            return collections.read_collections(spark, path, self.schema(), names)
+        records = csv_exports.read_csv(spark, path, self.schema())
         return records if names is None else records.where(F.col("collection").isin(list(names)))
 
     def result(self, spark: SparkSession, output: str) -> DataFrame:

@@ -20,6 +20,16 @@ from threadlake.sources import run_ranges, versions
 from threadlake.sources.harvest_outputs import RecordStore
 
 _MOVES = "run_id BIGINT, capture_id BIGINT, page_no INT, had_place BOOLEAN, delivery INT"
+_PAGING = """
+    capture_id BIGINT, run_id BIGINT, kind STRING, subject_id STRING, url STRING,
+    fetched_at TIMESTAMP_NTZ, status STRING, usable BOOLEAN, item_count INT, is_end BOOLEAN,
+    next_url STRING, totals BIGINT"""
+
+
+def read_paging(spark: SparkSession, output: str) -> DataFrame:
+    """Read the status and paging of the JSON pages in a ledger, without their items."""
+    table = f"{output}/pages"
+    return versions.read_versions(spark, table, versions.published(spark, table), _PAGING)
 
 
 @dataclass(frozen=True)
@@ -31,11 +41,21 @@ class PageLedger:
     output: str
     schema: StructType
 
+    def __post_init__(self):
+        if len(versions.published(self.spark, self.records_path)) > len(self._deliveries("pages")):
+            raise ValueError(f"{self.output} has records whose pages are not in its ledger")
+
     @property
     def records_path(self) -> str:
         """Where the records lie."""
         return self.store.path_in(self.output)
 
+    def records(self) -> DataFrame:
+        """Read the records of all finished deliveries, as any later job does."""
+        if versions.published(self.spark, self.records_path):
+            return self.store.read(self.spark, self.records_path)
+        return versions.read_versions(self.spark, self.records_path, [], self.store.schema())
+
     def enter(self, parsed: DataFrame) -> None:
         """Store the parsed pages of a new delivery."""
         with versions.draft(self.spark, f"{self.output}/pages") as draft:
@@ -51,23 +71,13 @@ class PageLedger:
         numbers = self._deliveries("pages") if delivery is None else [delivery]
         return versions.read_versions(self.spark, f"{self.output}/pages", numbers, self.schema)
 
+    def pages_of(self, runs: DataFrame) -> DataFrame:
+        """Read all pages of some runs, and few others."""
+        return self._by_run(len(self._deliveries("pages")), runs)[0]
+
     def history(self, delivery: int, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Read the pages before a delivery, and the ``page_no`` of those that then had one.
-
-        Only the folders that can hold the given ``runs`` are opened.
-        """
-        earlier = [
-            versions.version_path(f"{self.output}/{table}", number)
-            for table in ("pages", "walks")
-            for number in range(delivery)
-        ]
-        folders, in_span = run_ranges.holding(run_ranges.range_folders(self.spark, earlier), runs)
-        pages, moves = (
-            self.spark.read.schema(schema)
-            .parquet(*(f for f in folders if f.startswith(f"{self.output}/{table}/")))
-            .where(in_span)
-            for table, schema in (("pages", self.schema), ("walks", _MOVES))
-        )
+        """Read some runs' pages before a delivery, and the ``page_no`` of those that had one."""
+        pages, moves = self._by_run(delivery, runs)
         places = moves.groupBy("run_id", "capture_id").agg(F.max_by("page_no", "delivery"))
         return pages, places.toDF("run_id", "capture_id", "page_no").where("page_no IS NOT NULL")
 
@@ -82,5 +92,17 @@ class PageLedger:
         with versions.draft(self.spark, f"{self.output}/walks", delivery) as draft:
             run_ranges.append_by_run(moves.withColumn("delivery", F.lit(delivery)), draft)
 
+    def _by_run(self, deliveries: int, runs: DataFrame) -> list[DataFrame]:
+        """Read the first deliveries' pages and moves from the folders that can hold ``runs``."""
+        schemas = {f"{self.output}/pages": self.schema, f"{self.output}/walks": _MOVES}
+        parents = [versions.version_path(table, n) for table in schemas for n in range(deliveries)]
+        folders, in_span = run_ranges.holding(run_ranges.range_folders(self.spark, parents), runs)
+        return [
+            self.spark.read.schema(schema)
+            .parquet(*(folder for folder in folders if folder.startswith(table)))
+            .where(in_span)
+            for table, schema in schemas.items()
+        ]
+
     def _deliveries(self, table: str) -> list[int]:
         return versions.published(self.spark, f"{self.output}/{table}")

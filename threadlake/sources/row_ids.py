@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.operators.skew import lookup
 from threadlake.sources import files
+from threadlake.sources.sizes import fits_broadcast
 
 _COUNTER = "_next_id"
 
 
 def number_rows(staged: DataFrame, claim: Callable[[int], range]) -> tuple[DataFrame, range]:
-    """Add a ``record_id`` to a staged table, from the ids that ``claim`` gives for its size."""
+    """Add a ``record_id`` to a staged table, from the ids that ``claim`` gives for its size.
+
+    Ids follow the order of the rows, and rows that lay together stay together.
+    """
     placed = staged.selectExpr("*", "_metadata.file_name AS _part", "_metadata.row_index AS _place")
     # One count per file, of which Spark's driver holds the list in any case.
     counts = placed.groupBy("_part").count().toArrow()
     ids = claim(pc.sum(counts["count"]).as_py() or 0)
     starts = staged.sparkSession.createDataFrame(first_ids(counts, ids.start))
     joined = lookup(placed, starts.drop("count"), ["_part"], salt_by=["_place"], key_counts=starts)
-    return joined.selectExpr(*staged.columns, "_first + _place AS record_id"), ids
+    numbered = joined.selectExpr(*staged.columns, "_first + _place AS record_id")
+    return numbered if fits_broadcast(starts) else numbered.repartitionByRange("record_id"), ids
 
 
 def first_ids(counts: pa.Table, start: int) -> pa.Table:

@@ -11,6 +11,7 @@ from threadlake.operators import cards, pages
 from threadlake.operators.keywords import match_keywords
 from threadlake.operators.records import BOOKKEEPING
 from threadlake.sources.change_log import ChangeLog
+from threadlake.sources.scratch import staging_scope
 from threadlake.streaming.copies import drop_copies
 from threadlake.streaming.sinks import log_batch, merge_into
 
@@ -84,8 +85,9 @@ def raise_keyword_alerts(records: DataFrame, output: str, keywords: DataFrame) -
 
     def note(batch: DataFrame, batch_id: int) -> None:
         first = F.struct(*BOOKKEEPING, "question_id").alias("first")
-        mentions = match_keywords(batch, keywords, texts).select("keyword", "answer_id", first)
-        log_batch(alert_table(output), mentions, batch_id)
+        with staging_scope(batch.sparkSession):
+            mentions = match_keywords(batch, keywords, texts).select("keyword", "answer_id", first)
+            log_batch(alert_table(output), mentions, batch_id)
 
     answers = records.where("answer_id IS NOT NULL")
     answers = answers.select("answer_id", "question_id", *BOOKKEEPING, *texts)
