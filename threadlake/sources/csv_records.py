@@ -57,7 +57,8 @@ def read_records(
 
     pieces = (
         settled.withColumn("pieces", F.regexp_extract_all(_closed("quoted"), F.lit(RECORD), 0))
-        .selectExpr("* EXCEPT (text, pieces)", "size(pieces) AS count", "posexplode_outer(pieces)")
+        .withColumn("count", F.size("pieces"))
+        .selectExpr("* EXCEPT (text, pieces)", "posexplode_outer(pieces)")
         .withColumns(
             {
                 "continues": F.expr("quoted AND pos = 0"),
