@@ -58,7 +58,8 @@ def test_decoding_marks_unknown_ids_and_needs_no_shuffle(spark, ranks, encode):
 
 
 def test_an_empty_table_gives_no_rows(spark, ranks):
-    assert jobs.encode_and_decode(documents(spark, []), ranks).collect() == []
+    encoded = bpe.encode_documents(documents(spark, []), ranks)
+    assert jobs.decode_and_digest(encoded, ranks).collect() == []
 
 
 def test_a_vocabulary_must_cover_every_byte(tmp_path):

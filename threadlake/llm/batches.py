@@ -3,7 +3,9 @@
 A ragged array is a pair of ``values`` and ``bounds``: row i is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 
 def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
@@ -25,8 +27,14 @@ def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
     """
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // chunk_bytes
     yield from pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)])
-    # Workers outlive their tasks, and Arrow would keep its working memory in each of them.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and each would otherwise keep it."""
     pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def map_chunks(

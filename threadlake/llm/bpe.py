@@ -23,6 +23,7 @@ from threadlake.llm.batches import (
     cut_lists,
     flat_bytes,
     map_chunks,
+    release_memory,
     row_sums,
 )
 from threadlake.llm.pretokens import split_pre_tokens
@@ -131,8 +132,11 @@ def _most_frequent(lexicon: DataFrame, limit: int) -> pa.Table:
 
 def _frequency_ranks(words: Words, frequent: pa.Table) -> np.ndarray:
     """Join positions to the frequent words: the word's place from 1, or 0 for a rare word."""
-    places = pc.index_in(words.distinct, value_set=frequent["word"])
-    return (places.fill_null(-1).to_numpy() + 1)[words.slots]
+    # The chunk's words are the fewer, so they make the hash table. The last slot takes the misses.
+    slots = pc.index_in(frequent["word"], value_set=words.distinct).fill_null(-1).to_numpy()
+    ranks = np.zeros(len(words.distinct) + 1, np.int32)
+    ranks[slots] = np.arange(1, len(slots) + 1)
+    return ranks[words.slots]
 
 
 def _rare_positions(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -146,7 +150,7 @@ def _rare_positions(texts: DataFrame, frequent: Broadcast) -> DataFrame:
         return [*owners.columns, rare - words.bounds[rows], words.distinct.take(words.slots[rare])]
 
     schema = "doc_id BIGINT, text_hash BIGINT, position INT, word BINARY"
-    return map_chunks(texts, explode, schema, chunk_bytes=2**22)
+    return map_chunks(texts, explode, schema, chunk_bytes=2**21)
 
 
 def _drafts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -158,7 +162,7 @@ def _drafts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
         return [chunk["doc_id"], chunk["text_hash"], cut_bytes(data, bounds[words.bounds])]
 
     schema = "doc_id BIGINT, text_hash BIGINT, draft BINARY"
-    return map_chunks(texts, draft, schema, chunk_bytes=2**22)
+    return map_chunks(texts, draft, schema, chunk_bytes=2**21)
 
 
 def _reassemble(drafts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -244,4 +248,4 @@ def _held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
     yield from held
     held.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadlake.llm import shingles
-from threadlake.llm.batches import CHUNK_BYTES, map_chunks, scramble
+from threadlake.llm.batches import CHUNK_BYTES, map_chunks, release_memory, scramble
 from threadlake.operators.graphs import connected_components
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import Workspace
@@ -332,6 +332,6 @@ def _per_row(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], schema:
                 if size > CHUNK_BYTES or place == len(batch) - 1:
                     yield pa.concat_batches(ready)
                     ready, size = [], 0
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return rows.mapInArrow(apply, declared)

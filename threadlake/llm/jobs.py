@@ -28,8 +28,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document; report its token count and digests of both results."""
-    documents = read_corpus_table(spark, folder, "documents")
-    return encode_and_decode(documents, load_ranks(rank_file)).drop("packed_ids")
+    documents, ranks = read_corpus_table(spark, folder, "documents"), load_ranks(rank_file)
+    return decode_and_digest(bpe.encode_documents(documents, ranks), ranks).drop("packed_ids")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:
@@ -267,9 +267,9 @@ def rotating_weights(documents: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
-def encode_and_decode(documents: DataFrame, ranks: Ranks) -> DataFrame:
+def decode_and_digest(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Return each document's packed ids, with digests of them and of the text they decode to."""
-    return bpe.decode_documents(bpe.encode_documents(documents, ranks), ranks).selectExpr(
+    return bpe.decode_documents(encoded, ranks).selectExpr(
         "doc_id",
         "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",

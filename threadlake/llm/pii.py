@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from threadlake.llm.batches import release_memory
 from threadlake.llm.disguises import SUSPECT, normalise
 
 KINDS = ("email", "ip", "card", "phone")
@@ -89,6 +90,7 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     """Yield the rows that can hold an identifier; one native scan rules out all the others."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, SUSPECT)).to_pylist():
         yield row, texts[row].as_py()
+    release_memory()
 
 
 def _tagged(text: str, spans: list[Span]) -> str:
