@@ -8,7 +8,7 @@ Every stage works on whole texts, accepts a null in any column and turns no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import jobs, minhash, mixing, pii, quality
+from threadlake.llm import bpe, jobs, minhash, mixing, pii, quality
 from threadlake.llm.tables import prepare_session, read_corpus_table
 from threadlake.llm.vocabulary import load_ranks
 from threadlake.sources.scratch import Workspace, stage
@@ -58,7 +58,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     not. A null text is the empty text.
     """
     prepare_session(spark)
-    return jobs.encode_and_decode(docs, load_ranks())
+    ranks = load_ranks()
+    # In one plan the two steps would need two Python workers per core, which outlive the stage.
+    return jobs.decode_and_digest(stage(bpe.encode_documents(docs, ranks)), ranks)
 
 
 STAGES = [
