@@ -9,7 +9,7 @@ All of it runs in the JVM.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlake.settings import group_rows
+from threadlake.settings import group_rows, shuffle_partitions
 from threadlake.sources.scratch import Workspace, stage
 
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -50,8 +50,9 @@ def keep_bitmaps(
     if keep not in ("largest", "smallest"):
         raise ValueError(f"keep must be 'largest' or 'smallest', got {keep!r}")
     with Workspace(documents.sparkSession) as space:
-        occurrences = space.stage(_hashed_lines(documents, min_length))
-        hot = space.stage(_hot_lines(occurrences, keep))
+        hashed = _hashed_lines(documents, min_length)
+        occurrences, total = space.stage_measured(hashed, F.count("*"))
+        hot = space.stage(_hot_lines(occurrences, total, keep))
         return stage(_compress(_repeats(occurrences, hot, min_documents, keep)))
 
 
@@ -108,13 +109,14 @@ def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _hot_lines(occurrences: DataFrame, keep: str) -> DataFrame:
-    """Describe the lines whose run is too long for one task: its ``slices``, head and documents.
+def _hot_lines(occurrences: DataFrame, total: int, keep: str) -> DataFrame:
+    """Describe the lines whose run exceeds a task's share: its ``slices``, head and documents.
 
     A sample picks these lines, which only decides how the work is shared. What is said about them
     comes from all their occurrences.
     """
-    limit = group_rows(occurrences.sparkSession)
+    spark = occurrences.sparkSession
+    limit = min(group_rows(spark), total // shuffle_partitions(spark) + 1)
     share = min(_DRAWS_PER_SLICE / limit, 1.0)
     hot = (
         occurrences.sample(share, seed=0)
