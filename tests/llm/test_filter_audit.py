@@ -65,7 +65,7 @@ def test_the_audit_equals_running_each_order(any_spark, orders):
         population, failing, labelled, orders or list(permutations(failing))
     )
     assert_same_rows(rows_of(audit), expected, audit.columns)
-    assert not re.search("Cartesian|NestedLoop", plan_of(audit))
+    assert not re.search(r"Cartesian|NestedLoop|hashpartitioning\(doc_id#\d+L, \D", plan_of(audit))
 
 
 def test_each_filter_leaves_its_own_table(spark, tmp_path):

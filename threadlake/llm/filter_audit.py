@@ -95,7 +95,8 @@ def audit_orders(
     tables = [_ids(failing[name]) for name in names]
     members = _ids(population, "part")
     cohorts = [members, *(members.join(_ids(ids), "doc_id", "semi") for ids in labelled.values())]
-    counts = _count_moves(_tagged(cohorts, "cohort", range(len(cohorts))), tables, sorted(moves))
+    members = stage(_tagged(cohorts, "cohort", range(len(cohorts))))
+    counts = _count_moves(members, tables, sorted(moves))
 
     per_filter = Window.partitionBy("part", "bit")
     removed_last = F.expr(f"IF(prefix + bit = {everything}, removed, NULL)")
@@ -138,11 +139,12 @@ def _count_moves(
 ) -> DataFrame:
     """Return ``(part, cohort, prefix, bit, measure, count)``. A move adds a bit to a prefix."""
     bits = [1 << place for place in range(len(tables))]
-    failures = _tagged(tables, "failed_bit", bits).withColumnRenamed("doc_id", "failed_id")
+    failures = _tagged(tables, "failed_bit", bits).toDF("failed_id", "failed_bit")
     # Hash joins leave the stream of pairs unsorted; only the id tables are held, a partition each.
     failures = failures.hint("shuffle_hash")
     is_listed = F.col("doc_id") == F.col("failed_id")
-    fails_next = is_listed & F.expr("bit = failed_bit")
+    # As an equality, the bit would become a join key, and the pairs would be shuffled by it.
+    fails_next = is_listed & F.expr("bit & failed_bit <> 0")
     each_move = F.expr(f"inline(array({', '.join(f'({p}L, {b}L)' for p, b in moves)}))")
     each_move = each_move.alias("prefix", "bit")
 
