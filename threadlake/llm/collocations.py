@@ -18,11 +18,13 @@ from pyspark.sql.types import LongType
 from threadlake.llm.phrase_counts import count_phrases
 from threadlake.llm.tables import lowest_tickets, text_or_empty
 from threadlake.operators.records import first_per_group
+from threadlake.operators.skew import lookup
 from threadlake.settings import group_rows, shuffle_partitions
 from threadlake.sources.scratch import Workspace, stage
 
 # These bound the fences that every task is sent. With more phrases, slices grow longer instead.
 _MAX_FENCES, _FENCE_LENGTH = 2**16, 64
+_BANDS_PER_DOUBLING = 16
 
 
 def collocations(
@@ -62,7 +64,7 @@ def collocations(
         both = left.toDF("key", "left").join(right.toDF("key", "right").hint("merge"), "key")
         absorbed = f"100 * greatest(left.extension, right.extension) >= {absorb_percent} * left.a"
         scored = _score(both.where(f"({absorbed}) IS NOT TRUE"))
-        return stage(scored if top is None else _best(scored, top))
+        return stage(scored if top is None else _best(space.stage(scored), top))
 
 
 def _in_lockstep(counts: DataFrame, total: int, max_words: int) -> DataFrame:
@@ -140,9 +142,20 @@ def _score(phrases: DataFrame) -> DataFrame:
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
-    """Rank each language's phrases in heats first, so that only their winners meet in one task."""
+    """Rank each language's ``top`` phrases, letting few others into the task that does so.
+
+    Counts per band of scores show which bands can reach the top. Since any number of phrases may
+    tie, those then run in heats, and only the winners meet.
+    """
+    banded = scored.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    down_to_here = Window.partitionBy("lang").orderBy(F.desc("band"))
+    bands = banded.groupBy("lang", "band").count()
+    bands = bands.withColumn("better", F.sum("count").over(down_to_here) - F.col("count"))
+    bands = stage(bands.where(F.col("better") < top))
+    hopeful = lookup(banded, bands, ["lang", "band"], salt_by=["phrase"], key_counts=bands)
+
     order = [F.desc("score"), F.desc("a"), "phrase"]
     heat = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
-    finalists = first_per_group(scored.withColumn("heat", heat), ["lang", "heat"], order, top)
+    finalists = first_per_group(hopeful.withColumn("heat", heat), ["lang", "heat"], order, top)
     ranked = first_per_group(finalists, ["lang"], order, top)
     return ranked.selectExpr("lang", "bigint(place) AS rank", *scored.columns[1:])
