@@ -41,7 +41,7 @@ def count_phrases(
     max_words: int,
     min_count: int,
     shard_bytes: int = 2**22,
-    max_fan_out: int = 2048,
+    max_fan_out: int = 2**14,
 ) -> DataFrame:
     """Return ``(key, count)`` for the phrases of ``texts(group, text)`` that are frequent enough.
 
