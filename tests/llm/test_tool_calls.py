@@ -1,11 +1,14 @@
 """All conversations, calls and results here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
+from tests.brute_force.tables import grouped
 from tests.compare import rows_of
-from tests.llm.helpers import frame
+from tests.llm.helpers import frame, stored_rows
+from threadlake.llm import jobs
 from threadlake.llm.json_values import canonical, check_schema, parse_strictly, violations
 from threadlake.llm.tool_calls import format_chats, link_tool_calls
 
@@ -113,7 +116,7 @@ def test_conversations_become_canonical_json_in_bounded_parts(any_spark):
     linked = link_tool_calls(
         frame(any_spark, calls, CALLS), frame(any_spark, results, RESULTS), SCHEMAS
     )
-    chats = format_chats(frame(any_spark, turns, TURNS, "message", "part"), linked, 1000)
+    chats = format_chats(frame(any_spark, turns, TURNS, "message", "part"), linked, part_bytes=1000)
     chats = sorted(rows_of(chats), key=lambda row: row["part"])
 
     (first,) = (row for row in chats if row["conv_id"] == 1)
@@ -134,6 +137,85 @@ def test_conversations_become_canonical_json_in_bounded_parts(any_spark):
     assert sum(row["n_messages"] for row in chats if row["conv_id"] is None) == 2
 
 
+def test_a_call_stays_with_its_result_and_a_huge_row_is_refused(spark):
+    turns = frame(spark, [(1, turn, "assistant", "x") for turn in range(6)], TURNS)
+    calls = [(1, turn, str(turn), "noop", json.dumps("a" * 700), None) for turn in range(6)]
+    results = [(1, str(turn), "b" * 700) for turn in range(6)]
+    linked = link_tool_calls(frame(spark, calls, CALLS), frame(spark, results, RESULTS), SCHEMAS)
+    (whole,) = rows_of(format_chats(turns, linked))
+    parts = rows_of(format_chats(turns, linked, part_bytes=500, max_bytes=2000).orderBy("part"))
+    parts = [json.loads(row["chat"])["messages"] for row in parts]
+    assert [[m["role"] for m in part] for part in parts] == [["assistant", "assistant", "tool"]] * 6
+    assert sum(parts, []) == json.loads(whole["chat"])["messages"]
+    with pytest.raises(ValueError, match="conversation 1 .* set part_bytes"):
+        format_chats(turns, linked, max_bytes=2000)
+
+
+def plain_chat(turns, calls, results):
+    """Link and order one conversation's calls by recursion; return its messages and problems."""
+    by_id, problems, messages = {call[2]: call for call in calls}, set(), []
+
+    def place(turn):
+        return -1 if turn is None else turn
+
+    def step(call, path=()):
+        needs = [by_id[n] for n in call[5] if n in by_id and by_id[n][1] == call[1]]
+        if call in path:
+            return float("inf")
+        return max((step(other, (*path, call)) + 1 for other in needs), default=0)
+
+    for turn in sorted({row["turn"] for row in turns}, key=place):
+        said = {(row["role"], row["text"]) for row in turns if row["turn"] == turn}
+        messages.append([{"role": role, "content": text} for role, text in said])
+        for call in sorted((c for c in calls if c[1] == turn), key=lambda c: (step(c), c[2])):
+            _, _, call_id, tool, text, needs = call
+            arguments = text if text == "{" else json.loads(text)
+            request = {"id": call_id, "name": tool, "arguments": arguments}
+            messages.append([{"role": "assistant", "tool_calls": [request]}])
+            if call_id in results:
+                messages.append([dict(role="tool", tool_call_id=call_id, content=results[call_id])])
+            findings = {
+                "no_result": call_id not in results,
+                "unknown_tool": tool not in SCHEMAS,
+                "malformed_arguments": text == "{",
+                "invalid_arguments": tool == "weather" and text == "{}",
+                "circular_dependency": step(call) == float("inf"),
+                "unmet_dependency": any(
+                    n not in by_id or place(by_id[n][1]) > place(turn) for n in needs
+                ),
+            }
+            problems |= {name for name, holds in findings.items() if holds}
+    for call_id in sorted(results.keys() - by_id.keys()):
+        messages.append([dict(role="tool", tool_call_id=call_id, content=results[call_id])])
+        problems.add("no_call")
+    return messages, sorted(problems)
+
+
+def test_the_job_equals_a_plain_linker(spark, sample_tables):
+    chance, calls, results, expected = random.Random(0), [], [], {}
+    for conv_id, turns in grouped(stored_rows(sample_tables, "conversations"), "conv_id").items():
+        own = [
+            (
+                *(conv_id, chance.choice(turns[:2])["turn"], call_id),
+                chance.choice(["weather", "noop", "noop", "other"]),
+                chance.choice(['{"city": "Oslo"}'] * 6 + ["{}", "{"]),
+                chance.sample("abcde", chance.choice([0, 0, 1, 2])),
+            )
+            for call_id in chance.sample("abcde", chance.randrange(6))
+        ]
+        answers = {call_id: f"result {call_id}" for call_id in "abcde" if chance.random() < 0.8}
+        calls, results = calls + own, results + [(conv_id, *pair) for pair in answers.items()]
+        expected[conv_id] = plain_chat(turns, own, answers)
+    given = frame(spark, calls, CALLS), frame(spark, results, RESULTS)
+    for row in rows_of(jobs.chats_with_tool_calls(spark, sample_tables, SCHEMAS, *given)):
+        groups, problems = expected.pop(row["conv_id"])
+        messages = iter(json.loads(row["chat"])["messages"])
+        for group in groups:
+            assert {canonical(next(messages)) for _ in group} == set(map(canonical, group))
+        assert (row["problems"], row["n_messages"]) == (problems, sum(map(len, groups)))
+    assert not expected
+
+
 def test_empty_tables_give_no_chats(spark):
     linked = link_tool_calls(frame(spark, [], CALLS), frame(spark, [], RESULTS), SCHEMAS)
     assert format_chats(frame(spark, [], TURNS), linked).collect() == []

@@ -84,13 +84,19 @@ def link_tool_calls(
         )
 
 
-def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -> DataFrame:
+def format_chats(
+    turns: DataFrame, linked: DataFrame, part_bytes: int | None = None, max_bytes: int = 2**28
+) -> DataFrame:
     """Write ``turns(conv_id, turn, role, text)`` and their ``link_tool_calls`` as canonical JSON.
 
-    Returns ``(conv_id, part, n_messages, n_calls, problems, chat)``, where ``chat`` is
-    ``{"messages":[...]}``. Each turn is followed by its calls, by step and then id, and each call
-    by its result. Results without a call come last. So that no row is unbounded, a conversation is
-    continued in a further ``part`` after every ``part_bytes`` of messages; messages stay whole.
+    Returns one row per conversation: ``(conv_id, n_messages, n_calls, problems, chat)``, where
+    ``chat`` is ``{"messages":[...]}``. Each turn is followed by its calls, by step and then id, and
+    each call by its result. Results without a call come last.
+
+    A row has to fit one task, so sizes are added up first, and one above ``max_bytes`` raises a
+    ``ValueError`` that names its conversation. The way out is ``part_bytes``: a conversation then
+    goes on in a later ``part`` after about that many. It is only ever cut between turns, so a call
+    always stays with its turn and its result.
 
     Repeated turns count once, and different ones with the same number are all kept, in a fixed
     order. A null turn comes first, a null role or text is written as null, and a null ``conv_id``
@@ -105,7 +111,7 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -
     def message(fields: str) -> str:
         return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false')) AS message"
 
-    said = turns.selectExpr("conv_id", "turn", message("'role', role, 'content', text")).distinct()
+    said = turns.selectExpr("conv_id", "turn", message("'role', role, 'content', text"))
     linked = linked.fillna(2**31 - 1, ["step"])
     linked = linked.withColumn("orphan", F.array_contains("problems", "no_call"))
     place = "conv_id", "orphan", "turn", "step", "call_id"
@@ -122,23 +128,41 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_bytes: int = 2**22) -
     )
     messages = said.unionByName(called.union(answered), allowMissingColumns=True).select(
         F.struct("conv_id").alias("conversation"),
-        F.expr("struct(orphan IS TRUE, turn, step, call_id, answers, xxhash64(message)) AS place"),
-        F.expr("answers IS FALSE AS is_call"),
+        F.expr("struct(orphan IS TRUE, turn, IF(orphan, call_id, NULL)) AS turn"),
+        F.expr("struct(step, call_id, answers, xxhash64(message)) AS place"),
         "problems",
-        serialise(F.make_valid_utf8("message")).alias("message"),
+        F.make_valid_utf8("message").alias("message"),
     )
-    with Workspace(turns.sparkSession) as space:
-        before = sum_before("octet_length(message)")
-        placed = in_order(space.stage(messages), ["conversation"], ["place"], before=before)
-        ordered = F.sort_array(F.collect_list(F.struct("before", "message")))
-        listed = F.array_join(ordered["message"], ",")
-        parts = placed.groupBy("conversation", F.expr(f"before DIV {part_bytes} AS part")).agg(
-            F.count("*").alias("n_messages"),
-            F.count_if("is_call").alias("n_calls"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-            F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("chat"),
+    size, row = F.sum(F.octet_length("message")).alias("size"), ["conversation"]
+    if part_bytes is None:
+        sizes = messages.groupBy(*row).agg(size)
+    else:
+        turn = [*row, "turn"]
+        sizes = stage(messages.groupBy(*turn).agg(size, F.count("*").alias("count")))
+        sizes = in_order(sizes, row, ["turn"], before=sum_before("size"))
+        sizes = stage(sizes.selectExpr("*", f"before DIV {part_bytes} AS part"))
+        row = [*row, "part"]
+        messages = lookup(messages, sizes, turn, salt_by=["place"], key_counts=sizes)
+        sizes = sizes.groupBy(*row).agg(F.sum("size").alias("size"))
+    if huge := sizes.where(F.col("size") > max_bytes).first():
+        raise ValueError(
+            f"conversation {huge.conversation.conv_id} would make a row of {huge.size} bytes; "
+            "set part_bytes to continue it in parts, or raise max_bytes"
         )
-        return stage(parts.select("conversation.conv_id", *parts.columns[1:]))
+
+    entry = F.struct("turn", "place", "message")
+    chats = messages.withColumn("message", serialise("message")).groupBy(*row)
+    return chats.agg(
+        F.sort_array(F.collect_set(entry)).alias("entries"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+    ).selectExpr(
+        "conversation.conv_id",
+        *row[1:],
+        "bigint(size(entries)) AS n_messages",
+        "bigint(size(filter(entries, entry -> NOT entry.place.answers))) AS n_calls",
+        "problems",
+        """'{"messages":[' || array_join(entries.message, ',') || ']}' AS chat""",
+    )
 
 
 def topological_steps(edges: list[tuple[str, str]]) -> dict[str, int]:
