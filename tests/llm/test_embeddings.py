@@ -7,7 +7,7 @@ import pytest
 from tests.compare import session_for_huge_tables
 from tests.llm.helpers import components, frame, stored_rows
 from threadlake.llm import jobs
-from threadlake.llm.embedding_dedup import near_duplicate_vectors
+from threadlake.llm.embedding_dedup import near_duplicate_vectors, principal_axes
 from threadlake.llm.kdtree import KdTree
 from threadlake.llm.neighbours import chi_square_quantile, nearest_neighbours
 
@@ -133,6 +133,29 @@ def test_links_across_the_borders_of_cells_are_counted_once(spark):
     assert sorted(result.collect()) == groups_by_all_pairs(rows)
 
 
+def wide_vectors(dims, count):
+    """Near copies around a few centres, which vary along little more than twelve directions."""
+    random = np.random.default_rng(dims)
+    centres = random.normal(size=(9, 12))[random.integers(9, size=count)]
+    hidden = centres + random.normal(size=(count, 12)) * 0.15
+    return hidden @ random.normal(size=(12, dims)) + random.normal(size=(count, dims)) * 0.1
+
+
+def test_the_leading_axes_of_wide_vectors_hold_nearly_all_their_variance():
+    vectors = wide_vectors(3072, 200)
+    axes = principal_axes(vectors, 16)
+    assert axes.T @ axes == pytest.approx(np.eye(16), abs=1e-12)
+    variances = (vectors @ axes).var(axis=0)
+    assert (np.diff(variances) <= 0).all() and variances.sum() > 0.99 * vectors.var(axis=0).sum()
+
+
+def test_wide_vectors_of_several_lengths_lose_no_link(spark):
+    vectors = [*wide_vectors(3072, 120).tolist(), *wide_vectors(300, 150).tolist()]
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)]
+    result = near_duplicate_vectors(frame(spark, rows, SCHEMA), tile_rows=50)
+    assert sorted(result.collect()) == groups_by_all_pairs(rows)
+
+
 def test_extreme_magnitudes_do_not_overflow(spark):
     rows = [(1, [1e300, 2e300], 0), (2, [1e-300, 2e-300], 0), (3, [1e300, -1e300], 0)]
     result = near_duplicate_vectors(frame(session_for_huge_tables(spark), rows, SCHEMA))

@@ -1,15 +1,15 @@
 """Near-duplicate embeddings by tiled comparison along principal components.
 
-Vectors are rotated so that the dimensions that differ most come first. After the leading ones, the
-rest of a product is at most the product of the two suffix norms, and a pair is given up as soon as
-that cannot lift it to the threshold.
+The vectors that meet in a task are turned onto their own leading principal components, whatever
+their length. After the first few, the rest of a product is at most the product of the two suffix
+norms, and a pair is given up as soon as that cannot lift it to the threshold.
 
-The leading dimensions also decide who meets at all. They cut a large label into cells, and a vector
+Leading components also decide who meets at all. They cut a large label into cells, and a vector
 visits only those near enough to hold a link. No link is lost either way. What remains is spread
 over bounded tiles, which emit only counts and a spanning forest.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -27,9 +27,9 @@ from threadlake.operators.graphs import connected_components
 from threadlake.operators.skew import lookup
 from threadlake.sources.scratch import Workspace, stage
 
-# The rotation is broadcast. Longer vectors are compared in their own order of dimensions.
-MAX_ROTATED_DIMS = 2048
-_LEADING_DIMS = 16
+_LEADING_DIMS, _COMPONENTS = 16, 128
+# Bounds the sample that the axes of the cells are fitted to, and so their broadcast.
+_SAMPLED_NUMBERS = 2**21
 _ROWS_AT_ONCE = 256
 _VISITS_AT_ONCE = 2**18
 _ROUNDING = 1e-9
@@ -57,23 +57,22 @@ def near_duplicate_vectors(
         comparable = vectors.dropna(subset=["embedding", "label"])
         distinct = space.stage(
             comparable.groupBy("label", "dims", "fingerprint").agg(
-                F.min("vec_id").alias("node"),
-                F.count("*").alias("count"),
-                F.first("embedding").alias("embedding"),
+                F.min("vec_id").alias("node"), F.count("*").alias("count")
             )
         )
         groups = space.stage(distinct.groupBy(*_GROUP).count())
-        rotation = spark.sparkContext.broadcast(_principal_axes(distinct, groups))
 
         def compare(meeting: tuple, rows: pa.Table) -> pa.Table:
             low, high = (rows["tile"].to_numpy() == tile.as_py() for tile in meeting[-2:])
-            return _compare_tiles(rows, low, high, rotation.value, threshold)
+            return _compare_tiles(rows, low, high, threshold)
 
         depth = F.ceil(F.log2(tile_count("count", tile_rows))).alias("depth")
         depths = groups.select(*_GROUP, depth)
         members = lookup(distinct, depths, _GROUP, salt_by=["node"], key_counts=groups)
-        tree = _fit_cells(members, groups.select("count", depth), rotation, sample_rows)
-        placed = space.stage(_with_cells(members.drop("fingerprint"), rotation, tree, threshold))
+        members = members.join(vectors.selectExpr("vec_id AS node", "embedding"), "node")
+        cells = _fit_cells(members, groups.select("dims", "count", depth), sample_rows)
+        cells = spark.sparkContext.broadcast(cells)
+        placed = space.stage(_with_cells(members.drop("fingerprint"), cells, threshold))
         found = space.stage(
             _meetings(placed, tile_rows, space)
             .groupBy(*_CELL, "low", "high")
@@ -99,76 +98,68 @@ def near_duplicate_vectors(
         )
 
 
-def _principal_axes(distinct: DataFrame, groups: DataFrame) -> np.ndarray:
-    """Return, as columns, the axes of the vectors of the commonest length, widest first."""
-    lengths = groups.where(F.col("dims") <= MAX_ROTATED_DIMS).groupBy("dims").sum("count")
-    commonest = lengths.orderBy(F.desc("sum(count)"), "dims").first()
-    if commonest is None:
-        return np.eye(0)
-    dims = commonest["dims"]
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With a 1 after each direction, one product holds second moments, sum and count.
-        moments = np.zeros((dims + 1, dims + 1))
-        for batch in filter(len, batches):
-            rows = np.insert(directions_of(as_matrix(batch["embedding"])), dims, 1, axis=1)
-            moments += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
-
-    own = distinct.where(F.col("dims") == dims).select("embedding")
-    cells = own.mapInArrow(add_up, "cell BIGINT, moment DOUBLE").groupBy("cell").sum("moment")
-    moments = cells.toArrow().sort_by("cell")[1].to_numpy().reshape(dims + 1, -1)
-    sums, count = moments[dims, :dims], moments[dims, dims]
-    _, axes = np.linalg.eigh(moments[:dims, :dims] - np.outer(sums, sums) / count)
-    return axes[:, ::-1].copy()
-
-
-def _leading_coordinates(vectors: pa.Array, rotation: np.ndarray) -> np.ndarray:
-    """Project directions onto the leading axes, which brings no two of them further apart."""
+def principal_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """Return, as orthonormal columns, up to ``count`` leading axes of some rows, widest first.
+
+    Subspace iteration (Halko et al., 2011) needs no matrix with a row and column per dimension.
+    """
+    centred = rows - rows.mean(axis=0)
+    axes = np.random.default_rng(0).standard_normal((rows.shape[1], min(count, *rows.shape)))
+    for _ in range(2):
+        axes = np.linalg.qr(centred.T @ (centred @ axes)).Q
+    within = centred @ axes
+    return axes @ np.linalg.eigh(within.T @ within).eigenvectors[:, ::-1]
+
+
+def _leading_coordinates(vectors: pa.Array, axes: Mapping[int, np.ndarray]) -> np.ndarray:
+    """Project directions onto their length's axes, which brings no two of them further apart."""
     lengths, points = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), _LEADING_DIMS))
     for dims in set(lengths.tolist()):
-        own, width = lengths == dims, min(dims, _LEADING_DIMS)
-        axes = rotation[:, :width] if dims == len(rotation) else np.eye(dims, width)
-        points[own, :width] = directions_of(as_matrix(vectors.filter(own))) @ axes
+        own, turn = lengths == dims, axes[dims] if dims in axes else np.eye(dims, _LEADING_DIMS)
+        points[own, : turn.shape[1]] = directions_of(as_matrix(vectors.filter(own))) @ turn
     return points
 
 
-def _fit_cells(
-    members: DataFrame, groups: DataFrame, rotation: Broadcast, sample_rows: int
-) -> Broadcast:
-    """Fit one tree of cells for all ``groups(count, depth)``; each uses it down to its depth."""
+def _fit_cells(members: DataFrame, groups: DataFrame, sample_rows: int) -> tuple[dict, KdTree]:
+    """Fit axes and one tree for all ``groups(dims, count, depth)``; each uses it to its depth."""
+    large = groups.where("depth > 0")
+    total, depth, longest = large.agg(F.sum("count"), F.max("depth"), F.max("dims")).first()
+    if not total:
+        return {}, KdTree(np.empty((0, _LEADING_DIMS)), 0)
+    tickets = members.where("depth > 0").selectExpr("xxhash64(fingerprint) AS ticket", "embedding")
+    wanted = min(sample_rows, _SAMPLED_NUMBERS // longest + 1)
+    drawn = lowest_tickets(tickets, total, wanted).toArrow()["embedding"].combine_chunks()
+    lengths = drawn.value_lengths().to_numpy()
+    axes = {
+        dims: principal_axes(directions_of(as_matrix(drawn.filter(lengths == dims))), _LEADING_DIMS)
+        for dims in set(lengths.tolist())
+    }
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        points = _leading_coordinates(vectors, rotation.value)
+        points = _leading_coordinates(vectors, axes)
         return cut_lists(points.ravel(), _LEADING_DIMS * np.arange(len(points) + 1))
 
-    total, depth = groups.where("depth > 0").agg(F.sum("count"), F.max("depth")).first()
-    points = np.empty((0, _LEADING_DIMS))
-    if total:
-        tickets = members.where("depth > 0").select(
-            F.xxhash64("fingerprint").alias("ticket"), project("embedding").alias("point")
-        )
-        points = np.stack(lowest_tickets(tickets, total, sample_rows).toArrow()["point"].to_numpy())
-    return members.sparkSession.sparkContext.broadcast(KdTree(points, depth or 0))
+    points = tickets.select("ticket", project("embedding").alias("point"))
+    sample = lowest_tickets(points, total, sample_rows).toArrow()["point"].to_numpy()
+    return axes, KdTree(np.stack(sample), depth)
 
 
-def _with_cells(
-    members: DataFrame, rotation: Broadcast, tree: Broadcast, threshold: float
-) -> DataFrame:
+def _with_cells(members: DataFrame, fitted: Broadcast, threshold: float) -> DataFrame:
     """Add ``cells``: a vector's own, then the later ones that could hold a link with it.
 
     Of two linked vectors in different cells, exactly one therefore visits the other.
     """
     radius = 2 * (1 - threshold + _ROUNDING)
-    step = max(_VISITS_AT_ONCE // len(tree.value.members), 1)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes, tree = fitted.value
+        step = max(_VISITS_AT_ONCE // len(tree.members), 1)
         for batch in batches:
             for start in range(0, len(batch), step):
                 chunk = batch[start : start + step]
-                points = _leading_coordinates(chunk["embedding"], rotation.value)
-                rows, cells = tree.value.boxes_within(points, radius, chunk["depth"].to_numpy())
+                points = _leading_coordinates(chunk["embedding"], axes)
+                rows, cells = tree.boxes_within(points, radius, chunk["depth"].to_numpy())
                 onward = cells >= cells[rows]
                 rows, cells = rows[onward], cells[onward]
                 routes = cut_lists(cells[np.lexsort([cells, rows])], bounds_of(np.bincount(rows)))
@@ -196,13 +187,11 @@ def _meetings(placed: DataFrame, tile_rows: int, space: Workspace) -> DataFrame:
     return met.select(*_CELL, "low", "high", "tile", "node", "count", "embedding")
 
 
-def _compare_tiles(
-    rows: pa.Table, low: np.ndarray, high: np.ndarray, rotation: np.ndarray, threshold: float
-) -> pa.Table:
+def _compare_tiles(rows: pa.Table, low: np.ndarray, high: np.ndarray, threshold: float) -> pa.Table:
     """Return each linked vector of a meeting with its number of links and a leader among them."""
     nodes, copies = rows["node"].to_numpy(), rows["count"].to_numpy()
     n_links, leaders = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for one, other in _links(as_matrix(rows["embedding"]), low, high, rotation, threshold):
+    for one, other in _links(as_matrix(rows["embedding"]), low, high, threshold):
         np.add.at(n_links, one, copies[other])
         np.add.at(n_links, other, copies[one])
         leaders = _united(leaders, one, other)
@@ -211,15 +200,16 @@ def _compare_tiles(
 
 
 def _links(
-    vectors: np.ndarray, low: np.ndarray, high: np.ndarray, rotation: np.ndarray, threshold: float
+    vectors: np.ndarray, low: np.ndarray, high: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the linked pairs between two tiles, which may be the same, a block at a time."""
-    dims, norms, turned = vectors.shape[1], norms_of(vectors), directions_of(vectors)
-    if dims == len(rotation):
-        turned = turned @ rotation
-    cuts = [0, *(cut for step in range(32) if (cut := _LEADING_DIMS << step) < dims)]
+    norms, directions = norms_of(vectors), directions_of(vectors)
+    turned = directions @ principal_axes(directions, _COMPONENTS)
+    cuts = sorted({0, *(min(_LEADING_DIMS << step, turned.shape[1]) for step in range(4))})
+    # A suffix holds the later components and all that lies outside them. It is rounded up.
+    suffixes = np.sqrt(np.maximum(1 - np.cumsum(turned**2, axis=1), 0) + _ROUNDING)
     # With the suffix norm as a last column, one product adds a step and the bound on the rest.
-    steps = [np.c_[turned[:, at:end], norms_of(turned[:, end:])] for at, end in pairwise(cuts)]
+    steps = [np.c_[turned[:, at:end], suffixes[:, end - 1]] for at, end in pairwise(cuts)]
     askers, answerers = np.flatnonzero(low), np.flatnonzero(high)
     for start in range(0, len(askers), _ROWS_AT_ONCE):
         left = askers[start : start + _ROWS_AT_ONCE]
