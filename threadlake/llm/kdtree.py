@@ -63,7 +63,7 @@ class KdTree:
         while opened < len(order):
             fresh = np.concatenate([self.members[leaf] for leaf in order[opened : 2 * opened + 1]])
             opened = 2 * opened + 1
-            offsets = self.points[fresh] - point
+            offsets = self.points.take(fresh, axis=0) - point
             waiting = np.concatenate([waiting, fresh])
             distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
             frontier = gaps[order[opened]] if opened < len(order) else np.inf

@@ -41,7 +41,8 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     confidence: float = 0.99,
-    projections: int = 10,
+    ratio: float = 1.08,
+    projections: int = 24,
     cell_rows: int = 8192,
     sample_rows: int = 16_384,
     seed: int = 0,
@@ -49,18 +50,20 @@ def nearest_neighbours(
     """Search ``embeddings(vec_id, embedding)`` for each of ``queries(vec_id, embedding)``.
 
     Returns ``(query_id, rank, vec_id, score)``: the ``k`` largest cosines found, or all if there
-    are fewer, exact and with ties going to the smaller id. A query never finds its own id. Each
-    true neighbour is found with a chance of at least ``confidence``. All rows are searched; only
-    the top of the tree is fitted to a sample, of at most ``sample_rows``. A task takes about
-    ``cell_rows`` points and as many queries, and fuller cells are split into shards.
+    are fewer, exact and with ties going to the smaller id. A query never finds its own id. A
+    point that is ``ratio`` times nearer than the k-th result is found with a chance of at least
+    ``confidence``. All rows are searched; only the top of the tree is fitted to a sample, of at
+    most ``sample_rows``. A task takes about ``cell_rows`` points and as many queries, and fuller
+    cells are split into shards.
 
     Rows without an id or a direction take no part, and a repeated id counts once (see
     ``vectors.checked_vectors``). Only vectors of the same length are compared. Other columns are
     ignored. An empty table gives no rows.
     """
-    if k < 1 or not 0 < confidence < 1:
-        raise ValueError("expected k >= 1 and 0 < confidence < 1")
-    search = _Search(k, chi_square_quantile(confidence, projections), projections, cell_rows, seed)
+    if k < 1 or not 0 < confidence < 1 or ratio < 1:
+        raise ValueError("expected k >= 1, 0 < confidence < 1 and ratio >= 1")
+    stretch = chi_square_quantile(confidence, projections) / ratio**2
+    search = _Search(k, stretch, projections, cell_rows, seed)
     # Beyond its k + 1 smallest ids, no copy of a vector can be in anyone's result.
     copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
     candidates = checked_vectors(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1)
@@ -129,7 +132,7 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
 
 @dataclass(frozen=True)
 class _Search:
-    """The settings of a search. ``stretch`` is the chi-square quantile of its stopping test."""
+    """The settings of a search. ``stretch`` is the chi-square bound of its stopping test."""
 
     k: int
     stretch: float
@@ -167,7 +170,7 @@ class _Search:
             return _FOUND.empty_table()
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
-        norms = norms_of(vectors)
+        norms, directions = norms_of(vectors), directions_of(vectors)
         tree = KdTree(self.points_of(shard["point"]), (len(shard) // _LEAF_POINTS).bit_length())
         query_ids, asked = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
         details = asked, self.points_of(queries["point"]), queries["floor"].to_numpy()
@@ -176,6 +179,9 @@ class _Search:
             best, scores, norm = np.empty(0, np.int64), np.empty(0), norms_of(vector[None])
             for members, distances, frontier in _in_batches(tree.nearest_first(point)):
                 members = members[(distances <= self.radius(floor)) & (ids[members] != query_id)]
+                # A fast product sets most aside. Scores are summed so that equal vectors tie.
+                rough = directions.take(members, axis=0) @ vector / norm
+                members = members[rough >= floor - _ROUNDING**0.5]
                 cosines = (vectors[members] * vector).sum(axis=1) / (norms[members] * norm)
                 best = np.concatenate([best, members[cosines >= floor]])
                 scores = np.concatenate([scores, cosines[cosines >= floor]])
