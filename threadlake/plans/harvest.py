@@ -250,18 +250,26 @@ def run_harvests(
     output_format: str = "table",
     started_before: str | None = None,
     run_ids: Sequence[int] | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Harvest every capture that is not in the output yet, and report each run's status and rows.
 
     It is safe to stop this at any moment, and to start it again when more captures have arrived.
     Each kind's records, in ``<output>/<kind>``, are then those of one pass over all captures so
     far. No capture is parsed twice, so the input may hold only the new ones.
+
+    Every call adds small files, and tombstones that readers must apply. Set ``compact`` now and
+    then to merge the one and be rid of the other. That changes no record.
     """
+    if compact and output_format != "table":
+        raise ValueError("only records that are stored as a table can be compacted")
     check_schemas(spark, folder, "crawl_runs", "url_templates", "captures")
     runs = _runs(spark, folder, run_ids)
     if started_before is not None:
         runs = runs.where(F.col("started_at") < F.lit(started_before).cast("timestamp_ntz"))
     ledgers = _take_in(folder, runs, output_folder(spark, output, "harvests"), output_format)
+    if compact:
+        run_together(spark, *(ledger.compact for ledger in ledgers.values()))
     counted = [ledger.pages().selectExpr("run_id", "0 AS rows") for ledger in ledgers.values()]
     counted += [ledger.records().selectExpr("run_id", "1 AS rows") for ledger in ledgers.values()]
     written = reduce(DataFrame.union, counted).groupBy("run_id").agg(F.sum("rows").alias("rows"))

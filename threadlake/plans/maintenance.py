@@ -83,6 +83,29 @@ def patch_card_store(
     return stored.join(table.fulfilled(updates.schema), "record_id", "semi")
 
 
+def trim_answer_store(
+    spark: SparkSession, folder: str, output: str | None = None, snapshots: int = 2
+) -> DataFrame:
+    """Keep only the latest ``snapshots`` of each answer in each collection stored in the output.
+
+    ``output`` may be that of any answer harvest; if it has no answers, they are copied from the
+    input. Records without an answer id all stay. Only the files that lose rows or are worth merging
+    are rewritten, and superseded rows go with them. There is a row per record that is left.
+    """
+    if snapshots < 1:
+        raise ValueError(f"keep at least one snapshot of each answer, got {snapshots}")
+    output = output_folder(spark, output, "answers")
+    table = KeyedTable(spark, table_path(output, "answer_records"))
+    if not files.children(spark, table.path):
+        _write_back(read_table(spark, folder, "answer_records"), table.path)
+    key, newest = ["collection", "answer_id"], [F.desc(name) for name in records.BOOKKEEPING]
+    stored = read_table(spark, output, "answer_records").where("answer_id IS NOT NULL")
+    kept = records.first_per_group(stored, key, newest, snapshots)
+    table.compact(expired=stored.join(kept, "record_id", "anti"))
+    left = read_table(spark, output, "answer_records")
+    return left.select("record_id", "stored_at", *key, "agree_count", "body")
+
+
 def reroute_answer_collections(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -283,3 +306,9 @@ CONSOLIDATE_POSTS_SQL = """
            body, body_source, body_record_id, is_cut, keywords, topics
     FROM posts LEFT JOIN texts USING (article, post_id)
 """
+
+TRIM_ANSWER_STORE_SQL = """
+    SELECT record_id, stored_at, collection, answer_id, agree_count, body FROM answer_records
+    QUALIFY answer_id IS NULL OR row_number() OVER (
+        PARTITION BY collection, answer_id ORDER BY stored_at DESC, record_id DESC) <= 2
+"""

@@ -2,9 +2,12 @@
 
 ``<table>/_key_index`` says which file holds which ``record_id``, as one 64-bit word per file and
 run of 64 ids. Files never change, so each is indexed once, when a revision first finds it.
+
+Compaction is a revision too. It finds the files that hold superseded rows through the same index.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +26,7 @@ _INDEX, _REQUESTS = "_key_index", "_requests"
 _WORD, _BIT = "shiftright(record_id, 6)", "shiftleft(1L, int(record_id & 63))"
 # Other folder names would be columns, which a rewritten file would lose.
 _COLLECTION_FILE = re.compile(rf"(?:{live_rows.REVISED}/)?(?:(?:version|shard)=[^/]*/)*[^/]+")
+_SHARD_FOLDER = re.compile(rf"{collections.SHARD}=[^/]*/")
 
 
 @dataclass(frozen=True)
@@ -39,53 +43,117 @@ class KeyedTable:
         Returns the files that were replaced; requests for unknown records replace none.
         """
         with Workspace(self.spark) as space:
-            keyed = requests.selectExpr("*", f"{_WORD} AS word")
-            hits = space.stage(keyed.join(self._index(), "word").where(f"bits & {_BIT} <> 0"))
-            holders = hits.select("file").distinct()
-            if not (names := sorted(row.file for row in holders.collect())):
-                return names
-            rows = self._read(self.spark.read.option("mergeSchema", True), names)
-            changed = change(live_rows.without_superseded(rows, self.path))
-            # The notes of a revision that failed keep their number, and so never take effect.
-            notes = {live_rows.RETIRED: holders, _REQUESTS: hits.select(*requests.columns)}
-            number = 1 + max((n for note in notes for n in self._versions(note)), default=-1)
-            with versions.draft(self.spark, f"{self.path}/{live_rows.REVISED}", number) as draft:
-                run_together(
-                    self.spark,
-                    partial(collections.append_collections, changed, draft, ["record_id"]),
-                    *(
-                        partial(versions.publish, note, f"{self.path}/{name}", number)
-                        for name, note in notes.items()
-                    ),
-                )
-            return names
+            hits = space.stage(self._locate(requests, self._live_files()))
+            if names := _files_of(hits):
+                rows = live_rows.without_superseded(self._rows(names), self.path)
+                self._replace(names, change(rows), requests=hits.select(*requests.columns))
+            return sorted(names)
+
+    def compact(self, expired: DataFrame | None = None, small_bytes: int = 2**23) -> list[str]:
+        """Rewrite files without their superseded rows and those whose ``record_id`` is ``expired``.
+
+        A file under ``small_bytes`` is merged with the others of its shard that are small or lose
+        rows, if there are any. Afterwards readers skip all tombstones so far. The other rows keep
+        their ids and values. Returns the files that were replaced, all at once or not at all.
+        """
+        spark, live = self.spark, self._live_files()
+        folding = live_rows.tombstones(spark, self.path, live_rows.last_folded(spark, self.path))
+        doomed = live_rows.superseded_ids(spark, self.path, folding)
+        doomed = doomed if expired is None else doomed.union(expired.select("record_id"))
+        with Workspace(spark) as space:
+            hits, small = run_together(
+                spark,
+                lambda: space.stage(self._locate(doomed, live)),
+                lambda: _files_of(self._ids(live).where(F.col("bytes") < small_bytes)),
+            )
+            names = _files_of(hits)
+            per_shard = Counter(map(_shard_of, names | small))
+            names |= {name for name in small if per_shard[_shard_of(name)] > 1}
+            if names:
+                rows = self._rows(names)
+                kept = rows.join(hits.select("record_id"), "record_id", "anti").to(rows.schema)
+                self._replace(names, kept, folded=max(folding, default=None))
+            return sorted(names)
 
     def fulfilled(self, schema: StructType) -> DataFrame:
         """Read the requests of all earlier revisions that found their record."""
-        numbers = self._versions(live_rows.REVISED)
+        numbers = set(self._versions(live_rows.REVISED)).intersection(self._versions(_REQUESTS))
         return versions.read_versions(self.spark, f"{self.path}/{_REQUESTS}", numbers, schema)
 
-    def _index(self) -> DataFrame:
-        """Index the files that are new, and return ``(file, word, bits)`` for the live ones."""
-        spark, index = self.spark, f"{self.path}/{_INDEX}"
-        schema = "file STRING, word BIGINT, bits BIGINT"
+    def _replace(
+        self,
+        names: set[str],
+        rows: DataFrame,
+        requests: DataFrame | None = None,
+        folded: int | None = None,
+    ) -> None:
+        """Swap files for ``rows``, which fulfil ``requests`` or have had tombstones ``folded``."""
+        notes = {live_rows.RETIRED: self._listed(names).coalesce(1), _REQUESTS: requests}
+        # The notes of a revision that failed keep their number, and so never take effect.
+        number = 1 + max((n for note in notes for n in self._versions(note)), default=-1)
+        with versions.draft(self.spark, f"{self.path}/{live_rows.REVISED}", number) as draft:
+            if folded is not None:
+                files.OwnFolder(self.spark, f"{draft}/{live_rows.FOLDED}/{folded}")
+            run_together(
+                self.spark,
+                partial(collections.append_collections, rows, draft, ["record_id"]),
+                *(
+                    partial(versions.publish, note, f"{self.path}/{name}", number)
+                    for name, note in notes.items()
+                    if note is not None
+                ),
+            )
+
+    def _live_files(self) -> set[str]:
+        spark, prefix = self.spark, files.uri_prefix(self.spark, self.path)
         listed = live_rows.read_live(spark, self.path, StructType()).inputFiles()
-        names = {re.sub(files.uri_prefix(spark, self.path), "", uri) for uri in listed}
+        names = {re.sub(prefix, "", uri) for uri in listed}
         names = {name for name in names if not name.startswith(live_rows.TOMBSTONES)}
         if foreign := sorted(name for name in names if not _COLLECTION_FILE.fullmatch(name)):
             raise ValueError(f"{self.path} is not a folder of collections: it holds {foreign[0]}")
-        live = names.difference(live_rows.retired_files(spark, self.path))
+        return names.difference(live_rows.retired_files(spark, self.path))
+
+    def _locate(self, requests: DataFrame, live: set[str]) -> DataFrame:
+        """Keep the requests whose record is in a ``live`` file, and add that ``file``."""
+        keyed = requests.selectExpr("*", f"{_WORD} AS word")
+        return keyed.join(self._index(live), "word").where(f"bits & {_BIT} <> 0")
+
+    def _index(self, live: set[str]) -> DataFrame:
+        """Index the files that are new, and return ``(file, word, bits)`` for the live ones."""
+        spark, index = self.spark, f"{self.path}/{_INDEX}"
+        schema = "file STRING, word BIGINT, bits BIGINT"
         indexed = versions.read_versions(spark, index, self._versions(_INDEX), schema)
-        if new := live - {row.file for row in indexed.select("file").distinct().collect()}:
-            ids = self._read(spark.read.schema("record_id BIGINT"), new)
-            words = ids.groupBy(live_rows.file_within(spark, self.path), F.expr(_WORD))
+        if new := live - _files_of(indexed):
+            words = self._ids(new).groupBy("file", F.expr(_WORD))
             versions.publish(words.agg(F.bit_or(F.expr(_BIT))).toDF("file", "word", "bits"), index)
-        wanted = spark.createDataFrame(pa.table({"file": pa.array(live, pa.string())}))
         indexed = versions.read_versions(spark, index, self._versions(_INDEX), schema)
-        return indexed.join(wanted, "file", "semi")
+        return indexed.join(self._listed(live), "file", "semi")
+
+    def _listed(self, names: set[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
+
+    def _ids(self, names: set[str]) -> DataFrame:
+        """Read each ``record_id`` of some files, with its ``file`` and that file's ``bytes``."""
+        return self._read(self.spark.read.schema("record_id BIGINT"), names).select(
+            "record_id",
+            live_rows.file_within(self.spark, self.path).alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+        )
+
+    def _rows(self, names: set[str]) -> DataFrame:
+        return self._read(self.spark.read.option("mergeSchema", True), sorted(names))
 
     def _read(self, reader: DataFrameReader, names: Iterable[str]) -> DataFrame:
         return reader.parquet(*(f"{self.path}/{unquote(name)}" for name in names))
 
     def _versions(self, name: str) -> list[int]:
         return versions.published(self.spark, f"{self.path}/{name}")
+
+
+def _files_of(rows: DataFrame) -> set[str]:
+    # At most one row per file, of which Spark's driver holds the list in any case.
+    return {row.file for row in rows.select("file").distinct().collect()}
+
+
+def _shard_of(name: str) -> str:
+    return "".join(_SHARD_FOLDER.findall(name))

@@ -8,6 +8,9 @@ Two kinds of note in hidden folders of the table say what no longer counts:
 
 A note is published first and takes effect with the version that it belongs to, so a reader sees
 the old rows or the new ones but never both. Every reader in this library comes through here.
+
+A revision that rewrites all superseded rows away holds a folder ``_folded/<n>``. Whoever reads that
+revision has no more need of the tombstones up to version n.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from threadlake.sources import files, versions
 
-TOMBSTONES, RETIRED, REVISED = "_tombstones", "_retired", "_revised"
+TOMBSTONES, RETIRED, REVISED, FOLDED = "_tombstones", "_retired", "_revised", "_folded"
 
 
 def read_live(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -33,19 +36,38 @@ def read_live(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
             part.where(is_live).select(*stored.names) for part in (rows, revised.parquet(*folders))
         )
         rows = rows.union(revised)
-    return without_superseded(rows, table).select(*schema.names)
+    return without_superseded(rows, table, last_folded(spark, table)).select(*schema.names)
 
 
-def without_superseded(records: DataFrame, table: str) -> DataFrame:
-    """Leave out the ``records`` of a table, in any format, that its tombstones name."""
-    spark, notes = records.sparkSession, f"{table}/{TOMBSTONES}"
-    if not (numbers := versions.published(spark, notes)):
+def without_superseded(records: DataFrame, table: str, after: int = -1) -> DataFrame:
+    """Leave out the ``records`` of a table, in any format, that its ``tombstones`` name."""
+    spark = records.sparkSession
+    if not (numbers := tombstones(spark, table, after)):
         return records
-    in_effect = set(numbers).intersection(versions.published(spark, table))
-    dead = versions.read_versions(spark, notes, in_effect, "record_id BIGINT")
+    dead = superseded_ids(spark, table, numbers)
     return records.join(dead, "record_id", "anti").select(*records.columns)
 
 
+def tombstones(spark: SparkSession, table: str, after: int = -1) -> list[int]:
+    """List the table's published versions beyond ``after`` that supersede rows."""
+    noted = {n for n in versions.published(spark, f"{table}/{TOMBSTONES}") if n > after}
+    return sorted(noted.intersection(versions.published(spark, table))) if noted else []
+
+
+def superseded_ids(spark: SparkSession, table: str, numbers: list[int]) -> DataFrame:
+    """Read the ``record_id`` of the rows that some versions supersede."""
+    return versions.read_versions(spark, f"{table}/{TOMBSTONES}", numbers, "record_id BIGINT")
+
+
+def last_folded(spark: SparkSession, table: str) -> int:
+    """Return the version up to which no tombstone names a row of a live file, or else -1."""
+    revised = f"{table}/{REVISED}"
+    for number in reversed(versions.published(spark, revised)):
+        if marks := files.children(spark, f"{versions.version_path(revised, number)}/{FOLDED}"):
+            return int(marks[0])
+    return -1
+
+
 def supersede(records: DataFrame, table: str, number: int) -> None:
     """Hide some of a table's records from the moment at which its version ``number`` appears."""
     versions.publish_once(records.select("record_id"), f"{table}/{TOMBSTONES}", number)

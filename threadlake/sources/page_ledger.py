@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from threadlake.sources import run_ranges, versions
 from threadlake.sources.harvest_outputs import RecordStore
+from threadlake.sources.keyed_table import KeyedTable
 
 _MOVES = "run_id BIGINT, capture_id BIGINT, page_no INT, had_place BOOLEAN, delivery INT"
 _PAGING = """
@@ -56,6 +57,11 @@ class PageLedger:
             return self.store.read(self.spark, self.records_path)
         return versions.read_versions(self.spark, self.records_path, [], self.store.schema())
 
+    def compact(self) -> None:
+        """Merge the small files that deliveries have left, and drop superseded records for good."""
+        if versions.published(self.spark, self.records_path):
+            KeyedTable(self.spark, self.records_path).compact()
+
     def enter(self, parsed: DataFrame) -> None:
         """Store the parsed pages of a new delivery."""
         with versions.draft(self.spark, f"{self.output}/pages") as draft:
