@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import session_for_huge_tables
 from tests.llm.helpers import components, frame, stored_rows
-from threadlake.llm import jobs
+from threadlake.llm import embedding_dedup, jobs
 from threadlake.llm.embedding_dedup import near_duplicate_vectors, principal_axes
 from threadlake.llm.kdtree import KdTree
 from threadlake.llm.neighbours import chi_square_quantile, nearest_neighbours
@@ -133,6 +133,21 @@ def test_links_across_the_borders_of_cells_are_counted_once(spark):
     assert sorted(result.collect()) == groups_by_all_pairs(rows)
 
 
+def test_waves_share_the_meetings_and_lose_no_link(spark, monkeypatch):
+    def meetings(*given, plan=embedding_dedup._meetings):
+        met, waves = plan(*given)
+        loads.append((met.count(), met.select("node").distinct().count(), waves))
+        return met, waves
+
+    loads, rows = [], clustered_rows()
+    monkeypatch.setattr(embedding_dedup, "_ROWS_WORTH_A_WAVE", 1)
+    monkeypatch.setattr(embedding_dedup, "_meetings", meetings)
+    result = near_duplicate_vectors(frame(spark, rows, SCHEMA), tile_rows=10)
+    assert sorted(result.collect()) == groups_by_all_pairs(rows)
+    [(sent, vectors, waves)] = loads
+    assert waves > 1 and sent / waves <= 1.5 * vectors
+
+
 def wide_vectors(dims, count):
     """Near copies around a few centres, which vary along little more than twelve directions."""
     random = np.random.default_rng(dims)

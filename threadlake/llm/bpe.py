@@ -27,7 +27,7 @@ from threadlake.llm.batches import (
     row_sums,
 )
 from threadlake.llm.pretokens import split_pre_tokens
-from threadlake.llm.tables import text_or_empty
+from threadlake.llm.tables import FREE_SHUFFLE_FILES, text_or_empty
 from threadlake.llm.vocabulary import Ranks, encode_word
 from threadlake.settings import temporarily
 from threadlake.sources.scratch import Workspace, stage
@@ -36,8 +36,6 @@ _LONGEST_FREQUENT_WORD = 32
 # A row costs far more than a lookup, so decoding explodes several ids to a row and joins each.
 _IDS_PER_ROW = 16
 _HELD_BACK_BYTES = 128 * 2**20
-# Once a step's result is stored, nothing can need the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def encode_documents(documents: DataFrame, ranks: Ranks, frequent_words: int = 2**19) -> DataFrame:
@@ -53,7 +51,7 @@ def encode_documents(documents: DataFrame, ranks: Ranks, frequent_words: int = 2
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", text_or_empty()).withColumn("text_hash", F.xxhash64("text"))
-    with Workspace(spark) as space, temporarily(spark, _FREE_SHUFFLE_FILES):
+    with Workspace(spark) as space, temporarily(spark, FREE_SHUFFLE_FILES):
         lexicon = space.stage(build_lexicon(texts, ranks))
         frequent = spark.sparkContext.broadcast(_most_frequent(lexicon, frequent_words))
         rare = stage(

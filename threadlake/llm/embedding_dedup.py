@@ -6,7 +6,8 @@ norms, and a pair is given up as soon as that cannot lift it to the threshold.
 
 Leading components also decide who meets at all. They cut a large label into cells, and a vector
 visits only those near enough to hold a link. No link is lost either way. What remains is spread
-over bounded tiles, which emit only counts and a spanning forest.
+over bounded tiles, which emit only counts and a spanning forest. Tiles meet in waves, so that the
+disk holds only a few copies of the vectors however often each of them travels.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from threadlake.llm.batches import bounds_of, cut_lists
 from threadlake.llm.kdtree import KdTree
-from threadlake.llm.tables import lowest_tickets
+from threadlake.llm.tables import FREE_SHUFFLE_FILES, lowest_tickets
 from threadlake.llm.tiles import meet_tiles, tile_count
 from threadlake.llm.vectors import as_matrix, checked_vectors, directions_of, norms_of
 from threadlake.operators.graphs import connected_components
 from threadlake.operators.skew import lookup
+from threadlake.settings import temporarily
 from threadlake.sources.scratch import Workspace, stage
 
 _LEADING_DIMS, _COMPONENTS = 16, 128
@@ -32,9 +34,12 @@ _LEADING_DIMS, _COMPONENTS = 16, 128
 _SAMPLED_NUMBERS = 2**21
 _ROWS_AT_ONCE = 256
 _VISITS_AT_ONCE = 2**18
+_COPIES_PER_WAVE, _ROWS_WORTH_A_WAVE = 1.5, 2**13
 _ROUNDING = 1e-9
 _GROUP = ["label", "dims"]
 _CELL = [*_GROUP, "cell"]
+_MEETING = [*_CELL, "low", "high"]
+_FOUND = "node BIGINT, n_links BIGINT, leader BIGINT"
 
 
 def near_duplicate_vectors(
@@ -53,31 +58,19 @@ def near_duplicate_vectors(
     """
     spark = embeddings.sparkSession
     with Workspace(spark) as space:
-        vectors = space.stage(checked_vectors(embeddings, "label"))
-        comparable = vectors.dropna(subset=["embedding", "label"])
-        distinct = space.stage(
-            comparable.groupBy("label", "dims", "fingerprint").agg(
-                F.min("vec_id").alias("node"), F.count("*").alias("count")
-            )
-        )
-        groups = space.stage(distinct.groupBy(*_GROUP).count())
-
-        def compare(meeting: tuple, rows: pa.Table) -> pa.Table:
-            low, high = (rows["tile"].to_numpy() == tile.as_py() for tile in meeting[-2:])
-            return _compare_tiles(rows, low, high, threshold)
-
-        depth = F.ceil(F.log2(tile_count("count", tile_rows))).alias("depth")
-        depths = groups.select(*_GROUP, depth)
-        members = lookup(distinct, depths, _GROUP, salt_by=["node"], key_counts=groups)
-        members = members.join(vectors.selectExpr("vec_id AS node", "embedding"), "node")
-        cells = _fit_cells(members, groups.select("dims", "count", depth), sample_rows)
-        cells = spark.sparkContext.broadcast(cells)
-        placed = space.stage(_with_cells(members.drop("fingerprint"), cells, threshold))
-        found = space.stage(
-            _meetings(placed, tile_rows, space)
-            .groupBy(*_CELL, "low", "high")
-            .applyInArrow(compare, "node BIGINT, n_links BIGINT, leader BIGINT")
-        )
+        with temporarily(spark, FREE_SHUFFLE_FILES):
+            with Workspace(spark) as until_placed:
+                vectors = until_placed.stage(checked_vectors(embeddings, "label"))
+                ids = space.stage(vectors.select("vec_id", "fingerprint"))
+                distinct = space.stage(
+                    vectors.dropna(subset=["embedding", "label"])
+                    .groupBy(*_GROUP, "fingerprint")
+                    .agg(F.min("vec_id").alias("node"), F.count("*").alias("count"))
+                )
+                groups = until_placed.stage(distinct.groupBy(*_GROUP).count())
+                groups = groups.withColumn("depth", F.ceil(F.log2(tile_count("count", tile_rows))))
+                placed = space.stage(_placed(vectors, distinct, groups, threshold, sample_rows))
+            found = _compare_in_waves(placed, threshold, tile_rows, space)
         leaders = connected_components(found.selectExpr("node AS source", "leader AS target"))
         outcomes = space.stage(
             distinct.select("fingerprint", "node", "count")
@@ -86,7 +79,7 @@ def near_duplicate_vectors(
             .where("count > 1 OR n_links > 0")
         )
         judged = lookup(
-            vectors, outcomes, ["fingerprint"], "left", salt_by=["vec_id"], key_counts=outcomes
+            ids, outcomes, ["fingerprint"], "left", salt_by=["vec_id"], key_counts=outcomes
         )
         return stage(
             judged.selectExpr(
@@ -120,6 +113,16 @@ def _leading_coordinates(vectors: pa.Array, axes: Mapping[int, np.ndarray]) -> n
     return points
 
 
+def _placed(
+    vectors: DataFrame, distinct: DataFrame, groups: DataFrame, threshold: float, sample_rows: int
+) -> DataFrame:
+    """Give each of the ``distinct`` vectors its ``embedding`` and the ``cells`` that it goes to."""
+    members = lookup(distinct, groups.drop("count"), _GROUP, salt_by=["node"], key_counts=groups)
+    members = members.join(vectors.selectExpr("vec_id AS node", "embedding"), "node")
+    cells = vectors.sparkSession.sparkContext.broadcast(_fit_cells(members, groups, sample_rows))
+    return _with_cells(members.drop("fingerprint"), cells, threshold)
+
+
 def _fit_cells(members: DataFrame, groups: DataFrame, sample_rows: int) -> tuple[dict, KdTree]:
     """Fit axes and one tree for all ``groups(dims, count, depth)``; each uses it to its depth."""
     large = groups.where("depth > 0")
@@ -169,22 +172,44 @@ def _with_cells(members: DataFrame, fitted: Broadcast, threshold: float) -> Data
     return members.mapInArrow(place, declared.schema.toNullable())
 
 
-def _meetings(placed: DataFrame, tile_rows: int, space: Workspace) -> DataFrame:
-    """Let a cell's residents meet each other and its visitors, in tiles. Visitors never meet."""
+def _compare_in_waves(
+    placed: DataFrame, threshold: float, tile_rows: int, space: Workspace
+) -> DataFrame:
+    """Hold every meeting once. What a wave finds is stored before the next one is shuffled."""
+
+    def compare(meeting: tuple, rows: pa.Table) -> pa.Table:
+        low, high = (rows["tile"].to_numpy() == tile.as_py() for tile in meeting[-2:])
+        return _compare_tiles(rows, low, high, threshold)
+
+    meetings, waves = _meetings(placed, tile_rows, space)
+    paths = [space.new_path() for _ in range(waves)]
+    for wave, path in enumerate(paths):
+        due = meetings.where(F.pmod(F.xxhash64(*_MEETING), F.lit(waves)) == wave)
+        due.groupBy(*_MEETING).applyInArrow(compare, _FOUND).write.parquet(path)
+    return placed.sparkSession.read.schema(_FOUND).parquet(*paths)
+
+
+def _meetings(placed: DataFrame, tile_rows: int, space: Workspace) -> tuple[DataFrame, int]:
+    """Let a cell's residents meet each other and its visitors, in tiles. Visitors never meet.
+
+    Also returns the number of waves that these meetings take.
+    """
     stops = placed.select("*", F.posexplode("cells").alias("stop", "cell")).drop("cells")
     loads = stops.groupBy(*_CELL).agg(
         F.count("*").alias("count"),
         F.expr("count_if(stop = 0) AS residents"),
         F.expr("count_if(stop > 0) AS visitors"),
     )
-    loads = space.stage(loads.where("residents > 0"))
-    stops = lookup(stops, loads.drop("count"), _CELL, salt_by=["node"], key_counts=loads)
     hosts, guests = (tile_count(rows, tile_rows) for rows in ("residents", "visitors"))
+    sent = F.sum(F.col("residents") * (hosts + guests) + F.col("visitors") * hosts)
+    per_wave = F.greatest(_COPIES_PER_WAVE * F.sum("residents"), F.lit(_ROWS_WORTH_A_WAVE))
+    loads, waves = space.stage_measured(loads.where("residents > 0"), F.ceil(sent / per_wave))
+    stops = lookup(stops, loads.drop("count"), _CELL, salt_by=["node"], key_counts=loads)
     resides, draw = F.col("stop") == 0, F.xxhash64("node")
     tile = F.when(resides, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
     partners = F.when(resides, hosts + guests).otherwise(hosts)
     met = meet_tiles(stops.withColumn("tile", tile), partners)
-    return met.select(*_CELL, "low", "high", "tile", "node", "count", "embedding")
+    return met.select(*_MEETING, "tile", "node", "count", "embedding"), waves or 0
 
 
 def _compare_tiles(rows: pa.Table, low: np.ndarray, high: np.ndarray, threshold: float) -> pa.Table:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from threadlake.sources.sizes import spread
 from threadlake.sources.tables import table_path
 
+# Once a step's result is stored, nothing can need the shuffle files that led to it.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _BYTES_WORTH_A_TASK = 1_000_000
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
