@@ -100,6 +100,17 @@ def test_the_tree_finds_exactly_the_boxes_within_a_radius(radius):
         assert sorted(boxes[rows == row]) == sorted(set(leaves >> levels_above[row]))
 
 
+@pytest.mark.parametrize("radius", [1e-9, 0.305, 1000.0])
+def test_the_tree_finds_exactly_the_points_within_a_radius(radius):
+    points = np.random.default_rng(0).normal(size=(400, 3)).round(1)
+    tree = KdTree(points[:300], depth=6)
+    for point in points:
+        squared = ((points[:300] - point) ** 2).sum(axis=1)
+        members, distances = tree.within(point, radius)
+        assert sorted(members) == np.flatnonzero(squared <= radius).tolist()
+        assert np.allclose(distances, squared[members])
+
+
 def test_neighbours_are_found_across_cells_and_shards(spark):
     rows = clustered_rows()
     extra = [rows[5], (None, rows[5][1], 0)]

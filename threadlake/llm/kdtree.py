@@ -1,6 +1,7 @@
 """A balanced kd-tree over low-dimensional points."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -71,6 +72,26 @@ class KdTree:
             yield waiting[ready], distances[ready], frontier
             waiting, distances = waiting[~ready], distances[~ready]
 
+    def within(self, point: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """Return the points within a squared ``radius`` of ``point``, and their squared distances.
+
+        Only the leaves within reach are opened, and neighbouring ones with a single product.
+        """
+        starts, members, points, squares = self._in_leaf_order
+        turns = np.diff(self.gaps(point) <= radius, prepend=False, append=False)
+        runs = [slice(*run) for run in starts[turns].reshape(-1, 2)]
+        distances = np.concatenate([squares[run] - 2 * (points[run] @ point) for run in runs])
+        distances += point @ point
+        near = np.flatnonzero(distances <= radius)
+        return np.concatenate([members[run] for run in runs])[near], distances[near]
+
+    @cached_property
+    def _in_leaf_order(self) -> tuple[np.ndarray, ...]:
+        """Where each leaf starts, and in that order all members, points and squared lengths."""
+        members = np.concatenate(self.members)
+        points = self.points[members]
+        return np.cumsum([0, *map(len, self.members)]), members, points, (points**2).sum(axis=1)
+
     def _split_leaves(self) -> None:
         halves, axes, cuts = [], [], []
         for members in self.members:

@@ -170,23 +170,30 @@ class _Search:
             return _FOUND.empty_table()
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
-        norms, directions = norms_of(vectors), directions_of(vectors)
+        norms, directions = norms_of(vectors), directions_of(vectors).astype(np.float32)
+        slack = (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
         tree = KdTree(self.points_of(shard["point"]), (len(shard) // _LEAF_POINTS).bit_length())
         query_ids, asked = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
         details = asked, self.points_of(queries["point"]), queries["floor"].to_numpy()
 
         def best_for(query_id: int, vector: np.ndarray, point: np.ndarray, floor: float) -> tuple:
             best, scores, norm = np.empty(0, np.int64), np.empty(0), norms_of(vector[None])
-            for members, distances, frontier in _in_batches(tree.nearest_first(point)):
-                members = members[(distances <= self.radius(floor)) & (ids[members] != query_id)]
+            direction = (vector / norm).astype(np.float32)
+            # A query that brings a floor knows from the start which leaves it can need.
+            if floor > -math.inf:
+                shells = [(*tree.within(point, self.radius(floor)), math.inf)]
+            else:
+                shells = tree.nearest_first(point)
+            for members, distances, frontier in _in_batches(shells):
+                members = members[distances <= self.radius(floor)]
                 # A fast product sets most aside. Scores are summed so that equal vectors tie.
-                rough = directions.take(members, axis=0) @ vector / norm
-                members = members[rough >= floor - _ROUNDING**0.5]
-                cosines = (vectors[members] * vector).sum(axis=1) / (norms[members] * norm)
-                best = np.concatenate([best, members[cosines >= floor]])
-                scores = np.concatenate([scores, cosines[cosines >= floor]])
-                order = np.lexsort([best, -scores])[: self.k]
-                best, scores = best[order], scores[order]
+                members = members[directions.take(members, axis=0) @ direction >= floor - slack]
+                if len(members := members[ids[members] != query_id]):
+                    cosines = (vectors[members] * vector).sum(axis=1) / (norms[members] * norm)
+                    best = np.concatenate([best, members[cosines >= floor]])
+                    scores = np.concatenate([scores, cosines[cosines >= floor]])
+                    order = np.lexsort([best, -scores])[: self.k]
+                    best, scores = best[order], scores[order]
                 if len(best) == self.k:
                     floor = scores[-1]
                 if frontier > self.radius(floor):
