@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.concurrency import run_together
 from threadlake.models.retrieval import best_rated
 from threadlake.operators.answers import KNOWN_AUTHOR
 from threadlake.operators.records import first_per_group
@@ -30,8 +31,11 @@ def answered_pairs(records: DataFrame) -> DataFrame:
     """
     known = records.where(f"{KNOWN_AUTHOR} AND question_id IS NOT NULL")
     pairs = stage(known.groupBy(*PAIR).agg(F.max("record_id").alias("record_id")))
-    authors = _numbered(pairs.groupBy("author_id").count(), ["author_id"], "user")
-    ordered = in_order(pairs, ["author_id"], ["record_id"], step=sum_before("1"))
+    authors, ordered = run_together(
+        records.sparkSession,
+        lambda: _numbered(pairs.groupBy("author_id").count(), ["author_id"], "user"),
+        lambda: in_order(pairs, ["author_id"], ["record_id"], step=sum_before("1")),
+    )
     return stage(lookup(ordered, authors, ["author_id"], salt_by=["step"], key_counts=authors))
 
 
@@ -54,7 +58,12 @@ class History:
         self.training, self.held_out = training, held_out
         self.authors = self.training.where("step = 0").drop("question_id", "record_id", "step")
         counts = self.training.groupBy("question_id").count().selectExpr("*", "-count AS fewer")
-        self.questions = _numbered(counts, ["fewer", "question_id"], "item").drop("fewer")
+        self.questions, self.n_training, self.n_held_out = run_together(
+            training.sparkSession,
+            lambda: _numbered(counts, ["fewer", "question_id"], "item").drop("fewer"),
+            training.count,
+            held_out.count,
+        )
         numbers = self.questions.select("question_id", "item")
         self.numbered = lookup(
             self.training, numbers, ["question_id"], salt_by=["user"], key_counts=self.questions
@@ -62,47 +71,47 @@ class History:
 
     def fit(self) -> ALSModel:
         """Learn a factor for every author and question from all training pairs."""
-        blocks = 1 + self.training.count() // _PAIRS_PER_BLOCK
+        blocks = 1 + self.n_training // _PAIRS_PER_BLOCK
         learner = ALS(rank=16, maxIter=5, regParam=1.0, alpha=5.0, implicitPrefs=True, seed=0)
         return learner.setNumBlocks(blocks).fit(self.numbered.selectExpr("*", "1F AS rating"))
 
-    def suggest(self, model: ALSModel | None, places: int) -> DataFrame:
-        """Rank new questions for authors with a held-out pair; by popularity without a model."""
+    def most_popular(self, places: int) -> DataFrame:
+        """Rank new questions for the authors with a held-out pair, by popularity alone."""
         own = self.training.where("active")
-        if model is None:
-            # An author with n questions finds the best new ones among the n + places most popular.
-            # Each of their n rows fetches one of those, so a prolific author needs no huge array.
-            ranks = f"sequence(IF(step = 0, 0, step + {places}), step + {places})"
-            offers = own.selectExpr("author_id", f"explode({ranks}) AS item")
-            offers = offers.selectExpr("author_id", "int(item) AS item", "-item AS rating")
-        else:
-            offers = self._best_rated(model, places)
+        # An author with n questions finds the best new ones among the n + places most popular.
+        # Each of their n rows fetches one of those, so a prolific author needs no huge array.
+        ranks = f"sequence(IF(step = 0, 0, step + {places}), step + {places})"
+        offers = own.selectExpr("author_id", f"explode(CAST({ranks} AS ARRAY<INT>)) AS item")
         named = lookup(offers, self.questions, ["item"], salt_by=["author_id"])
-        order = [F.desc("rating"), "item"]
-        new = named if model else named.join(own, PAIR, "anti")
-        best = first_per_group(new, ["author_id"], order, places)
+        best = first_per_group(named.join(own, PAIR, "anti"), ["author_id"], ["item"], places)
         return best.select("author_id", "place", "question_id")
 
-    def hits(self, **rankings: DataFrame) -> DataFrame:
-        """Say for each held-out pair, per named ranking, whether the ranking has it."""
-        pairs = self.held_out
-        for name, ranking in rankings.items():
-            pairs = pairs.join(ranking.select(*PAIR, F.lit(True).alias(name)), PAIR, "left")
-        return pairs.fillna(False)
-
-    def _best_rated(self, model: ALSModel, places: int) -> DataFrame:
+    def best_rated(self, model: ALSModel, places: int) -> DataFrame:
+        """Rank new questions for the authors with a held-out pair, by the model's ratings."""
         active = self.authors.where("active").select("user", "count", "author_id")
         users = active.join(model.userFactors.toDF("user", "factors"), "user")
         best = best_rated(users, model.itemFactors.toDF("item", "factors"), self.numbered, places)
-        return best.join(active, "user").select("author_id", "item", "rating")
+        named = lookup(best, self.questions, ["item"], salt_by=["user"])
+        return named.join(active, "user").select("author_id", "place", "question_id")
+
+
+def with_hits(pairs: DataFrame, name: str, ranking: DataFrame) -> DataFrame:
+    """Say for each pair, in column ``name``, whether a ranking has it."""
+    ranked = ranking.select(*PAIR, F.lit(True).alias(name))
+    return pairs.join(ranked, PAIR, "left").fillna(False, [name])
 
 
 def model_clearly_wins(training: DataFrame, places: int) -> bool:
     """Hold out each author's last training pair, and compare the model with popularity on those."""
     trial = History(*hold_out_last(training, min_questions=2))
-    if trial.held_out.count() <= _CLEAR_LEAD**2:
+    if trial.n_held_out <= _CLEAR_LEAD**2:
         return False
-    hits = trial.hits(model=trial.suggest(trial.fit(), places), popular=trial.suggest(None, places))
+    suggested, baseline = run_together(
+        training.sparkSession,
+        lambda: trial.best_rated(trial.fit(), places),
+        lambda: stage(with_hits(trial.held_out, "popular", trial.most_popular(places))),
+    )
+    hits = with_hits(baseline, "model", suggested)
     wins, losses = hits.selectExpr("count_if(model > popular)", "count_if(model < popular)").first()
     return wins - losses > _CLEAR_LEAD * (wins + losses) ** 0.5
 

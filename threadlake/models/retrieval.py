@@ -27,7 +27,7 @@ _OFFERS = pa.list_(pa.struct({"item": pa.int32(), "rating": pa.float64()}))
 def best_rated(
     users: DataFrame, items: DataFrame, known: DataFrame, places: int, block_items: int = 2**17
 ) -> DataFrame:
-    """Return ``(user, item, rating)`` for each user's ``places`` best items that are not ``known``.
+    """Return ``(user, item, rating, place)`` for each user's best items that are not ``known``.
 
     The tables are ``users(user, factors, count)``, where ``count`` is the user's number of rows in
     ``known(user, item)``, and ``items(item, factors)``. ``block_items`` bounds what is broadcast.
@@ -46,7 +46,7 @@ def best_rated(
             floors = users.join(best.where(F.col("place") == places), "user", "left")
             users = stage(floors.where(~is_sure.eqNullSafe(True)).select(*users.columns))
         if len(block) < block_items or users.isEmpty():
-            return reduce(DataFrame.union, [*finished, best]).drop("place")
+            return reduce(DataFrame.union, [*finished, best])
         finished.append(best.join(users, "user", "anti"))
         carried = [best.drop("place").join(users, "user", "semi")]
         rest = rest.where((F.col("norm") < norm) | (F.col("norm") == norm) & (F.col("item") > item))

@@ -83,35 +83,47 @@ def recommend_questions(
 
     Each such author's last question is held out. The report says how often it is among the
     suggestions, beside the same rate for the most popular questions, and whether a model was used.
+    The fitted factors are stored either way.
     """
     pairs = recommender.answered_pairs(read_table(spark, folder, "answer_records"))
     training, held_out = recommender.hold_out_last(pairs, min_questions=3)
 
-    def learn() -> tuple:
+    def by_model(history: recommender.History, path: str) -> DataFrame | None:
+        if not history.n_held_out:
+            return None
+        model = history.fit()
+        return run_together(
+            spark, lambda: stage(history.best_rated(model, places)), lambda: model.save(path)
+        )[0]
+
+    def by_popularity(history: recommender.History, path: str) -> DataFrame:
+        history.authors.write.parquet(f"{path}/authors")
+        history.questions.write.parquet(f"{path}/questions")
+        return stage(history.most_popular(places))
+
+    def rank(path: str) -> list[DataFrame]:
         history = recommender.History(training, held_out)
-        model = None if held_out.isEmpty() else history.fit()
-        return history, model, stage(history.suggest(model, places))
-
-    # The trial is a fit of its own, so the real one need not wait for its outcome.
-    (history, model, suggested), wins = run_together(
-        spark, learn, lambda: recommender.model_clearly_wins(training, places)
-    )
-    if not wins:
-        model, suggested = None, stage(history.suggest(None, places))
-    report = history.hits(model=suggested, popular=history.suggest(None, places)).selectExpr(
-        "count(*) AS authors",
-        "avg(int(model)) AS hit_rate",
-        "avg(int(popular)) AS baseline_hit_rate",
-        f"{model is not None} AS uses_model",
-    )
+        return run_together(
+            spark,
+            lambda: by_model(history, f"{path}/factors"),
+            lambda: by_popularity(history, path),
+        )
+
     with versions.draft(spark, output_folder(spark, output, "recommender")) as draft:
-        run_together(
+        # The trial is a fit of its own, so the real one need not wait for its outcome.
+        (rated, popular), wins = run_together(
             spark,
-            lambda: model and model.save(f"{draft}/model/factors"),
-            lambda: history.authors.write.parquet(f"{draft}/model/authors"),
-            lambda: history.questions.write.parquet(f"{draft}/model/questions"),
-            lambda: report.write.json(f"{draft}/report"),
+            lambda: rank(f"{draft}/model"),
+            lambda: recommender.model_clearly_wins(training, places),
         )
+        suggested = rated if wins else popular
+        hits = recommender.with_hits(held_out, "popular", popular)
+        recommender.with_hits(hits, "suggested", suggested).selectExpr(
+            "count(*) AS authors",
+            "avg(int(suggested)) AS hit_rate",
+            "avg(int(popular)) AS baseline_hit_rate",
+            f"{wins} AS uses_model",
+        ).write.json(f"{draft}/report")
     return suggested
 
 
