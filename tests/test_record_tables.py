@@ -162,3 +162,13 @@ def test_harvesting_one_run_opens_only_its_files(spark, site, tmp_path):
     assert harvest.harvest_feed_answers(spark, str(archive), run_ids=[404]).isEmpty()
     with pytest.raises(FileExistsError, match="not an archive"):
         crawl.archive_captures(spark, f"{tmp_path}/in", f"{tmp_path}/in")
+
+
+@pytest.mark.parametrize("first, last, files_per_range", [(40, 103, 3), (0, 255, 1)])
+def test_only_rows_of_many_ranges_are_gathered(spark, tmp_path, first, last, files_per_range):
+    rows = spark.range(first, last + 1).toDF("run_id").repartition(3, "run_id")
+    run_ranges.append_by_run(rows, str(tmp_path), runs_per_folder=64, span=last - first)
+    counts = {path.name: len(list(path.glob("*.parquet"))) for path in tmp_path.glob("runs=*")}
+    starts = range(first // 64 * 64, last, 64)
+    assert counts == {f"runs={start}..{start + 63}": files_per_range for start in starts}
+    assert_same_frames(spark.read.parquet(str(tmp_path)).select("run_id"), rows)

@@ -1,6 +1,7 @@
 """A store that takes captures in deliveries always holds the rows of one pass over them all."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.awkward import awkward_site
 from tests.builders import BLOCKED, answer, at, card, comment, listing, page, page_url
 from tests.compare import assert_same_frames, assert_same_rows, rows_of, session_for_huge_tables
 from tests.expected import expected_rows
+from tests.test_record_tables import spoil
 from threadlake.plans import answer_reports, crawl, exchange, harvest, maintenance, streams
 from threadlake.sources import files, versions
 from threadlake.sources.harvest_outputs import FEED_ANSWERS
@@ -143,6 +145,28 @@ def test_a_stop_before_any_step_neither_loses_nor_repeats_rows(
     assert spark.read.parquet(f"{tmp_path}/out/feed/pages/version=1").count() == 2
 
 
+@pytest.mark.parametrize("output_format", ["table", "csv"])
+def test_a_refetch_opens_only_the_delivery_that_holds_the_old_page(
+    spark, site, tmp_path, only_feeds, output_format
+):
+    def take(name, *captures):
+        folder = deliver(site, captures, tmp_path / name)
+        harvest.run_harvests(spark, folder, f"{tmp_path}/out", output_format)
+
+    quiet, busy = site.run("feed", "1"), site.run("feed", "2")
+    first, second, third = (feed_page(site, busy, 0, [2 + n], seconds=n) for n in range(3))
+    take("first", first, feed_page(site, quiet, 0, [1]))
+    take("second", second)
+    store = FEED_ANSWERS.in_format(output_format)
+    table = store.path_in(f"{tmp_path}/out/feed")
+    unneeded = {path: path.read_bytes() for path in Path(table).glob("version=0/*/part-*")}
+    spoil(unneeded)
+    take("third", third)
+    for path, content in unneeded.items():
+        path.write_bytes(content)
+    assert sorted(row.answer_id for row in store.read(spark, table).collect()) == ["1", "4"]
+
+
 def test_records_without_their_ledger_are_not_resumed(spark, refetched, tmp_path, only_feeds):
     (tmp_path / "out/feed/answer_records.parquet/version=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="not in its ledger"):

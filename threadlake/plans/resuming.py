@@ -15,10 +15,10 @@ from threadlake.operators import cursors, harvests
 from threadlake.operators.pages import JSON_KINDS, once_per_capture
 from threadlake.operators.pruning import prune
 from threadlake.operators.skew import lookup
-from threadlake.sources import live_rows, versions
+from threadlake.sources import versions
 from threadlake.sources.harvest_outputs import RecordStore
-from threadlake.sources.page_ledger import PageLedger
-from threadlake.sources.scratch import staging_scope
+from threadlake.sources.page_ledger import PageLedger, known_captures
+from threadlake.sources.scratch import stage, staging_scope
 
 
 def take_delivery(
@@ -35,13 +35,17 @@ def take_delivery(
     """
     spark, captures = captures.sparkSession, captures.where(F.col("kind") == kind)
     keys = captures.select("capture_id", "run_id")
-    wanted = lookup(keys, requests, ["run_id"], salt_by=["capture_id"]).drop("run_id")
-    ledger = PageLedger(spark, store, output, _parse(captures, wanted, kind).schema)
+    wanted = lookup(keys, requests, ["run_id"], salt_by=["capture_id"])
     with staging_scope(spark) as space:
-        unseen = wanted.join(ledger.pages_of(keys), "capture_id", "anti").distinct()
-        unseen, count = space.stage_measured(unseen, F.count("*"))
-        if count:
-            ledger.enter(_parse(captures, unseen, kind))
+        unseen = wanted.join(known_captures(output, keys), "capture_id", "anti")
+        unseen, span = space.stage_measured(
+            unseen.dropDuplicates(["capture_id", "collection"]),
+            F.expr("double(max(run_id)) - min(run_id)"),
+        )
+        parsed = _parse(captures, unseen.drop("run_id"), kind)
+        ledger = PageLedger(spark, store, output, parsed.schema)
+        if span is not None:
+            ledger.enter(parsed, span)
         for delivery in ledger.unfinished():
             _finish(ledger, delivery, kind, templates)
     return ledger
@@ -73,17 +77,16 @@ def _place_pages(ledger: PageLedger, delivery: int, kind: str, templates: DataFr
     earlier, places = ledger.history(delivery, touched)
     known = earlier.unionByName(arrived)
     if ledger.moves(delivery) is None:
-        links, places = (
+        links, held = (
             lookup(rows, touched, ["run_id"], "semi", salt_by=["capture_id"])
             for rows in (earlier.drop("items"), places)
         )
         reached = cursors.follow_cursor(links.unionByName(arrived.drop("items")), templates)
         kept = cursors.within_budget(reached) if kind == "root_comment" else reached
-        ledger.enter_moves(cursors.moved_pages(kept, places), delivery)
+        ledger.enter_moves(cursors.moved_pages(kept, held), delivery)
     moves = ledger.moves(delivery)
     displaced = moves.where("had_place")
     if delivery and not displaced.isEmpty():
-        outdated = ledger.records().join(displaced, "capture_id", "semi")
-        live_rows.supersede(outdated, ledger.records_path, delivery)
+        ledger.supersede(stage(places.join(displaced, ["run_id", "capture_id"], "semi")), delivery)
     placed = moves.where("page_no IS NOT NULL").select("capture_id", "page_no")
     return known.join(placed, "capture_id")

@@ -46,11 +46,15 @@ def append_shards(arranged: DataFrame, path: str) -> None:
 
 
 def read_collections(
-    spark: SparkSession, path: str, schema: StructType, names: Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    names: Iterable[str] | None = None,
+    within: list[int] | None = None,
 ) -> DataFrame:
-    """Read the named collections, or all, with a declared schema and no superseded rows."""
+    """Read the named collections, or all, with a declared schema and as ``read_live`` does."""
     stored = StructType([*schema.fields, StructField(SHARD, StringType())])
-    records = read_live(spark, path, stored)
+    records = read_live(spark, path, stored, within)
     if names is not None:
         names = list(names)
         shards = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadlake.settings import temporarily
-from threadlake.sources import files
+from threadlake.sources import files, versions
 from threadlake.sources.live_rows import without_superseded
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -93,15 +93,18 @@ def export_period(records: DataFrame, folder: str, period: str) -> DataFrame:
     return read_csv(records.sparkSession, path, records.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, within: list[int] | None = None
+) -> DataFrame:
     """Read an export, or a folder of them, failing if a header does not match the schema.
 
-    Records that a later harvest into the same folder has superseded are left out.
+    Records that a later harvest into the same folder has superseded are left out. In a folder of
+    versions, ``within`` may name the only ones to read.
     """
     # By default Spark starts a task per folder to list it, which takes longer than the reading.
     with temporarily(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         rows = spark.read.csv(
-            path,
+            versions.folders(path, within),
             schema,
             header=True,
             enforceSchema=False,

@@ -99,11 +99,20 @@ class RecordStore:
         """Return the stored columns with their types."""
         return StructType.fromDDL(", ".join(f"{n} {column_type(n)}" for n in self._names()))
 
-    def read(self, spark: SparkSession, path: str, names: Iterable[str] | None = None) -> DataFrame:
-        """Read the named collections, or all, with their declared types."""
+    def read(
+        self,
+        spark: SparkSession,
+        path: str,
+        names: Iterable[str] | None = None,
+        within: list[int] | None = None,
+    ) -> DataFrame:
+        """Read the named collections, or all, with their declared types.
+
+        With ``within``, the result has all records of those versions but may lack any other.
+        """
         if self.output_format == "table":
-            return collections.read_collections(spark, path, self.schema(), names)
-        records = csv_exports.read_csv(spark, path, self.schema())
+            return collections.read_collections(spark, path, self.schema(), names, within)
+        records = csv_exports.read_csv(spark, path, self.schema(), within)
         return records if names is None else records.where(F.col("collection").isin(list(names)))
 
     def result(self, spark: SparkSession, output: str) -> DataFrame:

@@ -22,13 +22,20 @@ from threadlake.sources import files, versions
 TOMBSTONES, RETIRED, REVISED, FOLDED = "_tombstones", "_retired", "_revised", "_folded"
 
 
-def read_live(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` from the rows of a Parquet table that still count."""
+def read_live(
+    spark: SparkSession, table: str, schema: StructType, within: list[int] | None = None
+) -> DataFrame:
+    """Read the columns of ``schema`` from the rows of a Parquet table that still count.
+
+    ``within`` names the versions whose rows are needed, so that the others need not be listed or
+    opened. Rewritten files mix the versions and are always read.
+    """
     key = [] if "record_id" in schema.names else [StructField("record_id", LongType())]
     stored = StructType([*schema.fields, *key])
-    rows = spark.read.schema(stored).parquet(table)
+    base = {} if within is None else {"basePath": table}
+    rows = spark.read.schema(stored).options(**base).parquet(*versions.folders(table, within))
     if revisions := versions.published(spark, f"{table}/{REVISED}"):
-        folders = (versions.version_path(f"{table}/{REVISED}", number) for number in revisions)
+        folders = versions.folders(f"{table}/{REVISED}", revisions)
         revised = spark.read.schema(stored).option("basePath", f"{table}/{REVISED}")
         # Spark decides this filter on its list of files, so a retired file is never opened.
         is_live = ~file_within(spark, table).isin(retired_files(spark, table))

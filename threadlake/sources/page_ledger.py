@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlake.sources import run_ranges, versions
+from threadlake.sources import live_rows, run_ranges, versions
 from threadlake.sources.harvest_outputs import RecordStore
 from threadlake.sources.keyed_table import KeyedTable
 
@@ -33,6 +33,15 @@ def read_paging(spark: SparkSession, output: str) -> DataFrame:
     return versions.read_versions(spark, table, versions.published(spark, table), _PAGING)
 
 
+def known_captures(output: str, runs: DataFrame) -> DataFrame:
+    """Read the ``capture_id`` of all pages that a ledger has of some runs, and of few others."""
+    spark, table = runs.sparkSession, f"{output}/pages"
+    parents = (versions.version_path(table, number) for number in versions.published(spark, table))
+    folders, in_span = run_ranges.holding(run_ranges.range_folders(spark, parents), runs)
+    pages = spark.read.schema("capture_id BIGINT, run_id BIGINT").parquet(*folders)
+    return pages.where(in_span).select("capture_id")
+
+
 @dataclass(frozen=True)
 class PageLedger:
     """The ledger in ``output`` for the records of ``store``, with pages of the given ``schema``."""
@@ -57,15 +66,25 @@ class PageLedger:
             return self.store.read(self.spark, self.records_path)
         return versions.read_versions(self.spark, self.records_path, [], self.store.schema())
 
+    def supersede(self, places: DataFrame, delivery: int) -> None:
+        """Hide the records of some pages' former ``places`` once ``delivery`` is finished.
+
+        They are looked for only in the deliveries that gave those places, and in rewritten files.
+        """
+        holders = [row.delivery for row in places.select("delivery").distinct().collect()]
+        records = self.store.read(self.spark, self.records_path, within=holders)
+        outdated = records.join(places, "capture_id", "semi")
+        live_rows.supersede(outdated, self.records_path, delivery)
+
     def compact(self) -> None:
         """Merge the small files that deliveries have left, and drop superseded records for good."""
         if versions.published(self.spark, self.records_path):
             KeyedTable(self.spark, self.records_path).compact()
 
-    def enter(self, parsed: DataFrame) -> None:
-        """Store the parsed pages of a new delivery."""
+    def enter(self, parsed: DataFrame, span: float) -> None:
+        """Store the parsed pages of a new delivery, whose run ids lie at most ``span`` apart."""
         with versions.draft(self.spark, f"{self.output}/pages") as draft:
-            run_ranges.append_by_run(parsed, draft)
+            run_ranges.append_by_run(parsed, draft, span=span)
 
     def unfinished(self) -> list[int]:
         """List, in order, the deliveries whose records are not yet published."""
@@ -77,15 +96,16 @@ class PageLedger:
         numbers = self._deliveries("pages") if delivery is None else [delivery]
         return versions.read_versions(self.spark, f"{self.output}/pages", numbers, self.schema)
 
-    def pages_of(self, runs: DataFrame) -> DataFrame:
-        """Read all pages of some runs, and few others."""
-        return self._by_run(len(self._deliveries("pages")), runs)[0]
-
     def history(self, delivery: int, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Read some runs' pages before a delivery, and the ``page_no`` of those that had one."""
+        """Read some runs' pages before a delivery, and the places of those that had one.
+
+        A place is a ``page_no`` and the ``delivery`` that gave it, and so wrote the page's records.
+        """
         pages, moves = self._by_run(delivery, runs)
-        places = moves.groupBy("run_id", "capture_id").agg(F.max_by("page_no", "delivery"))
-        return pages, places.toDF("run_id", "capture_id", "page_no").where("page_no IS NOT NULL")
+        places = moves.groupBy("run_id", "capture_id").agg(
+            F.max_by("page_no", "delivery").alias("page_no"), F.max("delivery").alias("delivery")
+        )
+        return pages, places.where("page_no IS NOT NULL")
 
     def moves(self, delivery: int) -> DataFrame | None:
         """Read the pages whose place a delivery changed; None if they are not yet worked out."""

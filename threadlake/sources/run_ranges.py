@@ -4,6 +4,7 @@ A folder is named ``runs=<first>..<last>`` and its files are sorted by run. The
 is to know, so appends with different ranges can share a table.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,18 +24,23 @@ def run_range(runs_per_folder: int) -> Column:
 
 
 def append_by_run(
-    rows: DataFrame, path: str, *outer: str, runs_per_folder: int = RUNS_PER_FOLDER
+    rows: DataFrame,
+    path: str,
+    *outer: str,
+    runs_per_folder: int = RUNS_PER_FOLDER,
+    span: float = math.inf,
 ) -> None:
-    """Add rows to their ranges, which lie within a folder per value of the ``outer`` columns."""
-    (
-        rows.withColumn(RUNS, run_range(runs_per_folder))
+    """Add rows to their ranges, which lie within a folder per value of the ``outer`` columns.
+
+    ``span`` is the distance from the lowest ``run_id`` to the highest, if it is known. Rows that
+    span less than a range are written without a shuffle, since no task then meets over two ranges.
+    """
+    ranged = rows.withColumn(RUNS, run_range(runs_per_folder))
+    if span >= runs_per_folder:
         # Unlike repartition, rebalance cuts the range of a huge run into several tasks.
-        .hint("rebalance", *outer, RUNS)
-        .sortWithinPartitions(*outer, RUNS, "run_id")
-        .write.mode("append")
-        .partitionBy(*outer, RUNS)
-        .parquet(path)
-    )
+        ranged = ranged.hint("rebalance", *outer, RUNS)
+    writer = ranged.sortWithinPartitions(*outer, RUNS, "run_id").write.mode("append")
+    writer.partitionBy(*outer, RUNS).parquet(path)
 
 
 def range_folders(spark: SparkSession, parents: Iterable[str]) -> list[str]:

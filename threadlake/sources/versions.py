@@ -25,6 +25,11 @@ def version_path(table: str, number: int) -> str:
     return f"{table}/{VERSION}={number}"
 
 
+def folders(table: str, numbers: Iterable[int] | None) -> list[str]:
+    """Return the folders of some versions, or for ``None`` that of the whole table."""
+    return [table] if numbers is None else [version_path(table, number) for number in numbers]
+
+
 def published(spark: SparkSession, table: str) -> list[int]:
     """List the numbers of the finished versions in ascending order."""
     names = (name.partition("=") for name in files.children(spark, table))
@@ -66,7 +71,7 @@ def read_versions(
 ) -> DataFrame:
     """Read some versions, possibly none, with the columns that their files hold."""
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(*(version_path(table, number) for number in numbers))
+    return reader.parquet(*folders(table, numbers))
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
