@@ -9,7 +9,7 @@ from tests.builders import at
 from tests.compare import assert_same_frames
 from tests.test_record_tables import spoil
 from tests.test_resuming import deliver, feed_page
-from threadlake.plans import harvest, maintenance
+from threadlake.plans import harvest, maintenance, streams
 from threadlake.sources import collections, files, live_rows, versions
 from threadlake.sources.harvest_outputs import FEED_ANSWERS
 from threadlake.sources.keyed_table import KeyedTable
@@ -25,7 +25,8 @@ def table(any_spark, tmp_path):
 def add_version(table, collection, ids, supersedes=None):
     def rows(span):
         numbers = table.spark.range(span.start, span.stop)
-        return numbers.selectExpr("id AS record_id", f"'{collection}' AS collection", "'a' AS body")
+        named = numbers.selectExpr("id AS record_id", "string(id) AS answer_id")
+        return named.selectExpr("*", f"'{collection}' AS collection", "'a' AS body")
 
     number = len(versions.published(table.spark, table.path))
     if supersedes:
@@ -105,6 +106,26 @@ def test_a_compaction_that_fails_at_the_last_step_changes_nothing(spark, tmp_pat
     assert len(table.compact()) == 2 and stored_ids(table) == [1, 2, 3]
 
 
+def test_a_stream_skips_expired_rows_once_their_compaction_is_done(spark, tmp_path, monkeypatch):
+    def move_or_stop(spark, source, target, move=files.move):
+        if "_retired/version" in target:
+            raise InterruptedError
+        move(spark, source, target)
+
+    table = KeyedTable(spark, table_path(str(tmp_path), "answer_records"))
+    add_version(table, "a", range(4))
+    add_version(table, "a", range(4, 5), supersedes=range(1))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "move", move_or_stop)
+        table.compact(expired=stored(table).where("record_id = 1"))
+    assert versions.published(spark, f"{table.path}/{live_rows.EXPIRED}") == [0]
+    table.compact(expired=stored(table).where("record_id = 2"))
+    watched = spark.sql("SELECT 1L AS search_id, 'a' AS keyword")
+    watched.write.parquet(table_path(str(tmp_path), "search_keywords"))
+    alerts = streams.stream_keyword_alerts(spark, str(tmp_path))
+    assert sorted(row.record_id for row in alerts.collect()) == stored_ids(table) == [1, 3, 4]
+
+
 def test_a_harvest_carries_on_after_its_store_was_compacted(spark, site, tmp_path, monkeypatch):
     monkeypatch.setattr(harvest, "STORES", {"feed": FEED_ANSWERS})
     run, output = site.run("feed", "1"), f"{tmp_path}/out"

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from threadlake.operators.keywords import watched_keywords
 from threadlake.sources import tables, versions
 from threadlake.sources.harvest_outputs import STREAMED_ANSWERS, STREAMED_CARDS
-from threadlake.sources.live_rows import without_superseded
+from threadlake.sources.live_rows import still_counting
 from threadlake.sources.scratch import output_folder
 from threadlake.streaming import ingest, monitors, runner
 
@@ -160,13 +160,13 @@ def _run(
     intake: Mapping | None,
     table: str = "captures",
 ) -> str:
-    """Run a job over what is new and not superseded in a table, and return its output folder."""
+    """Run a job over what is new in a table and still counts, and return its output folder."""
     output = output_folder(spark, output, "stream")
     # As a pattern, the path may match a single file as well as a folder.
     options = {"inbox": tables.table_path(folder, f"{{{table}}}"), **(intake or {})}
 
     def on_live_rows(rows: DataFrame, output: str) -> DataStreamWriter:
-        return job(without_superseded(rows, tables.table_path(folder, table)), output)
+        return job(still_counting(rows, tables.table_path(folder, table)), output)
 
     schema = tables.SCHEMAS[table]
     runner.run_available(spark, on_live_rows, schema=schema, output=output, **options)

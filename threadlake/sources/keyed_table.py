@@ -23,6 +23,7 @@ from threadlake.sources import collections, files, live_rows, versions
 from threadlake.sources.scratch import Workspace
 
 _INDEX, _REQUESTS = "_key_index", "_requests"
+_NOTES = (live_rows.RETIRED, live_rows.EXPIRED, _REQUESTS)
 _WORD, _BIT = "shiftright(record_id, 6)", "shiftleft(1L, int(record_id & 63))"
 # Other folder names would be columns, which a rewritten file would lose.
 _COLLECTION_FILE = re.compile(rf"(?:{live_rows.REVISED}/)?(?:(?:version|shard)=[^/]*/)*[^/]+")
@@ -46,7 +47,7 @@ class KeyedTable:
             hits = space.stage(self._locate(requests, self._live_files()))
             if names := _files_of(hits):
                 rows = live_rows.without_superseded(self._rows(names), self.path)
-                self._replace(names, change(rows), requests=hits.select(*requests.columns))
+                self._replace(names, change(rows), {_REQUESTS: hits.select(*requests.columns)})
             return sorted(names)
 
     def compact(self, expired: DataFrame | None = None, small_bytes: int = 2**23) -> list[str]:
@@ -70,9 +71,10 @@ class KeyedTable:
             per_shard = Counter(map(_shard_of, names | small))
             names |= {name for name in small if per_shard[_shard_of(name)] > 1}
             if names:
-                rows = self._rows(names)
-                kept = rows.join(hits.select("record_id"), "record_id", "anti").to(rows.schema)
-                self._replace(names, kept, folded=max(folding, default=None))
+                rows, dropped = self._rows(names), hits.select("record_id")
+                kept = rows.join(dropped, "record_id", "anti").to(rows.schema)
+                notes = {} if expired is None else {live_rows.EXPIRED: dropped}
+                self._replace(names, kept, notes, folded=max(folding, default=None))
             return sorted(names)
 
     def fulfilled(self, schema: StructType) -> DataFrame:
@@ -84,13 +86,13 @@ class KeyedTable:
         self,
         names: set[str],
         rows: DataFrame,
-        requests: DataFrame | None = None,
+        notes: dict[str, DataFrame],
         folded: int | None = None,
     ) -> None:
-        """Swap files for ``rows``, which fulfil ``requests`` or have had tombstones ``folded``."""
-        notes = {live_rows.RETIRED: self._listed(names).coalesce(1), _REQUESTS: requests}
+        """Swap files for ``rows``, along with ``notes`` and the mark of tombstones ``folded``."""
+        notes = {live_rows.RETIRED: self._listed(names).coalesce(1), **notes}
         # The notes of a revision that failed keep their number, and so never take effect.
-        number = 1 + max((n for note in notes for n in self._versions(note)), default=-1)
+        number = 1 + max((n for note in _NOTES for n in self._versions(note)), default=-1)
         with versions.draft(self.spark, f"{self.path}/{live_rows.REVISED}", number) as draft:
             if folded is not None:
                 files.OwnFolder(self.spark, f"{draft}/{live_rows.FOLDED}/{folded}")
@@ -100,7 +102,6 @@ class KeyedTable:
                 *(
                     partial(versions.publish, note, f"{self.path}/{name}", number)
                     for name, note in notes.items()
-                    if note is not None
                 ),
             )
 

@@ -11,6 +11,9 @@ the old rows or the new ones but never both. Every reader in this library comes
 
 A revision that rewrites all superseded rows away holds a folder ``_folded/<n>``. Whoever reads that
 revision has no more need of the tombstones up to version n.
+
+A stream follows the files as they were appended, or it would get rewritten rows twice. For its
+sake, ``_expired/version=<n>`` lists the rows that revision n dropped without a successor.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from threadlake.sources import files, versions
 
 TOMBSTONES, RETIRED, REVISED, FOLDED = "_tombstones", "_retired", "_revised", "_folded"
+EXPIRED = "_expired"
 
 
 def read_live(
@@ -55,6 +59,16 @@ def without_superseded(records: DataFrame, table: str, after: int = -1) -> DataF
     return records.join(dead, "record_id", "anti").select(*records.columns)
 
 
+def still_counting(appended: DataFrame, table: str) -> DataFrame:
+    """Leave out, from rows as they were ``appended``, those since superseded or expired."""
+    spark, rows = appended.sparkSession, without_superseded(appended, table)
+    noted = set(versions.published(spark, f"{table}/{EXPIRED}"))
+    if not (numbers := noted.intersection(versions.published(spark, f"{table}/{REVISED}"))):
+        return rows
+    expired = versions.read_versions(spark, f"{table}/{EXPIRED}", numbers, "record_id BIGINT")
+    return rows.join(expired, "record_id", "anti").select(*rows.columns)
+
+
 def tombstones(spark: SparkSession, table: str, after: int = -1) -> list[int]:
     """List the table's published versions beyond ``after`` that supersede rows."""
     noted = {n for n in versions.published(spark, f"{table}/{TOMBSTONES}") if n > after}
