@@ -13,6 +13,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlake.settings import prepare_session
 from threadlake.sources.sizes import spread
 from threadlake.sources.tables import table_path
 
@@ -20,17 +21,6 @@ from threadlake.sources.tables import table_path
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BYTES_WORTH_A_TASK = 1_000_000
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prepare_session(spark: SparkSession) -> None:
-    """Send rows to Python in batches of 4 MB, unless the session has a limit of its own.
-
-    A batch is held several times over outside the heap, so Spark's 64 MB would cost every task
-    hundreds of megabytes. The limit never changes a result.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, 4 * 2**20)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

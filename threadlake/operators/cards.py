@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions import counts, times
+from threadlake.functions.batches import map_rows
 from threadlake.functions.browser_tree import as_browser_builds
 from threadlake.functions.layouts import Field, Layout, page_cards
 from threadlake.functions.links import card_link_ids
@@ -118,8 +119,9 @@ def repaired_cards(captures: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def mended(sources: pa.Array) -> pa.Array:
-        pages = (mend_listing(source or "", "List-item", parts) for source in sources.to_pylist())
-        return pa.array(pages, pa.string())
+        return map_rows(
+            lambda source: mend_listing(source or "", "List-item", parts), pa.string(), sources
+        )
 
     pages = captures.where(F.col("kind").isin(*LISTING_KINDS)).withColumns(
         {

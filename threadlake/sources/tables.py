@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadlake.settings import prepare_session
 from threadlake.sources import run_ranges
 from threadlake.sources.live_rows import read_live
 from threadlake.sources.sizes import spread
@@ -84,7 +85,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to parse, making sure that the cores share the work."""
+    """Read a table whose rows are costly to parse, making sure that the cores share the work.
+
+    The session is prepared, so that the rows reach Python in small batches.
+    """
+    prepare_session(spark)
     by = {"by": "record_id"} if name in RECORD_TABLES else {}
     return spread(read_table(spark, folder, name), _BYTES_WORTH_A_PARSING_TASK, **by)
 
@@ -100,6 +105,7 @@ def read_captures(
     path = table_path(folder, "captures")
     parents = [] if runs is None else [f"{path}/kind={kind}" for kind in kinds]
     if ranges := run_ranges.range_folders(spark, parents):
+        prepare_session(spark)
         chosen, in_span = run_ranges.holding(ranges, runs)
         stored = spark.read.schema(SCHEMAS["captures"]).option("basePath", path).parquet(*chosen)
         captures = spread(stored, _BYTES_WORTH_A_PARSING_TASK).where(in_span)
