@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.udf import UserDefinedFunction
 from pyspark.util import PythonEvalType
 
-from tests.builders import card, listing
+from tests.builders import answer, card, listing
 from tests.compare import rows_of
 from tests.expected import JOBS
 from threadlake.functions.batches import SLICE_BYTES, map_rows, map_slices
@@ -60,6 +60,13 @@ def add_listings(site, run=1, **changes):
         site.capture(run, "question", "1", listing(card(answer_id, body=TEXT, **changes)))
 
 
+def add_feed(site, content=TEXT):
+    run = site.run("feed", "1")
+    # A page with a broken item goes to Python whole.
+    site.paged(run, "feed", "1", [[answer(answer_id, content=content), {}] for answer_id in IDS])
+    return run
+
+
 def test_slices_keep_every_row_in_order_and_a_long_one_whole():
     texts = [None, "", "字" * SLICE_BYTES, *(f"{number}{TEXT}" for number in range(20)), None]
     column, seen = pa.array(texts), []
@@ -81,3 +88,14 @@ def test_salvaging_listings(site, run_bounded):
     rows = run_bounded("salvage_broken_listings")
     assert sorted(row["answer_id"] for row in rows) == IDS
     assert {(row["body"], row["repaired"]) for row in rows} == {(TEXT, False)}
+
+
+def test_taking_in_a_delivery_that_the_caller_read(site, run_bounded):
+    add_listings(site, site.run("question", "1"))
+    add_feed(site)
+    rows = run_bounded(
+        "resume_harvests_after_late_pages",
+        lambda session, folder: {"deliveries": [session.read.load(f"{folder}/captures.parquet")]},
+    )
+    assert sorted(row["answer_id"] for row in rows) == sorted(IDS * 2)
+    assert {row["body"] for row in rows} == {TEXT}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from threadlake.functions.batches import map_rows
 from threadlake.functions.links import fill_template
 from threadlake.operators.graphs import number_chains
 from threadlake.operators.pages import FETCH_ORDER, JSON_KINDS, once_per_capture
@@ -166,15 +167,16 @@ def unfinished_lists(pages: DataFrame, templates: DataFrame) -> DataFrame:
 @F.arrow_udf(ArrayType(IntegerType()))
 def _walk(urls: pa.Array, onwards: pa.Array, firsts: pa.Array) -> pa.Array:
     """For each list's captures in fetch order, return the indexes that the walk visits."""
-    paths = []
-    for url, onward, first in zip(urls.to_pylist(), onwards.to_pylist(), firsts.to_pylist()):
+
+    def visit(url: list[str], onward: list[str | None], first: str | None) -> list[int]:
         unvisited = {address: index for index, address in enumerate(url)}
         path, address = [], first
         while address in unvisited:
             path.append(unvisited.pop(address))
             address = onward[path[-1]]
-        paths.append(path)
-    return pa.array(paths, pa.list_(pa.int32()))
+        return path
+
+    return map_rows(visit, pa.list_(pa.int32()), urls, onwards, firsts)
 
 
 def _walk_within_tasks(links: DataFrame) -> DataFrame:
