@@ -119,3 +119,8 @@ def test_a_tree_is_freed_without_the_garbage_collector():
         assert gc.collect() == 0
     finally:
         gc.enable()
+
+
+def test_reading_question_totals(site, run_bounded):
+    add_listings(site)
+    assert [row["declared"] for row in run_bounded("question_totals")] == [3] * PAGES
