@@ -124,3 +124,9 @@ def test_a_tree_is_freed_without_the_garbage_collector():
 def test_reading_question_totals(site, run_bounded):
     add_listings(site)
     assert [row["declared"] for row in run_bounded("question_totals")] == [3] * PAGES
+
+
+def test_streaming_the_progress_of_runs(site, run_bounded):
+    add_listings(site, add_feed(site))
+    (row,) = run_bounded("stream_run_progress")
+    assert (row["pages_usable"], row["answers"], row["declared"]) == (PAGES, PAGES, 3)

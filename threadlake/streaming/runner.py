@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from threadlake.settings import SHUFFLE_PARTITIONS, shuffle_partitions, temporarily
+from threadlake.settings import SHUFFLE_PARTITIONS, prepare_session, shuffle_partitions, temporarily
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -36,6 +36,7 @@ def run_available(
     cluster. ``partitions`` is the number of state partitions, by default the session's number of
     shuffle partitions. Only the first start can set it, so size it for the data still to come.
     """
+    prepare_session(spark)
     # By default Spark silently skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
