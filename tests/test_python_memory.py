@@ -130,3 +130,10 @@ def test_streaming_the_progress_of_runs(site, run_bounded):
     add_listings(site, add_feed(site))
     (row,) = run_bounded("stream_run_progress")
     assert (row["pages_usable"], row["answers"], row["declared"]) == (PAGES, PAGES, 3)
+
+
+def test_a_keyword_study(site, run_bounded):
+    site.capture(site.run("search", "k"), "search", "k", listing(card()))
+    add_feed(site)
+    rows = run_bounded("harvest_keyword_study")
+    assert sorted((row["answer_id"], row["body"]) for row in rows) == [(id_, TEXT) for id_ in IDS]
