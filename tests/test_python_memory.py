@@ -137,3 +137,9 @@ def test_a_keyword_study(site, run_bounded):
     add_feed(site)
     rows = run_bounded("harvest_keyword_study")
     assert sorted((row["answer_id"], row["body"]) for row in rows) == [(id_, TEXT) for id_ in IDS]
+
+
+def test_quarantining_cards(site, run_bounded):
+    add_listings(site, without=["actions"])
+    rows = run_bounded("quarantine_cards")
+    assert [row["missing_fields"] for row in rows] == [["action_text"]] * PAGES
