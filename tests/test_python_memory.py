@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.udf import UserDefinedFunction
 from pyspark.util import PythonEvalType
 
-from tests.builders import answer, card, listing
+from tests.builders import answer, as_shown_in_browser, card, comment, listing, page, page_url
 from tests.compare import rows_of
 from tests.expected import JOBS
 from threadlake.functions.batches import SLICE_BYTES, map_rows, map_slices
@@ -149,3 +149,13 @@ def test_clustering_linked_questions(site, run_bounded):
     add_feed(site, f'{TEXT}<a href="https://qa.test/question/2">more</a>')
     rows = run_bounded("linked_question_clusters")
     assert sorted(tuple(row.values()) for row in rows) == [("1", "1", 2), ("2", "1", 2)]
+
+
+def test_streaming_replies(site, run_bounded):
+    site.paged(1, "root_comment", "7", [[comment("8", replies=PAGES)]])
+    for number, reply_id in enumerate(IDS):
+        payload = as_shown_in_browser(page([comment(reply_id, "8", content=TEXT)]))
+        site.capture(1, "child_comment", "8", payload, page_url("child_comment", "8", number))
+    rows = run_bounded("stream_reply_join")
+    assert sorted(row["comment_id"] for row in rows) == IDS
+    assert {(row["answer_id"], row["body_raw"]) for row in rows} == {("7", TEXT)}
