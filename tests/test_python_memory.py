@@ -159,3 +159,9 @@ def test_streaming_replies(site, run_bounded):
     rows = run_bounded("stream_reply_join")
     assert sorted(row["comment_id"] for row in rows) == IDS
     assert {(row["answer_id"], row["body_raw"]) for row in rows} == {("7", TEXT)}
+
+
+def test_the_coverage_of_feeds(site, run_bounded):
+    add_listings(site, add_feed(site))
+    (row,) = run_bounded("feed_coverage")
+    assert (row["declared"], row["collected"], row["distinct_answers"]) == (3, PAGES, PAGES)
