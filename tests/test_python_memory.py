@@ -165,3 +165,9 @@ def test_the_coverage_of_feeds(site, run_bounded):
     add_listings(site, add_feed(site))
     (row,) = run_bounded("feed_coverage")
     assert (row["declared"], row["collected"], row["distinct_answers"]) == (3, PAGES, PAGES)
+
+
+def test_the_coverage_of_listings(site, run_bounded):
+    add_listings(site)
+    (row,) = run_bounded("listing_coverage")
+    assert (row["declared"], row["cards"], row["distinct_answers"]) == (3, PAGES, PAGES)
