@@ -1,16 +1,18 @@
 """Python's memory must not follow the size of a partition. All pages are made up for the tests."""
 
 import gc
+import re
 import tracemalloc
 import uuid
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.udf import UserDefinedFunction
 from pyspark.util import PythonEvalType
 
 from tests.builders import answer, as_shown_in_browser, card, comment, listing, page, page_url
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.expected import JOBS
 from threadlake.functions.batches import SLICE_BYTES, map_rows, map_slices
 from threadlake.functions.browser_tree import rebuild
@@ -58,6 +60,28 @@ def run_bounded(spark, site, tmp_path, monkeypatch):
     return run
 
 
+def python_steps(plan):
+    """Count a plan's visits to Python. Within a stage, each costs every task a worker process."""
+    return len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE))
+
+
+@pytest.fixture
+def most_python_steps(spark, awkward_tables, monkeypatch):
+    """Run a job and return the most visits to Python in any table that it writes."""
+    steps = []
+
+    def record(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        steps.append(python_steps(plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    def run(name):
+        JOBS[name](spark, awkward_tables)
+        return max(steps)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
 def add_listings(site, run=1, **changes):
     for answer_id in IDS:
         site.capture(run, "question", "1", listing(card(answer_id, body=TEXT, **changes)))
@@ -185,3 +209,7 @@ def test_reading_the_header_of_a_long_listing(site, run_bounded):
     add_long_listing(site)
     declared = sorted(row["declared"] for row in run_bounded("question_totals"))
     assert declared == [3] * PAGES + [SCROLLED]
+
+
+def test_a_study_keeps_three_workers_a_task(most_python_steps):
+    assert most_python_steps("harvest_keyword_study") == 3

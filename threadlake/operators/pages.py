@@ -54,6 +54,9 @@ _ENVELOPE = f"""
         '{_SEAL} ARRAY<STRUCT<data: ARRAY<VARIANT>, paging: VARIANT, {_SEAL}: BOOLEAN>>,
          bad STRING',
         map({_OPTIONS}, 'columnNameOfCorruptRecord', 'bad'))"""
+_ACCEPTED = f"IF(get(_envelope.{_SEAL}, 1).{_SEAL}, get(_envelope.{_SEAL}, 0), NULL)"
+# A page that Spark's parser refuses travels to Python, unless it is plainly cut off.
+_REFUSED = r"IF(_envelope.bad IS NOT NULL AND _json RLIKE r'\}\s*\z', _json, NULL)"
 _SINGLE_ITEMS = f"""
     zip_with(_slices.data, _slices.stand_ins, (item, stand_in) -> coalesce(
         from_json('{{"item":' || item || '}}', 'item VARIANT', map({_OPTIONS})).item,
@@ -63,7 +66,7 @@ _PAGE = f"""
     CASE WHEN _slices IS NOT NULL THEN
              struct({_SINGLE_ITEMS} AS data, try_parse_json(_slices.paging) AS paging,
                     true AS {_SEAL})
-         WHEN get(_envelope.{_SEAL}, 1).{_SEAL} THEN get(_envelope.{_SEAL}, 0) END"""
+         ELSE {_ACCEPTED} END"""
 _STATUS = """
     CASE WHEN array_size(_page.data) > 0 THEN 'ok'
          WHEN array_size(_page.data) = 0 THEN 'empty'
@@ -83,7 +86,8 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     If Spark's parser refuses a page, its items are sliced out and parsed one by one, so that an
     item beyond the parser's limits changes nothing about its neighbours.
     """
-    return _parse(captures).drop("_json")
+    sliced = _with_envelope(captures).withColumn("_slices", page_slices(F.expr(_REFUSED)))
+    return _with_status(sliced).drop("_slices")
 
 
 def once_per_capture(pages: DataFrame) -> DataFrame:
@@ -165,47 +169,55 @@ def page_comments(pages: DataFrame, time_zone: str = SITE_TIME_ZONE) -> DataFram
     return complete_items(pages).withColumn("published_at", local_time("published_at", time_zone))
 
 
-def _parse(captures: DataFrame) -> DataFrame:
+def _with_envelope(captures: DataFrame) -> DataFrame:
     payload = f"IF(kind IN {JSON_KINDS}, payload, NULL)"
     # Only what may be HTML travels to Python.
     unwrapped = html_body_text(F.expr(f"IF(startswith(payload, '{{'), NULL, {payload})"))
-    paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
-    # So does a page that Spark's parser refuses, unless it is plainly cut off.
-    refused = F.expr(r"IF(_envelope.bad IS NOT NULL AND _json RLIKE r'\}\s*\z', _json, NULL)")
     return (
         captures.withColumn("_json", F.coalesce(unwrapped, F.expr(payload)))
         # A one-row explode keeps later filters from being rewritten into further parses.
-        .selectExpr("*", f"explode(array({_ENVELOPE})) AS _envelope")
-        .withColumn("_slices", page_slices(refused))
-        .selectExpr("*", f"explode(array({_PAGE})) AS _page")
-        .selectExpr(
-            "* EXCEPT (payload, _envelope, _slices, _page)",
-            f"{_STATUS} AS status",
-            "_page.data IS NOT NULL AS usable",
-            "_page.data AS items",
-            "array_size(_page.data) AS item_count",
-            f"IF(_page.data IS NULL, NULL, {FLAG.read(paging('is_end'))} <=> true) AS is_end",
-            f"{TEXT.read(paging('next'))} AS next_url",
-            f"{COUNT.read(paging('totals'))} AS totals",
-        )
+        .selectExpr("* EXCEPT (payload)", f"explode(array({_ENVELOPE})) AS _envelope")
+    )
+
+
+def _with_status(sliced: DataFrame) -> DataFrame:
+    paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
+    return sliced.selectExpr("*", f"explode(array({_PAGE})) AS _page").selectExpr(
+        "* EXCEPT (_json, _envelope, _page)",
+        f"{_STATUS} AS status",
+        "_page.data IS NOT NULL AS usable",
+        "_page.data AS items",
+        "array_size(_page.data) AS item_count",
+        f"IF(_page.data IS NULL, NULL, {FLAG.read(paging('is_end'))} <=> true) AS is_end",
+        f"{TEXT.read(paging('next'))} AS next_url",
+        f"{COUNT.read(paging('totals'))} AS totals",
     )
 
 
 def _with_typed_items(captures: DataFrame, typed_items: str) -> DataFrame:
-    """Type the items, and give the broken ones the text that they came with."""
+    """Type the items, and give the broken ones the text that they came with.
+
+    Each visit to Python costs a task a worker process of its own. So the pages that Spark accepts
+    are typed first, and those with a broken item share one visit with the refused ones.
+    """
 
     def as_written(item: Column, index: Column) -> Column:
         text = F.coalesce(F.get("_written", index), item["item_json"])
         return item.withField("item_json", F.when(item["item_json"].isNotNull(), text))
 
-    faulty = F.expr("IF(exists(items, item -> item.item_json IS NOT NULL), _json, NULL)")
+    faulty = F.expr("IF(exists(_typed, item -> item.item_json IS NOT NULL), _json, NULL)")
+    typed = f"IF(_slices IS NULL, _typed, {typed_items})"
     restored = F.when(F.isnotnull("_written"), F.transform("items", as_written))
     return (
-        _parse(captures)
-        .selectExpr("* EXCEPT (items)", f"explode(array({typed_items})) AS items")
-        .withColumn("_written", item_texts(faulty))
+        _with_envelope(captures)
+        .selectExpr("*", f"{_ACCEPTED}.data AS items")
+        .selectExpr("* EXCEPT (items)", f"explode(array({typed_items})) AS _typed")
+        .withColumns({"_slices": page_slices(F.expr(_REFUSED)), "_written": item_texts(faulty)})
+        .transform(_with_status)
+        .selectExpr("* EXCEPT (items, _typed)", f"explode(array({typed})) AS items")
+        .withColumn("_written", F.coalesce("_slices.data", "_written"))
         .withColumn("items", F.coalesce(restored, "items"))
-        .drop("_json", "_written")
+        .drop("_slices", "_written")
     )
 
 
