@@ -16,7 +16,8 @@ from tests.compare import plan_of, rows_of
 from tests.expected import JOBS
 from threadlake.functions.batches import SLICE_BYTES, map_rows, map_slices
 from threadlake.functions.browser_tree import rebuild
-from threadlake.sources.tables import read_captures
+from threadlake.sources.tables import SCHEMAS, read_captures
+from threadlake.streaming.ingest import attach_replies
 
 # The pages of each kind add up to about 12 MB, all in one partition.
 PAGES, TEXT = 200, "word " * 12_000
@@ -219,3 +220,8 @@ def test_quarantining_the_cards_of_a_long_listing(site, run_bounded):
     add_long_listing(site, card(without=["actions"]))
     rows = run_bounded("quarantine_cards")
     assert [(row["pos"], row["missing_fields"]) for row in rows] == [(0, ["action_text"])]
+
+
+def test_streaming_replies_keeps_two_workers_a_task(spark, tmp_path):
+    captures = spark.readStream.schema(SCHEMAS["captures"]).parquet(str(tmp_path))
+    assert python_steps(plan_of(attach_replies(captures, str(tmp_path))._df)) == 2
