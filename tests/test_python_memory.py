@@ -225,3 +225,14 @@ def test_quarantining_the_cards_of_a_long_listing(site, run_bounded):
 def test_streaming_replies_keeps_two_workers_a_task(spark, tmp_path):
     captures = spark.readStream.schema(SCHEMAS["captures"]).parquet(str(tmp_path))
     assert python_steps(plan_of(attach_replies(captures, str(tmp_path))._df)) == 2
+
+
+def test_the_coverage_of_feeds_keeps_two_workers_a_task(most_python_steps):
+    assert most_python_steps("feed_coverage") == 2
+
+
+def test_the_coverage_of_a_feed_with_a_long_listing(site, run_bounded):
+    add_long_listing(site)
+    site.run("feed", "2")
+    (row,) = run_bounded("feed_coverage")
+    assert (row["declared"], row["collected"], row["shortfall"]) == (3, 0, 3)
