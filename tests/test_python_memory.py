@@ -236,3 +236,11 @@ def test_the_coverage_of_a_feed_with_a_long_listing(site, run_bounded):
     site.run("feed", "2")
     (row,) = run_bounded("feed_coverage")
     assert (row["declared"], row["collected"], row["shortfall"]) == (3, 0, 3)
+
+
+def test_the_coverage_of_a_listing_whose_cards_are_left_open(site, run_bounded):
+    left_open = [card(answer_id, without=["time"]).removesuffix("</div>") for answer_id in IDS]
+    site.capture(1, "question", "1", listing(card("7"), *left_open))
+    add_listings(site)
+    (row,) = run_bounded("listing_coverage")
+    assert (row["cards"], row["complete_cards"]) == (2 * PAGES + 1, PAGES + 1)

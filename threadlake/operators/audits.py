@@ -43,7 +43,8 @@ def feed_coverage(runs: DataFrame, answers: DataFrame, question_pages: DataFrame
 
 def listing_coverage(question_pages: DataFrame) -> DataFrame:
     """Compare the cards on all of a question's captured pages with its declared answer count."""
-    parsed = cards.listing_pages(cards.with_question_header(question_pages), ["answer_id"])
+    headed = cards.with_question_header(question_pages)
+    parsed = cards.listing_pages(headed, ["answer_id"], with_html=False)
     listings = stage(
         once_per_capture(
             parsed.selectExpr(
@@ -52,7 +53,7 @@ def listing_coverage(question_pages: DataFrame) -> DataFrame:
                 "fetched_at",
                 "declared",
                 "size(cards) AS cards",
-                "filter(cards, card -> card.card_html IS NULL).answer_id AS answer_ids",
+                "filter(cards, card -> size(card.missing_fields) = 0).answer_id AS answer_ids",
             )
         )
     )

@@ -67,10 +67,12 @@ _QUESTION_HEADER = Layout(
 _ANSWER_PAGE = Layout(None, (replace(_BODY, required=False),))
 
 
-def listing_pages(captures: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def listing_pages(
+    captures: DataFrame, fields: Sequence[str] | None = None, with_html: bool = True
+) -> DataFrame:
     """Replace the ``payload`` of question, search and topic captures by their ``cards``."""
     listings = captures.where(F.col("kind").isin(*LISTING_KINDS))
-    cards = page_cards("payload", "kind", LISTING_LAYOUTS, fields)
+    cards = page_cards("payload", "kind", LISTING_LAYOUTS, fields, with_html)
     return listings.withColumn("cards", cards).drop("payload")
 
 
