@@ -213,7 +213,7 @@ def test_reading_the_header_of_a_long_listing(site, run_bounded):
 
 
 def test_a_study_keeps_three_workers_a_task(most_python_steps):
-    assert most_python_steps("harvest_keyword_study") == 3
+    assert most_python_steps("harvest_keyword_study") == 2
 
 
 def test_quarantining_the_cards_of_a_long_listing(site, run_bounded):
@@ -224,11 +224,11 @@ def test_quarantining_the_cards_of_a_long_listing(site, run_bounded):
 
 def test_streaming_replies_keeps_two_workers_a_task(spark, tmp_path):
     captures = spark.readStream.schema(SCHEMAS["captures"]).parquet(str(tmp_path))
-    assert python_steps(plan_of(attach_replies(captures, str(tmp_path))._df)) == 2
+    assert python_steps(plan_of(attach_replies(captures, str(tmp_path))._df)) == 1
 
 
 def test_the_coverage_of_feeds_keeps_two_workers_a_task(most_python_steps):
-    assert most_python_steps("feed_coverage") == 2
+    assert most_python_steps("feed_coverage") == 1
 
 
 def test_the_coverage_of_a_feed_with_a_long_listing(site, run_bounded):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.json_slices import item_texts, page_slices
 from threadlake.functions.json_values import COUNT, EPOCH, FLAG, ID, TEXT, JsonType, struct_of
-from threadlake.functions.markup import html_body_text, html_texts
+from threadlake.functions.markup import html_texts, plain_body_text
 from threadlake.functions.text import gbk_filter
 from threadlake.functions.times import local_time
 from threadlake.settings import SITE_TIME_ZONE
@@ -84,9 +84,10 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     and are never usable.
 
     If Spark's parser refuses a page, its items are sliced out and parsed one by one, so that an
-    item beyond the parser's limits changes nothing about its neighbours.
+    item beyond the parser's limits changes nothing about its neighbours. So are those of a page
+    whose HTML takes a tokenizer to unwrap.
     """
-    sliced = _with_envelope(captures).withColumn("_slices", page_slices(F.expr(_REFUSED)))
+    sliced = _with_envelope(captures).withColumn("_slices", _slices())
     return _with_status(sliced).drop("_slices")
 
 
@@ -170,20 +171,25 @@ def page_comments(pages: DataFrame, time_zone: str = SITE_TIME_ZONE) -> DataFram
 
 
 def _with_envelope(captures: DataFrame) -> DataFrame:
-    payload = f"IF(kind IN {JSON_KINDS}, payload, NULL)"
-    # Only what may be HTML travels to Python.
-    unwrapped = html_body_text(F.expr(f"IF(startswith(payload, '{{'), NULL, {payload})"))
+    """Parse the ``_json`` that Spark can unwrap by itself, and keep any other page as ``_html``."""
+    payload = F.expr(f"IF(kind IN {JSON_KINDS}, payload, NULL)")
+    is_bare = payload.startswith("{") | ~payload.rlike(r"\A[^{<]*+<")
     return (
-        captures.withColumn("_json", F.coalesce(unwrapped, F.expr(payload)))
+        captures.withColumn("_json", F.when(is_bare, payload).otherwise(plain_body_text(payload)))
+        .withColumn("_html", F.when(F.isnull("_json"), payload))
         # A one-row explode keeps later filters from being rewritten into further parses.
         .selectExpr("* EXCEPT (payload)", f"explode(array({_ENVELOPE})) AS _envelope")
     )
 
 
+def _slices() -> Column:
+    return page_slices(F.expr(_REFUSED), "_html")
+
+
 def _with_status(sliced: DataFrame) -> DataFrame:
     paging = "IF(_page.data IS NULL, NULL, try_variant_get(_page.paging, '$.{}'))".format
     return sliced.selectExpr("*", f"explode(array({_PAGE})) AS _page").selectExpr(
-        "* EXCEPT (_json, _envelope, _page)",
+        "* EXCEPT (_json, _html, _envelope, _page)",
         f"{_STATUS} AS status",
         "_page.data IS NOT NULL AS usable",
         "_page.data AS items",
@@ -198,7 +204,7 @@ def _with_typed_items(captures: DataFrame, typed_items: str) -> DataFrame:
     """Type the items, and give the broken ones the text that they came with.
 
     Each visit to Python costs a task a worker process of its own. So the pages that Spark accepts
-    are typed first, and those with a broken item share one visit with the refused ones.
+    are typed first, and those with a broken item share the only visit with those it cannot read.
     """
 
     def as_written(item: Column, index: Column) -> Column:
@@ -212,7 +218,7 @@ def _with_typed_items(captures: DataFrame, typed_items: str) -> DataFrame:
         _with_envelope(captures)
         .selectExpr("*", f"{_ACCEPTED}.data AS items")
         .selectExpr("* EXCEPT (items)", f"explode(array({typed_items})) AS _typed")
-        .withColumns({"_slices": page_slices(F.expr(_REFUSED)), "_written": item_texts(faulty)})
+        .withColumns({"_slices": _slices(), "_written": item_texts(faulty)})
         .transform(_with_status)
         .selectExpr("* EXCEPT (items, _typed)", f"explode(array({typed})) AS items")
         .withColumn("_written", F.coalesce("_slices.data", "_written"))
