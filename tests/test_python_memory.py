@@ -111,6 +111,14 @@ def test_slices_keep_every_row_in_order_and_a_long_one_whole():
     assert map_rows(len, pa.int64(), column[:0]) == pa.array([], pa.int64())
 
 
+def test_bytes_are_read_in_place():
+    values = [b"skipped", None, b"", b"a" * SLICE_BYTES, "字".encode(), None, b"b" * SLICE_BYTES]
+    column, seen = pa.array(values, pa.large_binary())[1:], []
+    map_rows(seen.append, pa.null(), column)
+    assert seen == values[1:]
+    assert all(isinstance(value, memoryview) for value in seen if value)
+
+
 def test_a_batch_limit_of_the_caller_stays(spark, empty_tables):
     session, limit = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     session.conf.set(limit, "1000")
@@ -238,6 +246,19 @@ def test_the_coverage_of_a_feed_with_a_long_listing(site, run_bounded):
     assert (row["declared"], row["collected"], row["shortfall"]) == (3, 0, 3)
 
 
+def test_feed_coverage_neither_copies_a_listing_nor_reads_past_its_header(site, run_bounded):
+    header = (
+        '<h1 class="QuestionHeader-title">题</h1><meta itemprop="followerCount" content="1">'
+        '<meta itemprop="visitsCount" content="2">'
+    )
+    # Each page fills a batch. Reading on in the second would keep a note of every open paragraph.
+    site.capture(site.run("feed", "1"), "question", "1", listing(card(body=TEXT * 75), heading="5"))
+    site.capture(site.run("feed", "2"), "question", "2", header + listing("<p>word " * 550_000))
+    add_listings(site, site.run("feed", "3"))
+    rows = run_bounded("feed_coverage")
+    assert sorted((row["run_id"], row["declared"]) for row in rows) == [(1, 5), (2, 3), (3, 3)]
+
+
 def test_the_coverage_of_a_listing_whose_cards_are_left_open(site, run_bounded):
     left_open = [card(answer_id, without=["time"]).removesuffix("</div>") for answer_id in IDS]
     site.capture(1, "question", "1", listing(card("7"), *left_open))

@@ -1,6 +1,7 @@
 """Running Python over an Arrow batch without unpacking all of its rows at once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 
@@ -12,6 +13,7 @@ def map_slices(compute: Callable[..., Iterable], kind: pa.DataType, *columns: pa
 
     As Python objects, pages and what is read from them take many times their size. A slice holds
     at most ``SLICE_BYTES`` or a single row, and its results are packed before the next is opened.
+    A ``large_binary`` column is not unpacked at all: its values are views into the batch.
     """
     return pa.concat_arrays([pa.array(list(compute(*part)), kind) for part in _slices(columns)])
 
@@ -27,4 +29,14 @@ def _slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
         yield from _slices([column[:half] for column in columns])
         yield from _slices([column[half:] for column in columns])
     else:
-        yield [column.to_pylist() for column in columns]
+        yield [_values(column) for column in columns]
+
+
+def _values(column: pa.Array) -> list:
+    if column.type != pa.large_binary() or column.null_count == len(column):
+        return column.to_pylist()
+    _, offsets, data = column.buffers()
+    bounds = pa.Array.from_buffers(pa.int64(), len(column) + 1, [None, offsets], 0, column.offset)
+    view, spans = memoryview(data or b"").cast("B"), pairwise(bounds.to_pylist())
+    present = column.is_valid().to_pylist()
+    return [view[start:end] if valid else None for (start, end), valid in zip(spans, present)]
