resume_harvests_after_late_pages: share a delivery's scans among kinds

Symptom: Each of the five kinds read the whole delivery by itself, for its keys and again for its payloads, and each read crawl_runs again.
Evidence: On the small input the query scanned captures 25 times and crawl_runs 10 times, which was 403,455 of 654,668 rows read.
Fix: Read the keys once and find the new captures of all kinds in one pass. Question, search and topic pages share a parser, so they now share one payload scan and one write, and still go to their own ledgers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1707 -> 1786 s, shuffle 3.27 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 11.79 -> 8.25 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5427 -> 5744 s, shuffle 19.85 -> 19.94 GB, spill 0.00 -> 0.00 GB, read 72.16 -> 49.96 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1521 -> 1578 s, shuffle 2.71 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 7.70 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 136 -> 157 MB.

@@ -5,6 +5,7 @@ other columns, such as ``run_id``. Each payload is parsed once, where it is read
 are staged in the caller's workspace, which must outlive the returned frames.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,9 @@ class Harvest(NamedTuple):
     rejects: DataFrame
 
 
-def requests_of(runs: DataFrame, kind: str) -> DataFrame:
-    """Return the runs of one kind as requests."""
-    return runs.where(F.col("kind") == kind).select("run_id", "collection")
+def requests_of(runs: DataFrame, *kinds: str, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Return the runs of some kinds as requests, which name their captures ``by`` some columns."""
+    return runs.where(F.col("kind").isin(*kinds)).select(*by, "collection")
 
 
 def newest_lists(subjects: DataFrame, captures: DataFrame) -> DataFrame:
@@ -107,8 +108,15 @@ def harvest_responses(
     return Harvest(comments, page_rejects(parsed))
 
 
+def parsing_groups(kinds: Sequence[str]) -> list[list[str]]:
+    """Group the kinds that one parser reads: each JSON kind alone, and all listings together."""
+    listings = [kind for kind in kinds if kind in cards.LISTING_KINDS]
+    singles = [[kind] for kind in kinds if kind not in listings]
+    return [*singles, listings] if listings else singles
+
+
 def parse_kind(captures: DataFrame, kind: str) -> DataFrame:
-    """Parse captures that are all of one kind into the pages that ``records_on`` takes."""
+    """Parse captures of one kind, or of its parsing group, into the pages for ``records_on``."""
     parsers = {"feed": pages.plain_feed_pages, "root_comment": pages.comment_pages}
     return parsers.get(kind, cards.listing_pages)(captures)
 

@@ -336,13 +336,14 @@ def _take_in(
     spark = runs.sparkSession
     templates = read_table(spark, folder, "url_templates")
 
-    def take(kind: str, store: stores.RecordStore) -> PageLedger:
+    def read(kind: str) -> DataFrame:
         requests = harvests.requests_of(runs, kind)
-        own = read_captures(spark, folder, kind, runs=requests) if captures is None else captures
-        return resuming.take_delivery(own, requests, templates, kind, store, f"{output}/{kind}")
+        return read_captures(spark, folder, kind, runs=requests)
 
-    steps = [partial(take, kind, store.in_format(output_format)) for kind, store in STORES.items()]
-    return dict(zip(STORES, run_together(spark, *steps)))
+    targets = {kind: store.in_format(output_format) for kind, store in STORES.items()}
+    if captures is None:
+        captures = reduce(DataFrame.union, run_together(spark, *(partial(read, k) for k in STORES)))
+    return resuming.take_delivery(captures, runs, templates, targets, output)
 
 
 def _runs(spark: SparkSession, folder: str, run_ids: Sequence[int] | None) -> DataFrame:

@@ -5,7 +5,9 @@ its stored links alone. Records are added for the pages that gain a place, super
 lose theirs, and left exactly as they are for all others.
 """
 
-from functools import partial
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +20,73 @@ from threadlake.operators.skew import lookup
 from threadlake.settings import prepare_session
 from threadlake.sources import versions
 from threadlake.sources.harvest_outputs import RecordStore
-from threadlake.sources.page_ledger import PageLedger, known_captures
-from threadlake.sources.scratch import stage, staging_scope
+from threadlake.sources.page_ledger import PageLedger, enter_by_kind, known_captures
+from threadlake.sources.scratch import Workspace, stage, staging_scope
+
+_RUN = ["run_id", "kind"]
+_CAPTURE = ["capture_id", "kind"]
 
 
 def take_delivery(
     captures: DataFrame,
-    requests: DataFrame,
+    runs: DataFrame,
     templates: DataFrame,
-    kind: str,
-    store: RecordStore,
+    stores: Mapping[str, RecordStore],
     output: str,
-) -> PageLedger:
-    """Take in the requested captures of one kind that are new, and finish any earlier delivery.
+) -> dict[str, PageLedger]:
+    """Take in the new captures of ``runs``, and finish any earlier delivery.
 
-    ``captures`` may be only what has arrived since, or everything so far.
+    ``captures`` may be only what has arrived since, or everything so far. They are read once for
+    their keys and once by each parser. Each kind of ``stores`` has a ledger in ``<output>/<kind>``.
     """
-    spark, captures = captures.sparkSession, captures.where(F.col("kind") == kind)
+    spark, folders = captures.sparkSession, {kind: f"{output}/{kind}" for kind in stores}
     prepare_session(spark)
-    keys = captures.select("capture_id", "run_id")
-    wanted = lookup(keys, requests, ["run_id"], salt_by=["capture_id"])
-    with staging_scope(spark) as space:
-        unseen = wanted.join(known_captures(output, keys), "capture_id", "anti")
-        unseen, span = space.stage_measured(
-            unseen.dropDuplicates(["capture_id", "collection"]),
+
+    def catch_up(kind: str, ledger: PageLedger) -> None:
+        for delivery in ledger.unfinished():
+            _finish(ledger, delivery, kind, templates)
+
+    def take(kinds: list[str], unseen: DataFrame, space: Workspace) -> dict[str, PageLedger]:
+        wanted, span = space.stage_measured(
+            _of_kinds(unseen, kinds)
+            .groupBy("capture_id", "collection")
+            .agg(F.first("run_id").alias("run_id"), F.collect_set("kind").alias("kinds")),
             F.expr("double(max(run_id)) - min(run_id)"),
         )
-        parsed = _parse(captures, unseen.drop("run_id"), kind)
-        ledger = PageLedger(spark, store, output, parsed.schema)
+        parsed = _parse(_of_kinds(captures, kinds), wanted.drop("run_id"), kinds)
+        ledgers = {k: PageLedger(spark, stores[k], folders[k], parsed.schema) for k in kinds}
         if span is not None:
-            ledger.enter(parsed, span)
-        for delivery in ledger.unfinished():
-            _finish(ledger, delivery, kind, templates)
-    return ledger
+            enter_by_kind(ledgers, parsed, span)
+        run_together(spark, *(partial(catch_up, kind, ledgers[kind]) for kind in kinds))
+        return ledgers
+
+    with staging_scope(spark) as space:
+        unseen = space.stage(_unseen(captures, runs, folders))
+        groups = harvests.parsing_groups(list(stores))
+        taken = run_together(spark, *(partial(take, kinds, unseen, space) for kinds in groups))
+    return {kind: ledger for ledgers in taken for kind, ledger in ledgers.items()}
+
+
+def _unseen(captures: DataFrame, runs: DataFrame, folders: Mapping[str, str]) -> DataFrame:
+    """Return keys and ``collection`` of the requested captures that their kind's ledger lacks."""
+    keys = stage(_of_kinds(captures, folders).select("capture_id", *_RUN))
+    requests = harvests.requests_of(runs, *folders, by=_RUN)
+    wanted = lookup(keys, requests, _RUN, salt_by=["capture_id"])
+    return wanted.join(known_captures(folders.values(), keys), _CAPTURE, "anti")
+
+
+def _of_kinds(rows: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    # Unlike isin, equalities let Spark drop the parts of a union that hold other kinds.
+    return rows.where(reduce(or_, (F.col("kind") == kind for kind in kinds)))
 
 
-def _parse(captures: DataFrame, wanted: DataFrame, kind: str) -> DataFrame:
-    parsed = harvests.parse_kind(prune(captures, wanted, "capture_id"), kind)
-    return once_per_capture(parsed).join(wanted, "capture_id")
+def _parse(captures: DataFrame, wanted: DataFrame, kinds: list[str]) -> DataFrame:
+    parsed = harvests.parse_kind(prune(captures, wanted, "capture_id"), kinds[0])
+    if len(kinds) == 1:
+        return once_per_capture(parsed).join(wanted.drop("kinds"), "capture_id")
+    # Each kind has its own ledger, so rows of two kinds are never copies of one another.
+    pages = parsed.dropDuplicates(_CAPTURE).join(wanted, "capture_id")
+    return pages.where("array_contains(kinds, kind)").drop("kinds")
 
 
 def _finish(ledger: PageLedger, delivery: int, kind: str, templates: DataFrame) -> None:

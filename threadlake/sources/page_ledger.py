@@ -10,13 +10,15 @@ Delivery n becomes version n of four tables in the output, in this order:
 Each step follows from the ones before it alone, so a restart carries on at the first one missing.
 """
 
+import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlake.sources import live_rows, run_ranges, versions
+from threadlake.sources import files, live_rows, run_ranges, versions
 from threadlake.sources.harvest_outputs import RecordStore
 from threadlake.sources.keyed_table import KeyedTable
 
@@ -33,13 +35,13 @@ def read_paging(spark: SparkSession, output: str) -> DataFrame:
     return versions.read_versions(spark, table, versions.published(spark, table), _PAGING)
 
 
-def known_captures(output: str, runs: DataFrame) -> DataFrame:
-    """Read the ``capture_id`` of all pages that a ledger has of some runs, and of few others."""
-    spark, table = runs.sparkSession, f"{output}/pages"
-    parents = (versions.version_path(table, number) for number in versions.published(spark, table))
+def known_captures(outputs: Iterable[str], runs: DataFrame) -> DataFrame:
+    """Read the id and kind of all captures that ledgers have of some runs, and of few others."""
+    spark, tables = runs.sparkSession, [f"{output}/pages" for output in outputs]
+    parents = (versions.version_path(t, n) for t in tables for n in versions.published(spark, t))
     folders, in_span = run_ranges.holding(run_ranges.range_folders(spark, parents), runs)
-    pages = spark.read.schema("capture_id BIGINT, run_id BIGINT").parquet(*folders)
-    return pages.where(in_span).select("capture_id")
+    pages = spark.read.schema("capture_id BIGINT, run_id BIGINT, kind STRING").parquet(*folders)
+    return pages.where(in_span).select("capture_id", "kind")
 
 
 @dataclass(frozen=True)
@@ -132,3 +134,25 @@ class PageLedger:
 
     def _deliveries(self, table: str) -> list[int]:
         return versions.published(self.spark, f"{self.output}/{table}")
+
+
+def enter_by_kind(ledgers: Mapping[str, PageLedger], parsed: DataFrame, span: float) -> None:
+    """Enter each parsed page in the ledger of its kind, computing ``parsed`` only once.
+
+    Several kinds are written side by side, and each one's folder is then moved to its ledger.
+    """
+    first, *others = ledgers.values()
+    if not others:
+        first.enter(parsed, span)
+        return
+    spark = first.spark
+    shared = files.OwnFolder(spark, f"{first.output}/pages/_drafts/{uuid.uuid4().hex}")
+    try:
+        labelled = parsed.withColumn("ledger", F.col("kind"))
+        run_ranges.append_by_run(labelled, shared.path, "ledger", span=span)
+        for name in files.children(spark, shared.path):
+            ledger = ledgers[name.removeprefix("ledger=")]
+            with versions.draft(spark, f"{ledger.output}/pages") as draft:
+                files.move(spark, f"{shared.path}/{name}", draft)
+    finally:
+        shared.remove()
