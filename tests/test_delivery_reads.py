@@ -6,10 +6,11 @@ All pages and texts are made up for the tests.
 import re
 import threading
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import answer, card, comment, listing
+from tests.builders import answer, at, card, comment, listing
 from tests.compare import assert_same_rows, plan_of, rows_of
 from threadlake.operators.cards import LISTING_KINDS
 from threadlake.plans import harvest
@@ -111,3 +112,46 @@ def test_a_stop_between_the_ledgers_of_listings_loses_nothing(spark, site, tmp_p
     assert report(spark, folder, output) == dict.fromkeys(LISTING_KINDS, ("done", 1))
     for kind in LISTING_KINDS:
         assert versions.published(spark, f"{output}/{kind}/pages") == [0]
+
+
+def spoil_payloads(path):
+    """Deliberately corrupt a file's payloads, leaving its other columns readable."""
+    file, content = pq.ParquetFile(path), bytearray(path.read_bytes())
+    chunk = file.metadata.row_group(0).column(file.schema.names.index("payload"))
+    start, size = chunk.dictionary_page_offset, chunk.total_compressed_size
+    content[start : start + size] = bytes(size)
+    path.write_bytes(content)
+
+
+def test_a_start_reads_no_payloads_of_finished_or_later_runs(spark, site, tmp_path):
+    def start(**options):
+        rows = harvest.run_harvests(spark, str(tmp_path), f"{tmp_path}/out", **options).collect()
+        return [(row.status, row.rows_written) for row in rows]
+
+    parts = [tmp_path / f"captures.parquet/day-{day}.parquet" for day in range(2)]
+    parts[0].parent.mkdir()
+    for day, part in enumerate(parts):
+        run = site.run("topic", "1", started_at=at(days=day))
+        captured = site.capture(run, "topic", "1", listing(card()))
+        pq.write_table(site.table("captures", [captured]), part)
+    for name in ("crawl_runs", "url_templates"):
+        pq.write_table(site.table(name), tmp_path / f"{name}.parquet")
+
+    intact = parts[1].read_bytes()
+    spoil_payloads(parts[1])
+    assert start(started_before=str(at(days=1))) == [("done", 1)]
+    parts[1].write_bytes(intact)
+    spoil_payloads(parts[0])
+    assert start() == [("done", 1)] * 2
+
+
+def test_a_restart_takes_ids_of_any_order_and_size(spark, site, tmp_path):
+    lowest, highest = -(2**63), 2**63 - 1
+    ids = [(highest, lowest, 9), (0, 0, 0), (lowest, highest, 9), (1, None, 0), (2, -1, 9)]
+    for run, capture_id, day in ids:
+        site.add("crawl_runs", run_id=run, kind="topic", started_at=at(days=day))
+        for _ in range(2):
+            site.capture(run, "topic", "1", listing(card()))["capture_id"] = capture_id
+    rows = harvest.run_harvests_with_restart(spark, site.write(tmp_path)).collect()
+    expected = dict.fromkeys([lowest, 0, 2, highest], ("done", 1)) | {1: ("no_captures", 0)}
+    assert {row.run_id: (row.status, row.rows_written) for row in rows} == expected

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadlake.concurrency import run_together
@@ -25,6 +25,9 @@ from threadlake.sources.scratch import Workspace, stage, staging_scope
 
 _RUN = ["run_id", "kind"]
 _CAPTURE = ["capture_id", "kind"]
+_BOUNDS = """
+    struct(min(run_id) AS first_run, max(run_id) AS last_run,
+           min(capture_id) AS first_capture, max(capture_id) AS last_capture)"""
 
 
 def take_delivery(
@@ -47,16 +50,16 @@ def take_delivery(
             _finish(ledger, delivery, kind, templates)
 
     def take(kinds: list[str], unseen: DataFrame, space: Workspace) -> dict[str, PageLedger]:
-        wanted, span = space.stage_measured(
+        wanted, bounds = space.stage_measured(
             _of_kinds(unseen, kinds)
             .groupBy("capture_id", "collection")
             .agg(F.first("run_id").alias("run_id"), F.collect_set("kind").alias("kinds")),
-            F.expr("double(max(run_id)) - min(run_id)"),
+            F.expr(_BOUNDS),
         )
-        parsed = _parse(_of_kinds(captures, kinds), wanted.drop("run_id"), kinds)
+        parsed = _parse(_within(_of_kinds(captures, kinds), bounds), wanted.drop("run_id"), kinds)
         ledgers = {k: PageLedger(spark, stores[k], folders[k], parsed.schema) for k in kinds}
-        if span is not None:
-            enter_by_kind(ledgers, parsed, span)
+        if bounds.first_run is not None:
+            enter_by_kind(ledgers, parsed, bounds.last_run - bounds.first_run)
         run_together(spark, *(partial(catch_up, kind, ledgers[kind]) for kind in kinds))
         return ledgers
 
@@ -80,6 +83,14 @@ def _of_kinds(rows: DataFrame, kinds: Iterable[str]) -> DataFrame:
     return rows.where(reduce(or_, (F.col("kind") == kind for kind in kinds)))
 
 
+def _within(captures: DataFrame, bounds: Row) -> DataFrame:
+    """Let Parquet skip the row groups that lie before or after all wanted captures."""
+    return captures.where(
+        F.col("run_id").between(bounds.first_run, bounds.last_run)
+        & F.col("capture_id").between(bounds.first_capture, bounds.last_capture)
+    )
+
+
 def _parse(captures: DataFrame, wanted: DataFrame, kinds: list[str]) -> DataFrame:
     parsed = harvests.parse_kind(prune(captures, wanted, "capture_id"), kinds[0])
     if len(kinds) == 1:
