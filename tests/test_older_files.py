@@ -4,14 +4,16 @@ import csv
 import io
 import json
 import random
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
 from tests.builders import page_url
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.expected import expected_columns
 from threadlake.plans import comment_reports, exchange
 from threadlake.sources import csv_records, versions
@@ -163,3 +165,30 @@ def test_imported_collections_feed_the_other_jobs(spark, imported):
     assert dict(threads.select("comment_id", "role").collect()) == {"5": "root", "6": "reply"}
     comments = spark.read.parquet(f"{imported[1]}/comment_records.parquet")
     assert comments.where("comment_id = '5'").first().stored_at == datetime(2023, 3, 12, 2, 30)
+
+
+def test_the_quarantine_skips_row_groups_without_rejects(spark, tmp_path, monkeypatch):
+    written = {}
+
+    def record(writer, path, parquet=DataFrameWriter.parquet):
+        written[path] = writer._df
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    write(tmp_path / "dump/cards.json", json.dumps(CARD))
+    assert exchange.import_legacy_collections(spark, str(tmp_path), f"{tmp_path}/out").count() == 1
+    plan = plan_of(written[f"{tmp_path}/out/quarantine"])
+    assert re.search(r"PushedFilters: .*EqualTo\(target,quarantine\)", plan)
+    rejects = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert rejects.isEmpty() and rejects.columns == ["path", "legacy_id", "reasons", "content"]
+
+
+def test_null_repeated_and_empty_documents_each_go_to_one_place(spark, tmp_path):
+    nulls, copy = dict.fromkeys([*COMMENT, "_id", "collection"]), CARD | {"_id": "1"}
+    documents = [nulls, copy, copy, copy | {"Agree": ""}, {}]
+    write(tmp_path / "dump/odd.json", "\n".join(map(json.dumps, documents)))
+    result = exchange.import_legacy_collections(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = sorted(result["source", "legacy_id", "collection"].collect())
+    assert stored == [("card", "1", "odd")] * 2 + [("comment", None, "odd")]
+    rejects = spark.read.parquet(f"{tmp_path}/out/quarantine")["reasons", "legacy_id"].collect()
+    assert sorted(rejects) == [(["agree_count"], "1"), (["unknown_shape"], None)]

@@ -100,11 +100,14 @@ def import_legacy_collections(
     output = output_folder(spark, output, "imported")
     with staging_scope(spark) as space:
         found = legacy.read_documents(spark, dump or f"{folder}/dump")
-        documents = space.stage(legacy.typed_documents(found))
-        good, rejects = documents.where("size(reasons) = 0"), documents.where("size(reasons) > 0")
+        # Parquet can skip row groups by a stored target, but not by the size of an array.
+        route = F.expr("IF(size(reasons) = 0, source, 'quarantine')")
+        documents = space.stage(legacy.typed_documents(found).withColumn("target", route))
+        target = F.col("target")
+        rejects = documents.where(target == "quarantine")
         rejects = rejects.select("path", "legacy_id", "reasons", "content").write.mode("append")
         appends = (
-            partial(store.append, good.where(F.col("source") == source), store.path_in(output))
+            partial(store.append, documents.where(target == source), store.path_in(output))
             for source, store in IMPORTED.items()
         )
         run_together(spark, partial(rejects.parquet, f"{output}/quarantine"), *appends)
