@@ -16,7 +16,7 @@ from tests.builders import page_url
 from tests.compare import plan_of, rows_of
 from tests.expected import expected_columns
 from threadlake.plans import comment_reports, exchange
-from threadlake.sources import csv_records, versions
+from threadlake.sources import csv_records, legacy, versions
 
 CELLS = [text or "" for text in TEXTS] + ['"', '"\n"', "\n\n", 'x,"y"\nFalse,1,2\n' * 40]
 
@@ -192,3 +192,36 @@ def test_null_repeated_and_empty_documents_each_go_to_one_place(spark, tmp_path)
     assert stored == [("card", "1", "odd")] * 2 + [("comment", None, "odd")]
     rejects = spark.read.parquet(f"{tmp_path}/out/quarantine")["reasons", "legacy_id"].collect()
     assert sorted(rejects) == [(["agree_count"], "1"), (["unknown_shape"], None)]
+
+
+def test_a_shape_is_found_once_by_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    write(tmp_path / "cards.json", json.dumps(CARD))
+    typed = legacy.typed_documents(legacy.read_dump(spark, str(tmp_path)))
+    assert plan_of(typed).count("THEN card END") == 1
+    typed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < min(map(int, sizes)) and max(map(int, sizes)) < 8000
+
+
+def test_fields_count_only_for_their_own_shape_and_the_first_of_a_name_wins(spark, tmp_path):
+    wrapped, shown = {"$oid": "x"}, '{"$oid":"x"}'
+    documents = {
+        "foreign": COMMENT | {"id": wrapped, "author": wrapped, "content": "t", "Agree": "many"},
+        "nulls": dict.fromkeys(ANSWER),
+        "flag": CARD | {"zhuanlna": {"$oid": "true"}},
+        "all": CARD | ANSWER | COMMENT,
+        "half": {"user_name": "甲", "content": ""},
+    }
+    lines = [json.dumps({"_id": name, **fields}) for name, fields in documents.items()]
+    lines.append('{"_id": "twice", "id": "", ' + json.dumps(COMMENT)[1:])
+    write(tmp_path / "odd.json", "\n".join(lines))
+    typed = legacy.typed_documents(legacy.read_dump(spark, str(tmp_path)))
+    rows = typed["legacy_id", "source", "comment_id", "author_name", "body", "reasons"].collect()
+    assert {row[0]: row[1:] for row in rows} == {
+        "foreign": ("comment", "x", shown, None, []),
+        "nulls": ("feed", None, None, None, []),
+        "flag": ("card", None, "甲", "", ["is_article"]),
+        "all": (None, None, None, None, ["unknown_shape"]),
+        "half": (None, None, None, None, ["unknown_shape"]),
+        "twice": ("comment", "", None, None, []),
+    }

@@ -5,6 +5,9 @@ a map from names to texts, so no type is ever inferred and long ids stay exact.
 then say whether it is a card, a feed answer or a comment.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +52,9 @@ _MARKS = {
     "comment": ["reply_comment_id", "text_raw"],
 }
 _COLUMNS = list(dict.fromkeys(column for names in FIELDS.values() for column in names))
+# Ids and counts may come wrapped in an object. All other texts are taken as they are.
+_WRAPPABLE = [name for name in _COLUMNS if name.endswith("_id") or column_type(name) == "BIGINT"]
+_PLAIN = [name for name in _COLUMNS if name not in _WRAPPABLE]
 
 # from_json ignores whatever follows the first value, which an array does not allow.
 _AS_MAPS = """
@@ -113,20 +119,20 @@ def typed_documents(documents: DataFrame) -> DataFrame:
     that of its file. ``fetched_at`` is the time within its object id, or else that of its file.
     """
     values = F.col("values")
-    shapes = F.array_compact(
-        F.array(
-            *(
-                F.when(F.size(F.array_except(F.lit(marks), F.map_keys(values))) == 0, shape)
-                for shape, marks in _MARKS.items()
-            )
-        )
+    # The names of several shapes, once joined, are the name of none.
+    shapes = F.concat_ws(",", *(F.when(_has_all(marks), shape) for shape, marks in _MARKS.items()))
+    source = F.when(F.col("shapes").isin(*_MARKS), F.col("shapes"))
+    texts = {name: F.col("plain")[index] for index, name in enumerate(_PLAIN)}
+    texts |= {name: F.col("bare")[index] for index, name in enumerate(_WRAPPABLE)}
+    typed = (
+        documents.withColumn("shapes", shapes)
+        .withColumn("source", source)
+        .withColumns({"plain": _texts(_PLAIN), "bare": F.transform(_texts(_WRAPPABLE), _unwrapped)})
+        .withColumns({name: _typed(name, texts[name]) for name in _COLUMNS})
     )
-    shaped = documents.withColumn("source", F.when(F.size(shapes) == 1, shapes[0]))
-    texts = shaped.withColumn("texts", F.struct(*(_text(name).alias(name) for name in _COLUMNS)))
-    typed = texts.withColumns({name: _typed(name, F.col(f"texts.{name}")) for name in _COLUMNS})
 
     faults = (
-        F.when(F.isnull(name) & F.isnotnull(f"texts.{name}"), name)
+        F.when(F.isnull(name) & F.isnotnull(texts[name]), name)
         for name in sorted(_COLUMNS)
         if column_type(name) != "STRING"
     )
@@ -152,18 +158,28 @@ def typed_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def _text(column: str) -> Column:
-    names = {shape: fields[column] for shape, fields in FIELDS.items() if column in fields}
-    cases = " ".join(f"WHEN '{shape}' THEN `values`['{name}']" for shape, name in names.items())
-    return F.expr(f"CASE source {cases} END")
+def _has_all(fields: list[str]) -> Column:
+    return reduce(and_, (F.map_contains_key("values", field) for field in fields))
+
+
+def _texts(columns: list[str]) -> Column:
+    """Look up some columns under the older names of the document's shape; null where it has none.
+
+    A lookup per column and shape would make the generated method too long for the JVM to compile.
+    """
+    names = (
+        F.when(F.col("source") == shape, F.lit([fields.get(column) for column in columns]))
+        for shape, fields in FIELDS.items()
+    )
+    return F.transform(F.coalesce(*names), lambda name: F.col("values")[name])
 
 
 def _typed(column: str, text: Column) -> Column:
     kind = column_type(column)
     if kind == "STRING":
-        return _unwrapped(text) if column.endswith("_id") else text
+        return text
     accepted = {
-        "BIGINT": F.regexp_extract(_unwrapped(text), r"\A(-?[0-9]+)(?:\.0*)?\z", 1),
+        "BIGINT": F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0*)?\z", 1),
         "BOOLEAN": F.regexp_extract(text, r"(?i)\A(?:true|false)\z", 0),
         "TIMESTAMP_NTZ": F.regexp_extract(text, _TIME, 0),
     }
